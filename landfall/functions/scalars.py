@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def double_sql(number: float) -> str:
-    """SQL text for exactly this double. A bare number would be read as a decimal."""
-    return f"double('{float(number)!r}')"
+from landfall.functions.literals import among_sql, double_sql, text_sql
 
 
 def nan_to_null(column: str) -> Column:
@@ -16,9 +13,9 @@ def nan_to_null(column: str) -> Column:
     return F.expr(f"nanvl(`{column}`, NULL)")
 
 
-def member_flag(column: str, members: Sequence) -> Column:
+def member_flag(column: str, members: Sequence[str]) -> Column:
     """1 if the value is one of `members`, else 0, also for null."""
-    return F.when(F.col(column).isin(*members), 1).otherwise(0)
+    return F.expr(f"if({among_sql(column, members)}, 1, 0)")
 
 
 def differs_flag(column: str, base: object) -> Column:
@@ -28,8 +25,7 @@ def differs_flag(column: str, base: object) -> Column:
 
 def recoded(column: str, members: Sequence[str], replacement: str) -> Column:
     """`replacement` for any of `members`; other values stay."""
-    value = F.col(column)
-    return F.when(value.isin(*members), replacement).otherwise(value)
+    return F.expr(f"if({among_sql(column, members)}, {text_sql(replacement)}, `{column}`)")
 
 
 def capped(value: Column, cap: float) -> Column:
@@ -59,5 +55,5 @@ def seeded_draw(key: str, seed: int | str) -> Column:
 
     It is the same on every machine, in every retry and for every row order, which `rand` is not.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
+    digest = f"md5(concat('{seed}:', `{key}`))"
+    return F.expr(f"bigint(conv(left({digest}, 8), 16, 10)) / {2**32}")

@@ -19,8 +19,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from landfall.model.scoring import feature_matrix
 
-# A block unpacks to a matrix of 2 MB, and a task takes at most 512 of them.
-BLOCK_CELLS = 2**18
+# A block unpacks to a matrix of 1 MB, and a task takes about a thousand of them at most.
+BLOCK_CELLS = 2**17
 TASK_CELLS = 2**27
 # With fewer rows than this, starting a task costs more than its arithmetic.
 MIN_TASK_ROWS = 5000

@@ -44,6 +44,16 @@ class Network:
             start = end
         return views
 
+    def widened(self, positions: Sequence[int], width: int) -> Self:
+        """This network for vectors of `width`, of which it reads `positions` and nothing else."""
+        wide = self.zeros((width, *self.sizes[1:]))
+        first, *later = self.layers()
+        wide_first, *wide_later = wide.layers()
+        wide_first[[0, *(position + 1 for position in positions)]] = first
+        for target, source in zip(wide_later, later):
+            target[:] = source
+        return wide
+
     def _activations(self, inputs: np.ndarray) -> list[np.ndarray]:
         *hidden, last = self.layers()
         values = [inputs]

@@ -7,19 +7,11 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from landfall.model.blocks import task_count
 from landfall.model.network import Network
 
 
-def fit_perceptron(
-    examples: DataFrame, key: Sequence[str], sizes: Sequence[int], iterations: int, seed: int
-) -> Network:
-    """Fit `features` to `label_index` with L-BFGS, giving a network that scores like any other.
-
-    Rows are spread and ordered by `key`, which evens out the tasks and fixes the order of sums.
-    """
-    tasks = task_count(examples.sparkSession, examples.count(), sizes[0])
-    rows = examples.repartition(tasks, *key).sortWithinPartitions(*key)
+def fit_perceptron(rows: DataFrame, sizes: Sequence[int], iterations: int, seed: int) -> Network:
+    """Fit dense `features` to `label_index` with L-BFGS. The network scores like any other."""
     learner = MultilayerPerceptronClassifier(
         labelCol="label_index", layers=list(sizes), maxIter=iterations, seed=seed
     )

@@ -10,13 +10,18 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from landfall.model.network import Network
 
 
-def feature_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of vectors as a matrix. Anything but `width` finite numbers is refused."""
-    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    numbers = vectors.flatten().to_numpy(zero_copy_only=False)
-    if (lengths != width).any() or not np.isfinite(numbers).all():
-        raise ValueError(f"every feature vector must hold {width} finite numbers")
-    return numbers.reshape(len(vectors), width)
+def feature_matrix(vectors: pa.StructArray, width: int) -> np.ndarray:
+    """An Arrow column of encoded vectors as a dense matrix. A null or NaN is refused."""
+    numbers, indicators = vectors.flatten()
+    leading = numbers.flatten().to_numpy(zero_copy_only=False)
+    if numbers.null_count or not np.isfinite(leading).all():
+        raise ValueError("a model input is null, NaN or infinite")
+    leading = leading.reshape(len(vectors), -1)
+    matrix = np.zeros((len(vectors), width))
+    matrix[:, : leading.shape[1]] = leading
+    rows = np.repeat(np.arange(len(vectors)), indicators.value_lengths())
+    matrix[rows, indicators.flatten()] = 1
+    return matrix
 
 
 def with_probabilities(vectors: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:

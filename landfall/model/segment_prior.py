@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.literals import doubles_sql
 from landfall.limits import collect_bounded
 from landfall.operators.labels import MAX_LABELS, LabelSet
 from landfall.operators.lookup import Lookup
@@ -65,5 +66,5 @@ class SegmentPrior:
         return segments.select(*self.segment, F.expr(shares).alias("probabilities"))
 
     def _or_overall(self, scored: DataFrame) -> DataFrame:
-        overall = F.lit(self.overall).cast("array<double>")
+        overall = F.expr(doubles_sql(self.overall))
         return scored.withColumn("probabilities", F.coalesce("probabilities", overall))

@@ -6,17 +6,19 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
+from landfall.concurrency import side_by_side
+from landfall.functions.literals import texts_sql
 from landfall.limits import collect_bounded
 from landfall.operators.frequencies import long_form, value_counts
 from landfall.operators.lookup import Lookup
 from landfall.operators.ranking import with_rank
-from landfall.operators.scaling import Bounds, column_bounds, scaled
+from landfall.operators.scaling import Bounds, column_bounds, scaled_sql
 
-# Every level takes a place in each row's vector and a row of weights in the network.
+# Every level takes a place in a dense vector and a row of weights in the network.
 MAX_LEVELS = 20_000
 
 
@@ -52,16 +54,9 @@ def assign_roles(
     return roles
 
 
-def _indicators(place: str, width: int) -> Column:
-    """An array of `width` zeros with a one at `place`, from 1. Place 0 or null sets none."""
-    before, after = f"array_repeat(0D, `{place}` - 1)", f"array_repeat(0D, {width} - `{place}`)"
-    marked = f"concat({before}, array(1D), {after})"
-    return F.expr(f"if(`{place}` > 0, {marked}, array_repeat(0D, {width}))")
-
-
 @dataclass(frozen=True)
 class FeatureLayout:
-    """What each position of a dense feature vector means.
+    """What each position of a feature vector means.
 
     Scaled numbers come first, by column name, then one indicator per level, by column and level.
     """
@@ -72,16 +67,17 @@ class FeatureLayout:
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles) -> Self:
         """Learn the bounds and the levels that `rows` hold."""
-        found = collect_bounded(
-            value_counts(rows, roles.categorical),
-            MAX_LEVELS,
-            "levels for a dense vector; collapse rare values first, or use sparse_one_hot",
+        what = "levels for a dense vector; collapse rare values first, or use sparse_one_hot"
+        bounds, found = side_by_side(
+            rows.sparkSession,
+            lambda: column_bounds(rows, sorted(roles.continuous)),
+            lambda: collect_bounded(value_counts(rows, roles.categorical), MAX_LEVELS, what),
         )
         levels = {
             column: sorted(row.value for row in found if row.column_name == column)
             for column in sorted(roles.categorical)
         }
-        return cls(column_bounds(rows, sorted(roles.continuous)), levels)
+        return cls(bounds, levels)
 
     @classmethod
     def from_json(cls, document: dict) -> Self:
@@ -116,26 +112,33 @@ class FeatureLayout:
         )
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns and a vector `features`. Nulls and unknown levels give zeros.
+        """The `keep` columns and each row's vector, `features`. Nulls and unknown levels give 0.
 
-        The column carries the layout's digest as metadata, also when it is stored.
+        Most of a vector is zeros, so it is held as its scaled `numbers` and the positions of the
+        `indicators` that are set. The column carries the layout's digest, also when it is stored.
         """
-        narrow = rows.select(
-            *keep,
-            F.array(*(F.zeroifnull(scaled(c, pair)) for c, pair in self.bounds.items()))
-            .cast("array<double>")
-            .alias("_numbers"),
-            *(
-                F.array_position(F.lit(found), F.expr(f"string(`{column}`)"))
-                .cast("int")
-                .alias(f"_{column}")
-                for column, found in self.levels.items()
-                if found
-            ),
+        numbers = [f"coalesce({scaled_sql(c, pair)}, 0)" for c, pair in self.bounds.items()]
+        indicators, start = [], len(numbers)
+        for column, found in self.levels.items():
+            if found:
+                positions = f"sequence({start}, {start + len(found) - 1})"
+                indicators.append(
+                    f"map_from_arrays({texts_sql(found)}, {positions})[string(`{column}`)]"
+                )
+                start += len(found)
+        vector = F.expr(
+            f"struct(CAST(array({', '.join(numbers)}) AS array<double>) AS numbers,"
+            f" array_compact(CAST(array({', '.join(indicators)}) AS array<int>)) AS indicators)"
         )
-        indicators = [_indicators(f"_{c}", len(found)) for c, found in self.levels.items() if found]
-        vector = F.concat("_numbers", *indicators)
-        return narrow.select(*keep, vector.alias("features", metadata={"layout": self.digest}))
+        return rows.select(*keep, vector.alias("features", metadata={"layout": self.digest}))
+
+    def to_dense(self, vectors: DataFrame) -> DataFrame:
+        """Spell `features` out as an array with a number at every position."""
+        self.require_match(vectors)
+        first = len(self.bounds)
+        is_set = f"(zero, i) -> if(array_contains(features.indicators, {first} + i), 1D, zero)"
+        indicators = f"transform(array_repeat(0D, {self.width - first}), {is_set})"
+        return vectors.withColumn("features", F.expr(f"concat(features.numbers, {indicators})"))
 
     def require_match(self, vectors: DataFrame) -> None:
         """Fail unless `vectors` were encoded with this very layout."""
@@ -145,11 +148,19 @@ class FeatureLayout:
 
 def require_complete(vectors: DataFrame) -> None:
     """Fail if any vector is null or holds anything but finite numbers."""
-    faulty = "features IS NULL OR exists(features, x -> x IS NULL OR abs(x) >= double('inf'))"
-    if not vectors.where(faulty).isEmpty():
+    finite = "forall(features.numbers, x -> abs(x) < double('inf'))"
+    if not vectors.where(f"{finite} IS NOT TRUE").isEmpty():
         raise ValueError("a model input is null, NaN or infinite")
 
 
+def nonzero_entries(vectors: DataFrame) -> DataFrame:
+    """Replace each vector with one row of `position` and `value` per entry that is not 0."""
+    numbers = "transform(features.numbers, (x, i) -> struct(i AS position, x AS value))"
+    indicators = "transform(features.indicators, i -> struct(i AS position, 1D AS value))"
+    entries = vectors.selectExpr("*", f"inline(concat({numbers}, {indicators}))")
+    return entries.drop("features").where("value != 0")
+
+
 def sparse_one_hot(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per indicator that is set, with its `position` among `width` levels in all.
 

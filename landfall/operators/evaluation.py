@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.literals import double_sql
 from landfall.functions.probabilities import likelier_count, likeliest, likeliest_first, rank_of
-from landfall.functions.scalars import double_sql
 from landfall.operators.labels import LabelSet
 from landfall.presets import PROBABILITY_FLOOR, TOP_K
 

@@ -4,7 +4,7 @@ Everything starts from a count per value, which Spark adds up before it shuffles
 and `collect_set`, no step holds all the values of a group, so a group may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,13 @@ from landfall.sources.scratch import materialize
 
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and column, as `column_name` and the `value` in text. Nulls stay."""
-    as_text = [f"string(`{column}`) AS `{column}`" for column in columns]
-    narrow = rows.selectExpr(*(f"`{column}`" for column in keep), *as_text)
-    return narrow.unpivot(list(keep), list(columns), "column_name", "value")
+    """One row per row and column, as `column_name` and the `value` in text. Nulls stay.
+
+    Unlike `unpivot`, this keeps the partitioning, so a later aggregate may need no shuffle.
+    """
+    pairs = ", ".join(f"'{column}', string(`{column}`)" for column in columns)
+    stacked = f"stack({len(columns)}, {pairs}) AS (column_name, value)"
+    return rows.selectExpr(*(f"`{column}`" for column in keep), stacked)
 
 
 def value_counts(
@@ -38,10 +41,24 @@ def value_counts(
     return values.groupBy(*keys, "column_name", "value").agg(count.alias("count"))
 
 
+def combinations(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """One row per combination of values, with `weight` summed or, if absent, the rows counted.
+
+    Where columns go together, value counts of this are quicker than those of the rows.
+    """
+    total = F.sum(weight) if weight in rows.columns else F.count("*")
+    return rows.groupBy(*columns).agg(total.alias(weight))
+
+
+def _commonest_where(condition: str) -> str:
+    candidate = f"if({condition} AND value IS NOT NULL, struct(-count AS rarity, value), NULL)"
+    return f"min({candidate}).value"
+
+
 def commonest(column: str) -> Column:
     """Aggregate value counts into a column's commonest non-null value, the lowest on a tie."""
-    known = f"column_name = '{column}' AND value IS NOT NULL"
-    return F.expr(f"min(if({known}, struct(-count AS rarity, value), NULL)).value AS `{column}`")
+    own = f"column_name = '{column}'"
+    return F.expr(f"{_commonest_where(own)} AS `{column}`")
 
 
 def distinct_count(column: str) -> Column:
@@ -60,6 +77,35 @@ def group_modes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return counts.groupBy(*keys).agg(*(commonest(column) for column in columns))
 
 
+def group_profiles(
+    rows: DataFrame, key: str, columns: Mapping[str, str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Per key, from rows with a `count`: modes, distinct counts and totals in one chain.
+
+    `columns` maps each column, which gets its commonest value, to the name for its number of
+    values, null among them. `totals` maps numeric columns to 'sum', 'min' or 'max'.
+    """
+    totals = {"count": "sum", **totals}
+    merged = [F.expr(f"{merge}(`{name}`) AS `{name}`") for name, merge in totals.items()]
+    per_column = (
+        long_form(rows, list(columns), [key, *totals])
+        .groupBy(key, "column_name", "value")
+        .agg(*merged)
+        .groupBy(key, "column_name")
+        .agg(*merged, F.expr(f"{_commonest_where('true')} AS value"), F.expr("count(*) AS values"))
+    )
+
+    def of(column: str, field: str, name: str) -> Column:
+        return F.expr(f"max(if(column_name = '{column}', `{field}`, NULL)) AS `{name}`")
+
+    # The values of any one column account for all rows of the key.
+    return per_column.groupBy(key).agg(
+        *(of(next(iter(columns)), name, name) for name in totals),
+        *(of(column, "value", column) for column in columns),
+        *(of(column, "values", name) for column, name in columns.items()),
+    )
+
+
 def top_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The value counts that reach the maximum of their group and column.
 

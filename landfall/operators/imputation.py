@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.frequencies import commonest, null_count, value_counts
@@ -11,6 +11,16 @@ from landfall.operators.percentiles import group_medians
 from landfall.sources.scratch import materialize
 
 
+def _has_gap(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
+
+
+def groups_with_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """All rows of the groups that lack a value somewhere. Among small groups, few do."""
+    lacking = rows.where(_has_gap(columns)).select(*keys).distinct()
+    return Lookup.build(lacking, keys).join(rows, "left_semi")
+
+
 def mode_fills(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None
 ) -> DataFrame:
@@ -43,19 +53,13 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], levels: Sequence[Lookup])
             rows = _fill_from(rows, columns, level)
         return rows
 
-    has_gap = F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
-    gaps = rows.where(has_gap)
+    gaps = rows.where(_has_gap(columns))
     for level in levels:
         # A large lookup reads its input more than once.
         if not level.is_small and not gaps.isStreaming:
             gaps = materialize(gaps)
         gaps = _fill_from(gaps, columns, level)
-    return rows.where(~has_gap).unionByName(gaps)
-
-
-def impute_modes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fill nulls with the commonest value of the row's group. Ties never multiply rows."""
-    return fill_gaps(rows, columns, [Lookup.build(mode_fills(rows, keys, columns), keys)])
+    return rows.where(~_has_gap(columns)).unionByName(gaps)
 
 
 def impute_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.literals import doubles_sql, texts_sql
 from landfall.limits import collect_bounded
 
 # Every scored row carries one probability per label.
@@ -57,11 +58,11 @@ class LabelSet:
 
     def name_array(self) -> Column:
         """All labels as an array column, in index order."""
-        return F.lit(list(self.names)).cast("array<string>")
+        return F.expr(texts_sql(self.names))
 
     def index_of(self, column: str) -> Column:
         """The index of a row's label."""
-        return (F.array_position(self.name_array(), F.col(column)) - 1).cast("int")
+        return F.expr(f"int(array_position({texts_sql(self.names)}, `{column}`)) - 1")
 
     def name_at(self, index: Column) -> Column:
         """The label with this index."""
@@ -69,7 +70,7 @@ class LabelSet:
 
     def weight_of(self, column: str) -> Column:
         """The balancing weight of a row's label."""
-        return F.get(F.lit(self.weights).cast("array<double>"), self.index_of(column))
+        return F.get(F.expr(doubles_sql(self.weights)), self.index_of(column))
 
     def with_targets(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `label_index` and `weight`, the form in which training and metrics take a label."""

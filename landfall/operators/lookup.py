@@ -27,9 +27,13 @@ def _field_bytes(field: StructField) -> str:
             return "8"
 
 
-def _table_bytes(table: DataFrame) -> Column:
+def _measures(table: DataFrame, keys: Sequence[str]) -> list[Column]:
     fields = " + ".join(_field_bytes(field) for field in table.schema)
-    return F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {fields}), 0) AS bytes")
+    null_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    return [
+        F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {fields}), 0) AS size_bytes"),
+        F.expr(f"count(if({null_key}, 1, NULL)) > 0 AS has_null_key"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -46,19 +50,21 @@ class Lookup:
     table: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
+    has_null_key: bool
     demand: str | None = None
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], demand: str | None = None) -> Self:
         """Compute `table` once, measuring it as it is written."""
-        size = Observation()
-        stored = materialize(table.observe(size, _table_bytes(table)))
-        return cls(stored, tuple(keys), size.get["bytes"], demand)
+        measured = Observation()
+        stored = materialize(table.observe(measured, *_measures(table, keys)))
+        return cls(stored, tuple(keys), demand=demand, **measured.get)
 
     @classmethod
     def over(cls, stored: DataFrame, keys: Sequence[str], demand: str | None = None) -> Self:
         """Measure a table that is already stored."""
-        return cls(stored, tuple(keys), stored.agg(_table_bytes(stored)).first().bytes, demand)
+        measured = stored.agg(*_measures(stored, keys)).first()
+        return cls(stored, tuple(keys), demand=demand, **measured.asDict())
 
     @property
     def is_small(self) -> bool:
@@ -73,7 +79,8 @@ class Lookup:
             columns = {name: name for name in self.table.columns if name not in self.keys}
         hidden = {key: f"_lookup_{key}" for key in self.keys}
         taken = [f"`{old}` AS `{new}`" for old, new in {**hidden, **columns}.items()]
-        on = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in hidden.items()))
+        equals = "<=>" if self.has_null_key else "="
+        on = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in hidden.items()))
 
         def attach(part: DataFrame, table: DataFrame) -> DataFrame:
             return part.join(table.selectExpr(*taken), on, how).drop(*hidden.values())

@@ -63,9 +63,12 @@ def ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def ranked_value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def ranked_value_counts(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Value counts with each value's `rank` in its column: commonest first, then lowest."""
-    return with_rank(value_counts(rows, columns), [F.desc("count"), "value"], by=["column_name"])
+    counts = value_counts(rows, columns, weight=weight)
+    return with_rank(counts, [F.desc("count"), "value"], by=["column_name"])
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,19 +7,20 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.literals import among_sql, text_sql
 from landfall.operators.frequencies import value_counts
 from landfall.presets import RareRule
 
 
-def _by_column(values: Mapping[str, object]) -> Column:
-    lookup = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return lookup[F.col("column_name")]
+def _by_column(values: Mapping[str, object]) -> str:
+    cases = " ".join(f"WHEN '{column}' THEN {value}" for column, value in values.items())
+    return f"CASE column_name {cases} END"
 
 
-def _is_rare(rules: Mapping[str, RareRule], total: int) -> Column:
+def _is_rare(rules: Mapping[str, RareRule], total: int) -> str:
     # Exact fractions, so that a value right at its share is never lost to floating point.
     needed = {c: math.ceil(Fraction(str(rule.share)) * total) for c, rule in rules.items()}
-    return F.col("count") < _by_column(needed)
+    return f"count < {_by_column(needed)}"
 
 
 def frequent_values(
@@ -29,15 +30,15 @@ def frequent_values(
 
     A column has at most 1/share of them, whereas its rare values have no bound.
     """
-    found = value_counts(rows, list(rules)).where(~_is_rare(rules, total)).collect()
+    found = value_counts(rows, list(rules)).where(f"NOT {_is_rare(rules, total)}").collect()
     return {c: sorted(row.value for row in found if row.column_name == c) for c in rules}
 
 
 def rare_values(rows: DataFrame, rules: Mapping[str, RareRule], total: int) -> DataFrame:
     """The value counts of all rare values, each with its `replacement`."""
-    replacement = _by_column({column: rule.replacement for column, rule in rules.items()})
+    replacement = _by_column({column: text_sql(rule.replacement) for column, rule in rules.items()})
     rare = value_counts(rows, list(rules)).where(_is_rare(rules, total))
-    return rare.withColumn("replacement", replacement)
+    return rare.withColumn("replacement", F.expr(replacement))
 
 
 def collapse_rare(
@@ -46,8 +47,7 @@ def collapse_rare(
     """Relabel every value that is not among the `frequent` ones. Nulls stay null."""
 
     def collapsed(column: str) -> Column:
-        value = F.col(column)
-        stays = value.isNull() | value.isin(list(frequent[column]))
-        return F.when(stays, value).otherwise(rules[column].replacement)
+        stays = f"`{column}` IS NULL OR {among_sql(column, frequent[column])}"
+        return F.expr(f"if({stays}, `{column}`, {text_sql(rules[column].replacement)})")
 
     return rows.withColumns({column: collapsed(column) for column in rules})

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.scalars import double_sql
+from landfall.functions.literals import double_sql
 
 
 class Bounds(NamedTuple):
@@ -25,14 +25,14 @@ def column_bounds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Bounds]:
     return {column: Bounds(*pair) for column, pair in zip(columns, found)}
 
 
-def scaled(column: str, bounds: Bounds) -> Column:
+def scaled_sql(column: str, bounds: Bounds) -> str:
     """The value's place between the bounds, not clipped; 0 if they are equal. Null stays null."""
     low, high = bounds
     if low == high:
-        return F.expr(f"if(`{column}` IS NULL, NULL, 0D)")
-    return F.expr(f"(`{column}` - {double_sql(low)}) / {double_sql(high - low)}")
+        return f"if(`{column}` IS NULL, NULL, 0D)"
+    return f"(`{column}` - {double_sql(low)}) / {double_sql(high - low)}"
 
 
 def min_max_scale(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     """Replace each column that has bounds with its scaled value."""
-    return rows.withColumns({column: scaled(column, pair) for column, pair in bounds.items()})
+    return rows.withColumns({c: F.expr(scaled_sql(c, pair)) for c, pair in bounds.items()})

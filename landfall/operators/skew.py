@@ -55,4 +55,8 @@ class HeavyKeys:
         Light keys are shuffled once, after which the whole chain runs in place. Heavy keys take a
         partial aggregate and a shuffle for each link, so no task ever sees one of them whole.
         """
-        return self.split(rows, lambda part: reduce(part.repartition(*self.keys)), reduce)
+
+        def in_place(part: DataFrame) -> DataFrame:
+            return reduce(part.repartition(*self.keys).sortWithinPartitions(*self.keys))
+
+        return self.split(rows, light=in_place, heavy=reduce)

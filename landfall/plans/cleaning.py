@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.concurrency import side_by_side
 from landfall.functions.scalars import nan_to_null
-from landfall.operators.frequencies import commonest, long_form
+from landfall.operators.frequencies import combinations, commonest, long_form
 from landfall.operators.imputation import (
     fill_gaps,
+    groups_with_gaps,
     impute_median,
-    impute_modes,
     mode_fills,
     override_by_key,
 )
@@ -24,6 +25,7 @@ from landfall.operators.percentiles import group_medians
 from landfall.operators.profiling import aggregate_rows, missing_sql, null_counts, stack_named
 from landfall.presets import ACTION_OVERRIDES, DEFAULT_ACTION, MISSING
 from landfall.sources.schemas import ACTION_LABELS, SESSIONS
+from landfall.sources.scratch import materialize
 from landfall.sources.store import Store, publish
 from landfall.sources.tables import read_table
 
@@ -45,9 +47,21 @@ def usable_events(sessions: DataFrame) -> DataFrame:
     return owned_events(sessions).withColumn("secs_elapsed", nan_to_null("secs_elapsed"))
 
 
+def action_kinds(events: DataFrame) -> DataFrame:
+    """The number of `events` with each combination of action, type and detail."""
+    return combinations(events, ["action", *ACTION_LABELS], "events")
+
+
 def user_fills(counted: DataFrame) -> DataFrame:
-    """Fill values per user and action, from rows that each stand for a number of `events`."""
-    return mode_fills(counted, USER_ACTION, ACTION_LABELS, weight="events")
+    """Fill values per user and action. A row counts as its `events`, if it has that column."""
+    needy = groups_with_gaps(counted, USER_ACTION, ACTION_LABELS)
+    weight = "events" if "events" in counted.columns else None
+    return mode_fills(needy, USER_ACTION, ACTION_LABELS, weight)
+
+
+def action_medians(events: DataFrame, weight: str | None = None) -> DataFrame:
+    """A scratch table of each action's median `secs_elapsed`."""
+    return materialize(group_medians(events, ["action"], "secs_elapsed", weight))
 
 
 def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) -> DataFrame:
@@ -55,7 +69,7 @@ def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) ->
 
     A gap that `by_user` fills counts as a vote for the value it is filled with.
     """
-    logged = long_form(counted, ACTION_LABELS, ["action", "events"])
+    logged = long_form(action_kinds(counted), ACTION_LABELS, ["action", "events"])
     filled = ", ".join(f"'{column}', {column}, {column}_gaps" for column in ACTION_LABELS)
     inherited = by_user.selectExpr(
         "action", f"stack({len(ACTION_LABELS)}, {filled}) AS (column_name, value, count)"
@@ -74,10 +88,12 @@ def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) ->
 
 
 def _learn_fills(events: DataFrame) -> tuple[Lookup, DataFrame]:
-    counted = events.withColumn("events", F.lit(1))
-    by_user = Lookup.build(user_fills(counted), USER_ACTION)
-    medians = group_medians(events, ["action"], "secs_elapsed")
-    return by_user, action_fills(counted, by_user.table, medians)
+    by_user, medians = side_by_side(
+        events.sparkSession,
+        lambda: Lookup.build(user_fills(events), USER_ACTION),
+        lambda: action_medians(events),
+    )
+    return by_user, action_fills(events, by_user.table, medians)
 
 
 def repair(events: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
@@ -126,13 +142,14 @@ def fit_action_statistics(
 def impute_by_user_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with only one repair: types and details from the user's habit for the action."""
     events = owned_events(read_table(spark, data_dir, "sessions"))
-    return impute_modes(events, USER_ACTION, ACTION_LABELS)
+    return fill_gaps(events, ACTION_LABELS, [Lookup.build(user_fills(events), USER_ACTION)])
 
 
 def impute_by_action_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with only one repair: types and details from the action's commonest."""
     events = owned_events(read_table(spark, data_dir, "sessions"))
-    return impute_modes(events, ["action"], ACTION_LABELS)
+    modes = mode_fills(action_kinds(events), ["action"], ACTION_LABELS, weight="events")
+    return fill_gaps(events, ACTION_LABELS, [Lookup.build(modes, ["action"])])
 
 
 def impute_seconds_by_action(spark: SparkSession, data_dir: str) -> DataFrame:

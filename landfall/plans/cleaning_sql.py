@@ -1,11 +1,13 @@
 """The results of `cleaning`, stated plainly in DuckDB SQL, one step after the other."""
 
+KNOWN_SECONDS = "if(isnan(secs_elapsed), NULL, secs_elapsed)"
+
 OWNED_EVENTS = """
 SELECT * REPLACE (coalesce(action, 'message') AS action) FROM sessions WHERE user_id IS NOT NULL
 """
 
 USABLE_EVENTS = f"""
-SELECT * REPLACE (nullif(secs_elapsed, 'NaN'::DOUBLE) AS secs_elapsed) FROM ({OWNED_EVENTS})
+SELECT * REPLACE ({KNOWN_SECONDS} AS secs_elapsed) FROM ({OWNED_EVENTS})
 """
 
 
@@ -43,7 +45,7 @@ coalesce(action_type, 'missing') AS action_type, coalesce(action_detail, 'missin
 _WITH_MEDIAN = "coalesce(secs_elapsed, median(secs_elapsed) OVER (PARTITION BY action))"
 
 _STAGES = {
-    "raw": "SELECT * REPLACE (nullif(secs_elapsed, 'NaN'::DOUBLE) AS secs_elapsed) FROM sessions",
+    "raw": f"SELECT * REPLACE ({KNOWN_SECONDS} AS secs_elapsed) FROM sessions",
     "has_user": "SELECT * FROM raw WHERE user_id IS NOT NULL",
     "action_default": "SELECT * REPLACE (coalesce(action, 'message') AS action) FROM has_user",
     "user_mode": _filled_by_mode("action_default", "user_id, action"),
@@ -78,12 +80,12 @@ SELECT * EXCLUDE (filled) REPLACE (filled AS secs_elapsed),
 FROM (SELECT *, {_WITH_MEDIAN} AS filled FROM ({USABLE_EVENTS}))
 """
 
-NULL_COUNT_COLUMNS = """
+NULL_COUNT_COLUMNS = f"""
 count(*) - count(user_id) AS null_user_id, count(*) - count(action) AS null_action,
 count(*) - count(action_type) AS null_action_type,
 count(*) - count(action_detail) AS null_action_detail,
 count(*) - count(device_type) AS null_device_type,
-count(*) - count(nullif(secs_elapsed, 'NaN'::DOUBLE)) AS null_secs_elapsed
+count(*) - count({KNOWN_SECONDS}) AS null_secs_elapsed
 """
 
 IMPUTATION_AUDIT = _WITH_STAGES + " UNION ALL ".join(

@@ -1,6 +1,7 @@
 """Comparisons behind the model's design choices. The rival networks train side by side."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,10 @@ def train_rivals(inputs: ModelInputs, rivals: Mapping[object, Learner], epochs:
         train(blocks, list(rivals.values()), epochs, measure_every=None)
 
     def scored(learner: Learner) -> DataFrame:
-        examples = inputs.examples
+        network = learner.network
         if learner.view.positions is not None:
-            seen = ", ".join(map(str, learner.view.positions))
-            narrowed = F.expr(f"transform(array({seen}), position -> features[position])")
-            examples = examples.withColumn("features", narrowed)
-        return with_probabilities(examples, learner.network, _TARGETS)
+            network = network.widened(learner.view.positions, inputs.layout.width)
+        return with_probabilities(inputs.examples, network, _TARGETS)
 
     return stack_named({name: scored(learner) for name, learner in rivals.items()}, "variant")
 
@@ -42,7 +41,7 @@ def train_rivals(inputs: ModelInputs, rivals: Mapping[object, Learner], epochs:
 def _hits_by_label(inputs: ModelInputs, rivals: Mapping[str, Learner], epochs: int) -> DataFrame:
     scored = train_rivals(inputs, rivals, epochs)
     tallies = label_tallies(scored, inputs.labels, ["variant", "subset"])
-    cells = [(v, s, country) for v in rivals for s in (FIT, HOLDOUT) for country in inputs.labels.names]
+    cells = product(rivals, (FIT, HOLDOUT), inputs.labels.names)
     grid = small_table(scored.sparkSession, cells, "variant string, subset string, country string")
     return grid.join(tallies, grid.columns, "left").fillna(0)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import presets
+from landfall.concurrency import side_by_side
 from landfall.functions.scalars import bucket_with_zero, differs_flag
 from landfall.operators.frequencies import value_counts
 from landfall.operators.profiling import null_counts
@@ -48,7 +49,12 @@ class FeatureStatistics:
     def fit(cls, enriched: DataFrame) -> Self:
         """Learn from a stored table of enriched users."""
         users = merge_mobile_browsers(enriched)
-        return cls(frequent_values(users, presets.RARE_RULES, users.count()), NoBooking.fit(users))
+        frequent, no_booking = side_by_side(
+            users.sparkSession,
+            lambda: frequent_values(users, presets.RARE_RULES, users.count()),
+            lambda: NoBooking.fit(users),
+        )
+        return cls(frequent, no_booking)
 
     @classmethod
     def from_json(cls, document: dict) -> Self:

@@ -8,7 +8,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.encoding import FeatureLayout, assign_roles, require_complete
+from landfall.concurrency import side_by_side
+from landfall.operators.encoding import (
+    FeatureLayout,
+    assign_roles,
+    nonzero_entries,
+    require_complete,
+)
 from landfall.operators.labels import LabelSet
 from landfall.operators.sampling import FIT, HOLDOUT
 from landfall.plans.dates import BOOKING_FEATURES, DATE_PARTS
@@ -16,6 +22,7 @@ from landfall.plans.destinations import with_subset
 from landfall.plans.features import FeatureStatistics, fitted_features
 from landfall.plans.summary import enrich_users
 from landfall.sources.schemas import LABEL, USER_KEY
+from landfall.sources.scratch import materialize
 from landfall.sources.store import Store, publish
 from landfall.sources.tables import small_table
 
@@ -43,23 +50,19 @@ def layout_table(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
     return small_table(spark, rows, _LAYOUT_SCHEMA)
 
 
-def _nonzero_entries(vectors: DataFrame) -> DataFrame:
-    entries = vectors.selectExpr("*", "posexplode(features) AS (position, value)")
-    return entries.drop("features").where("value != 0")
-
-
 def build_feature_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store every user's full vector and the layout, and return the entries that are not 0."""
     features, _ = fitted_features(enrich_users(spark, data_dir))
     layout = fit_layout(features)
+    vectors = materialize(layout.encode(features, USER_KEY))
     store = Store(spark, output)
     positions = store.write("layout", layout_table(spark, layout))
-    vectors = store.write("vectors", layout.encode(features, USER_KEY))
+    store.write("vectors", layout.to_dense(vectors))
     store.commit()
     # Fitting the layout has already held it to a bounded number of positions.
-    entries = _nonzero_entries(vectors).join(F.broadcast(positions), "position")
+    entries = nonzero_entries(vectors).join(F.broadcast(positions), "position")
     return entries.select(*USER_KEY, "position", "feature", "level", "value")
 
 
@@ -67,7 +70,7 @@ def feature_dictionary(spark: SparkSession, data_dir: str, output: str | None =
     """Store what each position of the matrix means, how many users set it, and if it is used."""
     features, _ = fitted_features(enrich_users(spark, data_dir))
     layout = fit_layout(features)
-    usage = _nonzero_entries(layout.encode(features, [])).groupBy("position").count()
+    usage = nonzero_entries(layout.encode(features, [])).groupBy("position").count()
     dictionary = (
         layout_table(spark, layout)
         .join(usage, "position", "left")
@@ -117,7 +120,9 @@ def store_model_inputs(
 
     The booking features are left out by default: they exist only once the trip has been booked.
     """
-    layout, labels = fit_layout(features, leave_out), LabelSet.fit(features, LABEL)
+    layout, labels = side_by_side(
+        store.spark, lambda: fit_layout(features, leave_out), lambda: LabelSet.fit(features, LABEL)
+    )
     vectors = layout.encode(features, [*USER_KEY, LABEL])
     store.route(
         labels.with_targets(with_subset(vectors), LABEL),
@@ -146,4 +151,4 @@ def prepare_training_set(
     inputs = store_model_inputs(*fitted_features(enrich_users(spark, data_dir)), store)
     inputs.check()
     store.commit()
-    return inputs.examples
+    return inputs.layout.to_dense(inputs.examples)

@@ -6,14 +6,15 @@ from landfall.plans.features_sql import ENGINEER_FEATURES
 from landfall.sources.schemas import EVENT_CATEGORIES, USER_CATEGORIES
 
 _CATEGORICAL = [*USER_CATEGORIES, *EVENT_CATEGORIES, *DATE_PARTS]
+_NOT_CONTINUOUS = ", ".join(["split", "id", "country_destination", *_CATEGORICAL])
 
+# A row of nulls among the numbers gives each of them a position even if there are no users.
 WITH_MATRIX = f"""
 WITH features AS ({ENGINEER_FEATURES}),
 numbers AS (
     FROM (
-        SELECT split, id,
-               COLUMNS(* EXCLUDE (split, id, country_destination, {", ".join(_CATEGORICAL)}))::DOUBLE
-        FROM features
+        SELECT split, id, COLUMNS(* EXCLUDE ({_NOT_CONTINUOUS}))::DOUBLE
+        FROM (FROM features UNION ALL BY NAME SELECT NULL AS id)
     ) UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (split, id))))
 ),
 indicators AS (

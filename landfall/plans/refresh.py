@@ -9,10 +9,16 @@ changed are summarised again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.concurrency import side_by_side
 from landfall.operators.lookup import Lookup
-from landfall.operators.percentiles import group_medians
 from landfall.operators.skew import HeavyKeys
-from landfall.plans.cleaning import USER_ACTION, action_fills, usable_events, user_fills
+from landfall.plans.cleaning import (
+    USER_ACTION,
+    action_fills,
+    action_medians,
+    usable_events,
+    user_fills,
+)
 from landfall.plans.summary import repair_tallies, summarize_tallies, tally
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
@@ -28,20 +34,28 @@ _NEEDS_FILL = {
 
 def _append_events(store: Store, sessions: DataFrame, late: bool) -> DataFrame:
     events = usable_events(sessions)
-    timed = events.where("secs_elapsed IS NOT NULL")
-    store.append("seconds", timed.groupBy("action", "secs_elapsed").count())
-    late_events = F.expr("events" if late else "0L")
-    return store.append("tallies", tally(events).withColumn("late_events", late_events))
+    seconds = events.where("secs_elapsed IS NOT NULL").groupBy("action", "secs_elapsed").count()
+    tallies = tally(events).withColumn("late_events", F.expr("events" if late else "0L"))
+    added, _ = side_by_side(
+        store.spark,
+        lambda: store.append("tallies", tallies),
+        lambda: store.append("seconds", seconds),
+    )
+    return added
 
 
-def _write_fills(store: Store, by_user: DataFrame) -> list[Lookup]:
-    by_user = store.write("user_fills", by_user)
-    medians = group_medians(store.read("seconds"), ["action"], "secs_elapsed", weight="count")
+def _write_fills(store: Store, per_user: DataFrame) -> list[Lookup]:
+    by_user, medians = side_by_side(
+        store.spark,
+        lambda: store.write("user_fills", per_user),
+        lambda: action_medians(store.read("seconds"), weight="count"),
+    )
     by_action = store.write("action_fills", action_fills(store.read("tallies"), by_user, medians))
     return [Lookup.over(by_user, USER_ACTION), Lookup.over(by_action, ["action"], "events")]
 
 
-def _summarize(tallies: DataFrame, fills: list[Lookup], users: HeavyKeys) -> DataFrame:
+def _summarize(tallies: DataFrame, fills: list[Lookup]) -> DataFrame:
+    users = HeavyKeys.find(tallies, ["user_id"])
     summary = summarize_tallies(repair_tallies(tallies, fills), users, sums=["late_events"])
     return summary.withColumn("is_new", F.expr("late_events = action_count"))
 
@@ -65,9 +79,7 @@ def start_summary(store: Store, sessions: DataFrame) -> None:
     if "summary" in store:
         raise ValueError(f"{store.location} already holds a summary")
     tallies = _append_events(store, sessions, late=False)
-    users = HeavyKeys.find(tallies, ["user_id"])
-    fills = _write_fills(store, users.aggregate(tallies, user_fills))
-    store.write("summary", _summarize(tallies, fills, users))
+    store.write("summary", _summarize(tallies, _write_fills(store, user_fills(tallies))))
     store.facts["deliveries"] = []
     store.commit()
 
@@ -82,15 +94,13 @@ def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
     touched = _users_of(_append_events(store, late, late=True))
     tallies, fills_before = store.read("tallies"), store.read("action_fills")
 
-    their_tallies = materialize(touched.join(tallies, "left_semi"))
-    their_fills = HeavyKeys.find(their_tallies, ["user_id"]).aggregate(their_tallies, user_fills)
+    their_fills = user_fills(materialize(touched.join(tallies, "left_semi")))
     other_fills = touched.join(store.read("user_fills"), "left_anti")
     fills = _write_fills(store, other_fills.unionByName(their_fills))
 
     relying = _relying_on_moved_fills(tallies, fills_before, store.read("action_fills"))
     changed = _users_of(touched.table.unionByName(relying.select("user_id")))
-    to_redo = materialize(changed.join(tallies, "left_semi"))
-    redone = _summarize(to_redo, fills, HeavyKeys.find(to_redo, ["user_id"]))
+    redone = _summarize(materialize(changed.join(tallies, "left_semi")), fills)
 
     store.write("summary", changed.join(store.read("summary"), "left_anti").unionByName(redone))
     store.facts["deliveries"].append(name)

@@ -9,19 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.concurrency import side_by_side
 from landfall.functions.scalars import member_flag
 from landfall.operators.frequencies import (
     commonest,
     distinct_count,
     group_modes,
-    long_form,
+    group_profiles,
     value_counts,
 )
 from landfall.operators.lookup import Lookup
-from landfall.operators.percentiles import group_medians
 from landfall.operators.profiling import aggregate_rows, null_counts
 from landfall.operators.skew import HeavyKeys
-from landfall.plans.cleaning import USER_ACTION, action_fills, repair, usable_events, user_fills
+from landfall.plans.cleaning import (
+    USER_ACTION,
+    action_fills,
+    action_medians,
+    repair,
+    usable_events,
+    user_fills,
+)
 from landfall.presets import DEVICE_GROUPS, MISSING
 from landfall.sources.schemas import EVENT_CATEGORIES
 from landfall.sources.scratch import materialize
@@ -84,25 +91,12 @@ def repair_tallies(tallies: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
 
 def summarize_tallies(tallies: DataFrame, users: HeavyKeys, sums: Sequence[str] = ()) -> DataFrame:
     """The summary row of each user, followed by the totals of any further columns in `sums`."""
-    merges = {"count": "sum", "duration": "sum", "max_duration": "max", "min_duration": "min"}
+    merges = {"duration": "sum", "max_duration": "max", "min_duration": "min"}
     merges |= dict.fromkeys(sums, "sum")
-
-    def reduce(part: DataFrame) -> DataFrame:
-        counted = part.withColumnRenamed("events", "count")
-        by_value = (
-            long_form(counted, EVENT_CATEGORIES, ["user_id", *merges])
-            .groupBy("user_id", "column_name", "value")
-            .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()))
-        )
-        # The values of any one column account for all of a user's events.
-        once = "FILTER (WHERE column_name = 'action')"
-        return by_value.groupBy("user_id").agg(
-            *(F.expr(f"{merge}({name}) {once} AS {name}") for name, merge in merges.items()),
-            *(commonest(column) for column in EVENT_CATEGORIES),
-            *(distinct_count(column).alias(name) for column, name in DISTINCT_COUNTS.items()),
-        )
-
-    totals = users.aggregate(tallies, reduce).withColumnRenamed("count", "action_count")
+    totals = users.aggregate(
+        tallies.withColumnRenamed("events", "count"),
+        lambda part: group_profiles(part, "user_id", DISTINCT_COUNTS, merges),
+    ).withColumnRenamed("count", "action_count")
     flags = {group: member_flag("device_type", names) for group, names in DEVICE_GROUPS.items()}
     return with_average(totals).withColumns(flags).select("user_id", *SUMMARY_COLUMNS, *sums)
 
@@ -115,11 +109,15 @@ def summarize_clean(events: DataFrame) -> DataFrame:
 
 def summarize_raw(sessions: DataFrame) -> DataFrame:
     """The summary of a raw log, equal to cleaning it and then summarising."""
-    events = usable_events(sessions)
-    tallies = materialize(tally(events))
-    users = HeavyKeys.find(tallies, ["user_id"])
-    by_user = Lookup.build(users.aggregate(tallies, user_fills), USER_ACTION)
-    medians = group_medians(events, ["action"], "secs_elapsed")
+    spark, events = sessions.sparkSession, usable_events(sessions)
+    tallies, medians = side_by_side(
+        spark, lambda: materialize(tally(events)), lambda: action_medians(events)
+    )
+    users, by_user = side_by_side(
+        spark,
+        lambda: HeavyKeys.find(tallies, ["user_id"]),
+        lambda: Lookup.build(user_fills(tallies), USER_ACTION),
+    )
     by_action = Lookup.build(action_fills(tallies, by_user.table, medians), ["action"], "events")
     return summarize_tallies(repair_tallies(tallies, [by_user, by_action]), users)
 

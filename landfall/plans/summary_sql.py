@@ -5,7 +5,7 @@ from landfall.presets import DEVICE_GROUPS
 from landfall.sources.schemas import EVENT_CATEGORIES
 
 ALL_USERS = """
-SELECT * REPLACE (nullif(age, 'NaN'::DOUBLE) AS age)
+SELECT * REPLACE (if(isnan(age), NULL, age) AS age)
 FROM (SELECT 'train' AS split, * FROM train_users UNION ALL SELECT 'test', *, NULL FROM test_users)
 """
 

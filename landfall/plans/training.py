@@ -6,7 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model.blocks import ExampleBlocks
+from landfall.concurrency import side_by_side
+from landfall.model.blocks import ExampleBlocks, task_count
 from landfall.model.checkpoints import CHECKPOINT_EVERY, train_with_checkpoints
 from landfall.model.network import Network
 from landfall.model.perceptron import fit_perceptron
@@ -65,9 +66,12 @@ def train_model(
 def store_evaluation(model: DestinationModel, examples: DataFrame, store: Store) -> DataFrame:
     """Write the examples' `scores`, the `metrics` of both subsets and a holdout `class_report`."""
     scores = store.write("scores", model.score(examples, SCORED_COLUMNS))
-    store.write("metrics", overall_metrics(scores, ["subset"]))
     holdout = scores.where(f"subset = '{HOLDOUT}'")
-    store.write("class_report", precision_and_recall(holdout, model.labels))
+    side_by_side(
+        store.spark,
+        lambda: store.write("metrics", overall_metrics(scores, ["subset"])),
+        lambda: store.write("class_report", precision_and_recall(holdout, model.labels)),
+    )
     return scores
 
 
@@ -75,9 +79,13 @@ def store_submission(model: DestinationModel, new_users: DataFrame, store: Store
     """Write new users' `rankings`, the `submission` files, and its `country_counts`."""
     scored = materialize(model.score(new_users, ["id"]))
     choices = scored.select("id", top_countries(model.labels))
-    write_submission(choices, store)
-    store.write("country_counts", compare_with_training(choices, model.labels))
-    return store.write("rankings", rankings(scored, model.labels, ["id"]))
+    side_by_side(
+        store.spark,
+        lambda: write_submission(choices, store),
+        lambda: store.write("country_counts", compare_with_training(choices, model.labels)),
+        lambda: store.write("rankings", rankings(scored, model.labels, ["id"])),
+    )
+    return store.read("rankings")
 
 
 def _by_user_and_label(scores: DataFrame, model: DestinationModel) -> DataFrame:
@@ -131,7 +139,11 @@ def train_resampled_network(
     """
     inputs, store = model_inputs(spark, data_dir), Store(spark, output)
     balanced = balance_classes(inputs.examples.where(f"subset = '{FIT}'"), "id", LABEL, seed)
-    network = fit_perceptron(balanced, ["id", "copy_no"], layer_sizes(inputs), iterations, seed)
+    # The copies of a rare user lie together. Spreading them evens out the tasks, and sorting them
+    # fixes the order of MLlib's sums.
+    tasks = task_count(spark, inputs.labels.total, inputs.layout.width)
+    spread = balanced.repartition(tasks, "id", "copy_no").sortWithinPartitions("id", "copy_no")
+    network = fit_perceptron(inputs.layout.to_dense(spread), layer_sizes(inputs), iterations, seed)
     model = DestinationModel.of(network, inputs)
     model.save(store)
     store.commit()

@@ -8,7 +8,7 @@ from landfall.functions.scalars import bucket_with_null, capped, nan_to_null, re
 from landfall.operators.encoding import sparse_one_hot
 from landfall.operators.percentiles import column_percentiles
 from landfall.operators.rare_values import collapse_rare, frequent_values
-from landfall.operators.scaling import Bounds, column_bounds, scaled
+from landfall.operators.scaling import Bounds, column_bounds, min_max_scale
 from landfall.sources.schemas import USER_CATEGORIES, USER_KEY
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table, read_users
@@ -72,8 +72,8 @@ def save_field_encoding(train: DataFrame, store: Store) -> None:
 def apply_field_encoding(users: DataFrame, store: Store) -> DataFrame:
     """Encode users, each on their own, with what `save_field_encoding` learned."""
     collapsed = collapse_rare(_tidy(users), _RARE_RULES, store.facts["frequent"])
-    age = scaled("age", Bounds(*store.facts["age_bounds"]))
-    return collapsed.select("id", *_RARE_RULES, age.alias("scaled_age"))
+    scaled = min_max_scale(collapsed, {"age": Bounds(*store.facts["age_bounds"])})
+    return scaled.selectExpr("id", *_RARE_RULES, "age AS scaled_age")
 
 
 def encode_new_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,11 @@
 """The final tables of `events`, stated in DuckDB SQL over all rows at once."""
 
-from landfall.plans.cleaning_sql import DEFAULTED_COLUMNS, FIT_ACTION_STATISTICS, OVERRIDDEN_COLUMNS
+from landfall.plans.cleaning_sql import (
+    DEFAULTED_COLUMNS,
+    FIT_ACTION_STATISTICS,
+    KNOWN_SECONDS,
+    OVERRIDDEN_COLUMNS,
+)
 from landfall.plans.ingestion_sql import JUDGED_SESSION_LINES
 
 STREAM_INGEST_SESSIONS = f"""
@@ -12,7 +17,7 @@ WITH filled AS (
     SELECT user_id, coalesce(e.action, 'message') AS action,
            coalesce(e.action_type, s.action_type) AS action_type,
            coalesce(e.action_detail, s.action_detail) AS action_detail, device_type,
-           coalesce(nullif(secs_elapsed, 'NaN'::DOUBLE), median_secs) AS secs_elapsed
+           coalesce({KNOWN_SECONDS}, median_secs) AS secs_elapsed
     FROM late_sessions e
     LEFT JOIN ({FIT_ACTION_STATISTICS}) s ON s.action = coalesce(e.action, 'message')
     WHERE user_id IS NOT NULL
