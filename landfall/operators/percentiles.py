@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from landfall import limits
 from landfall.operators.lookup import Lookup
 
-# The first bins widen with magnitude: they need no bounds, and 23,000 of them cover all doubles.
-_FIRST_BIN = "floor(signum(_value) * log1p(abs(_value)) * 16)"
+# The first bins are eight to each doubling, so they need no bounds and 34,000 cover all doubles.
+# Each division gains ten bits, so five of them tell any two doubles of a bin apart.
+_FIRST_BIN = "if(_value = 0, 0, floor(signum(_value) * (log2(abs(_value)) + 1100) * 8))"
 _FINER_BIN = "floor(try_divide(_value - _low, _high - _low) * 1024)"
 
 # A search for the value at place `_wanted`, one of the two neighbours of a percentile's position

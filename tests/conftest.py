@@ -8,6 +8,9 @@ from landfall.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.support import sample_folder
 
+# Tests run many short jobs, for which the JVM's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -15,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
@@ -35,7 +39,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(setting, str(value))
 
     yield change
-    for setting, value in before.items():
+    for setting, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(setting)
         else:

@@ -1,14 +1,19 @@
-"""Helpers for comparing tables."""
+"""Helpers for comparing tables and for interrupting jobs."""
 
+import contextlib
+import io
 import os
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from landfall.sources.schemas import TABLES
+from landfall.sources.store import Store
 from landfall.sources.tables import table_path
 
 
@@ -32,6 +37,34 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for an application that dies."""
+
+
+@contextlib.contextmanager
+def stop_at_commit(when: Callable[[Store], bool], after: bool = False) -> Iterator[None]:
+    """Expect the enclosed code to die just before, or after, the first commit `when` picks."""
+    commit = Store.commit
+
+    def failing(store: Store) -> None:
+        picked = when(store)
+        if after or not picked:
+            commit(store)
+        if picked:
+            raise Stop("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Store, "commit", failing)
+        yield
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     keys = [field for field in table.schema if not pa.types.is_nested(field.type)]
     keys.sort(key=lambda field: pa.types.is_floating(field.type))
