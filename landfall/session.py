@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates far more classes than the default 100, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Running per-user counts never expire, so they belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -11,14 +11,14 @@ from tests.support import assert_same_table, run_sql
 JOBS = find_jobs()
 
 
-def _statement(name: str) -> str | None:
+def statement_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-STATED = [name for name in JOBS if _statement(name)]
+STATED = [name for name in JOBS if statement_of(name)]
 
 # The jobs with a step that depends on size. Jobs that only build on one of these are left out.
 SIZE_DEPENDENT = [
@@ -36,7 +36,7 @@ SIZE_DEPENDENT = [
 
 
 def _check(spark, name: str, data_dir: str) -> None:
-    assert_same_table(JOBS[name](spark, data_dir), run_sql(_statement(name), data_dir))
+    assert_same_table(JOBS[name](spark, data_dir), run_sql(statement_of(name), data_dir))
 
 
 def test_statements_are_found():
