@@ -56,7 +56,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _predict(arguments: argparse.Namespace) -> None:
     paths = InputPaths(arguments.sessions, arguments.train_users, arguments.test_users)
-    settings = arguments.epochs, arguments.seed, arguments.stop_after
+    settings = arguments.epochs, arguments.seed, arguments.stop_after, arguments.extra_user_columns
     outcomes = run_prediction(build_session(), paths, arguments.output, *settings)
     stage_report(outcomes).show(truncate=False)
     if last := outcomes.get("raw_to_submission"):
@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--epochs", type=int, default=FULL_EPOCHS)
     predict.add_argument("--seed", type=int, default=SEED)
     predict.add_argument("--stop-after", choices=STAGES)
+    predict.add_argument("--extra-user-columns", help='such as "signup_app string, visits int"')
     predict.set_defaults(command=_predict)
 
     run = commands.add_parser("run", help="run one job on a data folder and show its first rows")

@@ -6,47 +6,46 @@ Spark's CSV reader guesses its way through broken quoting, and its casts accept
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+
+from landfall.functions.literals import text_sql
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_LINE = f"{_FIELD}(?:,{_FIELD})*+"
 
-DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
-WHOLE_NUMBER = r"-?[0-9]{1,18}"
-_SPELLINGS = {
-    "double": DECIMAL,
+# How a value of each type must be written.
+SPELLINGS = {
+    "double": r"-?[0-9]+(?:\.[0-9]+)?",
+    "bigint": r"-?[0-9]{1,18}",
     "int": r"[0-9]{1,9}",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 
-def spelled_like(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches `pattern`."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def matches_sql(text: str, pattern: str) -> str:
+    """The condition that the whole of the SQL expression `text` matches `pattern`."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"{text} RLIKE {text_sql(anchored)}"
 
 
 def split_fields(column: str) -> Column:
     """The fields of one line without their quotes, or null if its quoting is broken."""
-    line = F.col(column)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        spelled_like(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, _unquoted)
+    line = f"`{column}`"
+    fields = f"regexp_extract_all({line} || ',', {text_sql(f'({_FIELD}),')})"
+    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    return F.expr(
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                 WHEN {matches_sql(line, _LINE)} THEN transform({fields}, f -> {unquoted}) END"""
     )
 
 
-def is_blank(text: Column, data_type: DataType) -> Column:
-    """Whether a field says that there is no value."""
-    return text.isin("", "NaN") if data_type.simpleString() == "double" else text == ""
+def blank_sql(text: str, type_name: str) -> str:
+    """The condition that a field says that there is no value."""
+    return f"{text} IN ('', 'NaN')" if type_name == "double" else f"{text} = ''"
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """A field as `data_type`, or null if it is blank or not spelled exactly as that type is."""
-    if data_type.simpleString() == "string":
-        return F.nullif(text, F.lit(""))
-    spelling = _SPELLINGS[data_type.simpleString()]
-    return F.when(spelled_like(text, spelling), text.try_cast(data_type))
+def typed_sql(text: str, type_name: str) -> str:
+    """A field as a type, or null if it is blank or not written exactly as that type must be."""
+    if type_name == "string":
+        return f"nullif({text}, '')"
+    return f"if({matches_sql(text, SPELLINGS[type_name])}, try_cast({text} AS {type_name}), NULL)"

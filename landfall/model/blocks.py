@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from landfall.model.scoring import feature_matrix
+from landfall.operators.sampling import FIT
 
 # A block unpacks to a matrix of 1 MB, and a task takes about a thousand of them at most.
 BLOCK_CELLS = 2**17
@@ -105,6 +106,7 @@ class ExampleBlocks:
             .select("subset", "features", "label_index", "weight")
             .mapInArrow(pack, _BLOCK_SCHEMA)
         )
+        self._fit_blocks = self._blocks.where(f"subset = '{FIT}'")
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -114,9 +116,9 @@ class ExampleBlocks:
         self._blocks.unpersist()
 
     def total(
-        self, measure: Callable[[Block], np.ndarray], size: int, subset: str | None = None
+        self, measure: Callable[[Block], np.ndarray], size: int, fit_only: bool = False
     ) -> np.ndarray:
-        """The sum of `measure`, a vector of `size` numbers, over all blocks or a subset's."""
+        """The sum of `measure`, a vector of `size` numbers, over all blocks or the fit ones."""
         width = self.width
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +129,7 @@ class ExampleBlocks:
             part = TaskContext.get().partitionId()
             yield pa.record_batch({"part": [part], "total": [total.tobytes()]})
 
-        blocks = self._blocks.where(f"subset = '{subset}'") if subset else self._blocks
+        blocks = self._fit_blocks if fit_only else self._blocks
         sums, parts = blocks.mapInArrow(add_blocks, _SUM_SCHEMA), self.tasks
         while parts > self.fan_in:
             group = F.expr(f"part div {self.fan_in} AS parent")

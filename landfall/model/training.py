@@ -77,7 +77,7 @@ def _gradients(blocks: ExampleBlocks, learners: Sequence[Learner]) -> list[np.nd
     def gradients(block: Block) -> np.ndarray:
         return np.concatenate([network.gradient(*view.of(block)) for network, view in pairs])
 
-    return np.split(blocks.total(gradients, ends[-1], subset=FIT), ends[:-1])
+    return np.split(blocks.total(gradients, ends[-1], fit_only=True), ends[:-1])
 
 
 def _record_progress(blocks: ExampleBlocks, learners: Sequence[Learner], epoch: int) -> None:

@@ -14,6 +14,7 @@ from landfall.functions.literals import double_sql
 from landfall.functions.probabilities import likelier_count, likeliest, likeliest_first, rank_of
 from landfall.operators.labels import LabelSet
 from landfall.presets import PROBABILITY_FLOOR, TOP_K
+from landfall.sources.tables import small_table
 
 
 def top_countries(labels: LabelSet, k: int = TOP_K) -> Column:
@@ -122,22 +123,13 @@ def precision_and_recall(scored: DataFrame, labels: LabelSet) -> DataFrame:
 def compare_with_training(choices: DataFrame, labels: LabelSet) -> DataFrame:
     """How often each label is among the rows' `countries`, beside how often it is true."""
     named = choices.selectExpr("explode(countries) AS country").groupBy("country").count()
-    known = F.lit(list(labels.counts)).cast("array<bigint>")
-    one_row = named.agg(
-        F.expr("map_from_entries(collect_list(struct(country, count))) AS named"),
-        F.expr("sum(count) AS total"),
+    known = small_table(
+        choices.sparkSession, labels.to_counts().items(), "country string, train_count long"
     )
-    each = one_row.select("*", F.posexplode(labels.name_array()).alias("index", "country"))
-    counts = each.withColumns(
-        {
-            "predicted_count": F.expr("coalesce(named[country], 0)"),
-            "train_count": F.get(known, "index"),
-        }
-    )
-    return counts.selectExpr(
+    return known.join(named, "country", "left").select(
         "country",
-        "predicted_count",
+        F.zeroifnull("count").alias("predicted_count"),
         "train_count",
-        "try_divide(predicted_count, total) AS predicted_share",
-        f"try_divide(train_count, {labels.total}) AS train_share",
+        (F.zeroifnull("count") / named.agg(F.sum("count")).scalar()).alias("predicted_share"),
+        F.expr(f"train_count / {labels.total} AS train_share"),
     )

@@ -2,16 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from landfall.functions.csv_fields import (
-    DECIMAL,
-    WHOLE_NUMBER,
-    is_blank,
-    spelled_like,
-    split_fields,
-    typed_value,
-)
+from landfall.functions.csv_fields import SPELLINGS, blank_sql, matches_sql, split_fields, typed_sql
 
 # The header and empty lines hold no record.
 SKIPPED = "(line_no = 1 OR line_text = '')"
@@ -25,11 +18,12 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     values, faults = {}, []
     for position, field in enumerate(schema):
-        text = F.expr(f"get(_fields, {position})")
-        values[field.name] = typed_value(text, field.dataType)
-        needs_value = ~is_blank(text, field.dataType) if field.nullable else F.lit(True)
-        faults.append(F.when(needs_value & F.isnull(field.name), f"no valid {field.name}"))
+        text, type_name = f"get(_fields, {position})", field.dataType.simpleString()
+        values[field.name] = F.expr(typed_sql(text, type_name))
+        excused = blank_sql(text, type_name) if field.nullable else "false"
+        faults.append(f"WHEN `{field.name}` IS NULL AND NOT {excused} THEN 'no valid {field.name}'")
 
+    value_fault = F.expr(f"CASE {' '.join(faults)} END")
     shape_fault = F.expr(
         "CASE WHEN _fields IS NULL THEN 'broken quoting'"
         f" WHEN size(_fields) != {len(schema)}"
@@ -43,7 +37,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return (
         lines.withColumn("_fields", split_fields("line_text"))
         .withColumns(values)
-        .withColumns({"_shape_fault": shape_fault, "_value_fault": F.coalesce(*faults)})
+        .withColumns({"_shape_fault": shape_fault, "_value_fault": value_fault})
         .withColumns({"verdict": verdict, "reason": reason})
         .drop("_fields", "_shape_fault", "_value_fault")
     )
@@ -63,16 +57,16 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     header = first_lines.agg(F.min_by("fields", "line_id").alias("fields"))
     names = header.where("fields IS NOT NULL").selectExpr(*columns)
 
-    text = F.col("text")
-    blank = is_blank(text, DoubleType())
+    blank = blank_sql("text", "double")
+    whole, decimal = (matches_sql("text", SPELLINGS[name]) for name in ("bigint", "double"))
     evidence = (
         split.where("line_no != 1")
         .selectExpr(*columns)
         .groupBy(*place)
         .agg(
-            F.count_if(blank).alias("missing"),
-            F.bool_and(spelled_like(text, WHOLE_NUMBER)).alias("all_whole"),
-            F.bool_and(blank | spelled_like(text, DECIMAL)).alias("all_decimal"),
+            F.expr(f"count_if({blank}) AS missing"),
+            F.expr(f"bool_and({whole}) AS all_whole"),
+            F.expr(f"bool_and({blank} OR {decimal}) AS all_decimal"),
         )
     )
     return names.join(evidence, place, "left").selectExpr(

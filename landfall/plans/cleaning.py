@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
-from landfall.functions.scalars import nan_to_null
 from landfall.operators.frequencies import combinations, commonest, long_form
 from landfall.operators.imputation import (
     fill_gaps,
@@ -27,7 +26,7 @@ from landfall.presets import ACTION_OVERRIDES, DEFAULT_ACTION, MISSING
 from landfall.sources.schemas import ACTION_LABELS, SESSIONS
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store, publish
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, without_nan
 
 USER_ACTION = ("user_id", "action")
 
@@ -44,7 +43,7 @@ def owned_events(sessions: DataFrame) -> DataFrame:
 
 def usable_events(sessions: DataFrame) -> DataFrame:
     """`owned_events`, with NaN seconds made null. Every statistic starts from these."""
-    return owned_events(sessions).withColumn("secs_elapsed", nan_to_null("secs_elapsed"))
+    return without_nan(owned_events(sessions))
 
 
 def action_kinds(events: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ FROM train_users JOIN ({CLASS_WEIGHTS}) USING (country_destination)
 """
 
 WEIGHTED_TARGETS = f"""
-SELECT id, country, index::INT AS label_index, if(country = country_destination, weight, 0) AS target
+SELECT id, country, index::INT AS label_index,
+       if(country = country_destination, weight, 0) AS target
 FROM (
     SELECT *, unnest(names) AS country, generate_subscripts(names, 1) - 1 AS index
     FROM (SELECT *, list_sort(list(DISTINCT country_destination) OVER ()) AS names

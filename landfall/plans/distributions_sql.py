@@ -78,7 +78,8 @@ series AS (
 ),
 tails AS (
     SELECT *, 1 - CASE WHEN n % 2 = 0 THEN abs(r) * total
-        ELSE (asin(least(abs(r), 1)) + if(n > 3, abs(r) * sqrt(rest) * total, 0)) * 2 / pi() END AS p
+        ELSE (asin(least(abs(r), 1)) + if(n > 3, abs(r) * sqrt(rest) * total, 0)) * 2 / pi()
+    END AS p
     FROM series
 )
 SELECT feature, n, r, CASE WHEN n >= 3 AND r IS NOT NULL THEN if(p < 1e-6, 0, p) END AS p_value

@@ -11,6 +11,7 @@ from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from landfall.plans.cleaning import store_clean_events
 from landfall.plans.features import FeatureStatistics, store_features
@@ -18,7 +19,7 @@ from landfall.plans.matrix import ModelInputs, store_model_inputs
 from landfall.plans.summary import enrich, store_summary, summarize_clean
 from landfall.plans.training import store_evaluation, store_submission, train_model
 from landfall.presets import FULL_EPOCHS, SEED, SHORT_EPOCHS
-from landfall.sources.schemas import INPUT_TABLES, TABLES
+from landfall.sources.schemas import INPUT_TABLES, SESSIONS, TEST_USERS, TRAIN_USERS
 from landfall.sources.scratch import scratch_path
 from landfall.sources.store import Store
 from landfall.sources.tables import fingerprint, read_checked, stack_users, table_path
@@ -44,6 +45,7 @@ class _Run(NamedTuple):
     users: DataFrame
     epochs: int
     seed: int
+    extra_user_columns: str | None
 
 
 def _clean(run: _Run, before: None, store: Store) -> None:
@@ -86,7 +88,9 @@ class Stage(NamedTuple):
 STAGES = {
     "clean_sessions": Stage(_clean, ("events",), inputs=("sessions",)),
     "summarize_sessions": Stage(_summarize, ("summary",)),
-    "enrich_users": Stage(_enrich, ("users",), inputs=("train_users", "test_users")),
+    "enrich_users": Stage(
+        _enrich, ("users",), inputs=("train_users", "test_users"), settings=("extra_user_columns",)
+    ),
     "engineer_features": Stage(_engineer, ("features",)),
     "prepare_training_set": Stage(_prepare, ("fit", "holdout")),
     "raw_to_submission": Stage(_submit, ("rankings",), settings=("epochs", "seed")),
@@ -107,17 +111,21 @@ def run_prediction(
     epochs: int = FULL_EPOCHS,
     seed: int = SEED,
     stop_after: str | None = None,
+    extra_user_columns: str | None = None,
 ) -> dict[str, StageOutcome]:
     """Run, or carry on with, all stages up to `stop_after`, and return them by name.
 
     The last stage's store holds the model, its reports, the rankings and the submission.
+    `extra_user_columns` declares further features that both user tables have, as in
+    "signup_app string, visits int". Text is one-hot encoded and numbers are scaled.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"no stage is called {stop_after}; there are {', '.join(STAGES)}")
-    sessions, train, test = (
-        read_checked(spark, path, TABLES[name]) for name, path in paths._asdict().items()
-    )
-    run = _Run(sessions, stack_users(train, test), epochs, seed)
+    extra = StructType.fromDDL(extra_user_columns) if extra_user_columns else []
+    sessions = read_checked(spark, paths.sessions, SESSIONS)
+    train = read_checked(spark, paths.train_users, StructType([*TRAIN_USERS, *extra]))
+    test = read_checked(spark, paths.test_users, StructType([*TEST_USERS, *extra]))
+    run = _Run(sessions, stack_users(train, test), epochs, seed, extra_user_columns)
 
     outcomes, before = {}, None
     for name, stage in STAGES.items():

@@ -3,7 +3,9 @@
 from landfall.plans.summary_sql import SUMMARIZE_SESSIONS
 
 REFRESH_SESSION_SUMMARY = f"""
-WITH all_events AS (SELECT *, false AS late FROM sessions UNION ALL SELECT *, true FROM late_sessions)
+WITH all_events AS (
+    SELECT *, false AS late FROM sessions UNION ALL SELECT *, true FROM late_sessions
+)
 SELECT *
 FROM (WITH sessions AS (SELECT * EXCLUDE (late) FROM all_events) FROM ({SUMMARIZE_SESSIONS}))
 JOIN (

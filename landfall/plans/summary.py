@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.functions.scalars import member_flag
-from landfall.operators.frequencies import (
-    commonest,
-    distinct_count,
-    group_modes,
-    group_profiles,
-    value_counts,
-)
+from landfall.operators.frequencies import distinct_count, group_modes, group_profiles, value_counts
 from landfall.operators.lookup import Lookup
 from landfall.operators.profiling import aggregate_rows, null_counts
 from landfall.operators.skew import HeavyKeys

@@ -25,7 +25,8 @@ inputs AS (
 ),
 hidden1 AS (SELECT *, 1 / (1 + exp(-x)) AS value FROM ({_weighted_sums("inputs", 1, "50")})),
 hidden2 AS (SELECT *, 1 / (1 + exp(-x)) AS value FROM ({_weighted_sums("hidden1", 2, "66")}))
-SELECT id, country_destination AS country, exp(x) / sum(exp(x)) OVER (PARTITION BY id) AS probability
+SELECT id, country_destination AS country,
+       exp(x) / sum(exp(x)) OVER (PARTITION BY id) AS probability
 FROM ({_weighted_sums("hidden2", 3, "(SELECT count(*) FROM classes)")})
 JOIN classes ON label_index = unit
 """

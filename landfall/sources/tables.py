@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.scalars import nan_to_null
 from landfall.sources import files
@@ -22,12 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """The rows with every NaN made null, which leaves one way for a value to be missing."""
+    return rows.withColumns({c: nan_to_null(c) for c, kind in rows.dtypes if kind == "double"})
+
+
 def stack_users(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Labelled and new users in one table, told apart by `split`. NaN ages become null."""
+    """Labelled and new users in one table, told apart by `split`. NaN becomes null."""
     labelled = train.selectExpr("'train' AS split", "*")
     new = test.selectExpr("'test' AS split", "*")
-    users = labelled.unionByName(new, allowMissingColumns=True)
-    return users.withColumn("age", nan_to_null("age"))
+    return without_nan(labelled.unionByName(new, allowMissingColumns=True))
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,23 +41,25 @@ def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    dialect = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
+    types = {field.name: field.dataType for field in schema}
+    header = spark.read.csv(path, **dialect).columns
+    as_written = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    return spark.read.csv(path, as_written, enforceSchema=False, mode="FAILFAST", **dialect)
+
+
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet or headed CSV, and refuse content that does not fit `schema`.
+    """The columns of `schema` from Parquet or headed CSV. Content that does not fit is refused.
 
-    CSV is recognised by its extension, on the file or on the files of the folder. A wrong header
-    or an unreadable value fails the read; `landfall.plans.ingestion` loads faulty exports.
+    Columns are found by name, and others are ignored. CSV is recognised by its extension, on the
+    file or on the files of the folder. An unreadable value fails the job that meets it; exports
+    that are known to have faults belong in `landfall.plans.ingestion`.
     """
     if path.endswith((".csv", ".csv.gz")) or files.last_match(spark, f"{path}/*.{{csv,csv.gz}}"):
-        return spark.read.csv(
-            path,
-            schema,
-            header=True,
-            enforceSchema=False,
-            escape='"',
-            dateFormat="yyyy-MM-dd",
-            mode="FAILFAST",
-        )
-    table = spark.read.parquet(path)
+        table = _read_csv(spark, path, schema)
+    else:
+        table = spark.read.parquet(path)
     require_columns(table.schema, schema, path)
     return table.select(*schema.names)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.scalars import nan_to_null
 from landfall.operators.evaluation import rankings
 from landfall.operators.lookup import Lookup
 from landfall.plans.destination_model import DestinationModel
@@ -11,7 +10,7 @@ from landfall.plans.scoring import save_first_model
 from landfall.plans.summary import enrich, summarize_raw
 from landfall.sources.scratch import materialize, scratch_path
 from landfall.sources.store import Store
-from landfall.sources.tables import read_table, read_users
+from landfall.sources.tables import read_table, read_users, without_nan
 from landfall.streaming.sinks import to_store
 from landfall.streaming.source import table_stream
 
@@ -29,8 +28,7 @@ def start_ranking(
         # Narrowing the summary to the batch first spares it a shuffle in every batch.
         arrived = Lookup.over(users.selectExpr("id AS user_id"), ["user_id"])
         theirs = arrived.join(summary, "left_semi")
-        enriched = enrich(users.withColumn("age", nan_to_null("age")), theirs)
-        scored = model.score_enriched(enriched, ["id"])
+        scored = model.score_enriched(enrich(without_nan(users), theirs), ["id"])
         store.append("rankings", rankings(scored, model.labels, ["id"]))
 
     return to_store(signups, location, write, interval)

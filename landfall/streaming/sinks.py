@@ -44,9 +44,9 @@ def to_store(
     The batch's number is committed with its rows, so a batch that Spark delivers again after a
     stop is recognised.
     """
+    store = Store(stream.sparkSession, location)
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, location)
         if number <= store.facts.get("batch", -1):
             # The batch must still be computed, or Spark's own state would not advance.
             batch.write.format("noop").mode("append").save()

@@ -63,7 +63,8 @@ def test_action_reach(spark, data_dir, events):
     found = estimates.approx_action_reach(spark, data_dir).collect()
     users = events.groupby("action").user_id
     assert {row.action: row.events for row in found} == users.size().to_dict()
-    assert {row.action: row.users for row in found} == pytest.approx(dict(users.nunique()), rel=0.04)
+    reach = {row.action: row.users for row in found}
+    assert reach == pytest.approx(dict(users.nunique()), rel=0.04)
 
 
 def test_exact_split_is_fair_to_every_label(spark, data_dir):

@@ -30,7 +30,8 @@ def test_each_line_is_loaded_once(spark, awkward, tmp_path, either_plan):
         assert_same_table(ingest_sessions_csv(spark, awkward, output), expected)
 
     quarantine = Store(spark, output).read("quarantine")
-    assert quarantine.count() + len(expected) == lines.where("line_no > 1 AND line_text > ''").count()
+    records = lines.where("line_no > 1 AND line_text != ''")
+    assert quarantine.count() + len(expected) == records.count()
     reasons = dict(quarantine.select("line_text", "reason").collect())
     assert reasons['u,"a,t,d,phone,1'] == "broken quoting"
     assert reasons["u,a,t,d,phone"] == "5 fields instead of 6"

@@ -99,7 +99,8 @@ def test_distributed_training_equals_local_training(examples, monkeypatch, tasks
     for learner, network in zip(learners, expected):
         assert learner.network.parameters == pytest.approx(network.parameters, abs=1e-10)
     users, first, top, loss = expected[0].tally(INPUTS[~IS_FIT], LABELS[~IS_FIT], WEIGHTS[~IS_FIT])
-    assert learners[0].history[-1] == (2, "holdout", first / users, top / users, pytest.approx(loss))
+    last = learners[0].history[-1]
+    assert last == (2, "holdout", first / users, top / users, pytest.approx(loss))
 
 
 def test_training_resumes_from_the_last_complete_checkpoint(spark, examples, tmp_path, caplog):

@@ -92,7 +92,8 @@ def test_a_value_exactly_at_its_share_stays(spark):
     table = small_table(spark, [(value,) for value in values], "x string")
     rules = {"x": RareRule(0.07, "Other")}
     collapsed = collapse_rare(table, rules, frequent_values(table, rules, total=100))
-    assert Counter(x for (x,) in collapsed.collect()) == {"common": 80, "at": 7, "Other": 6, None: 7}
+    counts = Counter(x for (x,) in collapsed.collect())
+    assert counts == {"common": 80, "at": 7, "Other": 6, None: 7}
 
 
 def test_histograms_close_the_last_bin_and_widen_a_constant(spark):

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from landfall import cli
+from landfall.plans.matrix import ModelInputs
 from landfall.plans.prediction_run import (
     InputPaths,
     raw_to_submission,
@@ -68,6 +69,20 @@ def test_csv_inputs_without_booking_dates_give_the_same_rankings(spark, tmp_path
     assert_same_table(from_csv, raw_to_submission(spark, data_dir, epochs=3))
 
 
+def test_extra_user_columns_become_features(spark, awkward, tmp_path):
+    paths = InputPaths.in_folder(str(tmp_path))._replace(sessions=table_path(awkward, "sessions"))
+    for name in ("train_users", "test_users"):
+        users = pd.read_parquet(table_path(awkward, name), dtype_backend="pyarrow")
+        wider = users.assign(app=name, visits=range(len(users)), undeclared="x")
+        wider.to_parquet(getattr(paths, name))
+
+    last, extra = "prepare_training_set", "app string, visits long"
+    stages = run_prediction(spark, paths, str(tmp_path), stop_after=last, extra_user_columns=extra)
+    layout = ModelInputs.load(stages[last].store).layout
+    assert layout.levels["app"] == ["test_users", "train_users"]
+    assert layout.bounds["visits"] == (0, 299) and "undeclared" not in layout.levels
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward, capsys):
     cli.main(["list"])
     assert "most_active_users" in capsys.readouterr().out

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans.destinations import write_baseline_submission
 from landfall.plans.validation import validate_inputs
-from landfall.sources.schemas import SESSIONS, SchemaMismatch
+from landfall.sources.schemas import SESSIONS, TEST_USERS, SchemaMismatch
 from landfall.sources.scratch import CHECKPOINT_SETTING, materialize
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission, write_submission
@@ -64,11 +64,14 @@ def test_wrong_and_missing_columns_are_refused(spark, awkward, tmp_path):
         validate_inputs(spark, str(tmp_path))
 
 
-def test_csv_with_another_header_is_refused(spark, tmp_path):
+def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "sessions.csv"
-    path.write_text(",".join(reversed(SESSIONS.names)) + "\n1,a,b,c,d,2\n")
-    with pytest.raises(Exception, match="header"):
-        read_checked(spark, str(path), SESSIONS).collect()
+    path.write_text(",".join(["unused", *reversed(SESSIONS.names)]) + '\nx,1,a,"",," d,""e",f\n')
+    expected = [("f", ' d,"e', None, None, "a", 1.0)]
+    assert tuples(read_checked(spark, str(path), SESSIONS)) == expected
+    assert tuples(read_checked(spark, str(tmp_path), SESSIONS)) == expected
+    with pytest.raises(SchemaMismatch, match="id .* absent"):
+        read_checked(spark, str(path), TEST_USERS)
 
 
 def test_submission_keeps_any_text_and_each_users_order(spark, configure):

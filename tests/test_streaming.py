@@ -8,7 +8,15 @@ from landfall.plans.summary import enrich
 from landfall.sources.schemas import EXPORT_LINES
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table, read_users, table_path
-from landfall.streaming import activity, activity_sql, events, events_sql, monitors, monitors_sql, sinks
+from landfall.streaming import (
+    activity,
+    activity_sql,
+    events,
+    events_sql,
+    monitors,
+    monitors_sql,
+    sinks,
+)
 from landfall.streaming.signups import stream_rank_signups
 from tests.support import assert_same_table, run_sql, stop_at_commit, tuples
 
@@ -46,7 +54,8 @@ def test_summary_follows_a_growing_folder_through_folding(spark, awkward, tmp_pa
 
 
 def test_ingest_does_not_repeat_a_batch_that_spark_replays(spark, awkward, tmp_path):
-    lines, inbox, output = read_table(spark, awkward, "session_lines"), tmp_path / "in", tmp_path / "out"
+    lines = read_table(spark, awkward, "session_lines")
+    inbox, output = tmp_path / "in", tmp_path / "out"
     for batch, arriving in enumerate(["line_id > 12", "line_id <= 12"]):
         lines.where(arriving).write.mode("append").parquet(str(inbox))
         stream = spark.readStream.schema(EXPORT_LINES).parquet(str(inbox))
