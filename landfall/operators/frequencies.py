@@ -41,15 +41,6 @@ def value_counts(
     return values.groupBy(*keys, "column_name", "value").agg(count.alias("count"))
 
 
-def combinations(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """One row per combination of values, with `weight` summed or, if absent, the rows counted.
-
-    Where columns go together, value counts of this are quicker than those of the rows.
-    """
-    total = F.sum(weight) if weight in rows.columns else F.count("*")
-    return rows.groupBy(*columns).agg(total.alias(weight))
-
-
 def _commonest_where(condition: str) -> str:
     candidate = f"if({condition} AND value IS NOT NULL, struct(-count AS rarity, value), NULL)"
     return f"min({candidate}).value"

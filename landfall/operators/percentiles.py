@@ -2,8 +2,8 @@
 
 Spark's `percentile` keeps all distinct values of a group in one task. Here each wanted value is
 cornered instead: a histogram of the group shows which bin holds it, a crowded bin is divided
-again, and only a bin that is small enough is sorted. The rows are scanned but not shuffled, and
-two scans are usually enough.
+again, and only a bin that is small enough is sorted. The rows are scanned twice, and only counts
+are shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall import limits
 from landfall.operators.lookup import Lookup
+from landfall.sources.scratch import materialize
 
 # The first bins are eight to each doubling, so they need no bounds and 34,000 cover all doubles.
 # Each division gains ten bits, so five of them tell any two doubles of a bin apart.
@@ -54,15 +55,30 @@ def _start(values: DataFrame, keys: Sequence[str], percentiles: Sequence[float])
     )
 
 
+def _bins_in_range(values: DataFrame, searches: Lookup, bin_sql: str) -> DataFrame:
+    inside = searches.join(values, "inner").where("_value >= _low AND _value <= _high")
+    return _histogram(inside, [*searches.keys, *_SEARCH, "_below"], bin_sql)
+
+
+def _candidates(values: DataFrame, searches: Lookup) -> DataFrame:
+    """The different values that any search still has in range, each with its total weight."""
+    found = _bins_in_range(values, searches, "_value")
+    return found.selectExpr(*searches.keys, "_low AS _value", "_count AS _weight").distinct()
+
+
 def _narrow(values: DataFrame, searches: Lookup, bin_sql: str) -> DataFrame:
     search = [*searches.keys, *_SEARCH]
-    inside = searches.join(values, "inner").where("_value >= _low AND _value <= _high")
-    bins = _histogram(inside, [*search, "_below"], bin_sql).repartition(*searches.keys)
+    bins = _bins_in_range(values, searches, bin_sql).repartition(*searches.keys)
     through = F.sum("_count").over(Window.partitionBy(*search).orderBy("_bin"))
     placed = bins.withColumn("_below", through + F.expr("_below - _count"))
     return placed.where(_HOLDS_WANTED).drop("_bin", "_count")
 
 
+def _any_crowded(searches: Lookup) -> bool:
+    limit = limits.key_rows(searches.table.sparkSession)
+    return not searches.table.where(f"_low < _high AND _rows > {limit}").isEmpty()
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,17 +89,17 @@ def exact_percentiles(
     """The `value` of each `percentile` (0 to 100) in each group, linearly interpolated.
 
     Nulls and NaN are ignored, and a group with nothing else has no rows. `weight` names a column
-    that says how many times each row counts.
+    that says how many times each row counts. Without any key, use `column_percentiles`.
     """
     values = rows.select(
         *keys,
         F.expr(f"double(`{column}`) AS _value"),
         F.expr(f"`{weight}` AS _weight" if weight else "1 AS _weight"),
     ).where("_value IS NOT NULL AND NOT isnan(_value)")
-    crowded = f"_low < _high AND _rows > {limits.key_rows(rows.sparkSession)}"
 
     searches = Lookup.build(_start(values, keys, percentiles), keys, demand="_total")
-    while not searches.table.where(crowded).isEmpty():
+    while _any_crowded(searches):
+        values = materialize(_candidates(values, searches))
         searches = Lookup.build(_narrow(values, searches, _FINER_BIN), keys, demand="_total")
 
     found = _narrow(values, searches, "_value").groupBy(*keys, "percentile", "_total")

@@ -22,7 +22,10 @@ def approximate_distinct_sql(column: str) -> str:
     """The SQL aggregate that estimates the number of different non-null values."""
     # The sketch would skip empty text, so it is given the hash of each value.
     hashed = f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
-    return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {REGISTER_BITS}))"
+    sketch = f"hll_sketch_agg({hashed}, {REGISTER_BITS})"
+    # A sketch that was never merged estimates from the order in which values came. After a union
+    # only its registers count, so the same values always give the same estimate.
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -6,12 +6,13 @@ far smaller than the log, and then joined onto it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
-from landfall.operators.frequencies import combinations, commonest, long_form
+from landfall.operators.frequencies import commonest, long_form
 from landfall.operators.imputation import (
     fill_gaps,
     groups_with_gaps,
@@ -46,16 +47,18 @@ def usable_events(sessions: DataFrame) -> DataFrame:
     return without_nan(owned_events(sessions))
 
 
-def action_kinds(events: DataFrame) -> DataFrame:
-    """The number of `events` with each combination of action, type and detail."""
-    return combinations(events, ["action", *ACTION_LABELS], "events")
+def count_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number of `events` with each combination of values.
+
+    An event's categories go together, so this is far shorter than the log, and quicker to count.
+    """
+    return events.groupBy(*columns).agg(F.expr("count(*) AS events"))
 
 
 def user_fills(counted: DataFrame) -> DataFrame:
-    """Fill values per user and action. A row counts as its `events`, if it has that column."""
+    """Fill values per user and action, from a stored table with counts of `events`."""
     needy = groups_with_gaps(counted, USER_ACTION, ACTION_LABELS)
-    weight = "events" if "events" in counted.columns else None
-    return mode_fills(needy, USER_ACTION, ACTION_LABELS, weight)
+    return mode_fills(needy, USER_ACTION, ACTION_LABELS, weight="events")
 
 
 def action_medians(events: DataFrame, weight: str | None = None) -> DataFrame:
@@ -68,7 +71,7 @@ def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) ->
 
     A gap that `by_user` fills counts as a vote for the value it is filled with.
     """
-    logged = long_form(action_kinds(counted), ACTION_LABELS, ["action", "events"])
+    logged = long_form(counted, ACTION_LABELS, ["action", "events"])
     filled = ", ".join(f"'{column}', {column}, {column}_gaps" for column in ACTION_LABELS)
     inherited = by_user.selectExpr(
         "action", f"stack({len(ACTION_LABELS)}, {filled}) AS (column_name, value, count)"
@@ -86,13 +89,31 @@ def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) ->
     return modes.join(medians, "action", "left")
 
 
-def _learn_fills(events: DataFrame) -> tuple[Lookup, DataFrame]:
-    by_user, medians = side_by_side(
-        events.sparkSession,
-        lambda: Lookup.build(user_fills(events), USER_ACTION),
-        lambda: action_medians(events),
-    )
-    return by_user, action_fills(events, by_user.table, medians)
+class Fills(NamedTuple):
+    """What a log teaches about its own gaps, and the stored counts that it was learned from."""
+
+    counted: DataFrame
+    by_user: Lookup
+    by_action: DataFrame
+
+    @classmethod
+    def learn(cls, events: DataFrame, counted: DataFrame | None = None) -> Self:
+        """Learn from usable events. `counted` may offer counts of them that are needed anyway."""
+        if counted is None:
+            counted = count_events(events, [*USER_ACTION, *ACTION_LABELS])
+
+        def per_user() -> tuple[DataFrame, Lookup]:
+            stored = materialize(counted)
+            return stored, Lookup.build(user_fills(stored), USER_ACTION)
+
+        (stored, by_user), medians = side_by_side(
+            events.sparkSession, per_user, lambda: action_medians(events)
+        )
+        return cls(stored, by_user, action_fills(stored, by_user.table, medians))
+
+    def levels(self) -> list[Lookup]:
+        """The fill tables in the order in which `repair` tries them."""
+        return [self.by_user, Lookup.build(self.by_action, ["action"], demand="events")]
 
 
 def repair(events: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
@@ -104,8 +125,7 @@ def repair(events: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
 def clean_events(sessions: DataFrame) -> DataFrame:
     """The raw log's events that have a user, repaired with fill values learned from that log."""
     events = usable_events(sessions)
-    by_user, by_action = _learn_fills(events)
-    return repair(events, [by_user, Lookup.build(by_action, ["action"], demand="events")])
+    return repair(events, Fills.learn(events).levels())
 
 
 def store_clean_events(sessions: DataFrame, store: Store) -> DataFrame:
@@ -126,7 +146,7 @@ def clean_sessions(spark: SparkSession, data_dir: str, output: str | None = None
 
 def action_statistics(sessions: DataFrame) -> DataFrame:
     """Each action's event count, usual type and detail, and `median_secs`."""
-    _, by_action = _learn_fills(usable_events(sessions))
+    by_action = Fills.learn(usable_events(sessions)).by_action
     return by_action.withColumnRenamed("secs_elapsed", "median_secs")
 
 
@@ -141,13 +161,15 @@ def fit_action_statistics(
 def impute_by_user_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with only one repair: types and details from the user's habit for the action."""
     events = owned_events(read_table(spark, data_dir, "sessions"))
-    return fill_gaps(events, ACTION_LABELS, [Lookup.build(user_fills(events), USER_ACTION)])
+    counted = materialize(count_events(events, [*USER_ACTION, *ACTION_LABELS]))
+    return fill_gaps(events, ACTION_LABELS, [Lookup.build(user_fills(counted), USER_ACTION)])
 
 
 def impute_by_action_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with only one repair: types and details from the action's commonest."""
     events = owned_events(read_table(spark, data_dir, "sessions"))
-    modes = mode_fills(action_kinds(events), ["action"], ACTION_LABELS, weight="events")
+    counted = count_events(events, ["action", *ACTION_LABELS])
+    modes = mode_fills(counted, ["action"], ACTION_LABELS, weight="events")
     return fill_gaps(events, ACTION_LABELS, [Lookup.build(modes, ["action"])])
 
 

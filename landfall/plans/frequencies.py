@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.frequencies import combinations, long_form, top_values, value_counts
+from landfall.operators.frequencies import long_form, top_values, value_counts
 from landfall.operators.profiling import missing_sql, ranked_value_counts
-from landfall.plans.cleaning import USER_ACTION, action_kinds, action_or_default, owned_events
+from landfall.plans.cleaning import USER_ACTION, action_or_default, count_events, owned_events
 from landfall.plans.summary import event_counts
 from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, LABEL, USER_CATEGORIES
 from landfall.sources.tables import read_table, read_users
@@ -14,8 +14,8 @@ from landfall.sources.tables import read_table, read_users
 def session_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action, type, detail and device that users logged, ranked by its events."""
     events = read_table(spark, data_dir, "sessions").where("user_id IS NOT NULL")
-    kinds = combinations(events, EVENT_CATEGORIES, "events")
-    counts = ranked_value_counts(kinds, EVENT_CATEGORIES, weight="events")
+    counted = count_events(events, EVENT_CATEGORIES)
+    counts = ranked_value_counts(counted, EVENT_CATEGORIES, weight="events")
     return counts.withColumnRenamed("count", "events")
 
 
@@ -40,7 +40,8 @@ def missing_value_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each action comes with each type and detail, which is the ground for overrides."""
     events = owned_events(read_table(spark, data_dir, "sessions"))
-    counts = value_counts(action_kinds(events), ACTION_LABELS, ["action"], weight="events")
+    counted = count_events(events, ["action", *ACTION_LABELS])
+    counts = value_counts(counted, ACTION_LABELS, ["action"], weight="events")
     return counts.withColumnRenamed("count", "events")
 
 

@@ -15,14 +15,7 @@ from landfall.operators.frequencies import distinct_count, group_modes, group_pr
 from landfall.operators.lookup import Lookup
 from landfall.operators.profiling import aggregate_rows, null_counts
 from landfall.operators.skew import HeavyKeys
-from landfall.plans.cleaning import (
-    USER_ACTION,
-    action_fills,
-    action_medians,
-    repair,
-    usable_events,
-    user_fills,
-)
+from landfall.plans.cleaning import Fills, repair, usable_events
 from landfall.presets import DEVICE_GROUPS, MISSING
 from landfall.sources.schemas import EVENT_CATEGORIES
 from landfall.sources.scratch import materialize
@@ -103,17 +96,12 @@ def summarize_clean(events: DataFrame) -> DataFrame:
 
 def summarize_raw(sessions: DataFrame) -> DataFrame:
     """The summary of a raw log, equal to cleaning it and then summarising."""
-    spark, events = sessions.sparkSession, usable_events(sessions)
-    tallies, medians = side_by_side(
-        spark, lambda: materialize(tally(events)), lambda: action_medians(events)
+    events = usable_events(sessions)
+    fills = Fills.learn(events, counted=tally(events))
+    levels, users = side_by_side(
+        sessions.sparkSession, fills.levels, lambda: HeavyKeys.find(fills.counted, ["user_id"])
     )
-    users, by_user = side_by_side(
-        spark,
-        lambda: HeavyKeys.find(tallies, ["user_id"]),
-        lambda: Lookup.build(user_fills(tallies), USER_ACTION),
-    )
-    by_action = Lookup.build(action_fills(tallies, by_user.table, medians), ["action"], "events")
-    return summarize_tallies(repair_tallies(tallies, [by_user, by_action]), users)
+    return summarize_tallies(repair_tallies(fills.counted, levels), users)
 
 
 def store_summary(summary: DataFrame, store: Store) -> DataFrame:

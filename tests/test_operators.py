@@ -18,6 +18,7 @@ from landfall.operators.profiling import correlations, histograms
 from landfall.operators.ranking import with_running_totals
 from landfall.operators.rare_values import collapse_rare, frequent_values
 from landfall.operators.sampling import balance_classes, exact_split
+from landfall.operators.sketches import approximate_distinct_sql, heavy_hitters
 from landfall.operators.skew import HeavyKeys
 from landfall.presets import RareRule
 from landfall.sources.tables import small_table
@@ -167,6 +168,23 @@ def test_balancing_evens_classes_and_numbers_copies(spark, either_plan):
     assert drawn == tuples(balance_classes(rows.repartition(3), "id", "x", seed=2))
 
 
+@pytest.mark.parametrize("distinct", [700, 1600, 60_000])
+def test_a_distinct_estimate_depends_on_the_values_alone(spark, distinct):
+    def estimate(rows: int, partitions: int, step: int) -> int:
+        values = spark.range(0, rows, 1, partitions).selectExpr(f"id * {step} % {distinct} AS x")
+        return values.selectExpr(approximate_distinct_sql("x")).first()[0]
+
+    once = estimate(distinct, 1, 1)
+    assert once == pytest.approx(distinct, rel=0.03)
+    assert once == estimate(distinct, 1, 11) == estimate(3 * distinct, 7, 13)
+
+
+def test_heavy_hitters_find_a_value_right_at_the_share_in_a_long_tail(spark):
+    value = "CASE WHEN id % 200 = 0 THEN 'at' WHEN id % 201 = 0 THEN 'under' ELSE string(id) END"
+    rows = spark.range(0, 100_000, 1, 5).selectExpr(f"{value} AS x")
+    assert tuples(heavy_hitters(rows, ["x"], 0.005)) == [("x", "at", 500)]
+
+
 def test_metrics_of_a_worked_example(spark):
     labels = LabelSet.from_counts({"a": 1, "b": 1, "c": 2})
     rows = [
