@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from landfall.model.scoring import feature_matrix
+from landfall.model.scoring import feature_matrix, in_blocks
 from landfall.operators.sampling import FIT
 
-# A block unpacks to a matrix of 1 MB, and a task takes about a thousand of them at most.
-BLOCK_CELLS = 2**17
+# The most inputs, counted with their zeros, that one task goes through in an epoch.
 TASK_CELLS = 2**27
 # With fewer rows than this, starting a task costs more than its arithmetic.
 MIN_TASK_ROWS = 5000
+# The most sums that are added up in one place.
 FAN_IN = 128
 
 _BLOCK_SCHEMA = "subset string, cells binary, numbers binary, labels binary, weights binary"
@@ -91,14 +91,12 @@ class ExampleBlocks:
         count, self.digest = examples.selectExpr("count(*)", content).first()
         self.width, self.fan_in = width, fan_in
         self.tasks = task_count(examples.sparkSession, count, width)
-        block_rows = max(1, BLOCK_CELLS // width)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for subset in batch["subset"].unique():
                     rows = batch.filter(pc.equal(batch["subset"], subset))
-                    for start in range(0, len(rows), block_rows):
-                        yield _pack(rows.slice(start, block_rows), width)
+                    yield from (_pack(block, width) for block in in_blocks(rows, width))
 
         self._blocks = (
             examples.repartition(self.tasks, "id")

@@ -9,6 +9,15 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from landfall.model.network import Network
 
+# Rows are made dense a block at a time, in a matrix of about 1 MB.
+BLOCK_CELLS = 2**17
+
+
+def in_blocks(rows: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into blocks whose dense matrices are small, however wide the vectors."""
+    size = max(1, BLOCK_CELLS // width)
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
+
 
 def feature_matrix(vectors: pa.StructArray, width: int) -> np.ndarray:
     """An Arrow column of encoded vectors as a dense matrix. A null or NaN is refused."""
@@ -26,14 +35,15 @@ def feature_matrix(vectors: pa.StructArray, width: int) -> np.ndarray:
 
 def with_probabilities(vectors: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the network's `probabilities` for each row's `features`."""
-    keep = list(keep)
+    keep, width = list(keep), network.sizes[0]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = network.probabilities(feature_matrix(batch["features"], network.sizes[0]))
-            starts = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
-            column = pa.ListArray.from_arrays(starts, found.ravel())
-            yield batch.select(keep).append_column("probabilities", column)
+            for rows in in_blocks(batch, width):
+                found = network.probabilities(feature_matrix(rows["features"], width))
+                starts = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+                column = pa.ListArray.from_arrays(starts, found.ravel())
+                yield rows.select(keep).append_column("probabilities", column)
 
     kept = [vectors.schema[column] for column in keep]
     schema = StructType([*kept, StructField("probabilities", ArrayType(DoubleType()))])

@@ -24,6 +24,7 @@ STATED = [name for name in JOBS if statement_of(name)]
 SIZE_DEPENDENT = [
     "clean_sessions",
     "summarize_sessions",
+    "enrich_users",
     "refresh_session_summary",
     "user_action_top_values",
     "session_value_counts",

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from landfall.model import blocks as blocks_module
 from landfall.model.blocks import ExampleBlocks
 from landfall.model.checkpoints import train_with_checkpoints
 from landfall.model.network import Network
@@ -88,8 +87,8 @@ def test_a_widened_network_ignores_the_other_positions():
 
 @pytest.mark.parametrize("tasks", [2, 7])
 def test_distributed_training_equals_local_training(examples, monkeypatch, tasks):
-    monkeypatch.setattr(blocks_module, "task_count", lambda *_: tasks)
-    monkeypatch.setattr(blocks_module, "BLOCK_CELLS", 20)
+    monkeypatch.setattr("landfall.model.blocks.task_count", lambda *_: tasks)
+    monkeypatch.setattr("landfall.model.scoring.BLOCK_CELLS", 20)
     start, narrow = Network.random(SIZES, seed=2), Network.random((2, 4, 3), seed=2)
     learners = [Learner.start(start), Learner.start(narrow, View(False, [0, 4]))]
     with ExampleBlocks(examples, width=5, fan_in=2) as blocks:
@@ -103,6 +102,14 @@ def test_distributed_training_equals_local_training(examples, monkeypatch, tasks
     assert last == (2, "holdout", first / users, top / users, pytest.approx(loss))
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, examples):
+    start = Network.random(SIZES, seed=2)
+    learner = Learner.start(start)
+    with ExampleBlocks(examples, width=5) as blocks:
+        train(blocks, [learner], epochs=2, after_epoch=spark.catalog.clearCache)
+    assert learner.network.parameters == pytest.approx(trained_locally(start, 2).parameters)
+
+
 def test_training_resumes_from_the_last_complete_checkpoint(spark, examples, tmp_path, caplog):
     start, location = Network.random(SIZES, seed=2), str(tmp_path)
     caplog.set_level("INFO", "landfall")

@@ -1,5 +1,6 @@
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.plans.destinations import write_baseline_submission
 from landfall.plans.validation import validate_inputs
 from landfall.sources.schemas import SESSIONS, TEST_USERS, SchemaMismatch
-from landfall.sources.scratch import CHECKPOINT_SETTING, materialize
+from landfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission, write_submission
 from landfall.sources.tables import read_checked, read_table, small_table
@@ -56,6 +57,12 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark, configure, tmp_path):
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_wrong_and_missing_columns_are_refused(spark, awkward, tmp_path):
     sessions = read_table(spark, awkward, "sessions")
     altered = sessions.drop("action").withColumn("secs_elapsed", F.lit("1"))
