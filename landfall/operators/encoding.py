@@ -1,25 +1,30 @@
 """Turning readable columns into model input."""
 
+import contextlib
 import hashlib
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from landfall.concurrency import side_by_side
 from landfall.functions.literals import texts_sql
-from landfall.limits import collect_bounded
+from landfall.limits import TooManyValues, collect_bounded
 from landfall.operators.frequencies import long_form, value_counts
 from landfall.operators.lookup import Lookup
 from landfall.operators.ranking import with_rank
 from landfall.operators.scaling import Bounds, column_bounds, scaled_sql
+from landfall.sources.tables import small_table
 
 # Every level takes a place in a dense vector and a row of weights in the network.
 MAX_LEVELS = 20_000
+_POSITIONS_SCHEMA = (
+    "position int, feature string, level string, role string, minimum double, maximum double"
+)
 
 
 class LayoutMismatch(ValueError):
@@ -67,7 +72,7 @@ class FeatureLayout:
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles) -> Self:
         """Learn the bounds and the levels that `rows` hold."""
-        what = "levels for a dense vector; collapse rare values first, or use sparse_one_hot"
+        what = "levels for a model's input; give the long-tailed columns a rule for rare values"
         bounds, found = side_by_side(
             rows.sparkSession,
             lambda: column_bounds(rows, sorted(roles.continuous)),
@@ -88,6 +93,16 @@ class FeatureLayout:
         """The layout as plain JSON values."""
         return {"bounds": {c: list(pair) for c, pair in self.bounds.items()}, "levels": self.levels}
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row for each position, with its meaning and its bounds."""
+        rows = [
+            (position, column, level, "categorical", None, None)
+            if column in self.levels
+            else (position, column, level, "continuous", *self.bounds[column])
+            for position, (column, level) in enumerate(self.entries)
+        ]
+        return small_table(spark, rows, _POSITIONS_SCHEMA)
+
     @property
     def digest(self) -> str:
         """A name that two layouts share only if they encode alike."""
@@ -104,13 +119,6 @@ class FeatureLayout:
         """The length of a vector."""
         return len(self.entries)
 
-    def without(self, columns: Collection[str]) -> Self:
-        """The layout that remains when some columns are left out."""
-        return type(self)(
-            {column: pair for column, pair in self.bounds.items() if column not in columns},
-            {column: found for column, found in self.levels.items() if column not in columns},
-        )
-
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and each row's vector, `features`. Nulls and unknown levels give 0.
 
@@ -161,16 +169,57 @@ def nonzero_entries(vectors: DataFrame) -> DataFrame:
     return entries.drop("features").where("value != 0")
 
 
+def _numbered_levels(rows: DataFrame, columns: Sequence[str], start: int) -> Lookup:
+    ranked = with_rank(value_counts(rows, columns), ["column_name", "value"])
+    numbered = ranked.withColumn("position", F.expr(f"int({start} + rank - 1)")).drop("rank")
+    return Lookup.build(numbered, ["column_name", "value"], demand="count")
+
+
+def _set_positions(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str], levels: Lookup
+) -> DataFrame:
+    held = long_form(rows, columns, keep).where("value IS NOT NULL")
+    return levels.join(held, "inner", {"position": "position"})
+
+
 def sparse_one_hot(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per indicator that is set, with its `position` among `width` levels in all.
 
     The vocabulary stays a distributed table, so it may be as large as the data.
     """
-    ranked = with_rank(value_counts(rows, columns), ["column_name", "value"])
-    numbered = ranked.withColumn("position", F.expr("int(rank - 1)")).drop("rank")
-    levels = Lookup.build(numbered, ["column_name", "value"], demand="count")
-    held = long_form(rows, columns, keep).where("value IS NOT NULL")
-    placed = levels.join(held, "inner", {"position": "position"})
-    return placed.withColumnRenamed("value", "level").withColumn(
-        "width", F.lit(levels.table.count())
+    levels = _numbered_levels(rows, columns, start=0)
+    placed = _set_positions(rows, columns, keep, levels).withColumnRenamed("value", "level")
+    return placed.withColumn("width", F.lit(levels.table.count()))
+
+
+class Encoded(NamedTuple):
+    """Vectors, the table of their positions, and their layout unless it is too wide for memory."""
+
+    vectors: DataFrame
+    positions: DataFrame
+    layout: FeatureLayout | None
+
+
+def encode_any_width(rows: DataFrame, roles: Roles, key: Sequence[str]) -> Encoded:
+    """Fit on rows that have a unique `key` and encode them, however many levels they hold.
+
+    Beyond `MAX_LEVELS` the levels stay a distributed table, and a join gives the same vectors.
+    """
+    with contextlib.suppress(TooManyValues):
+        layout = FeatureLayout.fit(rows, roles)
+        return Encoded(layout.encode(rows, key), layout.to_table(rows.sparkSession), layout)
+
+    numbers = FeatureLayout(column_bounds(rows, sorted(roles.continuous)), levels={})
+    levels = _numbered_levels(rows, roles.categorical, start=numbers.width)
+    placed = _set_positions(rows, roles.categorical, key, levels)
+    # A row sets at most one position per column.
+    held = placed.groupBy(*key).agg(F.expr("sort_array(collect_list(position)) AS held"))
+    joined = numbers.encode(rows, key).join(held, list(key), "left")
+    vectors = joined.selectExpr(
+        *key, "struct(features.numbers, coalesce(held, array()) AS indicators) AS features"
+    )
+    indicators = levels.table.selectExpr(
+        "position", "column_name AS feature", "value AS level", "'categorical' AS role"
     )
+    continuous = numbers.to_table(rows.sparkSession)
+    return Encoded(vectors, continuous.unionByName(indicators, allowMissingColumns=True), None)

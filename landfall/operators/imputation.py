@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.frequencies import commonest, null_count, value_counts
@@ -36,6 +36,35 @@ def mode_fills(
     return groups.where(" OR ".join(f"(`{c}` IS NOT NULL AND `{c}_gaps` > 0)" for c in columns))
 
 
+def mode_backtest(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Hide each known value in turn and fill it from the rest of its group.
+
+    Per column: the `known` values, those `fillable` because the group has another, and those
+    filled `correct`. Only a group's leading value can be restored, and only if it still leads with
+    one vote less, so the top two counts of each group settle every trial.
+    """
+    group = [*keys, "column_name"]
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "value"))
+    counts = value_counts(rows, columns, keys, weight)
+    # Spark keeps the top two of each group in every task before it shuffles, so no group is large.
+    leaders = counts.withColumn("place", place).where("place <= 2").groupBy(*group)
+    trials = leaders.agg(
+        F.expr("max(count) AS lead"),
+        F.expr("sum(count) = 1 AS alone"),
+        F.expr("min_by(place, struct(int(place = 1) - count, value)) = 1 AS still_leads"),
+    )
+    outcomes = trials.groupBy("column_name").agg(
+        F.expr("count_if(alone) AS alone"),
+        F.expr("sum(if(still_leads AND NOT alone, lead, 0)) AS correct"),
+    )
+    known = counts.groupBy("column_name").agg(F.expr("sum(count) AS known"))
+    return known.join(outcomes, "column_name").selectExpr(
+        "column_name", "known", "known - alone AS fillable", "correct"
+    )
+
+
 def _fill_from(rows: DataFrame, columns: Sequence[str], level: Lookup) -> DataFrame:
     offered = {column: f"_fill_{column}" for column in columns if column in level.table.columns}
     filled = {column: F.coalesce(column, fill) for column, fill in offered.items()}

@@ -51,11 +51,6 @@ class LabelSet:
         total = self.total
         return [total / count for count in self.counts]
 
-    def by_frequency(self) -> list[str]:
-        """The labels, commonest first; the lowest first on a tie."""
-        counts = self.to_counts()
-        return sorted(self.names, key=lambda name: -counts[name])
-
     def name_array(self) -> Column:
         """All labels as an array column, in index order."""
         return F.expr(texts_sql(self.names))

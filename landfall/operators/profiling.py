@@ -122,6 +122,30 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
+def mutual_information(rows: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """The `bits` that each column's value tells about `target`, and its number of `levels`.
+
+    Null counts as a value. The bits are H(column) + H(target) - H(column, target), and one pass of
+    grouping sets over the counts of pairs gives all three entropies.
+    """
+    pairs = value_counts(rows, columns, [target], keep_nulls=True)
+    margins = pairs.groupingSets(
+        [["column_name", *kept] for kept in (["value", target], ["value"], [target], [])],
+        "column_name",
+        "value",
+        target,
+    ).agg(
+        F.expr("sum(count) AS n"),
+        F.expr("grouping(value) AS any_value"),
+        F.expr(f"grouping(`{target}`) AS any_target"),
+    )
+    bits = "sum(if(any_value = any_target, n, -n) * log2(n)) / max(n)"
+    return margins.groupBy(F.expr("column_name AS feature")).agg(
+        F.expr("count_if(any_value < any_target) AS levels"),
+        F.expr(f"greatest({bits}, 0) AS bits"),
+    )
+
+
 def correlations(rows: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
     """Pearson's `r` and its `p_value` for each column against `target`, over the `n` full pairs.
 

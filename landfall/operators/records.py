@@ -1,16 +1,41 @@
 """Reading a table of raw CSV lines, which has `file_name`, `line_no` and `line_text`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.csv_fields import SPELLINGS, blank_sql, matches_sql, split_fields, typed_sql
+from landfall.operators.lookup import Lookup
+from landfall.operators.ranking import with_rank
 
 # The header and empty lines hold no record.
 SKIPPED = "(line_no = 1 OR line_text = '')"
 VERDICTS = ("skipped", "bad_shape", "bad_value", "accepted")
 
 
+def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
+    """Text files, whose names must differ, as a table of lines. A large file is read in parts.
+
+    `line_id` counts up from `first_line_id` through the files, oldest first.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_modification_time AS written",
+        "_metadata.file_name",
+        "_metadata.file_block_start AS part",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )
+    ranked = with_rank(lines, ["written", "file_name", "part", "place"])
+    starts = ranked.groupBy("file_name").agg(F.expr("min(rank) AS first"), F.expr("count(*) AS n"))
+    placed = Lookup.build(starts, ["file_name"], demand="n").join(ranked)
+    return placed.selectExpr(
+        f"rank + {first_line_id - 1} AS line_id",
+        "file_name",
+        "int(rank - first + 1) AS line_no",
+        "line_text",
+    )
+
+
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of `schema`, a `verdict` and, for a rejected line, the `reason`.
 

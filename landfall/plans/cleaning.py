@@ -17,6 +17,7 @@ from landfall.operators.imputation import (
     fill_gaps,
     groups_with_gaps,
     impute_median,
+    mode_backtest,
     mode_fills,
     override_by_key,
 )
@@ -233,6 +234,20 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_repairs(read_table(spark, data_dir, "sessions"))
 
 
+def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each mode would restore a logged type or detail, had that one been missing.
+
+    It shows how far the fills can be trusted, and whether a user's habit deserves to go first.
+    """
+    events = owned_events(read_table(spark, data_dir, "sessions"))
+    counted = materialize(count_events(events, [*USER_ACTION, *ACTION_LABELS]))
+    trials = {
+        "user_mode": mode_backtest(counted, USER_ACTION, ACTION_LABELS, weight="events"),
+        "action_mode": mode_backtest(counted, ["action"], ACTION_LABELS, weight="events"),
+    }
+    return stack_named(trials, "stage").withColumn("accuracy", F.try_divide("correct", "fillable"))
+
+
 def unrepairable_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the actions that are never logged with a type, a detail or seconds.
 

@@ -96,6 +96,29 @@ IMPUTATION_AUDIT = _WITH_STAGES + " UNION ALL ".join(
     for number, stage in enumerate(_STAGES)
 )
 
+IMPUTATION_BACKTEST = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{column}' AS column_name, sum(n)::BIGINT AS known,
+           sum(if(len(rest) > 0, n, 0))::BIGINT AS fillable,
+           sum(if(rest[1][2] = value, n, 0))::BIGINT AS correct,
+           correct / nullif(fillable, 0) AS accuracy
+    FROM (
+        SELECT n, value, list_sort([
+            ((other.v = value)::INT - other.n, other.v)
+            FOR other IN others IF other.n > (other.v = value)::INT
+        ]) AS rest
+        FROM (
+            SELECT {column} AS value, count(*) AS n,
+                   list({{v: {column}, n: count(*)}}) OVER (PARTITION BY {keys}) AS others
+            FROM ({OWNED_EVENTS}) WHERE {column} IS NOT NULL GROUP BY {keys}, {column}
+        )
+    )
+    HAVING known > 0
+    """
+    for stage, keys in [("user_mode", "user_id, action"), ("action_mode", "action")]
+    for column in ("action_type", "action_detail")
+)
+
 UNREPAIRABLE_ACTIONS = f"""
 {_WITH_STAGES},
 gaps AS (

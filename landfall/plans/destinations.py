@@ -73,7 +73,8 @@ def write_baseline_submission(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Submit the commonest destinations for every new user, and return the files as read back."""
-    commonest = LabelSet.fit(_labelled(spark, data_dir), LABEL).by_frequency()[:TOP_K]
+    counts = _labelled(spark, data_dir).groupBy(LABEL).count()
+    commonest = [label for label, _ in counts.orderBy(F.desc("count"), LABEL).take(TOP_K)]
     countries = F.lit(commonest).cast("array<string>").alias("countries")
     choices = read_table(spark, data_dir, "test_users").select("id", countries)
     store = Store(spark, output)

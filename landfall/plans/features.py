@@ -14,11 +14,12 @@ from landfall import presets
 from landfall.concurrency import side_by_side
 from landfall.functions.scalars import bucket_with_zero, differs_flag
 from landfall.operators.frequencies import value_counts
-from landfall.operators.profiling import null_counts
+from landfall.operators.profiling import mutual_information, null_counts
 from landfall.operators.rare_values import collapse_rare, frequent_values, rare_values
-from landfall.plans.dates import NoBooking, with_calendar_features
+from landfall.plans.dates import DATE_PARTS, NoBooking, with_calendar_features
 from landfall.plans.summary import enrich_users
 from landfall.plans.user_fields import age_group, merge_mobile_browsers, usable_age
+from landfall.sources.schemas import EVENT_CATEGORIES, LABEL, USER_CATEGORIES
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
 from landfall.sources.tables import read_users
@@ -36,6 +37,13 @@ DERIVED_FEATURES = (
     "signup_flow_simple",
     "not_english",
 )
+DISCRETE_FEATURES = (
+    *USER_CATEGORIES,
+    *EVENT_CATEGORIES,
+    *presets.DEVICE_GROUPS,
+    *DERIVED_FEATURES,
+    *DATE_PARTS,
+)
 
 
 @dataclass(frozen=True)
@@ -116,11 +124,19 @@ def rare_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How users spread over each bucket, flag and merged category.
+    """How users spread over each category, bucket and flag of the features.
 
     A bucket that is nearly empty, or holds nearly everyone, means that a preset has gone stale.
     """
     features, _ = fitted_features(enrich_users(spark, data_dir))
-    columns = [*DERIVED_FEATURES, *presets.DEVICE_GROUPS, *presets.RARE_RULES]
-    counts = value_counts(features, columns).withColumnRenamed("count", "users")
+    counts = value_counts(features, DISCRETE_FEATURES).withColumnRenamed("count", "users")
     return counts.withColumn("share", F.col("users") / features.count())
+
+
+def feature_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bits each category, bucket and flag tells about a labelled user's destination.
+
+    It ranks features without training anything, and a leak stands out at the top.
+    """
+    features, _ = fitted_features(enrich_users(spark, data_dir))
+    return mutual_information(features.where("split = 'train'"), LABEL, DISCRETE_FEATURES)

@@ -1,11 +1,11 @@
 """The results of `features`, stated in DuckDB SQL."""
 
 from landfall.plans.dates_sql import CALENDAR_FEATURES
-from landfall.plans.features import DERIVED_FEATURES
+from landfall.plans.features import DISCRETE_FEATURES
 from landfall.plans.frequencies_sql import known_values
 from landfall.plans.summary_sql import ALL_USERS, ENRICH_USERS
 from landfall.plans.user_fields_sql import AGE_GROUP_COLUMN, BROWSER_COLUMN, collapsed_columns
-from landfall.presets import DEVICE_GROUPS, RARE_RULES
+from landfall.presets import RARE_RULES
 
 _MERGED_BROWSERS = f"SELECT * REPLACE ({BROWSER_COLUMN}) FROM ({ENRICH_USERS})"
 _USER_COUNT = f"(SELECT count(*) FROM ({ALL_USERS}))"
@@ -45,6 +45,16 @@ HAVING count(*) * if(column_name = 'language', 1000, 200) < {_USER_COUNT}
 
 FEATURE_VALUE_COUNTS = f"""
 SELECT column_name, value, count(*) AS users, count(*) / {_USER_COUNT} AS share
-FROM ({known_values(ENGINEER_FEATURES, [*DERIVED_FEATURES, *DEVICE_GROUPS, *RARE_RULES])})
+FROM ({known_values(ENGINEER_FEATURES, DISCRETE_FEATURES)})
 GROUP BY column_name, value
 """
+
+FEATURE_INFORMATION = f"WITH features AS ({ENGINEER_FEATURES})" + " UNION ALL ".join(
+    f"""
+    SELECT '{c}' AS feature, count(DISTINCT [{c}]) AS levels,
+           entropy([{c}]) + entropy(country_destination) - entropy(({c}, country_destination))
+           AS bits
+    FROM features WHERE split = 'train' HAVING count(*) > 0
+    """
+    for c in DISCRETE_FEATURES
+)

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.operators.encoding import (
+    Encoded,
     FeatureLayout,
+    Roles,
     assign_roles,
+    encode_any_width,
     nonzero_entries,
     require_complete,
 )
 from landfall.operators.labels import LabelSet
+from landfall.operators.lookup import Lookup
 from landfall.operators.sampling import FIT, HOLDOUT
 from landfall.plans.dates import BOOKING_FEATURES, DATE_PARTS
 from landfall.plans.destinations import with_subset
@@ -24,56 +28,42 @@ from landfall.plans.summary import enrich_users
 from landfall.sources.schemas import LABEL, USER_KEY
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store, publish
-from landfall.sources.tables import small_table
 
 EXAMPLE_COLUMNS = ("id", "subset", LABEL, "label_index", "weight", "features")
-_LAYOUT_SCHEMA = (
-    "position int, feature string, level string, role string, minimum double, maximum double"
-)
 
 
-def fit_layout(features: DataFrame, leave_out: Collection[str] = ()) -> FeatureLayout:
-    """The layout of the feature columns. Date parts are numbers but act as categories."""
+def feature_roles(features: DataFrame, leave_out: Collection[str] = ()) -> Roles:
+    """How each feature column is encoded. Date parts are numbers but act as categories."""
     categorical = [column for column in DATE_PARTS if column not in leave_out]
-    roles = assign_roles(features.schema, [*USER_KEY, LABEL, *leave_out], categorical)
-    return FeatureLayout.fit(features, roles)
+    return assign_roles(features.schema, [*USER_KEY, LABEL, *leave_out], categorical)
 
 
-def layout_table(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
-    """One row for each position of a layout, with its meaning and its bounds."""
-    rows = [
-        (position, column, level, "categorical", None, None)
-        if column in layout.levels
-        else (position, column, level, "continuous", *layout.bounds[column])
-        for position, (column, level) in enumerate(layout.entries)
-    ]
-    return small_table(spark, rows, _LAYOUT_SCHEMA)
+def _encode_everything(spark: SparkSession, data_dir: str) -> Encoded:
+    features, _ = fitted_features(enrich_users(spark, data_dir))
+    return encode_any_width(features, feature_roles(features), USER_KEY)
 
 
 def build_feature_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store every user's full vector and the layout, and return the entries that are not 0."""
-    features, _ = fitted_features(enrich_users(spark, data_dir))
-    layout = fit_layout(features)
-    vectors = materialize(layout.encode(features, USER_KEY))
-    store = Store(spark, output)
-    positions = store.write("layout", layout_table(spark, layout))
-    store.write("vectors", layout.to_dense(vectors))
+    """Store every user's full vector and the layout, and return the entries that are not 0.
+
+    The stored vectors are plain arrays, unless there are too many levels to spell out the zeros.
+    """
+    vectors, positions, layout = _encode_everything(spark, data_dir)
+    vectors, store = materialize(vectors), Store(spark, output)
+    store.write("vectors", layout.to_dense(vectors) if layout else vectors)
+    meanings = Lookup.over(store.write("layout", positions), ["position"])
     store.commit()
-    # Fitting the layout has already held it to a bounded number of positions.
-    entries = nonzero_entries(vectors).join(F.broadcast(positions), "position")
+    entries = meanings.join(nonzero_entries(vectors), "inner")
     return entries.select(*USER_KEY, "position", "feature", "level", "value")
 
 
 def feature_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store what each position of the matrix means, how many users set it, and if it is used."""
-    features, _ = fitted_features(enrich_users(spark, data_dir))
-    layout = fit_layout(features)
-    usage = nonzero_entries(layout.encode(features, [])).groupBy("position").count()
+    vectors, positions, _ = _encode_everything(spark, data_dir)
     dictionary = (
-        layout_table(spark, layout)
-        .join(usage, "position", "left")
+        positions.join(nonzero_entries(vectors).groupBy("position").count(), "position", "left")
         .withColumn("nonzero_users", F.zeroifnull("count"))
         .withColumn("in_model", ~F.col("feature").isin(*BOOKING_FEATURES))
         .drop("count")
@@ -121,7 +111,9 @@ def store_model_inputs(
     The booking features are left out by default: they exist only once the trip has been booked.
     """
     layout, labels = side_by_side(
-        store.spark, lambda: fit_layout(features, leave_out), lambda: LabelSet.fit(features, LABEL)
+        store.spark,
+        lambda: FeatureLayout.fit(features, feature_roles(features, leave_out)),
+        lambda: LabelSet.fit(features, LABEL),
     )
     vectors = layout.encode(features, [*USER_KEY, LABEL])
     store.route(

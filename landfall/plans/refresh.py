@@ -67,10 +67,8 @@ def _users_of(rows: DataFrame) -> Lookup:
 def _relying_on_moved_fills(tallies: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     moved = {f"moved_{c}": F.expr(f"NOT before.{c} <=> after.{c}") for c in _NEEDS_FILL}
     both = after.alias("after").join(before.alias("before"), "action").withColumns(moved)
-    actions = both.select("action", "after.events", *moved).where(" OR ".join(moved))
-    flagged = Lookup.build(actions, ["action"], demand="events").join(
-        tallies, "inner", {name: name for name in moved}
-    )
+    actions = Lookup.build(both.select("action", *moved).where(" OR ".join(moved)), ["action"])
+    flagged = actions.join(tallies.where(" OR ".join(_NEEDS_FILL.values())), "inner")
     return flagged.where(" OR ".join(f"(moved_{c} AND {gap})" for c, gap in _NEEDS_FILL.items()))
 
 

@@ -24,7 +24,6 @@ STATED = [name for name in JOBS if statement_of(name)]
 SIZE_DEPENDENT = [
     "clean_sessions",
     "summarize_sessions",
-    "enrich_users",
     "refresh_session_summary",
     "user_action_top_values",
     "session_value_counts",
@@ -54,6 +53,12 @@ def test_with_the_plans_for_huge_tables(spark, awkward, as_if_huge, name):
     _check(spark, name, awkward)
 
 
+@pytest.mark.parametrize("name", ["build_feature_matrix", "feature_dictionary"])
+def test_with_more_levels_than_fit_in_memory(spark, awkward, as_if_huge, monkeypatch, name):
+    monkeypatch.setattr("landfall.operators.encoding.MAX_LEVELS", 10)
+    _check(spark, name, awkward)
+
+
 @pytest.mark.parametrize(
     "name", ["clean_sessions", "prepare_training_set", "csv_load_report", "upsert_users"]
 )

@@ -1,7 +1,11 @@
 """The arithmetic of the network, and that Spark's sums of it equal those on one machine."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from landfall.model.blocks import ExampleBlocks
 from landfall.model.checkpoints import train_with_checkpoints
@@ -127,6 +131,15 @@ def test_training_resumes_from_the_last_complete_checkpoint(spark, examples, tmp
     assert "resumes" not in caplog.text
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    program = (
+        "import pickle, sys; sys.modules['landfall'] = None;"
+        " network, inputs = pickle.load(sys.stdin.buffer); network.probabilities(inputs)"
+    )
+    task = cloudpickle.dumps((Network.zeros(SIZES), INPUTS))
+    subprocess.run([sys.executable, "-c", program], input=task, cwd=tmp_path, check=True)
+
+
 def test_weights_survive_a_table(spark):
     network = Network(SIZES, np.arange(51.0))
     assert (read_network(weights_table(spark, network), SIZES).parameters == np.arange(51)).all()

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from itertools import accumulate
@@ -17,6 +18,7 @@ from landfall.operators.percentiles import exact_percentiles, group_medians
 from landfall.operators.profiling import correlations, histograms
 from landfall.operators.ranking import with_running_totals
 from landfall.operators.rare_values import collapse_rare, frequent_values
+from landfall.operators.records import read_lines
 from landfall.operators.sampling import balance_classes, exact_split
 from landfall.operators.sketches import approximate_distinct_sql, heavy_hitters
 from landfall.operators.skew import HeavyKeys
@@ -60,6 +62,13 @@ def test_lookup_equals_a_null_safe_join(spark, either_plan, how):
     assert tuples(Lookup.build(table, ["key"]).join(rows, how)) == tuples(plain)
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_an_empty_lookup_matches_nothing(spark, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    nothing = small_table(spark, [], "id long").groupBy("id").count()
+    assert tuples(Lookup.build(nothing, ["id"]).join(spark.range(1))) == [(0, None)]
+
+
 def test_lookup_goes_by_size_in_memory_not_on_disk(spark, configure):
     configure(limits.BROADCAST_BYTES_SETTING, 100_000)
     rows = spark.range(100)
@@ -185,6 +194,17 @@ def test_heavy_hitters_find_a_value_right_at_the_share_in_a_long_tail(spark):
     assert tuples(heavy_hitters(rows, ["x"], 0.005)) == [("x", "at", 500)]
 
 
+def test_lines_of_split_files_are_numbered_in_order(spark, configure, tmp_path, either_plan):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    files = {"old.csv": ["head", "", *(f"{n},x" for n in range(400))], "new.csv": ["head", "1,x"]}
+    for age, (name, lines) in enumerate(files.items()):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        os.utime(tmp_path / name, (age, age))
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    found = tuples(read_lines(spark, str(tmp_path), first_line_id=100))
+    assert found == [(line_id, *line) for line_id, line in enumerate(expected, 100)]
+
+
 def test_metrics_of_a_worked_example(spark):
     labels = LabelSet.from_counts({"a": 1, "b": 1, "c": 2})
     rows = [

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from landfall.operators.encoding import encode_any_width
 from landfall.operators.skew import HeavyKeys
 from landfall.plans import cleaning, frequencies, summary
 from landfall.plans.features import fitted_features
-from landfall.plans.matrix import fit_layout
+from landfall.plans.matrix import feature_roles
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table, read_users
 from tests.support import physical_plan
@@ -35,7 +36,7 @@ def test_all_modes_and_distinct_counts_share_one_shuffle(per_user):
 
 def test_features_and_vectors_are_one_projection_in_the_jvm(spark, awkward, per_user):
     features, _ = fitted_features(summary.enrich(read_users(spark, awkward), per_user))
-    plan = physical_plan(fit_layout(features).encode(features, ["id"]))
+    plan = physical_plan(encode_any_width(features, feature_roles(features), ["id"]).vectors)
     assert not re.search("Exchange|Join|Python|Arrow", plan)
 
 
@@ -47,3 +48,8 @@ def test_scans_read_only_what_is_needed(spark, awkward):
 
 def test_the_most_active_users_are_found_without_a_full_sort(spark, awkward):
     assert "TakeOrderedAndProject" in physical_plan(frequencies.most_active_users(spark, awkward))
+
+
+def test_the_backtest_trims_groups_before_their_shuffle(spark, awkward):
+    plan = physical_plan(cleaning.imputation_backtest(spark, awkward))
+    assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
