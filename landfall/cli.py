@@ -16,6 +16,16 @@ from landfall.presets import FULL_EPOCHS, SEED
 from landfall.session import build_session
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return (
+        not function.__name__.startswith("_")
+        and required == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions from a session and a data folder to a DataFrame."""
     jobs = {}
@@ -23,10 +33,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-                returns_rows = signature.return_annotation is DataFrame
-                if required == ["spark", "data_dir"] and returns_rows and not name.startswith("_"):
+                if function.__module__ == module.__name__ and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
