@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UsePa
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
@@ -61,6 +62,30 @@ def either_plan(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture(scope="module")
+def finished_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def with_siblings(request: pytest.FixtureRequest, finished_cases: dict[str, Future]) -> Callable:
+    """Call a function with the parameters of this test case.
+
+    Small Spark jobs mostly wait. So the first case of a parametrised test makes the calls of all
+    its selected cases, several at a time, and each case then reports its own outcome.
+    """
+
+    def call(function: Callable) -> None:
+        if request.node.name not in finished_cases:
+            with ThreadPoolExecutor(5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished_cases[case.name] = pool.submit(function, **case.callspec.params)
+        finished_cases[request.node.name].result()
+
+    return call
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_folder("sf0.01")

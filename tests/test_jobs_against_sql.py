@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
@@ -35,7 +36,7 @@ SIZE_DEPENDENT = [
 ]
 
 
-def _check(spark, name: str, data_dir: str) -> None:
+def _check(spark, data_dir: str, name: str) -> None:
     assert_same_table(JOBS[name](spark, data_dir), run_sql(statement_of(name), data_dir))
 
 
@@ -44,26 +45,26 @@ def test_statements_are_found():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward, name):
-    _check(spark, name, awkward)
+def test_on_awkward_tables(spark, awkward, with_siblings, name):
+    with_siblings(partial(_check, spark, awkward))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_huge_tables(spark, awkward, as_if_huge, name):
-    _check(spark, name, awkward)
+def test_with_the_plans_for_huge_tables(spark, awkward, as_if_huge, with_siblings, name):
+    with_siblings(partial(_check, spark, awkward))
 
 
 @pytest.mark.parametrize("name", ["build_feature_matrix", "feature_dictionary"])
-def test_with_more_levels_than_fit_in_memory(spark, awkward, as_if_huge, monkeypatch, name):
+def test_with_very_many_levels(spark, awkward, as_if_huge, monkeypatch, with_siblings, name):
     monkeypatch.setattr("landfall.operators.encoding.MAX_LEVELS", 10)
-    _check(spark, name, awkward)
+    with_siblings(partial(_check, spark, awkward))
 
 
 @pytest.mark.parametrize(
     "name", ["clean_sessions", "prepare_training_set", "csv_load_report", "upsert_users"]
 )
-def test_on_sample_tables(spark, sample, name):
-    _check(spark, name, sample)
+def test_on_sample_tables(spark, sample, with_siblings, name):
+    with_siblings(partial(_check, spark, sample))
 
 
 @pytest.mark.parametrize(
@@ -80,5 +81,5 @@ def test_on_sample_tables(spark, sample, name):
         "stream_user_summary",
     ],
 )
-def test_on_empty_tables(spark, empty, name):
-    _check(spark, name, empty)
+def test_on_empty_tables(spark, empty, with_siblings, name):
+    with_siblings(partial(_check, spark, empty))

@@ -1,11 +1,13 @@
 """The jobs that train the network, judged by held-out quality and against local arithmetic."""
 
-import functools
+from functools import cache, partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from landfall.concurrency import side_by_side
 from landfall.model.network import Network
 from landfall.model.training import Learner
 from landfall.operators.encoding import LayoutMismatch
@@ -21,7 +23,7 @@ from tests.support import assert_same_table, run_sql, tuples
 
 @pytest.fixture(scope="module", autouse=True)
 def inputs_prepared_once():
-    prepare = functools.cache(matrix.model_inputs)
+    prepare = cache(matrix.model_inputs)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(training, "model_inputs", prepare)
         patch.setattr(experiments, "model_inputs", prepare)
@@ -29,9 +31,23 @@ def inputs_prepared_once():
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample, tmp_path_factory):
-    location = str(tmp_path_factory.mktemp("model"))
-    return training.train_destination_network(spark, sample, location), Store(spark, location)
+def runs(spark, sample, awkward, tmp_path_factory):
+    """Each job's result, and the stores of two of them. The jobs train at the same time."""
+    side_by_side(spark, *(partial(training.model_inputs, spark, d) for d in (sample, awkward)))
+    model, refit = (str(tmp_path_factory.mktemp(name)) for name in ("model", "refit"))
+    jobs = {
+        "weighted": partial(training.train_destination_network, spark, sample, model),
+        "resampled": partial(training.train_resampled_network, spark, sample),
+        "refit": partial(training.refit_on_all_users, spark, sample, refit),
+        "history": partial(training.training_history, spark, awkward),
+        "resumed": partial(training.resume_training, spark, awkward),
+        "weighting": partial(experiments.compare_class_weighting, spark, sample),
+        "booking": partial(experiments.compare_booking_features, spark, sample),
+        "widths": partial(experiments.compare_network_widths, spark, sample),
+        "baselines": partial(experiments.compare_with_baselines, spark, sample),
+    }
+    results = dict(zip(jobs, side_by_side(spark, *jobs.values())))
+    return SimpleNamespace(**results, store=Store(spark, model), refit_store=Store(spark, refit))
 
 
 def mean_recall(scores: pd.DataFrame) -> pd.Series:
@@ -41,8 +57,8 @@ def mean_recall(scores: pd.DataFrame) -> pd.Series:
     return hit.groupby([best.subset, best.country_destination]).mean().groupby("subset").mean()
 
 
-def test_weighted_network_learns_rare_destinations(trained):
-    scores, store = trained
+def test_weighted_network_learns_rare_destinations(runs):
+    scores, store = runs.weighted, runs.store
     recall = mean_recall(scores.toPandas())
     assert recall["fit"] >= 0.5 and recall["holdout"] >= 0.2
 
@@ -53,8 +69,8 @@ def test_weighted_network_learns_rare_destinations(trained):
     assert average.recall == pytest.approx(accuracy)
 
 
-def test_a_reloaded_model_scores_as_before(spark, sample, trained):
-    scores, store = trained
+def test_a_reloaded_model_scores_as_before(spark, sample, runs):
+    scores, store = runs.weighted, runs.store
     model, inputs = DestinationModel.load(store), training.model_inputs(spark, sample)
 
     def scored(vectors):
@@ -65,18 +81,18 @@ def test_a_reloaded_model_scores_as_before(spark, sample, trained):
     assert_same_table(new, scored(inputs.new_users))
 
 
-def test_a_model_refuses_vectors_of_another_layout(spark, awkward, trained):
+def test_a_model_refuses_vectors_of_another_layout(spark, awkward, runs):
     with pytest.raises(LayoutMismatch):
-        DestinationModel.load(trained[1]).score(training.model_inputs(spark, awkward).examples, [])
+        DestinationModel.load(runs.store).score(training.model_inputs(spark, awkward).examples, [])
 
 
-def test_resampled_network_learns_rare_destinations(spark, sample):
-    recall = mean_recall(training.train_resampled_network(spark, sample).toPandas())
+def test_resampled_network_learns_rare_destinations(runs):
+    recall = mean_recall(runs.resampled.toPandas())
     assert recall["fit"] >= 0.4 and recall["holdout"] >= 0.2
 
 
-def test_refit_trains_on_everyone(spark, sample, tmp_path):
-    ranked = training.refit_on_all_users(spark, sample, str(tmp_path))
+def test_refit_trains_on_everyone(sample, runs):
+    ranked, store = runs.refit, runs.refit_store
     recall = """
         SELECT avg((country = country_destination)::INT) AS recall
         FROM ranked JOIN train_users USING (id)
@@ -84,7 +100,6 @@ def test_refit_trains_on_everyone(spark, sample, tmp_path):
     """
     assert ranked.count() == 2500 * 5
     assert np.mean(run_sql(recall, sample, ranked=ranked)["recall"]) >= 0.5
-    store = Store(spark, str(tmp_path))
     assert "submission" in store and store.read("history").where("subset != 'fit'").isEmpty()
 
 
@@ -109,17 +124,17 @@ def local_run(awkward):
     return networks, subsets
 
 
-def test_history_equals_a_run_on_one_machine(spark, awkward, local_run):
+def test_history_equals_a_run_on_one_machine(runs, local_run):
     networks, subsets = local_run
-    history = tuples(training.training_history(spark, awkward))
+    history = tuples(runs.history)
     assert [row[:2] for row in history] == [(e, s) for e in range(0, 51, 10) for s in subsets]
     for epoch, subset, *found in history:
         users, first, top, loss = networks[epoch].tally(*subsets[subset])
         assert found == pytest.approx([first / users, top / users, loss], rel=1e-8)
 
 
-def test_resumed_weights_equal_an_unbroken_run(spark, awkward, local_run):
-    weights = [row[-1] for row in tuples(training.resume_training(spark, awkward))]
+def test_resumed_weights_equal_an_unbroken_run(runs, local_run):
+    weights = [row[-1] for row in tuples(runs.resumed)]
     assert weights == pytest.approx(local_run[0][49].parameters, abs=1e-7)
 
 
@@ -132,31 +147,31 @@ def totals_by_variant(tallies: pd.DataFrame) -> pd.DataFrame:
     return totals
 
 
-def test_weights_trade_accuracy_for_recall(spark, sample):
-    totals = totals_by_variant(experiments.compare_class_weighting(spark, sample).toPandas())
+def test_weights_trade_accuracy_for_recall(runs):
+    totals = totals_by_variant(runs.weighting.toPandas())
     assert totals.recall["weighted", "fit"] > max(totals.recall["unweighted", "fit"], 0.5)
     assert totals.hits["unweighted", "holdout"] > totals.hits["weighted", "holdout"]
 
 
-def test_booking_features_flatter_the_network(spark, sample, trained):
-    totals = totals_by_variant(experiments.compare_booking_features(spark, sample).toPandas())
+def test_booking_features_flatter_the_network(runs):
+    totals = totals_by_variant(runs.booking.toPandas())
     accuracy = totals.hits / totals.support
     assert accuracy["with_booking", "holdout"] > max(accuracy["without_booking", "holdout"], 0.7)
-    usual = trained[1].read("metrics").where("subset = 'holdout'").first().top1_accuracy
+    usual = runs.store.read("metrics").where("subset = 'holdout'").first().top1_accuracy
     assert accuracy["without_booking", "holdout"] == pytest.approx(usual)
 
 
-def test_the_width_with_the_lowest_holdout_loss_is_chosen(spark, sample, trained):
-    sizes = experiments.compare_network_widths(spark, sample).orderBy("first_layer").toPandas()
-    usual = trained[1].read("metrics").where("subset = 'fit'").first()
+def test_the_width_with_the_lowest_holdout_loss_is_chosen(runs):
+    sizes = runs.widths.orderBy("first_layer").toPandas()
+    usual = runs.store.read("metrics").where("subset = 'fit'").first()
     assert list(sizes.second_layer) == [33, 66, 133]
     assert list(sizes.chosen) == list(sizes.holdout_loss == sizes.holdout_loss.min())
     assert (sizes.fit_loss < usual.total_weight * np.log(12)).all()
     assert (sizes.fit_users[1], sizes.fit_loss[1]) == pytest.approx((usual.users, usual.loss))
 
 
-def test_the_prior_wins_back_accuracy(spark, sample):
-    found = experiments.compare_with_baselines(spark, sample).toPandas()
+def test_the_prior_wins_back_accuracy(runs):
+    found = runs.baselines.toPandas()
     holdout = found[found.subset == "holdout"].set_index("model")
     assert len(holdout) == 4 and holdout.users.nunique() == 1
     assert holdout.ndcg["network_with_prior"] > max(holdout.ndcg[["network", "commonest"]])
