@@ -117,6 +117,7 @@ def top_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
             F.count("*").alias("winners"), F.min("value").alias("lowest")
         )
         best = ties.groupBy("tied").agg(F.max(F.struct("best", "winners", "lowest")).alias("top"))
+        # One row per heavy group, and `HeavyKeys` bounds their number.
         joined = part.join(F.broadcast(best), F.struct(*group) == F.col("tied"))
         return joined.where("count = top.best").select(*part.columns, "top.winners", "top.lowest")
 

@@ -102,6 +102,7 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         for column, (low, high) in column_bounds(rows, list(bins)).items()
         if low is not None
     ]
+    # One row per column, so it is safe to broadcast.
     axis = small_table(rows.sparkSession, axes, "measure string, bins int, low double, high double")
     numbers = rows.selectExpr(*(f"double(`{column}`) AS `{column}`" for column in bins))
     counts = (

@@ -24,6 +24,7 @@ def with_running_totals(
         rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )
     slice_key = [*by, "_slice"]
+    # This window runs over one row per slice, however many rows there are.
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(*slice_key).agg(
         *(F.sum(F.sum(term)).over(earlier).alias(f"_{name}") for name, term in totals.items())

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates far more classes than the default 100, and would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # By default a task with sketches for more than 128 actions sorts all of its events.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Running per-user counts never expire, so they belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
