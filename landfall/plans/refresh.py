@@ -85,7 +85,7 @@ def start_summary(store: Store, sessions: DataFrame) -> None:
 def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
     """Merge late events into the stored summary. False if `name` was applied before.
 
-    Events have no id and may truly repeat, so only its name can tell that a delivery is known.
+    Events have no id and may truly repeat, so a delivery is recognised whole, never row by row.
     """
     if name in store.facts["deliveries"]:
         return False
@@ -106,16 +106,23 @@ def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
     return True
 
 
+def content_name(events: DataFrame) -> str:
+    """A name that deliveries share if they hold the same rows, in whatever files and order."""
+    count, digest = events.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
+    return f"{count}:{digest}"
+
+
 def refresh_session_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "late_sessions"
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Merge the folder's late events, under the name `delivery`, into the stored summary.
+    """Merge the folder's late events into the stored summary, unless they are in it already.
 
-    An empty `output` first gets the summary of the folder's log. `late_events` counts a user's
-    events from deliveries, and `is_new` marks users who have no others.
+    The delivery is known by its content, or by the name `delivery` if one is given. An empty
+    `output` first gets the summary of the folder's log. `late_events` counts a user's events from
+    deliveries, and `is_new` marks users who have no others.
     """
-    store = Store(spark, output)
+    store, late = Store(spark, output), read_table(spark, data_dir, "late_sessions")
     if "summary" not in store:
         start_summary(store, read_table(spark, data_dir, "sessions"))
-    apply_delivery(store, delivery, read_table(spark, data_dir, "late_sessions"))
+    apply_delivery(store, delivery or content_name(late), late)
     return store.read("summary")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources.schemas import TABLES
 from landfall.sources.store import Store
-from landfall.sources.tables import read_table, table_path
+from landfall.sources.tables import fingerprint, read_table, table_path
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -16,15 +16,19 @@ _PIECES_PER_BATCH = 4
 def table_stream(spark: SparkSession, data_dir: str, name: str, location: str) -> DataFrame:
     """All rows of a table as a stream of several batches, with its declared schema.
 
-    A stream takes whole files. A table with enough of them is read where it lies, and one with too
-    few is first cut into pieces under `location`, once, so that a restart finds the same files.
+    A stream takes whole files. A table with enough of them is read where it lies, and may grow.
+    One with too few is first cut into pieces under `location`, once, so that a restart finds the
+    same files; such a table must not change afterwards.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     store = Store(spark, f"{location}/source")
     if name not in store and len(table.inputFiles()) < MIN_BATCHES:
         rows_per_piece = math.ceil(table.count() / (MIN_BATCHES * _PIECES_PER_BATCH))
         store.write(name, table, maxRecordsPerFile=rows_per_piece)
+        store.facts["cut_from"] = fingerprint(spark, path)
         store.commit()
+    elif name in store and store.facts["cut_from"] != fingerprint(spark, path):
+        raise ValueError(f"{path} is not the table that was cut into pieces at {location}")
     if name in store:
         table, (path,) = store.read(name), store.paths(name)
 

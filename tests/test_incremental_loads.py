@@ -8,7 +8,7 @@ from landfall.plans.ingestion import (
     parse_session_lines,
     upsert_users,
 )
-from landfall.plans.refresh import apply_delivery, refresh_session_summary
+from landfall.plans.refresh import refresh_session_summary
 from landfall.plans.refresh_sql import REFRESH_SESSION_SUMMARY
 from landfall.plans.summary_sql import SUMMARIZE_SESSIONS
 from landfall.sources.schemas import SESSIONS
@@ -53,6 +53,7 @@ def test_user_lines_may_come_again_and_out_of_order(spark, awkward, tmp_path):
 
 
 def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
+    late_event = ("newcomer", "search", "view", "map", "Tablet", 99.0)
     data_dir = write_tables(
         tmp_path / "in",
         sessions=[
@@ -62,7 +63,7 @@ def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
             ("needs seconds", "search", "click", "list", None, None),
             ("unaffected", "show", None, None, None, None),
         ],
-        late_sessions=[("newcomer", "search", "view", "map", "Tablet", 99.0)] * 5,
+        late_sessions=[late_event] * 5,
     )
     output = str(tmp_path / "out")
     with stop_at_commit(lambda store: store.version == 1):
@@ -74,8 +75,9 @@ def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
     assert_same_table(after, run_sql(REFRESH_SESSION_SUMMARY, data_dir))
     assert {row[0] for row in set(tuples(after)) & set(tuples(before))} == {"regular", "unaffected"}
 
-    store, late = Store(spark, output), read_table(spark, data_dir, "late_sessions")
-    assert not apply_delivery(store, "late_sessions", late)
-    assert apply_delivery(store, "equal events on the next day", late)
-    newcomer = store.read("summary").where("is_new").select("action_count", "late_events")
-    assert tuples(newcomer) == [(10, 10)]
+    assert_same_table(refresh_session_summary(spark, data_dir, output), after)
+    next_day = write_tables(tmp_path / "next", late_sessions=[late_event] * 2)
+    newcomer = refresh_session_summary(spark, next_day, output).where("is_new")
+    assert tuples(newcomer.select("action_count", "late_events")) == [(7, 7)]
+    newcomer = refresh_session_summary(spark, next_day, output, "equal rows again").where("is_new")
+    assert tuples(newcomer.select("action_count", "late_events")) == [(9, 9)]

@@ -38,6 +38,7 @@ def test_features_and_vectors_are_one_projection_in_the_jvm(spark, awkward, per_
     features, _ = fitted_features(summary.enrich(read_users(spark, awkward), per_user))
     plan = physical_plan(encode_any_width(features, feature_roles(features), ["id"]).vectors)
     assert not re.search("Exchange|Join|Python|Arrow", plan)
+    assert "map_from_arrays" not in plan, "the vocabularies should be folded into constants"
 
 
 def test_scans_read_only_what_is_needed(spark, awkward):

@@ -70,9 +70,11 @@ def test_ingest_does_not_repeat_a_batch_that_spark_replays(spark, awkward, tmp_p
     assert accepted.count() + events.quarantined_lines(spark, str(output)).count() == records
 
 
-def test_cleaning_again_adds_nothing(spark, awkward, tmp_path):
+def test_cleaning_again_adds_nothing_and_other_input_is_refused(spark, awkward, sample, tmp_path):
     first = tuples(events.stream_clean_sessions(spark, awkward, str(tmp_path)))
     assert tuples(events.stream_clean_sessions(spark, awkward, str(tmp_path))) == first
+    with pytest.raises(ValueError, match="not the table"):
+        events.stream_clean_sessions(spark, sample, str(tmp_path))
 
 
 def test_streamed_rankings_equal_batch_rankings(spark, awkward, tmp_path):
