@@ -38,14 +38,20 @@ def _load(store: Store, sizes: tuple[int, ...]) -> Learner:
 
 
 def train_with_checkpoints(
-    blocks: ExampleBlocks, start: Network, epochs: int, store: Store, every: int = CHECKPOINT_EVERY
+    blocks: ExampleBlocks,
+    start: Network,
+    epochs: int,
+    store: Store,
+    every: int = CHECKPOINT_EVERY,
+    strict: bool = False,
 ) -> Learner:
     """Train from `start` for `epochs` updates in all, saving the state after each `every`.
 
     The last complete checkpoint in `store` is taken up if it is on the way to the same result:
-    made from the same start and examples, and not beyond `epochs`.
+    made from the same start, examples and kind of gradient, and not beyond `epochs`.
     """
-    origin = f"{blocks.digest}:{start.sizes}:{hashlib.sha256(start.parameters).hexdigest()}"
+    weights = hashlib.sha256(start.parameters).hexdigest()
+    origin = f"{blocks.digest}:{start.sizes}:{weights}:{strict}"
     if store.facts.get("origin") == origin and store.facts["updates"] <= epochs:
         learner = _load(store, start.sizes)
         log.info("training resumes after update %d", learner.updates)
@@ -56,5 +62,5 @@ def train_with_checkpoints(
         if learner.updates % every == 0:
             _save(store, learner, origin)
 
-    train(blocks, [learner], epochs, after_epoch=save_if_due)
+    train(blocks, [learner], epochs, after_epoch=save_if_due, strict=strict)
     return learner

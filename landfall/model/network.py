@@ -72,12 +72,18 @@ class Network:
         """
         return self._activations(inputs[:, np.newaxis, :])[-1][:, 0, :]
 
-    def gradient(self, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The gradient of the rows' summed, weighted cross-entropy, laid out like `parameters`."""
+    def gradient(
+        self, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, strict: bool = False
+    ) -> np.ndarray:
+        """The gradient of the rows' summed, weighted cross-entropy, laid out like `parameters`.
+
+        The loss is flat below the probability floor, so in its `strict` gradient rows down there
+        have no pull, and a label that falls there whole is lost for good. That often happens to
+        wide networks, so by default such rows pull as if there were no floor.
+        """
         *values, error = self._activations(inputs)
         own = np.arange(len(labels)), labels
-        # The loss is flat below the floor, so such rows pull in no direction.
-        pull = np.where(error[own] >= PROBABILITY_FLOOR, weights, 0.0)
+        pull = np.where(error[own] >= PROBABILITY_FLOOR, weights, 0.0) if strict else weights
         error[own] -= 1
         error *= pull[:, np.newaxis]
 

@@ -70,12 +70,14 @@ class Learner:
         self.gradient_mean, self.gradient_square = mean, square
 
 
-def _gradients(blocks: ExampleBlocks, learners: Sequence[Learner]) -> list[np.ndarray]:
+def _gradients(
+    blocks: ExampleBlocks, learners: Sequence[Learner], strict: bool
+) -> list[np.ndarray]:
     pairs = [(learner.network, learner.view) for learner in learners]
     ends = np.cumsum([network.parameters.size for network, _ in pairs])
 
     def gradients(block: Block) -> np.ndarray:
-        return np.concatenate([network.gradient(*view.of(block)) for network, view in pairs])
+        return np.concatenate([net.gradient(*view.of(block), strict) for net, view in pairs])
 
     return np.split(blocks.total(gradients, ends[-1], fit_only=True), ends[:-1])
 
@@ -105,14 +107,16 @@ def train(
     step_size: float = STEP_SIZE,
     measure_every: int | None = MEASURE_EVERY,
     after_epoch: Callable[[], None] | None = None,
+    strict: bool = False,
 ) -> None:
     """Bring learners that are equally far along up to `epochs` updates on the fit examples.
 
-    They share every pass over the data, so comparing networks costs no extra jobs.
+    They share every pass over the data, so comparing networks costs no extra jobs. `strict` is
+    as in `Network.gradient`.
     """
     (done,) = {learner.updates for learner in learners}
     for epoch in range(done, epochs):
-        for learner, gradient in zip(learners, _gradients(blocks, learners)):
+        for learner, gradient in zip(learners, _gradients(blocks, learners, strict)):
             learner.update(gradient, step_size)
         if measure_every and epoch % measure_every == 0:
             _record_progress(blocks, learners, epoch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.model.blocks import ExampleBlocks, task_count
-from landfall.model.checkpoints import CHECKPOINT_EVERY, train_with_checkpoints
+from landfall.model.checkpoints import train_with_checkpoints
 from landfall.model.network import Network
 from landfall.model.perceptron import fit_perceptron
 from landfall.model.training import Learner, Measurement
@@ -37,12 +37,10 @@ _HISTORY_SCHEMA = (
 )
 
 
-def _train(
-    inputs: ModelInputs, start: Network, epochs: int, store: Store, every: int = CHECKPOINT_EVERY
-) -> Learner:
+def _train(inputs: ModelInputs, start: Network, epochs: int, store: Store, **options) -> Learner:
     checkpoints = Store(store.spark, f"{store.location}/checkpoints")
     with ExampleBlocks(inputs.examples, inputs.layout.width) as blocks:
-        return train_with_checkpoints(blocks, start, epochs, checkpoints, every)
+        return train_with_checkpoints(blocks, start, epochs, checkpoints, **options)
 
 
 def _write_history(history: Sequence[Measurement], store: Store) -> DataFrame:
@@ -167,10 +165,11 @@ def training_history(
 ) -> DataFrame:
     """Train repeatably from the folder's stored weights, and store the learning curves.
 
-    Epochs count from 0, so the default of 51 ends the curves on a measured one.
+    It follows the strict gradient, so any other implementation of the loss gives the same curves.
+    Epochs count from 0, so the default of 51 ends them on a measured one.
     """
     inputs, store = model_inputs(spark, data_dir), Store(spark, output)
-    learner = _train(inputs, _stored_start(spark, data_dir, inputs), epochs, store)
+    learner = _train(inputs, _stored_start(spark, data_dir, inputs), epochs, store, strict=True)
     history = _write_history(learner.history, store)
     store.commit()
     return history
@@ -183,14 +182,14 @@ def resume_training(
     epochs: int = SHORT_EPOCHS,
     pause_after: int = 20,
 ) -> DataFrame:
-    """Train from the stored weights in two sittings, and store the final weights.
+    """Train as `training_history` does but in two sittings, and store the final weights.
 
     The second sitting knows of the first only through its checkpoint.
     """
     inputs, store = model_inputs(spark, data_dir), Store(spark, output)
     start = _stored_start(spark, data_dir, inputs)
-    _train(inputs, start, pause_after, store, every=pause_after)
-    learner = _train(inputs, start, epochs, store)
+    _train(inputs, start, pause_after, store, every=pause_after, strict=True)
+    learner = _train(inputs, start, epochs, store, strict=True)
     weights = store.write("weights", weights_table(spark, learner.network))
     store.commit()
     return weights

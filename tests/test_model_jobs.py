@@ -119,7 +119,7 @@ def local_run(awkward):
         layer[rows.from_unit + 1, rows.to_unit] = rows.weight
     learner, networks = Learner.start(start), []
     for _ in range(51):
-        learner.update(learner.network.gradient(*subsets["fit"]), 0.05)
+        learner.update(learner.network.gradient(*subsets["fit"], strict=True), 0.05)
         networks.append(learner.network)
     return networks, subsets
 

@@ -68,12 +68,22 @@ def test_gradient_matches_finite_differences():
     assert network.gradient(INPUTS, LABELS, WEIGHTS) == pytest.approx(slopes, abs=1e-6)
 
 
-def test_rows_below_the_floor_have_a_finite_loss_and_no_gradient():
+def test_rows_below_the_floor_have_a_finite_loss_and_no_strict_gradient():
     network = Network.zeros(SIZES)
     network.layers()[-1][0] = [-1000, 0, 1000]
     hopeless = (INPUTS[:1], np.array([0]), np.array([2.0]))
     assert network.tally(*hopeless)[-1] == pytest.approx(-2 * np.log(1e-10))
-    assert not network.gradient(*hopeless).any()
+    assert not network.gradient(*hopeless, strict=True).any()
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_label_below_the_floor_comes_back_unless_strict(spark, examples, strict):
+    start = Network.zeros(SIZES)
+    start.layers()[-1][0] = [-23, 0, 0]
+    assert start.probabilities(INPUTS)[:, 0].max() < 1e-10
+    with ExampleBlocks(examples, width=5) as blocks:
+        network = train_with_checkpoints(blocks, start, 6, Store(spark), strict=strict).network
+    assert (network.probabilities(INPUTS)[:, 0].max() < 1e-10) == strict
 
 
 def test_a_rows_probabilities_do_not_depend_on_its_neighbours():
