@@ -6,7 +6,15 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from landfall import limits
 from landfall.operators.skew import HeavyKeys
@@ -15,20 +23,22 @@ from landfall.sources.scratch import materialize
 _ROW_OVERHEAD_BYTES = 48
 
 
-def _field_bytes(field: StructField) -> str:
-    match field.dataType:
-        case StringType():
-            return f"16 + coalesce(octet_length(`{field.name}`), 0)"
+def _value_bytes(value: str, data_type: DataType) -> str:
+    match data_type:
+        case StringType() | BinaryType():
+            return f"16 + coalesce(octet_length({value}), 0)"
+        case StructType():
+            return " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)
         case ArrayType(elementType=NumericType()):
-            return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
-        case other if other.typeName() in ("array", "map", "struct", "binary"):
-            raise TypeError(f"cannot tell the size of {field.simpleString()}")
+            return f"24 + 8 * coalesce(array_size({value}), 0)"
+        case ArrayType() | MapType():
+            raise TypeError(f"cannot tell the size of {value} of type {data_type.simpleString()}")
         case _:
             return "8"
 
 
 def _measures(table: DataFrame, keys: Sequence[str]) -> list[Column]:
-    fields = " + ".join(_field_bytes(field) for field in table.schema)
+    fields = " + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
     null_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
     return [
         F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {fields}), 0) AS size_bytes"),
