@@ -41,6 +41,7 @@ _TALLIES = _TOTAL, _ONCE, _TWICE, _MORE, _CONTEXTS, _COUNT_OF_COUNTS = range(6)
 
 _RUN_SCHEMA = "shard long, hashes binary, counts binary"
 _REQUEST_SCHEMA = f"{_RUN_SCHEMA}, owners binary, doc_ids binary, costs binary"
+_BILL_SCHEMA = "shard long, doc_ids binary, costs binary"
 
 
 def word_slots(words: Words) -> np.ndarray:
@@ -182,13 +183,19 @@ class WordStatistics:
             self.word_discounts,
             1 / (WORD_SLOTS - 1),
         )
-        probabilities = _interpolate(
-            counts, own, self.totals[before], self.reserved[before], self.bigram_discounts, lower_order
-        )
+        context = self.totals[before], self.reserved[before]
+        probabilities = _interpolate(counts, own, *context, self.bigram_discounts, lower_order)
         return np.rint(-np.log2(probabilities) * _UNITS_PER_BIT).astype(np.int64)
 
 
-def _interpolate(counts, own, totals, reserved, discount: np.ndarray, fallback) -> np.ndarray:
+def _interpolate(
+    counts: np.ndarray,
+    own: np.ndarray,
+    totals: np.ndarray | int,
+    reserved: np.ndarray | float,
+    discount: np.ndarray,
+    fallback: np.ndarray | float,
+) -> np.ndarray:
     """One order of the smoothing, after taking `own` occurrences out of the counts."""
     left, totals = counts - own, totals - own.astype(np.int64)
     taken = discount.take(left, mode="clip")
@@ -263,14 +270,15 @@ class LanguageModel:
     ) -> DataFrame:
         """`doc_id` and `bits`, minus the binary logarithm of the probability of all its words.
 
-        For documents that the model was counted from, `leave_one_out` scores each word as if that
-        one occurrence had not been counted. Otherwise gibberish would vouch for itself.
+        `leave_one_out` is for the documents that the model was counted from, and only for those.
+        It scores each word as if that occurrence had not been counted, lest gibberish vouch for
+        itself.
 
         Frequent bigrams are scored where the text lies, so no shard is asked about a hot key.
         Rows that share an id are added up. Rows without an id or without words give no result.
         """
         context, shards = docs.sparkSession.sparkContext, self.shards
-        hashes, counts = self._frequent(frequent_one_in)
+        hashes, counts = _collect_runs(self._at_least(self.words.totals.sum() / frequent_one_in))
         frequent = context.broadcast((hashes, self.words.costs(hashes, counts, leave_one_out)))
         statistics = context.broadcast(vars(self.words))
 
@@ -281,23 +289,43 @@ class LanguageModel:
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = WordStatistics(**statistics.value)
             doc_ids, costs = _add_up(_answers(_rows(batches), words, leave_one_out))
-            yield pa.record_batch({"doc_id": doc_ids, "cost": costs})
+            yield _batch(_bills(doc_ids, costs, shards), _BILL_SCHEMA)
+
+        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            doc_ids, costs = _add_up(map(_unpack_bill, _rows(batches)))
+            yield pa.record_batch({"doc_id": doc_ids, "bits": costs / _UNITS_PER_BIT})
 
         identified = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
         requests = identified.mapInArrow(ask, _REQUEST_SCHEMA)
-        met = requests.unionByName(self.bigrams, allowMissingColumns=True).repartition("shard")
+        # A counted document's bigram that is not among the repeated ones occurs exactly once.
+        model = self._at_least(2) if leave_one_out else self.bigrams
+        met = requests.unionByName(model, allowMissingColumns=True).repartition("shard")
         model_first = met.sortWithinPartitions("shard", F.col("counts").isNull())
-        costs = model_first.mapInArrow(answer, "doc_id long, cost long")
-        return costs.groupBy("doc_id").agg((F.sum("cost") / _UNITS_PER_BIT).alias("bits"))
+        bills = model_first.mapInArrow(answer, _BILL_SCHEMA)
+        return bills.repartition("shard").mapInArrow(settle, "doc_id long, bits double")
 
-    def _frequent(self, one_in: int) -> tuple[np.ndarray, np.ndarray]:
-        least, shards = int(self.words.totals.sum()) / one_in, self.shards
+    def _at_least(self, least: float) -> DataFrame:
+        shards = self.shards
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for hashes, counts in map(_unpack_run, _rows(batches)):
                 yield _runs(hashes[counts >= least], counts[counts >= least], shards)
 
-        return _collect_runs(self.bigrams.mapInArrow(choose, _RUN_SCHEMA))
+        return self.bigrams.mapInArrow(choose, _RUN_SCHEMA)
+
+
+def _bills(doc_ids: np.ndarray, costs: np.ndarray, shards: int) -> Iterator[dict]:
+    """Documents' costs by shard. That follows from the id alone, so a retried task agrees."""
+    homes = (doc_ids * _SCRAMBLE & _HASH_MASK) * shards >> _HASH_BITS
+    order = np.argsort(homes, kind="stable")
+    for start, stop in itertools.pairwise(run_offsets(homes[order]).tolist()):
+        there = order[start:stop]
+        packed = {"doc_ids": _pack_sorted(doc_ids[there]), "costs": pack(costs[there])}
+        yield {"shard": int(homes[there[0]]), **packed}
+
+
+def _unpack_bill(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(row["doc_ids"]).cumsum(), unpack(row["costs"])
 
 
 def _requests(
@@ -310,11 +338,7 @@ def _requests(
     hashes, owners = postings >> _OWNER_BITS, postings & (2**_OWNER_BITS - 1)
     costs = _look_up(frequent, frequent_costs, hashes, absent=-1)
     paid = np.bincount(owners, costs.clip(0), len(block)).astype(np.int64)
-    # The shard follows from the document alone, so a retried task sends each sum to the same one.
-    homes = np.where(counts > 0, (doc_ids * _SCRAMBLE & _HASH_MASK) * shards >> _HASH_BITS, -1)
-    for shard in np.unique(homes[counts > 0]).tolist():
-        there = homes == shard
-        yield {"shard": shard, "doc_ids": _pack_sorted(doc_ids[there]), "costs": pack(paid[there])}
+    yield from _bills(doc_ids[counts > 0], paid[counts > 0], shards)
     hashes, owners = hashes[costs < 0], owners[costs < 0]
     for shard, part in _by_shard(hashes, shards):
         asking, local_owners = np.unique(owners[part], return_inverse=True)
@@ -336,9 +360,10 @@ def _answers(
             if row["counts"] is not None:
                 known = _unpack_run(row)
             elif row["costs"] is not None:
-                yield unpack(row["doc_ids"]).cumsum(), unpack(row["costs"])
+                yield _unpack_bill(row)
             else:
                 hashes = unpack(row["hashes"]).cumsum()
-                costs = words.costs(hashes, _look_up(*known, hashes, absent=0), leave_one_out)
+                counts = _look_up(*known, hashes, absent=int(leave_one_out))
+                costs = words.costs(hashes, counts, leave_one_out)
                 sums = np.bincount(unpack(row["owners"]), costs).astype(np.int64)
                 yield unpack(row["doc_ids"]).cumsum(), sums

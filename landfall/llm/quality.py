@@ -21,7 +21,7 @@ from landfall.operators.lookup import Lookup
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_spoken")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WHITE_OR_CONTINUING = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _PUNCTUATION = string.punctuation.encode()
@@ -47,7 +47,8 @@ class QualityRules:
 
 def _repeated_words(words: Words) -> np.ndarray:
     windows = words.windows(REPEAT_WINDOW)
-    keyed = windows.hashes + np.repeat(np.arange(len(words.counts), dtype=np.uint64), windows.counts)
+    owners = np.repeat(np.arange(len(words.counts), dtype=np.uint64), windows.counts)
+    keyed = windows.hashes + owners
     order = np.argsort(keyed)
     again = np.flatnonzero(np.diff(keyed[order]) == 0)
     starts = ranges(words.offsets[:-1], windows.counts)[order[np.append(again, again + 1)]]
@@ -87,8 +88,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     word that equal an earlier line; `n_repeat_words`, the words inside three-word windows that the
     text holds more than once; and `n_spoken`, the words that are more than punctuation.
     """
-    schema = ", ".join(["doc_id long", "lang string", *(f"{name} long" for name in STATISTICS)])
-    return docs.select("doc_id", "lang", "text").mapInArrow(_measure, schema)
+    counts = ", ".join(f"{name} long" for name in (*STATISTICS, "n_spoken"))
+    texts = docs.select("doc_id", "lang", "text")
+    return texts.mapInArrow(_measure, f"doc_id long, lang string, {counts}")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
