@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.lookup import Lookup
 from landfall.operators.skew import HeavyKeys
 from landfall.sources.scratch import materialize
 
@@ -112,14 +113,13 @@ def top_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
             {"winners": F.count("*").over(window), "lowest": F.min("value").over(window)}
         )
 
-    def by_broadcast(part: DataFrame) -> DataFrame:
-        ties = part.groupBy(F.struct(*group).alias("tied"), F.col("count").alias("best")).agg(
+    def by_lookup(part: DataFrame) -> DataFrame:
+        ties = part.groupBy(*group, F.col("count").alias("best")).agg(
             F.count("*").alias("winners"), F.min("value").alias("lowest")
         )
-        best = ties.groupBy("tied").agg(F.max(F.struct("best", "winners", "lowest")).alias("top"))
-        # One row per heavy group, and `HeavyKeys` bounds their number.
-        joined = part.join(F.broadcast(best), F.struct(*group) == F.col("tied"))
+        best = ties.groupBy(*group).agg(F.max(F.struct("best", "winners", "lowest")).alias("top"))
+        joined = Lookup.build(best, group).join(part, "inner")
         return joined.where("count = top.best").select(*part.columns, "top.winners", "top.lowest")
 
-    winners = HeavyKeys.find(counts, group).split(counts, light=in_windows, heavy=by_broadcast)
+    winners = HeavyKeys.find(counts, group).split(counts, light=in_windows, heavy=by_lookup)
     return winners.withColumn("chosen", F.expr("value = lowest")).drop("lowest")

@@ -1,7 +1,7 @@
 """Joining per-key values onto a large table whose keys may be badly skewed."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,6 +21,8 @@ from landfall.operators.skew import HeavyKeys
 from landfall.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 48
+# The most tasks that the rows of a heavy key are spread over when its values are too large to send.
+_MAX_SALTS = 256
 
 
 def _value_bytes(value: str, data_type: DataType) -> str:
@@ -31,7 +33,10 @@ def _value_bytes(value: str, data_type: DataType) -> str:
             return " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)
         case ArrayType(elementType=NumericType()):
             return f"24 + 8 * coalesce(array_size({value}), 0)"
-        case ArrayType() | MapType():
+        case ArrayType(elementType=element):
+            each = f"(total, x) -> total + {_value_bytes('x', element)}"
+            return f"24 + coalesce(aggregate({value}, 0L, {each}), 0)"
+        case MapType():
             raise TypeError(f"cannot tell the size of {value} of type {data_type.simpleString()}")
         case _:
             return "8"
@@ -50,11 +55,12 @@ def _measures(table: DataFrame, keys: Sequence[str]) -> list[Column]:
 class Lookup:
     """A stored table with one row, or a fixed few, per key, and its measured size in memory.
 
-    A small table is broadcast. Of a large one only the rows of heavy keys are, which are bounded
-    in number, and the remaining keys meet in an even shuffle. Null matches null, as in `groupBy`.
+    A small table is broadcast. With a large one, ordinary keys meet in an even shuffle. The rows
+    of heavy keys are measured too: they are broadcast if small, and joined with a salt if not.
+    Null matches null, as in `groupBy`.
 
-    `demand` may name a column that tells how many rows ask for each key. Without one, a large
-    lookup counts the keys of the rows it is joined to.
+    `demand` may name a column of the table, or of `askers`, that tells how many rows ask for each
+    key. Without one, a large lookup counts the keys of the rows it is joined to.
     """
 
     table: DataFrame
@@ -62,6 +68,7 @@ class Lookup:
     size_bytes: int
     has_null_key: bool
     demand: str | None = None
+    askers: DataFrame | None = None
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], demand: str | None = None) -> Self:
@@ -76,6 +83,10 @@ class Lookup:
         measured = stored.agg(*_measures(stored, keys)).first()
         return cls(stored, tuple(keys), demand=demand, **measured.asDict())
 
+    def asked_by(self, counts: DataFrame, demand: str) -> Self:
+        """This lookup, told by a table of `counts` which keys will be asked for how often."""
+        return replace(self, askers=counts, demand=demand)
+
     @property
     def is_small(self) -> bool:
         """Whether the whole table may be broadcast."""
@@ -95,11 +106,19 @@ class Lookup:
         def attach(part: DataFrame, table: DataFrame) -> DataFrame:
             return part.join(table.selectExpr(*taken), on, how).drop(*hidden.values())
 
+        def attach_heavy(part: DataFrame) -> DataFrame:
+            table = self.table.where(keys.holds())
+            if self.over(table, self.keys).is_small:
+                return attach(part, F.broadcast(table))
+            partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            salts = min(partitions, _MAX_SALTS)
+            copies = table.selectExpr(*taken, f"explode(sequence(0, {salts - 1})) AS _copy")
+            salted = part.withColumn("_lookup_salt", F.spark_partition_id() % salts)
+            joined = salted.join(copies.hint("merge"), on & F.expr("_lookup_salt = _copy"), how)
+            return joined.drop("_lookup_salt", "_copy", *hidden.values())
+
         if self.is_small:
             return attach(rows, F.broadcast(self.table))
-        keys = HeavyKeys.find(self.table if self.demand else rows, self.keys, self.demand)
-        return keys.split(
-            rows,
-            light=lambda part: attach(part, self.table.hint("merge")),
-            heavy=lambda part: attach(part, F.broadcast(self.table.where(keys.holds()))),
-        )
+        counts = self.table if self.askers is None else self.askers
+        keys = HeavyKeys.find(counts if self.demand else rows, self.keys, self.demand)
+        return keys.split(rows, lambda part: attach(part, self.table.hint("merge")), attach_heavy)
