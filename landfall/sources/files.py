@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing `path` is a folder."""
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).isDirectory()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, or None."""
     system, target = _resolve(spark, pattern)
@@ -26,6 +32,20 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder. The new path must be free."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{new_path} was written by another run")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     system, target = _resolve(spark, path)
@@ -37,16 +57,24 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
-    system, target = _resolve(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    """Create a JSON file that appears whole or not at all. An existing file is an error.
+
+    Two writers at the same instant are told apart only where a rename is atomic, as on HDFS.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, target = _resolve(spark, draft)
+    stream = system.create(target, False)
     try:
         stream.write(json.dumps(document, indent=1).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{path} was written by another run")
+    move(spark, draft, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder unless it is there. False if that is not possible."""
+    system, folder = _resolve(spark, path)
+    return system.mkdirs(folder)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

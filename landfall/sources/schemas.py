@@ -35,6 +35,15 @@ SESSIONS = StructType(
     ]
 )
 
+DELIVERED_SESSIONS = StructType(
+    [
+        StructField("row_id", LongType(), nullable=False),
+        StructField("arrival_no", LongType(), nullable=False),
+        StructField("delivery", StringType(), nullable=False),
+        *SESSIONS,
+    ]
+)
+
 TEST_USERS = StructType(
     [
         StructField("id", StringType(), nullable=False),
@@ -74,6 +83,7 @@ WEIGHTS = StructType(
 TABLES = {
     "sessions": SESSIONS,
     "late_sessions": SESSIONS,
+    "session_deliveries": DELIVERED_SESSIONS,
     "train_users": TRAIN_USERS,
     "test_users": TEST_USERS,
     "session_lines": EXPORT_LINES,

@@ -5,7 +5,6 @@ tells the planner its true size.
 """
 
 import functools
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +15,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder, or else its warehouse. The session is left as it is.
+
+    A cluster is refused if that would be a folder which each machine has for itself.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not warehouse.startswith("file:"):
+        return warehouse
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
-    return context.getCheckpointDir()
+    # The default warehouse lies in the working directory, which may be read-only.
+    if files.make_folder(spark, warehouse):
+        return warehouse
+    return context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 @functools.lru_cache(maxsize=16)

@@ -5,9 +5,13 @@
 
 Data always goes to a new folder and the commit file is published last. A job that stops halfway
 therefore leaves the earlier output whole, and nothing is overwritten or deleted.
+
+CSV is for readers that know nothing of commit files, so it lies at `<location>/<name>`. The commit
+moves the new folder there, and the earlier one to `<location>/_earlier`.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -20,6 +24,9 @@ from landfall.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+# The file by which a store knows a CSV folder as its own.
+_MARK = "_landfall.json"
+
 
 class Store:
     """The tables at one location as of its last commit, for one writer at a time.
@@ -32,12 +39,15 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or scratch_path(spark)).rstrip("/")
+        if re.search(r"[][*?{}\\]", self.location):
+            raise ValueError(f"Spark would read {self.location} as a pattern; choose a plain path")
         latest = files.last_match(spark, f"{self.location}/_commits/*.json")
         commit = files.read_json(spark, latest) if latest else {}
         self.version: int = commit.get("version", 0)
         self.facts: dict[str, Any] = commit.get("facts", {})
         self._folders: dict[str, list[str]] = commit.get("folders", {})
         self._schemas: dict[str, dict] = commit.get("schemas", {})
+        self._drafts: dict[str, str] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._folders
@@ -53,17 +63,19 @@ class Store:
         paths = self.paths(name)
         return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(*paths)
 
-    def write(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **options: Any
+    ) -> DataFrame:
         """Make `rows` the content of a Parquet table, and return that table."""
         folder = self._new_folder(name)
-        rows.write.options(**options).parquet(f"{self.location}/{folder}")
+        rows.write.options(**options).parquet(f"{self.location}/{folder}", None, partition_by)
         self._folders[name] = [folder]
         self._schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without touching its files, and return the added part."""
-        earlier = self._folders.get(name, [])
+    def append(self, name: str, rows: DataFrame, keep: int | None = None) -> DataFrame:
+        """Add `rows` to a table, or to its first `keep` parts, and return the added part."""
+        earlier = self._folders.get(name, [])[:keep]
         added = self.write(name, rows)
         self._folders[name] = earlier + self._folders[name]
         return added
@@ -89,14 +101,22 @@ class Store:
             self._schemas[name] = StructType([rows.schema[c] for c in columns]).jsonValue()
 
     def write_csv(self, name: str, rows: DataFrame, **options: Any) -> str:
-        """Make `rows` the content of a folder of CSV files, and return its path."""
-        folder = self._new_folder(name)
-        rows.write.options(**options).csv(f"{self.location}/{folder}")
-        self._folders[name] = [folder]
-        return self.paths(name)[0]
+        """Write `rows` as CSV files, and return the folder where the commit will put them."""
+        path, draft = f"{self.location}/{name}", f"{self.location}/_drafts/{self._new_folder(name)}"
+        if files.exists(self.spark, path) and not files.exists(self.spark, f"{path}/{_MARK}"):
+            raise FileExistsError(f"{path} was not written by this store, and is left alone")
+        rows.write.options(**options).csv(draft)
+        files.publish_json(self.spark, f"{draft}/{_MARK}", {"version": self.version + 1})
+        self._folders[name], self._drafts[name] = [name], draft
+        return path
 
     def commit(self) -> None:
-        """Publish everything written so far, all at once."""
+        """Publish everything written so far."""
+        while self._drafts:
+            name, draft = self._drafts.popitem()
+            if files.exists(self.spark, path := f"{self.location}/{name}"):
+                files.move(self.spark, path, f"{self.location}/_earlier/{self._new_folder(name)}")
+            files.move(self.spark, draft, path)
         version = self.version + 1
         commit = {
             "version": version,

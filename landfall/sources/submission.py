@@ -15,8 +15,9 @@ _DIALECT = {
 
 
 def write_submission(choices: DataFrame, store: Store) -> str:
-    """Write each `id` with its `countries`, an array sorted best first. Returns the folder.
+    """Write each `id` with its `countries`, an array sorted best first.
 
+    Returns the folder, which has the same path in every run and is replaced when `store` commits.
     A user's lines come out of one row, so they stay together and in order with no shuffle or
     sort, provided the writer never starts a new file between them.
     """

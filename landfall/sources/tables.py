@@ -1,5 +1,6 @@
 """Readers for the input tables."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from landfall.functions.scalars import nan_to_null
 from landfall.sources import files
 from landfall.sources.schemas import TABLES, require_columns
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -61,10 +64,12 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     else:
         table = spark.read.parquet(path)
     require_columns(table.schema, schema, path)
+    if ignored := [name for name in table.columns if name not in schema.names]:
+        log.warning("%s: the undeclared columns %s are not read", path, ", ".join(ignored))
     return table.select(*schema.names)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
+def fingerprint(spark: SparkSession, path: str | list[str]) -> str:
     """A value that changes when a file under `path` does. No file content is read."""
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     stamp = F.xxhash64("path", "length", "modificationTime")

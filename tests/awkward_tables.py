@@ -53,6 +53,15 @@ def _events(rng: random.Random, users: list[str], count: int, actions: list[str]
     return events
 
 
+def _deliveries(rng: random.Random, users: list[str]) -> list[tuple]:
+    arrivals = [(1, "web"), (2, "web"), (3, "it's"), (3, "Web"), (4, "web")]
+    actions = ["show", "ping", None, "brand_new"]
+    rows = [
+        (*arrival, *event) for arrival in arrivals for event in _events(rng, users, 60, actions)
+    ]
+    return [(row_id, *row) for row_id, row in enumerate(reversed(rows))]
+
+
 def _user(rng: random.Random, user_id: str) -> tuple:
     near_holidays = [date(2021, 12, 29), date(2020, 6, 17), date(2021, 6, 16), date(1985, 1, 19)]
     created = rng.choice(near_holidays) + timedelta(rng.randrange(6))
@@ -144,4 +153,5 @@ def write_awkward_tables(folder: Path) -> str:
             for to_unit in range(70)
             if rng.random() < 0.7
         ],
+        session_deliveries=_deliveries(rng, train_ids[110:130]),
     )

@@ -1,5 +1,4 @@
 import csv
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans.destinations import write_baseline_submission
 from landfall.plans.validation import validate_inputs
+from landfall.sources.folding import append_and_fold
 from landfall.sources.schemas import SESSIONS, TEST_USERS, SchemaMismatch
 from landfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from landfall.sources.store import Store
@@ -57,10 +57,38 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark, configure, tmp_path):
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_the_warehouse_serves_if_it_is_shared(spark, tmp_path):
+    def folder_of(master: str, warehouse: str) -> str:
+        java = {name: getattr(spark.sparkContext, name) for name in ("_jvm", "_jsc")}
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, **java)
+        settings = {"spark.sql.warehouse.dir": warehouse}
+        return shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+    assert folder_of("yarn", "hdfs:///warehouse") == "hdfs:///warehouse"
+    assert folder_of("local[2]", f"file:{tmp_path}") == f"file:{tmp_path}"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        folder_of("yarn", f"file:{tmp_path}")
+
+
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, f"{tmp_path}/run[1]")
+
+
+def test_folding_keeps_parts_few_and_leaves_the_history_alone(spark):
+    store = Store(spark)
+    store.write("numbers", spark.range(100_000))
+    (history,) = store.paths("numbers")
+    for _ in range(9):
+        append_and_fold(store, "numbers", spark.range(-1, 0, 1, 1), lambda rows: rows.distinct())
+    assert store.paths("numbers")[0] == history and len(store.paths("numbers")) == 4
+    assert store.read("numbers").distinct().count() == 100_001
+
+
+def test_a_foreign_folder_is_not_replaced_by_a_submission(spark, awkward, tmp_path):
+    (tmp_path / "submission").mkdir()
+    with pytest.raises(FileExistsError, match="left alone"):
+        write_baseline_submission(spark, awkward, str(tmp_path))
 
 
 def test_wrong_and_missing_columns_are_refused(spark, awkward, tmp_path):
@@ -85,7 +113,8 @@ def test_submission_keeps_any_text_and_each_users_order(spark, configure):
     configure("spark.sql.files.maxRecordsPerFile", 3)
     texts = [*ODD_TEXTS, "two\nlines", "cr\rlf\r\n", "\t", '""', "id", "country"]
     choices = small_table(spark, [(t, texts) for t in texts], "id string, countries array<string>")
-    path = write_submission(choices, Store(spark))
+    path = write_submission(choices, store := Store(spark))
+    store.commit()
     expected = [(user, rank, text) for user in texts for rank, text in enumerate(texts, 1)]
     assert tuples(read_submission(spark, path)) == sorted(expected)
 
@@ -94,9 +123,8 @@ def test_a_second_submission_replaces_the_first(spark, awkward, sample, tmp_path
     write_baseline_submission(spark, sample, str(tmp_path))
     second = write_baseline_submission(spark, awkward, str(tmp_path))
 
-    (folder,) = Store(spark, str(tmp_path)).paths("submission")
     lines = []
-    for file in Path(folder).glob("*.csv"):
+    for file in tmp_path.glob("submission/**/*.csv"):
         header, *body = csv.reader(file.read_text().splitlines())
         assert header == ["id", "country"]
         lines += [(user, n % 5 + 1, country) for n, (user, country) in enumerate(body)]
