@@ -1,28 +1,16 @@
 """Size limits that decide how work is spread. They never change a result."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 
 BROADCAST_BYTES_SETTING = "spark.landfall.broadcastBytes"
 KEY_ROWS_SETTING = "spark.landfall.keyRows"
 
 
-class TooManyValues(ValueError):
-    """A vocabulary that has to fit in memory, such as a model's labels, is too large."""
-
-
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest in-memory size of a table that is sent whole to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
 
 
 def key_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task takes on; a larger key is split."""
+    """The number of rows above which a key is heavy. The 20,000 heaviest keys are split."""
     return int(spark.conf.get(KEY_ROWS_SETTING, "100000"))
-
-
-def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
-    """Collect all of `rows`, or fail rather than fetch more than `bound` of them."""
-    found = rows.take(bound + 1)
-    if len(found) > bound:
-        raise TooManyValues(f"more than {bound} {what}")
-    return found

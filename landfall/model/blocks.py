@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from landfall.model.scoring import feature_matrix, in_blocks
+from landfall.model.inputs import Inputs
+from landfall.model.scoring import in_blocks
 from landfall.operators.sampling import FIT
 
-# The most inputs, counted with their zeros, that one task goes through in an epoch.
-TASK_CELLS = 2**27
+# The most rows that one task goes through in an epoch.
+MAX_TASK_ROWS = 2**19
 # With fewer rows than this, starting a task costs more than its arithmetic.
 MIN_TASK_ROWS = 5000
-# The most sums that are added up in one place.
+# The most sums that are added up in one place, and the most numbers in them.
 FAN_IN = 128
+FAN_IN_NUMBERS = 2**24
 
-_BLOCK_SCHEMA = "subset string, cells binary, numbers binary, labels binary, weights binary"
+_BLOCK_SCHEMA = "subset string, numbers binary, indicators binary, labels binary, weights binary"
 _SUM_SCHEMA = StructType([StructField("part", LongType()), StructField("total", BinaryType())])
 
 
@@ -35,37 +37,36 @@ class Block(NamedTuple):
     """Some examples of one subset."""
 
     subset: str
-    inputs: np.ndarray
+    inputs: Inputs
     labels: np.ndarray
     weights: np.ndarray
 
 
-def task_count(spark: SparkSession, rows: int, width: int) -> int:
+def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks share an epoch: one per core if each has enough to do, more if too much."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return max(2, worthwhile, math.ceil(rows * width / TASK_CELLS))
+    return max(2, worthwhile, math.ceil(rows / MAX_TASK_ROWS))
 
 
-def _pack(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    # Most inputs are indicators that are not set, so only the cells that are not 0 are kept.
-    numbers = feature_matrix(rows["features"], width).ravel()
-    cells = np.flatnonzero(numbers).astype(np.int32)
+def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+    numbers, indicators = Inputs.of(rows["features"])
     return pa.record_batch(
         {
             "subset": rows["subset"][:1],
-            "cells": [cells.tobytes()],
-            "numbers": [numbers[cells].tobytes()],
+            "numbers": [numbers.tobytes()],
+            "indicators": [indicators.tobytes()],
             "labels": [rows["label_index"].to_numpy().astype(np.int32).tobytes()],
             "weights": [rows["weight"].to_numpy().astype(np.float64).tobytes()],
         }
     )
 
 
-def _unpack(packed: dict, width: int) -> Block:
+def _unpack(packed: dict) -> Block:
     labels = np.frombuffer(packed["labels"], np.int32)
-    numbers = np.zeros(len(labels) * width)
-    numbers[np.frombuffer(packed["cells"], np.int32)] = np.frombuffer(packed["numbers"])
-    inputs = numbers.reshape(len(labels), width)
+    inputs = Inputs(
+        np.frombuffer(packed["numbers"]).reshape(len(labels), -1),
+        np.frombuffer(packed["indicators"], np.int32).reshape(len(labels), -1),
+    )
     return Block(packed["subset"], inputs, labels, np.frombuffer(packed["weights"]))
 
 
@@ -86,17 +87,20 @@ class ExampleBlocks:
     their content.
     """
 
-    def __init__(self, examples: DataFrame, width: int, fan_in: int = FAN_IN):
-        content = "bit_xor(xxhash64(id, subset, features, label_index, weight))"
-        count, self.digest = examples.selectExpr("count(*)", content).first()
-        self.width, self.fan_in = width, fan_in
-        self.tasks = task_count(examples.sparkSession, count, width)
+    def __init__(self, examples: DataFrame, fan_in: int = FAN_IN):
+        count, self.digest, self.fit_labels = examples.selectExpr(
+            "count(*)",
+            "bit_xor(xxhash64(id, subset, features, label_index, weight))",
+            f"collect_set(if(subset = '{FIT}', label_index, NULL))",
+        ).first()
+        self.fan_in = fan_in
+        self.tasks = task_count(examples.sparkSession, count)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for subset in batch["subset"].unique():
                     rows = batch.filter(pc.equal(batch["subset"], subset))
-                    yield from (_pack(block, width) for block in in_blocks(rows, width))
+                    yield from map(_pack, in_blocks(rows))
 
         self._blocks = (
             examples.repartition(self.tasks, "id")
@@ -114,24 +118,24 @@ class ExampleBlocks:
         self._blocks.unpersist()
 
     def total(
-        self, measure: Callable[[Block], np.ndarray], size: int, fit_only: bool = False
+        self, add: Callable[[Block, np.ndarray], None], size: int, fit_only: bool = False
     ) -> np.ndarray:
-        """The sum of `measure`, a vector of `size` numbers, over all blocks or the fit ones."""
-        width = self.width
+        """What `add` puts into a vector of `size` zeros, given all blocks or the fit ones."""
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
             for batch in batches:
                 for packed in batch.to_pylist():
-                    total += measure(_unpack(packed, width))
+                    add(_unpack(packed), total)
             part = TaskContext.get().partitionId()
             yield pa.record_batch({"part": [part], "total": [total.tobytes()]})
 
         blocks = self._fit_blocks if fit_only else self._blocks
         sums, parts = blocks.mapInArrow(add_blocks, _SUM_SCHEMA), self.tasks
-        while parts > self.fan_in:
-            group = F.expr(f"part div {self.fan_in} AS parent")
+        fan_in = max(2, min(self.fan_in, FAN_IN_NUMBERS // size))
+        while parts > fan_in:
+            group = F.expr(f"part div {fan_in} AS parent")
             sums = sums.groupBy(group).applyInArrow(_add_group, _SUM_SCHEMA)
-            parts = math.ceil(parts / self.fan_in)
+            parts = math.ceil(parts / fan_in)
         found = sums.collect()
         return _add_in_order(found) if found else np.zeros(size)

@@ -4,7 +4,6 @@ import hashlib
 import logging
 
 from landfall.model.blocks import ExampleBlocks
-from landfall.model.network import Network
 from landfall.model.training import Learner, Measurement, train
 from landfall.model.weights import read_network, weights_table
 from landfall.sources.store import Store
@@ -12,6 +11,7 @@ from landfall.sources.store import Store
 log = logging.getLogger(__name__)
 
 CHECKPOINT_EVERY = 100
+_COUNTERS = ("updates", "seed", "restarts", "epochs_adrift")
 
 
 def _save(store: Store, learner: Learner, origin: str) -> None:
@@ -22,7 +22,8 @@ def _save(store: Store, learner: Learner, origin: str) -> None:
         gradient_square=learner.gradient_square,
     )
     store.write("state", state)
-    store.facts = {"origin": origin, "updates": learner.updates, "history": list(learner.history)}
+    store.facts = {name: getattr(learner, name) for name in _COUNTERS}
+    store.facts.update(origin=origin, history=list(learner.history))
     store.commit()
 
 
@@ -32,35 +33,28 @@ def _load(store: Store, sizes: tuple[int, ...]) -> Learner:
         read_network(state, sizes),
         read_network(state, sizes, "gradient_mean").parameters,
         read_network(state, sizes, "gradient_square").parameters,
-        updates=store.facts["updates"],
         history=[Measurement(*found) for found in store.facts["history"]],
+        **{name: store.facts[name] for name in _COUNTERS},
     )
 
 
 def train_with_checkpoints(
-    blocks: ExampleBlocks,
-    start: Network,
-    epochs: int,
-    store: Store,
-    every: int = CHECKPOINT_EVERY,
-    strict: bool = False,
+    blocks: ExampleBlocks, start: Learner, epochs: int, store: Store, every: int = CHECKPOINT_EVERY
 ) -> Learner:
     """Train from `start` for `epochs` updates in all, saving the state after each `every`.
 
     The last complete checkpoint in `store` is taken up if it is on the way to the same result:
-    made from the same start, examples and kind of gradient, and not beyond `epochs`.
+    made from the same start and examples, and not beyond `epochs`.
     """
-    weights = hashlib.sha256(start.parameters).hexdigest()
-    origin = f"{blocks.digest}:{start.sizes}:{weights}:{strict}"
+    sizes, weights = start.network.sizes, hashlib.sha256(start.network.parameters).hexdigest()
+    origin, learner = f"{blocks.digest}:{sizes}:{weights}:{start.seed}", start
     if store.facts.get("origin") == origin and store.facts["updates"] <= epochs:
-        learner = _load(store, start.sizes)
+        learner = _load(store, sizes)
         log.info("training resumes after update %d", learner.updates)
-    else:
-        learner = Learner.start(start)
 
     def save_if_due() -> None:
-        if learner.updates % every == 0:
+        if learner.updates and learner.updates % every == 0:
             _save(store, learner, origin)
 
-    train(blocks, [learner], epochs, after_epoch=save_if_due, strict=strict)
+    train(blocks, [learner], epochs, after_epoch=save_if_due)
     return learner

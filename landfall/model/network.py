@@ -1,12 +1,13 @@
 """The arithmetic that a task applies to one block of rows: sigmoid layers, then softmax."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 
+from landfall.model.inputs import Inputs
 from landfall.presets import PROBABILITY_FLOOR, TOP_K
 
 
@@ -54,47 +55,50 @@ class Network:
             target[:] = source
         return wide
 
-    def _activations(self, inputs: np.ndarray) -> list[np.ndarray]:
-        *hidden, last = self.layers()
-        values = [inputs]
+    def _activations(self, inputs: Inputs, product: Callable = np.matmul) -> list[np.ndarray]:
+        first, *later = self.layers()
+        sums = product(inputs.numbers, first[1 : 1 + inputs.numbers.shape[1]]) + first[0]
+        inputs.add_indicator_weights(first[1:], sums)
+        values = []
         with np.errstate(over="ignore"):
-            for layer in hidden:
-                values.append(1 / (1 + np.exp(-(values[-1] @ layer[1:] + layer[0]))))
-        logits = values[-1] @ last[1:] + last[0]
-        odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+            for layer in later:
+                values.append(1 / (1 + np.exp(-sums)))
+                sums = product(values[-1], layer[1:]) + layer[0]
+        odds = np.exp(sums - sums.max(axis=-1, keepdims=True))
         return [*values, odds / odds.sum(axis=-1, keepdims=True)]
 
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+    def probabilities(self, inputs: Inputs) -> np.ndarray:
         """The probability of each label for each row.
 
         Each row is multiplied as a matrix of its own. In one large product the last digits would
         depend on a row's place in the block, and equal users could be ranked differently.
         """
-        return self._activations(inputs[:, np.newaxis, :])[-1][:, 0, :]
+        return self._activations(inputs, lambda rows, layer: (rows[:, None] @ layer)[:, 0])[-1]
 
-    def gradient(
-        self, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, strict: bool = False
+    def add_gradient(
+        self, inputs: Inputs, labels: np.ndarray, weights: np.ndarray, total: np.ndarray
     ) -> np.ndarray:
-        """The gradient of the rows' summed, weighted cross-entropy, laid out like `parameters`.
+        """Add the gradient of the rows' summed loss to `total`, which is laid out like the weights.
 
-        The loss is flat below the probability floor, so in its `strict` gradient rows down there
-        have no pull, and a label that falls there whole is lost for good. That often happens to
-        wide networks, so by default such rows pull as if there were no floor.
+        The loss is flat below the probability floor, so rows down there have no pull. Returns the
+        number of rows of each label that do.
         """
         *values, error = self._activations(inputs)
         own = np.arange(len(labels)), labels
-        pull = np.where(error[own] >= PROBABILITY_FLOOR, weights, 0.0) if strict else weights
+        pulling = error[own] >= PROBABILITY_FLOOR
         error[own] -= 1
-        error *= pull[:, np.newaxis]
-
-        parts = []
-        for layer, value in zip(reversed(self.layers()), reversed(values)):
-            parts[:0] = [error.sum(axis=0), (value.T @ error).ravel()]
-            if value is not inputs:
-                error = (error @ layer[1:].T) * value * (1 - value)
-        return np.concatenate(parts)
-
-    def tally(self, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        error *= (weights * pulling)[:, np.newaxis]
+
+        first, *later = type(self)(self.sizes, total).layers()
+        for layer, slopes, value in zip(*map(reversed, (self.layers(), later, values))):
+            slopes[0] += error.sum(axis=0)
+            slopes[1:] += value.T @ error
+            error = (error @ layer[1:].T) * value * (1 - value)
+        first[0] += error.sum(axis=0)
+        inputs.add_weight_gradient(error, first[1:])
+        return np.bincount(labels[pulling], minlength=self.sizes[-1])
+
+    def tally(self, inputs: Inputs, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Four sums over the rows: their number, top-1 hits, top-k hits and weighted loss."""
         probabilities = self._activations(inputs)[-1]
         own = probabilities[np.arange(len(labels)), labels]

@@ -7,40 +7,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from landfall.model.inputs import Inputs
 from landfall.model.network import Network
 
-# Rows are made dense a block at a time, in a matrix of about 1 MB.
-BLOCK_CELLS = 2**17
+# The activations of this many rows stay in the processor's cache.
+BLOCK_ROWS = 512
 
 
-def in_blocks(rows: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into blocks whose dense matrices are small, however wide the vectors."""
-    size = max(1, BLOCK_CELLS // width)
-    return (rows.slice(start, size) for start in range(0, len(rows), size))
-
-
-def feature_matrix(vectors: pa.StructArray, width: int) -> np.ndarray:
-    """An Arrow column of encoded vectors as a dense matrix. A null or NaN is refused."""
-    numbers, indicators = vectors.flatten()
-    leading = numbers.flatten().to_numpy(zero_copy_only=False)
-    if numbers.null_count or not np.isfinite(leading).all():
-        raise ValueError("a model input is null, NaN or infinite")
-    leading = leading.reshape(len(vectors), -1)
-    matrix = np.zeros((len(vectors), width))
-    matrix[:, : leading.shape[1]] = leading
-    rows = np.repeat(np.arange(len(vectors)), indicators.value_lengths())
-    matrix[rows, indicators.flatten()] = 1
-    return matrix
+def in_blocks(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into the blocks that go through a network together."""
+    return (rows.slice(start, BLOCK_ROWS) for start in range(0, len(rows), BLOCK_ROWS))
 
 
 def with_probabilities(vectors: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the network's `probabilities` for each row's `features`."""
-    keep, width = list(keep), network.sizes[0]
+    keep = list(keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in in_blocks(batch, width):
-                found = network.probabilities(feature_matrix(rows["features"], width))
+            for rows in in_blocks(batch):
+                found = network.probabilities(Inputs.of(rows["features"]))
                 starts = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
                 column = pa.ListArray.from_arrays(starts, found.ravel())
                 yield rows.select(keep).append_column("probabilities", column)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.literals import doubles_sql
-from landfall.limits import collect_bounded
-from landfall.operators.labels import MAX_LABELS, LabelSet
+from landfall.operators.labels import LabelSet
 from landfall.operators.lookup import Lookup
 from landfall.operators.sampling import FIT
 from landfall.sources.scratch import materialize
@@ -36,7 +35,7 @@ class SegmentPrior:
         totals = cohorts.groupBy(label).agg(
             F.sum("users"), F.expr(f"sum(if(subset = '{FIT}', users, 0))")
         )
-        found = sorted(collect_bounded(totals, MAX_LABELS, "labels"))
+        found = sorted(totals.collect())
         labels = LabelSet.from_counts({name: count for name, count, _ in found})
         fit_users = sum(fit_count for _, _, fit_count in found)
         overall = [fit_count / max(fit_users, 1) for _, _, fit_count in found]

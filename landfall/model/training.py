@@ -2,21 +2,33 @@
 
 MLlib's perceptron takes no row weights and offers no Adam. Here the executors do all the work
 that grows with the data, and only the update of the parameters happens in one place.
+
+The loss is flat below its probability floor. The first steps of a wide network can throw all rows
+of a label down there, where nothing pulls them back. A network from a seed therefore starts again
+from the next seed once a label has had no fit row above the floor for `PATIENCE` epochs running.
 """
 
+import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from landfall.model.blocks import Block, ExampleBlocks
+from landfall.model.inputs import Inputs
 from landfall.model.network import Network
 from landfall.operators.sampling import FIT, HOLDOUT
 from landfall.presets import MEASURE_EVERY, STEP_SIZE
 
+log = logging.getLogger(__name__)
+
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+PATIENCE = 5
+# After this many new starts, training goes on with whatever the last one gives.
+MAX_RESTARTS = 30
 _SUBSETS = (FIT, HOLDOUT)
 
 
@@ -26,10 +38,10 @@ class View(NamedTuple):
     weighted: bool = True
     positions: Sequence[int] | None = None
 
-    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def of(self, block: Block) -> tuple[Inputs, np.ndarray, np.ndarray]:
         """The inputs, labels and weights of a block."""
-        inputs = block.inputs if self.positions is None else block.inputs[:, self.positions]
-        return inputs, block.labels, block.weights if self.weighted else np.ones(len(inputs))
+        inputs = block.inputs if self.positions is None else block.inputs.narrowed(self.positions)
+        return inputs, block.labels, block.weights if self.weighted else np.ones(len(block.labels))
 
 
 class Measurement(NamedTuple):
@@ -52,12 +64,32 @@ class Learner:
     view: View = View()
     updates: int = 0
     history: list[Measurement] = field(default_factory=list)
+    seed: int | None = None
+    restarts: int = 0
+    epochs_adrift: int = 0
 
     @classmethod
-    def start(cls, network: Network, view: View = View()) -> Self:
-        """A learner that has made no update yet."""
+    def start(cls, network: Network, view: View = View(), seed: int | None = None) -> Self:
+        """A learner that has made no update yet. Without a seed it never starts again."""
         zeros = np.zeros_like(network.parameters)
-        return cls(network, zeros, zeros, view)
+        return cls(network, zeros, zeros, view, seed=seed)
+
+    @classmethod
+    def seeded(cls, sizes: Sequence[int], seed: int, view: View = View()) -> Self:
+        """A learner with random start weights."""
+        return cls.start(Network.random(sizes, seed), view, seed)
+
+    def advance(self, gradient: np.ndarray, step_size: float, lost_a_label: bool) -> None:
+        """Take a step, or start again if a label has been lost for too long."""
+        self.epochs_adrift = self.epochs_adrift + 1 if lost_a_label else 0
+        if self.seed is None or self.epochs_adrift < PATIENCE or self.restarts == MAX_RESTARTS:
+            self.update(gradient, step_size)
+            return
+        self.restarts += 1
+        self.network = Network.random(self.network.sizes, self.seed + self.restarts)
+        self.gradient_mean = self.gradient_square = np.zeros_like(gradient)
+        self.updates, self.epochs_adrift, self.history = 0, 0, []
+        log.info("a label was lost; starting again from seed %d", self.seed + self.restarts)
 
     def update(self, gradient: np.ndarray, step_size: float) -> None:
         """Take one step against the gradient."""
@@ -70,31 +102,35 @@ class Learner:
         self.gradient_mean, self.gradient_square = mean, square
 
 
-def _gradients(
-    blocks: ExampleBlocks, learners: Sequence[Learner], strict: bool
-) -> list[np.ndarray]:
+def _train_one_epoch(blocks: ExampleBlocks, learners: Sequence[Learner], step_size: float) -> None:
     pairs = [(learner.network, learner.view) for learner in learners]
-    ends = np.cumsum([network.parameters.size for network, _ in pairs])
+    # Each network has a stretch for its gradient, and one for its pulling rows per label.
+    ends = np.cumsum([(network.parameters.size, network.sizes[-1]) for network, _ in pairs])
+
+    def stretches(total: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return batched(np.split(total, ends[:-1]), 2)
 
-    def gradients(block: Block) -> np.ndarray:
-        return np.concatenate([net.gradient(*view.of(block), strict) for net, view in pairs])
+    def add(block: Block, total: np.ndarray) -> None:
+        for (network, view), (gradient, pulling) in zip(pairs, stretches(total)):
+            pulling += network.add_gradient(*view.of(block), gradient)
 
-    return np.split(blocks.total(gradients, ends[-1], fit_only=True), ends[:-1])
+    sums = stretches(blocks.total(add, ends[-1], fit_only=True))
+    for learner, (gradient, pulling) in zip(learners, sums):
+        learner.advance(gradient, step_size, not pulling[blocks.fit_labels].all())
 
 
-def _record_progress(blocks: ExampleBlocks, learners: Sequence[Learner], epoch: int) -> None:
+def _record_progress(blocks: ExampleBlocks, learners: Sequence[Learner]) -> None:
     pairs = [(learner.network, learner.view) for learner in learners]
     shape = (len(pairs), len(_SUBSETS), 4)
 
-    def tallies(block: Block) -> np.ndarray:
-        found = np.zeros(shape)
-        found[:, _SUBSETS.index(block.subset)] = [net.tally(*view.of(block)) for net, view in pairs]
-        return found.ravel()
+    def add(block: Block, total: np.ndarray) -> None:
+        tallies = [network.tally(*view.of(block)) for network, view in pairs]
+        total.reshape(shape)[:, _SUBSETS.index(block.subset)] += tallies
 
-    totals = blocks.total(tallies, math.prod(shape)).reshape(shape).tolist()
+    totals = blocks.total(add, math.prod(shape)).reshape(shape).tolist()
     for learner, by_subset in zip(learners, totals):
         learner.history += [
-            Measurement(epoch, subset, first / users, in_top / users, loss)
+            Measurement(learner.updates - 1, subset, first / users, in_top / users, loss)
             for subset, (users, first, in_top, loss) in zip(_SUBSETS, by_subset)
             if users
         ]
@@ -107,18 +143,15 @@ def train(
     step_size: float = STEP_SIZE,
     measure_every: int | None = MEASURE_EVERY,
     after_epoch: Callable[[], None] | None = None,
-    strict: bool = False,
 ) -> None:
-    """Bring learners that are equally far along up to `epochs` updates on the fit examples.
+    """Bring learners up to `epochs` updates on the fit examples.
 
-    They share every pass over the data, so comparing networks costs no extra jobs. `strict` is
-    as in `Network.gradient`.
+    They share every pass over the data, so comparing networks costs no extra jobs.
     """
-    (done,) = {learner.updates for learner in learners}
-    for epoch in range(done, epochs):
-        for learner, gradient in zip(learners, _gradients(blocks, learners, strict)):
-            learner.update(gradient, step_size)
-        if measure_every and epoch % measure_every == 0:
-            _record_progress(blocks, learners, epoch)
+    while going := [learner for learner in learners if learner.updates < epochs]:
+        _train_one_epoch(blocks, going, step_size)
+        started = [learner for learner in going if measure_every and learner.updates]
+        if due := [learner for learner in started if (learner.updates - 1) % measure_every == 0]:
+            _record_progress(blocks, due)
         if after_epoch:
             after_epoch()

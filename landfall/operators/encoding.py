@@ -1,27 +1,30 @@
 """Turning readable columns into model input."""
 
-import contextlib
 import hashlib
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from landfall.concurrency import side_by_side
-from landfall.functions.literals import texts_sql
-from landfall.limits import TooManyValues, collect_bounded
+from landfall.functions.literals import among_sql, texts_sql
 from landfall.operators.frequencies import long_form, value_counts
 from landfall.operators.lookup import Lookup
 from landfall.operators.ranking import with_rank
 from landfall.operators.scaling import Bounds, column_bounds, scaled_sql
+from landfall.sources.scratch import materialize
+from landfall.sources.store import Store
 from landfall.sources.tables import small_table
 
-# Every level takes a place in a dense vector and a row of weights in the network.
-MAX_LEVELS = 20_000
+# A column's levels are written into the plan if they are this few and short, and joined otherwise.
+INLINE_LEVELS = 64
+INLINE_BYTES = 2**14
 _POSITIONS_SCHEMA = (
     "position int, feature string, level string, role string, minimum double, maximum double"
 )
@@ -59,65 +62,94 @@ def assign_roles(
     return roles
 
 
+def _spans(first: int, level_counts: dict[str, int]) -> dict[str, range]:
+    starts = accumulate(level_counts.values(), initial=first)
+    return {
+        c: range(start, start + count) for (c, count), start in zip(level_counts.items(), starts)
+    }
+
+
 @dataclass(frozen=True)
 class FeatureLayout:
     """What each position of a feature vector means.
 
     Scaled numbers come first, by column name, then one indicator per level, by column and level.
+    `positions` is a distributed table of them all, so there may be as many levels as rows. Only
+    the short vocabularies are also held in memory, as `inline`.
     """
 
+    positions: DataFrame
     bounds: dict[str, Bounds]
-    levels: dict[str, list[str]]
+    level_counts: dict[str, int]
+    inline: dict[str, list[str]]
+    digest: str
 
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles) -> Self:
-        """Learn the bounds and the levels that `rows` hold."""
-        what = "levels for a model's input; give the long-tailed columns a rule for rare values"
-        bounds, found = side_by_side(
-            rows.sparkSession,
+        """Learn the bounds and every level that `rows` hold."""
+        spark = rows.sparkSession
+        bounds, levels = side_by_side(
+            spark,
             lambda: column_bounds(rows, sorted(roles.continuous)),
-            lambda: collect_bounded(value_counts(rows, roles.categorical), MAX_LEVELS, what),
+            lambda: materialize(value_counts(rows, roles.categorical)),
         )
-        levels = {
-            column: sorted(row.value for row in found if row.column_name == column)
-            for column in sorted(roles.categorical)
-        }
-        return cls(bounds, levels)
-
-    @classmethod
-    def from_json(cls, document: dict) -> Self:
-        """Rebuild a layout from `to_json`."""
-        return cls({c: Bounds(*pair) for c, pair in document["bounds"].items()}, document["levels"])
-
-    def to_json(self) -> dict:
-        """The layout as plain JSON values."""
-        return {"bounds": {c: list(pair) for c, pair in self.bounds.items()}, "levels": self.levels}
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row for each position, with its meaning and its bounds."""
-        rows = [
-            (position, column, level, "categorical", None, None)
-            if column in self.levels
-            else (position, column, level, "continuous", *self.bounds[column])
-            for position, (column, level) in enumerate(self.entries)
+        measures = F.count("*"), F.sum(F.octet_length("value")), F.bit_xor(F.xxhash64("value"))
+        sizes = sorted(levels.groupBy("column_name").agg(*measures).collect())
+        level_counts = {column: count for column, count, _, _ in sizes}
+        short = [
+            c for c, count, size, _ in sizes if count <= INLINE_LEVELS and size <= INLINE_BYTES
         ]
-        return small_table(spark, rows, _POSITIONS_SCHEMA)
+        is_short = F.expr(among_sql("column_name", short))
+        found = levels.where(is_short).collect()
+        inline = {c: sorted(row.value for row in found if row.column_name == c) for c in short}
+
+        spans = _spans(len(bounds), level_counts)
+        known = [(n, c, None, "continuous", *bounds[c]) for n, c in enumerate(bounds)]
+        for c, names in inline.items():
+            known += [(n, c, name, "categorical", None, None) for n, name in zip(spans[c], names)]
+        positions = small_table(spark, known, _POSITIONS_SCHEMA)
+        if len(short) < len(sizes):
+            starts = F.map_from_arrays(F.lit(list(spans)), F.lit([s.start for s in spans.values()]))
+            numbered = with_rank(levels.where(~is_short), ["value"], ["column_name"]).select(
+                (starts[F.col("column_name")] + F.col("rank") - 1).cast("int").alias("position"),
+                F.col("column_name").alias("feature"),
+                F.col("value").alias("level"),
+                F.lit("categorical").alias("role"),
+            )
+            positions = materialize(positions.unionByName(numbered, allowMissingColumns=True))
+        digest = hashlib.sha256(json.dumps([bounds, sizes]).encode()).hexdigest()
+        return cls(positions, bounds, level_counts, inline, digest)
 
-    @property
-    def digest(self) -> str:
-        """A name that two layouts share only if they encode alike."""
-        return hashlib.sha256(json.dumps(self.to_json()).encode()).hexdigest()
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        """Open what `save` wrote."""
+        facts = store.facts["layout"]
+        bounds = {column: Bounds(*pair) for column, pair in facts["bounds"].items()}
+        return cls(store.read("layout"), **(facts | {"bounds": bounds}))
+
+    def save(self, store: Store) -> None:
+        """Write the table `layout`, and the facts that go with it."""
+        store.write("layout", self.positions)
+        names = "bounds", "level_counts", "inline", "digest"
+        store.facts["layout"] = {name: getattr(self, name) for name in names}
 
     @property
-    def entries(self) -> list[tuple[str, str | None]]:
-        """The column and level at each position. A continuous column has no level."""
-        indicators = [(column, level) for column, found in self.levels.items() for level in found]
-        return [(column, None) for column in self.bounds] + indicators
+    def spans(self) -> dict[str, range]:
+        """The positions of each column."""
+        return _spans(0, dict.fromkeys(self.bounds, 1) | self.level_counts)
 
     @property
     def width(self) -> int:
         """The length of a vector."""
-        return len(self.entries)
+        return len(self.bounds) + sum(self.level_counts.values())
+
+    @cached_property
+    def _long_vocabularies(self) -> dict[str, Lookup]:
+        def vocabulary(column: str) -> Lookup:
+            levels = self.positions.where(F.col("feature") == column)
+            return Lookup.over(levels.selectExpr("level AS _level", "position"), ["_level"])
+
+        return {c: vocabulary(c) for c in self.level_counts if c not in self.inline}
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and each row's vector, `features`. Nulls and unknown levels give 0.
@@ -126,14 +158,19 @@ class FeatureLayout:
         `indicators` that are set. The column carries the layout's digest, also when it is stored.
         """
         numbers = [f"coalesce({scaled_sql(c, pair)}, 0)" for c, pair in self.bounds.items()]
-        indicators, start = [], len(numbers)
-        for column, found in self.levels.items():
-            if found:
-                positions = f"sequence({start}, {start + len(found) - 1})"
-                indicators.append(
-                    f"map_from_arrays({texts_sql(found)}, {positions})[string(`{column}`)]"
-                )
-                start += len(found)
+        indicators = []
+        for column, span in _spans(len(numbers), self.level_counts).items():
+            text = f"string(`{column}`)"
+            if column in self.inline:
+                names, places = texts_sql(self.inline[column]), f"sequence({span[0]}, {span[-1]})"
+                indicators.append(f"map_from_arrays({names}, {places})[{text}]")
+            else:
+                indicators.append(f"_position_{span.start}")
+                asking = rows.withColumn("_level", F.expr(text))
+                vocabulary = self._long_vocabularies[column]
+                # A large lookup reads its input more than once.
+                asking = asking if vocabulary.is_small else materialize(asking)
+                rows = vocabulary.join(asking, columns={"position": indicators[-1]})
         vector = F.expr(
             f"struct(CAST(array({', '.join(numbers)}) AS array<double>) AS numbers,"
             f" array_compact(CAST(array({', '.join(indicators)}) AS array<int>)) AS indicators)"
@@ -141,12 +178,20 @@ class FeatureLayout:
         return rows.select(*keep, vector.alias("features", metadata={"layout": self.digest}))
 
     def to_dense(self, vectors: DataFrame) -> DataFrame:
-        """Spell `features` out as an array with a number at every position."""
+        """Spell `features` out as an array, by joining the runs of zeros between the ones."""
+        self.require_match(vectors)
+        runs = (
+            f"zip_with(array_prepend(features.indicators, {len(self.bounds) - 1}),"
+            f" array_append(features.indicators, {self.width}),"
+            " (last, next) -> concat(array_repeat(0D, next - last - 1), array(1D)))"
+        )
+        dense = f"slice(concat(features.numbers, flatten({runs})), 1, {self.width})"
+        return vectors.withColumn("features", F.expr(dense))
+
+    def to_sparse(self, vectors: DataFrame) -> DataFrame:
+        """Turn `features` into the `sparse_vector` that other tools read."""
         self.require_match(vectors)
-        first = len(self.bounds)
-        is_set = f"(zero, i) -> if(array_contains(features.indicators, {first} + i), 1D, zero)"
-        indicators = f"transform(array_repeat(0D, {self.width - first}), {is_set})"
-        return vectors.withColumn("features", F.expr(f"concat(features.numbers, {indicators})"))
+        return vectors.withColumn("features", sparse_vector(_nonzero(), self.width))
 
     def require_match(self, vectors: DataFrame) -> None:
         """Fail unless `vectors` were encoded with this very layout."""
@@ -161,25 +206,21 @@ def require_complete(vectors: DataFrame) -> None:
         raise ValueError("a model input is null, NaN or infinite")
 
 
-def nonzero_entries(vectors: DataFrame) -> DataFrame:
-    """Replace each vector with one row of `position` and `value` per entry that is not 0."""
-    numbers = "transform(features.numbers, (x, i) -> struct(i AS position, x AS value))"
-    indicators = "transform(features.indicators, i -> struct(i AS position, 1D AS value))"
-    entries = vectors.selectExpr("*", f"inline(concat({numbers}, {indicators}))")
-    return entries.drop("features").where("value != 0")
+def sparse_vector(entries: Column, width: int) -> Column:
+    """Sorted entries of `position` and `value` with the fields of an MLlib sparse vector."""
+    indices, values = entries["position"].alias("indices"), entries["value"].alias("values")
+    return F.struct(F.lit(width).alias("size"), indices, values)
 
 
-def _numbered_levels(rows: DataFrame, columns: Sequence[str], start: int) -> Lookup:
-    ranked = with_rank(value_counts(rows, columns), ["column_name", "value"])
-    numbered = ranked.withColumn("position", F.expr(f"int({start} + rank - 1)")).drop("rank")
-    return Lookup.build(numbered, ["column_name", "value"], demand="count")
+def _nonzero() -> Column:
+    numbers = "transform(features.numbers, (x, i) -> struct(i AS position, x AS value))"
+    indicators = "transform(features.indicators, i -> struct(i AS position, 1D AS value))"
+    return F.expr(f"concat(filter({numbers}, entry -> entry.value != 0), {indicators})")
 
 
-def _set_positions(
-    rows: DataFrame, columns: Sequence[str], keep: Sequence[str], levels: Lookup
-) -> DataFrame:
-    held = long_form(rows, columns, keep).where("value IS NOT NULL")
-    return levels.join(held, "inner", {"position": "position"})
+def nonzero_entries(vectors: DataFrame) -> DataFrame:
+    """Replace each vector with one row of `position` and `value` per entry that is not 0."""
+    return vectors.select("*", F.inline(_nonzero())).drop("features")
 
 
 def sparse_one_hot(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -187,39 +228,10 @@ def sparse_one_hot(rows: DataFrame, columns: Sequence[str], keep: Sequence[str])
 
     The vocabulary stays a distributed table, so it may be as large as the data.
     """
-    levels = _numbered_levels(rows, columns, start=0)
-    placed = _set_positions(rows, columns, keep, levels).withColumnRenamed("value", "level")
-    return placed.withColumn("width", F.lit(levels.table.count()))
-
-
-class Encoded(NamedTuple):
-    """Vectors, the table of their positions, and their layout unless it is too wide for memory."""
-
-    vectors: DataFrame
-    positions: DataFrame
-    layout: FeatureLayout | None
-
-
-def encode_any_width(rows: DataFrame, roles: Roles, key: Sequence[str]) -> Encoded:
-    """Fit on rows that have a unique `key` and encode them, however many levels they hold.
-
-    Beyond `MAX_LEVELS` the levels stay a distributed table, and a join gives the same vectors.
-    """
-    with contextlib.suppress(TooManyValues):
-        layout = FeatureLayout.fit(rows, roles)
-        return Encoded(layout.encode(rows, key), layout.to_table(rows.sparkSession), layout)
-
-    numbers = FeatureLayout(column_bounds(rows, sorted(roles.continuous)), levels={})
-    levels = _numbered_levels(rows, roles.categorical, start=numbers.width)
-    placed = _set_positions(rows, roles.categorical, key, levels)
-    # A row sets at most one position per column.
-    held = placed.groupBy(*key).agg(F.expr("sort_array(collect_list(position)) AS held"))
-    joined = numbers.encode(rows, key).join(held, list(key), "left")
-    vectors = joined.selectExpr(
-        *key, "struct(features.numbers, coalesce(held, array()) AS indicators) AS features"
-    )
-    indicators = levels.table.selectExpr(
-        "position", "column_name AS feature", "value AS level", "'categorical' AS role"
-    )
-    continuous = numbers.to_table(rows.sparkSession)
-    return Encoded(vectors, continuous.unionByName(indicators, allowMissingColumns=True), None)
+    ranked = with_rank(value_counts(rows, columns), ["column_name", "value"])
+    numbered = ranked.withColumn("position", F.expr("int(rank - 1)")).drop("rank")
+    levels = Lookup.build(numbered, ["column_name", "value"], demand="count")
+    held = long_form(rows, columns, keep).where("value IS NOT NULL")
+    placed = levels.join(held, "inner", {"position": "position"})
+    width = F.lit(levels.table.count())
+    return placed.withColumnRenamed("value", "level").withColumn("width", width)

@@ -8,15 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.literals import doubles_sql, texts_sql
-from landfall.limits import collect_bounded
 
-# Every scored row carries one probability per label.
-MAX_LABELS = 10_000
+
+def label_counts(rows: DataFrame, column: str) -> DataFrame:
+    """A table of each label and its number of `users`. Rows without a label are ignored."""
+    labelled = rows.where(f"`{column}` IS NOT NULL")
+    return labelled.groupBy(column).agg(F.count("*").alias("users"))
 
 
 @dataclass(frozen=True)
 class LabelSet:
-    """Labels in code-point order, which defines their index, with the number of rows of each."""
+    """Labels in code-point order, which defines their index, with the number of rows of each.
+
+    It serves models, whose every scored row has a probability per label, so it is about the size
+    of one such row. Work that needs no such row uses `label_counts` instead.
+    """
 
     names: tuple[str, ...]
     counts: tuple[int, ...]
@@ -24,8 +30,7 @@ class LabelSet:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> Self:
         """Count the labels in a column. Rows without a label are ignored."""
-        counts = rows.where(f"`{column}` IS NOT NULL").groupBy(column).count()
-        return cls.from_counts(dict(collect_bounded(counts, MAX_LABELS, "labels")))
+        return cls.from_counts(dict(label_counts(rows, column).collect()))
 
     @classmethod
     def from_counts(cls, counts: Mapping[str, int]) -> Self:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from landfall import limits
 from landfall.functions.scalars import seeded_draw
-from landfall.operators.labels import LabelSet
+from landfall.operators.labels import label_counts
+from landfall.operators.lookup import Lookup
 from landfall.operators.ranking import with_rank
 
 FIT, HOLDOUT = "fit", "holdout"
@@ -35,15 +36,16 @@ def balance_classes(rows: DataFrame, key: str, label: str, seed: int) -> DataFra
 
     A row that is due 2.3 copies gets two, and a third with chance 0.3. `copy_no` numbers them.
     """
-    labels = LabelSet.fit(rows, label)
-    due = labels.weight_of(label) / max(len(labels), 1)
-    copies = F.floor(due + seeded_draw(key, f"balance {seed}"))
-    drawn = rows.withColumn("_copies", copies).where("_copies > 0")
+    classes = Lookup.build(label_counts(rows, label), [label], demand="users")
+    mean, smallest = classes.table.selectExpr("nvl(avg(users), 0)", "nvl(min(users), 1)").first()
+    copies = F.floor(mean / F.col("_users") + seeded_draw(key, f"balance {seed}"))
+    sized = classes.join(rows, "inner", {"users": "_users"})
+    drawn = sized.withColumn("_copies", copies).where("_copies > 0").drop("_users")
 
     # A row of a tiny class is due very many copies. They are made in runs, on many tasks.
     run = limits.key_rows(rows.sparkSession)
     runs = drawn.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {run}L))"))
-    if max(labels.weights, default=0) > run * len(labels):
+    if mean / smallest > run:
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         runs = runs.repartition(tasks, key, "_first")
     numbers = F.expr(f"explode(sequence(int(_first), int(least(_first + {run - 1}, _copies))))")

@@ -44,17 +44,17 @@ class DestinationModel:
         return cls(
             read_network(store.read("weights"), store.facts["sizes"]),
             LabelSet.from_counts(store.facts["labels"]),
-            FeatureLayout.from_json(store.facts["layout"]),
+            FeatureLayout.load(store),
             FeatureStatistics.from_json(store.facts["statistics"]),
         )
 
     def save(self, store: Store) -> None:
         """Write the model as a table of `weights` and the facts that go with them."""
         store.write("weights", weights_table(store.spark, self.network))
+        self.layout.save(store)
         store.facts.update(
             sizes=self.network.sizes,
             labels=self.labels.to_counts(),
-            layout=self.layout.to_json(),
             statistics=self.statistics.to_json(),
         )
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.scalars import bucket_with_zero
-from landfall.operators.labels import LabelSet
-from landfall.operators.ranking import with_running_totals
+from landfall.operators.labels import LabelSet, label_counts
+from landfall.operators.ranking import with_rank, with_running_totals
 from landfall.operators.sampling import balance_classes, exact_split, stable_split
 from landfall.plans.summary import event_counts
 from landfall.presets import ACTIVITY_EDGES, HOLDOUT_SHARE, SEED, TOP_K
 from landfall.sources.schemas import LABEL
+from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission, write_submission
 from landfall.sources.tables import read_table
@@ -26,12 +27,14 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's index, users and row weight, and the total those weights come to."""
-    users = _labelled(spark, data_dir)
-    weighted = LabelSet.fit(users, LABEL).with_targets(users, LABEL)
-    return weighted.groupBy(LABEL, "label_index").agg(
-        F.expr("count(*) AS users"),
-        F.expr("max(weight) AS weight"),
-        F.expr("sum(weight) AS weighted_total"),
+    counts = materialize(label_counts(_labelled(spark, data_dir), LABEL))
+    weight = counts.agg(F.sum("users")).scalar() / F.col("users")
+    return with_rank(counts, [LABEL]).select(
+        LABEL,
+        F.expr("int(rank - 1) AS label_index"),
+        "users",
+        weight.alias("weight"),
+        (weight * F.col("users")).alias("weighted_total"),
     )
 
 

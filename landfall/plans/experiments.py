@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.blocks import ExampleBlocks
-from landfall.model.network import Network
 from landfall.model.scoring import with_probabilities
 from landfall.model.training import Learner, View, train
 from landfall.operators.evaluation import label_tallies, overall_metrics
@@ -26,7 +26,7 @@ _TARGETS = ("subset", "label_index", "weight")
 
 def train_rivals(inputs: ModelInputs, rivals: Mapping[object, Learner], epochs: int) -> DataFrame:
     """Train all rivals, and return the examples as scored by each, with its name as `variant`."""
-    with ExampleBlocks(inputs.examples, inputs.layout.width) as blocks:
+    with ExampleBlocks(inputs.examples) as blocks:
         train(blocks, list(rivals.values()), epochs, measure_every=None)
 
     def scored(learner: Learner) -> DataFrame:
@@ -51,10 +51,9 @@ def compare_class_weighting(
 ) -> DataFrame:
     """Hits per destination with and without class weights, which trade accuracy for recall."""
     inputs = model_inputs(spark, data_dir)
-    start = Network.random(layer_sizes(inputs), seed)
     rivals = {
-        "weighted": Learner.start(start),
-        "unweighted": Learner.start(start, View(weighted=False)),
+        "weighted": Learner.seeded(layer_sizes(inputs), seed),
+        "unweighted": Learner.seeded(layer_sizes(inputs), seed, View(weighted=False)),
     }
     return _hits_by_label(inputs, rivals, epochs)
 
@@ -65,15 +64,11 @@ def compare_booking_features(
     """Hits per destination with and without the booking date, to size up how much it flatters."""
     inputs = model_inputs(spark, data_dir, leave_out=())
     sizes = layer_sizes(inputs)
-    honest = [
-        position
-        for position, (column, _) in enumerate(inputs.layout.entries)
-        if column not in BOOKING_FEATURES
-    ]
-    narrow = Network.random((len(honest), *sizes[1:]), seed)
+    spans = inputs.layout.spans
+    honest = np.concatenate([spans[column] for column in spans if column not in BOOKING_FEATURES])
     rivals = {
-        "without_booking": Learner.start(narrow, View(positions=honest)),
-        "with_booking": Learner.start(Network.random(sizes, seed)),
+        "without_booking": Learner.seeded((len(honest), *sizes[1:]), seed, View(positions=honest)),
+        "with_booking": Learner.seeded(sizes, seed),
     }
     return _hits_by_label(inputs, rivals, epochs)
 
@@ -88,7 +83,7 @@ def compare_network_widths(
     """Loss and holdout accuracy of several sizes. The lowest holdout loss is `chosen`."""
     inputs = model_inputs(spark, data_dir)
     sizes = {first: layer_sizes(inputs, first) for first in first_layers}
-    rivals = {first: Learner.start(Network.random(sizes[first], seed)) for first in sizes}
+    rivals = {first: Learner.seeded(sizes[first], seed) for first in sizes}
     metrics = overall_metrics(train_rivals(inputs, rivals, epochs), ["variant", "subset"])
 
     def on(subset: str, metric: str) -> str:
@@ -116,7 +111,7 @@ def compare_with_baselines(
     user counts the same.
     """
     inputs, baseline = model_inputs(spark, data_dir), fit_baseline(spark, data_dir)
-    learner = Learner.start(Network.random(layer_sizes(inputs), seed))
+    learner = Learner.seeded(layer_sizes(inputs), seed)
     network = materialize(train_rivals(inputs, {"network": learner}, epochs))
     prior = F.lit(baseline.overall)
     scored = {

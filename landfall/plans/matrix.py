@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.operators.encoding import (
-    Encoded,
     FeatureLayout,
     Roles,
     assign_roles,
-    encode_any_width,
     nonzero_entries,
     require_complete,
 )
@@ -38,9 +36,10 @@ def feature_roles(features: DataFrame, leave_out: Collection[str] = ()) -> Roles
     return assign_roles(features.schema, [*USER_KEY, LABEL, *leave_out], categorical)
 
 
-def _encode_everything(spark: SparkSession, data_dir: str) -> Encoded:
+def _encode_everything(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureLayout]:
     features, _ = fitted_features(enrich_users(spark, data_dir))
-    return encode_any_width(features, feature_roles(features), USER_KEY)
+    layout = FeatureLayout.fit(features, feature_roles(features))
+    return layout.encode(features, USER_KEY), layout
 
 
 def build_feature_matrix(
@@ -48,22 +47,24 @@ def build_feature_matrix(
 ) -> DataFrame:
     """Store every user's full vector and the layout, and return the entries that are not 0.
 
-    The stored vectors are plain arrays, unless there are too many levels to spell out the zeros.
+    A stored vector is its `size` and the `indices` and `values` of those entries, at any width.
     """
-    vectors, positions, layout = _encode_everything(spark, data_dir)
+    vectors, layout = _encode_everything(spark, data_dir)
     vectors, store = materialize(vectors), Store(spark, output)
-    store.write("vectors", layout.to_dense(vectors) if layout else vectors)
-    meanings = Lookup.over(store.write("layout", positions), ["position"])
+    store.write("vectors", layout.to_sparse(vectors))
+    layout.save(store)
     store.commit()
+    meanings = Lookup.over(store.read("layout"), ["position"])
     entries = meanings.join(nonzero_entries(vectors), "inner")
     return entries.select(*USER_KEY, "position", "feature", "level", "value")
 
 
 def feature_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store what each position of the matrix means, how many users set it, and if it is used."""
-    vectors, positions, _ = _encode_everything(spark, data_dir)
+    vectors, layout = _encode_everything(spark, data_dir)
+    users = nonzero_entries(vectors).groupBy("position").count()
     dictionary = (
-        positions.join(nonzero_entries(vectors).groupBy("position").count(), "position", "left")
+        layout.positions.join(users, "position", "left")
         .withColumn("nonzero_users", F.zeroifnull("count"))
         .withColumn("in_model", ~F.col("feature").isin(*BOOKING_FEATURES))
         .drop("count")
@@ -86,7 +87,7 @@ class ModelInputs:
         """Open what `store_model_inputs` wrote."""
         return cls(
             FeatureStatistics.from_json(store.facts["statistics"]),
-            FeatureLayout.from_json(store.facts["layout"]),
+            FeatureLayout.load(store),
             LabelSet.from_counts(store.facts["labels"]),
             store.read(FIT).unionByName(store.read(HOLDOUT)),
             store.read("new_users"),
@@ -115,15 +116,14 @@ def store_model_inputs(
         lambda: FeatureLayout.fit(features, feature_roles(features, leave_out)),
         lambda: LabelSet.fit(features, LABEL),
     )
-    vectors = layout.encode(features, [*USER_KEY, LABEL])
-    store.route(
-        labels.with_targets(with_subset(vectors), LABEL),
-        F.expr("if(split = 'train', subset, 'new_users')"),
-        {FIT: EXAMPLE_COLUMNS, HOLDOUT: EXAMPLE_COLUMNS, "new_users": ["id", "features"]},
-    )
-    store.facts.update(
-        statistics=statistics.to_json(), layout=layout.to_json(), labels=labels.to_counts()
+    examples = labels.with_targets(with_subset(layout.encode(features, [*USER_KEY, LABEL])), LABEL)
+    tables = {FIT: EXAMPLE_COLUMNS, HOLDOUT: EXAMPLE_COLUMNS, "new_users": ["id", "features"]}
+    side_by_side(
+        store.spark,
+        lambda: store.route(examples, F.expr("if(split = 'train', subset, 'new_users')"), tables),
+        lambda: layout.save(store),
     )
+    store.facts.update(statistics=statistics.to_json(), labels=labels.to_counts())
     return ModelInputs.load(store)
 
 

@@ -37,9 +37,9 @@ _HISTORY_SCHEMA = (
 )
 
 
-def _train(inputs: ModelInputs, start: Network, epochs: int, store: Store, **options) -> Learner:
+def _train(inputs: ModelInputs, start: Learner, epochs: int, store: Store, **options) -> Learner:
     checkpoints = Store(store.spark, f"{store.location}/checkpoints")
-    with ExampleBlocks(inputs.examples, inputs.layout.width) as blocks:
+    with ExampleBlocks(inputs.examples) as blocks:
         return train_with_checkpoints(blocks, start, epochs, checkpoints, **options)
 
 
@@ -54,7 +54,7 @@ def train_model(
 
     A long run leaves checkpoints under the store, which a later call takes up.
     """
-    learner = _train(inputs, Network.random(layer_sizes(inputs), seed), epochs, store)
+    learner = _train(inputs, Learner.seeded(layer_sizes(inputs), seed), epochs, store)
     model = DestinationModel.of(learner.network, inputs)
     model.save(store)
     _write_history(learner.history, store)
@@ -139,7 +139,7 @@ def train_resampled_network(
     balanced = balance_classes(inputs.examples.where(f"subset = '{FIT}'"), "id", LABEL, seed)
     # The copies of a rare user lie together. Spreading them evens out the tasks, and sorting them
     # fixes the order of MLlib's sums.
-    tasks = task_count(spark, inputs.labels.total, inputs.layout.width)
+    tasks = task_count(spark, inputs.labels.total)
     spread = balanced.repartition(tasks, "id", "copy_no").sortWithinPartitions("id", "copy_no")
     network = fit_perceptron(inputs.layout.to_dense(spread), layer_sizes(inputs), iterations, seed)
     model = DestinationModel.of(network, inputs)
@@ -148,7 +148,8 @@ def train_resampled_network(
     return _by_user_and_label(model.score(inputs.examples, SCORED_COLUMNS), model)
 
 
-def _stored_start(spark: SparkSession, data_dir: str, inputs: ModelInputs) -> Network:
+def stored_network(spark: SparkSession, data_dir: str, inputs: ModelInputs) -> Network:
+    """The network for these inputs in the folder's table of weights, with all biases at 0."""
     weights = read_table(spark, data_dir, "start_weights")
     return read_network(weights.where("from_unit >= 0"), layer_sizes(inputs))
 
@@ -156,7 +157,7 @@ def _stored_start(spark: SparkSession, data_dir: str, inputs: ModelInputs) -> Ne
 def score_with_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users' probabilities from the folder's table of weights, with all biases at 0."""
     inputs = model_inputs(spark, data_dir)
-    model = DestinationModel.of(_stored_start(spark, data_dir, inputs), inputs)
+    model = DestinationModel.of(stored_network(spark, data_dir, inputs), inputs)
     return label_probabilities(model.score(inputs.new_users, ["id"]), model.labels, ["id"])
 
 
@@ -165,11 +166,10 @@ def training_history(
 ) -> DataFrame:
     """Train repeatably from the folder's stored weights, and store the learning curves.
 
-    It follows the strict gradient, so any other implementation of the loss gives the same curves.
     Epochs count from 0, so the default of 51 ends them on a measured one.
     """
     inputs, store = model_inputs(spark, data_dir), Store(spark, output)
-    learner = _train(inputs, _stored_start(spark, data_dir, inputs), epochs, store, strict=True)
+    learner = _train(inputs, Learner.start(stored_network(spark, data_dir, inputs)), epochs, store)
     history = _write_history(learner.history, store)
     store.commit()
     return history
@@ -187,9 +187,9 @@ def resume_training(
     The second sitting knows of the first only through its checkpoint.
     """
     inputs, store = model_inputs(spark, data_dir), Store(spark, output)
-    start = _stored_start(spark, data_dir, inputs)
-    _train(inputs, start, pause_after, store, every=pause_after, strict=True)
-    learner = _train(inputs, start, epochs, store, strict=True)
+    start = stored_network(spark, data_dir, inputs)
+    _train(inputs, Learner.start(start), pause_after, store, every=pause_after)
+    learner = _train(inputs, Learner.start(start), epochs, store)
     weights = store.write("weights", weights_table(spark, learner.network))
     store.commit()
     return weights

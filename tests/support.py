@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
 
+from landfall.model.network import Network
 from landfall.sources.schemas import TABLES
 from landfall.sources.store import Store
 from landfall.sources.tables import table_path
@@ -19,6 +20,8 @@ from landfall.sources.tables import table_path
 
 def sample_folder(scale: str) -> str:
     """A folder of sample tables, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -44,6 +47,13 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def gradient_of(network: Network, *rows: object) -> np.ndarray:
+    """The gradient for inputs, labels and weights, worked out on one machine."""
+    gradient = np.zeros_like(network.parameters)
+    network.add_gradient(*rows, gradient)
+    return gradient
+
+
 class Stop(Exception):
     """Stands for an application that dies."""
 

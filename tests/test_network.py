@@ -9,14 +9,15 @@ from pyspark import cloudpickle
 
 from landfall.model.blocks import ExampleBlocks
 from landfall.model.checkpoints import train_with_checkpoints
+from landfall.model.inputs import UNSET, Inputs
 from landfall.model.network import Network
 from landfall.model.perceptron import fit_perceptron
 from landfall.model.scoring import with_probabilities
-from landfall.model.training import Learner, View, train
+from landfall.model.training import PATIENCE, Learner, View, train
 from landfall.model.weights import read_network, weights_table
 from landfall.sources.store import Store
 from landfall.sources.tables import small_table
-from tests.support import stop_at_commit
+from tests.support import gradient_of, stop_at_commit
 
 SIZES = (5, 4, 3, 3)
 RNG = np.random.default_rng(0)
@@ -43,7 +44,7 @@ def trained_locally(network: Network, epochs: int, inputs=INPUTS, weights=WEIGHT
     parameters, mean, square = network.parameters, 0, 0
     for t in range(1, epochs + 1):
         now = Network(network.sizes, parameters)
-        gradient = now.gradient(inputs[IS_FIT], LABELS[IS_FIT], weights[IS_FIT])
+        gradient = gradient_of(now, Inputs.dense(inputs[IS_FIT]), LABELS[IS_FIT], weights[IS_FIT])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         rate = 0.05 * (1 - 0.999**t) ** 0.5 / (1 - 0.9**t)
         parameters = parameters - rate * mean / (square**0.5 + 1e-8)
@@ -58,60 +59,68 @@ def test_start_weights_are_seeded_and_cut_off():
     assert network.layers()[0][1:].std() == pytest.approx(0.88, abs=0.03)
 
 
-def test_gradient_matches_finite_differences():
+@pytest.mark.parametrize("bias", [0, -40], ids=["above the floor", "one label under it"])
+def test_gradient_matches_finite_differences(bias):
     network = Network(SIZES, np.random.default_rng(1).normal(size=51))
+    network.layers()[-1][0, 0] = bias
+    set_ones = np.column_stack([np.where(WEIGHTS > 1, 2 + LABELS, UNSET), np.full(60, UNSET)])
+    rows = Inputs(INPUTS[:, :2], set_ones), LABELS, WEIGHTS
+    assert (network.probabilities(rows[0])[:, 0] < 1e-10).all() == bool(bias)
 
     def loss(shift: np.ndarray) -> float:
-        return Network(SIZES, network.parameters + shift).tally(INPUTS, LABELS, WEIGHTS)[-1]
+        return Network(SIZES, network.parameters + shift).tally(*rows)[-1]
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(51) * 1e-6]
-    assert network.gradient(INPUTS, LABELS, WEIGHTS) == pytest.approx(slopes, abs=1e-6)
+    assert gradient_of(network, *rows) == pytest.approx(slopes, abs=1e-6)
 
 
-def test_rows_below_the_floor_have_a_finite_loss_and_no_strict_gradient():
+def test_rows_below_the_floor_have_a_finite_loss_and_no_gradient():
     network = Network.zeros(SIZES)
     network.layers()[-1][0] = [-1000, 0, 1000]
-    hopeless = (INPUTS[:1], np.array([0]), np.array([2.0]))
+    hopeless = (Inputs.dense(INPUTS[:1]), np.array([0]), np.array([2.0]))
     assert network.tally(*hopeless)[-1] == pytest.approx(-2 * np.log(1e-10))
-    assert not network.gradient(*hopeless, strict=True).any()
+    assert not gradient_of(network, *hopeless).any()
 
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_a_label_below_the_floor_comes_back_unless_strict(spark, examples, strict):
+def test_only_a_seeded_learner_starts_again_after_losing_a_label(examples):
     start = Network.zeros(SIZES)
-    start.layers()[-1][0] = [-23, 0, 0]
-    assert start.probabilities(INPUTS)[:, 0].max() < 1e-10
-    with ExampleBlocks(examples, width=5) as blocks:
-        network = train_with_checkpoints(blocks, start, 6, Store(spark), strict=strict).network
-    assert (network.probabilities(INPUTS)[:, 0].max() < 1e-10) == strict
+    start.layers()[-1][0] = [-30, 0, 0]
+    fixed, seeded = Learner.start(start), Learner.start(start, seed=7)
+    with ExampleBlocks(examples) as blocks:
+        train(blocks, [fixed, seeded], PATIENCE)
+    assert fixed.network.probabilities(Inputs.dense(INPUTS))[:, 0].max() < 1e-10
+    expected = trained_locally(Network.random(SIZES, seed=8), PATIENCE)
+    assert seeded.network.parameters == pytest.approx(expected.parameters)
+    assert (fixed.restarts, seeded.restarts, len(seeded.history)) == (0, 1, 2)
 
 
 def test_a_rows_probabilities_do_not_depend_on_its_neighbours():
-    network = Network.random((157, 50, 66, 12), seed=2)
-    rows = np.random.default_rng(2).random((301, 157))
-    one_by_one = np.vstack([network.probabilities(row[np.newaxis].copy()) for row in rows])
-    assert (network.probabilities(rows) == one_by_one).all()
+    network, random = Network.random((157, 50, 66, 12), seed=2), np.random.default_rng(2)
+    rows = Inputs(random.random((301, 23)), random.choice([UNSET, *range(23, 157)], (301, 13)))
+    alone = (Inputs(row[None].copy(), ones[None, ones != UNSET]) for row, ones in zip(*rows))
+    assert (network.probabilities(rows) == np.vstack([*map(network.probabilities, alone)])).all()
 
 
 def test_a_widened_network_ignores_the_other_positions():
-    narrow = Network.random((2, 4, 3), seed=2)
+    narrow, rows = Network.random((2, 4, 3), seed=2), Inputs.dense(INPUTS)
     wide = narrow.widened([1, 3], width=5)
-    assert wide.probabilities(INPUTS) == pytest.approx(narrow.probabilities(INPUTS[:, [1, 3]]))
+    assert wide.probabilities(rows) == pytest.approx(narrow.probabilities(rows.narrowed([1, 3])))
 
 
 @pytest.mark.parametrize("tasks", [2, 7])
 def test_distributed_training_equals_local_training(examples, monkeypatch, tasks):
     monkeypatch.setattr("landfall.model.blocks.task_count", lambda *_: tasks)
-    monkeypatch.setattr("landfall.model.scoring.BLOCK_CELLS", 20)
+    monkeypatch.setattr("landfall.model.scoring.BLOCK_ROWS", 4)
     start, narrow = Network.random(SIZES, seed=2), Network.random((2, 4, 3), seed=2)
     learners = [Learner.start(start), Learner.start(narrow, View(False, [0, 4]))]
-    with ExampleBlocks(examples, width=5, fan_in=2) as blocks:
+    with ExampleBlocks(examples, fan_in=2) as blocks:
         train(blocks, learners, epochs=3, measure_every=2)
 
     expected = trained_locally(start, 3), trained_locally(narrow, 3, INPUTS[:, [0, 4]], np.ones(60))
     for learner, network in zip(learners, expected):
         assert learner.network.parameters == pytest.approx(network.parameters, abs=1e-10)
-    users, first, top, loss = expected[0].tally(INPUTS[~IS_FIT], LABELS[~IS_FIT], WEIGHTS[~IS_FIT])
+    holdout = Inputs.dense(INPUTS[~IS_FIT]), LABELS[~IS_FIT], WEIGHTS[~IS_FIT]
+    users, first, top, loss = expected[0].tally(*holdout)
     last = learners[0].history[-1]
     assert last == (2, "holdout", first / users, top / users, pytest.approx(loss))
 
@@ -119,7 +128,7 @@ def test_distributed_training_equals_local_training(examples, monkeypatch, tasks
 def test_training_survives_the_loss_of_its_cached_blocks(spark, examples):
     start = Network.random(SIZES, seed=2)
     learner = Learner.start(start)
-    with ExampleBlocks(examples, width=5) as blocks:
+    with ExampleBlocks(examples) as blocks:
         train(blocks, [learner], epochs=2, after_epoch=spark.catalog.clearCache)
     assert learner.network.parameters == pytest.approx(trained_locally(start, 2).parameters)
 
@@ -127,17 +136,19 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, examples):
 def test_training_resumes_from_the_last_complete_checkpoint(spark, examples, tmp_path, caplog):
     start, location = Network.random(SIZES, seed=2), str(tmp_path)
     caplog.set_level("INFO", "landfall")
-    with ExampleBlocks(examples, width=5) as blocks:
+    with ExampleBlocks(examples) as blocks:
         with stop_at_commit(lambda store: store.facts["updates"] == 8):
-            train_with_checkpoints(blocks, start, 11, Store(spark, location), every=4)
-        resumed = train_with_checkpoints(blocks, start, 11, Store(spark, location))
+            train_with_checkpoints(
+                blocks, Learner.start(start), 11, Store(spark, location), every=4
+            )
+        resumed = train_with_checkpoints(blocks, Learner.start(start), 11, Store(spark, location))
     assert "resumes after update 4" in caplog.text
     assert resumed.network.parameters == pytest.approx(trained_locally(start, 11).parameters)
     assert [measurement.epoch for measurement in resumed.history] == [0, 0, 10, 10]
 
     caplog.clear()
-    with ExampleBlocks(examples.where("id != '0'"), width=5) as other_blocks:
-        train_with_checkpoints(other_blocks, start, 4, Store(spark, location))
+    with ExampleBlocks(examples.where("id != '0'")) as other_blocks:
+        train_with_checkpoints(other_blocks, Learner.start(start), 4, Store(spark, location))
     assert "resumes" not in caplog.text
 
 
@@ -146,7 +157,7 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
         "import pickle, sys; sys.modules['landfall'] = None;"
         " network, inputs = pickle.load(sys.stdin.buffer); network.probabilities(inputs)"
     )
-    task = cloudpickle.dumps((Network.zeros(SIZES), INPUTS))
+    task = cloudpickle.dumps((Network.zeros(SIZES), Inputs.dense(INPUTS)))
     subprocess.run([sys.executable, "-c", program], input=task, cwd=tmp_path, check=True)
 
 

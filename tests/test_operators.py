@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import limits
-from landfall.operators import encoding
 from landfall.operators.encoding import FeatureLayout, assign_roles, require_complete
 from landfall.operators.evaluation import overall_metrics, precision_and_recall, rankings
+from landfall.operators.frequencies import top_values
 from landfall.operators.labels import LabelSet
 from landfall.operators.lookup import Lookup
 from landfall.operators.percentiles import exact_percentiles, group_medians
@@ -23,6 +23,7 @@ from landfall.operators.sampling import balance_classes, exact_split
 from landfall.operators.sketches import approximate_distinct_sql, heavy_hitters
 from landfall.operators.skew import HeavyKeys
 from landfall.presets import RareRule
+from landfall.sources.store import Store
 from landfall.sources.tables import small_table
 from tests.support import physical_plan, tuples
 
@@ -85,6 +86,20 @@ def test_a_heavy_key_is_not_gathered_in_one_task(spark, as_if_huge):
     assert sum(tasks.values()) == 9000 and max(tasks.values()) < 2000
 
 
+@pytest.mark.parametrize("length, is_broadcast", [(1, True), (5000, False)])
+def test_the_values_of_heavy_keys_are_measured_too(
+    spark, as_if_huge, configure, length, is_broadcast
+):
+    configure(limits.BROADCAST_BYTES_SETTING, 1000)
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    table = rows.distinct().selectExpr("key", f"repeat('x', {length}) AS text")
+    joined = Lookup.build(table, ["key"]).join(rows)
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+    assert joined.where("text IS NOT NULL").count() == 300
+    values = rows.selectExpr("0 AS key", f"repeat(key, {length}) AS text")
+    assert ("Broadcast" in physical_plan(top_values(values, ["key"], ["text"]))) == is_broadcast
+
+
 def test_running_totals_carry_across_slices(spark, as_if_huge):
     rows = [(group, n) for group, size in [("a", 500), ("b", 1), ("c", 40)] for n in range(size)]
     table = small_table(spark, rows, "group string, n int")
@@ -132,7 +147,7 @@ def test_layout_encodes_nulls_constants_and_unseen_values(spark):
     seen = [(1, 1.0, 7, "red", 2), (2, 5.0, 7, "Red", 10), (3, None, None, None, None)]
     fitted = small_table(spark, seen, schema)
     layout = FeatureLayout.fit(fitted, assign_roles(fitted.schema, ["id"], ["month"]))
-    assert [level for _, level in layout.entries] == [None, None, "Red", "red", "10", "2"]
+    assert [row[2] for row in tuples(layout.positions)] == [None, None, "Red", "red", "10", "2"]
 
     rows = small_table(spark, [*seen, (4, 9.0, 8, "blue", 2)], schema)
     assert tuples(layout.to_dense(layout.encode(rows, ["id"]))) == [
@@ -150,11 +165,17 @@ def test_a_column_without_a_role_is_refused(spark):
         assign_roles(small_table(spark, [], "n int, day date").schema)
 
 
-def test_too_wide_a_layout_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 9)
-    rows = spark.range(10).selectExpr("string(id) AS code")
-    with pytest.raises(limits.TooManyValues):
-        FeatureLayout.fit(rows, assign_roles(rows.schema))
+def test_long_vocabularies_are_joined_and_give_the_same_vectors(spark, either_plan):
+    rows = spark.range(100).selectExpr(
+        "id", "lpad(id, 2, '0') AS many", "string(id % 2) AS few", "repeat(id % 3, 9000) AS long"
+    )
+    store = Store(spark)
+    FeatureLayout.fit(rows, assign_roles(rows.schema, ["id"])).save(store)
+    layout = FeatureLayout.load(store)
+    assert (layout.inline, layout.width) == ({"few": ["0", "1"]}, 105)
+    unseen = small_table(spark, [(100, "new", "0", None)], rows.schema.toDDL())
+    found = tuples(layout.encode(rows.union(unseen), ["id"]).select("id", "features.indicators"))
+    assert found == [*((n, [n % 2, 2 + n % 3, 5 + n]) for n in range(100)), (100, [0])]
 
 
 @pytest.mark.parametrize("size, held_out", [(1, 1), (15, 3), (301, 61)])

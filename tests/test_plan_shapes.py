@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from landfall.operators.encoding import encode_any_width
+from landfall.operators.encoding import FeatureLayout
 from landfall.operators.skew import HeavyKeys
 from landfall.plans import cleaning, frequencies, summary
 from landfall.plans.features import fitted_features
@@ -36,7 +36,8 @@ def test_all_modes_and_distinct_counts_share_one_shuffle(per_user):
 
 def test_features_and_vectors_are_one_projection_in_the_jvm(spark, awkward, per_user):
     features, _ = fitted_features(summary.enrich(read_users(spark, awkward), per_user))
-    plan = physical_plan(encode_any_width(features, feature_roles(features), ["id"]).vectors)
+    layout = FeatureLayout.fit(features, feature_roles(features))
+    plan = physical_plan(layout.encode(features, ["id"]))
     assert not re.search("Exchange|Join|Python|Arrow", plan)
     assert "map_from_arrays" not in plan, "the vocabularies should be folded into constants"
 
