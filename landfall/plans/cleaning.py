@@ -23,9 +23,9 @@ from landfall.operators.imputation import (
 )
 from landfall.operators.lookup import Lookup
 from landfall.operators.percentiles import group_medians
-from landfall.operators.profiling import aggregate_rows, missing_sql, null_counts, stack_named
+from landfall.operators.profiling import aggregate_rows, missing_sql, stack_named
 from landfall.presets import ACTION_OVERRIDES, DEFAULT_ACTION, MISSING
-from landfall.sources.schemas import ACTION_LABELS, SESSIONS
+from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, SESSIONS
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store, publish
 from landfall.sources.tables import read_table, without_nan
@@ -56,6 +56,24 @@ def count_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return events.groupBy(*columns).agg(F.expr("count(*) AS events"))
 
 
+def time_totals() -> list[Column]:
+    """Aggregates of events' known seconds: their sum, 0 if there are none, and their extremes."""
+    return [
+        F.expr("coalesce(sum(secs_elapsed), 0) AS duration"),
+        F.expr("max(secs_elapsed) AS max_duration"),
+        F.expr("min(secs_elapsed) AS min_duration"),
+    ]
+
+
+def tally(events: DataFrame) -> DataFrame:
+    """Events grouped by user and categories: how many, how many `untimed`, and their time."""
+    return events.groupBy("user_id", *EVENT_CATEGORIES).agg(
+        F.expr("count(*) AS events"),
+        F.expr("count_if(secs_elapsed IS NULL) AS untimed"),
+        *time_totals(),
+    )
+
+
 def user_fills(counted: DataFrame) -> DataFrame:
     """Fill values per user and action, from a stored table with counts of `events`."""
     needy = groups_with_gaps(counted, USER_ACTION, ACTION_LABELS)
@@ -67,22 +85,27 @@ def action_medians(events: DataFrame, weight: str | None = None) -> DataFrame:
     return materialize(group_medians(events, ["action"], "secs_elapsed", weight))
 
 
-def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) -> DataFrame:
-    """Each action's number of `events` and its fill values for type, detail and seconds.
+def action_votes(counted: DataFrame, by_user: DataFrame) -> DataFrame:
+    """Per action, column and value: the `events` logged with it, and its `count` of votes.
 
-    A gap that `by_user` fills counts as a vote for the value it is filled with.
+    A gap that `by_user` fills is a vote for the value it is filled with. The votes of different
+    users add up.
     """
     logged = long_form(counted, ACTION_LABELS, ["action", "events"])
     filled = ", ".join(f"'{column}', {column}, {column}_gaps" for column in ACTION_LABELS)
     inherited = by_user.selectExpr(
         "action", f"stack({len(ACTION_LABELS)}, {filled}) AS (column_name, value, count)"
     )
-    votes = (
+    return (
         logged.withColumn("count", F.col("events"))
         .unionByName(inherited, allowMissingColumns=True)
         .groupBy("action", "column_name", "value")
         .agg(F.expr("sum(count) AS count"), F.expr("sum(events) AS events"))
     )
+
+
+def action_fills(votes: DataFrame, medians: DataFrame) -> DataFrame:
+    """Each action's number of `events` and its fill values for type, detail and seconds."""
     modes = votes.groupBy("action").agg(
         F.expr("sum(if(column_name = 'action_type', events, 0)) AS events"),
         *(commonest(column) for column in ACTION_LABELS),
@@ -91,7 +114,7 @@ def action_fills(counted: DataFrame, by_user: DataFrame, medians: DataFrame) ->
 
 
 class Fills(NamedTuple):
-    """What a log teaches about its own gaps, and the stored counts that it was learned from."""
+    """What a log teaches about its own gaps, and the stored tallies that it was learned from."""
 
     counted: DataFrame
     by_user: Lookup
@@ -99,18 +122,19 @@ class Fills(NamedTuple):
 
     @classmethod
     def learn(cls, events: DataFrame, counted: DataFrame | None = None) -> Self:
-        """Learn from usable events. `counted` may offer counts of them that are needed anyway."""
-        if counted is None:
-            counted = count_events(events, [*USER_ACTION, *ACTION_LABELS])
+        """Learn from usable events. `counted` may offer a wider tally that is needed anyway."""
 
         def per_user() -> tuple[DataFrame, Lookup]:
-            stored = materialize(counted)
-            return stored, Lookup.build(user_fills(stored), USER_ACTION)
+            stored = materialize(tally(events) if counted is None else counted)
+            owned = owned_events(stored)
+            lacking = owned.where("untimed > 0 OR action_type IS NULL OR action_detail IS NULL")
+            return stored, Lookup.build(user_fills(owned), USER_ACTION).asked_by(lacking, "events")
 
         (stored, by_user), medians = side_by_side(
             events.sparkSession, per_user, lambda: action_medians(events)
         )
-        return cls(stored, by_user, action_fills(stored, by_user.table, medians))
+        votes = action_votes(owned_events(stored), by_user.table)
+        return cls(stored, by_user, action_fills(votes, medians))
 
     def levels(self) -> list[Lookup]:
         """The fill tables in the order in which `repair` tries them."""
@@ -123,18 +147,56 @@ def repair(events: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
     return override_by_key(filled, "action", ACTION_OVERRIDES).fillna(MISSING, list(ACTION_LABELS))
 
 
+def repair_tallies(tallies: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
+    """The tallies as they would be had their events been repaired first."""
+    # A tally asks for a median only if it has untimed events. The others offer a value they
+    # already hold, which changes none of their totals.
+    asking = tallies.withColumn("secs_elapsed", F.expr("if(untimed > 0, NULL, min_duration)"))
+    totals = {
+        "duration": F.expr("duration + if(untimed > 0, untimed * nvl(secs_elapsed, 0), 0)"),
+        "max_duration": F.expr("greatest(max_duration, secs_elapsed)"),
+        "min_duration": F.expr("least(min_duration, secs_elapsed)"),
+        "untimed": F.expr("if(secs_elapsed IS NULL, untimed, 0)"),
+    }
+    return repair(asking, levels).withColumns(totals).drop("secs_elapsed")
+
+
 def clean_events(sessions: DataFrame) -> DataFrame:
     """The raw log's events that have a user, repaired with fill values learned from that log."""
     events = usable_events(sessions)
     return repair(events, Fills.learn(events).levels())
 
 
+def _tallied_nulls(tallies: DataFrame) -> DataFrame:
+    """The number of missing values in every column of the events that were tallied."""
+    gaps = {column: f"if({column} IS NULL, events, 0)" for column in SESSIONS.names}
+    return aggregate_rows(
+        tallies,
+        (
+            f"'{column}' AS column_name, nvl(sum(events), 0) AS row_count,"
+            f" nvl(sum({count}), 0) AS null_count"
+            for column, count in (gaps | {"secs_elapsed": "untimed"}).items()
+        ),
+    )
+
+
 def store_clean_events(sessions: DataFrame, store: Store) -> DataFrame:
-    """Write the clean `events`, and a `null_report` of the log before and after."""
-    events = store.write("events", clean_events(sessions))
-    profiles = {"before": null_counts(sessions), "after": null_counts(events)}
-    store.write("null_report", stack_named(profiles, "moment"))
-    return events
+    """Write the clean `events`, their `tallies`, and a `null_report` of the log before and after.
+
+    The log is read once to tally it, twice for the medians, and once to repair it. The report and
+    any later summary come from the tallies.
+    """
+    events = usable_events(sessions)
+    fills = Fills.learn(events, counted=tally(without_nan(sessions)))
+    levels = fills.levels()
+
+    def report() -> None:
+        clean = store.write("tallies", repair_tallies(owned_events(fills.counted), levels))
+        profiles = {"before": _tallied_nulls(fills.counted), "after": _tallied_nulls(clean)}
+        store.write("null_report", stack_named(profiles, "moment"))
+
+    side_by_side(store.spark, lambda: store.write("events", repair(events, levels)), report)
+    return store.read("events")
 
 
 def clean_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,107 +1,221 @@
 """Keeping the per-user summary exact as late events arrive, without rereading the log.
 
 A summary cannot simply be added to: late events may move a mode or a median, and with it the
-repairs of other users. So the store also keeps what can be added to, namely the tallies and the
-counts of each action's seconds. A delivery appends to those, and only the users whom it can have
-changed are summarised again.
+repairs of other users. So the store also keeps what can be added to:
+
+- `tallies`, the events of each user by their categories;
+- `votes` and `seconds`, the counts behind each action's modes and median;
+- `gaps`, each user's time and what they lack, by action. It tells who relies on which fill.
+
+The users of a delivery are summarised again, and so are those who rely on a mode that moved. Those
+who rely on a median that moved only get their times anew.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
+from landfall.functions.literals import texts_sql
 from landfall.operators.lookup import Lookup
 from landfall.operators.skew import HeavyKeys
 from landfall.plans.cleaning import (
     USER_ACTION,
     action_fills,
     action_medians,
+    action_votes,
+    repair_tallies,
+    tally,
     usable_events,
     user_fills,
 )
-from landfall.plans.summary import repair_tallies, summarize_tallies, tally
+from landfall.plans.summary import TIME_MERGES, summarize_tallies, with_average
+from landfall.sources.folding import append_and_fold
+from landfall.sources.schemas import EVENT_CATEGORIES, SESSIONS
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table
 
-# When a tally depends on each of its action's fill values.
-_NEEDS_FILL = {
-    "action_type": "action_type IS NULL",
-    "action_detail": "action_detail IS NULL",
-    "secs_elapsed": "untimed > 0",
-}
+# How the columns that record deliveries merge. The first log is delivery 0.
+_LATE_MERGES = {"late_events": "sum", "delivery_no": "max"}
+# The column of `gaps` that counts the events without each value.
+_LACKING = {"action_type": "untyped", "action_detail": "undetailed", "secs_elapsed": "untimed"}
 
 
-def _append_events(store: Store, sessions: DataFrame, late: bool) -> DataFrame:
-    events = usable_events(sessions)
-    seconds = events.where("secs_elapsed IS NOT NULL").groupBy("action", "secs_elapsed").count()
-    tallies = tally(events).withColumn("late_events", F.expr("events" if late else "0L"))
-    added, _ = side_by_side(
-        store.spark,
-        lambda: store.append("tallies", tallies),
-        lambda: store.append("seconds", seconds),
-    )
-    return added
+def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"{how}({c}) AS {c}") for c, how in merges.items()))
 
 
-def _write_fills(store: Store, per_user: DataFrame) -> list[Lookup]:
-    by_user, medians = side_by_side(
-        store.spark,
-        lambda: store.write("user_fills", per_user),
-        lambda: action_medians(store.read("seconds"), weight="count"),
-    )
-    by_action = store.write("action_fills", action_fills(store.read("tallies"), by_user, medians))
-    return [Lookup.over(by_user, USER_ACTION), Lookup.over(by_action, ["action"], "events")]
+def _fold_tallies(tallies: DataFrame) -> DataFrame:
+    merges = {"events": "sum", "untimed": "sum", **TIME_MERGES, **_LATE_MERGES}
+    return _merged(tallies, ["user_id", *EVENT_CATEGORIES], merges)
 
 
-def _summarize(tallies: DataFrame, fills: list[Lookup]) -> DataFrame:
-    users = HeavyKeys.find(tallies, ["user_id"])
-    summary = summarize_tallies(repair_tallies(tallies, fills), users, sums=["late_events"])
-    return summary.withColumn("is_new", F.expr("late_events = action_count"))
+def _fold_gaps(gaps: DataFrame) -> DataFrame:
+    return _merged(gaps, USER_ACTION, dict.fromkeys(_LACKING.values(), "sum") | TIME_MERGES)
+
+
+def _fold_seconds(seconds: DataFrame) -> DataFrame:
+    return _merged(seconds, ["action", "secs_elapsed"], {"count": "sum"})
+
+
+def _gaps_of(tallies: DataFrame) -> DataFrame:
+    """One row per user and action with a gap, and one without an action for a user's other time."""
+    lacking = tallies.selectExpr(
+        "*",
+        "if(action_type IS NULL, events, 0) AS untyped",
+        "if(action_detail IS NULL, events, 0) AS undetailed",
+    )
+    action = F.expr("if(untyped + undetailed + untimed > 0, action, NULL)")
+    return _fold_gaps(lacking.withColumn("action", action))
 
 
 def _users_of(rows: DataFrame) -> Lookup:
     return Lookup.build(rows.select("user_id").distinct(), ["user_id"])
 
 
-def _relying_on_moved_fills(tallies: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    moved = {f"moved_{c}": F.expr(f"NOT before.{c} <=> after.{c}") for c in _NEEDS_FILL}
-    both = after.alias("after").join(before.alias("before"), "action").withColumns(moved)
-    actions = Lookup.build(both.select("action", *moved).where(" OR ".join(moved)), ["action"])
-    flagged = actions.join(tallies.where(" OR ".join(_NEEDS_FILL.values())), "inner")
-    return flagged.where(" OR ".join(f"(moved_{c} AND {gap})" for c, gap in _NEEDS_FILL.items()))
+def _tally_delivery(events: DataFrame, number: int) -> DataFrame:
+    late = "events" if number else "0L"
+    numbered = tally(events).selectExpr("*", f"{late} AS late_events", f"{number} AS delivery_no")
+    return materialize(numbered)
+
+
+def _keep(store: Store, tallies: DataFrame) -> None:
+    append_and_fold(store, "tallies", tallies, _fold_tallies)
+    append_and_fold(store, "gaps", _gaps_of(tallies), _fold_gaps)
+
+
+def _add_seconds(store: Store, events: DataFrame) -> DataFrame:
+    """Count the events' seconds in, and return each action's median."""
+    seconds = events.where("secs_elapsed IS NOT NULL").groupBy("action", "secs_elapsed").count()
+    append_and_fold(store, "seconds", seconds, _fold_seconds)
+    return action_medians(store.read("seconds"), weight="count")
+
+
+def _habits(tallies: DataFrame) -> Lookup:
+    return Lookup.build(user_fills(tallies), USER_ACTION)
+
+
+def _write_fills(store: Store, medians: DataFrame) -> Lookup:
+    fills = store.write("action_fills", action_fills(store.read("votes"), medians))
+    return Lookup.over(fills, ["action"], demand="events")
+
+
+def _summarize(store: Store, tallies: DataFrame, habits: Lookup, by_action: Lookup) -> DataFrame:
+    users = HeavyKeys.find(tallies, ["user_id"])
+    summary = summarize_tallies(repair_tallies(tallies, [habits, by_action]), users, _LATE_MERGES)
+    return summary.selectExpr(
+        "* EXCEPT (delivery_no)",
+        f"get({texts_sql(store.facts['deliveries'])}, delivery_no - 1) AS last_delivery",
+        "late_events = action_count AS is_new",
+    )
 
 
 def start_summary(store: Store, sessions: DataFrame) -> None:
     """Commit the first `summary` of an empty store, with what later deliveries need."""
     if "summary" in store:
         raise ValueError(f"{store.location} already holds a summary")
-    tallies = _append_events(store, sessions, late=False)
-    store.write("summary", _summarize(tallies, _write_fills(store, user_fills(tallies))))
-    store.facts["deliveries"] = []
+    events, store.facts["deliveries"] = usable_events(sessions), []
+
+    def vote() -> tuple[DataFrame, Lookup]:
+        habits = _habits(tallies := _tally_delivery(events, 0))
+        store.write("votes", action_votes(tallies, habits.table))
+        return tallies, habits
+
+    (tallies, habits), medians = side_by_side(
+        store.spark, vote, lambda: _add_seconds(store, events)
+    )
+    summary = _summarize(store, tallies, habits, _write_fills(store, medians))
+    side_by_side(
+        store.spark, lambda: store.write("summary", summary), lambda: _keep(store, tallies)
+    )
     store.commit()
 
 
+def _vote_again(store: Store, arrived: DataFrame) -> tuple[Lookup, DataFrame, Lookup]:
+    """Swap the votes of a delivery's users. Returns these users, their tallies and their habits."""
+    users = _users_of(arrived)
+    before = materialize(users.join(store.read("tallies"), "left_semi"))
+    after = before.unionByName(arrived)
+    fills_before, habits = side_by_side(
+        store.spark, lambda: user_fills(before), lambda: _habits(after)
+    )
+    withdrawn = action_votes(before, fills_before).withColumns(
+        {"count": -F.col("count"), "events": -F.col("events")}
+    )
+    every = store.read("votes").unionByName(withdrawn).unionByName(
+        action_votes(after, habits.table)
+    )
+    votes = _merged(every, ["action", "column_name", "value"], {"count": "sum", "events": "sum"})
+    store.write("votes", votes.where("count > 0"))
+    return users, after, habits
+
+
+def _bystanders(
+    gaps: DataFrame, before: DataFrame, after: DataFrame, delivered: Lookup
+) -> DataFrame:
+    """The other users who rely on a fill that moved, and whether a type or detail is among them."""
+    moved = {f"moved_{c}": F.expr(f"NOT before.{c} <=> after.{c}") for c in _LACKING}
+    both = after.alias("after").join(before.alias("before"), "action").withColumns(moved)
+    actions = Lookup.build(both.select("action", *moved).where(" OR ".join(moved)), ["action"])
+    relies = {c: f"(moved_{c} AND {lacking} > 0)" for c, lacking in _LACKING.items()}
+    flagged = actions.join(gaps.where("action IS NOT NULL"), "inner")
+    relying = flagged.where(" OR ".join(relies.values())).groupBy("user_id")
+    on_a_mode = F.expr(f"{relies['action_type']} OR {relies['action_detail']}")
+    users = relying.agg(F.bool_or(on_a_mode).alias("relabelled"))
+    return materialize(delivered.join(users, "left_anti"))
+
+
+def _retimed(summary: DataFrame, gaps: DataFrame, users: Lookup, by_action: Lookup) -> DataFrame:
+    """The summary with the times of these users worked out from the current medians."""
+    theirs = users.join(gaps, "left_semi")
+    filled = by_action.join(theirs.where("untimed > 0"), "inner", {"secs_elapsed": "median"})
+    imputed = filled.selectExpr("user_id", "untimed * median", "median", "median")
+    times = _merged(theirs.select("user_id", *TIME_MERGES).union(imputed), ["user_id"], TIME_MERGES)
+    joined = Lookup.build(times, ["user_id"]).join(
+        summary, columns={c: f"new_{c}" for c in TIME_MERGES}
+    )
+    updated = joined.withColumns({c: F.coalesce(f"new_{c}", c) for c in TIME_MERGES})
+    return with_average(updated).select(*summary.columns)
+
+
 def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
     """Merge late events into the stored summary. False if `name` was applied before.
 
     Events have no id and may truly repeat, so a delivery is recognised whole, never row by row.
+    The fact `bystanders` tells how many other users were `relabelled`, and how many `retimed`.
     """
     if name in store.facts["deliveries"]:
         return False
-    touched = _users_of(_append_events(store, late, late=True))
-    tallies, fills_before = store.read("tallies"), store.read("action_fills")
-
-    their_fills = user_fills(materialize(touched.join(tallies, "left_semi")))
-    other_fills = touched.join(store.read("user_fills"), "left_anti")
-    fills = _write_fills(store, other_fills.unionByName(their_fills))
+    store.facts["deliveries"].append(name)
+    summary, gaps, fills_before = map(store.read, ("summary", "gaps", "action_fills"))
+    events = usable_events(late)
+    arrived = _tally_delivery(events, len(store.facts["deliveries"]))
+    (delivered, tallies, habits), medians = side_by_side(
+        store.spark, lambda: _vote_again(store, arrived), lambda: _add_seconds(store, events)
+    )
+    by_action = _write_fills(store, medians)
+    summary = delivered.join(summary, "left_anti")
+    redone = _summarize(store, tallies, habits, by_action)
 
-    relying = _relying_on_moved_fills(tallies, fills_before, store.read("action_fills"))
-    changed = _users_of(touched.table.unionByName(relying.select("user_id")))
-    redone = _summarize(materialize(changed.join(tallies, "left_semi")), fills)
+    others = _bystanders(gaps, fills_before, by_action.table, delivered)
+    counts = others.selectExpr(
+        "count_if(relabelled) relabelled", "count_if(NOT relabelled) retimed"
+    )
+    store.facts["bystanders"] = affected = counts.first().asDict()
+    if affected["retimed"]:
+        summary = _retimed(summary, gaps, _users_of(others.where("NOT relabelled")), by_action)
+    if affected["relabelled"]:
+        users = _users_of(others.where("relabelled"))
+        theirs = materialize(users.join(store.read("tallies"), "left_semi"))
+        summary = users.join(summary, "left_anti")
+        redone = redone.unionByName(_summarize(store, theirs, _habits(theirs), by_action))
 
-    store.write("summary", changed.join(store.read("summary"), "left_anti").unionByName(redone))
-    store.facts["deliveries"].append(name)
+    updated = summary.unionByName(redone)
+    side_by_side(
+        store.spark, lambda: store.write("summary", updated), lambda: _keep(store, arrived)
+    )
     store.commit()
     return True
 
@@ -112,6 +226,14 @@ def content_name(events: DataFrame) -> str:
     return f"{count}:{digest}"
 
 
+def open_summary(spark: SparkSession, data_dir: str, location: str | None) -> Store:
+    """The summary store at `location`. An empty one first gets the summary of the folder's log."""
+    store = Store(spark, location)
+    if "summary" not in store:
+        start_summary(store, read_table(spark, data_dir, "sessions"))
+    return store
+
+
 def refresh_session_summary(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
@@ -121,8 +243,24 @@ def refresh_session_summary(
     `output` first gets the summary of the folder's log. `late_events` counts a user's events from
     deliveries, and `is_new` marks users who have no others.
     """
-    store, late = Store(spark, output), read_table(spark, data_dir, "late_sessions")
-    if "summary" not in store:
-        start_summary(store, read_table(spark, data_dir, "sessions"))
+    store = open_summary(spark, data_dir, output)
+    late = read_table(spark, data_dir, "late_sessions")
     apply_delivery(store, delivery or content_name(late), late)
+    return store.read("summary").drop("last_delivery")
+
+
+def refresh_many_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the folder's named deliveries into the stored summary, in the order of their arrival.
+
+    A name counts at its first arrival. What is sent under it again is skipped, also in a later
+    run. Each delivery is committed before the next. `last_delivery` names the last to hold a user.
+    """
+    store = open_summary(spark, data_dir, output)
+    received = read_table(spark, data_dir, "session_deliveries")
+    firsts = received.groupBy("delivery").agg(F.min("arrival_no").alias("arrival_no"))
+    for name, arrival in firsts.orderBy("arrival_no", "delivery").collect():
+        rows = received.where((F.col("arrival_no") == arrival) & (F.col("delivery") == name))
+        apply_delivery(store, name, rows.select(*SESSIONS.names))
     return store.read("summary")

@@ -1,4 +1,4 @@
-"""The result of `refresh`, stated in DuckDB SQL as a summary of all events from scratch."""
+"""The results of `refresh`, stated in DuckDB SQL as summaries of all events from scratch."""
 
 from landfall.plans.summary_sql import SUMMARIZE_SESSIONS
 
@@ -13,3 +13,21 @@ JOIN (
     FROM all_events GROUP BY user_id
 ) USING (user_id)
 """
+
+REFRESH_MANY_DELIVERIES = f"""
+WITH all_events AS (
+    FROM sessions UNION ALL BY NAME
+    FROM session_deliveries QUALIFY arrival_no = min(arrival_no) OVER (PARTITION BY delivery)
+)
+SELECT *
+FROM (
+    WITH sessions AS (SELECT * EXCLUDE (row_id, arrival_no, delivery) FROM all_events)
+    FROM ({SUMMARIZE_SESSIONS})
+)
+JOIN (
+    SELECT user_id, count(delivery) AS late_events,
+           first(delivery ORDER BY arrival_no DESC NULLS LAST, delivery DESC) AS last_delivery,
+           count(delivery) = count(*) AS is_new
+    FROM all_events GROUP BY user_id
+) USING (user_id)
+"""

@@ -4,18 +4,17 @@ The log is first tallied: events of one user that agree in everything but their
 row. Tallies are repaired as events would be, so a summary needs no clean copy of the log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.functions.scalars import member_flag
 from landfall.operators.frequencies import distinct_count, group_modes, group_profiles, value_counts
-from landfall.operators.lookup import Lookup
 from landfall.operators.profiling import aggregate_rows, null_counts
 from landfall.operators.skew import HeavyKeys
-from landfall.plans.cleaning import Fills, repair, usable_events
+from landfall.plans.cleaning import Fills, repair_tallies, tally, time_totals, usable_events
 from landfall.presets import DEVICE_GROUPS, MISSING
 from landfall.sources.schemas import EVENT_CATEGORIES
 from landfall.sources.scratch import materialize
@@ -23,20 +22,12 @@ from landfall.sources.store import Store
 from landfall.sources.tables import read_table, read_users
 
 TOTALS = ("action_count", "duration", "max_duration", "min_duration", "avg_duration")
+TIME_MERGES = {"duration": "sum", "max_duration": "max", "min_duration": "min"}
 DISTINCT_COUNTS = {column: f"unique_{column}s" for column in EVENT_CATEGORIES}
 SUMMARY_NUMBERS = (*TOTALS, *DISTINCT_COUNTS.values(), *DEVICE_GROUPS)
 SUMMARY_COLUMNS = (*TOTALS, *EVENT_CATEGORIES, *DISTINCT_COUNTS.values(), *DEVICE_GROUPS)
 
 
-def time_totals() -> list[Column]:
-    """Aggregates of events' known seconds: their sum, 0 if there are none, and their extremes."""
-    return [
-        F.expr("coalesce(sum(secs_elapsed), 0) AS duration"),
-        F.expr("max(secs_elapsed) AS max_duration"),
-        F.expr("min(secs_elapsed) AS min_duration"),
-    ]
-
-
 def with_average(totals: DataFrame) -> DataFrame:
     """Add the seconds per event. Events without seconds count in the divisor."""
     return totals.withColumn("avg_duration", F.expr("duration / action_count"))
@@ -54,38 +45,18 @@ def event_counts(sessions: DataFrame) -> DataFrame:
     return owners.groupBy("id").agg(F.expr("count(*) AS action_count"))
 
 
-def tally(events: DataFrame) -> DataFrame:
-    """Events grouped by user and categories: how many, how many `untimed`, and their time."""
-    return events.groupBy("user_id", *EVENT_CATEGORIES).agg(
-        F.expr("count(*) AS events"),
-        F.expr("count_if(secs_elapsed IS NULL) AS untimed"),
-        *time_totals(),
-    )
-
-
-def repair_tallies(tallies: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
-    """The tallies as they would be had their events been repaired first."""
-    # A tally asks for a median only if it has untimed events. The others offer a value they
-    # already hold, which changes none of their totals.
-    asking = tallies.withColumn("secs_elapsed", F.expr("if(untimed > 0, NULL, min_duration)"))
-    totals = {
-        "duration": F.expr("duration + if(untimed > 0, untimed * nvl(secs_elapsed, 0), 0)"),
-        "max_duration": F.expr("greatest(max_duration, secs_elapsed)"),
-        "min_duration": F.expr("least(min_duration, secs_elapsed)"),
-    }
-    return repair(asking, levels).withColumns(totals).drop("secs_elapsed")
-
-
-def summarize_tallies(tallies: DataFrame, users: HeavyKeys, sums: Sequence[str] = ()) -> DataFrame:
-    """The summary row of each user, followed by the totals of any further columns in `sums`."""
-    merges = {"duration": "sum", "max_duration": "max", "min_duration": "min"}
-    merges |= dict.fromkeys(sums, "sum")
+def summarize_tallies(
+    tallies: DataFrame, users: HeavyKeys, further: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The summary row of each user. `further` names more columns, each with 'sum' or 'max'."""
+    further = further or {}
+    merges = {**TIME_MERGES, **further}
     totals = users.aggregate(
         tallies.withColumnRenamed("events", "count"),
         lambda part: group_profiles(part, "user_id", DISTINCT_COUNTS, merges),
     ).withColumnRenamed("count", "action_count")
     flags = {group: member_flag("device_type", names) for group, names in DEVICE_GROUPS.items()}
-    return with_average(totals).withColumns(flags).select("user_id", *SUMMARY_COLUMNS, *sums)
+    return with_average(totals).withColumns(flags).select("user_id", *SUMMARY_COLUMNS, *further)
 
 
 def summarize_clean(events: DataFrame) -> DataFrame:
@@ -96,8 +67,7 @@ def summarize_clean(events: DataFrame) -> DataFrame:
 
 def summarize_raw(sessions: DataFrame) -> DataFrame:
     """The summary of a raw log, equal to cleaning it and then summarising."""
-    events = usable_events(sessions)
-    fills = Fills.learn(events, counted=tally(events))
+    fills = Fills.learn(usable_events(sessions))
     levels, users = side_by_side(
         sessions.sparkSession, fills.levels, lambda: HeavyKeys.find(fills.counted, ["user_id"])
     )

@@ -3,7 +3,8 @@ import os
 import pandas as pd
 import pytest
 
-from landfall import cli
+from landfall import cli, limits
+from landfall.plans import prediction_run
 from landfall.plans.matrix import ModelInputs
 from landfall.plans.prediction_run import (
     InputPaths,
@@ -11,10 +12,10 @@ from landfall.plans.prediction_run import (
     resume_prediction_run,
     run_prediction,
 )
-from landfall.sources.schemas import INPUT_TABLES
+from landfall.sources.schemas import INPUT_TABLES, SESSIONS
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission
-from landfall.sources.tables import table_path
+from landfall.sources.tables import read_checked, table_path
 from tests.awkward_tables import TWINS
 from tests.support import assert_same_table, sample_folder, stop_at_commit, tuples
 
@@ -36,8 +37,8 @@ def test_a_stopped_run_finishes_with_whole_results(spark, awkward, tmp_path):
     ]
 
     ranked = raw_to_submission(spark, awkward, output, epochs=3)
-    (submission,) = tmp_path.glob("raw_to_submission/submission/*")
-    assert_same_table(read_submission(spark, str(submission)), ranked.drop("probability"))
+    submission = read_submission(spark, f"{output}/raw_to_submission/submission")
+    assert_same_table(submission, ranked.drop("probability"))
     users = ranked.orderBy("rank").toPandas().groupby("id")
     assert users.probability.is_monotonic_decreasing.all() and (users.probability.sum() < 1).all()
     assert (users.country.nunique() == 5).all()
@@ -53,6 +54,29 @@ def test_a_stopped_run_finishes_with_whole_results(spark, awkward, tmp_path):
     assert rebuilt(epochs=2)[0] == "enrich_users"
 
 
+@pytest.mark.parametrize("broadcast_bytes, scans", [(2**26, 4), (0, 5)])
+def test_the_log_is_scanned_few_times_and_its_clean_copy_never(
+    spark, awkward, tmp_path, configure, monkeypatch, broadcast_bytes, scans
+):
+    configure(limits.BROADCAST_BYTES_SETTING, broadcast_bytes)
+    rows_read, read = spark.sparkContext.accumulator(0), Store.read
+
+    def counted(table):
+        def count(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema) if table.columns == SESSIONS.names else table
+
+    monkeypatch.setattr(
+        prediction_run, "read_checked", lambda *given: counted(read_checked(*given))
+    )
+    monkeypatch.setattr(Store, "read", lambda *given: counted(read(*given)))
+    run_prediction(spark, InputPaths.in_folder(awkward), str(tmp_path), stop_after="enrich_users")
+    assert rows_read.value == scans * len(pd.read_parquet(table_path(awkward, "sessions")))
+
+
 def test_csv_inputs_without_booking_dates_give_the_same_rankings(spark, tmp_path, capsys):
     data_dir, arguments = sample_folder("sf0.001"), []
     for name in INPUT_TABLES:
@@ -79,8 +103,8 @@ def test_extra_user_columns_become_features(spark, awkward, tmp_path):
     last, extra = "prepare_training_set", "app string, visits long"
     stages = run_prediction(spark, paths, str(tmp_path), stop_after=last, extra_user_columns=extra)
     layout = ModelInputs.load(stages[last].store).layout
-    assert layout.levels["app"] == ["test_users", "train_users"]
-    assert layout.bounds["visits"] == (0, 299) and "undeclared" not in layout.levels
+    assert layout.inline["app"] == ["test_users", "train_users"]
+    assert layout.bounds["visits"] == (0, 299) and "undeclared" not in layout.spans
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward, capsys):
