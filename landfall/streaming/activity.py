@@ -3,19 +3,21 @@
 Spark keeps one running count per user and action, per user and device, and per user in all. Each
 is a small entry of its own, so a heavy account neither builds up one large state nor funnels its
 events through one task. Counts only grow, so a user's commonest value is either the one already
-stored or one whose count has just changed, and a batch never has to look at history.
+stored or one whose count has just changed, and a batch never has to look at history. The stored
+table has a row for each user, and one for each of their actions, which makes the distinct count.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.frequencies import long_form
-from landfall.plans.cleaning import usable_events
-from landfall.plans.summary import TOTALS, time_totals, with_average
+from landfall.plans.cleaning import time_totals, usable_events
+from landfall.plans.summary import TOTALS, with_average
+from landfall.sources.folding import append_and_fold
 from landfall.sources.scratch import scratch_path
 from landfall.sources.store import Store
-from landfall.streaming.sinks import to_store, upsert
+from landfall.streaming.sinks import to_store
 from landfall.streaming.source import table_stream
 
 _MODES = ("action", "device_type")
@@ -24,13 +26,8 @@ _MODES = ("action", "device_type")
 def _running_counts(sessions: DataFrame) -> DataFrame:
     events = usable_events(sessions).withColumn("overall", F.lit(""))
     values = long_form(events, ["overall", *_MODES], ["user_id", "secs_elapsed"])
-    # In a stream the current time is that of the batch, and a replayed batch gets the same again.
-    stamped = values.where("value IS NOT NULL").withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy("user_id", "column_name", "value").agg(
-        F.expr("count(*) AS action_count"),
-        *time_totals(),
-        F.expr("min(batch_time) = max(batch_time) AS first_seen"),
-    )
+    counters = values.where("value IS NOT NULL").groupBy("user_id", "column_name", "value")
+    return counters.agg(F.expr("count(*) AS action_count"), *time_totals())
 
 
 def _as_updates(changed: DataFrame) -> DataFrame:
@@ -39,17 +36,17 @@ def _as_updates(changed: DataFrame) -> DataFrame:
     return changed.selectExpr(
         "user_id",
         f"if(column_name = 'overall', {totals}, NULL) AS totals",
-        "bigint(column_name = 'action' AND first_seen) AS unique_actions",
+        "if(column_name = 'action', value, NULL) AS counted_action",
         *(f"if(column_name = '{column}', {standing}, NULL) AS {column}" for column in _MODES),
     )
 
 
+def _latest() -> list[Column]:
+    return [F.max("totals").alias("totals"), *(F.min(column).alias(column) for column in _MODES)]
+
+
 def _fold(updates: DataFrame) -> DataFrame:
-    return updates.groupBy("user_id").agg(
-        F.max("totals").alias("totals"),
-        F.sum("unique_actions").alias("unique_actions"),
-        *(F.min(column).alias(column) for column in _MODES),
-    )
+    return updates.groupBy("user_id", "counted_action").agg(*_latest())
 
 
 def start_user_summary(
@@ -58,15 +55,18 @@ def start_user_summary(
     """Update or insert the summary of every user who has events in a batch."""
 
     def write(changed: DataFrame, store: Store) -> None:
-        upsert(store, "summary", _fold(_as_updates(changed)), _fold)
+        append_and_fold(store, "summary", _as_updates(changed), _fold)
 
     return to_store(_running_counts(sessions), location, write, interval, mode="update")
 
 
 def current_user_summary(spark: SparkSession, location: str) -> DataFrame:
     """One row per user, as of the last batch of `start_user_summary`."""
-    users = _fold(Store(spark, location).read("summary")).select("*", "totals.*")
-    return with_average(users).selectExpr(
+    rows = _fold(Store(spark, location).read("summary"))
+    users = rows.groupBy("user_id").agg(
+        *_latest(), F.expr("count(counted_action) AS unique_actions")
+    )
+    return with_average(users.select("*", "totals.*")).selectExpr(
         "user_id", *TOTALS, "unique_actions", *(f"{column}.value AS {column}" for column in _MODES)
     )
 

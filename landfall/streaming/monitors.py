@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.profiling import missing_sql
 from landfall.plans.cleaning import action_or_default
+from landfall.sources.folding import append_and_fold
 from landfall.sources.schemas import LABEL, SESSIONS
 from landfall.sources.scratch import scratch_path
 from landfall.sources.store import Store
-from landfall.streaming.sinks import to_store, upsert
+from landfall.streaming.sinks import to_store
 from landfall.streaming.source import table_stream
 
 
@@ -31,7 +32,7 @@ def start_null_monitor(
     )
 
     def write(changed: DataFrame, store: Store) -> None:
-        upsert(store, "null_counts", changed, _latest_counts)
+        append_and_fold(store, "null_counts", changed, _latest_counts)
 
     return to_store(counts, location, write, interval, mode="update")
 

@@ -1,6 +1,9 @@
 """Ranking destinations for new users as they sign up."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.evaluation import rankings
@@ -8,28 +11,49 @@ from landfall.operators.lookup import Lookup
 from landfall.plans.destination_model import DestinationModel
 from landfall.plans.scoring import save_first_model
 from landfall.plans.summary import enrich, summarize_raw
+from landfall.sources.folding import append_and_fold
 from landfall.sources.scratch import materialize, scratch_path
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table, read_users, without_nan
 from landfall.streaming.sinks import to_store
 from landfall.streaming.source import table_stream
 
+# The summary is stored in folders of about this many users, and in no more folders than this.
+SHARD_USERS = 50_000
+MAX_SHARDS = 2**16
+
+
+def _shard(store: Store) -> Column:
+    return F.pmod(F.hash("user_id"), F.lit(store.facts["summary_shards"])).alias("shard")
+
+
+def save_summary(summary: DataFrame, store: Store) -> None:
+    """Write a stored `summary` by a hash of the user, so that few users take few files to find."""
+    store.facts["summary_shards"] = min(math.ceil((summary.count() + 1) / SHARD_USERS), MAX_SHARDS)
+    store.write("summary", summary.select("*", _shard(store)).repartition("shard"), "shard")
+
+
+def summary_of(users: DataFrame, summary: DataFrame, store: Store) -> DataFrame:
+    """These users' rows of the `summary` table that `save_summary` wrote to `store`."""
+    ids = users.selectExpr("id AS user_id")
+    (shards,) = ids.agg(F.collect_set(_shard(store))).first()
+    in_reach = summary.where(f"shard IN ({', '.join(map(str, [-1, *shards]))})")
+    return Lookup.over(ids, ["user_id"]).join(in_reach, "left_semi")
+
 
 def start_ranking(
-    signups: DataFrame,
-    model: DestinationModel,
-    summary: DataFrame,
-    location: str,
-    interval: str | None = None,
+    signups: DataFrame, saved: Store, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving user's best destinations to the table `rankings`."""
+    """Append each arriving user's best destinations to the table `rankings`.
+
+    `saved` holds a model, and a summary that `save_summary` wrote.
+    """
+    model, summary = DestinationModel.load(saved), saved.read("summary")
 
     def write(users: DataFrame, store: Store) -> None:
-        # Narrowing the summary to the batch first spares it a shuffle in every batch.
-        arrived = Lookup.over(users.selectExpr("id AS user_id"), ["user_id"])
-        theirs = arrived.join(summary, "left_semi")
-        scored = model.score_enriched(enrich(without_nan(users), theirs), ["id"])
-        store.append("rankings", rankings(scored, model.labels, ["id"]))
+        enriched = enrich(without_nan(users), summary_of(users, summary, saved))
+        ranked = rankings(model.score_enriched(enriched, ["id"]), model.labels, ["id"])
+        append_and_fold(store, "rankings", ranked, fold=lambda rows: rows)
 
     return to_store(signups, location, write, interval)
 
@@ -43,10 +67,10 @@ def stream_rank_signups(spark: SparkSession, data_dir: str, output: str | None =
     location = output or scratch_path(spark)
     saved = Store(spark, f"{location}/model")
     if "weights" not in saved:
-        summary = saved.write("summary", summarize_raw(read_table(spark, data_dir, "sessions")))
+        summary = materialize(summarize_raw(read_table(spark, data_dir, "sessions")))
+        save_summary(summary, saved)
         save_first_model(materialize(enrich(read_users(spark, data_dir), summary)), saved)
 
-    model, summary = DestinationModel.load(saved), saved.read("summary")
     signups = table_stream(spark, data_dir, "test_users", location)
-    start_ranking(signups, model, summary, location).awaitTermination()
+    start_ranking(signups, saved, location).awaitTermination()
     return Store(spark, location).read("rankings")

@@ -11,9 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.sources.store import Store
 
-# The number of appended parts at which a table of updates is folded into one.
-MAX_PARTS = 16
-
 
 def _start(writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -56,16 +53,3 @@ def to_store(
         store.commit()
 
     return _start(stream.writeStream.outputMode(mode).foreachBatch(commit_once), location, interval)
-
-
-def upsert(
-    store: Store, name: str, updates: DataFrame, fold: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Update or insert rows of a table that is read as `fold(store.read(name))`.
-
-    `fold` merges all rows of a key into one. A batch only appends the keys that it changed, so
-    its cost does not grow with the table. Now and then the parts are folded, to keep reads quick.
-    """
-    store.append(name, updates)
-    if len(store.paths(name)) >= MAX_PARTS:
-        store.write(name, fold(store.read(name)))

@@ -1,9 +1,12 @@
 """Reading a stored table as a stream."""
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landfall.sources import files
 from landfall.sources.schemas import TABLES
 from landfall.sources.store import Store
 from landfall.sources.tables import fingerprint, read_table, table_path
@@ -13,25 +16,41 @@ MAX_FILES_PER_BATCH = 1000
 _PIECES_PER_BATCH = 4
 
 
+def _follow(spark: SparkSession, name: str, folder: str, file_count: int) -> DataFrame:
+    per_batch = min(max(math.ceil(file_count / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder)
+
+
+def _cut_into_pieces(store: Store, name: str, paths: list[str]) -> None:
+    table = store.spark.read.schema(TABLES[name]).parquet(*paths)
+    rows_per_piece = math.ceil(table.count() / (MIN_BATCHES * _PIECES_PER_BATCH))
+    store.write(name, table, maxRecordsPerFile=rows_per_piece)
+    store.facts.update(cut=paths, fingerprint=fingerprint(store.spark, paths))
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, location: str) -> DataFrame:
     """All rows of a table as a stream of several batches, with its declared schema.
 
-    A stream takes whole files. A table with enough of them is read where it lies, and may grow.
-    One with too few is first cut into pieces under `location`, once, so that a restart finds the
-    same files; such a table must not change afterwards.
+    Files that are added to the table's folder are taken up, while it runs or after a restart. A
+    stream takes whole files, so if it begins with too few, those are read from pieces that are
+    cut once under `location`. Like any file of a stream, they must not change afterwards.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    store = Store(spark, f"{location}/source")
-    if name not in store and len(table.inputFiles()) < MIN_BATCHES:
-        rows_per_piece = math.ceil(table.count() / (MIN_BATCHES * _PIECES_PER_BATCH))
-        store.write(name, table, maxRecordsPerFile=rows_per_piece)
-        store.facts["cut_from"] = fingerprint(spark, path)
+    path, store = table_path(data_dir, name), Store(spark, f"{location}/source")
+    present = [unquote(file) for file in read_table(spark, data_dir, name).inputFiles()]
+    if not store.version:
+        if 0 < len(present) < MIN_BATCHES:
+            _cut_into_pieces(store, name, present)
         store.commit()
-    elif name in store and store.facts["cut_from"] != fingerprint(spark, path):
-        raise ValueError(f"{path} is not the table that was cut into pieces at {location}")
-    if name in store:
-        table, (path,) = store.read(name), store.paths(name)
+    if name not in store:
+        return _follow(spark, name, path, len(present))
 
-    per_batch = min(math.ceil(len(table.inputFiles()) / MIN_BATCHES), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(path)
+    cut = store.facts["cut"]
+    if not set(cut) <= set(present) or fingerprint(spark, cut) != store.facts["fingerprint"]:
+        raise ValueError(f"{path} is not the table that was cut into pieces at {location}")
+    pieces = _follow(spark, name, *store.paths(name), len(store.read(name).inputFiles()))
+    if not files.is_folder(spark, path):
+        return pieces
+    added = _follow(spark, name, path, len(present))
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return pieces.union(added.where(~file_name.isin([file.rpartition("/")[2] for file in cut])))

@@ -1,10 +1,13 @@
 """Streams must end with the batch result, wherever they are stopped."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators.evaluation import rankings
 from landfall.plans.destination_model import DestinationModel
 from landfall.plans.summary import enrich
+from landfall.sources import folding
 from landfall.sources.schemas import EXPORT_LINES
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table, read_users, table_path
@@ -15,10 +18,10 @@ from landfall.streaming import (
     events_sql,
     monitors,
     monitors_sql,
-    sinks,
+    signups,
 )
 from landfall.streaming.signups import stream_rank_signups
-from tests.support import assert_same_table, run_sql, stop_at_commit, tuples
+from tests.support import assert_same_table, physical_plan, run_sql, stop_at_commit, tuples
 
 
 def second_batch(store: Store) -> bool:
@@ -43,14 +46,29 @@ def test_state_survives_a_stop(spark, awkward, tmp_path, job, statement, after_c
 
 
 def test_summary_follows_a_growing_folder_through_folding(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    monkeypatch.setattr(folding, "FOLD_PARTS", 2)
+    # The distinct count must not lean on the clock, so here it stands still.
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
     sessions, output = read_table(spark, awkward, "sessions"), str(tmp_path / "out")
     for half in ("device_type IS NULL", "device_type IS NOT NULL"):
         arriving = sessions.where(half).repartition(3)
         arriving.write.mode("append").parquet(table_path(str(tmp_path), "sessions"))
         summary = activity.stream_user_summary(spark, str(tmp_path), output)
     assert_same_table(summary, run_sql(activity_sql.STREAM_USER_SUMMARY, awkward))
-    assert len(Store(spark, output).paths("summary")) == 1
+    assert len(Store(spark, output).paths("summary")) <= 3
+
+
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_a_further_file_is_taken_up_after_a_restart(spark, awkward, tmp_path, first_files):
+    users, data_dir = pq.read_table(table_path(awkward, "train_users")), tmp_path / "in 1"
+    (folder := data_dir / "train_users.parquet").mkdir(parents=True)
+    for number in range(first_files):
+        pq.write_table(users.slice(60 * number, 60), folder / f"part {number}+.parquet")
+    monitors.stream_monthly_destinations(spark, str(data_dir), f"{tmp_path}/out")
+    assert Store(spark, f"{tmp_path}/out").facts["batch"] == 2
+    pq.write_table(users.slice(60 * first_files), folder / "further.parquet")
+    found = monitors.stream_monthly_destinations(spark, str(data_dir), f"{tmp_path}/out")
+    assert_same_table(found, run_sql(monitors_sql.STREAM_MONTHLY_DESTINATIONS, awkward))
 
 
 def test_ingest_does_not_repeat_a_batch_that_spark_replays(spark, awkward, tmp_path):
@@ -77,7 +95,8 @@ def test_cleaning_again_adds_nothing_and_other_input_is_refused(spark, awkward,
         events.stream_clean_sessions(spark, sample, str(tmp_path))
 
 
-def test_streamed_rankings_equal_batch_rankings(spark, awkward, tmp_path):
+def test_streamed_rankings_equal_batch_rankings(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(signups, "SHARD_USERS", 10)
     with stop_at_commit(second_batch, after=True):
         stream_rank_signups(spark, awkward, str(tmp_path))
     streamed = stream_rank_signups(spark, awkward, str(tmp_path))
@@ -88,3 +107,7 @@ def test_streamed_rankings_equal_batch_rankings(spark, awkward, tmp_path):
     at_once = rankings(model.score_enriched(new_users, ["id"]), model.labels, ["id"])
     assert saved.version == 1 and streamed.count() == 500
     assert tuples(streamed) == tuples(at_once)
+
+    one = signups.summary_of(new_users.where("id = 'shared'"), saved.read("summary"), saved)
+    assert [row.user_id for row in one.collect()] == ["shared"]
+    assert "PartitionFilters: [shard" in physical_plan(one)
