@@ -1,10 +1,13 @@
 """Reading a table of raw CSV lines, which has `file_name`, `line_no` and `line_text`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.csv_fields import SPELLINGS, blank_sql, matches_sql, split_fields, typed_sql
+from landfall.functions.literals import text_sql
 from landfall.operators.lookup import Lookup
 from landfall.operators.ranking import with_rank
 
@@ -36,23 +39,20 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
     )
 
 
-def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed columns of `schema`, a `verdict` and, for a rejected line, the `reason`.
-
-    Each line gets exactly one of `VERDICTS`. A column that is not nullable must have a value.
-    """
+def _judge(split: DataFrame, schema: StructType, texts: Sequence[str], width: str) -> DataFrame:
+    """Judge lines that have `_fields`, given the SQL of each column's text and of their number."""
     values, faults = {}, []
-    for position, field in enumerate(schema):
-        text, type_name = f"get(_fields, {position})", field.dataType.simpleString()
+    for field, text in zip(schema, texts):
+        type_name = field.dataType.simpleString()
         values[field.name] = F.expr(typed_sql(text, type_name))
         excused = blank_sql(text, type_name) if field.nullable else "false"
         faults.append(f"WHEN `{field.name}` IS NULL AND NOT {excused} THEN 'no valid {field.name}'")
 
     value_fault = F.expr(f"CASE {' '.join(faults)} END")
     shape_fault = F.expr(
-        "CASE WHEN _fields IS NULL THEN 'broken quoting'"
-        f" WHEN size(_fields) != {len(schema)}"
-        f" THEN concat(size(_fields), ' fields instead of {len(schema)}') END"
+        f"CASE WHEN {width} IS NULL THEN 'no usable header'"
+        " WHEN _fields IS NULL THEN 'broken quoting'"
+        f" WHEN size(_fields) != {width} THEN size(_fields) || ' fields instead of ' || {width} END"
     )
     verdict = F.expr(
         f"CASE WHEN {SKIPPED} THEN 'skipped' WHEN _shape_fault IS NOT NULL THEN 'bad_shape'"
@@ -60,14 +60,49 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     reason = F.expr(f"if({SKIPPED}, NULL, coalesce(_shape_fault, _value_fault))")
     return (
-        lines.withColumn("_fields", split_fields("line_text"))
-        .withColumns(values)
+        split.withColumns(values)
         .withColumns({"_shape_fault": shape_fault, "_value_fault": value_fault})
         .withColumns({"verdict": verdict, "reason": reason})
         .drop("_fields", "_shape_fault", "_value_fault")
     )
 
 
+def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed columns of `schema`, a `verdict` and, for a rejected line, the `reason`.
+
+    Each line gets exactly one of `VERDICTS`. A column that is not nullable must have a value.
+    """
+    split = lines.withColumn("_fields", split_fields("line_text"))
+    return _judge(
+        split, schema, [f"get(_fields, {n})" for n in range(len(schema))], str(len(schema))
+    )
+
+
+def file_headers(lines: DataFrame) -> Lookup:
+    """Each file's column `names`; null unless it has a sound header of distinct, filled names."""
+    header = F.expr("min_by(line_text, if(line_no = 1, line_id, NULL)) AS header")
+    files = lines.groupBy("file_name").agg(header, F.expr("count(*) AS n"))
+    sound = "size(array_distinct(array_remove(names, ''))) = array_size(names)"
+    named = files.withColumn("names", split_fields("header"))
+    headers = named.selectExpr("file_name", "n", f"if({sound}, names, NULL) AS names")
+    return Lookup.build(headers, ["file_name"], demand="n")
+
+
+def parse_headed_records(lines: DataFrame, schema: StructType, headers: Lookup) -> DataFrame:
+    """As `parse_records`, but `file_headers` say which columns each file has, in which order.
+
+    `record` maps the name of every column, declared or not, to its text. A declared column that a
+    file lacks is blank. All lines of a file without usable names are rejected.
+    """
+    headed = headers.join(lines, columns={"names": "_names"})
+    split = headed.withColumn("_fields", split_fields("line_text")).selectExpr(
+        "*",
+        "if(size(_fields) = array_size(_names), map_from_arrays(_names, _fields), NULL) AS record",
+    )
+    texts = [f"nvl(record[{text_sql(name)}], '')" for name in schema.names]
+    return _judge(split, schema, texts, "array_size(_names)").drop("_names")
+
+
 def infer_columns(lines: DataFrame) -> DataFrame:
     """The name, narrowest fitting type and missing count of each column of each file.
 

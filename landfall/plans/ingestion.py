@@ -4,10 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.operators.lookup import Lookup
 from landfall.operators.profiling import stack_named
 from landfall.operators.records import SKIPPED, VERDICTS, infer_columns, parse_records
+from landfall.sources.folding import append_and_fold
 from landfall.sources.schemas import SESSIONS, TEST_USERS, TRAIN_USERS, USER_KEY
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
@@ -24,11 +26,13 @@ def parse_session_lines(lines: DataFrame) -> DataFrame:
     return parse_records(lines, SESSIONS)
 
 
-def parse_user_lines(lines: DataFrame) -> DataFrame:
+def parse_user_lines(
+    lines: DataFrame, parse: Callable[[DataFrame, StructType], DataFrame] = parse_records
+) -> DataFrame:
     """Exported users with their typed values and a verdict. The file's name tells the layout."""
     labelled = F.col("file_name").startswith("train")
-    train = parse_records(lines.where(labelled), TRAIN_USERS).withColumn("split", F.lit("train"))
-    test = parse_records(lines.where(~labelled), TEST_USERS).withColumn("split", F.lit("test"))
+    train = parse(lines.where(labelled), TRAIN_USERS).withColumn("split", F.lit("train"))
+    test = parse(lines.where(~labelled), TEST_USERS).withColumn("split", F.lit("test"))
     return train.unionByName(test, allowMissingColumns=True)
 
 
@@ -48,22 +52,30 @@ def sort_out(lines: DataFrame, parse: Parser) -> DataFrame:
     )
 
 
+def _fold_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("file_name", "block").agg(F.bit_or("bits").alias("bits"))
+
+
 def load_exports(store: Store, lines: DataFrame, parse: Parser, columns: Sequence[str]) -> None:
     """Add the lines that `store` has not seen to its tables `accepted` and `quarantine`.
 
-    The table `loaded` notes how far each file has been read and is committed with the rows, so a
-    file that comes again adds only lines beyond that point.
+    A line is known by its file and its number, so lines may come in any order and again. The table
+    `loaded` has one bit for each, in blocks of 64, and is committed with the rows.
     """
-    reached = lines.selectExpr("file_name", "line_no AS last_line")
+    placed = lines.selectExpr(
+        "*", "shiftright(line_no, 6) AS block", "shiftleft(1L, line_no) AS bits"
+    )
     if "loaded" in store:
-        loaded = store.read("loaded")
-        known = Lookup.over(loaded, ["file_name"]).join(lines)
-        lines = known.where("last_line IS NULL OR line_no > last_line").drop("last_line")
-        reached = reached.unionByName(loaded)
+        sent = Lookup.build(lines.select("file_name").distinct(), ["file_name"])
+        earlier = _fold_marks(sent.join(store.read("loaded"), "left_semi"))
+        known = Lookup.build(earlier, ["file_name", "block"]).join(placed, columns={"bits": "seen"})
+        placed = known.where("nvl(seen, 0) & bits = 0").drop("seen")
 
     tables = {"accepted": ["file_name", *columns], "quarantine": QUARANTINE_COLUMNS}
-    store.route(sort_out(lines, parse), F.col("outcome"), tables, append=True)
-    store.write("loaded", reached.groupBy("file_name").agg(F.max("last_line").alias("last_line")))
+    store.route(
+        sort_out(placed.select(*lines.columns), parse), F.col("outcome"), tables, append=True
+    )
+    append_and_fold(store, "loaded", _fold_marks(placed), _fold_marks)
     store.commit()
 
 

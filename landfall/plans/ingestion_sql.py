@@ -6,7 +6,7 @@ _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _DECIMAL = r"'-?\d+(\.\d+)?'"
 
 
-def _split_lines(table: str) -> str:
+def split_lines(table: str) -> str:
     """A table of lines with `f`, the unquoted fields, which is null if the quoting is broken."""
     return f"""
     SELECT *, line_no = 1 OR line_text = '' AS skipped,
@@ -18,11 +18,11 @@ def _split_lines(table: str) -> str:
     """
 
 
-def _is_number(field: str) -> str:
+def is_number(field: str) -> str:
     return f"({field} IN ('', 'NaN') OR regexp_full_match({field}, {_DECIMAL}))"
 
 
-def _is_date(field: str) -> str:
+def is_date(field: str) -> str:
     return f"({field} = '' OR length({field}) = 10 AND try_cast({field} AS DATE)::TEXT = {field})"
 
 
@@ -31,8 +31,8 @@ SELECT line_id, file_name, nullif(f[1], '') AS user_id, nullif(f[2], '') AS acti
        nullif(f[3], '') AS action_type, nullif(f[4], '') AS action_detail,
        nullif(f[5], '') AS device_type, try_cast(nullif(f[6], 'NaN') AS DOUBLE) AS secs_elapsed,
        CASE WHEN skipped THEN 'skipped' WHEN f IS NULL OR len(f) != 6 THEN 'bad_shape'
-            WHEN {_is_number("f[6]")} THEN 'accepted' ELSE 'bad_value' END AS verdict
-FROM ({_split_lines("session_lines")})
+            WHEN {is_number("f[6]")} THEN 'accepted' ELSE 'bad_value' END AS verdict
+FROM ({split_lines("session_lines")})
 """
 
 _JUDGED_USER_LINES = f"""
@@ -45,10 +45,10 @@ SELECT line_id, file_name, if(starts_with(file_name, 'train'), 'train', 'test')
        nullif(f[11], '') AS first_browser, nullif(f[12], '') AS country_destination,
        CASE WHEN skipped THEN 'skipped'
             WHEN f IS NULL OR len(f) != if(split = 'train', 12, 11) THEN 'bad_shape'
-            WHEN f[1] != '' AND {_is_date("f[2]")} AND {_is_date("f[3]")} AND {_is_number("f[5]")}
+            WHEN f[1] != '' AND {is_date("f[2]")} AND {is_date("f[3]")} AND {is_number("f[5]")}
                  AND regexp_full_match(f[7], '[0-9]{{0,9}}') AND (split = 'test' OR f[12] != '')
             THEN 'accepted' ELSE 'bad_value' END AS verdict
-FROM ({_split_lines("user_lines")})
+FROM ({split_lines("user_lines")})
 """
 
 INGEST_SESSIONS_CSV = f"""
@@ -74,8 +74,8 @@ GROUP BY source_table, file_name
 
 INFER_CSV_SCHEMA = f"""
 WITH lines AS (
-    SELECT 'session_lines' AS source_table, * FROM ({_split_lines("session_lines")})
-    UNION ALL SELECT 'user_lines', * FROM ({_split_lines("user_lines")})
+    SELECT 'session_lines' AS source_table, * FROM ({split_lines("session_lines")})
+    UNION ALL SELECT 'user_lines', * FROM ({split_lines("user_lines")})
 ),
 cells AS (
     SELECT source_table, file_name, line_no, len(f) AS width,
@@ -84,7 +84,7 @@ cells AS (
 )
 SELECT source_table, file_name, position, h.text AS column_name,
        CASE WHEN bool_and(regexp_full_match(v.text, '-?[0-9]{{1,18}}')) THEN 'bigint'
-            WHEN coalesce(bool_and({_is_number("v.text")}), true) THEN 'double'
+            WHEN coalesce(bool_and({is_number("v.text")}), true) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(*) FILTER (v.text IN ('', 'NaN')) AS missing_count
 FROM (FROM cells WHERE line_no = 1) h

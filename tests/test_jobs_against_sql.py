@@ -30,6 +30,7 @@ SIZE_DEPENDENT = [
     "session_value_counts",
     "describe_user_numbers",
     "one_hot_users",
+    "csv_to_inferred_features",
     "prior_baseline",
     "top_five_destinations",
     "stream_clean_sessions",
@@ -56,7 +57,7 @@ def test_with_the_plans_for_huge_tables(spark, awkward, as_if_huge, with_sibling
 
 @pytest.mark.parametrize("name", ["build_feature_matrix", "feature_dictionary"])
 def test_with_very_many_levels(spark, awkward, as_if_huge, monkeypatch, with_siblings, name):
-    monkeypatch.setattr("landfall.operators.encoding.MAX_LEVELS", 10)
+    monkeypatch.setattr("landfall.operators.encoding.INLINE_LEVELS", 20)
     with_siblings(partial(_check, spark, awkward))
 
 
@@ -78,6 +79,8 @@ def test_on_sample_tables(spark, sample, with_siblings, name):
         "feature_dictionary",
         "class_report",
         "ingest_users_csv",
+        "csv_to_inferred_features",
+        "class_weights",
         "stream_user_summary",
     ],
 )
