@@ -9,7 +9,7 @@ from landfall.operators.percentiles import column_percentiles
 from landfall.operators.profiling import aggregate_rows, correlations, describe, histograms
 from landfall.operators.scaling import column_bounds, min_max_scale
 from landfall.plans.cleaning import usable_events
-from landfall.plans.features import ACTIVITY_BUCKETS
+from landfall.plans.features import ACTIVITY_BUCKETS, fit_edges_and_age
 from landfall.plans.summary import SUMMARY_NUMBERS, activity_totals, enrich_users
 from landfall.plans.user_fields import capped_age
 from landfall.sources.schemas import USER_KEY
@@ -79,17 +79,8 @@ def age_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity buckets with edges taken from this data's percentiles, not from the presets."""
     numbers = _stored_numbers(spark, data_dir)
-    sources = {
-        "action_count": ("active_action_count", (25, 50, 75)),
-        "duration": ("duration", (75,)),
-        "avg_duration": ("avg_duration", (75,)),
-    }
-    columns = [column for column, _ in sources.values()]
-    found = column_percentiles(numbers, columns, (25, 50, 75)).collect()
-    buckets = {}
-    for measure, (column, wanted) in sources.items():
-        edges = [row.value for row in found if row.measure == column and row.percentile in wanted]
-        buckets[ACTIVITY_BUCKETS[measure]] = bucket_with_zero(measure, edges)
+    edges, _ = fit_edges_and_age(numbers)
+    buckets = {bucket: bucket_with_zero(m, edges[m]) for m, bucket in ACTIVITY_BUCKETS.items()}
     return numbers.withColumns(buckets).select(*USER_KEY, *buckets)
 
 

@@ -4,6 +4,7 @@ A few statistics are fitted on all users. Given those, a user's features follow
 alone, so the same code serves training, batch scoring and streams.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,11 +15,12 @@ from landfall import presets
 from landfall.concurrency import side_by_side
 from landfall.functions.scalars import bucket_with_zero, differs_flag
 from landfall.operators.frequencies import value_counts
+from landfall.operators.percentiles import column_percentiles
 from landfall.operators.profiling import mutual_information, null_counts
 from landfall.operators.rare_values import collapse_rare, frequent_values, rare_values
 from landfall.plans.dates import DATE_PARTS, NoBooking, with_calendar_features
 from landfall.plans.summary import enrich_users
-from landfall.plans.user_fields import age_group, merge_mobile_browsers, usable_age
+from landfall.plans.user_fields import age_group, capped_age, merge_mobile_browsers, usable_age
 from landfall.sources.schemas import EVENT_CATEGORIES, LABEL, USER_CATEGORIES
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
@@ -46,39 +48,62 @@ DISCRETE_FEATURES = (
 )
 
 
+def fit_edges_and_age(users: DataFrame) -> tuple[dict[str, list[float]], float | None]:
+    """The bucket edges of each activity measure, and the median capped age, if anyone has one.
+
+    The edges of the event count are those among users with any events.
+    """
+    measures = users.withColumns(
+        {"action_count": F.nullifzero("action_count"), "age": capped_age()}
+    )
+    wanted = {**presets.ACTIVITY_PERCENTILES, "age": (50,)}
+    every = sorted({percentile for some in wanted.values() for percentile in some})
+    found = sorted(column_percentiles(measures, list(wanted), every).collect())
+    edges = {
+        name: [row.value for row in found if row.measure == name and row.percentile in some]
+        for name, some in wanted.items()
+    }
+    ages = edges.pop("age")
+    return edges, ages[0] if ages else None
+
+
 @dataclass(frozen=True)
 class FeatureStatistics:
-    """All that feature building learns from the data."""
+    """All that feature building learns from the data, or takes from the presets."""
 
     frequent: dict[str, list[str]]
     no_booking: NoBooking
+    edges: Mapping[str, Sequence[float]]
+    fill_age: float | None
 
     @classmethod
-    def fit(cls, enriched: DataFrame) -> Self:
-        """Learn from a stored table of enriched users."""
+    def fit(cls, enriched: DataFrame, learn_edges: bool = False) -> Self:
+        """Learn from a stored table of enriched users, the edges and fill age only on request."""
         users = merge_mobile_browsers(enriched)
-        frequent, no_booking = side_by_side(
+        preset = presets.ACTIVITY_EDGES, presets.DEFAULT_AGE
+        frequent, no_booking, (edges, fill_age) = side_by_side(
             users.sparkSession,
             lambda: frequent_values(users, presets.RARE_RULES, users.count()),
             lambda: NoBooking.fit(users),
+            lambda: fit_edges_and_age(users) if learn_edges else preset,
         )
-        return cls(frequent, no_booking)
+        return cls(frequent, no_booking, edges, fill_age)
 
     @classmethod
     def from_json(cls, document: dict) -> Self:
         """Rebuild the statistics from `to_json`."""
-        return cls(document["frequent"], NoBooking(**document["no_booking"]))
+        return cls(**(document | {"no_booking": NoBooking(**document["no_booking"])}))
 
     def to_json(self) -> dict:
         """The statistics as plain JSON values."""
-        return {"frequent": self.frequent, "no_booking": self.no_booking._asdict()}
+        return vars(self) | {"no_booking": self.no_booking._asdict()}
 
 
 def engineer(enriched: DataFrame, statistics: FeatureStatistics) -> DataFrame:
     """Turn enriched users into features, with no join or shuffle."""
     users = collapse_rare(merge_mobile_browsers(enriched), presets.RARE_RULES, statistics.frequent)
     derived = {
-        bucket: bucket_with_zero(measure, presets.ACTIVITY_EDGES[measure])
+        bucket: bucket_with_zero(measure, statistics.edges[measure])
         for measure, bucket in ACTIVITY_BUCKETS.items()
     }
     derived["age_group"] = age_group()
@@ -86,7 +111,7 @@ def engineer(enriched: DataFrame, statistics: FeatureStatistics) -> DataFrame:
     derived["not_english"] = differs_flag("language", presets.BASE_LANGUAGE)
     features = (
         users.withColumns({name: derived[name] for name in DERIVED_FEATURES})
-        .withColumn("age", usable_age())
+        .withColumn("age", usable_age(statistics.fill_age))
         .fillna(presets.UNTRACKED, "first_affiliate_tracked")
     )
     return with_calendar_features(features, statistics.no_booking)
@@ -116,6 +141,29 @@ def engineer_features(spark: SparkSession, data_dir: str, output: str | None = N
     return features
 
 
+def apply_saved_statistics(enriched: DataFrame, location: str) -> DataFrame:
+    """The features of any enriched users, by the statistics that are committed at `location`."""
+    saved = Store(enriched.sparkSession, location).facts["statistics"]
+    return engineer(enriched, FeatureStatistics.from_json(saved))
+
+
+def fit_and_apply_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every user's features with bucket edges and a fill age learned from these users.
+
+    The statistics are saved under `output`/statistics first, and the features are built from the
+    saved values, as those of later users will be.
+    """
+    enriched, store = materialize(enrich_users(spark, data_dir)), Store(spark, output)
+    saved = Store(spark, f"{store.location}/statistics")
+    saved.facts["statistics"] = FeatureStatistics.fit(enriched, learn_edges=True).to_json()
+    saved.commit()
+    features = store.write("features", apply_saved_statistics(enriched, saved.location))
+    store.commit()
+    return features
+
+
 def rare_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the features lose by merging rare values: each such value and its number of users."""
     users = merge_mobile_browsers(enrich_users(spark, data_dir))

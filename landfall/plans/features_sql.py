@@ -4,7 +4,12 @@ from landfall.plans.dates_sql import CALENDAR_FEATURES
 from landfall.plans.features import DISCRETE_FEATURES
 from landfall.plans.frequencies_sql import known_values
 from landfall.plans.summary_sql import ALL_USERS, ENRICH_USERS
-from landfall.plans.user_fields_sql import AGE_GROUP_COLUMN, BROWSER_COLUMN, collapsed_columns
+from landfall.plans.user_fields_sql import (
+    AGE_GROUP_COLUMN,
+    BROWSER_COLUMN,
+    CLEAN_AGES,
+    collapsed_columns,
+)
 from landfall.presets import RARE_RULES
 
 _MERGED_BROWSERS = f"SELECT * REPLACE ({BROWSER_COLUMN}) FROM ({ENRICH_USERS})"
@@ -36,6 +41,23 @@ SELECT collapsed.* REPLACE (
 FROM collapsed JOIN ({CALENDAR_FEATURES}) dates USING (split, id)
 """
 
+FIT_AND_APPLY_FEATURES = f"""
+WITH features AS ({ENGINEER_FEATURES}),
+edges AS (
+    SELECT quantile_cont(nullif(action_count, 0), [0.25, 0.5, 0.75]) AS counts,
+           quantile_cont(duration, 0.75) AS total, quantile_cont(avg_duration, 0.75) AS average
+    FROM features
+)
+SELECT features.* REPLACE (
+           ages.age AS age,
+           if(action_count = 0, 0, 1 + len([e FOR e IN counts IF e < action_count]))::INT
+           AS action_count_quartile,
+           if(duration = 0, 0, 1 + (total < duration)::INT) AS duration_group,
+           if(avg_duration = 0, 0, 1 + (average < avg_duration)::INT) AS avg_duration_group
+       )
+FROM features JOIN ({CLEAN_AGES}) ages USING (split, id), edges
+"""
+
 RARE_VALUE_REPORT = f"""
 SELECT column_name, value, count(*) AS users,
        if(column_name = 'affiliate_provider', 'other', 'Other') AS replacement

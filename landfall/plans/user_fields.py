@@ -21,9 +21,9 @@ def capped_age() -> Column:
     return capped(nan_to_null("age"), presets.AGE_CAP)
 
 
-def usable_age() -> Column:
-    """The capped age, or the preset stand-in where there is none."""
-    return F.coalesce(capped_age(), F.lit(presets.DEFAULT_AGE))
+def usable_age(stand_in: float | None = presets.DEFAULT_AGE) -> Column:
+    """The capped age, or the stand-in where there is none."""
+    return F.coalesce(capped_age(), F.lit(stand_in))
 
 
 def age_group() -> Column:

@@ -61,6 +61,9 @@ ACTIVITY_EDGES = {
     "avg_duration": (16553.7889474,),
 }
 
+# The percentiles that give those edges when they are learned from the data.
+ACTIVITY_PERCENTILES = {"action_count": (25, 50, 75), "duration": (75,), "avg_duration": (75,)}
+
 # Ages in years: the highest believed, the stand-in for none, and the limits of the age bands.
 AGE_CAP = 80.0
 DEFAULT_AGE = 33.0
