@@ -1,5 +1,9 @@
 """Loads and merges must be safe to repeat and to interrupt."""
 
+import math
+
+import pytest
+
 from landfall.plans import ingestion_sql
 from landfall.plans.ingestion import (
     ingest_sessions_csv,
@@ -8,11 +12,13 @@ from landfall.plans.ingestion import (
     parse_session_lines,
     upsert_users,
 )
-from landfall.plans.refresh import refresh_session_summary
+from landfall.plans.refresh import refresh_many_deliveries, refresh_session_summary
 from landfall.plans.refresh_sql import REFRESH_SESSION_SUMMARY
+from landfall.plans.reranking import refresh_predictions
 from landfall.plans.summary_sql import SUMMARIZE_SESSIONS
-from landfall.sources.schemas import SESSIONS
+from landfall.sources.schemas import SESSIONS, TEST_USERS
 from landfall.sources.store import Store
+from landfall.sources.submission import read_submission
 from landfall.sources.tables import read_table
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_table, run_sql, stop_at_commit, tuples
@@ -20,8 +26,8 @@ from tests.support import assert_same_table, run_sql, stop_at_commit, tuples
 
 def test_each_line_is_loaded_once(spark, awkward, tmp_path, either_plan):
     output, lines = str(tmp_path), read_table(spark, awkward, "session_lines")
-    beginnings = lines.where("line_no <= 3")
-    load_exports(Store(spark, output), beginnings, parse_session_lines, SESSIONS.names)
+    for part in ("line_no > 20", "line_no % 3 = 0"):
+        load_exports(Store(spark, output), lines.where(part), parse_session_lines, SESSIONS.names)
     with stop_at_commit(lambda store: True):
         ingest_sessions_csv(spark, awkward, output)
 
@@ -38,6 +44,13 @@ def test_each_line_is_loaded_once(spark, awkward, tmp_path, either_plan):
     assert reasons["u,NaN,t,d,phone,41 sec"] == "no valid secs_elapsed"
 
 
+def test_long_files_may_be_loaded_backwards(spark, sample):
+    store, lines = Store(spark), read_table(spark, sample, "session_lines")
+    for first in (130, 64, 1):
+        load_exports(store, lines.where(f"line_no >= {first}"), parse_session_lines, SESSIONS.names)
+    assert_same_table(store.read("accepted"), run_sql(ingestion_sql.INGEST_SESSIONS_CSV, sample))
+
+
 def test_user_lines_may_come_again_and_out_of_order(spark, awkward, tmp_path):
     output, lines = str(tmp_path), read_table(spark, awkward, "user_lines")
     with stop_at_commit(lambda store: store.version == 1):
@@ -68,12 +81,13 @@ def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
     output = str(tmp_path / "out")
     with stop_at_commit(lambda store: store.version == 1):
         refresh_session_summary(spark, data_dir, output)
-    before = Store(spark, output).read("summary")
+    before = Store(spark, output).read("summary").drop("last_delivery")
     assert_same_table(before.drop("late_events", "is_new"), run_sql(SUMMARIZE_SESSIONS, data_dir))
 
     after = refresh_session_summary(spark, data_dir, output)
     assert_same_table(after, run_sql(REFRESH_SESSION_SUMMARY, data_dir))
     assert {row[0] for row in set(tuples(after)) & set(tuples(before))} == {"regular", "unaffected"}
+    assert Store(spark, output).facts["bystanders"] == {"relabelled": 2, "retimed": 1}
 
     assert_same_table(refresh_session_summary(spark, data_dir, output), after)
     next_day = write_tables(tmp_path / "next", late_sessions=[late_event] * 2)
@@ -81,3 +95,68 @@ def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
     assert tuples(newcomer.select("action_count", "late_events")) == [(7, 7)]
     newcomer = refresh_session_summary(spark, next_day, output, "equal rows again").where("is_new")
     assert tuples(newcomer.select("action_count", "late_events")) == [(9, 9)]
+    assert len(Store(spark, output).paths("tallies")) == 1
+    assert Store(spark, output).read("tallies").count() == 6
+
+
+def test_a_resent_delivery_is_skipped_also_after_a_stop(spark, tmp_path):
+    def event(user: str, seconds: float | None) -> tuple:
+        return user, "search", "click", "list", "iPhone", seconds
+
+    arrivals = [(1, "z", "ann", 30.0), (2, "z", "eve", 999.0), (3, "b", "bob", 50.0)]
+    arrivals += [(3, "a", "bob", 70.0)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        sessions=[event("ann", 10.0), event("idle", None), event("idle", None)],
+        session_deliveries=[(n, *row[:2], *event(*row[2:])) for n, row in enumerate(arrivals)],
+    )
+    output, columns = str(tmp_path / "out"), ["user_id", "duration", "last_delivery", "is_new"]
+    with stop_at_commit(lambda store: store.version == 2):
+        refresh_many_deliveries(spark, data_dir, output)
+    halfway = Store(spark, output).read("summary").select(columns)
+    assert tuples(halfway) == [("ann", 40, "z", False), ("idle", 40, None, False)]
+    for _ in range(2):
+        assert tuples(refresh_many_deliveries(spark, data_dir, output).select(columns)) == [
+            ("ann", 40, "z", False),
+            ("bob", 120, "b", True),
+            ("idle", 80, None, False),
+        ]
+    assert Store(spark, output).facts["deliveries"] == ["z", "a", "b"]
+
+
+def test_rankings_follow_changed_users_with_the_first_runs_scaling(spark, tmp_path):
+    def user(name: str, age: float) -> tuple:
+        return name, None, None, None, age, *[None] * 6
+
+    # The numbers come by name, so input 2 is the age, and input 9 the duration. Their sum goes
+    # through unit 0 of both hidden layers, and becomes the odds of label B.
+    weights = [(1, 2, 0, 1.0), (1, 9, 0, 1.0), (2, 0, 0, 1.0), (3, 0, 1, 1.0)]
+    lines = [",".join(TEST_USERS.names), "older,,,,60,,,,,,", "added,,,new,30,,,,,,", "same,bad"]
+    data_dir = write_tables(
+        tmp_path / "in",
+        sessions=[("t1", "show", "a", "a", None, 10.0), ("idle", "show", "a", "a", None, None)],
+        late_sessions=[("t2", "show", "a", "a", None, 30.0)],
+        train_users=[(*user("t1", 20.0), "A"), (*user("t2", 40.0), "B")],
+        test_users=[user(name, 20.0) for name in ("same", "older", "idle")],
+        user_lines=[(n, "test_users.csv", n, text) for n, text in enumerate(lines, 1)],
+        start_weights=weights,
+    )
+
+    def chances(sums: dict[str, float]) -> list[tuple]:
+        def sigmoid(x: float) -> float:
+            return 1 / (1 + math.exp(-x))
+
+        return [(u, 1, "B", pytest.approx(sigmoid(sigmoid(sigmoid(x))))) for u, x in sums.items()]
+
+    output = str(tmp_path / "out")
+    with stop_at_commit(lambda store: store.location == output and store.version == 1):
+        refresh_predictions(spark, data_dir, output)
+    first = Store(spark, output).read("rankings").where("rank = 1")
+    assert tuples(first) == chances({"idle": 1, "older": 0, "same": 0})
+    for _ in range(2):
+        ranked = refresh_predictions(spark, data_dir, output)
+        expected = chances({"added": 0.5, "idle": 2, "older": 2, "same": 0})
+        assert tuples(ranked.where("rank = 1")) == expected
+    assert Store(spark, output).version == 2
+    assert_same_table(read_submission(spark, f"{output}/submission"), ranked.drop("probability"))
+    assert Store(spark, f"{output}/users").read("quarantine").first().line_text == "same,bad"

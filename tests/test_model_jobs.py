@@ -8,17 +8,20 @@ import pandas as pd
 import pytest
 
 from landfall.concurrency import side_by_side
+from landfall.model.inputs import Inputs
 from landfall.model.network import Network
 from landfall.model.training import Learner
 from landfall.operators.encoding import LayoutMismatch
 from landfall.operators.evaluation import label_probabilities
-from landfall.plans import experiments, matrix, training
+from landfall.plans import experiments, matrix, prior_correction, training
 from landfall.plans.destination_model import DestinationModel
 from landfall.plans.matrix_sql import PREPARE_TRAINING_SET
+from landfall.plans.prediction_run import raw_to_submission
 from landfall.plans.scoring import score_new_users
 from landfall.sources.store import Store
+from landfall.sources.submission import read_submission
 from landfall.sources.tables import table_path
-from tests.support import assert_same_table, run_sql, tuples
+from tests.support import assert_same_table, gradient_of, run_sql, tuples
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -27,18 +30,22 @@ def inputs_prepared_once():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(training, "model_inputs", prepare)
         patch.setattr(experiments, "model_inputs", prepare)
+        patch.setattr(prior_correction, "model_inputs", prepare)
         yield
 
 
 @pytest.fixture(scope="module")
 def runs(spark, sample, awkward, tmp_path_factory):
-    """Each job's result, and the stores of two of them. The jobs train at the same time."""
+    """Each job's result, and the stores of three of them. The jobs train at the same time."""
     side_by_side(spark, *(partial(training.model_inputs, spark, d) for d in (sample, awkward)))
-    model, refit = (str(tmp_path_factory.mktemp(name)) for name in ("model", "refit"))
+    model, refit, prior = (str(tmp_path_factory.mktemp("model")) for _ in range(3))
     jobs = {
         "weighted": partial(training.train_destination_network, spark, sample, model),
         "resampled": partial(training.train_resampled_network, spark, sample),
         "refit": partial(training.refit_on_all_users, spark, sample, refit),
+        "corrected": partial(prior_correction.prior_corrected_submission, spark, sample, prior),
+        "new_users": partial(score_new_users, spark, sample),
+        "whole_run": partial(raw_to_submission, spark, sample),
         "history": partial(training.training_history, spark, awkward),
         "resumed": partial(training.resume_training, spark, awkward),
         "weighting": partial(experiments.compare_class_weighting, spark, sample),
@@ -47,7 +54,8 @@ def runs(spark, sample, awkward, tmp_path_factory):
         "baselines": partial(experiments.compare_with_baselines, spark, sample),
     }
     results = dict(zip(jobs, side_by_side(spark, *jobs.values())))
-    return SimpleNamespace(**results, store=Store(spark, model), refit_store=Store(spark, refit))
+    stores = {"store": model, "refit_store": refit, "prior_store": prior}
+    return SimpleNamespace(**results, **{name: Store(spark, path) for name, path in stores.items()})
 
 
 def mean_recall(scores: pd.DataFrame) -> pd.Series:
@@ -79,6 +87,39 @@ def test_a_reloaded_model_scores_as_before(spark, sample, runs):
     assert tuples(scored(inputs.examples)) == tuples(scores.select("id", "country", "probability"))
     new = score_new_users(spark, sample, model=store.location)
     assert_same_table(new, scored(inputs.new_users))
+    assert_same_table(new, runs.new_users)
+
+
+def test_the_whole_run_submits_the_five_best_of_that_same_network(runs):
+    scores = runs.new_users.toPandas().sort_values(["id", "probability"], ascending=[True, False])
+    expected = scores.groupby("id").head(5)
+    found = runs.whole_run.orderBy("id", "rank").toPandas()
+    assert list(found.country) == list(expected.country)
+    assert list(found.probability) == pytest.approx(list(expected.probability))
+    assert found[found["rank"] == 1].country.nunique() > 5
+
+
+def test_the_corrected_submission_beats_the_constant_guess(spark, sample, runs):
+    labels = pd.read_parquet(table_path(sample, "train_users")).set_index("id").country_destination
+    counts, ranked = labels.value_counts(), runs.corrected.toPandas()
+    network = runs.weighted.toPandas().set_index(["id", "country"]).probability
+    products = network.mul(counts, level="country")
+    known = ranked[ranked.subset != "test"].set_index(["id", "country"])
+    assert known.network_probability.values == pytest.approx(network[known.index].values)
+    expected = (products / products.groupby("id").sum())[known.index]
+    assert known.probability.values == pytest.approx(expected.values)
+
+    holdout = ranked[ranked.subset == "holdout"]
+    guesses = {"constant": counts.index[holdout["rank"] - 1], "corrected": holdout.country}
+    scores = {}
+    for model, named in guesses.items():
+        hits, users = holdout["rank"][labels[holdout.id].values == named], holdout.id.nunique()
+        scores[model] = (users, (hits == 1).sum() / users, (1 / np.log2(hits + 1)).sum() / users)
+    assert (np.subtract(scores["corrected"], scores["constant"])[1:] > 0).all()
+    for model, *reported in tuples(runs.prior_store.read("metrics")):
+        assert reported == pytest.approx(scores[model])
+    submitted = read_submission(spark, f"{runs.prior_store.location}/submission")
+    assert_same_table(submitted, runs.corrected.where("subset = 'test'").select(*submitted.columns))
 
 
 def test_a_model_refuses_vectors_of_another_layout(spark, awkward, runs):
@@ -108,7 +149,7 @@ def local_run(awkward):
     """The network after each of 51 updates on one machine, with the examples it saw."""
     examples = run_sql(PREPARE_TRAINING_SET, awkward).to_pandas()
     subsets = {
-        name: (np.stack(rows.features), rows.label_index.to_numpy(), rows.weight.to_numpy())
+        name: (Inputs.dense(np.stack(rows.features)), rows.label_index.values, rows.weight.values)
         for name, rows in examples.groupby("subset")
     }
     start = Network.zeros((len(examples.features[0]), 50, 66, examples.label_index.nunique()))
@@ -119,7 +160,7 @@ def local_run(awkward):
         layer[rows.from_unit + 1, rows.to_unit] = rows.weight
     learner, networks = Learner.start(start), []
     for _ in range(51):
-        learner.update(learner.network.gradient(*subsets["fit"], strict=True), 0.05)
+        learner.update(gradient_of(learner.network, *subsets["fit"]), 0.05)
         networks.append(learner.network)
     return networks, subsets
 
