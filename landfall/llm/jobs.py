@@ -55,7 +55,7 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "text",
         "bigint(size(removed)) AS n_removed_chunks",
-        "aggregate(removed, 0L, (lines, span) -> lines + span.stop - span.start) AS n_removed_lines",
+        "aggregate(removed, 0L, (n, span) -> n + span.stop - span.start) AS n_removed_lines",
     )
 
 

@@ -6,7 +6,8 @@ Patterns see lower-case words without punctuation, so "GPL-2.0" reads "gpl 2 0".
 from landfall.llm.licenses import Rule
 
 _LICENSE = "licen[cs]e"
-_UNDER = "(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?(?:an? |the )?"
+_OFFERED = "(?:licen[cs]ed|released|distributed|available|published)"
+_UNDER = f"{_OFFERED} under (?:the terms of )?(?:an? |the )?"
 _VERSION = "(?:version |v ?)?"
 _CC_VERSION = r"(?: \d \d)?"
 _NONCOMMERCIAL = "non ?commercial"
@@ -30,17 +31,44 @@ _DISCLAIMERS = (
 
 # Sentences from the legal texts and their standard notices, and machine-readable tags.
 _NOTICES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "the above copyright notice and this permission notice shall be included in all copies"),
-    ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this"
+        " software",
+    ),
+    (
+        "mit",
+        "the above copyright notice and this permission notice shall be included in all copies",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and (?:or )?distribute this software for any purpose"
+        " with or without fee",
+    ),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are"
+        " permitted",
+    ),
     ("bsd", "redistributions of source code must retain the above copyright notice"),
     ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-3-clause", "nor the names of (?:its|their) contributors may be used to endorse or promote products"),
-    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display"),
+    (
+        "bsd-3-clause",
+        "nor the names of (?:its|their) contributors may be used to endorse or promote products",
+    ),
+    (
+        "bsd-4-clause",
+        "all advertising materials mentioning features or use of this software must display",
+    ),
     ("apache-2.0", "apache license version 2 0 january 2004"),
-    ("apache-2.0", "apache license version 2 0 the license you may not use this file except in compliance"),
-    ("apache-2.0", "licensed to the apache software foundation asf under one or more contributor license"),
+    (
+        "apache-2.0",
+        "apache license version 2 0 the license you may not use this file except in compliance",
+    ),
+    (
+        "apache-2.0",
+        "licensed to the apache software foundation asf under one or more contributor license",
+    ),
     ("gpl-2.0", f"gnu general public license {_BY_THE_FOUNDATION} 2"),
     ("gpl-3.0", f"gnu general public license {_BY_THE_FOUNDATION} 3"),
     ("gpl-2.0", "gnu general public license version 2 june 1991"),
@@ -49,23 +77,56 @@ _NOTICES = (
     ("lgpl-2.0", f"gnu library general public license {_BY_THE_FOUNDATION} 2"),
     ("lgpl-2.1", f"gnu lesser general public license {_BY_THE_FOUNDATION} 2 1"),
     ("lgpl-3.0", f"gnu lesser general public license {_BY_THE_FOUNDATION} 3"),
-    ("lgpl", "you should have received a copy of the gnu (?:lesser|library) general public license"),
+    (
+        "lgpl",
+        "you should have received a copy of the gnu (?:lesser|library) general public license",
+    ),
     ("agpl-3.0", f"gnu affero general public license {_BY_THE_FOUNDATION} 3"),
     ("agpl", "you should have received a copy of the gnu affero general public license"),
-    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu"),
+    (
+        "gfdl",
+        "permission is granted to copy distribute and or modify this document under the terms"
+        " of the gnu",
+    ),
     ("gfdl", "with no invariant sections no front cover texts and no back cover texts"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    (
+        "mpl-2.0",
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+    ),
     ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
-    ("cddl", "the contents of this file are subject to the terms of the common development and distribution"),
-    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote"),
-    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    (
+        "cddl",
+        "the contents of this file are subject to the terms of the common development and"
+        " distribution",
+    ),
+    (
+        "zlib",
+        "the origin of this software must not be misrepresented you must not claim that you wrote",
+    ),
+    (
+        "bsl-1.0",
+        "permission is hereby granted free of charge to any person or organization obtaining a"
+        " copy",
+    ),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc0", "has waived all copyright and related or neighbou?ring rights"),
-    ("cc0", "dedicated all copyright and related and neighbou?ring rights to this software to the public domain"),
-    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    (
+        "cc0",
+        "dedicated all copyright and related and neighbou?ring rights to this software to the"
+        " public domain",
+    ),
+    (
+        "ofl",
+        "permission is hereby granted free of charge to any person obtaining a copy of the font"
+        " software",
+    ),
     ("beerware", "as long as you retain this notice you can do whatever you want with this stuff"),
     ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
-    ("fsf-all-permissive", "copying and distribution of this file with or without modification are permitted in any medium"),
+    (
+        "fsf-all-permissive",
+        "copying and distribution of this file with or without modification are permitted in"
+        " any medium",
+    ),
     ("artistic", "under the same terms as perl(?: 5)? itself"),
     ("ogl", "contains public sector information licensed under the open government licence"),
     ("proprietary", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
@@ -133,7 +194,10 @@ _NAMES = (
     ("cc-by-nd", f"creative commons attribution {_NO_DERIVATIVES}{_CC_VERSION}"),
     ("cc-by-nc", f"creative commons attribution {_NONCOMMERCIAL}{_CC_VERSION}"),
     ("cc-by-nc-sa", f"creative commons attribution {_NONCOMMERCIAL} {_SHARE_ALIKE}{_CC_VERSION}"),
-    ("cc-by-nc-nd", f"creative commons attribution {_NONCOMMERCIAL} {_NO_DERIVATIVES}{_CC_VERSION}"),
+    (
+        "cc-by-nc-nd",
+        f"creative commons attribution {_NONCOMMERCIAL} {_NO_DERIVATIVES}{_CC_VERSION}",
+    ),
     ("cc-by", r"cc by \d \d"),
     ("cc-by-sa", f"cc by sa{_CC_VERSION}"),
     ("cc-by-nd", f"cc by nd{_CC_VERSION}"),
@@ -257,8 +321,15 @@ _NAMES = (
     ("proprietary", f"end user {_LICENSE} agreement"),
     ("proprietary", "proprietary and confidential"),
     ("proprietary", "confidential and proprietary"),
-    ("noncommercial", f"for (?:personal |educational )?(?:and )?{_NONCOMMERCIAL} (?:use|purposes) only"),
-    ("reserved", "may not be (?:copied|reproduced|republished) without (?:the )?(?:prior |express )?(?:written )?permission"),
+    (
+        "noncommercial",
+        f"for (?:personal |educational )?(?:and )?{_NONCOMMERCIAL} (?:use|purposes) only",
+    ),
+    (
+        "reserved",
+        "may not be (?:copied|reproduced|republished) without"
+        " (?:the )?(?:prior |express )?(?:written )?permission",
+    ),
     ("reserved", "alle rechte vorbehalten"),
     ("reserved", "tous droits réservés"),
     ("reserved", "todos los derechos reservados"),
@@ -267,7 +338,11 @@ _NAMES = (
     ("reserved", "alle rechten voorbehouden"),
     ("reserved", "wszelkie prawa zastrzeżone"),
     ("reserved", "все права защищены"),
-    ("no-ai-training", "(?:may|must|shall) not be used (?:to train|for training) (?:any )?(?:ai|artificial intelligence|machine learning)"),
+    (
+        "no-ai-training",
+        "(?:may|must|shall) not be used (?:to train|for training)"
+        " (?:any )?(?:ai|artificial intelligence|machine learning)",
+    ),
     ("no-ai-training", "rights (?:are )?reserved including those for text and data mining"),
 )
 

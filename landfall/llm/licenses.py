@@ -79,14 +79,12 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     keywords = F.array_intersect("words", F.map_keys(by_keyword))
     gated = F.flatten(F.transform(keywords, lambda keyword: by_keyword[keyword]))
 
+    def measure(gap: Column, match: Column) -> Column:
+        return F.struct(_count_words(gap).alias("gap"), _count_words(match).alias("span"))
+
     def places(rule: Column) -> Column:
         found = F.regexp_extract_all("spaced", rule["regex"], 0)
-        gaps = F.split("spaced", rule["regex"])
-        sizes = F.zip_with(
-            gaps,
-            found,
-            lambda gap, match: F.struct(_count_words(gap).alias("gap"), _count_words(match).alias("span")),
-        )
+        sizes = F.zip_with(F.split("spaced", rule["regex"]), found, measure)
         return F.transform(
             F.filter(sizes, lambda size: size["span"].isNotNull()),
             lambda size, turn: size.withField("rule", rule["rule"]).withField("turn", turn),
@@ -128,7 +126,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     facts = [{"label": r.label, "priority": r.priority, "confidence": r.confidence} for r in rules]
     matches = _matches(docs, rules).repartition("doc").distinct()
-    stop = F.sum(F.col("gap") + F.col("span")).over(Window.partitionBy("doc", "rule").orderBy("turn"))
+    stop = F.expr("sum(gap + span)").over(Window.partitionBy("doc", "rule").orderBy("turn"))
     placed = matches.select(
         "doc",
         "n_words",
@@ -140,10 +138,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     judged = placed.select("*", "facts.*").withColumn(
         "suppressed", _suppressed({rule.priority for rule in rules})
     )
-    detection = F.struct("start", "stop", "rule", "label", "confidence", "suppressed")
+    fields = F.struct("start", "stop", "rule", "label", "confidence", "suppressed")
+    detection = F.when(F.col("rule").isNotNull(), fields)
     stands = F.col("label").isNotNull() & ~F.col("suppressed")
     summary = judged.groupBy("doc", "n_words").agg(
-        F.sort_array(F.collect_list(F.when(F.col("rule").isNotNull(), detection))).alias("detections"),
+        F.sort_array(F.collect_list(detection)).alias("detections"),
         F.sort_array(F.collect_set(F.when(stands, F.col("label")))).alias("labels"),
         F.max(F.when(stands, F.col("confidence")).otherwise(0.0)).alias("score"),
     )

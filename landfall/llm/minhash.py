@@ -14,7 +14,9 @@ BANDS = 32
 VALUES_PER_BAND = 4
 BANDS_PER_ROUND = 4
 
-_PERMUTATIONS = mix(np.arange(1, BANDS * VALUES_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32) | 1
+# Multiplying by an odd number permutes the 32-bit integers.
+_SEEDS = np.arange(1, BANDS * VALUES_PER_BAND + 1, dtype=np.uint64)
+_PERMUTATIONS = mix(_SEEDS).astype(np.uint32) | 1
 _BITMAP_COLUMNS = 4096
 _BITMAP_PAIRS = 8192
 

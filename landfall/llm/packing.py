@@ -156,7 +156,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, ready for training: its `ids`, and its pieces' documents and offsets."""
+    """One row per sequence, ready for training: its `ids`, and whose piece starts where."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

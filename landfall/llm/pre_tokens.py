@@ -30,7 +30,12 @@ MAX_KEY_BYTES = 8 * KEY_LIMBS - 1
 # The pre-tokenizers for which the cuts are known to be right.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": _WORD_PATTERN},
+    "behavior": "Removed",
+    "invert": True,
+}
 _FOLDING = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},

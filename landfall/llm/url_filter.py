@@ -61,7 +61,7 @@ def _rule_lookup(rules: DataFrame, prefix_bytes: int) -> Lookup:
 
 
 def _expressions(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each page once per expression, made only with label counts and path lengths that rules have."""
+    """Each page once per expression, with only the label counts and path lengths of the rules."""
     shapes = rules.agg(F.collect_set("decision.labels"), F.collect_set("decision.path_length"))
     label_counts, path_lengths = (F.lit(sizes).cast("array<int>") for sizes in shapes.first())
     parsed = pages.select(

@@ -35,6 +35,7 @@ _LARGEST_SQUARE = 2.0**62
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # Far more than the rounding error of a bound, as a share of the squared lengths in it.
 _SLACK = 1e-6
+_GRID_SCHEMA = "pivot long, parts int, lanes int"
 _SCORE_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -101,8 +102,10 @@ class Annuli:
         self.annuli = np.column_stack([distances[order][starts], outer, largest])
         self.scored = 0
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
-        """Query id, vector id and score, as three rows, of each query's best k from its floor up."""
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+    ) -> np.ndarray:
+        """Rows of query ids, vector ids and scores: each query's best k that reach its floor."""
         bounds = score_bounds(queries, self.pivot[None], self.annuli)
         best = np.repeat(floors[:, None], k, axis=1)  # Column 0 holds the score to reach.
         found = [np.zeros((3, 0), np.int64)]
@@ -195,7 +198,9 @@ class PivotIndex:
         }
         return cls(entries, vectors.sparkSession.sparkContext.broadcast(directory), block_vectors)
 
-    def search(self, queries: DataFrame, k: int, annulus_vectors: int = ANNULUS_VECTORS) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, annulus_vectors: int = ANNULUS_VECTORS
+    ) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score` of each query's k highest inner products.
 
         A query is a `query_id` and a `vector`. The vector with the query's own id is left out, and
@@ -206,7 +211,8 @@ class PivotIndex:
         """
         if not len(self.directory.value["numbers"]):
             queries = queries.limit(0)
-        distinct = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
+        by_id = _usable(queries, "query_id").groupBy("query_id")
+        distinct = by_id.agg(F.min("vector").alias("vector"))
         at_home = self._route(distinct.withColumn("floor", F.lit(_NO_SCORE)), nearest_only=True)
         first = self._visit(at_home, k, annulus_vectors, every_part=False)
         kth = F.when(F.count("*") >= k, F.min("score")).alias("kth")
@@ -235,7 +241,9 @@ class PivotIndex:
 
         return stage(queries.mapInArrow(route, f"{queries.schema.toDDL()}, pivots array<long>"))
 
-    def _visit(self, routed: DataFrame, k: int, annulus_vectors: int, every_part: bool) -> DataFrame:
+    def _visit(
+        self, routed: DataFrame, k: int, annulus_vectors: int, every_part: bool
+    ) -> DataFrame:
         """Bring each lane of queries together with the parts of its pivot, and search there."""
         directory, block = self.directory, self.block_vectors
         visits = routed.select("query_id", "vector", "floor", F.explode("pivots").alias("pivot"))
@@ -244,9 +252,12 @@ class PivotIndex:
             (pivot, -(-sizes[pivot] // block), -(-visitors // block))
             for pivot, visitors in visits.groupBy("pivot").count().collect()
         ]
-        grid = F.broadcast(small_table(routed.sparkSession, layout, "pivot long, parts int, lanes int"))
+        # One row per pivot, so at most `MAX_PIVOTS`.
+        grid = F.broadcast(small_table(routed.sparkSession, layout, _GRID_SCHEMA))
         last_part = "parts - 1" if every_part else "0"
-        dealt = self.entries.join(grid, "pivot").selectExpr("*", "pmod(hash(vec_id), parts) AS part")
+        dealt = self.entries.join(grid, "pivot").selectExpr(
+            "*", "pmod(hash(vec_id), parts) AS part"
+        )
         stored = dealt.where(f"part <= {last_part}").selectExpr(
             "pivot", "part", "explode(sequence(0, lanes - 1)) AS lane", "vec_id", "vector"
         )
@@ -269,4 +280,5 @@ class PivotIndex:
             return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
         cell = "pivot", "part", "lane"
-        return stored.groupBy(*cell).cogroup(asking.groupBy(*cell)).applyInArrow(search, _SCORE_SCHEMA)
+        together = stored.groupBy(*cell).cogroup(asking.groupBy(*cell))
+        return together.applyInArrow(search, _SCORE_SCHEMA)

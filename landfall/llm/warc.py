@@ -1,8 +1,8 @@
 """A content-addressed archive of WARC records.
 
 An archive is a store with two tables. `payloads` holds each payload once, under its SHA-256 digest.
-`headers` holds the exact bytes that come before the payload of each record, and that digest. Joining
-the two gives back every record byte for byte.
+`headers` holds the exact bytes that come before the payload of each record, and that digest.
+Joining the two gives back every record byte for byte.
 
 Records come from a table of pages or from WARC files, and can be written out as WARC files.
 """
@@ -119,6 +119,7 @@ def archive_pages(
         _field("Content-Type", "text/html; charset=utf-8"),
         _field("Content-Length", F.col("size")),
     )
+    embedded_bytes = F.when(revisit, 0).otherwise(F.col("size"))
     warc = _head(
         "WARC/1.1",
         _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -129,10 +130,12 @@ def archive_pages(
         _field("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         _field("WARC-Refers-To", F.when(revisit, _record_id("original"))),
         _field("Content-Type", "application/http;msgtype=response"),
-        _field("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))),
+        _field("Content-Length", F.octet_length(http) + embedded_bytes),
     )
     headers = grouped.select(
-        F.concat(warc, http).cast("binary").alias("headers"), "address", (~revisit).alias("embedded")
+        F.concat(warc, http).cast("binary").alias("headers"),
+        "address",
+        (~revisit).alias("embedded"),
     )
     return _store(headers, contents, location)
 
