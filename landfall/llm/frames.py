@@ -88,7 +88,16 @@ def with_shared_totals(
     return salted.join(whole.where("members > 1"), [key, "_salt"], how).drop("_salt")
 
 
+def beside_texts(facts: DataFrame) -> DataFrame:
+    """Mark a table with a short row per document, for a join with the documents themselves.
+
+    Each partition of it is hashed, so the texts are never sorted. It grows with the corpus and
+    compresses well, so its size on disk must not talk Spark into a broadcast.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `unwanted`. A null id matches a null id."""
-    ids = stage(unwanted.select("doc_id"))
+    ids = beside_texts(stage(unwanted.select("doc_id")))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from landfall.llm import minhash
 from landfall.llm.arrays import ranges, run_offsets, slices, text_blocks
 from landfall.llm.components import connected_components
-from landfall.llm.frames import stage, with_shared_totals
+from landfall.llm.frames import beside_texts, stage, with_shared_totals
 
 _PAIRS_AT_ONCE = 2**16
 _SKETCH_SCHEMA = "doc_id long, fingerprint long, digest binary, size long, bands array<long>"
@@ -59,7 +59,9 @@ class _Links(NamedTuple):
 
 def _texts(docs: DataFrame) -> DataFrame:
     identified = docs.where("doc_id IS NOT NULL")
-    return identified.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS fingerprint", "text")
+    return identified.selectExpr(
+        "bigint(doc_id) AS doc_id", "xxhash64(text) AS fingerprint", "text"
+    )
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -99,7 +101,7 @@ def _tiles(representatives: DataFrame, settings: JoinSettings) -> DataFrame:
     members = representatives.join(buckets, "doc_id").select("doc_id", "bands", F.inline("all"))
 
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    paired = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    paired = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     tiled = paired.select(
         F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
         F.signum(own - F.col("other")).cast("long").alias("side"),
@@ -205,7 +207,8 @@ class SimilarityJoin:
         """Sketch all documents, merge copies, and prune the pairs of representatives."""
         sketches = stage(_sketches(docs, settings.width))
         digests = sketches.select("doc_id", "fingerprint", "digest")
-        grouped = with_shared_totals(digests, "digest", "doc_id", {"first": (F.min, "doc_id")}, "left")
+        first = {"first": (F.min, "doc_id")}
+        grouped = with_shared_totals(digests, "digest", "doc_id", first, how="left")
         members = stage(
             grouped.selectExpr(
                 "doc_id",
@@ -265,6 +268,6 @@ class SimilarityJoin:
         )
 
     def _texts_by_tile(self) -> DataFrame:
-        wanted = _texts(self.docs).join(self.candidates, ["doc_id", "fingerprint"])
+        wanted = _texts(self.docs).join(beside_texts(self.candidates), ["doc_id", "fingerprint"])
         placed = wanted.select("doc_id", "copies", "text", F.inline("places"))
         return placed.repartition("tile").sortWithinPartitions("tile", "position")
