@@ -128,3 +128,17 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = small_table(spark, URL_RULES, RULE_SCHEMA)
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+JOBS = (
+    document_quality,
+    dedup_lines,
+    near_duplicate_classes,
+    mix_sources,
+    pack_documents,
+    document_token_counts,
+    document_licenses,
+    page_url_verdicts,
+    archive_and_list_pages,
+    nearest_embeddings,
+)
