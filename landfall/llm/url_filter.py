@@ -44,7 +44,10 @@ def _short(digest: str, prefix_bytes: int) -> Column:
 
 
 def _rule_lookup(rules: DataFrame, prefix_bytes: int) -> Lookup:
-    complete = rules.dropna(subset=["host", "path", "verdict"])
+    # Were a path not to start with a slash, its rule's expression could pass for another host's.
+    complete = rules.where(
+        "verdict IS NOT NULL AND host NOT LIKE '%/%' AND left(path, 1) IN ('', '/')"
+    )
     expression = F.concat(_lower_ascii("host"), "path")
     # The fields stand in order of precedence; "block" sorts after "allow".
     decision = F.struct(
@@ -95,7 +98,7 @@ def judge_urls(
     which the prefixes of hot hosts are taken out and matched where they lie.
 
     A URL that is null or has no `://` has an empty host and path. Null ids and repeated rows are
-    passed through. Rules with a null field, and other columns, are ignored.
+    passed through. Other columns are ignored, and so are rules that have a null field.
     """
     lookup = _rule_lookup(rules, prefix_bytes)
     keyed = pages.select(F.struct("page_id", "url").alias("page"))
