@@ -77,13 +77,7 @@ def _users_of(rows: DataFrame) -> Lookup:
 
 def _tally_delivery(events: DataFrame, number: int) -> DataFrame:
     late = "events" if number else "0L"
-    numbered = tally(events).selectExpr("*", f"{late} AS late_events", f"{number} AS delivery_no")
-    return materialize(numbered)
-
-
-def _keep(store: Store, tallies: DataFrame) -> None:
-    append_and_fold(store, "tallies", tallies, _fold_tallies)
-    append_and_fold(store, "gaps", _gaps_of(tallies), _fold_gaps)
+    return tally(events).selectExpr("*", f"{late} AS late_events", f"{number} AS delivery_no")
 
 
 def _add_seconds(store: Store, events: DataFrame) -> DataFrame:
@@ -119,7 +113,8 @@ def start_summary(store: Store, sessions: DataFrame) -> None:
     events, store.facts["deliveries"] = usable_events(sessions), []
 
     def vote() -> tuple[DataFrame, Lookup]:
-        habits = _habits(tallies := _tally_delivery(events, 0))
+        tallies = store.write("tallies", _tally_delivery(events, 0))
+        habits = _habits(tallies)
         store.write("votes", action_votes(tallies, habits.table))
         return tallies, habits
 
@@ -128,7 +123,9 @@ def start_summary(store: Store, sessions: DataFrame) -> None:
     )
     summary = _summarize(store, tallies, habits, _write_fills(store, medians))
     side_by_side(
-        store.spark, lambda: store.write("summary", summary), lambda: _keep(store, tallies)
+        store.spark,
+        lambda: store.write("summary", summary),
+        lambda: store.write("gaps", _gaps_of(tallies)),
     )
     store.commit()
 
@@ -144,9 +141,8 @@ def _vote_again(store: Store, arrived: DataFrame) -> tuple[Lookup, DataFrame, Lo
     withdrawn = action_votes(before, fills_before).withColumns(
         {"count": -F.col("count"), "events": -F.col("events")}
     )
-    every = store.read("votes").unionByName(withdrawn).unionByName(
-        action_votes(after, habits.table)
-    )
+    cast = action_votes(after, habits.table)
+    every = store.read("votes").unionByName(withdrawn).unionByName(cast)
     votes = _merged(every, ["action", "column_name", "value"], {"count": "sum", "events": "sum"})
     store.write("votes", votes.where("count > 0"))
     return users, after, habits
@@ -185,13 +181,15 @@ def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
 
     Events have no id and may truly repeat, so a delivery is recognised whole, never row by row.
     The fact `bystanders` tells how many other users were `relabelled`, and how many `retimed`.
+    The merge starts from the store's last commit, so after a failure it can be called again.
     """
+    store.reload()
     if name in store.facts["deliveries"]:
         return False
     store.facts["deliveries"].append(name)
     summary, gaps, fills_before = map(store.read, ("summary", "gaps", "action_fills"))
     events = usable_events(late)
-    arrived = _tally_delivery(events, len(store.facts["deliveries"]))
+    arrived = materialize(_tally_delivery(events, len(store.facts["deliveries"])))
     (delivered, tallies, habits), medians = side_by_side(
         store.spark, lambda: _vote_again(store, arrived), lambda: _add_seconds(store, events)
     )
@@ -212,9 +210,11 @@ def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
         summary = users.join(summary, "left_anti")
         redone = redone.unionByName(_summarize(store, theirs, _habits(theirs), by_action))
 
-    updated = summary.unionByName(redone)
     side_by_side(
-        store.spark, lambda: store.write("summary", updated), lambda: _keep(store, arrived)
+        store.spark,
+        lambda: store.write("summary", summary.unionByName(redone)),
+        lambda: append_and_fold(store, "tallies", arrived, _fold_tallies),
+        lambda: append_and_fold(store, "gaps", _gaps_of(arrived), _fold_gaps),
     )
     store.commit()
     return True

@@ -41,8 +41,12 @@ class Store:
         self.location = (location or scratch_path(spark)).rstrip("/")
         if re.search(r"[][*?{}\\]", self.location):
             raise ValueError(f"Spark would read {self.location} as a pattern; choose a plain path")
-        latest = files.last_match(spark, f"{self.location}/_commits/*.json")
-        commit = files.read_json(spark, latest) if latest else {}
+        self.reload()
+
+    def reload(self) -> None:
+        """Go to the last commit, forgetting whatever this object has written since."""
+        latest = files.last_match(self.spark, f"{self.location}/_commits/*.json")
+        commit = files.read_json(self.spark, latest) if latest else {}
         self.version: int = commit.get("version", 0)
         self.facts: dict[str, Any] = commit.get("facts", {})
         self._folders: dict[str, list[str]] = commit.get("folders", {})
