@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import document_key, stage, with_shared_totals
+from landfall.llm.frames import beside_texts, document_key, stage, with_shared_totals
 
 PASSAGE_WORDS = 50
 
@@ -90,7 +90,8 @@ def _first_occurrences(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
         return F.transform("spans", content)
 
-    texts = docs.select(document_key().alias("doc"), "text").join(_spans_by_document(chunks), "doc")
+    spans = beside_texts(_spans_by_document(chunks))
+    texts = docs.select(document_key().alias("doc"), "text").join(spans, "doc")
     filled = texts.select("doc", F.inline_outer(_with_lines("text", contents)))
     first = filled.groupBy("content").agg(F.min(F.struct("doc", "span")).alias("first"))
     return first.select("first.*")
@@ -118,7 +119,7 @@ def remove_repeated_chunks(
     """
     chunks = stage(_chunks(stage(_hashed_lines(docs, passage_words))))
     later = chunks.join(_first_occurrences(docs, chunks), ["doc", "span"], "left_anti")
-    removals = stage(_spans_by_document(later))
+    removals = beside_texts(stage(_spans_by_document(later)))
 
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     untouched = F.col("spans").isNull()
