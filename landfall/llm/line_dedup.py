@@ -7,7 +7,8 @@ is cut in the same way wherever it stands. A chunk ends
 - where the rolling hash of the two lines that meet is lower than the one before and the one after.
 
 Two such minima cannot be neighbours, so they leave chunks of two lines or more, three on average.
-Hashes only choose the chunks. What is removed is decided by comparing their bytes.
+A line as long as a whole passage is also a chunk by itself. Hashes only choose the chunks. What is
+removed is decided by comparing their bytes.
 
 Everything here is a built-in DataFrame function.
 """
@@ -68,12 +69,18 @@ def _chunks(lines: DataFrame) -> DataFrame:
     starts = ~unbroken(-1) | (unbroken(-2) & unbroken(1) & lowest)
     marked = repeated.withColumn("starts", starts)
     numbered = marked.withColumn("chunk", F.count_if("starts").over(along))
-    chunks = numbered.groupBy("doc", "chunk").agg(
-        F.min("number").alias("start"),
-        (F.max("number") + 1).alias("stop"),
-        ((F.count("*") > 1) | F.bool_or("passage")).alias("removable"),
-    )
-    return chunks.where("removable").select("doc", F.struct("start", "stop").alias("span"))
+    number, chunk = F.col("number"), Window.partitionBy("doc", "chunk")
+    ended = numbered.withColumn("last", F.max(number).over(chunk))
+    of_chunk = F.when(F.col("starts") & (F.col("last") > number), F.col("last") + 1)
+    stops = F.array_compact(F.array(of_chunk, F.when(F.col("passage"), number + 1)))
+    spans = ended.select("doc", number.alias("start"), F.explode(stops).alias("stop"))
+    return spans.select("doc", F.struct("start", "stop").alias("span"))
+
+
+def _outermost(chunks: DataFrame) -> DataFrame:
+    longest_first = Window.partitionBy("doc").orderBy("span.start", F.desc("span.stop"))
+    reach = F.max("span.stop").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return chunks.withColumn("reach", reach).where("reach IS NULL OR reach < span.stop")
 
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
@@ -119,7 +126,7 @@ def remove_repeated_chunks(
     """
     chunks = stage(_chunks(stage(_hashed_lines(docs, passage_words))))
     later = chunks.join(_first_occurrences(docs, chunks), ["doc", "span"], "left_anti")
-    removals = beside_texts(stage(_spans_by_document(later)))
+    removals = beside_texts(stage(_spans_by_document(_outermost(later))))
 
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     untouched = F.col("spans").isNull()

@@ -21,6 +21,8 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
         [*twice, f, *twice, g],
         pair,
         [pair[0], "", pair[1], h],
+        [motto, paragraph, motto],
+        [motto, paragraph, motto],
     ]
     assert cleaned_lines(spark, texts) == [
         texts[0],
@@ -28,6 +30,8 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
         [*twice, f, g],
         [""],
         texts[4],
+        [motto, motto],
+        [""],
     ]
 
 
