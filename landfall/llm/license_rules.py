@@ -26,7 +26,7 @@ _DISCLAIMERS = (
     (None, "public domain (?:names?|servers?|suffix)"),
     (None, "(?:sent|send|put on|added to|copied in) cc by"),
     (None, "(?:bcc|to) (?:and|or) cc by"),
-    (None, rf"(?:drivers?|driver s|driving|fishing|hunting|marriage|liquor) {_LICENSE} agreement"),
+    (None, f"(?:driving|fishing|hunting|marriage|liquor) {_LICENSE} agreement"),
 )
 
 # Sentences from the legal texts and their standard notices, and machine-readable tags.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import stage
+from landfall.llm.frames import beside_texts, stage
 from landfall.operators.lookup import Lookup
 from landfall.operators.ranking import with_rank, with_running_totals
 from landfall.sources.tables import small_table
@@ -28,6 +28,8 @@ _SETTLED = 1e-9
 # In the landing, one document too many weighs as much as this share of a mean document's words.
 _DOCUMENT_PENALTY = 0.05
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 
 def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
@@ -122,7 +124,7 @@ def _decide(units: DataFrame, most_groups: int, group_documents: int, seed: int)
         most_groups = -(-most_groups // fan_in)
 
 
-def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]):
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         given = [(source, float(weight)) for source, weight in weights.items()]
         table = small_table(sources.sparkSession, given, "source string, weight double")
@@ -154,7 +156,7 @@ def _fingerprint() -> Column:
 
 def plan_mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
+    weights: Weights,
     scale: float = 1.0,
     max_copies: int = 3,
     seed: int = 0,
@@ -182,7 +184,8 @@ def plan_mix(
     )
     capped = sources.withColumn("cap", F.col("source_size") * float(max_copies))
     sources = stage(_with_weights(capped, weights))
-    words, weight, groups = sources.agg(F.sum("source_size"), F.sum("weight"), F.max("groups")).first()
+    overall = sources.agg(F.sum("source_size"), F.sum("weight"), F.max("groups"))
+    words, weight, groups = overall.first()
     level = _words_per_weight(sources, scale * (words or 0), weight or 0.0)
     target = F.least("cap", level * F.col("weight")).alias("target")
     targets = Lookup.over(sources.select("source", "source_size", "groups", target), ["source"])
@@ -205,6 +208,6 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns, as many times as its `plan` says."""
     key = F.struct("doc_id", _fingerprint().alias("fingerprint")).alias("key")
-    taken = plan.where("copies > 0").select(F.struct("doc_id", "fingerprint").alias("key"), "copies")
-    chosen = docs.select(key, F.struct("*").alias("row")).join(taken, "key")
+    taken = plan.where("copies > 0").selectExpr("struct(doc_id, fingerprint) AS key", "copies")
+    chosen = docs.select(key, F.struct("*").alias("row")).join(beside_texts(taken), "key")
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))
