@@ -87,6 +87,10 @@ class Lookup:
         """This lookup, told by a table of `counts` which keys will be asked for how often."""
         return replace(self, askers=counts, demand=demand)
 
+    def where(self, condition: str) -> Self:
+        """Some of this lookup's rows. They are taken to be as large as all of them."""
+        return replace(self, table=self.table.where(condition))
+
     @property
     def is_small(self) -> bool:
         """Whether the whole table may be broadcast."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.functions.literals import texts_sql
+from landfall.operators.imputation import mode_fills
 from landfall.operators.lookup import Lookup
 from landfall.operators.skew import HeavyKeys
 from landfall.plans.cleaning import (
@@ -32,7 +33,7 @@ from landfall.plans.cleaning import (
 )
 from landfall.plans.summary import TIME_MERGES, summarize_tallies, with_average
 from landfall.sources.folding import append_and_fold
-from landfall.sources.schemas import EVENT_CATEGORIES, SESSIONS
+from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, SESSIONS
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table
@@ -71,10 +72,6 @@ def _gaps_of(tallies: DataFrame) -> DataFrame:
     return _fold_gaps(lacking.withColumn("action", action))
 
 
-def _users_of(rows: DataFrame) -> Lookup:
-    return Lookup.build(rows.select("user_id").distinct(), ["user_id"])
-
-
 def _tally_delivery(events: DataFrame, number: int) -> DataFrame:
     late = "events" if number else "0L"
     return tally(events).selectExpr("*", f"{late} AS late_events", f"{number} AS delivery_no")
@@ -87,18 +84,21 @@ def _add_seconds(store: Store, events: DataFrame) -> DataFrame:
     return action_medians(store.read("seconds"), weight="count")
 
 
-def _habits(tallies: DataFrame) -> Lookup:
-    return Lookup.build(user_fills(tallies), USER_ACTION)
+def _habits(tallies: DataFrame) -> DataFrame:
+    return mode_fills(tallies, USER_ACTION, ACTION_LABELS, weight="events")
 
 
-def _write_fills(store: Store, medians: DataFrame) -> Lookup:
-    fills = store.write("action_fills", action_fills(store.read("votes"), medians))
-    return Lookup.over(fills, ["action"], demand="events")
+def _current_fills(store: Store, medians: DataFrame) -> Lookup:
+    return Lookup.build(action_fills(store.read("votes"), medians), ["action"], demand="events")
 
 
-def _summarize(store: Store, tallies: DataFrame, habits: Lookup, by_action: Lookup) -> DataFrame:
-    users = HeavyKeys.find(tallies, ["user_id"])
-    summary = summarize_tallies(repair_tallies(tallies, [habits, by_action]), users, _LATE_MERGES)
+def _summarize(store: Store, tallies: DataFrame, habits: DataFrame, by_action: Lookup) -> DataFrame:
+    by_user, heavy = side_by_side(
+        store.spark,
+        lambda: Lookup.build(habits, USER_ACTION),
+        lambda: HeavyKeys.find(tallies, ["user_id"]),
+    )
+    summary = summarize_tallies(repair_tallies(tallies, [by_user, by_action]), heavy, _LATE_MERGES)
     return summary.selectExpr(
         "* EXCEPT (delivery_no)",
         f"get({texts_sql(store.facts['deliveries'])}, delivery_no - 1) AS last_delivery",
@@ -112,45 +112,37 @@ def start_summary(store: Store, sessions: DataFrame) -> None:
         raise ValueError(f"{store.location} already holds a summary")
     events, store.facts["deliveries"] = usable_events(sessions), []
 
-    def vote() -> tuple[DataFrame, Lookup]:
+    def vote() -> DataFrame:
         tallies = store.write("tallies", _tally_delivery(events, 0))
-        habits = _habits(tallies)
-        store.write("votes", action_votes(tallies, habits.table))
-        return tallies, habits
+        habits = materialize(user_fills(tallies))
+        store.write("votes", action_votes(tallies, habits))
+        return habits
 
-    (tallies, habits), medians = side_by_side(
-        store.spark, vote, lambda: _add_seconds(store, events)
-    )
-    summary = _summarize(store, tallies, habits, _write_fills(store, medians))
+    habits, medians = side_by_side(store.spark, vote, lambda: _add_seconds(store, events))
+    tallies, by_action = store.read("tallies"), _current_fills(store, medians)
     side_by_side(
         store.spark,
-        lambda: store.write("summary", summary),
+        lambda: store.write("summary", _summarize(store, tallies, habits, by_action)),
+        lambda: store.write("action_fills", by_action.table),
         lambda: store.write("gaps", _gaps_of(tallies)),
     )
     store.commit()
 
 
-def _vote_again(store: Store, arrived: DataFrame) -> tuple[Lookup, DataFrame, Lookup]:
-    """Swap the votes of a delivery's users. Returns these users, their tallies and their habits."""
-    users = _users_of(arrived)
+def _vote_again(store: Store, arrived: DataFrame) -> tuple[Lookup, DataFrame]:
+    """Swap the votes of a delivery's users for their new ones. Returns them and their tallies."""
+    users = Lookup.build(arrived.select("user_id").distinct(), ["user_id"])
     before = materialize(users.join(store.read("tallies"), "left_semi"))
     after = before.unionByName(arrived)
-    fills_before, habits = side_by_side(
-        store.spark, lambda: user_fills(before), lambda: _habits(after)
-    )
-    withdrawn = action_votes(before, fills_before).withColumns(
-        {"count": -F.col("count"), "events": -F.col("events")}
-    )
-    cast = action_votes(after, habits.table)
-    every = store.read("votes").unionByName(withdrawn).unionByName(cast)
+    old, new = (action_votes(tallies, _habits(tallies)) for tallies in (before, after))
+    withdrawn = old.withColumns({"count": -F.col("count"), "events": -F.col("events")})
+    every = store.read("votes").unionByName(withdrawn).unionByName(new)
     votes = _merged(every, ["action", "column_name", "value"], {"count": "sum", "events": "sum"})
     store.write("votes", votes.where("count > 0"))
-    return users, after, habits
+    return users, after
 
 
-def _bystanders(
-    gaps: DataFrame, before: DataFrame, after: DataFrame, delivered: Lookup
-) -> DataFrame:
+def _bystanders(gaps: DataFrame, before: DataFrame, after: DataFrame, delivered: Lookup) -> Lookup:
     """The other users who rely on a fill that moved, and whether a type or detail is among them."""
     moved = {f"moved_{c}": F.expr(f"NOT before.{c} <=> after.{c}") for c in _LACKING}
     both = after.alias("after").join(before.alias("before"), "action").withColumns(moved)
@@ -160,7 +152,7 @@ def _bystanders(
     relying = flagged.where(" OR ".join(relies.values())).groupBy("user_id")
     on_a_mode = F.expr(f"{relies['action_type']} OR {relies['action_detail']}")
     users = relying.agg(F.bool_or(on_a_mode).alias("relabelled"))
-    return materialize(delivered.join(users, "left_anti"))
+    return Lookup.build(delivered.join(users, "left_anti"), ["user_id"])
 
 
 def _retimed(summary: DataFrame, gaps: DataFrame, users: Lookup, by_action: Lookup) -> DataFrame:
@@ -169,8 +161,8 @@ def _retimed(summary: DataFrame, gaps: DataFrame, users: Lookup, by_action: Look
     filled = by_action.join(theirs.where("untimed > 0"), "inner", {"secs_elapsed": "median"})
     imputed = filled.selectExpr("user_id", "untimed * median", "median", "median")
     times = _merged(theirs.select("user_id", *TIME_MERGES).union(imputed), ["user_id"], TIME_MERGES)
-    joined = Lookup.build(times, ["user_id"]).join(
-        summary, columns={c: f"new_{c}" for c in TIME_MERGES}
+    joined = summary.join(
+        times.toDF("user_id", *(f"new_{c}" for c in TIME_MERGES)), "user_id", "left"
     )
     updated = joined.withColumns({c: F.coalesce(f"new_{c}", c) for c in TIME_MERGES})
     return with_average(updated).select(*summary.columns)
@@ -190,29 +182,30 @@ def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
     summary, gaps, fills_before = map(store.read, ("summary", "gaps", "action_fills"))
     events = usable_events(late)
     arrived = materialize(_tally_delivery(events, len(store.facts["deliveries"])))
-    (delivered, tallies, habits), medians = side_by_side(
+    (delivered, tallies), medians = side_by_side(
         store.spark, lambda: _vote_again(store, arrived), lambda: _add_seconds(store, events)
     )
-    by_action = _write_fills(store, medians)
-    summary = delivered.join(summary, "left_anti")
-    redone = _summarize(store, tallies, habits, by_action)
-
+    by_action = _current_fills(store, medians)
     others = _bystanders(gaps, fills_before, by_action.table, delivered)
-    counts = others.selectExpr(
-        "count_if(relabelled) relabelled", "count_if(NOT relabelled) retimed"
-    )
-    store.facts["bystanders"] = affected = counts.first().asDict()
-    if affected["retimed"]:
-        summary = _retimed(summary, gaps, _users_of(others.where("NOT relabelled")), by_action)
+    counts = "count_if(relabelled) AS relabelled", "count_if(NOT relabelled) AS retimed"
+    store.facts["bystanders"] = affected = others.table.selectExpr(*counts).first().asDict()
+
+    kept = delivered.join(summary, "left_anti")
     if affected["relabelled"]:
-        users = _users_of(others.where("relabelled"))
-        theirs = materialize(users.join(store.read("tallies"), "left_semi"))
-        summary = users.join(summary, "left_anti")
-        redone = redone.unionByName(_summarize(store, theirs, _habits(theirs), by_action))
+        users = others.where("relabelled")
+        kept = users.join(kept, "left_anti")
+        tallies = tallies.unionByName(materialize(users.join(store.read("tallies"), "left_semi")))
+    if affected["retimed"]:
+        kept = _retimed(kept, gaps, others.where("NOT relabelled"), by_action)
+
+    def write_summary() -> None:
+        redone = _summarize(store, tallies, _habits(tallies), by_action)
+        store.write("summary", kept.unionByName(redone))
 
     side_by_side(
         store.spark,
-        lambda: store.write("summary", summary.unionByName(redone)),
+        write_summary,
+        lambda: store.write("action_fills", by_action.table),
         lambda: append_and_fold(store, "tallies", arrived, _fold_tallies),
         lambda: append_and_fold(store, "gaps", _gaps_of(arrived), _fold_gaps),
     )
