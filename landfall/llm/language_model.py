@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, pack, run_offsets, text_blocks, unpack
-from landfall.llm.frames import releasing_shuffles, shuffle_partitions, stage
+from landfall.llm.frames import shuffle_partitions, stage
 from landfall.llm.words import Words
 
 WORD_BITS = 20
@@ -139,8 +139,7 @@ def _merge_runs(runs: DataFrame, shards: int) -> DataFrame:
 
 
 def _collect_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    with releasing_shuffles(runs.sparkSession):
-        rows = sorted(runs.collect(), key=itemgetter("shard"))
+    rows = sorted(runs.collect(), key=itemgetter("shard"))
     parts = [(np.zeros(0, np.int64),) * 2, *map(_unpack_run, rows)]
     hashes, counts = map(np.concatenate, zip(*parts))
     return hashes, counts
