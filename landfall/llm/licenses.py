@@ -69,7 +69,8 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     gates = defaultdict(list)
     for number, rule in enumerate(rules):
-        gates[rule.keyword].append({"rule": number, "regex": f" (?:{rule.pattern})(?![^ ])"})
+        # Not put in a group, so that the regex engine can skip ahead to a literal beginning.
+        gates[rule.keyword].append({"rule": number, "regex": f" {rule.pattern}(?![^ ])"})
     by_keyword = _literal(gates, "map<string, array<struct<rule int, regex string>>>")
 
     text = F.concat(F.lit(" "), F.coalesce("text", F.lit("")))
