@@ -14,7 +14,7 @@ from landfall.sources.tables import table_path
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
 _cleanup_users: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str] = {}
+_cleanup_before: dict[SparkSession, str | None] = {}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +34,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     They would otherwise fill the executors' disks until a garbage collection happens to find them.
     """
     with _cleanup_lock:
-        _cleanup_before.setdefault(spark, spark.conf.get(_CLEANUP_SETTING))
+        _cleanup_before.setdefault(spark, spark.conf.get(_CLEANUP_SETTING, None))
         _cleanup_users[spark] += 1
         spark.conf.set(_CLEANUP_SETTING, "true")
     try:
@@ -44,7 +44,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             _cleanup_users[spark] -= 1
             if not _cleanup_users[spark]:
                 del _cleanup_users[spark]
-                spark.conf.set(_CLEANUP_SETTING, _cleanup_before.pop(spark))
+                spark.conf.unset(_CLEANUP_SETTING)
+                if (before := _cleanup_before.pop(spark)) is not None:
+                    spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def stage(rows: DataFrame) -> DataFrame:

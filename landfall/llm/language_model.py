@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import offsets_of, pack, run_offsets, text_blocks, unpack
 from landfall.llm.frames import shuffle_partitions, stage
 from landfall.llm.words import Words
+from landfall.sources.store import Store
 
 WORD_BITS = 20
 WORD_SLOTS = 2**WORD_BITS
@@ -264,6 +265,17 @@ class LanguageModel:
         bigrams = stage(_merge_runs(docs.select("text").mapInArrow(count, _RUN_SCHEMA), shards))
         return cls(bigrams, shards, _gather_statistics(bigrams, shards))
 
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        """Open what `save` wrote."""
+        bigrams, shards = store.read("bigrams"), store.facts["shards"]
+        return cls(bigrams, shards, _gather_statistics(bigrams, shards))
+
+    def save(self, store: Store) -> None:
+        """Write the counts, so that a model of trusted text can judge later corpora."""
+        store.write("bigrams", self.bigrams)
+        store.facts["shards"] = self.shards
+
     def surprisal(
         self, docs: DataFrame, leave_one_out: bool = False, frequent_one_in: int = FREQUENT_ONE_IN
     ) -> DataFrame:

@@ -8,6 +8,7 @@ from landfall.llm import jobs
 from landfall.llm.frames import read_corpus_table
 from landfall.llm.language_model import WORD_SLOTS, LanguageModel, discounts
 from landfall.llm.quality import judge_quality, text_statistics
+from landfall.sources.store import Store
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts, words_of
 from tests.support import tuples
 
@@ -77,6 +78,18 @@ def test_surprisal_equals_the_textbook_model(spark, frequent_one_in):
         assert [bits for _, bits in tuples(found)] == pytest.approx(expected, abs=0.05)
 
 
+def test_a_saved_model_judges_another_corpus(spark, tmp_path):
+    writer, store = Writer(6), Store(spark, str(tmp_path))
+    trusted, text = [writer.line(60) for _ in range(12)], writer.line(60)
+    LanguageModel.fit(documents(spark, trusted)).save(store)
+    store.commit()
+    model = LanguageModel.load(Store(spark, str(tmp_path)))
+    (verdict,) = judge_quality(documents(spark, [text]), model=model).collect()
+    assert verdict.perplexity == pytest.approx(
+        2 ** (textbook_bits(text, trusted, False) / 60), 1e-3
+    )
+
+
 def test_each_language_has_a_band_with_two_sides(spark):
     plain, rich = Writer(5, ["ba", "ko"]), Writer(6)
     noise = Writer(7, [f"{a}{b}" for a in "qxzw" for b in "jvkf"]).vocabulary[100:180]
