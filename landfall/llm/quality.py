@@ -45,8 +45,13 @@ class QualityRules:
     upper_margin: float = 2.0
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    windows = words.windows(REPEAT_WINDOW)
+def _families(windows: Words) -> np.ndarray:
+    lowest, worded = np.zeros(len(windows.counts), np.uint64), windows.counts > 0
+    lowest[worded] = np.minimum.reduceat(windows.hashes, windows.offsets[:-1][worded])
+    return lowest.view(np.int64)
+
+
+def _repeated_words(words: Words, windows: Words) -> np.ndarray:
     owners = np.repeat(np.arange(len(words.counts), dtype=np.uint64), windows.counts)
     keyed = windows.hashes + owners
     order = np.argsort(keyed)
@@ -66,6 +71,7 @@ def _duplicate_lines(text: bytes) -> int:
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = Words.of(block["text"])
+        windows = words.windows(REPEAT_WINDOW)
         texts = block["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
         yield pa.record_batch(
             {
@@ -75,30 +81,34 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "word_chars": [len(text.translate(None, _WHITE_OR_CONTINUING)) for text in texts],
                 "n_symbols": [len(text.translate(None, _NOT_SYMBOLS)) for text in texts],
                 "n_dup_lines": [_duplicate_lines(text) for text in texts],
-                "n_repeat_words": _repeated_words(words),
+                "n_repeat_words": _repeated_words(words, windows),
                 "n_spoken": [len(text.translate(None, _PUNCTUATION).split()) for text in texts],
+                "family": _families(windows),
             }
         )
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `lang` and six counts for every row. All are 0 for a null text.
+    """`doc_id`, `lang`, six counts and a `family` for every row. All are 0 for a null text.
 
     `n_words`; `word_chars`, the code points in words; `n_symbols`; `n_dup_lines`, the lines with a
     word that equal an earlier line; `n_repeat_words`, the words inside three-word windows that the
-    text holds more than once; and `n_spoken`, the words that are more than punctuation.
+    text holds more than once; and `n_spoken`, the words that are more than punctuation. The family
+    is the lowest hash of any window, which copies share and near copies mostly do.
     """
     counts = ", ".join(f"{name} long" for name in (*STATISTICS, "n_spoken"))
     texts = docs.select("doc_id", "lang", "text")
-    return texts.mapInArrow(_measure, f"doc_id long, lang string, {counts}")
+    return texts.mapInArrow(_measure, f"doc_id long, lang string, {counts}, family long")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    # A family has one vote, or a flood of copies would become the measure of its language.
+    votes = scored.groupBy("lang", "family").agg(F.max("bits_per_word").alias("bits_per_word"))
     # After rounding, a language has a few thousand different values, however many documents.
     quartiles = F.percentile(F.round("bits_per_word", 2), [0.5, 0.75])
     median, upper = quartiles[0], quartiles[1]
     margin = F.greatest(rules.upper_spreads * (upper - median), F.lit(rules.upper_margin))
-    return scored.groupBy("lang").agg(
+    return votes.groupBy("lang").agg(
         F.pow(2, rules.lower_share * median).alias("min_perplexity"),
         F.pow(2, median + margin).alias("max_perplexity"),
     )

@@ -58,7 +58,7 @@ def textbook_bits(text: str, corpus: list[str], leave_one_out: bool) -> float:
 
 def test_counts_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a b", "a b", "a b c", "a b c", Writer(1).line(300_000)]
-    found = text_statistics(documents(spark, texts)).drop("lang", "n_spoken")
+    found = text_statistics(documents(spark, texts)).drop("lang", "n_spoken", "family")
     assert tuples(found) == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
 
 
@@ -113,6 +113,16 @@ def test_each_language_has_a_band_with_two_sides(spark):
     assert {703, 704} <= {row.doc_id for row in verdicts if row.base_failed and not row.kept}
 
 
+def test_a_flood_of_near_copies_does_not_set_the_band(spark):
+    writer = Writer(8)
+    flooding = writer.line(200)
+    texts = [writer.line(100) for _ in range(100)] + [
+        writer.altered(flooding, 1) for _ in range(900)
+    ]
+    verdicts = judge_quality(documents(spark, texts))
+    assert verdicts.where("doc_id < 100 AND kept").count() == 100
+
+
 def test_the_sample_keeps_good_documents_and_loses_junk(spark, sample):
     verdicts = {row.doc_id: row for row in jobs.document_quality(spark, sample).collect()}
     for doc_id, text in sample_texts(sample).items():
