@@ -3,12 +3,15 @@
 Where a chunk ends depends on the lines around that place and never on their position, so a passage
 is cut in the same way wherever it stands. A chunk ends
 
-- at a line that the corpus holds only once, since no repeated chunk can contain it, and
+- at a line that the corpus has not held before, since no repetition can contain it, and
 - where the rolling hash of the two lines that meet is lower than the one before and the one after.
 
 Two such minima cannot be neighbours, so they leave chunks of two lines or more, three on average.
-A line as long as a whole passage is also a chunk by itself. Hashes only choose the chunks. What is
-removed is decided by comparing their bytes.
+A line as long as a whole passage is also a chunk by itself.
+
+A passage's first occurrence consists of new lines, so it has no chunks of its own. It takes its
+cuts from the later ones: each chunk names the same range at the place where its lines first stood.
+Hashes only choose these ranges. What is removed is decided by comparing their bytes.
 
 Everything here is a built-in DataFrame function.
 """
@@ -51,9 +54,21 @@ def _hashed_lines(docs: DataFrame, passage_words: int) -> DataFrame:
     return lines.where("place IS NOT NULL").select("doc", "place", "line.*")
 
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """The line ranges of all chunks that could occur twice."""
-    repeated = with_shared_totals(lines, "hash", spread_by="doc").repartition("doc").distinct()
+def _known_lines(lines: DataFrame) -> DataFrame:
+    """The lines that occurred before, with their `origin`: its document, and the `shift` to it."""
+    spotted = lines.withColumn("spot", F.struct("doc", "number"))
+    repeated = with_shared_totals(spotted, "hash", "doc", {"first": (F.min, "spot")})
+    origin = F.struct("first.doc", (F.col("first.number") - F.col("number")).alias("shift"))
+    known = repeated.where("first < spot").select(*lines.columns, origin.alias("origin"))
+    return known.repartition("doc").distinct()
+
+
+def _chunks(known: DataFrame) -> DataFrame:
+    """The `span` of lines of every chunk, and the `origins` where it may have stood first.
+
+    Lines cannot stand together before the newest of them has appeared. So the origins are that of
+    the chunk's newest line, and that of the newest line in the whole run of known lines around it.
+    """
     along = Window.partitionBy("doc").orderBy("place")
 
     def reduced(offset: int) -> Column:
@@ -65,16 +80,41 @@ def _chunks(lines: DataFrame) -> DataFrame:
     def unbroken(offset: int) -> Column:
         return F.lead("place", offset).over(along).eqNullSafe(F.col("place") + offset)
 
+    def highest(column: str, within: str) -> Column:
+        return F.max(column).over(Window.partitionBy("doc", within))
+
+    def up_to(last: str, *origins: str) -> Column:
+        span = F.struct(F.col("number").alias("start"), (F.col(last) + 1).alias("stop"))
+        return F.struct(span.alias("span"), F.array_distinct(F.array(*origins)).alias("origins"))
+
     lowest = (rolling(0) < rolling(-1)) & (rolling(0) < rolling(1))
-    starts = ~unbroken(-1) | (unbroken(-2) & unbroken(1) & lowest)
-    marked = repeated.withColumn("starts", starts)
-    numbered = marked.withColumn("chunk", F.count_if("starts").over(along))
-    number, chunk = F.col("number"), Window.partitionBy("doc", "chunk")
-    ended = numbered.withColumn("last", F.max(number).over(chunk))
-    of_chunk = F.when(F.col("starts") & (F.col("last") > number), F.col("last") + 1)
-    stops = F.array_compact(F.array(of_chunk, F.when(F.col("passage"), number + 1)))
-    spans = ended.select("doc", number.alias("start"), F.explode(stops).alias("stop"))
-    return spans.select("doc", F.struct("start", "stop").alias("span"))
+    marked = known.withColumns(
+        {"opens": ~unbroken(-1), "starts": ~unbroken(-1) | (unbroken(-2) & unbroken(1) & lowest)}
+    )
+    numbered = marked.withColumns(
+        {"run": F.count_if("opens").over(along), "chunk": F.count_if("starts").over(along)}
+    )
+    ended = numbered.withColumns(
+        {
+            "last": highest("number", "chunk"),
+            "chunk_origin": highest("origin", "chunk"),
+            "run_origin": highest("origin", "run"),
+        }
+    )
+    whole = F.when(F.expr("starts AND last > number"), up_to("last", "chunk_origin", "run_origin"))
+    alone = F.when(F.col("passage"), up_to("number", "origin"))
+    return ended.select("doc", F.inline(F.array_compact(F.array(whole, alone))))
+
+
+def _with_originals(chunks: DataFrame) -> DataFrame:
+    """The ranges of all chunks and those at their origins, each once however many name it."""
+
+    def moved(origin: Column) -> Column:
+        ends = ((F.col("span")[end] + origin["shift"]).alias(end) for end in ("start", "stop"))
+        return F.struct(origin["doc"].alias("doc"), F.struct(*ends).alias("span"))
+
+    ranges = F.concat(F.array(F.struct("doc", "span")), F.transform("origins", moved))
+    return chunks.select(F.inline(ranges)).where("span.start >= 0").distinct()
 
 
 def _outermost(chunks: DataFrame) -> DataFrame:
@@ -118,14 +158,16 @@ def remove_repeated_chunks(
 
     Earlier means a smaller `doc_id`, or a place further up in the same text. A lone repeated line
     is removed only if it has more than `passage_words` words. Blank lines go only from inside a
-    removed chunk. `report` names a column to add, with the `start` and `stop` line of each removal.
+    removed chunk, and the first occurrence of a line with a word always stays. `report` names a
+    column to add, with the `start` and `stop` line of each removal.
 
     A null text stays null, and a text that loses all its lines becomes empty. Rows equal in id and
     text are one document and get the same result. A null id sorts first. All other columns are
     passed through, whatever their names.
     """
-    chunks = stage(_chunks(stage(_hashed_lines(docs, passage_words))))
-    later = chunks.join(_first_occurrences(docs, chunks), ["doc", "span"], "left_anti")
+    chunks = stage(_chunks(_known_lines(stage(_hashed_lines(docs, passage_words)))))
+    firsts = _first_occurrences(docs, _with_originals(chunks))
+    later = chunks.join(firsts, ["doc", "span"], "left_anti")
     removals = beside_texts(stage(_spans_by_document(_outermost(later))))
 
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))

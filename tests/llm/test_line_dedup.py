@@ -37,11 +37,39 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
 
 def test_chunks_fall_back_into_step_after_a_shift(spark):
     passage = Writer(2).lines(200)
-    first, *later = cleaned_lines(spark, [passage[shift:] for shift in range(6)])
-    assert first == passage
+    shifted = [passage[shift:] for shift in range(6)]
+    backwards, first, *later = cleaned_lines(spark, [passage[::-1], *shifted])
+    assert first == passage == backwards[::-1]
     assert all(len(rest) <= 8 for rest in later)
 
 
+def test_an_excerpt_goes_wherever_it_begins_and_ends(spark):
+    writer = Writer(4)
+    original = writer.lines(12)
+    excerpts = [original[start:stop] for start in range(11) for stop in range(start + 2, 13)]
+    quoting = [[writer.line(), *excerpt, writer.line()] for excerpt in excerpts]
+    assert cleaned_lines(spark, [original, original, *quoting, *quoting]) == [
+        original,
+        [""],
+        *([text[0], text[-1]] for text in quoting),
+        *([""] for _ in quoting),
+    ]
+
+
+def test_a_copy_of_a_patchwork_goes_whole(spark):
+    writer = Writer(5)
+    stock = writer.lines(30)
+    patchworks = [writer.random.sample([*stock, *writer.lines(6)], 9) for _ in range(40)]
+    cleaned = cleaned_lines(spark, [stock, *patchworks, *patchworks])
+    assert set().union(*cleaned[:41]) == set().union(stock, *patchworks)
+    assert cleaned[41:] == [[""]] * 40
+
+
+def test_a_line_said_over_and_over_stays_once(spark):
+    refrain, ending = Writer(6).lines(2)
+    assert cleaned_lines(spark, [[*[refrain] * 9, ending]]) == [[refrain, ending]]
+
+
 def test_odd_rows_keep_their_columns_and_a_hot_passage_stays_once(spark):
     writer = Writer(3)
     hot, own, long = ("\n".join(writer.lines(count)) for count in (3, 3, 20_000))
