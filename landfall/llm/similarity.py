@@ -9,6 +9,9 @@
 4. The pairs that are left are verified on their whole shingle sets.
 
 Pairs are never rows. A document has one row per tile, with a bitmap of its partners there.
+
+Counting the links within a group of near copies takes all its pairs. Dropping the copies does not,
+and `redundant_documents` leaves out the pairs that are known to be connected already.
 """
 
 import itertools
@@ -19,7 +22,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm import minhash
@@ -46,6 +49,11 @@ class JoinSettings:
     block_documents: int = 512
     block_shingles: int = 2**19
 
+    def blocks(self, documents: Column, shingles: Column) -> Column:
+        """How many blocks it takes to hold so many documents, with so many shingles in all."""
+        by_weight = F.least(shingles / self.block_shingles, documents)
+        return F.ceil(F.greatest(documents / self.block_documents, by_weight))
+
 
 class _Links(NamedTuple):
     """The verified pairs of one tile, as positions in `doc_ids`."""
@@ -87,21 +95,80 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return sketches.groupBy("doc_id").agg(one_text).select("doc_id", "sketch.*")
 
 
-def _tiles(representatives: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each signature once for every tile that it takes part in, tile by tile."""
+def _merge_copies(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Every document with its representative, and the sketches of the representatives."""
+    sketches = stage(_sketches(docs, width))
+    digests = sketches.select("doc_id", "fingerprint", "digest")
+    grouped = with_shared_totals(digests, "digest", "doc_id", {"first": (F.min, "doc_id")}, "left")
+    members = stage(
+        grouped.selectExpr(
+            "doc_id",
+            "coalesce(first, doc_id) AS representative",
+            "coalesce(members, 1) AS copies",
+            "fingerprint",
+        )
+    )
+    return members, sketches.join(members.where("doc_id = representative"), "doc_id", "left_semi")
+
+
+def _bucket(value: str, band: Column | int) -> Column:
+    """The band's number goes into the low bits of the bucket, which spares every row a column."""
+    return (F.xxhash64(value).bitwiseAND(-minhash.BANDS) + band).alias("bucket")
+
+
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
     banded = representatives.select("doc_id", "size", F.posexplode("bands").alias("band", "value"))
-    # The band's number goes into the low bits of the bucket, which spares every row a column.
-    bucket = F.xxhash64("value").bitwiseAND(-minhash.BANDS) + F.col("band")
-    entries = banded.select("doc_id", "size", bucket.alias("bucket"))
-    shared = with_shared_totals(entries, "bucket", "doc_id", {"shingles": (F.sum, "size")})
-    by_count = F.col("members") / settings.block_documents
-    by_weight = F.least(F.col("shingles") / settings.block_shingles, F.col("members"))
-    blocks = F.ceil(F.greatest(by_count, by_weight)).alias("blocks")
-    buckets = shared.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", blocks)).alias("all"))
-    members = representatives.join(buckets, "doc_id").select("doc_id", "bands", F.inline("all"))
-
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    paired = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    entries = banded.select("doc_id", "size", _bucket("value", F.col("band")))
+    return with_shared_totals(entries, "bucket", "doc_id", {"shingles": (F.sum, "size")})
+
+
+def _seats(shared: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each entry's `own` block of its bucket, which meets all blocks below its `reach`."""
+    blocks = settings.blocks(F.col("members"), F.col("shingles"))
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    return shared.select("doc_id", "bucket", own.alias("own"), blocks.alias("reach"))
+
+
+def _seats_apart(entries: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Like `_seats`, but `settled` entries get blocks of their own, which meet only the others."""
+    loose = (~F.col("settled")).cast("long")
+    counted = entries.withColumns({"loose": loose, "loose_size": loose * F.col("size")})
+    totals = {f"all_{name}": (F.sum, name) for name in ("size", "loose", "loose_size")}
+    shared = with_shared_totals(counted, "bucket", "doc_id", totals).where("all_loose > 0")
+    first = settings.blocks(F.col("all_loose"), F.col("all_loose_size"))
+    rest = settings.blocks(F.expr("members - all_loose"), F.expr("all_size - all_loose_size"))
+    settled, draw = F.col("settled"), F.xxhash64("doc_id")
+    own = F.when(settled, first + F.pmod(draw, rest)).otherwise(F.pmod(draw, first))
+    reach = F.when(settled, first).otherwise(first + rest)
+    return shared.select("doc_id", "bucket", own.alias("own"), reach.alias("reach"))
+
+
+def _hubs(shared: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each document in a bucket of several blocks, the most typical `hub` in such a bucket.
+
+    The fuller a document's buckets are, the closer it is to what its near copies have in common.
+    """
+    crowded = shared.where(settings.blocks(F.col("members"), F.col("shingles")) > 1)
+    company = F.sum("members").over(Window.partitionBy("doc_id")).alias("company")
+    rated = crowded.select("doc_id", "size", "bucket", F.struct(company, "doc_id").alias("rating"))
+    led = with_shared_totals(rated, "bucket", "doc_id", {"best": (F.max, "rating")})
+    return led.groupBy("doc_id", "size").agg(F.max("best").alias("hub"))
+
+
+def _stars(hubs: DataFrame) -> DataFrame:
+    """A bucket for each hub, in which it meets its followers and they do not meet each other."""
+    followers = hubs.where("doc_id != hub.doc_id")
+    centres = hubs.join(followers.select("hub.doc_id").distinct(), "doc_id", "left_semi")
+    around = followers.select("doc_id", "size", _bucket("hub.doc_id", 0), F.expr("true AS settled"))
+    return around.union(centres.select("doc_id", "size", _bucket("doc_id", 0), F.lit(False)))
+
+
+def _tiles(representatives: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each signature once for every tile that it takes part in, tile by tile."""
+    every = F.collect_list(F.struct("bucket", "own", "reach")).alias("seats")
+    seated = representatives.join(seats.groupBy("doc_id").agg(every), "doc_id")
+    members, own = seated.select("doc_id", "bands", F.inline("seats")), F.col("own")
+    paired = members.selectExpr("*", "explode(sequence(0, reach - 1)) AS other")
     tiled = paired.select(
         F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
         F.signum(own - F.col("other")).cast("long").alias("side"),
@@ -205,18 +272,15 @@ class SimilarityJoin:
     @classmethod
     def of(cls, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Self:
         """Sketch all documents, merge copies, and prune the pairs of representatives."""
-        sketches = stage(_sketches(docs, settings.width))
-        digests = sketches.select("doc_id", "fingerprint", "digest")
-        first = {"first": (F.min, "doc_id")}
-        grouped = with_shared_totals(digests, "digest", "doc_id", first, how="left")
-        members = stage(
-            grouped.selectExpr(
-                "doc_id",
-                "coalesce(first, doc_id) AS representative",
-                "coalesce(members, 1) AS copies",
-                "fingerprint",
-            )
-        )
+        members, representatives = _merge_copies(docs, settings.width)
+        seats = _seats(_shared_buckets(representatives), settings)
+        return cls.within(_tiles(representatives, seats), docs, settings, members)
+
+    @classmethod
+    def within(
+        cls, tiles: DataFrame, docs: DataFrame, settings: JoinSettings, members: DataFrame
+    ) -> Self:
+        """The join of just those representatives that meet in `tiles`."""
         chosen = members.where("doc_id = representative")
         least = minhash.least_matches(settings.threshold, settings.tolerance)
 
@@ -224,7 +288,6 @@ class SimilarityJoin:
             for rows in _whole_tiles(batches):
                 yield _prune(rows, least)
 
-        tiles = _tiles(sketches.join(chosen, "doc_id", "left_semi"), settings)
         places = F.collect_list(F.struct("tile", "position", "partners")).alias("places")
         survivors = tiles.mapInArrow(prune, _CANDIDATE_SCHEMA).groupBy("doc_id").agg(places)
         candidates = stage(survivors.join(chosen, "doc_id").drop("representative"))
@@ -242,11 +305,8 @@ class SimilarityJoin:
         schema = "doc_id long, other_id long, similarity double"
         return self._texts_by_tile().mapInArrow(list_pairs, schema)
 
-    def classes(self) -> DataFrame:
-        """For every id: `class_id`, the smallest id it is connected to, and `n_links`.
-
-        The links are all other documents that it is similar to itself, copies included.
-        """
+    def tile_links(self) -> DataFrame:
+        """Per tile and linked `representative`: its `links` there, and the `anchor` they reach."""
         settings = self.settings
 
         def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +314,14 @@ class SimilarityJoin:
                 yield pa.record_batch(list(np.hstack(summaries)), ["id", "links", "anchor"])
 
         schema = "representative long, links long, anchor long"
-        found = stage(self._texts_by_tile().mapInArrow(count_links, schema))
+        return self._texts_by_tile().mapInArrow(count_links, schema)
+
+    def classes(self) -> DataFrame:
+        """For every id: `class_id`, the smallest id it is connected to, and `n_links`.
+
+        The links are all other documents that it is similar to itself, copies included.
+        """
+        found = stage(self.tile_links())
         roots = connected_components(found.select("representative", "anchor"))
         totals = found.groupBy("representative").agg(F.sum("links").alias("links"))
         linked = stage(totals.join(roots.toDF("representative", "root"), "representative", "left"))
@@ -271,3 +338,33 @@ class SimilarityJoin:
         wanted = _texts(self.docs).join(beside_texts(self.candidates), ["doc_id", "fingerprint"])
         placed = wanted.select("doc_id", "copies", "text", F.inline("places"))
         return placed.repartition("tile").sortWithinPartitions("tile", "position")
+
+
+def redundant_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """`doc_id` and `class_id` of every document but the one with the smallest id of its class.
+
+    The classes are those of `SimilarityJoin`, also for nulls and repeated rows. But the documents
+    of a crowded bucket are first compared with one hub. Those that are similar to the same hub are
+    connected, and are not compared with each other. All other pairs are, so no class falls apart,
+    and the work for the near copies of one text grows only in proportion to their number.
+    """
+    members, representatives = _merge_copies(docs, settings.width)
+
+    def join(entries: DataFrame) -> SimilarityJoin:
+        tiles = _tiles(representatives, _seats_apart(stage(entries), settings))
+        return SimilarityJoin.within(tiles, docs, settings, members)
+
+    shared = stage(_shared_buckets(representatives))
+    hubs = stage(_hubs(shared, settings))
+    spokes = stage(join(_stars(hubs)).pairs().selectExpr("doc_id AS low", "other_id AS high"))
+    ends = {"low": F.least("doc_id", "hub.doc_id"), "high": F.greatest("doc_id", "hub.doc_id")}
+    similar = hubs.withColumns(ends).join(spokes, list(ends), "left_semi").drop(*ends)
+    attached = similar.unionByName(hubs.where("doc_id = hub.doc_id")).select("doc_id", "hub")
+
+    entries = shared.select("doc_id", "size", "bucket").join(attached, "doc_id", "left")
+    led = with_shared_totals(entries, "bucket", "doc_id", {"main": (F.max, "hub")})
+    rest = join(led.selectExpr("doc_id", "size", "bucket", "(hub = main) IS TRUE AS settled"))
+    roots = connected_components(spokes.union(rest.tile_links().drop("links")))
+    classed = members.join(roots.toDF("representative", "root"), "representative", "left")
+    named = classed.selectExpr("doc_id", "coalesce(root, representative) AS class_id")
+    return named.where("doc_id != class_id")

@@ -7,7 +7,7 @@ import pytest
 
 from landfall.llm import jobs, minhash
 from landfall.llm.components import connected_components
-from landfall.llm.similarity import JoinSettings, SimilarityJoin
+from landfall.llm.similarity import JoinSettings, SimilarityJoin, redundant_documents
 from landfall.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts, words_of
 from tests.support import tuples
@@ -38,6 +38,10 @@ def all_classes(texts: dict[int, str | None]) -> list[tuple[int, int, int]]:
     return [(key, roots[key], sum(key in pair for pair in links)) for key in sorted(texts)]
 
 
+def all_redundant(texts: dict[int, str | None]) -> list[tuple[int, int]]:
+    return [(doc_id, root) for doc_id, root, _ in all_classes(texts) if doc_id != root]
+
+
 @pytest.mark.parametrize(
     "settings",
     [JoinSettings(), JoinSettings(block_documents=7, block_shingles=3000)],
@@ -67,6 +71,28 @@ def test_links_equal_those_of_comparing_everything(spark, settings):
         row.representative: by_id[row.representative] for row in join.members.collect()
     }
     assert tuples(join.pairs()) == [(*pair, s) for pair, s in all_links(representatives).items()]
+    assert tuples(redundant_documents(join.docs, settings)) == all_redundant(by_id)
+
+
+def test_dropping_a_crowd_of_near_copies_verifies_few_of_its_pairs(spark, monkeypatch):
+    writer = Writer(4)
+    base = writer.line(300)
+    crowd = [writer.altered(base, 1) for _ in range(400)]
+    # Most of the trail is too far from any hub, and hangs on the crowd by its first links alone.
+    trail = list(itertools.accumulate([5] * 4, writer.altered, initial=crowd[7]))[1:]
+    texts = [writer.altered(base, 20), *trail[::-1], *crowd]
+    verified, within = [], SimilarityJoin.within
+
+    def counting(*arguments) -> SimilarityJoin:
+        join = within(*arguments)
+        for (bitmaps,) in join.candidates.select("places.partners").collect():
+            verified.extend(int.from_bytes(bitmap).bit_count() for bitmap in bitmaps)
+        return join
+
+    monkeypatch.setattr(SimilarityJoin, "within", counting)
+    found = redundant_documents(documents(spark, texts), JoinSettings(block_documents=16))
+    assert tuples(found) == all_redundant(dict(enumerate(texts)))
+    assert len(crowd) <= sum(verified) < 8 * len(crowd)
 
 
 def test_the_sample_has_the_classes_of_comparing_everything(spark, sample):
