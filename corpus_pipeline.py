@@ -13,7 +13,7 @@ from landfall.llm.jobs import SOURCE_WEIGHTS, packing_layout
 from landfall.llm.line_dedup import remove_repeated_chunks
 from landfall.llm.mixing import apply_mix, plan_mix
 from landfall.llm.quality import judge_quality
-from landfall.llm.similarity import SimilarityJoin
+from landfall.llm.similarity import redundant_documents
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of exact and near copies."""
-    return without_documents(docs, SimilarityJoin.of(docs).classes().where("doc_id != class_id"))
+    return without_documents(docs, redundant_documents(docs))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
