@@ -11,7 +11,7 @@ from landfall.llm import license_rules, warc
 from landfall.llm.frames import read_corpus_table
 from landfall.llm.licenses import scan_licenses
 from landfall.llm.line_dedup import remove_repeated_chunks
-from landfall.llm.mixing import plan_mix
+from landfall.llm.mixing import plan_mix, report_mix
 from landfall.llm.packing import cut_into_pieces, pack_pieces
 from landfall.llm.quality import judge_quality
 from landfall.llm.similarity import SimilarityJoin
@@ -34,7 +34,7 @@ URL_RULES = (
 def mix_sources(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return plan_mix(docs, SOURCE_WEIGHTS, seed=seed).drop("fingerprint")
+    return report_mix(docs, plan_mix(docs, SOURCE_WEIGHTS, seed=seed))
 
 
 def nearest_embeddings(

@@ -169,11 +169,11 @@ def plan_mix(
     No target exceeds `max_copies` times its source; the excess goes to the others, again by weight.
 
     Returns `doc_id`, `size` in words, `source_size`, the source's `target`, the words `taken`,
-    `source`, `copies`, and a `fingerprint` for `apply_mix`. The result depends on the rows and the
+    `source`, `copies`, and a `fingerprint` to find it by. The result depends on the rows and the
     seed alone. A task holds about `group_documents` documents, however large their source.
 
     A null source is a source, a null text has size 0 and a null id is carried along. Rows equal in
-    id, source and text give one result row and all get its copies. Other columns are ignored.
+    id, source and text give one result row, which holds for each. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", _fingerprint().alias("fingerprint"), size.alias("size"))
@@ -198,16 +198,25 @@ def plan_mix(
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.col("rows") * copies).alias("taken"),
+        (F.col("size") * copies).alias("taken"),
         "source",
         copies.alias("copies"),
         "fingerprint",
     )
 
 
+def _key(fingerprint: Column) -> Column:
+    return F.struct("doc_id", fingerprint.alias("fingerprint")).alias("key")
+
+
+def report_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The `plan` once for each row of `docs`, so that `taken` adds up to the words of the mix."""
+    keyed = beside_texts(plan.select(_key(F.col("fingerprint")), "*"))
+    return docs.select(_key(_fingerprint())).join(keyed, "key").drop("key", "fingerprint")
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns, as many times as its `plan` says."""
-    key = F.struct("doc_id", _fingerprint().alias("fingerprint")).alias("key")
-    taken = plan.where("copies > 0").selectExpr("struct(doc_id, fingerprint) AS key", "copies")
-    chosen = docs.select(key, F.struct("*").alias("row")).join(beside_texts(taken), "key")
+    taken = beside_texts(plan.where("copies > 0").select(_key(F.col("fingerprint")), "copies"))
+    chosen = docs.select(_key(_fingerprint()), F.struct("*").alias("row")).join(taken, "key")
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))

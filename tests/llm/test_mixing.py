@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from landfall.llm import jobs
-from landfall.llm.mixing import LANDING_DOCUMENTS, apply_mix, fly, land, plan_mix
+from landfall.llm.mixing import LANDING_DOCUMENTS, apply_mix, fly, land, plan_mix, report_mix
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents, sample_texts, words_of
 from tests.support import tuples
 
@@ -72,6 +72,16 @@ def test_a_hot_source_is_balanced_across_groups_and_reruns_agree(spark):
     )
 
 
+def test_a_repeated_row_is_reported_each_time_and_stays_under_the_cap(spark):
+    docs = document_rows(spark, [(None, "w " * 5, "en", "a")] * 2 + [(1, "w " * 90, "en", "b")])
+    report = report_mix(docs, plan_mix(docs, {"a": 1}))
+    assert tuples(report.select("size", "source_size", "target", "taken")) == [
+        (5, 10, 30, 15),
+        (5, 10, 30, 15),
+        (90, 90, 0, 0),
+    ]
+
+
 def test_the_sample_comes_near_its_targets(spark, sample):
     plan = jobs.mix_sources(spark, sample).collect()
     sizes = {doc_id: len(words_of(text)) for doc_id, text in sample_texts(sample).items()}
