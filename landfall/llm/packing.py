@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import offsets_of, ranges, text_blocks
 from landfall.llm.frames import stage
-from landfall.llm.pre_tokens import PieceEncoder, PieceTable, per_worker, read_tokenizer
+from landfall.llm.pre_tokens import PieceTable, per_worker, piece_encoder, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 # One task packs about this many pieces, and ends with about one sequence that is not full.
@@ -30,9 +30,9 @@ _NO_FIT = 2**40
 class _Tokenizer:
     """Encodes blocks of texts. Its cache holds a pre-token's number of ids, and then the ids."""
 
-    def __init__(self, definition: str):
-        self.encoder = PieceEncoder(definition)
-        id_type = np.min_scalar_type(max(self.encoder.tokenizer.get_vocab().values()))
+    def __init__(self, definition: str | bytes):
+        self.encoder = piece_encoder(definition)
+        id_type = np.min_scalar_type(self.encoder.largest_id)
         self.cache = PieceTable.empty((_CACHE_SLOTS, 1 + _CACHED_IDS), id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

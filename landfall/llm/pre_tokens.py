@@ -5,6 +5,7 @@ Texts are cut here only where such a split is certain from two neighbouring byte
 not, several pre-tokens stay together as one piece, which the tokenizer then splits itself.
 """
 
+import abc
 import itertools
 import json
 import os
@@ -17,7 +18,9 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from landfall.llm.arrays import limbs, utf8
@@ -54,11 +57,17 @@ _BREAKS = b"\t\n\v\f\r"
 # Every white-space character of Unicode starts with one of these bytes.
 _MAYBE_WHITE = _BREAKS + b" \x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 _LATIN_GREEK_CYRILLIC = range(0x500)
+# What SentencePiece writes for a space.
+_SPACE_MARK = "\u2581"
 
 
-def read_tokenizer(path: str) -> str:
-    """The text of a `tokenizers` file. A relative path starts at `TOKENIZER_DIR`, if it is set."""
-    return Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, ""), path).read_text(encoding="utf-8")
+def read_tokenizer(path: str) -> str | bytes:
+    """The bytes of a SentencePiece `.model`, or else the text of a `tokenizers` file.
+
+    A relative path starts at `TOKENIZER_DIR`, if it is set.
+    """
+    file = Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, ""), path)
+    return file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
 
 
 def per_worker[T](shared: Broadcast, build: Callable[..., T]) -> T:
@@ -162,19 +171,16 @@ def _cut_rules(added_tokens: list[dict]) -> np.ndarray:
     return rules
 
 
-class PieceEncoder:
+class PieceEncoder(abc.ABC):
     """Cuts texts and encodes the pieces. A tokenizer that splits in other ways gets whole texts."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, largest_id: int):
+        self.largest_id = largest_id
         self._rules = np.zeros((256, 256), np.uint8)
-        self._symbols: dict[int, str] = {}
-        self._plain_word = re.compile("(?!)")
-        if _splits_predictably(parsed := json.loads(definition)):
-            self._rules = _cut_rules(parsed["added_tokens"])
-            self._learn_letters()
+
+    @abc.abstractmethod
+    def encode(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece."""
 
     def cut(self, texts: pa.Array) -> Pieces:
         """Cut whole texts into pieces whose tokens, joined, are the tokens of the texts."""
@@ -195,6 +201,19 @@ class PieceEncoder:
         keys[-1] |= np.minimum(lengths, MAX_KEY_BYTES + 1).view(np.uint64) << 56
         return Pieces(data, borders, np.searchsorted(borders, text_offsets), keys)
 
+
+class _TokenizersEncoder(PieceEncoder):
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        super().__init__(max(self.tokenizer.get_vocab().values()))
+        self._symbols: dict[int, str] = {}
+        self._plain_word = re.compile("(?!)")
+        if _splits_predictably(parsed := json.loads(definition)):
+            self._rules = _cut_rules(parsed["added_tokens"])
+            self._learn_letters()
+
     def encode(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece. A plain word goes straight to the tokenizer's merges."""
         merge, is_plain = self.tokenizer.model.tokenize, self._plain_word.fullmatch
@@ -217,3 +236,43 @@ class PieceEncoder:
                 self._symbols[ord(letter)] = found[0][1:-1]
         self._plain_word = re.compile(f" ?[{''.join(map(chr, self._symbols))}]+")
         self._symbols[ord(" ")] = self._pre_tokens(" a")[0][:-1]
+
+
+class _SentencePieceEncoder(PieceEncoder):
+    """Cuts before each run of spaces. The model's leading space goes to texts, not to pieces."""
+
+    def __init__(self, definition: bytes):
+        self.model = SentencePieceProcessor(model_proto=definition)
+        super().__init__(len(self.model) - 1)
+        self._prefix = b""
+        if self._keeps_words_apart():
+            self._prefix = b" "
+            self._rules[ord(" ")] = _BETWEEN
+            self._rules[ord(" "), [ord(" "), _SPACE_MARK.encode()[-1]]] = 0
+
+    def cut(self, texts: pa.Array) -> Pieces:
+        """Cut whole texts, of which the empty ones get no leading space."""
+        raw = texts.cast(pa.large_binary())
+        led = pc.binary_replace_slice(raw, 0, 0, self._prefix)
+        return super().cut(pc.if_else(pc.equal(pc.binary_length(raw), 0), raw, led))
+
+    def encode(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece. The model puts the first space back, unless that was all."""
+        space = [self.model.piece_to_id(_SPACE_MARK)]
+        rests = (piece.removeprefix(self._prefix).decode(errors="replace") for piece in pieces)
+        return [self.model.encode(rest) if rest else space for rest in rests]
+
+    def _keeps_words_apart(self) -> bool:
+        """Whether this is a BPE model that only marks spaces, and never merges one onto a word."""
+        ids, probe = list(range(len(self.model))), "".join(map(chr, range(1, 0xD800))) + "  "
+        return (
+            self.model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+            and all(self.model.get_score(token).is_integer() for token in ids)
+            and not any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in self.model.id_to_piece(ids))
+        )
+
+
+def piece_encoder(definition: str | bytes) -> PieceEncoder:
+    """The encoder for what `read_tokenizer` returned."""
+    kind = _SentencePieceEncoder if isinstance(definition, bytes) else _TokenizersEncoder
+    return kind(definition)

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from landfall.llm.arrays import offsets_of, pack, run_offsets, text_blocks, unpack
 from landfall.llm.pre_tokens import (
     KEY_LIMBS,
-    PieceEncoder,
     PieceTable,
     is_whole,
     key_hashes,
     key_texts,
     per_worker,
+    piece_encoder,
     read_tokenizer,
 )
 
@@ -58,7 +58,7 @@ def frequent_lengths(
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = nothing
         for block in text_blocks(batches):
-            keys = per_worker(shared, PieceEncoder).cut(block["text"]).keys
+            keys = per_worker(shared, piece_encoder).cut(block["text"]).keys
             summary = merge(summary, (keys, is_whole(keys).astype(np.int64)))
         yield pa.record_batch({"keys": [pack(summary[0].ravel())], "counts": [pack(summary[1])]})
 
@@ -69,15 +69,17 @@ def frequent_lengths(
     summaries = docs.select("text").mapInArrow(summarize, "keys binary, counts binary")
     keys, _ = summaries.rdd.treeAggregate(nothing, add, merge, depth=3)
     keys = keys[:, is_whole(keys)]
-    encoded = PieceEncoder(definition).encode(key_texts(keys))
+    encoded = piece_encoder(definition).encode(key_texts(keys))
     table = PieceTable.empty((4 * entries,), np.uint8)
     table.put(keys, np.fromiter(map(len, encoded), np.int64))
     return table
 
 
 class _Counter:
-    def __init__(self, definition: str, keys: np.ndarray, lengths: np.ndarray, cache_slots: int):
-        self.encoder = PieceEncoder(definition)
+    def __init__(
+        self, definition: str | bytes, keys: np.ndarray, lengths: np.ndarray, cache_slots: int
+    ):
+        self.encoder = piece_encoder(definition)
         self.frequent = PieceTable(keys, lengths)
         self.recent = PieceTable.empty((cache_slots,), np.uint8)
 
@@ -99,7 +101,7 @@ def count_tokens(
     frequent: PieceTable | None = None,
     cache_slots: int = CACHE_SLOTS,
 ) -> DataFrame:
-    """`doc_id`, `n_bytes` and `n_tokens` for every row, as the `tokenizers` file counts them.
+    """`doc_id`, `n_bytes` and `n_tokens` for every row, as the library of `tokenizer` counts.
 
     No begin or end token is added, and the string of a special token in a text is that token.
     `frequent` may come from an earlier corpus, which saves a pass over this one.

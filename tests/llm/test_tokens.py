@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 
 from landfall.llm import jobs
 from landfall.llm.arrays import pack, unpack
@@ -18,14 +19,15 @@ from landfall.llm.packing import (
     pack_pieces,
     sum_of_squares_placement,
 )
-from landfall.llm.pre_tokens import PieceEncoder, read_tokenizer
+from landfall.llm.pre_tokens import PieceEncoder, piece_encoder, read_tokenizer
 from landfall.llm.token_counts import count_tokens, frequent_lengths
 from landfall.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts
 from tests.support import physical_plan, tuples
 
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [
-    *" \n\t\r\v\x1c\x85\u00a0\u2003\u3000aZ9'.,|<>_é字İΣ\u0301\u0338\x00🙂",
+    *" \n\t\r\v\x1c\x85\u00a0\u2003\u3000aZ9'.,|<>_é字İΣ\u0301\u0338\u2581\x00🙂",
     *("  ", "\n\n", "'s", "'ll", "word", " the", "<|endoftext|>", "<|startoftext|>", "x" * 30),
 ]
 AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
@@ -33,10 +35,17 @@ AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_s
 
 @functools.cache
 def encoder(name: str) -> PieceEncoder:
-    return PieceEncoder(read_tokenizer(name))
+    return piece_encoder(read_tokenizer(name))
+
+
+@functools.cache
+def sentencepiece_model() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=read_tokenizer(SENTENCEPIECE_MODEL))
 
 
 def library_ids(name: str, text: str | None) -> list[int]:
+    if name == SENTENCEPIECE_MODEL:
+        return sentencepiece_model().encode(text or "")
     return encoder(name).tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -50,7 +59,9 @@ def ids_by_pieces(cutter: PieceEncoder, texts: list[str | None]) -> list[list[in
     ]
 
 
-@pytest.mark.parametrize("name", [jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER])
+@pytest.mark.parametrize(
+    "name", [jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER, SENTENCEPIECE_MODEL]
+)
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(st.none() | AWKWARD_TEXTS, min_size=1, max_size=4))
 def test_pieces_give_the_tokens_of_the_whole_text(name, texts):
@@ -60,19 +71,25 @@ def test_pieces_give_the_tokens_of_the_whole_text(name, texts):
 def test_a_tokenizer_with_other_splitting_gets_whole_texts():
     definition = json.loads(read_tokenizer(jobs.COUNTING_TOKENIZER))
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    other, text = PieceEncoder(json.dumps(definition)), "one, two\nthree"
+    other, text = piece_encoder(json.dumps(definition)), "one, two\nthree"
     assert ids_by_pieces(other, [text]) == [other.tokenizer.encode(text).ids]
 
 
+def test_a_sentencepiece_model_is_asked_about_single_words():
+    pieces = encoder(SENTENCEPIECE_MODEL).cut(pa.array(["one  two one "]))
+    assert pieces.distinct(np.arange(4))[0] == [b" one", b"  two", b" "]
+
+
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)))
 def test_packed_integers_come_back(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
 
 
-def test_counts_equal_the_librarys_even_with_tiny_tables(spark):
+@pytest.mark.parametrize("name", [jobs.COUNTING_TOKENIZER, SENTENCEPIECE_MODEL])
+def test_counts_equal_the_librarys_even_with_tiny_tables(spark, name):
     texts = [*ODD_TEXTS, "a <|endoftext|> b\n\n<|endoftext|>", *Writer(1).lines(50)]
     rows = [*enumerate(texts), (None, "no id"), (3, "one"), (99, Writer(2).line(200_000))]
-    docs, name = document_rows(spark, rows), jobs.COUNTING_TOKENIZER
+    docs = document_rows(spark, rows)
     counts = count_tokens(docs, name, frequent_lengths(docs, name, entries=8), cache_slots=64)
     assert Counter(map(tuple, counts.collect())) == Counter(
         (doc_id, len((text or "").encode()), len(library_ids(name, text))) for doc_id, text in rows
