@@ -57,7 +57,7 @@ def test_a_hot_source_is_balanced_across_groups_and_reruns_agree(spark):
     docs, weights = document_rows(spark, rows), {"hot": 3, None: 1, "wordless": 1}
     plan = plan_mix(docs, weights, group_documents=100)
     assert tuples(plan) == tuples(plan_mix(docs.repartition(5), weights, group_documents=100))
-    groups = by_source(plan.collect())
+    groups = by_source(report_mix(docs, plan).collect())
     assert {row.copies for row in groups["odd"]} == {0}
     for group in groups["hot"], groups[None]:
         rate = group[0].target / group[0].source_size
