@@ -1,380 +1,279 @@
 """A word bigram model with modified Kneser-Ney smoothing, counted and applied by Spark.
 
-The smoothing is the interpolated one of Chen and Goodman (1998), with three discounts per order.
-Words are hashed into a fixed number of slots, so the statistics of single words have a fixed size
-and are broadcast. The bigram counts grow with the corpus and are never pruned. They are stored as
-shards of sorted hashes, and documents send their bigrams to the shards to be scored. Hashes and
-counts travel in compressed arrays, one row per block of text and shard.
+Words and bigrams are stored with their counts and costs as shards of sorted hashes. Both grow with
+the corpus, and no task holds more than a shard of them. Documents send their words and bigrams to
+the shards to be scored, but for the frequent ones, whose number is bounded and which are broadcast.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.llm.arrays import offsets_of, pack, run_offsets, text_blocks, unpack
+from landfall.llm.arrays import pack, run_offsets, text_blocks, unpack
 from landfall.llm.frames import shuffle_partitions, stage
+from landfall.llm.kneser_ney import SUMMARY_LENGTH, UNITS_PER_BIT, Smoothing, summarize, tally
+from landfall.llm.shards import (
+    KEY_BITS,
+    RUN_SCHEMA,
+    Batches,
+    Run,
+    add_up,
+    by_shard,
+    collect_run,
+    deal_run,
+    deliver,
+    deliveries,
+    map_to_rows,
+    merge_runs,
+    pack_keys,
+    rows_of,
+    run_row,
+    unpack_keys,
+    unpack_run,
+)
 from landfall.llm.words import Words
 from landfall.sources.store import Store
 
-WORD_BITS = 20
-WORD_SLOTS = 2**WORD_BITS
-# A bigram is frequent if it makes up at least one in so many, so there are no more than so many.
+# A word or bigram is frequent if it is at least one in so many, so no more than so many are.
 FREQUENT_ONE_IN = 2**21
 
-_HASH_BITS = 2 * WORD_BITS
-_HASH_MASK = 2**_HASH_BITS - 1
-# Multiplying by an odd number spreads pairs of slots evenly over the shards, and can be undone.
-_SCRAMBLE = 0x9E3779B97F
-_UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**_HASH_BITS)
-_OWNER_BITS = 63 - _HASH_BITS
-_BLOCK_BYTES = 2**_OWNER_BITS
-_MERGE_ENTRIES = 2**20
-# Costs are whole numbers of this fraction of a bit, so their sum is the same in any order.
-_UNITS_PER_BIT = 256
-_TALLIES = _TOTAL, _ONCE, _TWICE, _MORE, _CONTEXTS, _COUNT_OF_COUNTS = range(6)
-
-_RUN_SCHEMA = "shard long, hashes binary, counts binary"
-_REQUEST_SCHEMA = f"{_RUN_SCHEMA}, owners binary, doc_ids binary, costs binary"
-_BILL_SCHEMA = "shard long, doc_ids binary, costs binary"
-
-
-def word_slots(words: Words) -> np.ndarray:
-    """The slot of each word. Slot 0 is kept for the start of a text."""
-    return np.maximum(words.hashes >> (64 - WORD_BITS), 1).view(np.int64)
-
-
-def _bigrams(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word with the one before it, and the number of words of each text."""
-    hashes, counts = [], []
-    for part in text_blocks([block]):
-        words = Words.of(part["text"])
-        slots = word_slots(words)
-        before = np.insert(slots, 0, 0)
-        before[words.offsets] = 0
-        hashes.append((before[:-1] << WORD_BITS | slots) * _SCRAMBLE & _HASH_MASK)
-        counts.append(words.counts)
-    return np.concatenate(hashes), np.concatenate(counts)
-
-
-def _slot_pairs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = hashes * _UNSCRAMBLE & _HASH_MASK
-    return pairs >> WORD_BITS, pairs & (WORD_SLOTS - 1)
-
-
-def _look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: int) -> np.ndarray:
-    if not len(hashes):
-        return np.full(len(wanted), absent)
-    places = np.searchsorted(hashes, wanted).clip(max=len(hashes) - 1)
-    return np.where(hashes[places] == wanted, values[places], absent)
-
-
-def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    owners = hashes * shards >> _HASH_BITS
-    for start, stop in itertools.pairwise(run_offsets(owners).tolist()):
-        yield int(owners[start]), slice(start, stop)
-
-
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return pack(np.diff(values, prepend=0))
-
+_WORD_BITS = KEY_BITS // 2
+_KEY_MASK = 2**KEY_BITS - 1
+# No word has these numbers: one starts and ends every text, one stands before a word on its own.
+_BORDER, _ALONE = range(2)
+# Multiplying by an odd number spreads pairs of words evenly over the shards, and can be undone.
+_SCRAMBLE = 0x278DDE6E5FD29F05
+_UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**KEY_BITS)
+# A request keeps so many more bits of a hash than it takes to number the model's entries. So about
+# one lookup in a million finds another entry, however large the model is.
+_GUARD_BITS = 20
+_BLOCK_BYTES = 10 * 2**20
+_SHARDS_PER_WORD_SHARD = 8
+_REQUEST_SCHEMA = f"{RUN_SCHEMA}, owners binary, doc_ids binary"
+_FACTS = "shards", "tokens", "entries", "unknown_cost"
+
+
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes per token, alone and with the one before it, and the tokens of each text.
+
+    A text's tokens are its words and, if it has any, its end.
+    """
+    words = Words.of(texts)
+    numbers = np.maximum(words.hashes >> (64 - _WORD_BITS), _ALONE + 1).view(np.int64)
+    tokens = np.insert(numbers, words.offsets[1:][words.counts > 0], _BORDER)
+    pairs = [before << _WORD_BITS | tokens for before in (_ALONE, np.roll(tokens, 1))]
+    return np.column_stack(pairs).ravel() * _SCRAMBLE & _KEY_MASK, words.counts + (words.counts > 0)
 
-def _unpack_run(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(row["hashes"]).cumsum(), unpack(row["counts"])
 
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """The numbers of the first words of these n-grams, and those of the second ones."""
+    pairs = hashes * _UNSCRAMBLE & _KEY_MASK
+    return np.stack([pairs >> _WORD_BITS, pairs & (2**_WORD_BITS - 1)])
 
-def _batch(rows: Iterable[dict], schema: str) -> pa.RecordBatch:
-    fields = map(str.split, schema.split(","))
-    types = [(name, pa.int64() if kind == "long" else pa.binary()) for name, kind in fields]
-    return pa.RecordBatch.from_pylist(list(rows), pa.schema(types))
 
+def _entries(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The sorted keys of a shard's words, and its entries as the smoothing takes them."""
+    pairs = _pairs(hashes)
+    words, (before, word) = np.unique(pairs, return_inverse=True)
+    return words << _WORD_BITS, (before, word, counts[0], pairs[0] == _ALONE)
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), 16):
-            yield from batch.slice(start, 16).to_pylist()
 
+def _count(docs: DataFrame, shards: int, least: int) -> DataFrame:
+    """The counts of all words, and of the bigrams that occur at least so often."""
 
-def _runs(hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sorted hashes with their counts, as one row for each shard that gets any."""
-    rows = (
-        {"shard": shard, "hashes": _pack_sorted(hashes[part]), "counts": pack(counts[part])}
-        for shard, part in _by_shard(hashes, shards)
-    )
-    return _batch(rows, _RUN_SCHEMA)
+    def count(batches: Batches) -> Iterator[dict]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            parts = (_ngrams(part["text"])[0] for part in text_blocks([block]))
+            counted = (np.unique(hashes, return_counts=True) for hashes in parts)
+            yield from deal_run(*add_up((keys, counts[None]) for keys, counts in counted), shards)
 
+    def needed(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (counts[0] >= least) | (_pairs(hashes)[0] == _ALONE)
 
-def _add_up(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of all runs with their sums, in memory that follows the distinct keys."""
+    return merge_runs(map_to_rows(docs.select("text"), count), needed)
 
-    def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys, kind="stable")
-        keys, values = keys[order], values[order]
-        borders = run_offsets(keys)
-        return keys[borders[:-1]], np.diff(offsets_of(values)[borders])
 
-    held, waiting = [(np.zeros(0, np.int64),) * 2], 0
-    for run in runs:
-        held.append(run)
-        waiting += len(run[0])
-        if waiting > max(_MERGE_ENTRIES, len(held[0][0])):
-            held, waiting = [merged(held)], 0
-    return merged(held)
+def _partial_tallies(counts: DataFrame, word_shards: int) -> DataFrame:
+    """What each shard of the counts, the `sender`, knows about the words in its entries."""
 
+    def send(batches: Batches) -> Iterator[dict]:
+        for row in rows_of(batches):
+            words, entries = _entries(*unpack_run(row))
+            for message in deal_run(words, tally(*entries, len(words)), word_shards):
+                yield message | {"sender": row["shard"]}
 
-def _merge_runs(runs: DataFrame, shards: int) -> DataFrame:
-    """One run per shard. A hash comes once per block, however often the block holds it."""
+    return map_to_rows(counts, send, f"{RUN_SCHEMA}, sender long")
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in itertools.groupby(_rows(batches), itemgetter("shard")):
-            yield _runs(*_add_up(map(_unpack_run, rows)), shards)
 
-    return runs.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, _RUN_SCHEMA)
+def _smoothing(tallies: DataFrame, leave_one_out: bool) -> Smoothing:
+    """Sum up all words. A dozen numbers are collected from each shard."""
 
+    def sum_up(batches: Batches) -> Iterator[dict]:
+        for row in rows_of(batches):
+            yield run_row(0, np.arange(SUMMARY_LENGTH), summarize(unpack_run(row)[1]))
 
-def _collect_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = sorted(runs.collect(), key=itemgetter("shard"))
-    parts = [(np.zeros(0, np.int64),) * 2, *map(_unpack_run, rows)]
-    hashes, counts = map(np.concatenate, zip(*parts))
-    return hashes, counts
+    places, (sums,) = collect_run(map_to_rows(tallies, sum_up))
+    summary = np.zeros(SUMMARY_LENGTH, np.int64)
+    summary[places] = sums
+    return Smoothing.of(summary, leave_one_out)
 
 
-def discounts(count_of_counts: np.ndarray) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2 and more, given how many n-grams occur 0 to 4 times.
+def _with_costs(
+    counts: DataFrame, sent: DataFrame, tallies: DataFrame, smoothing: Smoothing, shards: int
+) -> DataFrame:
+    """Give each shard the complete tallies of the words that it sent, and price its entries."""
 
-    A corpus that is too small or too regular for the estimate gets 0.5, 1 and 1.5.
-    """
-    seen, counts = count_of_counts[1:5].astype(float), np.arange(1, 4)
-    if seen.all():
-        estimates = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-        if (estimates > 0).all():
-            return np.insert(estimates, 0, 0)
-    return np.array([0, 0.5, 1, 1.5])
+    def reply(batches: Batches) -> Iterator[dict]:
+        for (words, complete), messages in deliveries(batches):
+            for message in messages:
+                asked = unpack_keys(message["keys"])
+                yield run_row(message["sender"], asked, complete[:, np.searchsorted(words, asked)])
 
+    def price(batches: Batches) -> Iterator[dict]:
+        for (hashes, counted), replies in deliveries(batches):
+            _, entries = _entries(hashes, counted)
+            _, complete = add_up(map(unpack_run, replies))
+            costs = smoothing.costs(*entries, complete)
+            yield from deal_run(hashes, np.vstack([costs, counted]), shards)
 
-@dataclass(frozen=True)
-class WordStatistics:
-    """Per slot: the words that follow it, the discounts taken from them, and its contexts."""
-
-    totals: np.ndarray
-    reserved: np.ndarray
-    contexts: np.ndarray
-    bigram_discounts: np.ndarray
-    word_discounts: np.ndarray
-    distinct_bigrams: int
-    reserved_for_unseen: float
-
-    def costs(self, hashes: np.ndarray, counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
-        """Minus the binary logarithm of the probability of bigrams that have these counts."""
-        before, word = _slot_pairs(hashes)
-        own = (counts > 0) & leave_one_out
-        lower_order = _interpolate(
-            self.contexts[word],
-            own & (counts == 1),
-            self.distinct_bigrams,
-            self.reserved_for_unseen,
-            self.word_discounts,
-            1 / (WORD_SLOTS - 1),
-        )
-        context = self.totals[before], self.reserved[before]
-        probabilities = _interpolate(counts, own, *context, self.bigram_discounts, lower_order)
-        return np.rint(-np.log2(probabilities) * _UNITS_PER_BIT).astype(np.int64)
-
-
-def _interpolate(
-    counts: np.ndarray,
-    own: np.ndarray,
-    totals: np.ndarray | int,
-    reserved: np.ndarray | float,
-    discount: np.ndarray,
-    fallback: np.ndarray | float,
-) -> np.ndarray:
-    """One order of the smoothing, after taking `own` occurrences out of the counts."""
-    left, totals = counts - own, totals - own.astype(np.int64)
-    taken = discount.take(left, mode="clip")
-    reserved = reserved - discount.take(counts, mode="clip") + taken
-    return np.where(totals > 0, (left - taken + reserved * fallback) / totals.clip(1), fallback)
-
-
-def _gather_statistics(bigrams: DataFrame, shards: int) -> WordStatistics:
-    """Tally the shards of a model. At most six numbers per slot are collected."""
-    spacing = 2**_HASH_BITS // (8 * WORD_SLOTS)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, counts in map(_unpack_run, _rows(batches)):
-            before, word = _slot_pairs(hashes)
-            for kind, slots, weights in (
-                (_TOTAL, before, counts),
-                (_ONCE, before[counts == 1], None),
-                (_TWICE, before[counts == 2], None),
-                (_MORE, before[counts > 2], None),
-                (_CONTEXTS, word, None),
-                (_COUNT_OF_COUNTS, counts[counts < 5], None),
-            ):
-                sums = np.bincount(slots, weights)
-                used = np.flatnonzero(sums)
-                keys = (kind * WORD_SLOTS + used) * spacing
-                yield _runs(keys, sums[used].astype(np.int64), shards)
-
-    keys, sums = _collect_runs(_merge_runs(bigrams.mapInArrow(tally, _RUN_SCHEMA), shards))
-    tallies = np.zeros((len(_TALLIES), WORD_SLOTS), np.int64)
-    tallies.flat[keys // spacing] = sums
-    contexts = tallies[_CONTEXTS].astype(np.int32)
-    of_bigrams = discounts(tallies[_COUNT_OF_COUNTS])
-    of_words = discounts(np.bincount(contexts[contexts < 5], minlength=5))
-    return WordStatistics(
-        totals=tallies[_TOTAL].copy(),
-        reserved=sum(of_bigrams[kind] * tallies[kind] for kind in (_ONCE, _TWICE, _MORE)),
-        contexts=contexts,
-        bigram_discounts=of_bigrams,
-        word_discounts=of_words,
-        distinct_bigrams=int(contexts.sum()),
-        reserved_for_unseen=float(of_words.take(contexts, mode="clip").sum()),
-    )
+    replies = map_to_rows(deliver(sent.drop("values"), tallies), reply)
+    return map_to_rows(deliver(replies, counts), price)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored table with one row of sorted bigram hashes and counts per shard, and its sums."""
+    """A stored table with one row of sorted hashes, costs and counts per shard, and its sums."""
 
-    bigrams: DataFrame
+    ngrams: DataFrame
     shards: int
-    words: WordStatistics
+    tokens: int
+    entries: int
+    unknown_cost: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, shards: int | None = None) -> Self:
-        """Count every bigram of every `text`.
+    def fit(cls, docs: DataFrame, leave_one_out: bool = False, shards: int | None = None) -> Self:
+        """Count every word and bigram of every `text`. A null text has none.
+
+        A model with `leave_one_out` is for scoring these same documents, and only these. It scores
+        each word as if that occurrence had not been counted, lest gibberish vouch for itself. A
+        bigram that occurs once is unseen to it, and so need not be stored.
 
         A task holds one shard at a time. By default there are two for each shuffle partition.
         """
         shards = shards or 2 * shuffle_partitions(docs.sparkSession)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                hashes = np.sort(_bigrams(block)[0])
-                borders = run_offsets(hashes)
-                yield _runs(hashes[borders[:-1]], np.diff(borders), shards)
-
-        bigrams = stage(_merge_runs(docs.select("text").mapInArrow(count, _RUN_SCHEMA), shards))
-        return cls(bigrams, shards, _gather_statistics(bigrams, shards))
+        counts = stage(_count(docs, shards, least=1 + leave_one_out))
+        sent = _partial_tallies(counts, -(-shards // _SHARDS_PER_WORD_SHARD))
+        tallies = stage(merge_runs(sent))
+        smoothing = _smoothing(tallies, leave_one_out)
+        ngrams = stage(_with_costs(counts, sent, tallies, smoothing, shards))
+        return cls(ngrams, shards, smoothing.tokens, smoothing.entries, smoothing.unknown_cost)
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """Open what `save` wrote."""
-        bigrams, shards = store.read("bigrams"), store.facts["shards"]
-        return cls(bigrams, shards, _gather_statistics(bigrams, shards))
+        return cls(store.read("ngrams"), **{name: store.facts[name] for name in _FACTS})
 
     def save(self, store: Store) -> None:
-        """Write the counts, so that a model of trusted text can judge later corpora."""
-        store.write("bigrams", self.bigrams)
-        store.facts["shards"] = self.shards
-
-    def surprisal(
-        self, docs: DataFrame, leave_one_out: bool = False, frequent_one_in: int = FREQUENT_ONE_IN
-    ) -> DataFrame:
-        """`doc_id` and `bits`, minus the binary logarithm of the probability of all its words.
+        """Write the model, so that one of trusted text can judge later corpora."""
+        store.write("ngrams", self.ngrams)
+        store.facts.update({name: getattr(self, name) for name in _FACTS})
 
-        `leave_one_out` is for the documents that the model was counted from, and only for those.
-        It scores each word as if that occurrence had not been counted, lest gibberish vouch for
-        itself.
+    def surprisal(self, docs: DataFrame, frequent_one_in: int = FREQUENT_ONE_IN) -> DataFrame:
+        """`doc_id` and `bits`, minus the binary logarithm of the probability of its whole text.
 
-        Frequent bigrams are scored where the text lies, so no shard is asked about a hot key.
+        Frequent entries are scored where the text lies, so no shard is asked about a hot key.
         Rows that share an id are added up. Rows without an id or without words give no result.
         """
-        context, shards = docs.sparkSession.sparkContext, self.shards
-        hashes, counts = _collect_runs(self._at_least(self.words.totals.sum() / frequent_one_in))
-        frequent = context.broadcast((hashes, self.words.costs(hashes, counts, leave_one_out)))
-        statistics = context.broadcast(vars(self.words))
+        shards, unknown_cost = self.shards, self.unknown_cost
+        spare_bits = max(KEY_BITS - self.entries.bit_length() - _GUARD_BITS, 0)
+        context = docs.sparkSession.sparkContext
+        frequent = context.broadcast(self._costs_of_frequent(self.tokens / frequent_one_in))
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Batches) -> Iterator[dict]:
             for block in text_blocks(batches, _BLOCK_BYTES):
-                yield _batch(_requests(block, *frequent.value, shards), _REQUEST_SCHEMA)
+                doc_ids = block["doc_id"].to_numpy().astype(np.int64)
+                tokens, paid, hashes, owners = _pay_for_frequent(block, frequent.value)
+                worded = tokens > 0
+                yield from _bills(doc_ids[worded], (paid + unknown_cost * tokens)[worded], shards)
+                for shard, part in by_shard(hashes, shards):
+                    yield _request(shard, hashes[part] >> spare_bits, doc_ids[owners[part]])
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words = WordStatistics(**statistics.value)
-            doc_ids, costs = _add_up(_answers(_rows(batches), words, leave_one_out))
-            yield _batch(_bills(doc_ids, costs, shards), _BILL_SCHEMA)
+        def answer(batches: Batches) -> Iterator[dict]:
+            doc_ids, (costs,) = add_up(_answers(batches, spare_bits))
+            return _bills(doc_ids, costs, shards)
 
-        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            doc_ids, costs = _add_up(map(_unpack_bill, _rows(batches)))
-            yield pa.record_batch({"doc_id": doc_ids, "bits": costs / _UNITS_PER_BIT})
+        def settle(batches: Batches) -> Batches:
+            doc_ids, (costs,) = add_up(map(unpack_run, rows_of(batches)))
+            yield pa.record_batch({"doc_id": doc_ids, "bits": costs / UNITS_PER_BIT})
 
         identified = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-        requests = identified.mapInArrow(ask, _REQUEST_SCHEMA)
-        # A counted document's bigram that is not among the repeated ones occurs exactly once.
-        model = self._at_least(2) if leave_one_out else self.bigrams
-        met = requests.unionByName(model, allowMissingColumns=True).repartition("shard")
-        model_first = met.sortWithinPartitions("shard", F.col("counts").isNull())
-        bills = model_first.mapInArrow(answer, _BILL_SCHEMA)
+        requests = map_to_rows(identified, ask, _REQUEST_SCHEMA)
+        bills = map_to_rows(deliver(requests, self.ngrams), answer)
         return bills.repartition("shard").mapInArrow(settle, "doc_id long, bits double")
 
-    def _at_least(self, least: float) -> DataFrame:
-        shards = self.shards
+    def _costs_of_frequent(self, least: float) -> Run:
+        def choose(batches: Batches) -> Iterator[dict]:
+            for hashes, (costs, counts) in map(unpack_run, rows_of(batches)):
+                yield from deal_run(hashes[counts >= least], costs[counts >= least], 1)
 
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for hashes, counts in map(_unpack_run, _rows(batches)):
-                yield _runs(hashes[counts >= least], counts[counts >= least], shards)
+        return collect_run(map_to_rows(self.ngrams, choose))
 
-        return self.bigrams.mapInArrow(choose, _RUN_SCHEMA)
+
+def _look_up(known: Run, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each wanted hash, and which of them are absent and so cost nothing."""
+    hashes, (costs, *_) = known
+    if not len(hashes):
+        return np.zeros_like(wanted), np.ones(len(wanted), bool)
+    places = np.searchsorted(hashes, wanted).clip(max=len(hashes) - 1)
+    absent = hashes[places] != wanted
+    return np.where(absent, 0, costs[places]), absent
+
+
+def _pay_for_frequent(block: pa.RecordBatch, frequent: Run) -> tuple[np.ndarray, ...]:
+    """Each text's tokens and the cost of its frequent entries; the other hashes, and their rows."""
+    parts, first_row = [], 0
+    for part in text_blocks([block]):
+        hashes, tokens = _ngrams(part["text"])
+        order = np.argsort(hashes)
+        hashes, owners = hashes[order], np.repeat(np.arange(len(part)), 2 * tokens)[order]
+        costs, rare = _look_up(frequent, hashes)
+        paid = np.bincount(owners, costs, len(part)).astype(np.int64)
+        parts.append((tokens, paid, hashes[rare], (first_row + owners[rare]).astype(np.int32)))
+        first_row += len(part)
+    tokens, paid, hashes, owners = map(np.concatenate, zip(*parts))
+    order = np.argsort(hashes, kind="stable")
+    return tokens, paid, hashes[order], owners[order]
+
+
+def _request(shard: int, hashes: np.ndarray, doc_ids: np.ndarray) -> dict:
+    """A row that asks a shard to charge each of these hashes to its document."""
+    asking, owners = np.unique(doc_ids, return_inverse=True)
+    packed = {"keys": pack_keys(hashes), "owners": pack(owners), "doc_ids": pack_keys(asking)}
+    return {"shard": shard, **packed}
+
+
+def _answers(batches: Batches, spare_bits: int) -> Iterator[Run]:
+    """Documents and their costs for each request. A bill is passed on as it is."""
+    for (hashes, values), messages in deliveries(batches):
+        known = hashes >> spare_bits, values
+        for message in messages:
+            if message["owners"] is None:
+                yield unpack_run(message)
+            else:
+                costs, _ = _look_up(known, unpack_keys(message["keys"]))
+                sums = np.bincount(unpack(message["owners"]), costs).astype(np.int64)
+                yield unpack_keys(message["doc_ids"]), sums[None]
 
 
 def _bills(doc_ids: np.ndarray, costs: np.ndarray, shards: int) -> Iterator[dict]:
     """Documents' costs by shard. That follows from the id alone, so a retried task agrees."""
-    homes = (doc_ids * _SCRAMBLE & _HASH_MASK) * shards >> _HASH_BITS
+    homes = ((doc_ids * _SCRAMBLE & _KEY_MASK) >> _WORD_BITS) % shards
     order = np.argsort(homes, kind="stable")
     for start, stop in itertools.pairwise(run_offsets(homes[order]).tolist()):
         there = order[start:stop]
-        packed = {"doc_ids": _pack_sorted(doc_ids[there]), "costs": pack(costs[there])}
-        yield {"shard": int(homes[there[0]]), **packed}
-
-
-def _unpack_bill(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(row["doc_ids"]).cumsum(), unpack(row["costs"])
-
-
-def _requests(
-    block: pa.RecordBatch, frequent: np.ndarray, frequent_costs: np.ndarray, shards: int
-) -> Iterator[dict]:
-    """What a block's frequent bigrams cost each document, and its other bigrams by shard."""
-    doc_ids = block["doc_id"].to_numpy().astype(np.int64)
-    hashes, counts = _bigrams(block)
-    postings = np.sort(hashes << _OWNER_BITS | np.repeat(np.arange(len(block)), counts))
-    hashes, owners = postings >> _OWNER_BITS, postings & (2**_OWNER_BITS - 1)
-    costs = _look_up(frequent, frequent_costs, hashes, absent=-1)
-    paid = np.bincount(owners, costs.clip(0), len(block)).astype(np.int64)
-    yield from _bills(doc_ids[counts > 0], paid[counts > 0], shards)
-    hashes, owners = hashes[costs < 0], owners[costs < 0]
-    for shard, part in _by_shard(hashes, shards):
-        asking, local_owners = np.unique(owners[part], return_inverse=True)
-        yield {
-            "shard": shard,
-            "hashes": _pack_sorted(hashes[part]),
-            "owners": pack(local_owners),
-            "doc_ids": _pack_sorted(doc_ids[asking]),
-        }
-
-
-def _answers(
-    rows: Iterable[dict], words: WordStatistics, leave_one_out: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Documents and costs for each request. A shard's own row comes before the requests to it."""
-    for _, of_shard in itertools.groupby(rows, itemgetter("shard")):
-        known = (np.zeros(0, np.int64),) * 2
-        for row in of_shard:
-            if row["counts"] is not None:
-                known = _unpack_run(row)
-            elif row["costs"] is not None:
-                yield _unpack_bill(row)
-            else:
-                hashes = unpack(row["hashes"]).cumsum()
-                counts = _look_up(*known, hashes, absent=int(leave_one_out))
-                costs = words.costs(hashes, counts, leave_one_out)
-                sums = np.bincount(unpack(row["owners"]), costs).astype(np.int64)
-                yield unpack(row["doc_ids"]).cumsum(), sums
+        yield run_row(int(homes[there[0]]), doc_ids[there], costs[there])

@@ -128,7 +128,7 @@ def judge_quality(
     share one perplexity. A row without an id has none, and only the base rules judge it. Other
     columns are ignored.
     """
-    bits = (model or LanguageModel.fit(docs)).surprisal(docs, leave_one_out=model is None)
+    bits = (model or LanguageModel.fit(docs, leave_one_out=True)).surprisal(docs)
     counts = stage(text_statistics(docs))
     words = counts.groupBy("doc_id").agg(F.expr("greatest(sum(n_spoken), 1) AS words"))
     rates = stage(bits.join(words, "doc_id").selectExpr("doc_id", "bits / words AS bits_per_word"))

@@ -6,7 +6,8 @@ import pytest
 
 from landfall.llm import jobs
 from landfall.llm.frames import read_corpus_table
-from landfall.llm.language_model import WORD_SLOTS, LanguageModel, discounts
+from landfall.llm.kneser_ney import UNKNOWN_WORDS, discounts
+from landfall.llm.language_model import LanguageModel
 from landfall.llm.quality import judge_quality, text_statistics
 from landfall.sources.store import Store
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts, words_of
@@ -26,7 +27,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def bigrams_of(text: str | None) -> list[tuple]:
-    return list(zip([None, *words_of(text)], words_of(text)))
+    return list(zip([None, *words_of(text)], [*words_of(text), None]))
 
 
 def textbook_discounts(counts: Counter) -> list[float]:
@@ -47,10 +48,10 @@ def textbook_bits(text: str, corpus: list[str], leave_one_out: bool) -> float:
     everything = Counter(pair for known in corpus for pair in bigrams_of(known))
     high = textbook_discounts(everything)
     low = textbook_discounts(Counter(word for _, word in everything))
-    bits = 0
+    bits, even = 0, 1 / (len({word for _, word in everything}) + UNKNOWN_WORDS)
     for before, word in bigrams_of(text):
         pairs = everything - Counter({(before, word): leave_one_out})
-        alone = smoothed(Counter(second for _, second in pairs), word, low, 1 / (WORD_SLOTS - 1))
+        alone = smoothed(Counter(second for _, second in pairs), word, low, even)
         following = Counter({second: n for (first, second), n in pairs.items() if first == before})
         bits -= math.log2(smoothed(following, word, high, alone))
     return bits
@@ -71,13 +72,22 @@ def test_a_corpus_too_small_for_estimates_gets_fixed_discounts():
 def test_surprisal_equals_the_textbook_model(spark, frequent_one_in):
     writer = Writer(6)
     corpus, unseen = [writer.line(60) for _ in range(12)], [writer.line(30), "never seen", "ba"]
-    model = LanguageModel.fit(documents(spark, [*corpus, None, ""]), shards=5)
     for texts, leave_one_out in ((corpus[:3], True), (unseen, False)):
-        found = model.surprisal(documents(spark, [*texts, None]), leave_one_out, frequent_one_in)
+        model = LanguageModel.fit(documents(spark, [*corpus, None, ""]), leave_one_out, shards=19)
+        found = model.surprisal(documents(spark, [*texts, None]), frequent_one_in)
         expected = [textbook_bits(text, corpus, leave_one_out) for text in texts]
         assert [bits for _, bits in tuples(found)] == pytest.approx(expected, abs=0.05)
 
 
+def test_millions_of_words_do_not_make_unknown_ones_look_familiar(spark):
+    words = "transform(sequence(1, 1000), n -> concat('w', 1000 * id + n))"
+    model = LanguageModel.fit(spark.range(3000).selectExpr(f"array_join({words}, ' ') AS text"))
+    assert model.entries == pytest.approx(2 * 3_000_000, rel=2e-3)
+    texts = [f"unknown{number}" for number in range(1000)]
+    costs = Counter(row.bits for row in model.surprisal(documents(spark, texts)).collect())
+    assert costs[max(costs)] >= 995
+
+
 def test_a_saved_model_judges_another_corpus(spark, tmp_path):
     writer, store = Writer(6), Store(spark, str(tmp_path))
     trusted, text = [writer.line(60) for _ in range(12)], writer.line(60)
