@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import table_path
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
-_cleanup_users: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str | None] = {}
+_LEAN_SETTINGS = {
+    # Shuffle files would fill the executors' disks until a garbage collection happens to find them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds several copies of a batch, on both sides of Python and outside the managed heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+_lean_lock = threading.Lock()
+_lean_users: Counter[SparkSession] = Counter()
+_lean_changes: dict[SparkSession, list[str]] = {}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,30 +33,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextlib.contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each write in this block as soon as it is done.
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Make the writes in this block spare the executors' disks and memory.
 
-    They would otherwise fill the executors' disks until a garbage collection happens to find them.
+    A setting that the session's user has chosen stays as it is, and the others are unset again.
     """
-    with _cleanup_lock:
-        _cleanup_before.setdefault(spark, spark.conf.get(_CLEANUP_SETTING, None))
-        _cleanup_users[spark] += 1
-        spark.conf.set(_CLEANUP_SETTING, "true")
+    with _lean_lock:
+        if not _lean_users[spark]:
+            _lean_changes[spark] = [n for n in _LEAN_SETTINGS if spark.conf.get(n, None) is None]
+            for name in _lean_changes[spark]:
+                spark.conf.set(name, _LEAN_SETTINGS[name])
+        _lean_users[spark] += 1
     try:
         yield
     finally:
-        with _cleanup_lock:
-            _cleanup_users[spark] -= 1
-            if not _cleanup_users[spark]:
-                del _cleanup_users[spark]
-                spark.conf.unset(_CLEANUP_SETTING)
-                if (before := _cleanup_before.pop(spark)) is not None:
-                    spark.conf.set(_CLEANUP_SETTING, before)
+        with _lean_lock:
+            _lean_users[spark] -= 1
+            if not _lean_users[spark]:
+                del _lean_users[spark]
+                for name in _lean_changes.pop(spark):
+                    spark.conf.unset(name)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared folder, where they outlive any executor, and read them back."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_settings(rows.sparkSession):
         return materialize(rows)
 
 

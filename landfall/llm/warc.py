@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import releasing_shuffles, stage, with_shared_totals
+from landfall.llm.frames import lean_settings, stage, with_shared_totals
 from landfall.sources.store import Store
 
 CRLF = "\r\n"
@@ -72,7 +72,7 @@ def _store(headers: DataFrame, payloads: DataFrame, location: str | None) -> Sto
     """Write both tables. Payloads are merged by their bytes, so the digest is not just trusted."""
     store = Store(headers.sparkSession, location)
     addressed = payloads.select(_address("payload").alias("address"), "payload")
-    with releasing_shuffles(store.spark):
+    with lean_settings(store.spark):
         store.write("headers", headers, compression="zstd")
         stored = store.write("payloads", addressed.distinct(), compression="zstd")
     if stored.groupBy("address").count().where("count > 1").count():

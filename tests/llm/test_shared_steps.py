@@ -1,6 +1,7 @@
 import sys
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from landfall.llm.__main__ import main
@@ -21,6 +22,17 @@ def test_staging_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
+def test_long_texts_reach_python_in_small_batches_unless_the_user_says_otherwise(spark, configure):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    batches = texts.mapInArrow(sizes, "bytes long")
+    assert max(stage(batches).collect()).bytes < 9 * 2**20
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert stage(batches).count() == 1
+
+
 def test_the_command_line_stores_a_jobs_result(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(sys, "argv", ["", "page_url_verdicts", sample, f"{tmp_path}/out"])
     main()
