@@ -3,15 +3,20 @@
 Words and bigrams are stored with their counts and costs as shards of sorted hashes. Both grow with
 the corpus, and no task holds more than a shard of them. Documents send their words and bigrams to
 the shards to be scored, but for the frequent ones, whose number is bounded and which are broadcast.
+
+Counting and scoring take half of the shards at a time. That reads the texts twice, and halves the
+shuffle that lies on the executors' disks at any moment.
 """
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import pack, run_offsets, text_blocks, unpack
@@ -33,6 +38,7 @@ from landfall.llm.shards import (
     pack_keys,
     rows_of,
     run_row,
+    shard_of,
     unpack_keys,
     unpack_run,
 )
@@ -53,7 +59,7 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**KEY_BITS)
 # one lookup in a million finds another entry, however large the model is.
 _GUARD_BITS = 20
 _BLOCK_BYTES = 10 * 2**20
-_SHARDS_PER_WORD_SHARD = 8
+_PASSES = 2
 _REQUEST_SCHEMA = f"{RUN_SCHEMA}, owners binary, doc_ids binary"
 _FACTS = "shards", "tokens", "entries", "unknown_cost"
 
@@ -83,13 +89,28 @@ def _entries(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[
     return words << _WORD_BITS, (before, word, counts[0], pairs[0] == _ALONE)
 
 
-def _count(docs: DataFrame, shards: int, least: int) -> DataFrame:
-    """The counts of all words, and of the bigrams that occur at least so often."""
+def _fewer(shards: int) -> int:
+    """The number of shards for words or documents, of which there are far fewer than bigrams."""
+    return -(-shards // 8)
+
+
+def _in_passes(step: Callable[[int], DataFrame]) -> DataFrame:
+    """Store what `step` gives for each turn before the next one begins."""
+    parts = [stage(step(turn)) for turn in range(_PASSES)]
+    return functools.reduce(lambda some, more: some.union(more), parts)
+
+
+def _due(hashes: np.ndarray, shards: int, turn: int) -> np.ndarray:
+    return np.flatnonzero(shard_of(hashes, shards) % _PASSES == turn)
+
+
+def _count(docs: DataFrame, shards: int, turn: int, least: int) -> DataFrame:
+    """For one turn's shards, the counts of all words and of the bigrams that reach `least`."""
 
     def count(batches: Batches) -> Iterator[dict]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             parts = (_ngrams(part["text"])[0] for part in text_blocks([block]))
-            counted = (np.unique(hashes, return_counts=True) for hashes in parts)
+            counted = (np.unique_counts(hashes[_due(hashes, shards, turn)]) for hashes in parts)
             yield from deal_run(*add_up((keys, counts[None]) for keys, counts in counted), shards)
 
     def needed(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -166,8 +187,8 @@ class LanguageModel:
         A task holds one shard at a time. By default there are two for each shuffle partition.
         """
         shards = shards or 2 * shuffle_partitions(docs.sparkSession)
-        counts = stage(_count(docs, shards, least=1 + leave_one_out))
-        sent = _partial_tallies(counts, -(-shards // _SHARDS_PER_WORD_SHARD))
+        counts = _in_passes(lambda turn: _count(docs, shards, turn, least=1 + leave_one_out))
+        sent = _partial_tallies(counts, _fewer(shards))
         tallies = stage(merge_runs(sent))
         smoothing = _smoothing(tallies, leave_one_out)
         ngrams = stage(_with_costs(counts, sent, tallies, smoothing, shards))
@@ -189,17 +210,28 @@ class LanguageModel:
         Frequent entries are scored where the text lies, so no shard is asked about a hot key.
         Rows that share an id are added up. Rows without an id or without words give no result.
         """
-        shards, unknown_cost = self.shards, self.unknown_cost
-        spare_bits = max(KEY_BITS - self.entries.bit_length() - _GUARD_BITS, 0)
         context = docs.sparkSession.sparkContext
         frequent = context.broadcast(self._costs_of_frequent(self.tokens / frequent_one_in))
 
+        def settle(batches: Batches) -> Batches:
+            doc_ids, (costs,) = add_up(map(unpack_run, rows_of(batches)))
+            yield pa.record_batch({"doc_id": doc_ids, "bits": costs / UNITS_PER_BIT})
+
+        identified = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+        bills = _in_passes(lambda turn: self._charge(identified, frequent, turn))
+        return bills.repartition("shard").mapInArrow(settle, "doc_id long, bits double")
+
+    def _charge(self, docs: DataFrame, frequent: Broadcast, turn: int) -> DataFrame:
+        """Bills for the entries of one turn's shards. The first adds each token's base cost."""
+        shards, base_cost = self.shards, 0 if turn else self.unknown_cost
+        spare_bits = max(KEY_BITS - self.entries.bit_length() - _GUARD_BITS, 0)
+
         def ask(batches: Batches) -> Iterator[dict]:
             for block in text_blocks(batches, _BLOCK_BYTES):
                 doc_ids = block["doc_id"].to_numpy().astype(np.int64)
-                tokens, paid, hashes, owners = _pay_for_frequent(block, frequent.value)
+                tokens, paid, hashes, owners = _pay_locally(block, frequent.value, shards, turn)
                 worded = tokens > 0
-                yield from _bills(doc_ids[worded], (paid + unknown_cost * tokens)[worded], shards)
+                yield from _bills(doc_ids[worded], (paid + base_cost * tokens)[worded], shards)
                 for shard, part in by_shard(hashes, shards):
                     yield _request(shard, hashes[part] >> spare_bits, doc_ids[owners[part]])
 
@@ -207,14 +239,8 @@ class LanguageModel:
             doc_ids, (costs,) = add_up(_answers(batches, spare_bits))
             return _bills(doc_ids, costs, shards)
 
-        def settle(batches: Batches) -> Batches:
-            doc_ids, (costs,) = add_up(map(unpack_run, rows_of(batches)))
-            yield pa.record_batch({"doc_id": doc_ids, "bits": costs / UNITS_PER_BIT})
-
-        identified = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-        requests = map_to_rows(identified, ask, _REQUEST_SCHEMA)
-        bills = map_to_rows(deliver(requests, self.ngrams), answer)
-        return bills.repartition("shard").mapInArrow(settle, "doc_id long, bits double")
+        asked = self.ngrams.where(f"shard % {_PASSES} = {turn}")
+        return map_to_rows(deliver(map_to_rows(docs, ask, _REQUEST_SCHEMA), asked), answer)
 
     def _costs_of_frequent(self, least: float) -> Run:
         def choose(batches: Batches) -> Iterator[dict]:
@@ -234,12 +260,15 @@ def _look_up(known: Run, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(absent, 0, costs[places]), absent
 
 
-def _pay_for_frequent(block: pa.RecordBatch, frequent: Run) -> tuple[np.ndarray, ...]:
+def _pay_locally(
+    block: pa.RecordBatch, frequent: Run, shards: int, turn: int
+) -> tuple[np.ndarray, ...]:
     """Each text's tokens and the cost of its frequent entries; the other hashes, and their rows."""
     parts, first_row = [], 0
     for part in text_blocks([block]):
         hashes, tokens = _ngrams(part["text"])
-        order = np.argsort(hashes)
+        due = _due(hashes, shards, turn)
+        order = due[np.argsort(hashes[due])]
         hashes, owners = hashes[order], np.repeat(np.arange(len(part)), 2 * tokens)[order]
         costs, rare = _look_up(frequent, hashes)
         paid = np.bincount(owners, costs, len(part)).astype(np.int64)
@@ -272,7 +301,7 @@ def _answers(batches: Batches, spare_bits: int) -> Iterator[Run]:
 
 def _bills(doc_ids: np.ndarray, costs: np.ndarray, shards: int) -> Iterator[dict]:
     """Documents' costs by shard. That follows from the id alone, so a retried task agrees."""
-    homes = ((doc_ids * _SCRAMBLE & _KEY_MASK) >> _WORD_BITS) % shards
+    homes = shard_of(doc_ids * _SCRAMBLE & _KEY_MASK, _fewer(shards))
     order = np.argsort(homes, kind="stable")
     for start, stop in itertools.pairwise(run_offsets(homes[order]).tolist()):
         there = order[start:stop]

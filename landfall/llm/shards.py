@@ -27,9 +27,14 @@ _MERGE_ENTRIES = 2**19
 _ROWS_AT_ONCE = 16
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard whose range holds each key."""
+    return (keys >> KEY_BITS // 2) * shards >> KEY_BITS // 2
+
+
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """Each shard that gets any of these sorted keys, and which of them it gets."""
-    owners = (keys >> KEY_BITS // 2) * shards >> KEY_BITS // 2
+    owners = shard_of(keys, shards)
     for start, stop in itertools.pairwise(run_offsets(owners).tolist()):
         yield int(owners[start]), slice(start, stop)
 
