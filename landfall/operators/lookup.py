@@ -1,5 +1,6 @@
 """Joining per-key values onto a large table whose keys may be badly skewed."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -83,6 +84,11 @@ class Lookup:
         measured = stored.agg(*_measures(stored, keys)).first()
         return cls(stored, tuple(keys), demand=demand, **measured.asDict())
 
+    @classmethod
+    def unbounded(cls, stored: DataFrame, keys: Sequence[str]) -> Self:
+        """A stored table without null keys that is taken to be large, and so is not measured."""
+        return cls(stored, tuple(keys), size_bytes=sys.maxsize, has_null_key=False)
+
     def asked_by(self, counts: DataFrame, demand: str) -> Self:
         """This lookup, told by a table of `counts` which keys will be asked for how often."""
         return replace(self, askers=counts, demand=demand)

@@ -32,6 +32,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of every path that matches a glob pattern."""
+    system, target = _resolve(spark, pattern)
+    return [match.getPath().getName() for match in system.globStatus(target) or ()]
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under `path`."""
     system, target = _resolve(spark, path)
@@ -46,6 +52,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(f"{new_path} was written by another run")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made in this run, under a name that it drew."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     system, target = _resolve(spark, path)
@@ -68,7 +80,11 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, indent=1).encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+    try:
+        move(spark, draft, path)
+    except FileExistsError:
+        remove_own(spark, draft)
+        raise
 
 
 def make_folder(spark: SparkSession, path: str) -> bool:

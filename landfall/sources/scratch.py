@@ -6,6 +6,7 @@ tells the planner its true size.
 
 import functools
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from landfall.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else its warehouse. The session is left as it is.
@@ -48,4 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as read back from a scratch table."""
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables that nothing will read again, before the application ends.
+
+    This touches only the very frames that `materialize` returned. Any other is left alone.
+    """
+    for table in tables:
+        if path := _folders.pop(table, None):
+            files.remove_own(table.sparkSession, path)
