@@ -15,13 +15,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ranges, run_offsets
 from landfall.llm.frames import stage
+from landfall.llm.vectors import as_matrix, exact_operands
 from landfall.sources.tables import small_table
 
 MAX_PIVOTS = 1024
@@ -31,32 +31,14 @@ ANNULUS_VECTORS = 256
 
 _QUERIES_AT_ONCE = 256
 _PIVOT_ROUNDS = 5
-_LARGEST_SQUARE = 2.0**62
-_NO_SCORE = np.iinfo(np.int64).min + 1
+# A score that needs more than 64 bits is held at one of these ends until it is known to be wanted.
+_NO_SCORE, _TOP_SCORE = 1 - 2**63, 2**63 - 1
 # Far more than the rounding error of a bound, as a share of the squared lengths in it.
 _SLACK = 1e-6
 _GRID_SCHEMA = "pivot long, parts int, lanes int"
 _SCORE_SCHEMA = "query_id long, vec_id long, score long"
 
 
-def quantized(embedding: str, steps: int) -> Column:
-    """Each component x as the integer floor(`steps` * x).
-
-    The result is null if a component is null or not finite, or if scores could overflow 64 bits.
-    """
-    scaled = F.transform(embedding, lambda x: x.cast("double") * steps)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(square < _LARGEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows, filled up with zeros or cut to `dimensions`."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    rows = np.zeros((len(lengths), lengths.max(initial=dimensions)), np.int64)
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return rows[:, :dimensions]
-
-
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.square(rows, dtype=float).sum(axis=1)
 
@@ -86,7 +68,8 @@ def score_bounds(queries: np.ndarray, pivots: np.ndarray, annuli: np.ndarray) ->
     gap = np.maximum(away - outer, inner - away).clip(0)
     by_distance = (own + largest - gap**2) / 2
     by_pivot = queries @ pivots.T + np.sqrt(own) * outer
-    return np.minimum(by_distance, by_pivot) + _SLACK * (own + largest + _squares(pivots))
+    slack = _SLACK * (own + largest + _squares(pivots))
+    return (np.minimum(by_distance, by_pivot) + slack).clip(_NO_SCORE)
 
 
 class Annuli:
@@ -128,15 +111,13 @@ class Annuli:
 
     def _scores(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         self.scored += len(queries) * len(vectors)
-        if _squares(queries).max() * self.annuli[:, 2].max() >= 2.0**104:
-            return queries @ vectors.T
-        # Below 2**53 doubles hold every partial sum exactly, and multiply much faster.
-        return (queries.astype(float) @ vectors.T.astype(float)).astype(np.int64)
+        queries, vectors = exact_operands(queries, vectors)
+        return (queries @ vectors.T).clip(_NO_SCORE, _TOP_SCORE).astype(np.int64)
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     whole = F.forall("vector", lambda component: component.isNotNull())
-    named = rows.selectExpr(f"bigint({id_column}) AS {id_column}", "vector")
+    named = rows.selectExpr(f"bigint({id_column}) AS {id_column}", "CAST(vector AS array<long>)")
     return named.where(F.col(id_column).isNotNull() & whole)
 
 
@@ -176,11 +157,11 @@ class PivotIndex:
         count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_vectors).toArrow()["vector"]
         wanted = min(math.isqrt(count) // 4 + 1, MAX_PIVOTS)
-        pivots = _choose_pivots(_matrix(sample, dimensions or 0), wanted)
+        pivots = _choose_pivots(as_matrix(sample, dimensions or 0), wanted)
 
         def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _in_blocks(batches):
-                rows = _matrix(block["vector"], pivots.shape[1])
+                rows = as_matrix(block["vector"], pivots.shape[1])
                 away = _distances(rows, pivots)
                 columns = [*block.columns, away.argmin(axis=1), away.min(axis=1), _squares(rows)]
                 yield pa.record_batch(columns, ["vec_id", "vector", "pivot", "distance", "square"])
@@ -205,6 +186,8 @@ class PivotIndex:
 
         A query is a `query_id` and a `vector`. The vector with the query's own id is left out, and
         ties go to the smaller `vec_id`. Of queries that share an id, the lowest vector counts.
+        Vectors of any length take part, and the job fails only if one of these k scores needs more
+        than 64 bits. Without queries or without vectors the result is empty.
 
         Each query first searches one part of its nearest pivot. The k-th score found there is a
         floor, and the query then visits only the pivots whose bound reaches it.
@@ -221,7 +204,9 @@ class PivotIndex:
         scores = self._visit(self._route(floored, nearest_only=False), k, annulus_vectors, True)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = scores.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        score = f"if(abs(score) < {_TOP_SCORE}, score, raise_error('a score exceeds 64 bits'))"
+        best = ranked.where(F.col("rank") <= k)
+        return best.selectExpr("query_id", "rank", "vec_id", f"{score} AS score")
 
     def _route(self, queries: DataFrame, nearest_only: bool) -> DataFrame:
         """Add `pivots`, those that each query has to visit."""
@@ -230,7 +215,7 @@ class PivotIndex:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers, pivots = directory.value["numbers"], directory.value["pivots"]
             for block in _in_blocks(batches):
-                rows = _matrix(block["vector"], pivots.shape[1])
+                rows = as_matrix(block["vector"], pivots.shape[1])
                 if nearest_only:
                     chosen = _distances(rows, pivots).argmin(axis=1, keepdims=True)
                 else:
@@ -272,11 +257,11 @@ class PivotIndex:
             if len(vectors):
                 place = np.searchsorted(directory.value["numbers"], key[0].as_py())
                 pivot = directory.value["pivots"][place]
-                members = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"], len(pivot))
+                members = vectors["vec_id"].to_numpy(), as_matrix(vectors["vector"], len(pivot))
                 annuli = Annuli(*members, pivot, annulus_vectors)
                 for some in _in_blocks(queries.to_batches()):
-                    ids, floors = some["query_id"].to_numpy(), some["floor"].to_numpy()
-                    hits.append(annuli.search(ids, _matrix(some["vector"], len(pivot)), floors, k))
+                    ids, rows = some["query_id"].to_numpy(), as_matrix(some["vector"], len(pivot))
+                    hits.append(annuli.search(ids, rows, some["floor"].to_numpy(), k))
             return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
         cell = "pivot", "part", "lane"

@@ -2,9 +2,11 @@ import math
 import operator
 
 import numpy as np
+import pytest
 
 from landfall.llm import jobs, jobs_sql
-from landfall.llm.vector_search import Annuli, PivotIndex, quantized, score_bounds
+from landfall.llm.vector_search import Annuli, PivotIndex, score_bounds
+from landfall.llm.vectors import quantized
 from landfall.sources.tables import small_table
 from tests.llm.corpora import run_corpus_sql, with_clashing_columns
 from tests.support import tuples
@@ -59,11 +61,25 @@ def test_bounds_hold_and_end_the_search_early():
     assert annuli.scored < 0.1 * 20 * 4000
 
 
-def test_quantizing_rounds_down_and_refuses_what_has_no_score(spark):
-    given = [[0.5, -0.001], [1.0, None], [math.nan], [math.inf], [1e30], None]
-    rows = small_table(spark, enumerate(given), "vec_id long, embedding array<float>")
-    found = tuples(rows.select("vec_id", quantized("embedding", 64)))
-    assert [vector for _, vector in found] == [[32, -1], *[None] * 5]
+def test_long_vectors_take_part_until_a_wanted_score_overflows(spark):
+    long = 64 * 40_000_000
+    vectors = list(enumerate([[64, 0], [long, 0], [32, 32], [0, long]]))
+    assert search(spark, vectors[:2], vectors, k=5) == best_of_all(vectors[:2], vectors, 5)
+    vectors += [(4, [-(2**62), 0]), (5, [2**40, 2**40]), (6, [2**40, 1 - 2**40])]
+    assert search(spark, vectors[5:], vectors[4:], k=1) == [(5, 1, 6, 2**40), (6, 1, 5, 2**40)]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        search(spark, vectors[5:], vectors[4:], k=2)
+
+
+def test_quantizing_rounds_down_and_drops_only_what_is_not_finite(spark):
+    def whole(*given: list | None) -> list:
+        rows = small_table(spark, enumerate(given), "vec_id long, embedding array<float>")
+        return [vector for _, vector in tuples(rows.select("vec_id", quantized("embedding", 64)))]
+
+    found = whole([0.5, -0.001], [2.0**50], [1.0, None], [math.nan], [math.inf], None)
+    assert found == [[32, -1], [2**56], *[None] * 4]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        whole([1e30])
 
 
 def test_the_sample_equals_its_sql(spark, sample):
