@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2**20
 
 _PADDING = 32
+_VARINT_BYTES = 5
 _LIMB_MASKS = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -94,3 +95,33 @@ def unpack(packed: bytes) -> np.ndarray:
             values[:, weight] = np.frombuffer(plane, np.uint8)
         start += size
     return values.view("<i8").ravel()
+
+
+def cut_bytes(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring borders as an Arrow array, without a copy."""
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+
+
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of unsigned 32-bit integers as bytes of seven bits each. The eighth bit ends a value."""
+    sizes = 1 + sum(values >= 128**done for done in range(1, _VARINT_BYTES))
+    starts = offsets_of(sizes)
+    data = np.empty(starts[-1], np.uint8)
+    for done in range(_VARINT_BYTES):
+        longer = np.flatnonzero(sizes > done)
+        data[starts[longer] + done] = values[longer] >> 7 * done & 127
+    data[starts[1:] - 1] |= 128
+    return cut_bytes(data, starts[offsets]).cast(pa.binary())
+
+
+def from_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers and offsets that `to_varints` was given."""
+    data, byte_offsets = utf8(packed)
+    starts = np.append(0, np.flatnonzero(data >= 128) + 1)
+    sizes = np.diff(starts)
+    values = (data[starts[:-1]] & 127).astype(np.uint32)
+    for done in range(1, _VARINT_BYTES):
+        longer = np.flatnonzero(sizes > done)
+        values[longer] |= (data[starts[longer] + done] & 127).astype(np.uint32) << 7 * done
+    return values, np.searchsorted(starts, byte_offsets)

@@ -7,8 +7,11 @@ The folder holds `documents` (doc_id, text, lang, source), `embeddings` (vec_id,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.literals import doubles_sql
 from landfall.llm import license_rules, warc
-from landfall.llm.frames import read_corpus_table
+from landfall.llm.chunk_table import decode_ids, encode_texts
+from landfall.llm.clustering import Clustering
+from landfall.llm.frames import read_corpus_table, stage
 from landfall.llm.licenses import scan_licenses
 from landfall.llm.line_dedup import remove_repeated_chunks
 from landfall.llm.mixing import plan_mix, report_mix
@@ -17,12 +20,15 @@ from landfall.llm.quality import judge_quality
 from landfall.llm.similarity import SimilarityJoin
 from landfall.llm.token_counts import count_tokens
 from landfall.llm.url_filter import RULE_SCHEMA, judge_urls
-from landfall.llm.vector_search import PivotIndex, quantized
+from landfall.llm.vector_search import PivotIndex
+from landfall.llm.vectors import quantized
+from landfall.llm.whitening import whiten
 from landfall.sources.tables import small_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -37,13 +43,16 @@ def mix_sources(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return report_mix(docs, plan_mix(docs, SOURCE_WEIGHTS, seed=seed))
 
 
+def _integer_vectors(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embeddings.select("vec_id", quantized("embedding", steps).alias("vector"))
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, steps: int = 64
 ) -> DataFrame:
     """The k best matches among all embeddings, for each whose id `query_every` divides."""
-    embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantized("embedding", steps).alias("vector"))
-    index = PivotIndex.build(vectors)
+    index = PivotIndex.build(_integer_vectors(spark, data_dir, steps))
     queries = index.entries.where(F.col("vec_id") % query_every == 0)
     return index.search(queries.selectExpr("vec_id AS query_id", "vector"), k)
 
@@ -130,6 +139,74 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
+def cluster_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 8,
+    dimensions: int = 64,
+    iterations: int = 10,
+    steps: int = 1024,
+    seed: int = 3,
+) -> DataFrame:
+    """Each embedding's cluster and distance, with the inertia and a digest of its centroid."""
+    vectors = _integer_vectors(spark, data_dir, steps)
+    found = Clustering.fit(vectors, k, dimensions, iterations, seed)
+    clusters = stage(found.clusters())
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        _listed_sha256("centroid").alias("centroid_sha256"),
+    )
+    # One short row for each of the k clusters.
+    joined = found.assignments.join(F.broadcast(described), "cluster")
+    return joined.select(*found.assignments.columns, *described.columns[1:])
+
+
+def _listed_sha256(integers: str) -> Column:
+    return F.sha2(F.array_join(F.col(integers).cast("array<string>"), ","), 256)
+
+
+def round_trip_pieces(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
+    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), model)
+    described = encoded.withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _listed_sha256("ids")}
+    )
+    decoded = decode_ids(described, model)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """A vector's exact squared distance from the mean, times `count` squared. Null if too large."""
+    values = vectors.select(F.posexplode("vector"))
+    sums = sorted(values.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)"))).collect())
+    means = ", ".join("array({}L, {}L)".format(*divmod(int(total), count)) for _, total in sums)
+    gap = f"try_subtract(try_multiply({count}L, try_subtract(nvl(x, 0), mean[0])), mean[1])"
+    gaps = f"zip_with(vector, CAST(array({means}) AS array<array<long>>), (x, mean) -> {gap})"
+    return F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+
+
+def whiten_embeddings(
+    spark: SparkSession, data_dir: str, components: int = 32, steps: int = 64, shift: int = 10**6
+) -> DataFrame:
+    """Each embedding's whitened components, what each explains, and how white the result is."""
+    shifted = F.transform("vector", lambda x: x + shift)
+    vectors = _integer_vectors(spark, data_dir, steps).withColumn("vector", shifted)
+    found = whiten(vectors, components)
+    deviation = _deviation(found.given.table.select("row.vector"), found.given.count)
+    measured = found.rows().select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(found.given.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.expr(doubles_sql(found.whitening.explained)), "pos").alias("explained"),
+        F.lit(found.identity_error()).alias("identity_error"),
+    )
+
+
 JOBS = (
     document_quality,
     dedup_lines,
@@ -140,5 +217,8 @@ JOBS = (
     document_licenses,
     page_url_verdicts,
     archive_and_list_pages,
+    round_trip_pieces,
     nearest_embeddings,
+    cluster_embeddings,
+    whiten_embeddings,
 )

@@ -1,5 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
+import hashlib
+import math
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -17,7 +19,8 @@ DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string"
 CLASHING_NAMES = (
     *("doc", "row", "key", "size", "rows", "copies", "fingerprint", "spans", "words", "labels"),
     *("kept", "n_words", "class_id", "length", "offset", "score", "rule", "host", "_salt", "a.b"),
-    *("page", "payload", "address", "headers", "pivot", "floor"),
+    *("page", "payload", "address", "headers", "pivot", "floor", "cluster", "upper", "distance"),
+    *("chunk", "count", "position", "outline", "index", "id", "part", "block", "first"),
 )
 ODD_TEXTS = (
     None,
@@ -86,3 +89,13 @@ def run_corpus_sql(statement: str, data_dir: str, table: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
         return connection.sql(statement).to_arrow_table()
+
+
+def sample_vectors(data_dir: str, steps: int) -> list[tuple[int, list[int]]]:
+    rows = pq.read_table(table_path(data_dir, "embeddings")).to_pylist()
+    return [(row["vec_id"], [math.floor(steps * x) for x in row["embedding"]]) for row in rows]
+
+
+def sha256_of(value: str | Sequence[int]) -> str:
+    text = value if isinstance(value, str) else ",".join(map(str, value))
+    return hashlib.sha256(text.encode()).hexdigest()
