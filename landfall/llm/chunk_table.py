@@ -50,7 +50,7 @@ _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _ENTRY_BYTES = "octet_length(chunk) + octet_length(ids) + 16"
 _LARGEST_FREQUENT_ENTRY = 1024
 _BLOCK_BYTES = 2**22
-_OUTLINE_BYTES_AT_ONCE = 2**18
+_IDS_AT_ONCE = 2**18
 _GAP = 0
 
 
@@ -204,7 +204,7 @@ class ChunkTable:
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = pc.binary_length(batch["outline"]).to_numpy()
-                for block in (batch[rows] for rows in slices(sizes, _OUTLINE_BYTES_AT_ONCE)):
+                for block in (batch[rows] for rows in slices(sizes, _IDS_AT_ONCE)):
                     ids = per_worker(frequent, _Frequent).fill(block["outline"], block["fillings"])
                     yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
@@ -244,11 +244,13 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _share_model(encoded.sparkSession, model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = per_worker(model, _Model).whole
         for batch in batches:
-            whole, lists = per_worker(model, _Model).whole, batch["ids"]
-            ends = lists.value_lengths().fill_null(0).to_numpy().cumsum()
-            texts = [whole.decode(ids.tolist()) for ids in np.split(lists.flatten(), ends)[:-1]]
-            yield batch.append_column("text", pa.array(texts, pa.string())).drop_columns("ids")
+            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
+            for rows in slices(sizes, _IDS_AT_ONCE):
+                lists = np.split(batch["ids"][rows].flatten().to_numpy(), sizes[rows].cumsum()[:-1])
+                texts = pa.array([whole.decode(ids.tolist()) for ids in lists], pa.string())
+                yield batch[rows].append_column("text", texts).drop_columns("ids")
 
     given = encoded.drop("text")
     # Spark cannot hand a column with a dot in its name to Python, so they go by number.

@@ -174,7 +174,7 @@ def round_trip_pieces(spark: SparkSession, data_dir: str, model: str = PIECE_MOD
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _listed_sha256("ids")}
     )
     decoded = decode_ids(described, model)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return stage(decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text"))
 
 
 def _deviation(vectors: DataFrame, count: int) -> Column:
