@@ -120,6 +120,13 @@ def _share_model(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` with a key, `doc`. Every rare chunk carries it, so unique ids serve alone."""
+    named = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return named.select((F.struct("doc_id") if unique else document_key()).alias("doc"), "text")
+
+
 def _is_frequent(entries: DataFrame, one_in: int, room: int) -> str:
     """The condition for the entries to broadcast, from their sizes in at most 512 count bands."""
     short = f"{_ENTRY_BYTES} <= {_LARGEST_FREQUENT_ENTRY}"
@@ -208,9 +215,8 @@ class ChunkTable:
                     ids = per_worker(frequent, _Frequent).fill(block["outline"], block["fillings"])
                     yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
-        named = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        texts = named.select(document_key().alias("doc"), "text")
-        key = "doc struct<doc_id long, fingerprint long>"
+        texts = _keyed_texts(docs)
+        key = f"doc {texts.schema['doc'].dataType.simpleString()}"
         asked = texts.mapInArrow(ask, f"{key}, position long, chunk binary")
         answers = stage(self.rare.join(asked, "inner").drop("chunk"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
