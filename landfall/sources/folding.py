@@ -1,8 +1,8 @@
 """Tables that grow by small appends, and are kept to a few parts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources import files
 from landfall.sources.store import Store
@@ -11,20 +11,25 @@ from landfall.sources.store import Store
 FOLD_PARTS = 4
 
 
+def first_to_fold(spark: SparkSession, parts: Sequence[str]) -> int | None:
+    """From which of a table's parts, oldest first, all should be rewritten as one, if from any.
+
+    A part is rewritten only when those after it have grown as large. So the history is left alone,
+    and both the number of parts and the rewrites of any row grow with the logarithm of the size.
+    """
+    sizes = [files.size_bytes(spark, path) for path in parts]
+    firsts = range(len(parts) - FOLD_PARTS + 1)
+    return next((first for first in firsts if sizes[first] <= sum(sizes[first + 1 :])), None)
+
+
 def append_and_fold(
     store: Store, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Append `rows`, and rewrite the newest parts through `fold` once they are of a size.
 
-    `fold` merges rows that belong together, and must leave the table's meaning as it is. A part is
-    rewritten only when those after it have grown as large. So the history is left alone, and both
-    the number of parts and the rewrites of any row grow with the logarithm of the table's size.
+    `fold` merges rows that belong together, and must leave the table's meaning as it is.
     """
-    schema = store.append(name, rows).schema
+    store.append(name, rows)
     paths = store.paths(name)
-    sizes = [files.size_bytes(store.spark, path) for path in paths]
-    for first in range(len(paths) - FOLD_PARTS + 1):
-        if sizes[first] <= sum(sizes[first + 1 :]):
-            newest = store.spark.read.schema(schema).parquet(*paths[first:])
-            store.append(name, fold(newest), keep=first)
-            return
+    if (first := first_to_fold(store.spark, paths)) is not None:
+        store.append(name, fold(store.read(name, paths[first:])), keep=first)

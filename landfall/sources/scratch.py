@@ -4,8 +4,10 @@ A written table outlives the executors that made it, cuts the lineage of what is
 tells the planner its true size.
 """
 
+import contextlib
 import functools
 import uuid
+from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from landfall.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "landfall.scratch.scope"
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -44,7 +47,24 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is put there lasts as long as the application."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return f"{scope or _scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables of a block, and of the steps that it runs side by side, end with it.
+
+    A job that repeats a step for days would otherwise fill the shared folder.
+    """
+    context, folder = spark.sparkContext, scratch_path(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

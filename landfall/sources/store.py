@@ -3,17 +3,20 @@
     <location>/_commits/00000002.json
     <location>/summary/00000002-5f0c9d1e/part-...parquet
 
-Data always goes to a new folder and the commit file is published last. A job that stops halfway
-therefore leaves the earlier output whole, and nothing is overwritten or deleted.
+Data always goes to a new folder and the commit file is published after it. A job that stops halfway
+therefore leaves the earlier output whole, and nothing is overwritten.
 
-CSV is for readers that know nothing of commit files, so it lies at `<location>/<name>`. The commit
-moves the new folder there, and the earlier one to `<location>/_earlier`.
+CSV is for readers that know nothing of commit files, so it lies at `<location>/<name>`. Once the
+commit file stands, the earlier folder moves to `<location>/_earlier` and the new one takes its
+place. The commit names both moves, so whoever opens the store after a stop can finish them.
 """
 
+import contextlib
+import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +44,8 @@ class Store:
         self.location = (location or scratch_path(spark)).rstrip("/")
         if re.search(r"[][*?{}\\]", self.location):
             raise ValueError(f"Spark would read {self.location} as a pattern; choose a plain path")
+        # The folders that this object has written, each with the last commit that needed it.
+        self._own: dict[str, int | None] = {}
         self.reload()
 
     def reload(self) -> None:
@@ -52,6 +57,13 @@ class Store:
         self._folders: dict[str, list[str]] = commit.get("folders", {})
         self._schemas: dict[str, dict] = commit.get("schemas", {})
         self._drafts: dict[str, str] = {}
+        self._committed = self._state()
+        self._swap_in(commit.get("swaps", {}))
+
+    @property
+    def has_changes(self) -> bool:
+        """Whether a commit would publish anything new."""
+        return self._state() != self._committed
 
     def __contains__(self, name: str) -> bool:
         return name in self._folders
@@ -62,9 +74,9 @@ class Store:
             raise FileNotFoundError(f"{self.location} holds no complete '{name}'")
         return [f"{self.location}/{folder}" for folder in self._folders[name]]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. Later writes do not change the returned frame."""
-        paths = self.paths(name)
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """A table, or some of its `paths`, as it is now. Later writes do not change the frame."""
+        paths = self.paths(name) if paths is None else paths
         return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(*paths)
 
     def write(
@@ -84,6 +96,20 @@ class Store:
         self._folders[name] = earlier + self._folders[name]
         return added
 
+    def add_parts(self, name: str, rows: DataFrame, by: str, without: Collection[str]) -> list[str]:
+        """Add `rows` to a table in place of the paths `without`, and return the new paths.
+
+        Each value of the column `by` gets a folder, whose name ends with that value.
+        """
+        folder, gone = self._new_folder(name), set(without)
+        rows.write.partitionBy(by).parquet(f"{self.location}/{folder}")
+        found = files.names_matching(self.spark, f"{self.location}/{folder}/{by}=*")
+        added = [f"{folder}/{part}" for part in found]
+        kept = [old for old in self._folders.get(name, []) if f"{self.location}/{old}" not in gone]
+        self._own.update(dict.fromkeys(added))
+        self._folders[name], self._schemas[name] = kept + added, rows.drop(by).schema.jsonValue()
+        return [f"{self.location}/{part}" for part in added]
+
     def route(
         self,
         rows: DataFrame,
@@ -106,34 +132,82 @@ class Store:
 
     def write_csv(self, name: str, rows: DataFrame, **options: Any) -> str:
         """Write `rows` as CSV files, and return the folder where the commit will put them."""
-        path, draft = f"{self.location}/{name}", f"{self.location}/_drafts/{self._new_folder(name)}"
+        path = f"{self.location}/{name}"
         if files.exists(self.spark, path) and not files.exists(self.spark, f"{path}/{_MARK}"):
             raise FileExistsError(f"{path} was not written by this store, and is left alone")
-        rows.write.options(**options).csv(draft)
-        files.publish_json(self.spark, f"{draft}/{_MARK}", {"version": self.version + 1})
+        draft = self._new_folder(f"_drafts/{name}")
+        rows.write.options(**options).csv(f"{self.location}/{draft}")
+        mark = {"version": self.version + 1}
+        files.publish_json(self.spark, f"{self.location}/{draft}/{_MARK}", mark)
         self._folders[name], self._drafts[name] = [name], draft
         return path
 
     def commit(self) -> None:
-        """Publish everything written so far."""
-        while self._drafts:
-            name, draft = self._drafts.popitem()
-            if files.exists(self.spark, path := f"{self.location}/{name}"):
-                files.move(self.spark, path, f"{self.location}/_earlier/{self._new_folder(name)}")
-            files.move(self.spark, draft, path)
-        version = self.version + 1
+        """Publish everything written so far. If another writer came first, nothing changes."""
+        version, swaps = self.version + 1, {}
+        for name, draft in self._drafts.items():
+            taken = files.exists(self.spark, f"{self.location}/{name}")
+            swaps[name] = draft, draft.replace("_drafts", "_earlier", 1) if taken else None
         commit = {
             "version": version,
             "folders": self._folders,
             "facts": self.facts,
             "schemas": self._schemas,
+            "swaps": swaps,
         }
         files.publish_json(self.spark, f"{self.location}/_commits/{version:08d}.json", commit)
         self.version = version
+        self._own.update(dict.fromkeys(self._in_use() & self._own.keys(), version))
+        self._swap_in(swaps)
+        self._drafts = {}
+        self._committed = self._state()
         log.info("committed version %d of %s: %s", version, self.location, ", ".join(self._folders))
 
+    def superseded(self) -> list[str]:
+        """The folders of this and earlier runs that no current table needs. None is deleted."""
+        in_use = self._in_use()
+        names = {folder.partition("/")[0] for folder in in_use} | self._folders.keys()
+        found = {
+            f"{parent}/{child}"
+            for parent in (area + name for area in ("", "_drafts/", "_earlier/") for name in names)
+            for child in files.names_matching(self.spark, f"{self.location}/{parent}/[0-9]*-*")
+        }
+        return sorted(f"{self.location}/{folder}" for folder in found - in_use)
+
+    def expire(self, keep: int = 1) -> None:
+        """Delete the folders that this very object wrote and that the last `keep` commits lack.
+
+        A frame that was read from an older commit stops working. What other runs wrote stays.
+        """
+        for folder in self._own.keys() - self._in_use():
+            if self._own[folder] is None or self._own[folder] <= self.version - max(keep, 1):
+                files.remove_own(self.spark, f"{self.location}/{folder}")
+                del self._own[folder]
+
+    def _state(self) -> str:
+        return json.dumps([self._folders, self.facts, self._drafts], sort_keys=True)
+
+    def _in_use(self) -> set[str]:
+        named = {folder for folders in self._folders.values() for folder in folders}
+        parents = {folder.rpartition("/")[0] for folder in named if "/" in folder}
+        return named | parents | set(self._drafts.values())
+
+    def _swap_in(self, swaps: Mapping[str, Sequence[str | None]]) -> None:
+        """Put committed CSV drafts in place. Someone else may be doing so, or have begun to."""
+        for name, (draft, earlier) in swaps.items():
+            path, waiting = f"{self.location}/{name}", f"{self.location}/{draft}"
+            moves = [(path, f"{self.location}/{earlier}")] if earlier else []
+            for source, target in [*moves, (waiting, path)]:
+                if files.exists(self.spark, waiting) and files.exists(self.spark, source):
+                    with contextlib.suppress(FileExistsError):
+                        files.move(self.spark, source, target)
+            if files.exists(self.spark, waiting):
+                raise FileExistsError(f"{path} is in the way of the committed {waiting}")
+
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._own[folder] = None
+        return folder
 
 
 def publish(name: str, rows: DataFrame, location: str | None) -> DataFrame:

@@ -4,16 +4,24 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.concurrency import side_by_side
 from landfall.plans.destinations import write_baseline_submission
 from landfall.plans.validation import validate_inputs
+from landfall.sources import files
 from landfall.sources.folding import append_and_fold
 from landfall.sources.schemas import SESSIONS, TEST_USERS, SchemaMismatch
-from landfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from landfall.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission, write_submission
 from landfall.sources.tables import read_checked, read_table, small_table
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import tuples
+from tests.support import Stop, tuples
 
 
 def test_writes_show_to_others_only_after_the_commit(spark, tmp_path):
@@ -45,6 +53,80 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
         second.commit()
 
 
+def submitting(store: Store, country: str) -> Store:
+    write_submission(store.spark.range(1).selectExpr("id", f"array('{country}') countries"), store)
+    return store
+
+
+def submitted(folder) -> list[str]:
+    return sorted({line for f in folder.glob("submission/*.csv") for line in f.read_text().split()})
+
+
+def test_a_refused_commit_leaves_the_submission_as_it_is(spark, tmp_path):
+    first, second = (submitting(Store(spark, str(tmp_path)), country) for country in "AB")
+    first.commit()
+    with pytest.raises(FileExistsError):
+        second.commit()
+    second.reload()
+    assert submitted(tmp_path) == ["0,A", "id,country"]
+    assert [file.name for file in tmp_path.glob("_commits/0*")] == ["00000001.json"]
+
+
+@pytest.mark.parametrize("moves, country", [(0, "A"), (1, "B"), (2, "B")])
+def test_a_stop_at_any_step_of_a_commit_ends_in_a_whole_submission(spark, tmp_path, moves, country):
+    submitting(Store(spark, str(tmp_path)), "A").commit()
+    store, move, allowed = submitting(Store(spark, str(tmp_path)), "B"), files.move, [True] * moves
+
+    def failing(*arguments) -> None:
+        if not allowed:
+            raise Stop
+        allowed.pop()
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "move", failing)
+        store.commit()
+    for _ in range(2):
+        reopened = Store(spark, str(tmp_path))
+        assert submitted(tmp_path) == [f"0,{country}", "id,country"]
+    submitting(reopened, "C").commit()
+    assert submitted(tmp_path) == ["0,C", "id,country"]
+
+
+def test_a_store_expires_only_what_it_wrote_and_no_longer_needs(spark, tmp_path):
+    def edition(store: Store) -> str:
+        store.write("numbers", spark.range(2))
+        store.commit()
+        return store.paths("numbers")[0]
+
+    foreign, store = edition(Store(spark, str(tmp_path))), Store(spark, str(tmp_path))
+    older, old, _ = (edition(store) for _ in range(3))
+    store.write("uncommitted", spark.range(1))
+    assert store.superseded() == [foreign, older, old]
+    store.expire(keep=2)
+    assert store.superseded() == [foreign, old]
+    store.write("numbers", spark.range(5))
+    store.expire()
+    assert Store(spark, str(tmp_path)).read("numbers").count() == 2
+    store.commit()
+    store.expire()
+    assert store.superseded() == [foreign]
+    assert (store.read("numbers").count(), store.read("uncommitted").count()) == (5, 1)
+
+
+def test_scratch_tables_can_go_before_the_application_ends(spark, tmp_path):
+    def present(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    given = Store(spark, str(tmp_path)).write("numbers", spark.range(1))
+    kept, released = materialize(given), materialize(given)
+    with scratch_scope(spark):
+        (scoped,) = side_by_side(spark, lambda: materialize(given))
+    release(given, released, kept.select("id"))
+    tables = given, kept, materialize(given), released, scoped
+    assert list(map(present, tables)) == [True, True, True, False, False]
+
+
 def test_a_route_without_rows_is_an_empty_table(spark):
     store = Store(spark)
     store.route(spark.range(3), F.lit("full"), {"full": ["id"], "empty": ["id"]})
