@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES_SETTING = "spark.landfall.broadcastBytes"
 KEY_ROWS_SETTING = "spark.landfall.keyRows"
+BUCKET_ROWS_SETTING = "spark.landfall.bucketRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is heavy. The 20,000 heaviest keys are split."""
     return int(spark.conf.get(KEY_ROWS_SETTING, "100000"))
+
+
+def bucket_rows(spark: SparkSession) -> int:
+    """The number of rows in a bucket of a stored table, the unit that a small change touches."""
+    return int(spark.conf.get(BUCKET_ROWS_SETTING, "1000000"))

@@ -37,22 +37,53 @@ def _histogram(values: DataFrame, groups: Sequence[str], bin_sql: str) -> DataFr
     )
 
 
-def _start(values: DataFrame, keys: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
+def weighted_values(
+    rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
+    """The keys, each known `_value` of a column, and the `_weight` with which it counts."""
+    return rows.select(
+        *keys,
+        F.expr(f"double(`{column}`) AS _value"),
+        F.expr(f"`{weight}` AS _weight" if weight else "1 AS _weight"),
+    ).where("_value IS NOT NULL AND NOT isnan(_value)")
+
+
+def with_first_bin(values: DataFrame) -> DataFrame:
+    """Add the `_bin` of each `_value` in `first_histogram`."""
+    return values.withColumn("_bin", F.expr(_FIRST_BIN))
+
+
+def first_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's values in bins that do not depend on the data, so that histograms add up."""
+    return _histogram(values, keys, _FIRST_BIN)
+
+
+def merge_histograms(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each group and bin of several stacked results of `first_histogram`."""
+    merges = {"_count": F.sum, "_rows": F.sum, "_low": F.min, "_high": F.max}
+    return bins.groupBy(*keys, "_bin").agg(*(merge(c).alias(c) for c, merge in merges.items()))
+
+
+def start_searches(
+    histogram: DataFrame, keys: Sequence[str], percentiles: Sequence[float]
+) -> Lookup:
+    """The bins, from `_low` to `_high`, that hold the values on either side of each percentile."""
     group = Window.partitionBy(*keys).orderBy("_bin")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bins = _histogram(values, keys, _FIRST_BIN).withColumns(
+    bins = histogram.withColumns(
         {
             "_below": F.sum("_count").over(group) - F.col("_count"),
             "_total": F.sum("_count").over(whole),
         }
     )
     neighbours = F.expr(f"sequence(floor({_POSITION}), ceil({_POSITION}))")
-    return (
+    searches = (
         bins.withColumn("percentile", F.explode(F.lit(list(percentiles))))
         .withColumn("_wanted", F.explode(neighbours))
         .where(_HOLDS_WANTED)
         .drop("_bin", "_count")
     )
+    return Lookup.build(searches, keys, demand="_total")
 
 
 def _bins_in_range(values: DataFrame, searches: Lookup, bin_sql: str) -> DataFrame:
@@ -79,6 +110,20 @@ def _any_crowded(searches: Lookup) -> bool:
     return not searches.table.where(f"_low < _high AND _rows > {limit}").isEmpty()
 
 
+def finish_searches(values: DataFrame, searches: Lookup) -> DataFrame:
+    """Each `percentile` and its `value`, from values that include all of the searched bins."""
+    keys = searches.keys
+    while _any_crowded(searches):
+        values = materialize(_candidates(values, searches))
+        searches = Lookup.build(_narrow(values, searches, _FINER_BIN), keys, demand="_total")
+
+    found = _narrow(values, searches, "_value").groupBy(*keys, "percentile", "_total")
+    pairs = found.agg(F.expr("min(_low) AS _lower"), F.expr("max(_low) AS _upper"))
+    between = f"_lower + (_upper - _lower) * ({_POSITION} - floor({_POSITION}))"
+    value = F.expr(f"if(_lower = _upper, _lower, {between}) AS value")
+    return pairs.select(*keys, "percentile", value)
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -91,22 +136,8 @@ def exact_percentiles(
     Nulls and NaN are ignored, and a group with nothing else has no rows. `weight` names a column
     that says how many times each row counts. Without any key, use `column_percentiles`.
     """
-    values = rows.select(
-        *keys,
-        F.expr(f"double(`{column}`) AS _value"),
-        F.expr(f"`{weight}` AS _weight" if weight else "1 AS _weight"),
-    ).where("_value IS NOT NULL AND NOT isnan(_value)")
-
-    searches = Lookup.build(_start(values, keys, percentiles), keys, demand="_total")
-    while _any_crowded(searches):
-        values = materialize(_candidates(values, searches))
-        searches = Lookup.build(_narrow(values, searches, _FINER_BIN), keys, demand="_total")
-
-    found = _narrow(values, searches, "_value").groupBy(*keys, "percentile", "_total")
-    pairs = found.agg(F.expr("min(_low) AS _lower"), F.expr("max(_low) AS _upper"))
-    between = f"_lower + (_upper - _lower) * ({_POSITION} - floor({_POSITION}))"
-    value = F.expr(f"if(_lower = _upper, _lower, {between}) AS value")
-    return pairs.select(*keys, "percentile", value)
+    values = weighted_values(rows, keys, column, weight)
+    return finish_searches(values, start_searches(first_histogram(values, keys), keys, percentiles))
 
 
 def group_medians(

@@ -50,9 +50,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Make small tables take the plans of huge ones: no broadcasts, and many heavy keys."""
+    """Give small tables the plans of huge ones: no broadcasts, many heavy keys and buckets."""
     configure(limits.BROADCAST_BYTES_SETTING, 0)
     configure(limits.KEY_ROWS_SETTING, 8)
+    configure(limits.BUCKET_ROWS_SETTING, 80)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 

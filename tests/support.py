@@ -3,12 +3,14 @@
 import contextlib
 import io
 import os
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -75,6 +77,25 @@ def stop_at_commit(when: Callable[[Store], bool], after: bool = False) -> Iterat
         yield
 
 
+@contextlib.contextmanager
+def folders_read() -> Iterator[dict[str, set[str]]]:
+    """Note, by table, every folder that the enclosed code opens through a store."""
+    opened, read = defaultdict(set), Store.read
+
+    def noting(store: Store, name: str, paths: list[str] | None = None) -> DataFrame:
+        opened[name].update(store.paths(name) if paths is None else paths)
+        return read(store, name, paths)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "read", noting)
+        yield opened
+
+
+def rows_in(folders: Iterable[str]) -> int:
+    """The number of rows in some Parquet folders."""
+    return sum(len(pq.read_table(folder)) for folder in folders)
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     keys = [field for field in table.schema if not pa.types.is_nested(field.type)]
     keys.sort(key=lambda field: pa.types.is_floating(field.type))
