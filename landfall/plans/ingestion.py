@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from landfall.operators.lookup import Lookup
 from landfall.operators.profiling import stack_named
 from landfall.operators.records import SKIPPED, VERDICTS, infer_columns, parse_records
+from landfall.sources.buckets import Buckets
 from landfall.sources.folding import append_and_fold
 from landfall.sources.schemas import SESSIONS, TEST_USERS, TRAIN_USERS, USER_KEY
 from landfall.sources.scratch import materialize
@@ -17,6 +18,8 @@ from landfall.sources.tables import read_table, read_users
 
 USER_COLUMNS = ("split", *TRAIN_USERS.names)
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text", "reason")
+USERS = Buckets("users", USER_KEY)
+_REJECTED_USERS = Buckets("quarantine", ["line_id"])
 
 Parser = Callable[[DataFrame], DataFrame]
 
@@ -113,32 +116,35 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named(columns, "source_table")
 
 
-def start_users(store: Store, users: DataFrame) -> None:
-    """Commit the table `users` that exports will be merged into."""
-    store.write("users", users.withColumn("line_id", F.lit(None).cast("bigint")))
-    store.commit()
+def write_first_users(store: Store, users: DataFrame) -> DataFrame:
+    """Write the table `users` that exports will be merged into."""
+    return USERS.write(store, users.withColumn("line_id", F.lit(None).cast("bigint")))
 
 
-def merge_user_lines(store: Store, lines: DataFrame) -> None:
+def merge_user_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Replace or insert each user's row from their latest sound line, and quarantine bad lines.
 
-    A row remembers the line it came from, so lines that come again or out of order do no harm.
+    A row remembers the line it came from, so lines that come again or out of order do no harm. Only
+    the buckets of the changed rows are written, and these rows are returned.
     """
-    key, users = list(USER_KEY), store.read("users")
+    key, columns = list(USER_KEY), store.read("users").columns
     judged = materialize(sort_out(lines, parse_user_lines))
 
-    last_row = F.max_by(F.struct(*users.columns), "line_id").alias("row")
-    latest = judged.where("outcome = 'accepted'").groupBy(*key).agg(last_row).select("row.*")
-    applied = users.where("line_id IS NOT NULL").selectExpr(*key, "line_id AS applied")
+    accepted = judged.where("outcome = 'accepted'")
+    last_row = F.max_by(F.struct(*columns), "line_id").alias("row")
+    latest = accepted.groupBy(*key).agg(last_row).select("row.*")
+    known = USERS.near(store, accepted).where("line_id IS NOT NULL")
+    applied = known.selectExpr(*key, "line_id AS applied")
     newer = latest.join(applied, key, "left").where("applied IS NULL OR line_id > applied")
     changes = materialize(newer.drop("applied"))
-    store.write("users", users.join(changes, key, "left_anti").unionByName(changes))
+    if not changes.isEmpty():
+        USERS.upsert(store, changes)
 
     rejected = judged.where("outcome = 'quarantine'").select(*QUARANTINE_COLUMNS)
     if "quarantine" in store:
-        rejected = rejected.join(store.read("quarantine"), "line_id", "left_anti")
-    store.append("quarantine", rejected)
-    store.commit()
+        rejected = rejected.join(_REJECTED_USERS.near(store, rejected), "line_id", "left_anti")
+    _REJECTED_USERS.append(store, rejected, fold=lambda rows: rows)
+    return changes
 
 
 def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -148,6 +154,8 @@ def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     store = Store(spark, output)
     if "users" not in store:
-        start_users(store, read_users(spark, data_dir))
+        write_first_users(store, read_users(spark, data_dir))
+        store.commit()
     merge_user_lines(store, read_table(spark, data_dir, "user_lines"))
+    store.commit()
     return store.read("users")

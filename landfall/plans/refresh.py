@@ -3,12 +3,13 @@
 A summary cannot simply be added to: late events may move a mode or a median, and with it the
 repairs of other users. So the store also keeps what can be added to:
 
-- `tallies`, the events of each user by their categories;
-- `votes` and `seconds`, the counts behind each action's modes and median;
-- `gaps`, each user's time and what they lack, by action. It tells who relies on which fill.
+- by user: `tallies`, their events by category, and `gaps`, their time and their untimed events;
+- by action: `votes` and `seconds`, the counts behind its modes and its median, and `reliers`, the
+  users who lack a value that the action's fills supply.
 
 The users of a delivery are summarised again, and so are those who rely on a mode that moved. Those
-who rely on a median that moved only get their times anew.
+who rely on a median that moved only get their times anew. Every table lies in hash buckets of its
+key, and a delivery reads and writes only the buckets of these users and their actions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,11 +21,11 @@ from landfall.concurrency import side_by_side
 from landfall.functions.literals import texts_sql
 from landfall.operators.imputation import mode_fills
 from landfall.operators.lookup import Lookup
+from landfall.operators.running_medians import RunningMedians
 from landfall.operators.skew import HeavyKeys
 from landfall.plans.cleaning import (
     USER_ACTION,
     action_fills,
-    action_medians,
     action_votes,
     repair_tallies,
     tally,
@@ -32,16 +33,28 @@ from landfall.plans.cleaning import (
     user_fills,
 )
 from landfall.plans.summary import TIME_MERGES, summarize_tallies, with_average
-from landfall.sources.folding import append_and_fold
+from landfall.sources.buckets import Buckets
 from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, SESSIONS
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table
 
+SUMMARY = Buckets("summary", ["user_id"])
+_TALLIES = Buckets("tallies", ["user_id"])
+_GAPS = Buckets("gaps", ["user_id"])
+_RELIERS = Buckets("reliers", ["action"])
+_VOTES = Buckets("votes", ["action"])
+_FILLS = Buckets("action_fills", ["action"])
+_SECONDS = RunningMedians("seconds", ["action"], "secs_elapsed")
+
 # How the columns that record deliveries merge. The first log is delivery 0.
 _LATE_MERGES = {"late_events": "sum", "delivery_no": "max"}
-# The column of `gaps` that counts the events without each value.
-_LACKING = {"action_type": "untyped", "action_detail": "undetailed", "secs_elapsed": "untimed"}
+# The tallies that need the fill of each column.
+_LACKING = {
+    "action_type": "action_type IS NULL",
+    "action_detail": "action_detail IS NULL",
+    "secs_elapsed": "untimed > 0",
+}
 
 
 def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
@@ -54,22 +67,26 @@ def _fold_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def _fold_gaps(gaps: DataFrame) -> DataFrame:
-    return _merged(gaps, USER_ACTION, dict.fromkeys(_LACKING.values(), "sum") | TIME_MERGES)
+    return _merged(gaps, USER_ACTION, {"untimed": "sum", **TIME_MERGES})
+
 
+def _fold_reliers(reliers: DataFrame) -> DataFrame:
+    return _merged(reliers, USER_ACTION, {f"lacks_{column}": "max" for column in _LACKING})
 
-def _fold_seconds(seconds: DataFrame) -> DataFrame:
-    return _merged(seconds, ["action", "secs_elapsed"], {"count": "sum"})
+
+def _fold_votes(votes: DataFrame) -> DataFrame:
+    sums = _merged(votes, ["action", "column_name", "value"], {"count": "sum", "events": "sum"})
+    return sums.where("count != 0 OR events != 0")
 
 
 def _gaps_of(tallies: DataFrame) -> DataFrame:
-    """One row per user and action with a gap, and one without an action for a user's other time."""
-    lacking = tallies.selectExpr(
-        "*",
-        "if(action_type IS NULL, events, 0) AS untyped",
-        "if(action_detail IS NULL, events, 0) AS undetailed",
-    )
-    action = F.expr("if(untyped + undetailed + untimed > 0, action, NULL)")
-    return _fold_gaps(lacking.withColumn("action", action))
+    """One row per user and action with untimed events, and one without an action for the rest."""
+    return _fold_gaps(tallies.withColumn("action", F.expr("if(untimed > 0, action, NULL)")))
+
+
+def _reliers_of(tallies: DataFrame) -> DataFrame:
+    flags = {f"lacks_{column}": F.expr(lacking) for column, lacking in _LACKING.items()}
+    return _fold_reliers(tallies.where(" OR ".join(_LACKING.values())).withColumns(flags))
 
 
 def _tally_delivery(events: DataFrame, number: int) -> DataFrame:
@@ -77,90 +94,95 @@ def _tally_delivery(events: DataFrame, number: int) -> DataFrame:
     return tally(events).selectExpr("*", f"{late} AS late_events", f"{number} AS delivery_no")
 
 
-def _add_seconds(store: Store, events: DataFrame) -> DataFrame:
-    """Count the events' seconds in, and return each action's median."""
-    seconds = events.where("secs_elapsed IS NOT NULL").groupBy("action", "secs_elapsed").count()
-    append_and_fold(store, "seconds", seconds, _fold_seconds)
-    return action_medians(store.read("seconds"), weight="count")
-
-
 def _habits(tallies: DataFrame) -> DataFrame:
     return mode_fills(tallies, USER_ACTION, ACTION_LABELS, weight="events")
 
 
-def _current_fills(store: Store, medians: DataFrame) -> Lookup:
-    return Lookup.build(action_fills(store.read("votes"), medians), ["action"], demand="events")
-
-
-def _summarize(store: Store, tallies: DataFrame, habits: DataFrame, by_action: Lookup) -> DataFrame:
-    by_user, heavy = side_by_side(
-        store.spark,
-        lambda: Lookup.build(habits, USER_ACTION),
-        lambda: HeavyKeys.find(tallies, ["user_id"]),
-    )
-    summary = summarize_tallies(repair_tallies(tallies, [by_user, by_action]), heavy, _LATE_MERGES)
-    return summary.selectExpr(
+def _summarize(store: Store, repaired: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    return summarize_tallies(repaired, heavy, _LATE_MERGES).selectExpr(
         "* EXCEPT (delivery_no)",
         f"get({texts_sql(store.facts['deliveries'])}, delivery_no - 1) AS last_delivery",
         "late_events = action_count AS is_new",
     )
 
 
-def start_summary(store: Store, sessions: DataFrame) -> None:
-    """Commit the first `summary` of an empty store, with what later deliveries need."""
+def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
+    """Write the first `summary` of a store, with what later deliveries need."""
     if "summary" in store:
         raise ValueError(f"{store.location} already holds a summary")
     events, store.facts["deliveries"] = usable_events(sessions), []
 
-    def vote() -> DataFrame:
-        tallies = store.write("tallies", _tally_delivery(events, 0))
-        habits = materialize(user_fills(tallies))
-        store.write("votes", action_votes(tallies, habits))
-        return habits
+    def per_user() -> tuple[DataFrame, Lookup, DataFrame]:
+        tallies = _TALLIES.write(store, _tally_delivery(events, 0))
+        by_user = Lookup.build(user_fills(tallies), USER_ACTION)
+        votes = _VOTES.write(store, action_votes(tallies, by_user.table))
+        return tallies, by_user, votes
 
-    habits, medians = side_by_side(store.spark, vote, lambda: _add_seconds(store, events))
-    tallies, by_action = store.read("tallies"), _current_fills(store, medians)
-    side_by_side(
+    (tallies, by_user, votes), medians = side_by_side(
+        store.spark, per_user, lambda: _SECONDS.add(store, events)
+    )
+    by_action, heavy, *_ = side_by_side(
         store.spark,
-        lambda: store.write("summary", _summarize(store, tallies, habits, by_action)),
-        lambda: store.write("action_fills", by_action.table),
-        lambda: store.write("gaps", _gaps_of(tallies)),
+        lambda: Lookup.build(action_fills(votes, medians), ["action"], demand="events"),
+        lambda: HeavyKeys.find(tallies, ["user_id"]),
+        lambda: _RELIERS.write(store, _reliers_of(tallies)),
     )
-    store.commit()
+    summary = _summarize(store, repair_tallies(tallies, [by_user, by_action]), heavy)
+    return side_by_side(
+        store.spark,
+        lambda: SUMMARY.write(store, summary),
+        lambda: _FILLS.write(store, by_action.table),
+        lambda: _GAPS.write(store, _gaps_of(tallies)),
+    )[0]
 
 
-def _vote_again(store: Store, arrived: DataFrame) -> tuple[Lookup, DataFrame]:
-    """Swap the votes of a delivery's users for their new ones. Returns them and their tallies."""
-    users = Lookup.build(arrived.select("user_id").distinct(), ["user_id"])
-    before = materialize(users.join(store.read("tallies"), "left_semi"))
+def _vote_again(store: Store, events: DataFrame) -> tuple[DataFrame, Lookup, DataFrame]:
+    """Swap the votes of a delivery's users for their new ones.
+
+    Returns the tallies of the delivery, its users, and all tallies of these users.
+    """
+    arrived, users = side_by_side(
+        store.spark,
+        lambda: materialize(_tally_delivery(events, len(store.facts["deliveries"]))),
+        lambda: Lookup.build(events.select("user_id").distinct(), ["user_id"]),
+    )
+    before = materialize(users.join(_TALLIES.near(store, users.table), "left_semi"))
     after = before.unionByName(arrived)
-    old, new = (action_votes(tallies, _habits(tallies)) for tallies in (before, after))
+    # A habit belongs to a user and an action, so the votes of other pairs stand.
+    swayed = before.join(arrived, list(USER_ACTION), "left_semi")
+    old, new = (action_votes(t, _habits(t)) for t in (swayed, swayed.unionByName(arrived)))
     withdrawn = old.withColumns({"count": -F.col("count"), "events": -F.col("events")})
-    every = store.read("votes").unionByName(withdrawn).unionByName(new)
-    votes = _merged(every, ["action", "column_name", "value"], {"count": "sum", "events": "sum"})
-    store.write("votes", votes.where("count > 0"))
-    return users, after
+    _VOTES.append(store, _fold_votes(new.unionByName(withdrawn)), _fold_votes)
+    return arrived, users, after
+
+
+def _new_fills(store: Store, arrived: DataFrame, medians: DataFrame) -> Lookup:
+    """The fills of a delivery's actions, and for each column whether it has `moved`."""
+    actions = arrived.select("action").distinct()
+    votes = _fold_votes(_VOTES.near(store, actions).join(actions, "action", "left_semi"))
+    old = _FILLS.near(store, actions).select("action", F.struct(*_LACKING).alias("old"))
+    both = action_fills(votes, medians).join(old, "action", "left")
+    timed = both.withColumn("secs_elapsed", F.coalesce("secs_elapsed", "old.secs_elapsed"))
+    moves = ", ".join(f"old IS NOT NULL AND NOT old.{c} <=> {c} AS {c}" for c in _LACKING)
+    return Lookup.build(timed.selectExpr("* EXCEPT (old)", f"struct({moves}) AS moved"), ["action"])
 
 
-def _bystanders(gaps: DataFrame, before: DataFrame, after: DataFrame, delivered: Lookup) -> Lookup:
+def _bystanders(store: Store, fills: Lookup, delivered: Lookup) -> Lookup:
     """The other users who rely on a fill that moved, and whether a type or detail is among them."""
-    moved = {f"moved_{c}": F.expr(f"NOT before.{c} <=> after.{c}") for c in _LACKING}
-    both = after.alias("after").join(before.alias("before"), "action").withColumns(moved)
-    actions = Lookup.build(both.select("action", *moved).where(" OR ".join(moved)), ["action"])
-    relies = {c: f"(moved_{c} AND {lacking} > 0)" for c, lacking in _LACKING.items()}
-    flagged = actions.join(gaps.where("action IS NOT NULL"), "inner")
+    moved = fills.where(" OR ".join(f"moved.{column}" for column in _LACKING))
+    relies = {column: f"(moved.{column} AND lacks_{column})" for column in _LACKING}
+    flagged = moved.join(_RELIERS.near(store, moved.table), "inner", {"moved": "moved"})
     relying = flagged.where(" OR ".join(relies.values())).groupBy("user_id")
     on_a_mode = F.expr(f"{relies['action_type']} OR {relies['action_detail']}")
     users = relying.agg(F.bool_or(on_a_mode).alias("relabelled"))
     return Lookup.build(delivered.join(users, "left_anti"), ["user_id"])
 
 
-def _retimed(summary: DataFrame, gaps: DataFrame, users: Lookup, by_action: Lookup) -> DataFrame:
-    """The summary with the times of these users worked out from the current medians."""
-    theirs = users.join(gaps, "left_semi")
-    filled = by_action.join(theirs.where("untimed > 0"), "inner", {"secs_elapsed": "median"})
+def _retimed(summary: DataFrame, gaps: DataFrame, by_action: Lookup) -> DataFrame:
+    """The summary with the times of the users in `gaps` worked out from the current medians."""
+    filled = by_action.join(gaps.where("untimed > 0"), "inner", {"secs_elapsed": "median"})
     imputed = filled.selectExpr("user_id", "untimed * median", "median", "median")
-    times = _merged(theirs.select("user_id", *TIME_MERGES).union(imputed), ["user_id"], TIME_MERGES)
+    times = _merged(gaps.select("user_id", *TIME_MERGES).union(imputed), ["user_id"], TIME_MERGES)
     joined = summary.join(
         times.toDF("user_id", *(f"new_{c}" for c in TIME_MERGES)), "user_id", "left"
     )
@@ -168,54 +190,85 @@ def _retimed(summary: DataFrame, gaps: DataFrame, users: Lookup, by_action: Look
     return with_average(updated).select(*summary.columns)
 
 
-def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
-    """Merge late events into the stored summary. False if `name` was applied before.
-
-    Events have no id and may truly repeat, so a delivery is recognised whole, never row by row.
-    The fact `bystanders` tells how many other users were `relabelled`, and how many `retimed`.
-    The merge starts from the store's last commit, so after a failure it can be called again.
-    """
-    store.reload()
-    if name in store.facts["deliveries"]:
-        return False
-    store.facts["deliveries"].append(name)
-    summary, gaps, fills_before = map(store.read, ("summary", "gaps", "action_fills"))
-    events = usable_events(late)
-    arrived = materialize(_tally_delivery(events, len(store.facts["deliveries"])))
-    (delivered, tallies), medians = side_by_side(
-        store.spark, lambda: _vote_again(store, arrived), lambda: _add_seconds(store, events)
-    )
-    by_action = _current_fills(store, medians)
-    others = _bystanders(gaps, fills_before, by_action.table, delivered)
+def _summarize_again(store: Store, tallies: DataFrame, delivered: Lookup, others: Lookup) -> None:
+    """Replace the summaries of a delivery's users, whose `tallies` these are, and of bystanders."""
     counts = "count_if(relabelled) AS relabelled", "count_if(NOT relabelled) AS retimed"
     store.facts["bystanders"] = affected = others.table.selectExpr(*counts).first().asDict()
-
-    kept = delivered.join(summary, "left_anti")
+    relabelled, retimed = others.where("relabelled"), others.where("NOT relabelled")
     if affected["relabelled"]:
-        users = others.where("relabelled")
-        kept = users.join(kept, "left_anti")
-        tallies = tallies.unionByName(materialize(users.join(store.read("tallies"), "left_semi")))
+        theirs = relabelled.join(_TALLIES.near(store, relabelled.table), "left_semi")
+        tallies = tallies.unionByName(materialize(theirs))
+    actions = tallies.select("action")
     if affected["retimed"]:
-        kept = _retimed(kept, gaps, others.where("NOT relabelled"), by_action)
+        gaps = retimed.join(_GAPS.near(store, retimed.table), "left_semi")
+        actions = actions.union(gaps.select("action"))
+    by_user, by_action, heavy = side_by_side(
+        store.spark,
+        lambda: Lookup.build(_habits(tallies), USER_ACTION),
+        lambda: Lookup.over(_FILLS.near(store, actions), ["action"], demand="events"),
+        lambda: HeavyKeys.find(tallies, ["user_id"]),
+    )
+    redone = _summarize(store, repair_tallies(tallies, [by_user, by_action]), heavy)
+
+    def change(summary: DataFrame) -> DataFrame:
+        kept = delivered.join(summary, "left_anti")
+        if affected["relabelled"]:
+            kept = relabelled.join(kept, "left_anti")
+        if affected["retimed"]:
+            kept = _retimed(kept, gaps, by_action)
+        return kept.unionByName(redone)
 
-    def write_summary() -> None:
-        redone = _summarize(store, tallies, _habits(tallies), by_action)
-        store.write("summary", kept.unionByName(redone))
+    SUMMARY.update(store, delivered.table.union(others.table.select("user_id")), change)
 
+
+def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None:
+    """Write what late events change, and return the `user_id` of everyone whose summary may have.
+
+    Events have no id and may truly repeat, so a delivery is recognised whole, never row by row: a
+    `name` that was merged before gives None. The fact `bystanders` tells how many other users were
+    `relabelled`, and how many `retimed`.
+    """
+    if name in store.facts["deliveries"]:
+        return None
+    store.facts["deliveries"].append(name)
+    events = usable_events(late)
+    (arrived, delivered, tallies), medians = side_by_side(
+        store.spark, lambda: _vote_again(store, events), lambda: _SECONDS.add(store, events)
+    )
+    fills = _new_fills(store, arrived, medians)
+    others, *_ = side_by_side(
+        store.spark,
+        lambda: _bystanders(store, fills, delivered),
+        lambda: _FILLS.upsert(store, fills.table.drop("moved")),
+        lambda: _TALLIES.append(store, arrived, _fold_tallies),
+        lambda: _GAPS.append(store, _gaps_of(arrived), _fold_gaps),
+    )
     side_by_side(
         store.spark,
-        write_summary,
-        lambda: store.write("action_fills", by_action.table),
-        lambda: append_and_fold(store, "tallies", arrived, _fold_tallies),
-        lambda: append_and_fold(store, "gaps", _gaps_of(arrived), _fold_gaps),
+        lambda: _summarize_again(store, tallies, delivered, others),
+        lambda: _RELIERS.append(store, _reliers_of(arrived), _fold_reliers),
     )
+    return delivered.table.union(others.table.select("user_id"))
+
+
+def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
+    """Commit `merge_delivery`. False if `name` was applied before.
+
+    The merge starts from the store's last commit, so after a failure it can be called again.
+    """
+    store.reload()
+    with scratch_scope(store.spark):
+        if merge_delivery(store, name, late) is None:
+            return False
     store.commit()
     return True
 
 
 def content_name(events: DataFrame) -> str:
     """A name that deliveries share if they hold the same rows, in whatever files and order."""
-    count, digest = events.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
+    # The hash passes over nulls, so it is also told where they are.
+    hashes = F.xxhash64(*events.columns, *map(F.isnull, events.columns))
+    count, digest = events.agg(F.count("*"), F.sum(hashes.cast("decimal(28)"))).first()
     return f"{count}:{digest}"
 
 
@@ -223,7 +276,8 @@ def open_summary(spark: SparkSession, data_dir: str, location: str | None) -> St
     """The summary store at `location`. An empty one first gets the summary of the folder's log."""
     store = Store(spark, location)
     if "summary" not in store:
-        start_summary(store, read_table(spark, data_dir, "sessions"))
+        write_first_summary(store, read_table(spark, data_dir, "sessions"))
+        store.commit()
     return store
 
 

@@ -1,8 +1,8 @@
 """Keeping new users' stored rankings up to date, with a model and features that stay as fitted.
 
-The summary and the users each have a store of their own, which takes its changes once. The rankings
-remember a digest of what each user was ranked from, and only users whose digest differs are scored
-again. So a refresh that stops anywhere can simply be run again.
+One store holds the summary, the users, the model and the rankings. A refresh merges late events and
+user lines, ranks the users whom they changed, and commits all of that at once. So it can be stopped
+anywhere and run again, and it touches only the buckets of those users.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +12,58 @@ from landfall.concurrency import side_by_side
 from landfall.operators.evaluation import rankings
 from landfall.plans.destination_model import DestinationModel
 from landfall.plans.features import fitted_features
-from landfall.plans.ingestion import merge_user_lines, start_users
+from landfall.plans.ingestion import USERS, merge_user_lines, write_first_users
 from landfall.plans.matrix import store_model_inputs
-from landfall.plans.refresh import apply_delivery, content_name, open_summary
+from landfall.plans.refresh import SUMMARY, content_name, merge_delivery, write_first_summary
 from landfall.plans.summary import enrich
 from landfall.plans.training import stored_network
+from landfall.sources.buckets import Buckets
+from landfall.sources.schemas import USER_KEY
 from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
 from landfall.sources.submission import write_submission
 from landfall.sources.tables import read_table, read_users
 
+RANKINGS = Buckets("rankings", ["id"])
 
-def update_rankings(store: Store, model: DestinationModel, enriched: DataFrame) -> int:
-    """Commit the `rankings` and the submission of these users. Returns how many were scored."""
-    current = enriched.withColumn("digest", F.xxhash64(F.to_json(F.struct("*"))))
-    changed = current
-    if "rankings" in store:
-        changed = current.join(store.read("digests"), ["id", "digest"], "left_anti")
-    changed = materialize(changed)
-    if not (scored := changed.count()) and "rankings" in store:
-        return 0
 
-    ranked = rankings(model.score_enriched(changed, ["id"]), model.labels, ["id"])
-    if "rankings" in store:
-        ranked = store.read("rankings").join(changed, "id", "left_anti").unionByName(ranked)
+def write_first_rankings(store: Store, data_dir: str) -> None:
+    """Write a folder's summary and users, the model of its stored weights, and the `rankings`."""
+    spark, users = store.spark, read_users(store.spark, data_dir)
+    summary, _ = side_by_side(
+        spark,
+        lambda: write_first_summary(store, read_table(spark, data_dir, "sessions")),
+        lambda: write_first_users(store, users),
+    )
+    inputs = store_model_inputs(*fitted_features(enrich(users, summary)), Store(spark))
+    model = DestinationModel.of(stored_network(spark, data_dir, inputs), inputs)
+    ranked = rankings(model.score(inputs.new_users, ["id"]), model.labels, ["id"])
+    side_by_side(spark, lambda: model.save(store), lambda: RANKINGS.write(store, ranked))
+
+
+def refresh_rankings(
+    store: Store, model: DestinationModel, delivery: str, late: DataFrame, user_lines: DataFrame
+) -> int:
+    """Write what late events and user lines change. Returns how many users were ranked again."""
+    summarized, corrected = side_by_side(
+        store.spark,
+        lambda: merge_delivery(store, delivery, late),
+        lambda: merge_user_lines(store, user_lines),
+    )
+    changed = corrected.where("split = 'test'").select(*USER_KEY)
+    if summarized is not None:
+        changed = changed.union(summarized.selectExpr("'test'", "user_id"))
+    users = materialize(USERS.near(store, changed).join(changed, list(USER_KEY), "left_semi"))
+    if count := users.count():
+        summary = SUMMARY.near(store, users.selectExpr("id AS user_id"))
+        scored = model.score_enriched(enrich(users.drop("line_id"), summary), ["id"])
+        RANKINGS.upsert(store, materialize(rankings(scored, model.labels, ["id"])))
+    return count
+
+
+def _submit(store: Store) -> None:
     best_first = F.expr("sort_array(collect_list(struct(rank, country))).country AS countries")
-    write_submission(store.write("rankings", ranked).groupBy("id").agg(best_first), store)
-    store.write("digests", current.select("id", "digest"))
-    store.commit()
-    return scored
+    write_submission(store.read("rankings").groupBy("id").agg(best_first), store)
 
 
 def refresh_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,27 +72,13 @@ def refresh_predictions(spark: SparkSession, data_dir: str, output: str | None =
     An empty `output` first gets the rankings of the folder's log and users, by its stored weights.
     """
     store = Store(spark, output)
-    events = open_summary(spark, data_dir, f"{store.location}/events")
-    users, saved = (Store(spark, f"{store.location}/{name}") for name in ("users", "model"))
-
-    def enriched() -> DataFrame:
-        return enrich(users.read("users").drop("line_id"), events.read("summary"))
-
-    if "users" not in users:
-        start_users(users, read_users(spark, data_dir))
-    if "weights" not in saved:
-        inputs = store_model_inputs(*fitted_features(enriched()), Store(spark))
-        DestinationModel.of(stored_network(spark, data_dir, inputs), inputs).save(saved)
-        saved.commit()
-    model = DestinationModel.load(saved)
     if "rankings" not in store:
-        update_rankings(store, model, enriched().where("split = 'test'"))
-
-    late = read_table(spark, data_dir, "late_sessions")
-    side_by_side(
-        spark,
-        lambda: apply_delivery(events, content_name(late), late),
-        lambda: merge_user_lines(users, read_table(spark, data_dir, "user_lines")),
-    )
-    update_rankings(store, model, enriched().where("split = 'test'"))
+        write_first_rankings(store, data_dir)
+        _submit(store)
+        store.commit()
+    late, lines = (read_table(spark, data_dir, name) for name in ("late_sessions", "user_lines"))
+    if refresh_rankings(store, DestinationModel.load(store), content_name(late), late, lines):
+        _submit(store)
+    if store.has_changes:
+        store.commit()
     return store.read("rankings")

@@ -1,9 +1,14 @@
 """Loads and merges must be safe to repeat and to interrupt."""
 
 import math
+import random
+import statistics
+from collections import defaultdict
 
 import pytest
 
+from landfall import limits
+from landfall.operators.running_medians import RunningMedians
 from landfall.plans import ingestion_sql
 from landfall.plans.ingestion import (
     ingest_sessions_csv,
@@ -12,16 +17,23 @@ from landfall.plans.ingestion import (
     parse_session_lines,
     upsert_users,
 )
-from landfall.plans.refresh import refresh_many_deliveries, refresh_session_summary
+from landfall.plans.refresh import (
+    apply_delivery,
+    content_name,
+    open_summary,
+    refresh_many_deliveries,
+    refresh_session_summary,
+)
 from landfall.plans.refresh_sql import REFRESH_SESSION_SUMMARY
 from landfall.plans.reranking import refresh_predictions
 from landfall.plans.summary_sql import SUMMARIZE_SESSIONS
+from landfall.sources.buckets import Buckets
 from landfall.sources.schemas import SESSIONS, TEST_USERS
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, small_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_table, run_sql, stop_at_commit, tuples
+from tests.support import assert_same_table, folders_read, rows_in, run_sql, stop_at_commit, tuples
 
 
 def test_each_line_is_loaded_once(spark, awkward, tmp_path, either_plan):
@@ -99,6 +111,78 @@ def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
     assert Store(spark, output).read("tallies").count() == 6
 
 
+def test_buckets_multiply_as_their_table_grows(spark, configure):
+    configure(limits.BUCKET_ROWS_SETTING, 10)
+    store, table = Store(spark), Buckets("numbers", ["id"])
+    table.write(store, spark.range(15).selectExpr("id", "0 AS edition"))
+    assert len(store.paths("numbers")) == 1
+    table.upsert(store, spark.range(10, 80).selectExpr("1 AS edition", "id"))
+    before = set(store.paths("numbers"))
+    table.upsert(store, spark.range(1).selectExpr("id", "2 AS edition"))
+    assert len(before) == 8 and len(before - set(store.paths("numbers"))) == 1
+    assert tuples(store.read("numbers")) == list(enumerate([2, *[0] * 9, *[1] * 70]))
+    assert store.facts["buckets"]["numbers"] == {"count": 8, "rows": 80}
+    assert table.near(store, spark.range(0)).isEmpty()
+
+
+def test_running_medians_stay_exact(spark, either_plan):
+    draw, store, seen = random.Random(1), Store(spark), defaultdict(list)
+    medians = RunningMedians("values", ["key"], "x")
+    for centre in (0, 1000, -3, 1000):
+        rows = [(key, draw.gauss(centre, 2)) for key in draw.choices(["a", None], k=101)]
+        rows += [("equal", 0.0)] * 9 + [(f"only {len(seen)}", 1.5)]
+        for key, x in rows:
+            seen[key].append(x)
+        table = small_table(spark, [*rows, ("a", None), ("none", math.nan)], "key string, x double")
+        found = dict(medians.add(store, table).collect())
+        assert found == pytest.approx({key: statistics.median(seen[key]) for key, _ in rows})
+
+
+@pytest.mark.parametrize(
+    "late, users",
+    [
+        ([("search", "click", 1.0), ("search", "click", 10.0**9)], 1),
+        ([("seldom", "view", 70.0)] * 2, 3),
+    ],
+    ids=["no fill moves", "the fills of a rare action move"],
+)
+def test_a_small_delivery_touches_few_buckets(spark, tmp_path, configure, late, users):
+    configure(limits.BUCKET_ROWS_SETTING, 40)
+    log = [(f"u{n % 400}", "search", "click", 1.01**n if n % 7 else None) for n in range(1200)]
+    log += [("u1", "seldom", "a", 10.0), ("u2", "seldom", None, 10.0), ("u3", "seldom", "b", None)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        sessions=[(*event[:3], "list", "iPhone", event[3]) for event in log],
+        late_sessions=[("u9", *event[:2], "list", "iPhone", event[2]) for event in late],
+    )
+    before = open_summary(spark, data_dir, str(tmp_path / "out"))
+    with folders_read() as read:
+        late_events = read_table(spark, data_dir, "late_sessions")
+        assert apply_delivery(Store(spark, before.location), "small", late_events)
+    after = Store(spark, before.location)
+    summary = after.read("summary").drop("last_delivery")
+    assert_same_table(summary, run_sql(REFRESH_SESSION_SUMMARY, data_dir))
+
+    for name in ("tallies", "gaps", "summary", "seconds"):
+        old = set(before.paths(name))
+        opened, written = read[name] & old, set(after.paths(name)) - old
+        assert len(old) >= 10
+        if name == "seconds":
+            assert len(opened) <= 2 and rows_in(opened) < rows_in(old) / 5 and rows_in(written) <= 2
+        else:
+            assert len(opened) <= users and 1 <= len(written) <= users
+            assert rows_in(written) == (rows_in(opened) if name == "summary" else 1)
+    assert bool(read["reliers"] & set(before.paths("reliers"))) == (users > 1)
+
+
+def test_deliveries_that_differ_in_the_place_of_a_null_have_different_names(spark):
+    def name(*rows: tuple) -> str:
+        return content_name(small_table(spark, rows, "action_type string, action_detail string"))
+
+    assert name(("view", None)) != name((None, "view"))
+    assert name(("view", None), ("a", "b")) == name(("a", "b"), ("view", None))
+
+
 def test_a_resent_delivery_is_skipped_also_after_a_stop(spark, tmp_path):
     def event(user: str, seconds: float | None) -> tuple:
         return user, "search", "click", "list", "iPhone", seconds
@@ -159,4 +243,4 @@ def test_rankings_follow_changed_users_with_the_first_runs_scaling(spark, tmp_pa
         assert tuples(ranked.where("rank = 1")) == expected
     assert Store(spark, output).version == 2
     assert_same_table(read_submission(spark, f"{output}/submission"), ranked.drop("probability"))
-    assert Store(spark, f"{output}/users").read("quarantine").first().line_text == "same,bad"
+    assert Store(spark, output).read("quarantine").first().line_text == "same,bad"
