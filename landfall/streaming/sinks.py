@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landfall.sources.scratch import scratch_scope
 from landfall.sources.store import Store
 
 
@@ -35,11 +36,12 @@ def to_store(
     write: Callable[[DataFrame, Store], object],
     interval: str | None,
     mode: str = "append",
+    keep_commits: int | None = None,
 ) -> StreamingQuery:
     """Let `write` put each batch in the store at `location`.
 
     The batch's number is committed with its rows, so a batch that Spark delivers again after a
-    stop is recognised.
+    stop is recognised. With `keep_commits`, what this run wrote for older commits is deleted.
     """
     store = Store(stream.sparkSession, location)
 
@@ -48,8 +50,11 @@ def to_store(
             # The batch must still be computed, or Spark's own state would not advance.
             batch.write.format("noop").mode("append").save()
             return
-        write(batch, store)
+        with scratch_scope(store.spark):
+            write(batch, store)
         store.facts["batch"] = number
         store.commit()
+        if keep_commits:
+            store.expire(keep_commits)
 
     return _start(stream.writeStream.outputMode(mode).foreachBatch(commit_once), location, interval)

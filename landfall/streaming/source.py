@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.sources import files
 from landfall.sources.schemas import TABLES
 from landfall.sources.store import Store
-from landfall.sources.tables import fingerprint, read_table, table_path
+from landfall.sources.tables import read_table, table_path
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -26,7 +26,7 @@ def _cut_into_pieces(store: Store, name: str, paths: list[str]) -> None:
     table = store.spark.read.schema(TABLES[name]).parquet(*paths)
     rows_per_piece = math.ceil(table.count() / (MIN_BATCHES * _PIECES_PER_BATCH))
     store.write(name, table, maxRecordsPerFile=rows_per_piece)
-    store.facts.update(cut=paths, fingerprint=fingerprint(store.spark, paths))
+    store.facts["cut"] = [path.rpartition("/")[2] for path in paths]
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, location: str) -> DataFrame:
@@ -34,23 +34,24 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, location: str) -
 
     Files that are added to the table's folder are taken up, while it runs or after a restart. A
     stream takes whole files, so if it begins with too few, those are read from pieces that are
-    cut once under `location`. Like any file of a stream, they must not change afterwards.
+    cut once under `location`. Either way a file is known by its name, and counts once even if it
+    is touched or removed afterwards. A `location` serves one table, and refuses any other.
     """
     path, store = table_path(data_dir, name), Store(spark, f"{location}/source")
     present = [unquote(file) for file in read_table(spark, data_dir, name).inputFiles()]
     if not store.version:
         if 0 < len(present) < MIN_BATCHES:
             _cut_into_pieces(store, name, present)
+        store.facts["table"] = files.full_path(spark, path)
         store.commit()
+    if store.facts["table"] != files.full_path(spark, path):
+        raise ValueError(f"{path} is not the table that the stream at {location} began with")
     if name not in store:
         return _follow(spark, name, path, len(present))
 
-    cut = store.facts["cut"]
-    if not set(cut) <= set(present) or fingerprint(spark, cut) != store.facts["fingerprint"]:
-        raise ValueError(f"{path} is not the table that was cut into pieces at {location}")
     pieces = _follow(spark, name, *store.paths(name), len(store.read(name).inputFiles()))
     if not files.is_folder(spark, path):
         return pieces
     added = _follow(spark, name, path, len(present))
     file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return pieces.union(added.where(~file_name.isin([file.rpartition("/")[2] for file in cut])))
+    return pieces.union(added.where(~file_name.isin(store.facts["cut"])))

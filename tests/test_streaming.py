@@ -1,11 +1,17 @@
 """Streams must end with the batch result, wherever they are stopped."""
 
+import os
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from landfall import limits
+from landfall.concurrency import side_by_side
 from landfall.operators.evaluation import rankings
 from landfall.plans.destination_model import DestinationModel
+from landfall.plans.reranking import refresh_predictions
 from landfall.plans.summary import enrich
 from landfall.sources import folding
 from landfall.sources.schemas import EXPORT_LINES
@@ -20,6 +26,7 @@ from landfall.streaming import (
     monitors_sql,
     signups,
 )
+from landfall.streaming.predictions import stream_refresh_predictions
 from landfall.streaming.signups import stream_rank_signups
 from tests.support import assert_same_table, physical_plan, run_sql, stop_at_commit, tuples
 
@@ -67,6 +74,9 @@ def test_a_further_file_is_taken_up_after_a_restart(spark, awkward, tmp_path, fi
     monitors.stream_monthly_destinations(spark, str(data_dir), f"{tmp_path}/out")
     assert Store(spark, f"{tmp_path}/out").facts["batch"] == 2
     pq.write_table(users.slice(60 * first_files), folder / "further.parquet")
+    os.utime(folder / "part 0+.parquet")
+    monitors.stream_monthly_destinations(spark, str(data_dir), f"{tmp_path}/out")
+    (folder / "part 0+.parquet").unlink()
     found = monitors.stream_monthly_destinations(spark, str(data_dir), f"{tmp_path}/out")
     assert_same_table(found, run_sql(monitors_sql.STREAM_MONTHLY_DESTINATIONS, awkward))
 
@@ -111,3 +121,38 @@ def test_streamed_rankings_equal_batch_rankings(spark, awkward, tmp_path, monkey
     one = signups.summary_of(new_users.where("id = 'shared'"), saved.read("summary"), saved)
     assert [row.user_id for row in one.collect()] == ["shared"]
     assert "PartitionFilters: [shard" in physical_plan(one)
+
+
+def test_refreshed_rankings_equal_one_refresh_with_all_rows(spark, awkward, tmp_path, configure):
+    configure(limits.BUCKET_ROWS_SETTING, 150)
+    data_dir, output = tmp_path / "in", str(tmp_path / "out")
+    shutil.copytree(awkward, data_dir, ignore=shutil.ignore_patterns("late_*", "user_lines.*"))
+    late, lines = (pq.read_table(table_path(awkward, n)) for n in ("late_sessions", "user_lines"))
+    # One batch of events comes twice, and the later user lines come first.
+    arrivals = {"late_sessions": [late[:40], late[:40], late[40:]]}
+    arrivals["user_lines"] = [lines[28:], lines[10:28], lines[:10]]
+    for name, parts in arrivals.items():
+        (folder := data_dir / f"{name}.parquet").mkdir()
+        for number, part in enumerate(parts):
+            pq.write_table(part, folder / f"{number}.parquet")
+            os.utime(folder / f"{number}.parquet", (number, number))
+
+    def streamed():
+        with stop_at_commit(second_batch):
+            stream_refresh_predictions(spark, str(data_dir), output)
+        halfway = Store(spark, output)
+        new_users = halfway.read("users").where("split = 'test'").count()
+        assert halfway.version == 2 and halfway.read("rankings").count() == 5 * new_users
+        return stream_refresh_predictions(spark, str(data_dir), output)
+
+    at_once = Store(spark).location
+    found, expected = side_by_side(
+        spark, streamed, lambda: refresh_predictions(spark, str(data_dir), at_once)
+    )
+    assert_same_table(found, expected)
+    store = Store(spark, output)
+    assert_same_table(store.read("quarantine"), Store(spark, at_once).read("quarantine"))
+
+    model, users = DestinationModel.load(store), store.read("users").where("split = 'test'")
+    scored = model.score_enriched(enrich(users.drop("line_id"), store.read("summary")), ["id"])
+    assert_same_table(found, rankings(scored, model.labels, ["id"]))
