@@ -37,6 +37,7 @@ from landfall.llm.arrays import (
 )
 from landfall.llm.frames import beside_texts, document_key, stage
 from landfall.llm.pre_tokens import per_worker, read_tokenizer
+from landfall.llm.words import hash_spans
 from landfall.operators.lookup import Lookup
 from landfall.sources.scratch import release
 
@@ -49,7 +50,7 @@ _MARK = "▁"
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _ENTRY_BYTES = "octet_length(chunk) + octet_length(ids) + 16"
 _LARGEST_FREQUENT_ENTRY = 1024
-_BLOCK_BYTES = 2**22
+_COUNTED_BYTES_AT_ONCE = 2**23
 _IDS_AT_ONCE = 2**18
 _GAP = 0
 
@@ -88,17 +89,35 @@ class _Model:
         ids = pa.array(found, pa.large_list(pa.uint32()))
         return to_varints(ids.values.to_numpy(), ids.offsets.to_numpy())
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ends = ids.value_lengths().fill_null(0).to_numpy().cumsum()
+        lists = np.split(ids.flatten().to_numpy(), ends)[:-1]
+        return pa.array([self.whole.decode(some.tolist()) for some in lists], pa.string())
+
+
+def _hashes(chunks: pa.Array) -> np.ndarray:
+    data, offsets = utf8(chunks)
+    return hash_spans(data, offsets[:-1], np.diff(offsets))
+
 
 class _Frequent:
     """The broadcast part of the table. Ranks count from 1."""
 
     def __init__(self, chunks: pa.Array, ids: pa.Array):
-        self.chunks = chunks
+        hashes = _hashes(chunks)
+        self.chunks, self.by_hash, self.hashes = chunks, np.argsort(hashes), np.sort(hashes)
         self.ids, self.offsets = from_varints(ids)
 
     def ranks(self, chunks: pa.Array) -> np.ndarray:
-        """The rank of each chunk, or `_GAP`."""
-        return pc.index_in(chunks, self.chunks).fill_null(_GAP - 1).to_numpy() + 1
+        """The rank of each chunk, or `_GAP`. A hash finds the entry, and its bytes confirm it."""
+        if not len(self.chunks):
+            return np.full(len(chunks), _GAP)
+        coded = chunks.dictionary_encode()
+        places = np.searchsorted(self.hashes, _hashes(coded.dictionary))
+        entries = self.by_hash.take(places, mode="clip")
+        confirmed = pc.equal(self.chunks.take(entries), coded.dictionary)
+        return np.where(confirmed, entries + 1, _GAP).astype(np.uint32)[coded.indices]
 
     def fill(self, outlines: pa.Array, fillings: pa.ListArray) -> pa.ListArray:
         """The ids of texts, given the ids for each of their gaps in order."""
@@ -167,8 +186,9 @@ class ChunkTable:
         model = _share_model(docs.sparkSession, model_path)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                chunks, _ = per_worker(model, _Model).cut(block["text"])
+            cut = per_worker(model, _Model).cut
+            for block in text_blocks(batches, _COUNTED_BYTES_AT_ONCE):
+                chunks = pa.chunked_array(cut(part["text"])[0] for part in text_blocks([block]))
                 yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "count"])
 
         def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,18 +202,17 @@ class ChunkTable:
         is_frequent = _is_frequent(entries, frequent_one_in, frequent_bytes)
         head = entries.where(is_frequent).toArrow().sort_by([("count", "descending")])
         frequent = {"chunks": head["chunk"].combine_chunks(), "ids": head["ids"].combine_chunks()}
-        tail = entries.where(f"NOT {is_frequent}")
         # A chunk that is too long to broadcast may still be hot.
-        hot = tail.where(F.col("count") > limits.key_rows(docs.sparkSession))
-        rare = Lookup.unbounded(tail.drop("count"), ["chunk"]).asked_by(hot, "count")
+        hot = entries.where(f"NOT {is_frequent} AND count > {limits.key_rows(docs.sparkSession)}")
+        rare = Lookup.unbounded(entries.drop("count"), ["chunk"]).asked_by(hot, "count")
         return cls(model, entries, docs.sparkSession.sparkContext.broadcast(frequent), rare)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, and_decode: bool = False) -> DataFrame:
         """`doc_id` and `ids` of documents that the table was built from. See `encode_texts`."""
         model, frequent = self.model, self.frequent
 
         def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
+            for block in text_blocks(batches):
                 chunks, offsets = per_worker(model, _Model).cut(block["text"])
                 yield block["doc"], chunks, per_worker(frequent, _Frequent).ranks(chunks), offsets
 
@@ -213,7 +232,8 @@ class ChunkTable:
                 sizes = pc.binary_length(batch["outline"]).to_numpy()
                 for block in (batch[rows] for rows in slices(sizes, _IDS_AT_ONCE)):
                     ids = per_worker(frequent, _Frequent).fill(block["outline"], block["fillings"])
-                    yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+                    text = {"text": per_worker(model, _Model).decode(ids)} if and_decode else {}
+                    yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **text})
 
         texts = _keyed_texts(docs)
         key = f"doc {texts.schema['doc'].dataType.simpleString()}"
@@ -225,18 +245,21 @@ class ChunkTable:
         outlines = texts.mapInArrow(outline, f"{key}, outline binary")
         joined = outlines.join(beside_texts(fillings), "doc", "left")
         complete = joined.select("doc.doc_id", "outline", "fillings")
-        return complete.mapInArrow(fill, "doc_id long, ids array<int>")
+        schema = "doc_id long, ids array<int>"
+        return complete.mapInArrow(fill, f"{schema}, text string" if and_decode else schema)
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, and_decode: bool = False) -> DataFrame:
     """`doc_id` and the `ids` that SentencePiece gives each whole `text`, without begin or end.
 
+    `and_decode` adds the `text` that `decode_ids` would give, and spares it a pass of its own.
+
     A null or empty text has no ids, and a text of any length is encoded whole. Of equal merges the
     leftmost comes first. Every row gives one row, also if its id is null or repeated, so an empty
     table gives none. Other columns are ignored.
     """
     table = ChunkTable.build(docs, model_path)
-    encoded = table.encode(docs)
+    encoded = table.encode(docs, and_decode)
     release(table.entries)
     return encoded
 
@@ -250,13 +273,11 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _share_model(encoded.sparkSession, model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = per_worker(model, _Model).whole
         for batch in batches:
             sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            for rows in slices(sizes, _IDS_AT_ONCE):
-                lists = np.split(batch["ids"][rows].flatten().to_numpy(), sizes[rows].cumsum()[:-1])
-                texts = pa.array([whole.decode(ids.tolist()) for ids in lists], pa.string())
-                yield batch[rows].append_column("text", texts).drop_columns("ids")
+            for block in (batch[rows] for rows in slices(sizes, _IDS_AT_ONCE)):
+                texts = per_worker(model, _Model).decode(block["ids"])
+                yield block.append_column("text", texts).drop_columns("ids")
 
     given = encoded.drop("text")
     # Spark cannot hand a column with a dot in its name to Python, so they go by number.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.literals import doubles_sql
 from landfall.llm import license_rules, warc
-from landfall.llm.chunk_table import decode_ids, encode_texts
+from landfall.llm.chunk_table import encode_texts
 from landfall.llm.clustering import Clustering
 from landfall.llm.frames import read_corpus_table, stage
 from landfall.llm.licenses import scan_licenses
@@ -169,12 +169,14 @@ def _listed_sha256(integers: str) -> Column:
 
 def round_trip_pieces(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), model)
-    described = encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _listed_sha256("ids")}
+    docs = read_corpus_table(spark, data_dir, "documents")
+    digests = encode_texts(docs, model, and_decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _listed_sha256("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = decode_ids(described, model)
-    return stage(decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text"))
+    return stage(digests)
 
 
 def _deviation(vectors: DataFrame, count: int) -> Column:

@@ -19,7 +19,8 @@ def is_white(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of padded bytes."""
     hashes = mix(limbs(data, starts, lengths) + lengths.astype(np.uint64) * _WINDOW_BASE)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD_BYTES, 8):
@@ -45,7 +46,7 @@ class Words:
         data, text_offsets = utf8(ended)
         edges = np.flatnonzero(np.diff(is_white(data[: text_offsets[-1]]), prepend=True))
         starts, ends = edges[::2], edges[1::2]
-        return cls(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, text_offsets))
+        return cls(hash_spans(data, starts, ends - starts), np.searchsorted(starts, text_offsets))
 
     @property
     def counts(self) -> np.ndarray:
