@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from landfall import plans, streaming
+from landfall.plans.ingestion import load_event_files
 from landfall.plans.prediction_run import STAGES, InputPaths, run_prediction, stage_report
 from landfall.presets import FULL_EPOCHS, SEED
 from landfall.session import build_session
+from landfall.sources.store import Store
 
 
 def _is_job(function: Callable) -> bool:
@@ -72,6 +74,13 @@ def _predict(arguments: argparse.Namespace) -> None:
         print("submission:", *last.store.paths("submission"))
 
 
+def _load_events(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    accepted = load_event_files(spark, arguments.folder, arguments.output)
+    rejected = Store(spark, arguments.output).read("quarantine")
+    print(f"{accepted.count()} events accepted, {rejected.count()} lines in quarantine")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("landfall", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -93,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=25)
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("load-events", help="load faulty CSV files with quoted line breaks")
+    load.add_argument("folder")
+    load.add_argument("--output", required=True)
+    load.set_defaults(command=_load_events)
+
     commands.add_parser("list", help="show all jobs").set_defaults(command=_list)
     return parser
 

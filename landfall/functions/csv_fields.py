@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from landfall.functions.literals import text_sql
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|[^",]*+)'
 _LINE = f"{_FIELD}(?:,{_FIELD})*+"
+# The first and the last line of a record with a line feed in a quoted field.
+OPENING_LINE = f'(?:{_FIELD},)*+"{_QUOTED}'
+CLOSING_LINE = rf'{_QUOTED}"(?:,{_FIELD})*+\r?'
 
 # How a value of each type must be written.
 SPELLINGS = {

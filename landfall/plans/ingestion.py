@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.operators.lookup import Lookup
+from landfall.operators.multiline import join_records, numbered_lines
 from landfall.operators.profiling import stack_named
 from landfall.operators.records import SKIPPED, VERDICTS, infer_columns, parse_records
+from landfall.sources import files
 from landfall.sources.buckets import Buckets
 from landfall.sources.folding import append_and_fold
 from landfall.sources.schemas import SESSIONS, TEST_USERS, TRAIN_USERS, USER_KEY
@@ -97,6 +99,35 @@ def ingest_users_csv(spark: SparkSession, data_dir: str, output: str | None = No
     return store.read("accepted")
 
 
+def load_event_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load all CSV files of events under a folder, whose quoted fields may hold line feeds.
+
+    The tables `accepted`, which is returned, and `quarantine` tell each row's file, by its path
+    within the folder, and its lines. Where a record is faulty or never closes its quote, only its
+    first line is rejected, and reading goes on at the next. A file may be of any size.
+    """
+
+    def sound(records: DataFrame) -> DataFrame:
+        return materialize(parse_session_lines(records)).where("verdict = 'accepted'")
+
+    records = join_records(numbered_lines(spark, folder), len(SESSIONS), sound)
+    depth = len([step for step in files.full_path(spark, folder).split("/") if step])
+    steps = "array_remove(split(url_decode(replace(file, '+', '%2B')), '/'), '')"
+    within = f"slice(steps, least({depth + 1}, size(steps)), size(steps))"
+    named = records.selectExpr("*", f"{steps} AS steps").selectExpr(
+        "*", f"array_join({within}, '/') AS file_name", "line_no AS first_line"
+    )
+    tables = {
+        "accepted": ["file_name", "first_line", "last_line", *SESSIONS.names],
+        "quarantine": QUARANTINE_COLUMNS[1:],
+    }
+    store = Store(spark, output)
+    judged = sort_out(named.drop("file", "steps"), parse_session_lines)
+    store.route(judged, F.col("outcome"), tables)
+    store.commit()
+    return store.read("accepted")
+
+
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each export's lines by what a load would do with them, to single out bad files."""
     judged = {

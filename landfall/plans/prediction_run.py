@@ -20,10 +20,10 @@ from landfall.plans.matrix import ModelInputs, store_model_inputs
 from landfall.plans.summary import enrich, store_summary, summarize_tallies
 from landfall.plans.training import store_evaluation, store_submission, train_model
 from landfall.presets import FULL_EPOCHS, SEED, SHORT_EPOCHS
-from landfall.sources.schemas import INPUT_TABLES, SESSIONS, TEST_USERS, TRAIN_USERS
+from landfall.sources.schemas import INPUT_TABLES, TABLES
 from landfall.sources.scratch import scratch_path
 from landfall.sources.store import Store
-from landfall.sources.tables import fingerprint, read_checked, stack_users, table_path
+from landfall.sources.tables import fingerprint, open_checked, read_checked, stack_users, table_path
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +42,21 @@ class InputPaths(NamedTuple):
 
 
 class _Run(NamedTuple):
-    sessions: DataFrame
-    users: DataFrame
+    spark: SparkSession
+    paths: InputPaths
     epochs: int
     seed: int
     extra_user_columns: str | None
 
+    def source(self, table: str) -> tuple[SparkSession, str, StructType]:
+        """What a reader needs for one input. A stage that is reused never reads its inputs."""
+        extra = self.extra_user_columns if table != "sessions" else None
+        schema = StructType([*TABLES[table], *(StructType.fromDDL(extra) if extra else [])])
+        return self.spark, getattr(self.paths, table), schema
+
 
 def _clean(run: _Run, before: None, store: Store) -> None:
-    store_clean_events(run.sessions, store)
+    store_clean_events(read_checked(*run.source("sessions")), store)
 
 
 def _summarize(run: _Run, before: Store, store: Store) -> None:
@@ -59,7 +65,8 @@ def _summarize(run: _Run, before: Store, store: Store) -> None:
 
 
 def _enrich(run: _Run, before: Store, store: Store) -> None:
-    store.write("users", enrich(run.users, before.read("summary")))
+    train, test = (read_checked(*run.source(table)) for table in ("train_users", "test_users"))
+    store.write("users", enrich(stack_users(train, test), before.read("summary")))
 
 
 def _engineer(run: _Run, before: Store, store: Store) -> None:
@@ -123,11 +130,9 @@ def run_prediction(
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"no stage is called {stop_after}; there are {', '.join(STAGES)}")
-    extra = StructType.fromDDL(extra_user_columns) if extra_user_columns else []
-    sessions = read_checked(spark, paths.sessions, SESSIONS)
-    train = read_checked(spark, paths.train_users, StructType([*TRAIN_USERS, *extra]))
-    test = read_checked(spark, paths.test_users, StructType([*TEST_USERS, *extra]))
-    run = _Run(sessions, stack_users(train, test), epochs, seed, extra_user_columns)
+    run = _Run(spark, paths, epochs, seed, extra_user_columns)
+    for table in INPUT_TABLES:
+        open_checked(*run.source(table))
 
     outcomes, before = {}, None
     for name, stage in STAGES.items():

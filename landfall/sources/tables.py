@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.functions.csv_fields import split_fields
 from landfall.functions.scalars import nan_to_null
+from landfall.operators.multiline import has_open_quotes, join_records, numbered_lines
 from landfall.sources import files
-from landfall.sources.schemas import TABLES, require_columns
+from landfall.sources.schemas import TABLES, SchemaMismatch, require_columns
+from landfall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -44,26 +49,55 @@ def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    dialect = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
-    types = {field.name: field.dataType for field in schema}
-    header = spark.read.csv(path, **dialect).columns
-    as_written = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    return spark.read.csv(path, as_written, enforceSchema=False, mode="FAILFAST", **dialect)
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    endings = ".csv", ".csv.gz"
+    return path.endswith(endings) or any(files.last_match(spark, f"{path}/*{e}") for e in endings)
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of `schema` from Parquet or headed CSV. Content that does not fit is refused.
+def open_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet or CSV with a record per line, once it is known to have the columns of `schema`.
 
-    Columns are found by name, and others are ignored. CSV is recognised by its extension, on the
-    file or on the files of the folder. An unreadable value fails the job that meets it; exports
-    that are known to have faults belong in `landfall.plans.ingestion`.
+    Only a header or a footer is read here, so this also serves to refuse an input early.
     """
-    if path.endswith((".csv", ".csv.gz")) or files.last_match(spark, f"{path}/*.{{csv,csv.gz}}"):
-        table = _read_csv(spark, path, schema)
+    if _is_csv(spark, path):
+        types = {field.name: field.dataType for field in schema}
+        header = spark.read.csv(path, header=True, **_DIALECT).columns
+        written = StructType([StructField(name, types.get(name, StringType())) for name in header])
+        table = spark.read.csv(path, written, header=True, enforceSchema=False, **_DIALECT)
     else:
         table = spark.read.parquet(path)
     require_columns(table.schema, schema, path)
+    return table
+
+
+def _read_multiline_csv(spark: SparkSession, path: str, written: StructType) -> DataFrame:
+    """Spark's own option for quoted line breaks would give each file to a single task."""
+
+    def unended(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+    def sound(records: DataFrame) -> DataFrame:
+        return unended(records).where(F.array_size(split_fields("line_text")) == len(written))
+
+    lines = numbered_lines(spark, path)
+    if unended(lines.where("line_no = 1")).select(split_fields("line_text")).distinct().count() > 1:
+        raise SchemaMismatch(f"{path}: the files have different headers")
+    records = unended(join_records(lines, len(written), sound)).where("trim(line_text) != ''")
+    parsed = records.select(F.from_csv("line_text", written.toDDL(), _DIALECT).alias("row"))
+    return materialize(parsed).select("row.*")
+
+
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of `schema` from Parquet or headed CSV. Content that does not fit is refused.
+
+    Columns are found by name, and others are ignored. CSV is recognised by its extension, on the
+    file or on the files of the folder. It is scanned once here for quoted line breaks, and a large
+    file is read in parts with or without them. An unreadable value fails the job that meets it;
+    exports that are known to have faults belong in `landfall.plans.ingestion`.
+    """
+    table = open_checked(spark, path, schema)
+    if _is_csv(spark, path) and has_open_quotes(spark, path):
+        table = _read_multiline_csv(spark, path, table.schema)
     if ignored := [name for name in table.columns if name not in schema.names]:
         log.warning("%s: the undeclared columns %s are not read", path, ", ".join(ignored))
     return table.select(*schema.names)
