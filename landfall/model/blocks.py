@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from landfall.model.inputs import Inputs
 from landfall.model.scoring import in_blocks
+from landfall.model.wide import JoinedBlocks
 from landfall.operators.sampling import FIT
 
 # The most rows that one task goes through in an epoch.
@@ -42,6 +43,36 @@ class Block(NamedTuple):
     weights: np.ndarray
 
 
+class View(NamedTuple):
+    """How a network sees the examples: with or without weights, and all positions or some."""
+
+    weighted: bool = True
+    spans: tuple[range, ...] | None = None
+
+    def of(self, block: Block) -> tuple[Inputs, np.ndarray, np.ndarray]:
+        """The inputs, labels and weights of a block."""
+        inputs = block.inputs.narrowed(np.concatenate(self.spans)) if self.spans else block.inputs
+        return inputs, block.labels, block.weights if self.weighted else np.ones(len(block.labels))
+
+    def count(self, positions: int) -> int:
+        """How many of the first so many positions are seen."""
+        spans = self.spans or [range(positions)]
+        return sum(len(range(span.start, min(span.stop, positions))) for span in spans)
+
+    def narrowed(self, vectors: DataFrame) -> DataFrame:
+        """Rows whose `features` have only the positions that are seen, numbered anew from 0."""
+        if not self.spans:
+            return vectors
+        cases = (
+            f"WHEN i >= {s.start} AND i < {s.stop} THEN i - {s.start - self.count(s.start)}"
+            for s in self.spans
+        )
+        place = f"CASE {' '.join(cases)} END"
+        numbers = f"filter(features.numbers, (x, i) -> {place} IS NOT NULL) AS numbers"
+        indicators = f"array_compact(transform(features.indicators, i -> {place})) AS indicators"
+        return vectors.withColumn("features", F.expr(f"struct({numbers}, {indicators})"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks share an epoch: one per core if each has enough to do, more if too much."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
@@ -94,6 +125,7 @@ class ExampleBlocks:
             f"collect_set(if(subset = '{FIT}', label_index, NULL))",
         ).first()
         self.fan_in = fan_in
+        self._joined: dict[tuple[str, View], JoinedBlocks] = {}
         self.tasks = task_count(examples.sparkSession, count)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +134,12 @@ class ExampleBlocks:
                     rows = batch.filter(pc.equal(batch["subset"], subset))
                     yield from map(_pack, in_blocks(rows))
 
-        self._blocks = (
+        self._ordered = (
             examples.repartition(self.tasks, "id")
             .sortWithinPartitions("subset", "id")
             .select("subset", "features", "label_index", "weight")
-            .mapInArrow(pack, _BLOCK_SCHEMA)
         )
+        self._blocks = self._ordered.mapInArrow(pack, _BLOCK_SCHEMA)
         self._fit_blocks = self._blocks.where(f"subset = '{FIT}'")
 
     def __enter__(self) -> Self:
@@ -116,6 +148,16 @@ class ExampleBlocks:
 
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
+        while self._joined:
+            self._joined.popitem()[1].release()
+
+    def joined(self, subset: str, view: View) -> JoinedBlocks:
+        """One subset in the form that a wide network needs. It is stored when first asked for."""
+        if (subset, view) not in self._joined:
+            rows = view.narrowed(self._ordered.where(F.col("subset") == subset))
+            seen = rows if view.weighted else rows.withColumn("weight", F.lit(1.0))
+            self._joined[subset, view] = JoinedBlocks.of(seen)
+        return self._joined[subset, view]
 
     def total(
         self, add: Callable[[Block, np.ndarray], None], size: int, fit_only: bool = False

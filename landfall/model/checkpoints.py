@@ -1,11 +1,11 @@
 """Training that can be stopped at any time and carried on by another application."""
 
-import hashlib
 import logging
+from dataclasses import replace
 
 from landfall.model.blocks import ExampleBlocks
 from landfall.model.training import Learner, Measurement, train
-from landfall.model.weights import read_network, weights_table
+from landfall.model.weights import connections, read_network
 from landfall.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -15,22 +15,27 @@ _COUNTERS = ("updates", "seed", "restarts", "epochs_adrift")
 
 
 def _save(store: Store, learner: Learner, origin: str) -> None:
-    state = weights_table(
+    state = connections(
         store.spark,
-        learner.network,
+        learner.network.core.sizes,
+        weight=learner.network.parameters,
         gradient_mean=learner.gradient_mean,
         gradient_square=learner.gradient_square,
     )
     store.write("state", state)
+    if learner.is_wide:
+        store.write("levels", learner.network.levels)
     store.facts = {name: getattr(learner, name) for name in _COUNTERS}
     store.facts.update(origin=origin, history=list(learner.history))
     store.commit()
+    store.expire()
 
 
-def _load(store: Store, sizes: tuple[int, ...]) -> Learner:
-    state = store.read("state")
+def _load(store: Store, start: Learner) -> Learner:
+    state, sizes = store.read("state"), start.network.core.sizes
+    network = replace(start.network, parameters=read_network(state, sizes).parameters)
     return Learner(
-        read_network(state, sizes),
+        replace(network, levels=store.read("levels")) if start.is_wide else network,
         read_network(state, sizes, "gradient_mean").parameters,
         read_network(state, sizes, "gradient_square").parameters,
         history=[Measurement(*found) for found in store.facts["history"]],
@@ -46,10 +51,10 @@ def train_with_checkpoints(
     The last complete checkpoint in `store` is taken up if it is on the way to the same result:
     made from the same start and examples, and not beyond `epochs`.
     """
-    sizes, weights = start.network.sizes, hashlib.sha256(start.network.parameters).hexdigest()
+    sizes, weights = start.network.sizes, start.network.digest()
     origin, learner = f"{blocks.digest}:{sizes}:{weights}:{start.seed}", start
     if store.facts.get("origin") == origin and store.facts["updates"] <= epochs:
-        learner = _load(store, sizes)
+        learner = _load(store, start)
         log.info("training resumes after update %d", learner.updates)
 
     def save_if_due() -> None:

@@ -9,6 +9,12 @@ import pyarrow as pa
 UNSET = -1
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column."""
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
 class Inputs(NamedTuple):
     """Per row: the leading `numbers`, and the positions of its ones, filled up with `UNSET`."""
 

@@ -1,5 +1,6 @@
 """The arithmetic that a task applies to one block of rows: sigmoid layers, then softmax."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,6 +11,22 @@ import numpy as np
 from landfall.model.inputs import Inputs
 from landfall.presets import PROBABILITY_FLOOR, TOP_K
 
+# Each run of so many inputs has a random generator of its own, so that tasks can share the draw.
+DRAW_INPUTS = 4096
+
+
+def _cut_normal(generator: np.random.Generator, shape: tuple[int, ...]) -> np.ndarray:
+    weights = generator.standard_normal(shape)
+    while (far := np.abs(weights) > 2).any():
+        weights[far] = generator.standard_normal(far.sum())
+    return weights
+
+
+def drawn_weights(sizes: Sequence[int], seed: int, first: int) -> np.ndarray:
+    """The weights that `Network.random` gives the run of inputs that starts at `first`."""
+    shape = min(DRAW_INPUTS, sizes[0] - first), sizes[1]
+    return _cut_normal(np.random.default_rng([seed, first] if first else seed), shape)
+
 
 @dataclass(frozen=True, eq=False)
 class Network:
@@ -27,15 +44,32 @@ class Network:
     @classmethod
     def random(cls, sizes: Sequence[int], seed: int) -> Self:
         """Zero biases, and standard normal weights that are drawn again when beyond ±2."""
-        network = cls.zeros(sizes)
-        generator = np.random.default_rng(seed)
-        for layer in network.layers():
-            weights = layer[1:]
-            weights[:] = generator.standard_normal(weights.shape)
-            while (far := np.abs(weights) > 2).any():
-                weights[far] = generator.standard_normal(far.sum())
+        network, generator = cls.zeros(sizes), np.random.default_rng(seed)
+        inputs, *later = (layer[1:] for layer in network.layers())
+        for weights in (inputs[:DRAW_INPUTS], *later):
+            weights[:] = _cut_normal(generator, weights.shape)
+        for first in range(DRAW_INPUTS, sizes[0], DRAW_INPUTS):
+            inputs[first : first + DRAW_INPUTS] = drawn_weights(sizes, seed, first)
         return network
 
+    @property
+    def core(self) -> Self:
+        """The part that is held in memory, which is all of it."""
+        return self
+
+    @property
+    def input_weights(self) -> np.ndarray:
+        """The first layer without its biases."""
+        return self.layers()[0][1:]
+
+    def redrawn(self, seed: int) -> Self:
+        """A network like this one, with random weights."""
+        return self.random(self.sizes, seed)
+
+    def digest(self) -> str:
+        """A value that changes when a weight does."""
+        return hashlib.sha256(self.parameters).hexdigest()
+
     def layers(self) -> list[np.ndarray]:
         """A matrix view of each layer: the biases in row 0, then one row per input."""
         views, start = [], 0
@@ -45,15 +79,11 @@ class Network:
             start = end
         return views
 
-    def widened(self, positions: Sequence[int], width: int) -> Self:
-        """This network for vectors of `width`, of which it reads `positions` and nothing else."""
-        wide = self.zeros((width, *self.sizes[1:]))
-        first, *later = self.layers()
-        wide_first, *wide_later = wide.layers()
-        wide_first[[0, *(position + 1 for position in positions)]] = first
-        for target, source in zip(wide_later, later):
-            target[:] = source
-        return wide
+    def with_inputs(self, weights: np.ndarray) -> Self:
+        """This network for other inputs, which have these rows as their `input_weights`."""
+        first = self.layers()[0]
+        parts = first[0], weights.ravel(), self.parameters[first.size :]
+        return type(self)((len(weights), *self.sizes[1:]), np.concatenate(parts))
 
     def _activations(self, inputs: Inputs, product: Callable = np.matmul) -> list[np.ndarray]:
         first, *later = self.layers()

@@ -4,18 +4,33 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from landfall.model.network import Network
 
+# MLlib stacks rows into matrices. These have at most so many rows, and about so many numbers.
+_STACK_ROWS = 128
+_STACK_NUMBERS = 2**20
+_SPARSE = 0
+
+
+def as_mllib_vectors(rows: DataFrame) -> DataFrame:
+    """`label_index`, and `features` of `size`, `indices` and `values` as MLlib's sparse vectors."""
+    fields = f"struct(tinyint({_SPARSE}) AS type, features.*) AS features"
+    schema = StructType().add("label_index", "integer").add("features", VectorUDT())
+    # These are the fields of the vector type already, but SQL has no cast to it.
+    return rows.selectExpr("label_index", fields).mapInArrow(lambda batches: batches, schema)
+
 
 def fit_perceptron(rows: DataFrame, sizes: Sequence[int], iterations: int, seed: int) -> Network:
-    """Fit dense `features` to `label_index` with L-BFGS. The network scores like any other."""
+    """Fit sparse `features` to `label_index` with L-BFGS. The network scores like any other."""
+    stack = min(_STACK_ROWS, _STACK_NUMBERS // sizes[0] + 1)
     learner = MultilayerPerceptronClassifier(
-        labelCol="label_index", layers=list(sizes), maxIter=iterations, seed=seed
+        labelCol="label_index", layers=list(sizes), maxIter=iterations, seed=seed, blockSize=stack
     )
-    fitted = learner.fit(rows.select("label_index", array_to_vector("features").alias("features")))
+    fitted = learner.fit(as_mllib_vectors(rows))
 
     # MLlib lists each layer's weights input by input, followed by its biases.
     network, numbers = Network.zeros(sizes), fitted.weights.toArray()

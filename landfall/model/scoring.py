@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from landfall.model.inputs import Inputs
-from landfall.model.network import Network
+from landfall.model.inputs import Inputs, as_lists
+from landfall.model.wide import AnyNetwork, JoinedBlock, JoinedBlocks, WideNetwork
 
 # The activations of this many rows stay in the processor's cache.
 BLOCK_ROWS = 512
@@ -19,18 +18,25 @@ def in_blocks(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (rows.slice(start, BLOCK_ROWS) for start in range(0, len(rows), BLOCK_ROWS))
 
 
-def with_probabilities(vectors: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns and the network's `probabilities` for each row's `features`."""
+def with_probabilities(vectors: DataFrame, network: AnyNetwork, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns and the network's `probabilities` for each row's `features`.
+
+    A network in memory goes to the rows. A wide one is joined with them, to the same last digit.
+    """
     keep = list(keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in in_blocks(batch):
                 found = network.probabilities(Inputs.of(rows["features"]))
-                starts = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
-                column = pa.ListArray.from_arrays(starts, found.ravel())
-                yield rows.select(keep).append_column("probabilities", column)
+                yield rows.select(keep).append_column("probabilities", as_lists(found))
+
+    def score_joined(block: JoinedBlock) -> pa.Table:
+        found = block.network.probabilities(block.inputs)
+        return block.rows.select(keep).append_column("probabilities", as_lists(found))
 
-    kept = [vectors.schema[column] for column in keep]
+    kept, given = [vectors.schema[column] for column in keep], vectors.select(*keep, "features")
     schema = StructType([*kept, StructField("probabilities", ArrayType(DoubleType()))])
-    return vectors.select(*keep, "features").mapInArrow(score, schema)
+    if isinstance(network, WideNetwork):
+        return JoinedBlocks.of(given).map(network, score_joined, schema)
+    return given.mapInArrow(score, schema)

@@ -33,9 +33,9 @@ class SegmentPrior:
         alike = users.groupBy(*segment, "subset", label)
         cohorts = materialize(alike.agg(F.expr("count(*) AS users")))
         totals = cohorts.groupBy(label).agg(
-            F.sum("users"), F.expr(f"sum(if(subset = '{FIT}', users, 0))")
+            F.expr("sum(users) AS users"), F.expr(f"sum(if(subset = '{FIT}', users, 0)) AS fit")
         )
-        found = sorted(totals.collect())
+        found = sorted(Lookup.build(totals, [label]).fetch("labels"))
         labels = LabelSet.from_counts({name: count for name, count, _ in found})
         fit_users = sum(fit_count for _, _, fit_count in found)
         overall = [fit_count / max(fit_users, 1) for _, _, fit_count in found]

@@ -1,7 +1,8 @@
-"""Full-batch training with Adam (Kingma and Ba, 2015), one Spark job per epoch.
+"""Full-batch training with Adam, one pass over the examples per epoch.
 
 MLlib's perceptron takes no row weights and offers no Adam. Here the executors do all the work
-that grows with the data, and only the update of the parameters happens in one place.
+that grows with the data, and only the update of the parameters happens in one place. Of a wide
+network, the executors also update the weights whose number grows with the data.
 
 The loss is flat below its probability floor. The first steps of a wide network can throw all rows
 of a label down there, where nothing pulls them back. A network from a seed therefore starts again
@@ -11,39 +12,28 @@ from the next seed once a label has had no fit row above the floor for `PATIENCE
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
-from landfall.model.blocks import Block, ExampleBlocks
-from landfall.model.inputs import Inputs
-from landfall.model.network import Network
+from landfall.model.adam import Update
+from landfall.model.blocks import Block, ExampleBlocks, View
+from landfall.model.wide import AnyNetwork, JoinedBlock, WideNetwork, updated_levels
 from landfall.operators.sampling import FIT, HOLDOUT
 from landfall.presets import MEASURE_EVERY, STEP_SIZE
+from landfall.sources.scratch import release
 
 log = logging.getLogger(__name__)
 
-MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 PATIENCE = 5
 # After this many new starts, training goes on with whatever the last one gives.
 MAX_RESTARTS = 30
 _SUBSETS = (FIT, HOLDOUT)
 
 
-class View(NamedTuple):
-    """How a network sees the examples: with or without weights, and all positions or some."""
-
-    weighted: bool = True
-    positions: Sequence[int] | None = None
-
-    def of(self, block: Block) -> tuple[Inputs, np.ndarray, np.ndarray]:
-        """The inputs, labels and weights of a block."""
-        inputs = block.inputs if self.positions is None else block.inputs.narrowed(self.positions)
-        return inputs, block.labels, block.weights if self.weighted else np.ones(len(block.labels))
-
-
 class Measurement(NamedTuple):
     """How a network did on one subset after an epoch. Epochs count from 0."""
 
@@ -58,7 +48,7 @@ class Measurement(NamedTuple):
 class Learner:
     """A network in training, with all that is needed to go on."""
 
-    network: Network
+    network: AnyNetwork
     gradient_mean: np.ndarray
     gradient_square: np.ndarray
     view: View = View()
@@ -69,15 +59,15 @@ class Learner:
     epochs_adrift: int = 0
 
     @classmethod
-    def start(cls, network: Network, view: View = View(), seed: int | None = None) -> Self:
+    def start(cls, network: AnyNetwork, view: View = View(), seed: int | None = None) -> Self:
         """A learner that has made no update yet. Without a seed it never starts again."""
         zeros = np.zeros_like(network.parameters)
         return cls(network, zeros, zeros, view, seed=seed)
 
-    @classmethod
-    def seeded(cls, sizes: Sequence[int], seed: int, view: View = View()) -> Self:
-        """A learner with random start weights."""
-        return cls.start(Network.random(sizes, seed), view, seed)
+    @property
+    def is_wide(self) -> bool:
+        """Whether the running means of the levels lie in the network's table, and not here."""
+        return isinstance(self.network, WideNetwork)
 
     def advance(self, gradient: np.ndarray, step_size: float, lost_a_label: bool) -> None:
         """Take a step, or start again if a label has been lost for too long."""
@@ -86,7 +76,7 @@ class Learner:
             self.update(gradient, step_size)
             return
         self.restarts += 1
-        self.network = Network.random(self.network.sizes, self.seed + self.restarts)
+        self.network = self.network.redrawn(self.seed + self.restarts)
         self.gradient_mean = self.gradient_square = np.zeros_like(gradient)
         self.updates, self.epochs_adrift, self.history = 0, 0, []
         log.info("a label was lost; starting again from seed %d", self.seed + self.restarts)
@@ -94,15 +84,35 @@ class Learner:
     def update(self, gradient: np.ndarray, step_size: float) -> None:
         """Take one step against the gradient."""
         self.updates += 1
-        mean = MEAN_DECAY * self.gradient_mean + (1 - MEAN_DECAY) * gradient
-        square = SQUARE_DECAY * self.gradient_square + (1 - SQUARE_DECAY) * gradient**2
-        correction = math.sqrt(1 - SQUARE_DECAY**self.updates) / (1 - MEAN_DECAY**self.updates)
-        step = step_size * correction * mean / (np.sqrt(square) + EPSILON)
-        self.network = Network(self.network.sizes, self.network.parameters - step)
-        self.gradient_mean, self.gradient_square = mean, square
+        update = Update(self.updates, step_size)
+        parameters, self.gradient_mean, self.gradient_square = update.apply(
+            self.network.parameters, self.gradient_mean, self.gradient_square, gradient
+        )
+        self.network = replace(self.network, parameters=parameters)
+
+    def record(self, tallies: Sequence[Sequence[float]]) -> None:
+        """Add to the history, from each subset's sums of `Network.tally`."""
+        self.history += [
+            Measurement(self.updates - 1, subset, first / users, in_top / users, loss)
+            for subset, (users, first, in_top, loss) in zip(_SUBSETS, tallies)
+            if users
+        ]
+
 
+def _advance_wide(blocks: ExampleBlocks, learner: Learner, step_size: float) -> None:
+    before = learner.network
+    gradient, pulling, sums = blocks.joined(FIT, learner.view).gradient(before)
+    learner.advance(gradient, step_size, not pulling[blocks.fit_labels].all())
+    if learner.updates:
+        levels = updated_levels(before, sums, Update(learner.updates, step_size))
+        learner.network = replace(learner.network, levels=levels)
+    release(sums)
+    # The weights before the first update are the caller's.
+    if learner.updates != 1:
+        release(before.levels)
 
-def _train_one_epoch(blocks: ExampleBlocks, learners: Sequence[Learner], step_size: float) -> None:
+
+def _advance_together(blocks: ExampleBlocks, learners: Sequence[Learner], step_size: float) -> None:
     pairs = [(learner.network, learner.view) for learner in learners]
     # Each network has a stretch for its gradient, and one for its pulling rows per label.
     ends = np.cumsum([(network.parameters.size, network.sizes[-1]) for network, _ in pairs])
@@ -119,7 +129,18 @@ def _train_one_epoch(blocks: ExampleBlocks, learners: Sequence[Learner], step_si
         learner.advance(gradient, step_size, not pulling[blocks.fit_labels].all())
 
 
-def _record_progress(blocks: ExampleBlocks, learners: Sequence[Learner]) -> None:
+def _measure_wide(blocks: ExampleBlocks, learner: Learner) -> None:
+    names = ["users", "first", "in_top", "loss"]
+
+    def tally(block: JoinedBlock) -> pa.Table:
+        return pa.table(list(block.network.tally(*block.examples())[:, np.newaxis]), names)
+
+    schema = ", ".join(f"{name} double" for name in names)
+    parts = (blocks.joined(s, learner.view).map(learner.network, tally, schema) for s in _SUBSETS)
+    learner.record([part.groupBy().sum().first() for part in parts])
+
+
+def _measure_together(blocks: ExampleBlocks, learners: Sequence[Learner]) -> None:
     pairs = [(learner.network, learner.view) for learner in learners]
     shape = (len(pairs), len(_SUBSETS), 4)
 
@@ -129,11 +150,7 @@ def _record_progress(blocks: ExampleBlocks, learners: Sequence[Learner]) -> None
 
     totals = blocks.total(add, math.prod(shape)).reshape(shape).tolist()
     for learner, by_subset in zip(learners, totals):
-        learner.history += [
-            Measurement(learner.updates - 1, subset, first / users, in_top / users, loss)
-            for subset, (users, first, in_top, loss) in zip(_SUBSETS, by_subset)
-            if users
-        ]
+        learner.record(by_subset)
 
 
 def train(
@@ -146,12 +163,20 @@ def train(
 ) -> None:
     """Bring learners up to `epochs` updates on the fit examples.
 
-    They share every pass over the data, so comparing networks costs no extra jobs.
+    Networks in memory share every pass over the data, so comparing them costs no extra jobs. Of a
+    wide network only the start weights and the latest ones stay readable.
     """
     while going := [learner for learner in learners if learner.updates < epochs]:
-        _train_one_epoch(blocks, going, step_size)
+        if held := [learner for learner in going if not learner.is_wide]:
+            _advance_together(blocks, held, step_size)
+        for learner in set(going) - set(held):
+            _advance_wide(blocks, learner, step_size)
+
         started = [learner for learner in going if measure_every and learner.updates]
-        if due := [learner for learner in started if (learner.updates - 1) % measure_every == 0]:
-            _record_progress(blocks, due)
+        due = [learner for learner in started if (learner.updates - 1) % measure_every == 0]
+        if held := [learner for learner in due if not learner.is_wide]:
+            _measure_together(blocks, held)
+        for learner in set(due) - set(held):
+            _measure_wide(blocks, learner)
         if after_epoch:
             after_epoch()

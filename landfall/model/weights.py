@@ -6,32 +6,47 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.model.network import Network
+from landfall.model.wide import AnyNetwork, WideNetwork, is_wide
+from landfall.sources.scratch import materialize
 
 CONNECTION = ("layer", "from_unit", "to_unit")
 
 
-def weights_table(spark: SparkSession, network: Network, **extra: np.ndarray) -> DataFrame:
-    """The `weight` of every connection, beside any `extra` vectors laid out like the weights."""
-    connections = [
-        (layer, from_unit, to_unit)
-        for layer, (inputs, units) in enumerate(pairwise(network.sizes), start=1)
-        for from_unit in range(-1, inputs)
-        for to_unit in range(units)
+def connections(spark: SparkSession, sizes: Sequence[int], **values: np.ndarray) -> DataFrame:
+    """Every connection of a network in memory, with vectors that are laid out like its weights."""
+    grids = [
+        np.mgrid[layer : layer + 1, -1:inputs, :units].reshape(len(CONNECTION), -1)
+        for layer, (inputs, units) in enumerate(pairwise(sizes), start=1)
     ]
-    keys = dict(zip(CONNECTION, np.array(connections, np.int32).T))
-    return spark.createDataFrame(pa.table({**keys, "weight": network.parameters, **extra}))
+    keys = dict(zip(CONNECTION, np.hstack(grids).astype(np.int32)))
+    return spark.createDataFrame(pa.table(keys | values))
+
+
+def weights_table(spark: SparkSession, network: AnyNetwork) -> DataFrame:
+    """The `weight` of every connection. The table is the same however the network is held."""
+    held = connections(spark, network.core.sizes, weight=network.parameters)
+    if not isinstance(network, WideNetwork):
+        return held
+    return held.union(network.levels.selectExpr("1", "position", "posexplode(weights)"))
+
+
+def _belongs(layer: int, inputs: range, units: int) -> str:
+    return (
+        f"(layer = {layer} AND from_unit >= {inputs.start} AND from_unit < {inputs.stop}"
+        f" AND to_unit >= 0 AND to_unit < {units})"
+    )
 
 
 def read_network(table: DataFrame, sizes: Sequence[int], column: str = "weight") -> Network:
-    """The network of these sizes in a table. Absent connections are 0.
+    """The network of these sizes in a table, in memory. Absent connections are 0.
 
     Rows for other connections stay on the executors, so no more is fetched than the network holds.
     """
     belongs = " OR ".join(
-        f"(layer = {layer} AND from_unit >= -1 AND from_unit < {inputs}"
-        f" AND to_unit >= 0 AND to_unit < {units})"
+        _belongs(layer, range(-1, inputs), units)
         for layer, (inputs, units) in enumerate(pairwise(sizes), start=1)
     )
     found = table.where(belongs).select(*CONNECTION, column).toArrow()
@@ -42,3 +57,16 @@ def read_network(table: DataFrame, sizes: Sequence[int], column: str = "weight")
         here = layers == layer
         matrix[from_units[here] + 1, to_units[here]] = weights[here]
     return network
+
+
+def open_network(table: DataFrame, sizes: Sequence[int], numbers: int) -> AnyNetwork:
+    """As `read_network`, but a wide one keeps all inputs after the `numbers` in a table."""
+    spark, (width, units, *_) = table.sparkSession, sizes
+    if not is_wide(spark, sizes):
+        return read_network(table, sizes)
+    given = table.where(_belongs(1, range(numbers, width), units)).select(*CONNECTION[1:], "weight")
+    every = spark.range(numbers, width).selectExpr("int(id) AS position", "-1 AS unit", "0D AS w")
+    by_unit = ", ".join(f"nvl(max(if(unit = {unit}, w, NULL)), 0D)" for unit in range(units))
+    levels = every.union(given).groupBy("position").agg(F.expr(f"array({by_unit}) AS weights"))
+    core = read_network(table, (numbers, *sizes[1:]))
+    return WideNetwork(tuple(sizes), numbers, core.parameters, materialize(levels))

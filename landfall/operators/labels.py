@@ -2,12 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.literals import doubles_sql, texts_sql
+from landfall.operators.lookup import Lookup
+from landfall.operators.ranking import with_rank
+from landfall.sources.scratch import materialize
 
 
 def label_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -21,17 +25,12 @@ class LabelSet:
     """Labels in code-point order, which defines their index, with the number of rows of each.
 
     It serves models, whose every scored row has a probability per label, so it is about the size
-    of one such row. Work that needs no such row uses `label_counts` instead.
+    of one such row. Work that needs no such row uses `LabelDictionary` instead.
     """
 
     names: tuple[str, ...]
     counts: tuple[int, ...]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> Self:
-        """Count the labels in a column. Rows without a label are ignored."""
-        return cls.from_counts(dict(label_counts(rows, column).collect()))
-
     @classmethod
     def from_counts(cls, counts: Mapping[str, int]) -> Self:
         """Build the set from the number of rows per label."""
@@ -77,3 +76,38 @@ class LabelSet:
         return rows.withColumns(
             {"label_index": self.index_of(column), "weight": self.weight_of(column)}
         )
+
+
+@dataclass(frozen=True)
+class LabelDictionary:
+    """A stored table of any number of labels, each with its `label_index`, `users` and `weight`.
+
+    Indexes and weights are those of `LabelSet`. The label's column keeps its name, and comes first.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def fit(cls, rows: DataFrame, column: str) -> Self:
+        """Count and number the labels in a column. Rows without a label are ignored."""
+        counts = materialize(label_counts(rows, column))
+        weight = (counts.agg(F.sum("users")).scalar() / F.col("users")).alias("weight")
+        index = F.expr("int(rank - 1) AS label_index")
+        return cls(materialize(with_rank(counts, [column]).select(column, index, "users", weight)))
+
+    @cached_property
+    def _by_label(self) -> Lookup:
+        return Lookup.over(self.table, self.table.columns[:1])
+
+    def with_targets(self, rows: DataFrame) -> DataFrame:
+        """Add `label_index` and `weight`, which are null for a row without a known label."""
+        return self._by_label.join(rows, columns={name: name for name in ("label_index", "weight")})
+
+    def with_names(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the label of each row's `label_index`, as the column `name`."""
+        by_index = Lookup.over(self.table, ["label_index"])
+        return by_index.join(rows, columns={self.table.columns[0]: name})
+
+    def in_memory(self) -> LabelSet:
+        """The labels as a model needs them. They are measured first."""
+        return LabelSet.from_counts({row[0]: row.users for row in self._by_label.fetch("labels")})

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -21,6 +21,8 @@ from landfall import limits
 from landfall.operators.skew import HeavyKeys
 from landfall.sources.scratch import materialize
 
+MAX_FETCH_BYTES = 2**26
+
 _ROW_OVERHEAD_BYTES = 48
 # The most tasks that the rows of a heavy key are spread over when its values are too large to send.
 _MAX_SALTS = 256
@@ -102,6 +104,12 @@ class Lookup:
         """Whether the whole table may be broadcast."""
         return self.size_bytes <= limits.broadcast_bytes(self.table.sparkSession)
 
+    def fetch(self, what: str) -> list[Row]:
+        """All rows, for work that needs `what` they are in memory. Too many are refused."""
+        if self.size_bytes > MAX_FETCH_BYTES:
+            raise ValueError(f"the {what} take {self.size_bytes} bytes, too many to hold in memory")
+        return self.table.collect()
+
     def join(
         self, rows: DataFrame, how: str = "left", columns: Mapping[str, str] | None = None
     ) -> DataFrame:

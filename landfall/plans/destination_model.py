@@ -6,9 +6,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from landfall.model.network import Network
+from landfall.model.blocks import View
 from landfall.model.scoring import with_probabilities
-from landfall.model.weights import read_network, weights_table
+from landfall.model.training import Learner
+from landfall.model.weights import open_network, weights_table
+from landfall.model.wide import AnyNetwork, seeded_network
 from landfall.operators.encoding import FeatureLayout
 from landfall.operators.labels import LabelSet
 from landfall.plans.features import FeatureStatistics, engineer
@@ -24,27 +26,38 @@ def layer_sizes(inputs: ModelInputs, first_layer: int = FIRST_LAYER_UNITS) -> tu
     return inputs.layout.width, first_layer, round(first_layer * LAYER_GROWTH), len(inputs.labels)
 
 
+def seeded_learner(
+    inputs: ModelInputs, seed: int, first_layer: int = FIRST_LAYER_UNITS, view: View = View()
+) -> Learner:
+    """A learner with random start weights for what `view` sees of these inputs."""
+    width, *later = layer_sizes(inputs, first_layer)
+    sizes, numbers = (view.count(width), *later), view.count(len(inputs.layout.bounds))
+    network = seeded_network(inputs.examples.sparkSession, sizes, numbers, seed)
+    return Learner.start(network, view, seed)
+
+
 @dataclass(frozen=True)
 class DestinationModel:
     """A network, the labels of its outputs, and the way from enriched users to its inputs."""
 
-    network: Network
+    network: AnyNetwork
     labels: LabelSet
     layout: FeatureLayout
     statistics: FeatureStatistics
 
     @classmethod
-    def of(cls, network: Network, inputs: ModelInputs) -> Self:
+    def of(cls, network: AnyNetwork, inputs: ModelInputs) -> Self:
         """The model of a network that was made for `inputs`."""
         return cls(network, inputs.labels, inputs.layout, inputs.statistics)
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """Read a saved model."""
+        layout = FeatureLayout.load(store)
         return cls(
-            read_network(store.read("weights"), store.facts["sizes"]),
+            open_network(store.read("weights"), store.facts["sizes"], len(layout.bounds)),
             LabelSet.from_counts(store.facts["labels"]),
-            FeatureLayout.load(store),
+            layout,
             FeatureStatistics.from_json(store.facts["statistics"]),
         )
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.scalars import bucket_with_zero
-from landfall.operators.labels import LabelSet, label_counts
-from landfall.operators.ranking import with_rank, with_running_totals
+from landfall.operators.labels import LabelDictionary
+from landfall.operators.ranking import with_running_totals
 from landfall.operators.sampling import balance_classes, exact_split, stable_split
 from landfall.plans.summary import event_counts
 from landfall.presets import ACTIVITY_EDGES, HOLDOUT_SHARE, SEED, TOP_K
 from landfall.sources.schemas import LABEL
-from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
 from landfall.sources.submission import read_submission, write_submission
 from landfall.sources.tables import read_table
@@ -27,27 +26,21 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's index, users and row weight, and the total those weights come to."""
-    counts = materialize(label_counts(_labelled(spark, data_dir), LABEL))
-    weight = counts.agg(F.sum("users")).scalar() / F.col("users")
-    return with_rank(counts, [LABEL]).select(
-        LABEL,
-        F.expr("int(rank - 1) AS label_index"),
-        "users",
-        weight.alias("weight"),
-        (weight * F.col("users")).alias("weighted_total"),
-    )
+    labels = LabelDictionary.fit(_labelled(spark, data_dir), LABEL)
+    return labels.table.selectExpr("*", "weight * users AS weighted_total")
 
 
 def weighted_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label as a matrix of users by destinations: the row weight where true, else 0."""
     users = _labelled(spark, data_dir)
-    labels = LabelSet.fit(users, LABEL)
-    cells = labels.with_targets(users, LABEL).select(
-        "*", F.posexplode(labels.name_array()).alias("index", "country")
-    )
-    return cells.selectExpr(
-        "id", "country", "index AS label_index", "if(index = label_index, weight, 0) AS target"
+    labels = LabelDictionary.fit(users, LABEL)
+    every = f"explode(sequence(0, {labels.table.count() - 1})) AS index"
+    cells = (
+        labels.with_targets(users)
+        .selectExpr("*", every)
+        .selectExpr("id", "if(index = label_index, weight, 0) AS target", "index AS label_index")
     )
+    return labels.with_names(cells, "country").select("id", "country", "label_index", "target")
 
 
 def exact_size_holdout_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -3,19 +3,18 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model.blocks import ExampleBlocks
+from landfall.model.blocks import ExampleBlocks, View
 from landfall.model.scoring import with_probabilities
-from landfall.model.training import Learner, View, train
+from landfall.model.training import Learner, train
 from landfall.operators.evaluation import label_tallies, overall_metrics
 from landfall.operators.profiling import stack_named
 from landfall.operators.sampling import FIT, HOLDOUT
 from landfall.plans.baseline import fit_baseline
 from landfall.plans.dates import BOOKING_FEATURES
-from landfall.plans.destination_model import layer_sizes
+from landfall.plans.destination_model import layer_sizes, seeded_learner
 from landfall.plans.matrix import ModelInputs, model_inputs
 from landfall.presets import SEED, SHORT_EPOCHS
 from landfall.sources.scratch import materialize
@@ -30,10 +29,7 @@ def train_rivals(inputs: ModelInputs, rivals: Mapping[object, Learner], epochs:
         train(blocks, list(rivals.values()), epochs, measure_every=None)
 
     def scored(learner: Learner) -> DataFrame:
-        network = learner.network
-        if learner.view.positions is not None:
-            network = network.widened(learner.view.positions, inputs.layout.width)
-        return with_probabilities(inputs.examples, network, _TARGETS)
+        return with_probabilities(learner.view.narrowed(inputs.examples), learner.network, _TARGETS)
 
     return stack_named({name: scored(learner) for name, learner in rivals.items()}, "variant")
 
@@ -52,8 +48,8 @@ def compare_class_weighting(
     """Hits per destination with and without class weights, which trade accuracy for recall."""
     inputs = model_inputs(spark, data_dir)
     rivals = {
-        "weighted": Learner.seeded(layer_sizes(inputs), seed),
-        "unweighted": Learner.seeded(layer_sizes(inputs), seed, View(weighted=False)),
+        "weighted": seeded_learner(inputs, seed),
+        "unweighted": seeded_learner(inputs, seed, view=View(weighted=False)),
     }
     return _hits_by_label(inputs, rivals, epochs)
 
@@ -63,12 +59,10 @@ def compare_booking_features(
 ) -> DataFrame:
     """Hits per destination with and without the booking date, to size up how much it flatters."""
     inputs = model_inputs(spark, data_dir, leave_out=())
-    sizes = layer_sizes(inputs)
-    spans = inputs.layout.spans
-    honest = np.concatenate([spans[column] for column in spans if column not in BOOKING_FEATURES])
+    honest = tuple(span for c, span in inputs.layout.spans.items() if c not in BOOKING_FEATURES)
     rivals = {
-        "without_booking": Learner.seeded((len(honest), *sizes[1:]), seed, View(positions=honest)),
-        "with_booking": Learner.seeded(sizes, seed),
+        "without_booking": seeded_learner(inputs, seed, view=View(spans=honest)),
+        "with_booking": seeded_learner(inputs, seed),
     }
     return _hits_by_label(inputs, rivals, epochs)
 
@@ -83,7 +77,7 @@ def compare_network_widths(
     """Loss and holdout accuracy of several sizes. The lowest holdout loss is `chosen`."""
     inputs = model_inputs(spark, data_dir)
     sizes = {first: layer_sizes(inputs, first) for first in first_layers}
-    rivals = {first: Learner.seeded(sizes[first], seed) for first in sizes}
+    rivals = {first: seeded_learner(inputs, seed, first) for first in sizes}
     metrics = overall_metrics(train_rivals(inputs, rivals, epochs), ["variant", "subset"])
 
     def on(subset: str, metric: str) -> str:
@@ -111,7 +105,7 @@ def compare_with_baselines(
     user counts the same.
     """
     inputs, baseline = model_inputs(spark, data_dir), fit_baseline(spark, data_dir)
-    learner = Learner.seeded(layer_sizes(inputs), seed)
+    learner = seeded_learner(inputs, seed)
     network = materialize(train_rivals(inputs, {"network": learner}, epochs))
     prior = F.lit(baseline.overall)
     scored = {

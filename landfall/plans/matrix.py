@@ -1,8 +1,8 @@
 """Features as numbers: the full matrix, its dictionary, and the sets that a model works on."""
 
-import math
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from landfall.operators.encoding import (
     nonzero_entries,
     require_complete,
 )
-from landfall.operators.labels import LabelSet
+from landfall.operators.labels import LabelDictionary, LabelSet
 from landfall.operators.lookup import Lookup
 from landfall.operators.sampling import FIT, HOLDOUT
 from landfall.plans.dates import BOOKING_FEATURES, DATE_PARTS
@@ -78,7 +78,7 @@ class ModelInputs:
 
     statistics: FeatureStatistics
     layout: FeatureLayout
-    labels: LabelSet
+    dictionary: LabelDictionary
     examples: DataFrame
     new_users: DataFrame
 
@@ -88,17 +88,23 @@ class ModelInputs:
         return cls(
             FeatureStatistics.from_json(store.facts["statistics"]),
             FeatureLayout.load(store),
-            LabelSet.from_counts(store.facts["labels"]),
+            LabelDictionary(store.read("labels")),
             store.read(FIT).unionByName(store.read(HOLDOUT)),
             store.read("new_users"),
         )
 
+    @cached_property
+    def labels(self) -> LabelSet:
+        """The labels in memory, which only a model asks for."""
+        return self.dictionary.in_memory()
+
     def check(self) -> None:
         """Fail unless every input is a finite number and all labels weigh the same in total."""
         require_complete(self.examples.select("features").union(self.new_users.select("features")))
-        for label, total in self.examples.groupBy(LABEL).sum("weight").collect():
-            if not math.isclose(total, self.labels.total, rel_tol=1e-6):
-                raise ValueError(f"label {label} weighs {total} in total, not {self.labels.total}")
+        users = self.dictionary.table.agg(F.sum("users")).scalar()
+        totals = self.examples.groupBy(LABEL).agg(F.sum("weight").alias("total"))
+        if odd := totals.withColumn("due", users).where("abs(total / due - 1) > 1e-6").first():
+            raise ValueError(f"label {odd[LABEL]} weighs {odd.total} in total, not {odd.due}")
 
 
 def store_model_inputs(
@@ -107,23 +113,24 @@ def store_model_inputs(
     store: Store,
     leave_out: Collection[str] = BOOKING_FEATURES,
 ) -> ModelInputs:
-    """Write the tables `fit`, `holdout` and `new_users` in one pass over the features.
+    """Write `fit`, `holdout` and `new_users` in one pass, beside their `layout` and `labels`.
 
     The booking features are left out by default: they exist only once the trip has been booked.
     """
     layout, labels = side_by_side(
         store.spark,
         lambda: FeatureLayout.fit(features, feature_roles(features, leave_out)),
-        lambda: LabelSet.fit(features, LABEL),
+        lambda: LabelDictionary.fit(features, LABEL),
     )
-    examples = labels.with_targets(with_subset(layout.encode(features, [*USER_KEY, LABEL])), LABEL)
+    examples = labels.with_targets(with_subset(layout.encode(features, [*USER_KEY, LABEL])))
     tables = {FIT: EXAMPLE_COLUMNS, HOLDOUT: EXAMPLE_COLUMNS, "new_users": ["id", "features"]}
     side_by_side(
         store.spark,
         lambda: store.route(examples, F.expr("if(split = 'train', subset, 'new_users')"), tables),
         lambda: layout.save(store),
+        lambda: store.write("labels", labels.table),
     )
-    store.facts.update(statistics=statistics.to_json(), labels=labels.to_counts())
+    store.facts["statistics"] = statistics.to_json()
     return ModelInputs.load(store)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from landfall.concurrency import side_by_side
 from landfall.model.blocks import ExampleBlocks, task_count
 from landfall.model.checkpoints import train_with_checkpoints
-from landfall.model.network import Network
 from landfall.model.perceptron import fit_perceptron
 from landfall.model.training import Learner, Measurement
-from landfall.model.weights import read_network, weights_table
+from landfall.model.weights import open_network, weights_table
+from landfall.model.wide import AnyNetwork, is_wide
 from landfall.operators.evaluation import (
     compare_with_training,
     label_probabilities,
@@ -22,7 +22,7 @@ from landfall.operators.evaluation import (
     top_countries,
 )
 from landfall.operators.sampling import FIT, HOLDOUT, balance_classes
-from landfall.plans.destination_model import DestinationModel, layer_sizes
+from landfall.plans.destination_model import DestinationModel, layer_sizes, seeded_learner
 from landfall.plans.matrix import ModelInputs, model_inputs
 from landfall.presets import SEED, SHORT_EPOCHS
 from landfall.sources.schemas import LABEL, USER_KEY
@@ -48,13 +48,19 @@ def _write_history(history: Sequence[Measurement], store: Store) -> DataFrame:
 
 
 def train_model(
-    inputs: ModelInputs, store: Store, epochs: int = SHORT_EPOCHS, seed: int = SEED
+    inputs: ModelInputs,
+    store: Store,
+    epochs: int = SHORT_EPOCHS,
+    seed: int = SEED,
+    start: AnyNetwork | None = None,
 ) -> DestinationModel:
     """Train the class-weighted network, and write it with its learning `history`.
 
-    A long run leaves checkpoints under the store, which a later call takes up.
+    It begins with random weights from `seed`, unless a `start` is given. A long run leaves
+    checkpoints under the store, which a later call takes up.
     """
-    learner = _train(inputs, Learner.seeded(layer_sizes(inputs), seed), epochs, store)
+    untrained = Learner.start(start) if start else seeded_learner(inputs, seed)
+    learner = _train(inputs, untrained, epochs, store)
     model = DestinationModel.of(learner.network, inputs)
     model.save(store)
     _write_history(learner.history, store)
@@ -130,28 +136,39 @@ def train_resampled_network(
     iterations: int = SHORT_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train with MLlib on a balanced draw of the fit users, and save the network.
+    """Train without row weights on a balanced draw of the fit users, and save the network.
 
-    The draw comes after the split, so no copy of a holdout user is trained on. Returns the
-    probabilities for the labelled users.
+    The draw comes after the split, so no copy of a holdout user is trained on. MLlib fits the
+    network from sparse vectors. Its solver keeps some twenty copies of all weights in one place, so
+    a wide network is fitted by Adam in its table. Returns the labelled users' probabilities.
     """
     inputs, store = model_inputs(spark, data_dir), Store(spark, output)
     balanced = balance_classes(inputs.examples.where(f"subset = '{FIT}'"), "id", LABEL, seed)
-    # The copies of a rare user lie together. Spreading them evens out the tasks, and sorting them
-    # fixes the order of MLlib's sums.
-    tasks = task_count(spark, inputs.labels.total)
-    spread = balanced.repartition(tasks, "id", "copy_no").sortWithinPartitions("id", "copy_no")
-    network = fit_perceptron(inputs.layout.to_dense(spread), layer_sizes(inputs), iterations, seed)
+    if is_wide(spark, sizes := layer_sizes(inputs)):
+        copies = balanced.withColumns({"id": F.struct("id", "copy_no"), "weight": F.lit(1.0)})
+        start = seeded_learner(inputs, seed)
+        network = _train(replace(inputs, examples=copies), start, iterations, store).network
+    else:
+        # The copies of a rare user lie together. Spreading them evens out the tasks, and sorting
+        # them fixes the order of MLlib's sums.
+        tasks = task_count(spark, inputs.labels.total)
+        spread = balanced.repartition(tasks, "id", "copy_no").sortWithinPartitions("id", "copy_no")
+        network = fit_perceptron(inputs.layout.to_sparse(spread), sizes, iterations, seed)
     model = DestinationModel.of(network, inputs)
     model.save(store)
     store.commit()
     return _by_user_and_label(model.score(inputs.examples, SCORED_COLUMNS), model)
 
 
-def stored_network(spark: SparkSession, data_dir: str, inputs: ModelInputs) -> Network:
-    """The network for these inputs in the folder's table of weights, with all biases at 0."""
-    weights = read_table(spark, data_dir, "start_weights")
-    return read_network(weights.where("from_unit >= 0"), layer_sizes(inputs))
+def start_network(weights: DataFrame, inputs: ModelInputs) -> AnyNetwork:
+    """The network for these inputs in a table of weights, with all biases at 0."""
+    numbers = len(inputs.layout.bounds)
+    return open_network(weights.where("from_unit >= 0"), layer_sizes(inputs), numbers)
+
+
+def stored_network(spark: SparkSession, data_dir: str, inputs: ModelInputs) -> AnyNetwork:
+    """The `start_network` of the folder's table of weights."""
+    return start_network(read_table(spark, data_dir, "start_weights"), inputs)
 
 
 def score_with_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,21 @@
 
 from functools import partial
 
+import pytest
+
+from landfall import limits
 from landfall.concurrency import side_by_side
-from landfall.plans.destinations import balanced_resample, class_weights
-from landfall.plans.matrix import build_feature_matrix, prepare_training_set
+from landfall.operators.encoding import FeatureLayout
+from landfall.plans.destination_model import DestinationModel
+from landfall.plans.destinations import balanced_resample, class_weights, weighted_targets
+from landfall.plans.destinations_sql import WEIGHTED_TARGETS
+from landfall.plans.matrix import ModelInputs, build_feature_matrix, prepare_training_set
+from landfall.plans.matrix_sql import PREPARE_TRAINING_SET
 from landfall.plans.prediction_run import raw_to_submission
+from landfall.plans.training import train_resampled_network
 from landfall.sources.store import Store
 from tests.awkward_tables import write_tables
+from tests.support import assert_same_table, run_sql
 
 USERS = 20_100
 
@@ -16,12 +25,16 @@ def user(number: int) -> tuple:
     return f"u{number}", None, None, None, 30.0, None, 0, "en", None, f"campaign {number:05}", None
 
 
-def test_a_level_for_every_user(spark, awkward, tmp_path):
-    data_dir = write_tables(
+@pytest.fixture
+def data_dir(tmp_path):
+    return write_tables(
         tmp_path / "in",
         train_users=[(*user(number), "AB"[number % 2]) for number in range(50)],
         test_users=[user(number) for number in range(50, USERS)],
     )
+
+
+def test_a_level_for_every_user(spark, awkward, data_dir, tmp_path, configure):
     examples, ranked, _, _ = side_by_side(
         spark,
         partial(prepare_training_set, spark, data_dir),
@@ -41,6 +54,30 @@ def test_a_level_for_every_user(spark, awkward, tmp_path):
     assert wide.dtypes == narrow.dtypes
     assert wide.first().features["size"] > USERS > narrow.first().features["size"]
 
+    configure(limits.BROADCAST_BYTES_SETTING, 2**22)
+    assert_same_table(raw_to_submission(spark, data_dir, f"{tmp_path}/out", epochs=2), ranked)
+    saved = DestinationModel.load(Store(spark, f"{tmp_path}/out/raw_to_submission")).network
+    assert saved.sizes[0] > USERS and saved.parameters.size < 5000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 2**22], ids=["by MLlib", "in a table"])
+def test_resampled_training_spells_out_no_vector(
+    spark, data_dir, configure, monkeypatch, broadcast_bytes
+):
+    configure(limits.BROADCAST_BYTES_SETTING, broadcast_bytes)
+    monkeypatch.delattr(FeatureLayout, "to_dense")
+    scores = train_resampled_network(spark, data_dir, iterations=2).toPandas()
+    assert scores.groupby("id").probability.sum().tolist() == pytest.approx([1] * 50)
+
+
+def test_only_a_model_holds_the_labels_in_memory(spark, awkward, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr("landfall.operators.lookup.MAX_FETCH_BYTES", 0)
+    assert_same_table(weighted_targets(spark, awkward), run_sql(WEIGHTED_TARGETS, awkward))
+    examples = prepare_training_set(spark, awkward, str(tmp_path))
+    assert_same_table(examples, run_sql(PREPARE_TRAINING_SET, awkward))
+    with pytest.raises(ValueError, match="the labels take"):
+        ModelInputs.load(Store(spark, str(tmp_path))).dictionary.in_memory()
+
 
 def test_a_label_for_every_two_users(spark, tmp_path):
     labelled = [(*user(number), f"{number // 2:05}") for number in range(USERS)]

@@ -6,18 +6,20 @@ import sys
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml.linalg import SparseVector
 
-from landfall.model.blocks import ExampleBlocks
+from landfall.model.blocks import ExampleBlocks, View
 from landfall.model.checkpoints import train_with_checkpoints
 from landfall.model.inputs import UNSET, Inputs
-from landfall.model.network import Network
-from landfall.model.perceptron import fit_perceptron
+from landfall.model.network import DRAW_INPUTS, Network
+from landfall.model.perceptron import as_mllib_vectors, fit_perceptron
 from landfall.model.scoring import with_probabilities
-from landfall.model.training import PATIENCE, Learner, View, train
-from landfall.model.weights import read_network, weights_table
+from landfall.model.training import PATIENCE, Learner, train
+from landfall.model.weights import open_network, read_network, weights_table
+from landfall.model.wide import WideNetwork, seeded_network
 from landfall.sources.store import Store
 from landfall.sources.tables import small_table
-from tests.support import gradient_of, stop_at_commit
+from tests.support import gradient_of, stop_at_commit, tuples
 
 SIZES = (5, 4, 3, 3)
 RNG = np.random.default_rng(0)
@@ -25,6 +27,7 @@ LABELS = RNG.integers(0, 3, 60)
 INPUTS = np.hstack([RNG.random((60, 2)), np.eye(3)[LABELS]])
 WEIGHTS = RNG.random(60) * 5
 IS_FIT = np.arange(60) < 45
+FIRST_AND_LAST = View(weighted=False, spans=(range(1), range(4, 5)))
 
 
 @pytest.fixture
@@ -101,10 +104,11 @@ def test_a_rows_probabilities_do_not_depend_on_its_neighbours():
     assert (network.probabilities(rows) == np.vstack([*map(network.probabilities, alone)])).all()
 
 
-def test_a_widened_network_ignores_the_other_positions():
-    narrow, rows = Network.random((2, 4, 3), seed=2), Inputs.dense(INPUTS)
-    wide = narrow.widened([1, 3], width=5)
-    assert wide.probabilities(rows) == pytest.approx(narrow.probabilities(rows.narrowed([1, 3])))
+def test_a_view_hides_the_other_positions(examples):
+    narrow = Network.random((2, 4, 3), seed=2)
+    found = dict(with_probabilities(FIRST_AND_LAST.narrowed(examples), narrow, ["id"]).collect())
+    expected = narrow.probabilities(Inputs.dense(INPUTS[:, [0, 4]]))
+    assert np.array([found[str(n)] for n in range(60)]) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("tasks", [2, 7])
@@ -112,7 +116,7 @@ def test_distributed_training_equals_local_training(examples, monkeypatch, tasks
     monkeypatch.setattr("landfall.model.blocks.task_count", lambda *_: tasks)
     monkeypatch.setattr("landfall.model.scoring.BLOCK_ROWS", 4)
     start, narrow = Network.random(SIZES, seed=2), Network.random((2, 4, 3), seed=2)
-    learners = [Learner.start(start), Learner.start(narrow, View(False, [0, 4]))]
+    learners = [Learner.start(start), Learner.start(narrow, FIRST_AND_LAST)]
     with ExampleBlocks(examples, fan_in=2) as blocks:
         train(blocks, learners, epochs=3, measure_every=2)
 
@@ -167,10 +171,71 @@ def test_weights_survive_a_table(spark):
 
 
 def test_mllib_weights_are_read_in_the_right_order(examples):
-    dense = examples.selectExpr(
-        "label_index",
-        "concat(numbers, transform(sequence(2, 4), i -> double(i = indicators[0]))) AS features",
-    )
-    network = fit_perceptron(dense, SIZES, iterations=30, seed=2)
+    fields = "5 AS size, array(0, 1) || indicators AS indices, numbers || array(1D) AS values"
+    sparse = examples.selectExpr("label_index", f"struct({fields}) AS features")
+    assert isinstance(as_mllib_vectors(sparse).first().features, SparseVector)
+    network = fit_perceptron(sparse, SIZES, iterations=30, seed=2)
     for label, probabilities in with_probabilities(examples, network, ["label_index"]).collect():
         assert probabilities[label] > 0.9
+
+
+def as_wide(spark, network: Network, numbers: int) -> WideNetwork:
+    opened = open_network(weights_table(spark, network), network.sizes, numbers)
+    assert opened.core.sizes[0] == numbers
+    return opened
+
+
+def parameters_of(spark, network: WideNetwork) -> list[float]:
+    return [row[-1] for row in tuples(weights_table(spark, network))]
+
+
+def test_tasks_draw_the_same_start_weights(spark, as_if_huge):
+    sizes = (2 * DRAW_INPUTS + 7, 2, 3)
+    wide = seeded_network(spark, sizes, numbers=3, seed=5)
+    assert wide.parameters.size == Network.zeros((3, 2, 3)).parameters.size
+    assert parameters_of(spark, wide) == Network.random(sizes, seed=5).parameters.tolist()
+
+
+def test_joined_scores_equal_sent_ones_to_the_last_digit(spark, examples, as_if_huge, monkeypatch):
+    monkeypatch.setattr("landfall.model.wide.JOINED_BLOCK_ROWS", 2)
+    some_unset = "struct(numbers, filter(indicators, i -> weight > 3) AS indicators) AS features"
+    vectors, network = examples.selectExpr("id", some_unset), Network.random(SIZES, seed=2)
+    network.input_weights[3] = 0
+    wide = open_network(weights_table(spark, network).where("weight != 0"), SIZES, numbers=2)
+    assert parameters_of(spark, wide) == network.parameters.tolist()
+    sent, joined = (tuples(with_probabilities(vectors, n, ["id"])) for n in (network, wide))
+    assert len(sent) == 60 and joined == sent
+    assert with_probabilities(vectors.limit(0), wide, ["id"]).collect() == []
+
+
+def test_wide_training_equals_local_training(spark, examples, as_if_huge, monkeypatch):
+    monkeypatch.setattr("landfall.model.wide.JOINED_BLOCK_ROWS", 4)
+    start, narrow = Network.random(SIZES, seed=2), Network.random((2, 4, 3), seed=2)
+    held, wide = Learner.start(start), Learner.start(as_wide(spark, start, 2))
+    viewing = Learner.start(as_wide(spark, narrow, 1), FIRST_AND_LAST)
+    with ExampleBlocks(examples) as blocks:
+        train(blocks, [held, wide], epochs=3, measure_every=2)
+        train(blocks, [viewing], epochs=2, measure_every=None)
+    expected = trained_locally(start, 3), trained_locally(narrow, 2, INPUTS[:, [0, 4]], np.ones(60))
+    for learner, network in zip((wide, viewing), expected):
+        assert parameters_of(spark, learner.network) == pytest.approx(network.parameters, abs=1e-10)
+    assert wide.history == [pytest.approx(measurement) for measurement in held.history]
+
+
+def test_wide_training_resumes_and_starts_again(spark, examples, as_if_huge, tmp_path, monkeypatch):
+    monkeypatch.setattr("landfall.model.training.PATIENCE", 2)
+    lost = Network.zeros(SIZES)
+    lost.layers()[-1][0] = [-30, 0, 0]
+    start = as_wide(spark, lost, 2)
+
+    def sitting() -> Learner:
+        learner, store = Learner.start(start, seed=7), Store(spark, str(tmp_path))
+        return train_with_checkpoints(blocks, learner, 4, store, every=2)
+
+    with ExampleBlocks(examples) as blocks:
+        with stop_at_commit(lambda store: True, after=True):
+            sitting()
+        resumed = sitting()
+    expected = trained_locally(Network.random(SIZES, seed=8), 4)
+    assert parameters_of(spark, resumed.network) == pytest.approx(expected.parameters)
+    assert (resumed.restarts, Store(spark, str(tmp_path)).version) == (1, 2)
