@@ -4,7 +4,7 @@ Each file's header says what it holds, and a column is a number if all its value
 handled as rows of `feature` and `text`, so their names may be anything and their number is free.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import count
 
@@ -26,14 +26,18 @@ from landfall.sources.tables import read_table
 NOT_FEATURES = ("id", *USER_DATES, LABEL)
 
 
-def _latest_users(judged: DataFrame) -> DataFrame:
-    """Each user's last accepted line, with the features that it gives a value as a map."""
-    known = F.map_filter(
-        "record", lambda name, text: ~name.isin(*NOT_FEATURES) & ~text.isin("", "NaN")
-    )
-    row = F.struct(*NOT_FEATURES[1:], known.alias("known"))
+def judge_user_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """A scratch table of the lines as `sort_out` gives them, each read by its file's header."""
+    by_header = partial(parse_headed_records, headers=headers)
+    return materialize(sort_out(lines, partial(parse_user_lines, parse=by_header)))
+
+
+def latest_users(judged: DataFrame, typed: Sequence[str]) -> DataFrame:
+    """Each user's last accepted line: the `typed` columns, and a map of other `known` values."""
+    known = F.map_filter("record", lambda name, text: ~name.isin(*typed) & ~text.isin("", "NaN"))
+    row = F.struct(*(name for name in typed if name not in USER_KEY), known.alias("known"))
     users = judged.where("outcome = 'accepted'").groupBy(*USER_KEY)
-    return users.agg(F.max_by(row, "line_id").alias("row")).select(*USER_KEY, "row.*")
+    return materialize(users.agg(F.max_by(row, "line_id").alias("row")).select(*USER_KEY, "row.*"))
 
 
 def _infer_roles(cells: DataFrame) -> Lookup:
@@ -58,8 +62,8 @@ def _column_names(features: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def _typed_table(users: DataFrame, roles: DataFrame) -> DataFrame:
-    numeric = dict(sorted(roles.select("feature", "numeric").collect()))
+def _typed_table(users: DataFrame, roles: Lookup) -> DataFrame:
+    numeric = dict(sorted((row.feature, row.numeric) for row in roles.fetch("column names")))
     columns = (
         F.col("known")[feature].cast("double" if numeric[feature] else "string").alias(name)
         for feature, name in _column_names(numeric).items()
@@ -89,9 +93,8 @@ def store_inferred_features(lines: DataFrame, store: Store) -> DataFrame:
     An entry is one known feature of one user: a number scaled to the range from 0 to 1, or a level
     with the value 1. Nothing is capped, filled or merged.
     """
-    by_header = partial(parse_headed_records, headers=file_headers(lines))
-    judged = materialize(sort_out(lines, partial(parse_user_lines, parse=by_header)))
-    users = materialize(_latest_users(judged))
+    judged = judge_user_lines(lines, file_headers(lines))
+    users = latest_users(judged, NOT_FEATURES)
     cells = users.select(*USER_KEY, F.explode("known").alias("feature", "text"))
     roles = _infer_roles(cells)
     scaled = "nvl(try_divide(try_cast(text AS double) - minimum, maximum - minimum), 0)"
@@ -102,7 +105,7 @@ def store_inferred_features(lines: DataFrame, store: Store) -> DataFrame:
     side_by_side(
         store.spark,
         lambda: store.write("quarantine", rejected),
-        lambda: store.write("users", _typed_table(users, roles.table)),
+        lambda: store.write("users", _typed_table(users, roles)),
         lambda: store.write("entries", entries.select(*USER_KEY, "feature", "level", "value")),
         lambda: _store_vectors(users, entries, store),
     )
