@@ -19,9 +19,19 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from landfall.llm.arrays import pack, run_offsets, text_blocks, unpack
+from landfall.llm.arrays import mix, pack, run_offsets, text_blocks, unpack
 from landfall.llm.frames import shuffle_partitions, stage
 from landfall.llm.kneser_ney import SUMMARY_LENGTH, UNITS_PER_BIT, Smoothing, summarize, tally
+from landfall.llm.pair_counts import (
+    ALONE,
+    BLOCK_BYTES,
+    PASSES,
+    Codebook,
+    count_pairs,
+    due_in,
+    hashes_of,
+    pairs_of,
+)
 from landfall.llm.shards import (
     KEY_BITS,
     RUN_SCHEMA,
@@ -38,55 +48,28 @@ from landfall.llm.shards import (
     pack_keys,
     rows_of,
     run_row,
-    shard_of,
     unpack_keys,
     unpack_run,
 )
-from landfall.llm.words import Words
+from landfall.sources.scratch import release
 from landfall.sources.store import Store
 
 # A word or bigram is frequent if it is at least one in so many, so no more than so many are.
 FREQUENT_ONE_IN = 2**21
+# There are enough shards that one takes the entries of no more than about so many words of text.
+SHARD_WORDS = 2**21
 
-_WORD_BITS = KEY_BITS // 2
-_KEY_MASK = 2**KEY_BITS - 1
-# No word has these numbers: one starts and ends every text, one stands before a word on its own.
-_BORDER, _ALONE = range(2)
-# Multiplying by an odd number spreads pairs of words evenly over the shards, and can be undone.
-_SCRAMBLE = 0x278DDE6E5FD29F05
-_UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**KEY_BITS)
 # A request keeps so many more bits of a hash than it takes to number the model's entries. So about
 # one lookup in a million finds another entry, however large the model is.
 _GUARD_BITS = 20
-_BLOCK_BYTES = 10 * 2**20
-_PASSES = 2
 _REQUEST_SCHEMA = f"{RUN_SCHEMA}, owners binary, doc_ids binary"
 _FACTS = "shards", "tokens", "entries", "unknown_cost"
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes per token, alone and with the one before it, and the tokens of each text.
-
-    A text's tokens are its words and, if it has any, its end.
-    """
-    words = Words.of(texts)
-    numbers = np.maximum(words.hashes >> (64 - _WORD_BITS), _ALONE + 1).view(np.int64)
-    tokens = np.insert(numbers, words.offsets[1:][words.counts > 0], _BORDER)
-    pairs = [before << _WORD_BITS | tokens for before in (_ALONE, np.roll(tokens, 1))]
-    return np.column_stack(pairs).ravel() * _SCRAMBLE & _KEY_MASK, words.counts + (words.counts > 0)
-
-
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """The numbers of the first words of these n-grams, and those of the second ones."""
-    pairs = hashes * _UNSCRAMBLE & _KEY_MASK
-    return np.stack([pairs >> _WORD_BITS, pairs & (2**_WORD_BITS - 1)])
-
-
-def _entries(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """The sorted keys of a shard's words, and its entries as the smoothing takes them."""
-    pairs = _pairs(hashes)
-    words, (before, word) = np.unique(pairs, return_inverse=True)
-    return words << _WORD_BITS, (before, word, counts[0], pairs[0] == _ALONE)
+def _entries(values: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The sorted keys of a shard's words, and its counted pairs as the smoothing takes them."""
+    words, (before, word) = np.unique(values[1:], return_inverse=True)
+    return words, (before, word, values[0], values[1] == ALONE)
 
 
 def _fewer(shards: int) -> int:
@@ -94,37 +77,21 @@ def _fewer(shards: int) -> int:
     return -(-shards // 8)
 
 
-def _in_passes(step: Callable[[int], DataFrame]) -> DataFrame:
+def _in_passes(step: Callable[[int], DataFrame]) -> list[DataFrame]:
     """Store what `step` gives for each turn before the next one begins."""
-    parts = [stage(step(turn)) for turn in range(_PASSES)]
-    return functools.reduce(lambda some, more: some.union(more), parts)
+    return [stage(step(turn)) for turn in range(PASSES)]
 
 
-def _due(hashes: np.ndarray, shards: int, turn: int) -> np.ndarray:
-    return np.flatnonzero(shard_of(hashes, shards) % _PASSES == turn)
-
-
-def _count(docs: DataFrame, shards: int, turn: int, least: int) -> DataFrame:
-    """For one turn's shards, the counts of all words and of the bigrams that reach `least`."""
-
-    def count(batches: Batches) -> Iterator[dict]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            parts = (_ngrams(part["text"])[0] for part in text_blocks([block]))
-            counted = (np.unique_counts(hashes[_due(hashes, shards, turn)]) for hashes in parts)
-            yield from deal_run(*add_up((keys, counts[None]) for keys, counts in counted), shards)
-
-    def needed(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return (counts[0] >= least) | (_pairs(hashes)[0] == _ALONE)
-
-    return merge_runs(map_to_rows(docs.select("text"), count), needed)
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda some, more: some.union(more), parts)
 
 
-def _partial_tallies(counts: DataFrame, word_shards: int) -> DataFrame:
+def _partial_tallies(counts: DataFrame, codes: Broadcast, word_shards: int) -> DataFrame:
     """What each shard of the counts, the `sender`, knows about the words in its entries."""
 
     def send(batches: Batches) -> Iterator[dict]:
         for row in rows_of(batches):
-            words, entries = _entries(*unpack_run(row))
+            words, entries = _entries(codes.value.run(unpack_run(row))[1])
             for message in deal_run(words, tally(*entries, len(words)), word_shards):
                 yield message | {"sender": row["shard"]}
 
@@ -145,7 +112,12 @@ def _smoothing(tallies: DataFrame, leave_one_out: bool) -> Smoothing:
 
 
 def _with_costs(
-    counts: DataFrame, sent: DataFrame, tallies: DataFrame, smoothing: Smoothing, shards: int
+    counts: DataFrame,
+    codes: Broadcast,
+    sent: DataFrame,
+    tallies: DataFrame,
+    smoothing: Smoothing,
+    shards: int,
 ) -> DataFrame:
     """Give each shard the complete tallies of the words that it sent, and price its entries."""
 
@@ -156,11 +128,12 @@ def _with_costs(
                 yield run_row(message["sender"], asked, complete[:, np.searchsorted(words, asked)])
 
     def price(batches: Batches) -> Iterator[dict]:
-        for (hashes, counted), replies in deliveries(batches):
-            _, entries = _entries(hashes, counted)
+        for packed, replies in deliveries(batches):
+            hashes, counted = codes.value.run(packed)
+            _, entries = _entries(counted)
             _, complete = add_up(map(unpack_run, replies))
             costs = smoothing.costs(*entries, complete)
-            yield from deal_run(hashes, np.vstack([costs, counted]), shards)
+            yield from deal_run(hashes, np.vstack([costs, counted[0]]), shards)
 
     replies = map_to_rows(deliver(sent.drop("values"), tallies), reply)
     return map_to_rows(deliver(replies, counts), price)
@@ -177,21 +150,34 @@ class LanguageModel:
     unknown_cost: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, leave_one_out: bool = False, shards: int | None = None) -> Self:
+    def fit(
+        cls,
+        docs: DataFrame,
+        leave_one_out: bool = False,
+        shards: int | None = None,
+        words: int | None = None,
+    ) -> Self:
         """Count every word and bigram of every `text`. A null text has none.
 
         A model with `leave_one_out` is for scoring these same documents, and only these. It scores
         each word as if that occurrence had not been counted, lest gibberish vouch for itself. A
         bigram that occurs once is unseen to it, and so need not be stored.
 
-        A task holds one shard at a time. By default there are two for each shuffle partition.
+        A task holds one shard at a time. By default their number follows from that of the `words`,
+        which is estimated from the texts' bytes if it is not given.
         """
-        shards = shards or 2 * shuffle_partitions(docs.sparkSession)
-        counts = _in_passes(lambda turn: _count(docs, shards, turn, least=1 + leave_one_out))
-        sent = _partial_tallies(counts, _fewer(shards))
+        spark = docs.sparkSession
+        if words is None:
+            (words,) = docs.selectExpr("nvl(sum(octet_length(text)), 0) div 5").first()
+        shards = shards or max(PASSES * shuffle_partitions(spark), -(-words // SHARD_WORDS))
+        codes = spark.sparkContext.broadcast(Codebook.fit(docs, words))
+        parts = _in_passes(lambda turn: count_pairs(docs, codes, shards, turn, 1 + leave_one_out))
+        counts = _stacked(parts)
+        sent = _partial_tallies(counts, codes, _fewer(shards))
         tallies = stage(merge_runs(sent))
         smoothing = _smoothing(tallies, leave_one_out)
-        ngrams = stage(_with_costs(counts, sent, tallies, smoothing, shards))
+        ngrams = stage(_with_costs(counts, codes, sent, tallies, smoothing, shards))
+        release(*parts, tallies)
         return cls(ngrams, shards, smoothing.tokens, smoothing.entries, smoothing.unknown_cost)
 
     @classmethod
@@ -218,7 +204,7 @@ class LanguageModel:
             yield pa.record_batch({"doc_id": doc_ids, "bits": costs / UNITS_PER_BIT})
 
         identified = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-        bills = _in_passes(lambda turn: self._charge(identified, frequent, turn))
+        bills = _stacked(_in_passes(lambda turn: self._charge(identified, frequent, turn)))
         return bills.repartition("shard").mapInArrow(settle, "doc_id long, bits double")
 
     def _charge(self, docs: DataFrame, frequent: Broadcast, turn: int) -> DataFrame:
@@ -227,7 +213,7 @@ class LanguageModel:
         spare_bits = max(KEY_BITS - self.entries.bit_length() - _GUARD_BITS, 0)
 
         def ask(batches: Batches) -> Iterator[dict]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
+            for block in text_blocks(batches, BLOCK_BYTES):
                 doc_ids = block["doc_id"].to_numpy().astype(np.int64)
                 tokens, paid, hashes, owners = _pay_locally(block, frequent.value, shards, turn)
                 worded = tokens > 0
@@ -239,7 +225,7 @@ class LanguageModel:
             doc_ids, (costs,) = add_up(_answers(batches, spare_bits))
             return _bills(doc_ids, costs, shards)
 
-        asked = self.ngrams.where(f"shard % {_PASSES} = {turn}")
+        asked = self.ngrams.where(f"shard % {PASSES} = {turn}")
         return map_to_rows(deliver(map_to_rows(docs, ask, _REQUEST_SCHEMA), asked), answer)
 
     def _costs_of_frequent(self, least: float) -> Run:
@@ -266,9 +252,8 @@ def _pay_locally(
     """Each text's tokens and the cost of its frequent entries; the other hashes, and their rows."""
     parts, first_row = [], 0
     for part in text_blocks([block]):
-        hashes, tokens = _ngrams(part["text"])
-        due = _due(hashes, shards, turn)
-        order = due[np.argsort(hashes[due])]
+        pairs, tokens = pairs_of(part["text"])
+        order = due_in(turn, hashes := hashes_of(pairs), shards)
         hashes, owners = hashes[order], np.repeat(np.arange(len(part)), 2 * tokens)[order]
         costs, rare = _look_up(frequent, hashes)
         paid = np.bincount(owners, costs, len(part)).astype(np.int64)
@@ -301,7 +286,7 @@ def _answers(batches: Batches, spare_bits: int) -> Iterator[Run]:
 
 def _bills(doc_ids: np.ndarray, costs: np.ndarray, shards: int) -> Iterator[dict]:
     """Documents' costs by shard. That follows from the id alone, so a retried task agrees."""
-    homes = shard_of(doc_ids * _SCRAMBLE & _KEY_MASK, _fewer(shards))
+    homes = mix(doc_ids.view(np.uint64)) % _fewer(shards)
     order = np.argsort(homes, kind="stable")
     for start, stop in itertools.pairwise(run_offsets(homes[order]).tolist()):
         there = order[start:stop]

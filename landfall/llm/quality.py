@@ -2,6 +2,9 @@
 
 A language model of the corpus finds gibberish far more surprising than prose, and templates far
 less. What is usual differs between languages, so each language gets its own band.
+
+The model would also learn by heart any text that it meets often, and the band would then reject
+every copy. So each family of exact and near copies is counted once, and is left to deduplication.
 """
 
 import string
@@ -10,17 +13,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm import minhash
 from landfall.llm.arrays import offsets_of, ranges, text_blocks
-from landfall.llm.frames import stage
+from landfall.llm.frames import beside_texts, lean_settings, stage
 from landfall.llm.language_model import LanguageModel
 from landfall.llm.words import Words
 from landfall.operators.lookup import Lookup
+from landfall.sources.scratch import release
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
+FAMILY_WINDOW = 5
+# A text follows others if it shares so many MinHash bands with earlier ones. One of similarity 0.8
+# fails to about once in 80,000 times, and one of similarity 0.3 does so once in 500.
+FAMILY_BANDS = 3
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WHITE_OR_CONTINUING = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -33,9 +42,7 @@ class QualityRules:
     """The limits of the base rules, and the band in bits per word, the logarithm of perplexity.
 
     The band reaches from `lower_share` of the language's median to `upper_spreads` times the upper
-    quartile's distance above the median, and at least `upper_margin` bits above it. The lower side
-    is wide because a model has memorised any text that the corpus holds many copies of. Such a
-    text is for deduplication to thin out, not for this filter to lose altogether.
+    quartile's distance above the median, and at least `upper_margin` bits above it.
     """
 
     min_words: int = 50
@@ -45,10 +52,15 @@ class QualityRules:
     upper_margin: float = 2.0
 
 
-def _families(windows: Words) -> np.ndarray:
-    lowest, worded = np.zeros(len(windows.counts), np.uint64), windows.counts > 0
-    lowest[worded] = np.minimum.reduceat(windows.hashes, windows.offsets[:-1][worded])
-    return lowest.view(np.int64)
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("key")
+
+
+def _bands_of(words: Words) -> pa.ListArray:
+    shingles = words.windows(FAMILY_WINDOW)
+    sets = list(filter(len, np.split(shingles.hashes, shingles.offsets[1:-1])))
+    bands = minhash.signatures(sets).ravel() if sets else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(offsets_of(minhash.BANDS * (words.counts > 0)), bands)
 
 
 def _repeated_words(words: Words, windows: Words) -> np.ndarray:
@@ -83,27 +95,54 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_dup_lines": [_duplicate_lines(text) for text in texts],
                 "n_repeat_words": _repeated_words(words, windows),
                 "n_spoken": [len(text.translate(None, _PUNCTUATION).split()) for text in texts],
-                "family": _families(windows),
+                "key": block["key"],
+                "bands": _bands_of(words),
             }
         )
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `lang`, six counts and a `family` for every row. All are 0 for a null text.
+    """`doc_id`, `lang`, six counts, which are 0 for a null text, and a sketch of every row.
 
     `n_words`; `word_chars`, the code points in words; `n_symbols`; `n_dup_lines`, the lines with a
     word that equal an earlier line; `n_repeat_words`, the words inside three-word windows that the
-    text holds more than once; and `n_spoken`, the words that are more than punctuation. The family
-    is the lowest hash of any window, which copies share and near copies mostly do.
+    text holds more than once; and `n_spoken`, the words that are more than punctuation. The sketch
+    is a `key` of id and text, and the MinHash `bands` of a text with words.
     """
     counts = ", ".join(f"{name} long" for name in (*STATISTICS, "n_spoken"))
-    texts = docs.select("doc_id", "lang", "text")
-    return texts.mapInArrow(_measure, f"doc_id long, lang string, {counts}, family long")
+    schema = f"doc_id long, lang string, {counts}, key long, bands array<long>"
+    return docs.select("doc_id", "lang", "text", _key()).mapInArrow(_measure, schema)
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+def _copies(statistics: DataFrame) -> Lookup:
+    """The keys that `follow` others of their family or have several `rows`.
+
+    Each band goes to the lowest key that has it, which tasks settle before the shuffle. So no text
+    is compared with another, and a family may be of any size.
+    """
+    held = statistics.select("key", F.posexplode("bands"))
+    firsts = held.groupBy(F.xxhash64("pos", "col")).agg(F.min("key").alias("key"))
+    won = firsts.groupBy("key").agg(F.count("*").alias("won"))
+    rows = statistics.where("n_words > 0").groupBy("key").agg(F.count("*").alias("rows"))
+    follows = f"nvl(won, 0) <= {minhash.BANDS - FAMILY_BANDS} AS follows"
+    marked = rows.join(beside_texts(won), "key", "left").selectExpr("key", "rows", follows)
+    with lean_settings(statistics.sparkSession):
+        return Lookup.build(marked.where("follows OR rows > 1"), ["key"], demand="rows")
+
+
+def _one_of_each_family(docs: DataFrame, copies: Lookup) -> DataFrame:
+    keyed, repeated = docs.select(_key(), "text"), copies.where("NOT follows")
+    texts = copies.join(keyed, "left_anti")
+    if not repeated.table.isEmpty():
+        texts = texts.union(repeated.join(keyed, "left_semi").distinct())
+    # The model reads its texts several times, and a join by shuffle is not worth repeating.
+    return texts if copies.is_small else stage(texts)
+
+
+def _perplexity_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     # A family has one vote, or a flood of copies would become the measure of its language.
-    votes = scored.groupBy("lang", "family").agg(F.max("bits_per_word").alias("bits_per_word"))
+    votes = scored.where("NOT base_failed AND follows IS NOT TRUE")
+    votes = votes.select("lang", "key", "bits_per_word").distinct()
     # After rounding, a language has a few thousand different values, however many documents.
     quartiles = F.percentile(F.round("bits_per_word", 2), [0.5, 0.75])
     median, upper = quartiles[0], quartiles[1]
@@ -121,15 +160,21 @@ def judge_quality(
 
     A text fails the base rules if it is too short or too repetitive. The others set the band of
     their language, and are kept if they lie in it, borders included. Without a `model` of trusted
-    text, one is counted from all of `docs`. The bits of a text are spread over its spoken words
-    only, so that a menu cannot dilute them with cheap separators.
+    text, one is counted from every family in `docs`. The bits of a text are spread over its spoken
+    words only, so that a menu cannot dilute them with cheap separators.
 
     A null `lang` is a language of its own, and a null text has no words. Rows that share an id
-    share one perplexity. A row without an id has none, and only the base rules judge it. Other
-    columns are ignored.
+    share one perplexity. A row without an id has none, and only the base rules judge it. A text
+    of any length is judged whole, and an empty table gives no rows. Other columns are ignored.
     """
-    bits = (model or LanguageModel.fit(docs, leave_one_out=True)).surprisal(docs)
-    counts = stage(text_statistics(docs))
+    sketched = stage(text_statistics(docs))
+    copies, counts = _copies(sketched), stage(sketched.drop("bands"))
+    release(sketched)
+    if model is None:
+        (total,) = counts.selectExpr("nvl(sum(n_words), 0)").first()
+        texts = _one_of_each_family(docs, copies)
+        model = LanguageModel.fit(texts, leave_one_out=True, words=total)
+    bits = model.surprisal(docs)
     words = counts.groupBy("doc_id").agg(F.expr("greatest(sum(n_spoken), 1) AS words"))
     rates = stage(bits.join(words, "doc_id").selectExpr("doc_id", "bits / words AS bits_per_word"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -139,7 +184,7 @@ def judge_quality(
             "perplexity": F.pow(2, "bits_per_word"),
         }
     )
-    bands = Lookup.build(_bands(scored.where("NOT base_failed"), rules), ["lang"])
+    bands = Lookup.build(_perplexity_bands(copies.join(scored), rules), ["lang"])
     in_band = F.expr("coalesce(perplexity BETWEEN min_perplexity AND max_perplexity, true)")
     return bands.join(scored).select(
         "doc_id",

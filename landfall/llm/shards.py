@@ -87,14 +87,19 @@ def map_to_rows(
     return table.mapInArrow(task, schema)
 
 
-def add_up(runs: Iterable[Run]) -> Run:
-    """The sorted keys of all runs with their sums, in memory that follows the distinct keys."""
+def add_up(runs: Iterable[Run], summed: int | None = None) -> Run:
+    """The sorted keys of all runs with their sums, in memory that follows the distinct keys.
+
+    If only the first so many values are `summed`, the others must follow from their key.
+    """
 
     def merged(parts: list[Run]) -> Run:
         keys, values = map(np.hstack, zip(*parts))
         order = np.argsort(keys, kind="stable")
         starts = run_offsets(keys[order])[:-1]
-        return keys[order[starts]], np.add.reduceat(values.take(order, axis=1), starts, axis=1)
+        sums = np.add.reduceat(values[:summed].take(order, axis=1), starts, axis=1)
+        firsts = order[starts]
+        return keys[firsts], np.vstack([sums, values[len(sums) :].take(firsts, axis=1)])
 
     held, waiting = [], 0
     for run in runs:
@@ -105,15 +110,12 @@ def add_up(runs: Iterable[Run]) -> Run:
     return merged(held) if held else _EMPTY_RUN
 
 
-def merge_runs(runs: DataFrame, keep: Callable[..., np.ndarray] | None = None) -> DataFrame:
-    """One row per shard with the sums of its runs. `keep` chooses among their keys and sums."""
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """One row per shard with the sums of its runs."""
 
     def merge(batches: Batches) -> Iterator[dict]:
         for shard, rows in itertools.groupby(rows_of(batches), itemgetter("shard")):
-            keys, sums = add_up(map(unpack_run, rows))
-            kept = keep(keys, sums) if keep else np.ones(len(keys), bool)
-            if kept.any():
-                yield run_row(shard, keys[kept], sums[:, kept])
+            yield run_row(shard, *add_up(map(unpack_run, rows)))
 
     return map_to_rows(runs.repartition("shard").sortWithinPartitions("shard"), merge)
 

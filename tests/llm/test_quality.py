@@ -8,7 +8,7 @@ from landfall.llm import jobs
 from landfall.llm.frames import read_corpus_table
 from landfall.llm.kneser_ney import UNKNOWN_WORDS, discounts
 from landfall.llm.language_model import LanguageModel
-from landfall.llm.quality import judge_quality, text_statistics
+from landfall.llm.quality import QualityRules, judge_quality, text_statistics
 from landfall.sources.store import Store
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts, words_of
 from tests.support import tuples
@@ -59,7 +59,7 @@ def textbook_bits(text: str, corpus: list[str], leave_one_out: bool) -> float:
 
 def test_counts_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a b", "a b", "a b c", "a b c", Writer(1).line(300_000)]
-    found = text_statistics(documents(spark, texts)).drop("lang", "n_spoken", "family")
+    found = text_statistics(documents(spark, texts)).drop("lang", "n_spoken", "key", "bands")
     assert tuples(found) == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
 
 
@@ -82,10 +82,22 @@ def test_surprisal_equals_the_textbook_model(spark, frequent_one_in):
 def test_millions_of_words_do_not_make_unknown_ones_look_familiar(spark):
     words = "transform(sequence(1, 1000), n -> concat('w', 1000 * id + n))"
     model = LanguageModel.fit(spark.range(3000).selectExpr(f"array_join({words}, ' ') AS text"))
-    assert model.entries == pytest.approx(2 * 3_000_000, rel=2e-3)
+    assert model.entries == (3_000_000 + 1) + 3000 * 1001
     texts = [f"unknown{number}" for number in range(1000)]
     costs = Counter(row.bits for row in model.surprisal(documents(spark, texts)).collect())
-    assert costs[max(costs)] >= 995
+    assert list(costs.values()) == [1000]
+
+
+def test_shards_follow_the_words_and_codes_change_no_count(spark, monkeypatch):
+    monkeypatch.setattr("landfall.llm.language_model.SHARD_WORDS", 20)
+    monkeypatch.setattr("landfall.llm.pair_counts.CODED_WORDS", 5)
+    writer = Writer(6)
+    corpus = [writer.line(60) for _ in range(12)]
+    model = LanguageModel.fit(documents(spark, corpus), words=720)
+    assert model.ngrams.count() == 36
+    expected = textbook_bits(corpus[0], corpus, False)
+    found = model.surprisal(documents(spark, corpus[:1])).first()
+    assert found.bits == pytest.approx(expected, abs=0.05)
 
 
 def test_a_saved_model_judges_another_corpus(spark, tmp_path):
@@ -103,11 +115,11 @@ def test_a_saved_model_judges_another_corpus(spark, tmp_path):
 def test_each_language_has_a_band_with_two_sides(spark):
     plain, rich = Writer(5, ["ba", "ko"]), Writer(6)
     noise = Writer(7, [f"{a}{b}" for a in "qxzw" for b in "jvkf"]).vocabulary[100:180]
-    template = " ".join(f"field{number}" for number in range(60))
+    phrases = [" ".join(f"field{n}.{word}" for word in range(15)) for n in range(24)]
     rows = [
         *((number, plain.line(80), "aa", "web") for number in range(300)),
         *((number, rich.line(80), None, None) for number in range(300, 600)),
-        *((number, template, None, "web") for number in range(600, 640)),
+        *((n, " ".join(rich.random.sample(phrases, 4)), None, "web") for n in range(600, 680)),
         (700, " ".join(noise), None, "web"),
         (701, rich.line(80), "aa", "web"),
         (702, " | ".join(rich.vocabulary[30:110]), None, "web"),
@@ -119,18 +131,26 @@ def test_each_language_has_a_band_with_two_sides(spark):
     verdicts = judge_quality(document_rows(spark, rows)).collect()
     assert Counter(row.doc_id for row in verdicts) == Counter(row[0] for row in rows)
     by_band = {row.doc_id for row in verdicts if not row.kept and not row.base_failed}
-    assert by_band == {*range(600, 640), 700, 701, 702}
+    assert by_band == {*range(600, 680), 700, 701, 702}
     assert {703, 704} <= {row.doc_id for row in verdicts if row.base_failed and not row.kept}
 
 
-def test_a_flood_of_near_copies_does_not_set_the_band(spark):
+def test_floods_of_copies_neither_lose_their_text_nor_set_the_band(spark, either_plan):
     writer = Writer(8)
-    flooding = writer.line(200)
-    texts = [writer.line(100) for _ in range(100)] + [
-        writer.altered(flooding, 1) for _ in range(900)
-    ]
-    verdicts = judge_quality(documents(spark, texts))
-    assert verdicts.where("doc_id < 100 AND kept").count() == 100
+    exact, near, same_row = (writer.line(100) for _ in range(3))
+    texts = [writer.line(100) for _ in range(100)]
+    texts += [*[exact] * 5000, *(writer.altered(near, 1) for _ in range(5000))]
+    rows = [*enumerate(texts), *[(-1, same_row)] * 1000]
+    assert judge_quality(document_rows(spark, rows)).where("kept").count() == len(rows)
+
+
+def test_a_very_long_text_is_judged_to_its_end(spark):
+    writer = Writer(9)
+    noise = " ".join(f"noise{number}" for number in range(60_000))
+    texts = [writer.line(100_000), f"{writer.line(100_000)} {noise}"]
+    texts += [writer.line(100) for _ in range(50)]
+    verdicts = judge_quality(documents(spark, texts), QualityRules(max_repeat_percent=100))
+    assert tuples(verdicts.where("NOT kept").select("doc_id")) == [(1,)]
 
 
 def test_the_sample_keeps_good_documents_and_loses_junk(spark, sample):
