@@ -7,7 +7,6 @@ is cut in the same way wherever it stands. A chunk ends
 - where the rolling hash of the two lines that meet is lower than the one before and the one after.
 
 Two such minima cannot be neighbours, so they leave chunks of two lines or more, three on average.
-A line as long as a whole passage is also a chunk by itself.
 
 A passage's first occurrence consists of new lines, so it has no chunks of its own. It takes its
 cuts from the later ones: each chunk names the same range at the place where its lines first stood.
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 
 from landfall.llm.frames import beside_texts, document_key, stage, with_shared_totals
 
-PASSAGE_WORDS = 50
-
 _ROLLING_BASE = 1_103_515_245
 _ROLLING_MODULUS = 2**31 - 1
 
@@ -38,12 +35,17 @@ def _lines_between(lines: Column, start: Column, stop: Column) -> Column:
     return F.slice(lines, start + 1, stop - start)
 
 
-def _hashed_lines(docs: DataFrame, passage_words: int) -> DataFrame:
+def _is_passage(line: Column, words: int | None) -> Column:
+    if words is None:
+        return F.lit(False)
+    return (F.octet_length(line) > 2 * words) & line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}\S")
+
+
+def _hashed_lines(docs: DataFrame, passage_words: int | None) -> DataFrame:
     """One row per line that has a word. `place` counts those lines, and `number` all lines."""
-    many_words = rf"^\s*+(?:\S++\s++){{{passage_words}}}\S"
 
     def describe(line: Column, number: Column) -> Column:
-        is_passage = (F.octet_length(line) > 2 * passage_words) & line.rlike(many_words)
+        is_passage = _is_passage(line, passage_words)
         facts = number.alias("number"), F.xxhash64(line).alias("hash"), is_passage.alias("passage")
         return F.when(F.btrim(line, F.lit(" \t\v\f\r")) != "", F.struct(*facts))
 
@@ -152,18 +154,18 @@ def _remaining_text(lines: Column) -> Column:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, passage_words: int = PASSAGE_WORDS, report: str | None = None
+    docs: DataFrame, passage_words: int | None = None, report: str | None = None
 ) -> DataFrame:
     """Every row of `docs`, without the chunks of its `text` that occur earlier in the corpus.
 
     Earlier means a smaller `doc_id`, or a place further up in the same text. A lone repeated line
-    is removed only if it has more than `passage_words` words. Blank lines go only from inside a
-    removed chunk, and the first occurrence of a line with a word always stays. `report` names a
-    column to add, with the `start` and `stop` line of each removal.
+    stays, unless `passage_words` is given and it has more, which suits texts with a line for each
+    paragraph. Blank lines go only from inside a removed chunk, and the first occurrence of a line
+    with a word always stays. `report` names a column for each removal's `start` and `stop` line.
 
     A null text stays null, and a text that loses all its lines becomes empty. Rows equal in id and
     text are one document and get the same result. A null id sorts first. All other columns are
-    passed through, whatever their names.
+    passed through, whatever their names. A text may be of any length. An empty table stays empty.
     """
     chunks = stage(_chunks(_known_lines(stage(_hashed_lines(docs, passage_words)))))
     firsts = _first_occurrences(docs, _with_originals(chunks))

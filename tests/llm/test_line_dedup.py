@@ -1,4 +1,7 @@
 from collections import Counter
+from itertools import groupby, pairwise
+
+import xxhash
 
 from landfall.llm import jobs
 from landfall.llm.line_dedup import remove_repeated_chunks
@@ -6,11 +9,53 @@ from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sampl
 from tests.support import tuples
 
 
-def cleaned_lines(spark, texts: list[list[str]]) -> list[list[str]]:
-    cleaned = remove_repeated_chunks(documents(spark, map("\n".join, texts)))
+def cleaned_lines(spark, texts: list[list[str]], **options: int) -> list[list[str]]:
+    cleaned = remove_repeated_chunks(documents(spark, map("\n".join, texts)), **options)
     return [text.split("\n") for _, text in tuples(cleaned.select("doc_id", "text"))]
 
 
+def plain_chunks(run: list[str]) -> list[range]:
+    """Cut a run of known lines before each local minimum of the rolling hash."""
+    hashes = [int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) for line in run]
+    rolling = [None, *((a * 1_103_515_245 + b) % (2**31 - 1) for a, b in pairwise(hashes))]
+    cuts = [n for n in range(2, len(run) - 1) if rolling[n] < min(rolling[n - 1], rolling[n + 1])]
+    return [range(*ends) for ends in pairwise([0, *cuts, len(run)])] if len(run) > 1 else []
+
+
+def plainly_cleaned(texts: list[list[str]]) -> list[list[str]]:
+    """The same rule on one machine, for texts without blank lines."""
+    first, chunks, compared = {}, [], set()
+    for doc, lines in enumerate(texts):
+        spots = [first.setdefault(line, (doc, number)) for number, line in enumerate(lines)]
+        origins = [(home, place - number) for number, (home, place) in enumerate(spots)]
+        for known, numbers in groupby(range(len(lines)), lambda n: spots[n] < (doc, n)):
+            run = list(numbers) if known else []
+            for chunk in plain_chunks([lines[n] for n in run]):
+                start, stop = run[chunk[0]], run[chunk[-1]] + 1
+                chunks.append((doc, start, stop))
+                places = (doc, 0), max(origins[start:stop]), max(origins[n] for n in run)
+                compared |= {(d, start + by, stop + by) for d, by in places if start + by >= 0}
+    earliest = {tuple(texts[d][a:b]): (d, a, b) for d, a, b in sorted(compared, reverse=True)}
+    gone = {(d, n) for d, a, b in set(chunks) - set(earliest.values()) for n in range(a, b)}
+    return [
+        [line for n, line in enumerate(lines) if (doc, n) not in gone] or [""]
+        for doc, lines in enumerate(texts)
+    ]
+
+
+def test_a_random_corpus_is_cleaned_as_on_one_machine(spark):
+    writer = Writer(7)
+    texts = [writer.lines(30)]
+    for _ in range(300):
+        texts.append([])
+        for source in writer.random.choices(texts[:-1], k=3):
+            start, length, own = (writer.random.randrange(n) for n in (len(source), 9, 2))
+            texts[-1] += [*source[start : start + length + 1], *writer.lines(own)]
+    expected = plainly_cleaned(texts)
+    assert 0.1 < sum(map(len, expected)) / sum(map(len, texts)) < 0.5
+    assert cleaned_lines(spark, texts) == expected
+
+
 def test_a_passage_stays_only_where_it_first_occurs(spark):
     writer = Writer(1)
     a, b, c, d, e, f, g, h, motto = writer.lines(9)
@@ -24,7 +69,8 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
         [motto, paragraph, motto],
         [motto, paragraph, motto],
     ]
-    assert cleaned_lines(spark, texts) == [
+    assert cleaned_lines(spark, texts[:2]) == [texts[0], [motto, d, "", "", e, paragraph]]
+    assert cleaned_lines(spark, texts, passage_words=50) == [
         texts[0],
         [motto, d, "", "", e],
         [*twice, f, g],
