@@ -211,7 +211,7 @@ _NAMES = (
     ("cc-by", "creative commons paternité"),
     ("cc-by-sa", "creative commons attribution partage dans les mêmes conditions"),
     ("cc-by-nd", "creative commons attribution pas de modification"),
-    ("cc-by-nc", "creative commons attribution pas d[ ’]utilisation commerciale"),
+    ("cc-by-nc", "creative commons attribution pas d utilisation commerciale"),
     ("cc-by", "creative commons (?:atribución|reconocimiento)"),
     ("cc-by-sa", "creative commons (?:atribución|reconocimiento) compartir ?igual"),
     ("cc-by-nd", "creative commons (?:atribución|reconocimiento) sin ?(?:obra ?)?derivadas?"),
@@ -373,7 +373,9 @@ BASE_PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
-RULES = tuple(
+_STRICT_RULES = tuple(Rule(label, phrase, 1, 0.6, strict=True) for label, phrase in BASE_PHRASES)
+
+RULES = _STRICT_RULES + tuple(
     Rule(label, pattern, priority, confidence)
     for signatures, priority, confidence in (
         (BASE_PHRASES, 1, 0.6),

@@ -21,7 +21,11 @@ from landfall.llm.frames import document_key
 
 # Everything in ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Typographic quotes, dashes and spaces. They part words for a rule, but not for counting them.
+MARKS = r"[\p{P}\p{Z}\x85\u200B\u2212\uFEFF&&[^ ]]"
 
+# What stands for any of those marks, once the separators are gone.
+_MARK = "\x01"
 _RULE_TYPE = "struct<label string, priority int, confidence double>"
 
 
@@ -30,13 +34,27 @@ class Rule:
     """A regular expression over lower-case words with single spaces between them, and its meaning.
 
     A rule without a label stands for wording that only looks like a license. It reports nothing,
-    and suppresses what it overlaps.
+    and suppresses what it overlaps. For a `strict` rule, typographic marks are part of a word.
     """
 
     label: str | None
     pattern: str
     priority: int
     confidence: float
+    strict: bool = False
+
+    @property
+    def regex(self) -> str:
+        """The pattern between the borders of words, beginning with the character before it."""
+        # Not put in a group, so that the regex engine can skip ahead to a literal beginning.
+        if self.strict:
+            return f" {self.pattern}(?![^ ])"
+
+        def widened(found: re.Match) -> str:
+            return f"(?:[ {_MARK}]++)" if found[0] == " " else found[0].replace(" ", f" {_MARK}")
+
+        pattern = re.sub(r"\[[^]]*\]| ", widened, self.pattern)
+        return f"[ {_MARK}]{pattern}(?![^ {_MARK}])"
 
     @property
     def keyword(self) -> str:
@@ -65,23 +83,25 @@ def _count_words(spaced: Column) -> Column:
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per match, with the words it spans and those since the rule's previous match.
 
-    A document without any has one row of nulls. The text goes no further than this step.
+    A match that follows a mark has `begun` within the word before those. A document without a match
+    has one row of nulls. The text goes no further than this step.
     """
     gates = defaultdict(list)
     for number, rule in enumerate(rules):
-        # Not put in a group, so that the regex engine can skip ahead to a literal beginning.
-        gates[rule.keyword].append({"rule": number, "regex": f" {rule.pattern}(?![^ ])"})
+        gates[rule.keyword].append({"rule": number, "regex": rule.regex})
     by_keyword = _literal(gates, "map<string, array<struct<rule int, regex string>>>")
 
     text = F.concat(F.lit(" "), F.coalesce("text", F.lit("")))
-    spaced = F.lower(F.rtrim(F.regexp_replace(text, SEPARATORS, " ")))
+    lowered = F.lower(F.rtrim(F.regexp_replace(text, SEPARATORS, " ")))
+    spaced = F.regexp_replace(lowered, MARKS, _MARK)
     normal = docs.select(document_key().alias("doc"), spaced.alias("spaced"))
-    worded = normal.select("*", F.split("spaced", " ").alias("words"))
-    keywords = F.array_intersect("words", F.map_keys(by_keyword))
+    words = F.split(F.replace("spaced", F.lit(_MARK), F.lit(" ")), " ")
+    keywords = F.array_intersect(words, F.map_keys(by_keyword))
     gated = F.flatten(F.transform(keywords, lambda keyword: by_keyword[keyword]))
 
     def measure(gap: Column, match: Column) -> Column:
-        return F.struct(_count_words(gap).alias("gap"), _count_words(match).alias("span"))
+        begun = match.startswith(_MARK).cast("int").alias("begun")
+        return F.struct(_count_words(gap).alias("gap"), _count_words(match).alias("span"), begun)
 
     def places(rule: Column) -> Column:
         found = F.regexp_extract_all("spaced", rule["regex"], 0)
@@ -92,9 +112,9 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
 
     matching = F.filter(gated, lambda rule: F.regexp_like("spaced", rule["regex"]))
-    scanned = worded.select(
+    scanned = normal.select(
         "doc",
-        (F.size("words") - 1).cast("long").alias("n_words"),
+        _count_words(F.col("spaced")).cast("long").alias("n_words"),
         F.flatten(F.transform(matching, places)).alias("matches"),
     )
     return scanned.select("doc", "n_words", F.inline_outer("matches"))
@@ -122,17 +142,19 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     `label` and `confidence`, and whether it is `suppressed`. The score is the highest confidence
     among the labels that stand, or 0. Only detections are shuffled, never texts.
 
-    A null text is empty, and a null id is carried along. Rows equal in id and text give one row.
-    Other columns are ignored.
+    A null text is empty, and a null id is carried along. A text of any length is scanned whole.
+    Every row gives one row, a repeated one too, and an empty table none. Other columns are ignored.
     """
     facts = [{"label": r.label, "priority": r.priority, "confidence": r.confidence} for r in rules]
-    matches = _matches(docs, rules).repartition("doc").distinct()
+    found = _matches(docs, rules)
+    matches = found.groupBy(*found.columns).agg(F.count("*").alias("rows")).repartition("doc")
     stop = F.expr("sum(gap + span)").over(Window.partitionBy("doc", "rule").orderBy("turn"))
     placed = matches.select(
         "doc",
         "n_words",
+        "rows",
         "rule",
-        (stop - F.col("span")).alias("start"),
+        (stop - F.col("span") - F.col("begun")).alias("start"),
         stop.alias("stop"),
         F.get(_literal(facts, f"array<{_RULE_TYPE}>"), "rule").alias("facts"),
     )
@@ -142,9 +164,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fields = F.struct("start", "stop", "rule", "label", "confidence", "suppressed")
     detection = F.when(F.col("rule").isNotNull(), fields)
     stands = F.col("label").isNotNull() & ~F.col("suppressed")
-    summary = judged.groupBy("doc", "n_words").agg(
+    summary = judged.groupBy("doc", "n_words", "rows").agg(
         F.sort_array(F.collect_list(detection)).alias("detections"),
         F.sort_array(F.collect_set(F.when(stands, F.col("label")))).alias("labels"),
         F.max(F.when(stands, F.col("confidence")).otherwise(0.0)).alias("score"),
     )
-    return summary.select("doc.doc_id", "n_words", "detections", "labels", "score")
+    each_row = summary.withColumn("row", F.expr("explode(sequence(1, rows))"))
+    return each_row.select("doc.doc_id", "n_words", "detections", "labels", "score")

@@ -1,4 +1,6 @@
+import random
 import re
+import unicodedata
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -21,6 +23,11 @@ STATEMENTS = {
     "Released under the MIT License. All rights reserved.": ["mit", "reserved"],
     "see https://creativecommons.org/licenses/by-sa/3.0/": ["cc-by-sa"],
     "TOUS DROITS RÉSERVÉS": ["reserved"],
+    "Released under the “MIT License”.": ["mit"],
+    "«CC BY-NC-SA»": ["cc-by-nc-sa"],
+    "CC\u00a0BY–NC–ND 4.0": ["cc-by-nc-nd"],
+    "Tous droits réservés…": ["reserved"],
+    "„All rights reserved“": ["reserved"],
     "It is not licensed under the MIT License.": [],
     "Kaffee mit Milch, submit license": [],
 }
@@ -78,6 +85,43 @@ def test_the_keyword_gate_never_hides_a_match(rule, data):
     assert rule.keyword in match.split(" ")
 
 
+def ungated_detections(text: str) -> list[tuple[int, int, int]]:
+    """Every rule's own pattern on the list of words, each of which knows its place."""
+    whole = list(enumerate(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())))
+    marks = {ord(c): " " for c in text if unicodedata.category(c)[0] in "PZ"}
+    parted = [(place, part) for place, word in whole for part in word.translate(marks).split()]
+    found = []
+    for number, rule in enumerate(RULES):
+        places, words = zip(*(whole if rule.strict else parted))
+        line = "".join(f" {word}" for word in words)
+        for match in re.finditer(f" (?:{rule.pattern})(?![^ ])", line):
+            first, after = (line.count(" ", 0, end) for end in match.span())
+            found.append((places[first], places[after - 1] + 1, number))
+    return sorted(found)
+
+
+def example_of(pattern: str, draw: random.Random) -> str:
+    """Spell out a pattern from the inside. The result need not always match it."""
+    for old, new in {r"\d": "2", "[^ ]+": "word", "{1,3}": ""}.items():
+        pattern = pattern.replace(old, new)
+    pattern = re.sub(r"\[([^]]*)\]|\(\?![^)]*\)", lambda m: draw.choice(m[1] or [""]), pattern)
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        chosen = draw.choice(group[1].split("|") + [""] * len(group[2]))
+        pattern = pattern[: group.start()] + chosen + pattern[group.end() :]
+    return pattern.replace("?", "")
+
+
+def test_detections_equal_a_scan_with_all_rules_and_no_gate(spark):
+    draw, gaps = random.Random(1), [*" " * 9, "-", ",\n", "–", " “", "” ", "\u00a0", " … "]
+    texts = []
+    for rule in RULES:
+        said = " ".join(example_of(r.pattern, draw) for r in (rule, *draw.sample(RULES, 2), rule))
+        texts.append("".join(draw.choice(gaps) + word.title() for word in said.split()))
+    found = tuples(scan_licenses(documents(spark, texts), RULES).select("doc_id", "detections"))
+    assert [[d[:3] for d in row[1]] for row in found] == list(map(ungated_detections, texts))
+    assert len({d.rule for _, detections in found for d in detections}) > 0.98 * len(RULES)
+
+
 def test_a_rule_needs_a_keyword():
     with pytest.raises(ValueError, match="no word"):
         assert Rule("x", "mit|gpl", 1, 1.0).keyword
@@ -89,7 +133,11 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, sample, tmp_path):
     rows.insert(0, (None, "cc by"))
     document_rows(spark, rows + rows[:20]).write.parquet(table_path(str(tmp_path), "documents"))
     found = tuples(jobs.document_licenses(spark, str(tmp_path)))
-    assert [row[:6] for row in found] == [(key, *base_findings(text)) for key, text in rows]
+    assert [row[:6] for row in found] == [
+        (key, *base_findings(text))
+        for place, (key, text) in enumerate(rows)
+        for _ in range(2 if place < 20 else 1)
+    ]
     for *_, base_labels, labels, _ in found:
         assert set(base_labels.split(",")) - {""} <= set(labels.split(","))
 
