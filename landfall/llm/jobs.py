@@ -15,7 +15,7 @@ from landfall.llm.frames import read_corpus_table, stage
 from landfall.llm.licenses import scan_licenses
 from landfall.llm.line_dedup import remove_repeated_chunks
 from landfall.llm.mixing import plan_mix, report_mix
-from landfall.llm.packing import cut_into_pieces, pack_pieces
+from landfall.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from landfall.llm.quality import judge_quality
 from landfall.llm.similarity import SimilarityJoin
 from landfall.llm.token_counts import count_tokens
@@ -23,6 +23,7 @@ from landfall.llm.url_filter import RULE_SCHEMA, judge_urls
 from landfall.llm.vector_search import PivotIndex
 from landfall.llm.vectors import quantized
 from landfall.llm.whitening import whiten
+from landfall.sources.store import publish
 from landfall.sources.tables import small_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -78,10 +79,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
-def packing_layout(docs: DataFrame, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
-    """Where each piece of each document lies, with a checksum in place of its token ids."""
-    pieces = cut_into_pieces(docs, tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_layout(
+    docs: DataFrame, tokenizer: str = PACKING_TOKENIZER, output: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies, with a checksum in place of its token ids.
+
+    With `output`, the ids are laid out too, and committed there as the table `sequences`.
+    """
+    pieces = cut_into_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
+    if output is None:
+        return pack_pieces(pieces.drop("ids"))
+    packed = stage(pack_pieces(pieces))
+    publish("sequences", assemble_sequences(packed), output)
+    return packed.drop("ids")
 
 
 def pack_documents(
@@ -116,10 +126,13 @@ def archive_and_list_pages(
 ) -> DataFrame:
     """Put all pages into a WARC archive, and list its records as they are read back."""
     stored = warc.archive_pages(read_corpus_table(spark, data_dir, "pages"), archive)
-    return warc.read_archive(stored).select(
+    facts = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": warc.sha1_base32("payload"),
+    }
+    return warc.read_archive(stored, facts).select(
         warc.page_id_of(warc.header_field("WARC-Record-ID")).alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        warc.sha1_base32("payload").alias("payload_digest"),
+        *facts,
         warc.header_field("WARC-Type").alias("record_type"),
         warc.page_id_of(warc.header_field("WARC-Refers-To")).alias("refers_to"),
     )

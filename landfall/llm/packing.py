@@ -5,7 +5,7 @@ of N(g) squared becomes smallest (Csirik et al., "On the Sum-of-Squares Algorith
 2006). That keeps many different gaps on offer, so that later pieces find an exact fit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,16 +97,24 @@ def cut_into_pieces(
     )
 
 
-def sum_of_squares_placement(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares_placement(
+    lengths: np.ndarray, capacity: int, repeats: Container[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset in it for each length, placed in the given order.
 
     Ties go to the tightest gap. A sequence is opened only when no open one has room: the whole
-    input is known, so there is no later piece to keep gaps in reserve for.
+    input is known, so there is no later piece to keep gaps in reserve for. The items in `repeats`
+    are copies of the one before, and a sequence that holds a copy is closed to the others.
     """
     open_counts = np.zeros(capacity + 1, np.int64)
     by_gap: list[list[int]] = [[] for _ in open_counts]
     places, opened = np.empty((2, len(lengths)), np.int64), 0
+    resting: list[tuple[int, int]] = []
     for item, length in enumerate(lengths.tolist()):
+        while resting and item not in repeats:
+            sequence, gap = resting.pop()
+            by_gap[gap].append(sequence)
+            open_counts[gap] += 1
         leaving, entering = open_counts[length:], open_counts[: capacity + 1 - length]
         change = 2 * (entering - leaving) + 2
         change[0] -= 1  # A sequence that becomes full is no longer counted.
@@ -119,8 +127,7 @@ def sum_of_squares_placement(lengths: np.ndarray, capacity: int) -> tuple[np.nda
             sequence, gap, opened = opened, capacity, opened + 1
         places[:, item] = sequence, capacity - gap
         if gap > length:
-            by_gap[gap - length].append(sequence)
-            open_counts[gap - length] += 1
+            resting.append((sequence, gap - length))
     return places[0], places[1]
 
 
@@ -132,8 +139,9 @@ def pack_pieces(
     The pieces are dealt by hash into groups of about `group_pieces`, whatever their source, and
     each group is packed longest first. Equal lengths go by `doc_id` and `piece`, so reruns agree.
 
-    Every row is placed once, a repeated one too. Other columns are carried along, but for earlier
-    ones of the two added names. A length that is null or not from 1 to `capacity` is refused.
+    Every row is placed once. Rows that are equal in all three and have an id are copies, and never
+    share a sequence. Other columns are carried along, but for earlier ones of the two added names.
+    A length that is null or not from 1 to `capacity` is refused. An empty table stays empty.
     """
     stored = stage(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-stored.count() // group_pieces))
@@ -146,7 +154,9 @@ def pack_pieces(
         lengths = ordered["length"].fill_null(0).to_numpy()
         if not 1 <= lengths.min() <= lengths.max() <= capacity:
             raise ValueError(f"every piece must have from 1 to {capacity} tokens")
-        sequences, offsets = sum_of_squares_placement(lengths, capacity)
+        same = [pc.equal(ordered[c][1:], ordered[c][:-1]).fill_null(False) for c, _ in order]
+        repeats = set(np.flatnonzero(np.all(same, axis=0)) + 1)
+        sequences, offsets = sum_of_squares_placement(lengths, capacity, repeats)
         numbered = pc.add(ordered["sequence_id"], pa.array(sequences * groups))
         placed = ordered.set_column(ordered.num_columns - 1, "sequence_id", numbered)
         return placed.append_column("offset", pa.array(offsets))

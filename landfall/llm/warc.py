@@ -2,7 +2,8 @@
 
 An archive is a store with two tables. `payloads` holds each payload once, under its SHA-256 digest.
 `headers` holds the exact bytes that come before the payload of each record, and that digest.
-Joining the two gives back every record byte for byte.
+Joining the two gives back every record byte for byte. The records of a much repeated payload are
+dealt into lanes when they are stored, and the join gives each lane its own copy.
 
 Records come from a table of pages or from WARC files, and can be written out as WARC files.
 """
@@ -11,7 +12,7 @@ import gzip
 import io
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ CRLF = "\r\n"
 RECORD_END = 2 * CRLF
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+# The records of one payload that a task gets together, until the payload has so many lanes.
+LANE_RECORDS = 64
+MAX_LANES = 2**14
 
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _PAGE_URN = "urn:x-page:"
@@ -68,13 +72,22 @@ def _record_id(page: str) -> Column:
     return F.format_string(f"<{_PAGE_URN}%d:%016x>", f"{page}.page_id", f"{page}.fingerprint")
 
 
+def _lanes(records: Column) -> Column:
+    return F.least(F.ceil(F.coalesce(records, F.lit(1)) / LANE_RECORDS), F.lit(MAX_LANES))
+
+
 def _store(headers: DataFrame, payloads: DataFrame, location: str | None) -> Store:
-    """Write both tables. Payloads are merged by their bytes, so the digest is not just trusted."""
+    """Write both tables from a row per record each. Headers know the `members` of their payload.
+
+    Payloads are merged by their bytes, so the digest is not just trusted.
+    """
     store = Store(headers.sparkSession, location)
     addressed = payloads.select(_address("payload").alias("address"), "payload")
+    merged = addressed.groupBy("address", "payload").agg(_lanes(F.count("*")).alias("lanes"))
+    lane = F.pmod(F.xxhash64(*headers.columns), _lanes(F.col("members")))
     with lean_settings(store.spark):
-        store.write("headers", headers, compression="zstd")
-        stored = store.write("payloads", addressed.distinct(), compression="zstd")
+        store.write("headers", headers.withColumn("lane", lane).drop("members"), compression="zstd")
+        stored = store.write("payloads", merged, compression="zstd")
     if stored.groupBy("address").count().where("count > 1").count():
         raise ValueError("two different payloads have the same SHA-256 digest")
     store.commit()
@@ -93,8 +106,9 @@ def archive_pages(
     a response and the others are revisits that refer to it. Smaller ones are all responses.
 
     A null html is an empty payload, a null URL is `about:blank`, and line breaks in a URL are
-    percent-encoded. A null id counts as the smallest. Rows equal in all three give one record.
-    Other columns are ignored.
+    percent-encoded. A null id counts as the smallest. A repeated row gives a further record, and
+    a hash settles which of those with one id is the largest. A page of any size is stored whole. An
+    empty table gives an empty archive. Other columns are ignored.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     contents = pages.select("page_id", "url", payload)
@@ -109,9 +123,10 @@ def archive_pages(
         sha1_base32("payload").alias("sha1"),
         F.octet_length("payload").alias("size"),
     )
-    grouped = with_shared_totals(
-        stage(index.distinct()), "address", "page", {"original": (F.max, "page")}, "left"
-    )
+    repeats = index.groupBy(*index.columns).count().selectExpr("*", "explode(sequence(1, count)) n")
+    apart = F.col("page").withField("fingerprint", F.xxhash64("page.fingerprint", "n"))
+    records = stage(repeats.withColumn("page", apart).select(*index.columns))
+    grouped = with_shared_totals(records, "address", "page", {"original": (F.max, "page")}, "left")
     revisit = F.expr(f"coalesce(original != page AND size >= {int(min_revisit_bytes)}, false)")
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     http = _head(
@@ -136,6 +151,7 @@ def archive_pages(
         F.concat(warc, http).cast("binary").alias("headers"),
         "address",
         (~revisit).alias("embedded"),
+        "members",
     )
     return _store(headers, contents, location)
 
@@ -179,23 +195,26 @@ def archive_files(spark: SparkSession, path: str, location: str | None = None) -
     schema = "file string, offset long, headers binary, payload binary"
     records = stage(files.mapInArrow(parse, schema))
     placed = records.withColumns({"address": _address("payload"), "embedded": F.lit(True)})
-    return _store(placed.drop("payload"), records, location)
+    headers = with_shared_totals(stage(placed.drop("payload")), "address", "offset", how="left")
+    return _store(headers, records, location)
 
 
-def read_archive(archive: Store) -> DataFrame:
+def read_archive(archive: Store, facts: Mapping[str, Column] | None = None) -> DataFrame:
     """Every record: its `headers`, its full `payload`, and the original bytes as `record`.
 
     A revisit that `archive_pages` made gets the payload that it stands for, though its record
-    omits it. A payload that is missing, or no longer matches its digest, fails the job. Both sides
-    of the join are plain tables, so adaptive execution splits the records of a hot payload.
+    omits it. A payload that is missing, or no longer matches its digest, fails the job. `facts` are
+    further columns that follow from the `payload`, and are worked out once for each.
     """
     intact = archive.read("payloads").where(_address("payload") == F.col("address"))
     complaint = F.concat(F.lit("missing or damaged payload "), F.hex("address"))
-    joined = archive.read("headers").join(intact, "address", "left")
-    checked = joined.withColumn("payload", F.coalesce("payload", F.raise_error(complaint)))
+    described = intact.withColumns(dict(facts or {}))
+    copies = described.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    joined = archive.read("headers").join(copies.hint("merge"), ["address", "lane"], "left")
+    checked = joined.where(F.isnull(F.assert_true(F.isnotnull("lanes"), complaint)))
     body = F.when(F.col("embedded"), F.col("payload")).otherwise(F.lit(b""))
     record = F.concat("headers", body, F.lit(RECORD_END.encode()))
-    return checked.withColumn("record", record).drop("embedded")
+    return checked.withColumn("record", record).drop("embedded", "lane", "lanes")
 
 
 def write_files(records: DataFrame, path: str, compression: str = "gzip") -> None:

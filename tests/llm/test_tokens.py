@@ -162,6 +162,22 @@ def test_sequences_hold_the_ids_of_odd_and_repeated_rows(spark):
         assert stored.tolist() == expected[piece.doc_id][piece.start :][:64]
 
 
+def test_copies_of_a_piece_never_share_a_sequence(spark):
+    rows = [(number, 0, 1 + number % 7) for number in range(90) for _ in range(1 + number % 3)]
+    pieces = small_table(spark, rows, "doc_id long, piece int, length long")
+    placed = pack_pieces(pieces, capacity=32).collect()
+    assert len({(piece.doc_id, piece.sequence_id) for piece in placed}) == len(rows)
+    assert assert_gapless(placed, 32) <= sum(row[2] for row in rows) / 32 + 3
+
+
+def test_a_very_long_text_is_packed_whole(spark):
+    text = Writer(4).line(150_000)
+    pieces = sorted(jobs.packing_layout(document_rows(spark, [(1, text)])).collect())
+    ids = np.array([*library_ids(jobs.PACKING_TOKENIZER, text), 0], "<u4")
+    expected = [zlib.crc32(ids[start : start + 2048]) for start in range(0, len(ids), 2048)]
+    assert [piece.ids_crc32 for piece in pieces] == expected
+
+
 def test_an_oversized_piece_is_refused(spark):
     pieces = small_table(spark, [(1, 0, 9)], "doc_id long, piece int, length long")
     with pytest.raises(PythonException, match="from 1 to 8"):

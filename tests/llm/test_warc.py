@@ -34,7 +34,7 @@ def records_of(archive: Store) -> list[bytes]:
 
 
 def test_equal_payloads_are_stored_once_and_revisited(spark, tmp_path):
-    pages(spark, [*PAGES, PAGES[0]]).write.parquet(table_path(str(tmp_path), "pages"))
+    pages(spark, [*PAGES, *PAGES[:2]]).write.parquet(table_path(str(tmp_path), "pages"))
     listing = jobs.archive_and_list_pages(spark, str(tmp_path), f"{tmp_path}/archive")
     originals = {None: 7, -3: 7, 1: 7, 4: 5}
     expected = set()
@@ -44,7 +44,8 @@ def test_equal_payloads_are_stored_once_and_revisited(spark, tmp_path):
         expected.add(
             (page_id, len(payload), digest, "revisit" if original else "response", original)
         )
-    assert len(found := tuples(listing)) == len(PAGES) and set(found) == expected
+    expected |= {(*row[:3], "revisit", 7) for row in expected if row[0] == 7}
+    assert len(found := tuples(listing)) == len(PAGES) + 2 and set(found) == expected
     assert Store(spark, f"{tmp_path}/archive").read("payloads").count() == 3
 
 
@@ -77,11 +78,22 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
         list(warc.split_records(given[1][:-9]))
 
 
+def test_the_records_of_a_hot_payload_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    crawl = spark.range(9000).selectExpr("id page_id", "'u' url", "string(sign(id % 3) * id) html")
+    records = warc.read_archive(warc.archive_pages(crawl))
+    hot = F.count_if(F.col("payload").cast("string") == "0.0")
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).agg(hot).collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 1500
+
+
 def test_a_damaged_payload_fails_the_read(spark):
     archive = warc.archive_pages(pages(spark, PAGES[:1]))
     archive.write("payloads", archive.read("payloads").withColumn("payload", F.lit(b"rotten")))
     with pytest.raises(SparkRuntimeException, match="damaged payload"):
         records_of(archive)
+    with pytest.raises(SparkRuntimeException, match="damaged payload"):
+        warc.read_archive(archive, {"size": F.length("payload")}).select("size").collect()
 
 
 def test_no_pages_make_an_empty_archive(spark):
