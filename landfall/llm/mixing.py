@@ -173,7 +173,9 @@ def plan_mix(
     seed alone. A task holds about `group_documents` documents, however large their source.
 
     A null source is a source, a null text has size 0 and a null id is carried along. Rows equal in
-    id, source and text give one result row, which holds for each. Other columns are ignored.
+    id, source and text give one result row, which holds for each. Other columns are ignored. A
+    text of any length is taken whole or not at all. Documents of equal size go by fingerprint, and
+    of equally good roundings the first is taken. An empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", _fingerprint().alias("fingerprint"), size.alias("size"))

@@ -259,7 +259,8 @@ class SimilarityJoin:
     Words are split at ASCII white space and compared exactly. A text of fewer than `width` words
     is a single shingle. A null or wordless text has none, and is similar to nothing. Rows that
     share an id are one document, with one of their texts, the same on every run. Rows without an
-    id take no part, and other columns are ignored.
+    id take no part, and other columns are ignored. A text of any length is compared whole, a
+    similarity right at the threshold is a link, and an empty table gives no rows.
 
     `members` has `doc_id`, its `representative`, and the number of `copies` that this stands for.
     """

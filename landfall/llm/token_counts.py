@@ -107,7 +107,7 @@ def count_tokens(
     `frequent` may come from an earlier corpus, which saves a pass over this one.
 
     A null text counts as empty. Null ids and repeated rows are passed through, and other columns
-    are ignored.
+    are ignored. A text of any length is counted whole, and an empty table gives no rows.
     """
     if frequent is None:
         frequent = frequent_lengths(docs, tokenizer)

@@ -98,7 +98,9 @@ def judge_urls(
     which the prefixes of hot hosts are taken out and matched where they lie.
 
     A URL that is null or has no `://` has an empty host and path. Null ids and repeated rows are
-    passed through. Other columns are ignored, and so are rules that have a null field.
+    passed through. A URL may be of any length, and an empty table gives no rows. Other columns are
+    ignored. So are rules that can fit no URL: with a null field, a slash in the host, or a path
+    that is not empty and starts without one.
     """
     lookup = _rule_lookup(rules, prefix_bytes)
     keyed = pages.select(F.struct("page_id", "url").alias("page"))
