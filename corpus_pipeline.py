@@ -8,40 +8,74 @@ table passes through them all. The operators' docstrings say what nulls and repe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import read_corpus_table, stage, without_documents
+from landfall.llm.frames import lean_settings, read_corpus_table, stage, without_documents
 from landfall.llm.jobs import SOURCE_WEIGHTS, packing_layout
 from landfall.llm.line_dedup import remove_repeated_chunks
 from landfall.llm.mixing import apply_mix, plan_mix
 from landfall.llm.quality import judge_quality
 from landfall.llm.similarity import redundant_documents
+from landfall.sources.scratch import release, scratch_scope
+from landfall.sources.store import Store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outside their perplexity band."""
+    """Drop documents that are too short, too repetitive, or outside their perplexity band.
+
+    Null and empty texts are too short. Copies of a good text all stay, however many they are. Rows
+    that share an id, or all lack one, go together if one of them fails.
+    """
     return without_documents(docs, judge_quality(docs).where("NOT kept"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage, and drop documents that have no word left."""
+    """Keep only the first occurrence of each passage, and drop documents that have no word left.
+
+    Null and empty texts have none. Rows equal in id and text are cleaned alike, and all stay.
+    """
     cleaned = remove_repeated_chunks(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _before_trimming(docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each document with the raw text of its id, provided that this holds all of its lines."""
+    originals = raw.groupBy("doc_id").agg(F.min("text").alias("raw")).hint("merge")
+    both = docs.select("doc_id", "text").join(originals, "doc_id", "left")
+    foreign = F.array_except(F.split("text", "\n"), F.split("raw", "\n"))
+    text = F.when(F.array_size(foreign) == 0, F.col("raw")).otherwise(F.col("text"))
+    return stage(both.select("doc_id", text.alias("text")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
-    return without_documents(docs, redundant_documents(docs))
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Line dedup has taken from a near copy just what it shared with its original. So documents are
+    compared both as they are and as they stand in the folder, and a copy in either sense goes. Null
+    and empty texts and rows without an id stay. Rows that share an id stay or go together.
+    """
+    whole = _before_trimming(docs, read_corpus_table(spark, sf_dir, "documents"))
+    copies = stage(redundant_documents(whole))
+    release(whole)
+    return without_documents(docs, copies.union(redundant_documents(docs)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. A repeat keeps its `doc_id`."""
+    """Drop or repeat documents until each source has its share. A repeat keeps its `doc_id`.
+
+    A null source is a source, null and empty texts weigh nothing, and equal rows share their fate.
+    """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and lay its pieces out in training sequences."""
-    return packing_layout(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Tokenize every row and lay its pieces out in training sequences, keeping repeats apart.
+
+    A null or empty text is the end id alone, and a very long one is cut into many pieces.
+    """
+    return packing_layout(docs, output=output)
 
 
 STAGES = [
@@ -53,9 +87,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's `documents`, storing each result for the next to read."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's `documents`, and return where each piece lies.
+
+    With `output`, the `sequences` themselves are committed there, with their token ids. A stage's
+    result is stored for the next to read, and deleted once that has stored its own.
+    """
+    rows, between = read_corpus_table(spark, sf_dir, "documents"), Store(spark)
     for _, step in STAGES:
-        rows = stage(step(spark, rows, sf_dir))
+        options = {"output": output} if step is pack_sequences else {}
+        with scratch_scope(spark), lean_settings(spark):
+            rows = between.write("rows", step(spark, rows, sf_dir, **options))
+        between.commit()
+        between.expire()
     return rows
