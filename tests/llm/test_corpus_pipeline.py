@@ -1,25 +1,34 @@
+import zlib
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from landfall.llm import jobs
 from landfall.sources.scratch import materialize
+from landfall.sources.store import Store
 from landfall.sources.tables import table_path
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     writer = Writer(1)
     passage, short = "\n".join(writer.lines(5)), writer.line(50)
     texts = dict(enumerate(ODD_TEXTS)) | {number: writer.line(90) for number in range(100, 250)}
     texts |= {300: f"{writer.line()}\n{passage}", 301: f"{passage}\n{writer.line()}", 302: passage}
     texts |= {400: writer.altered(texts[100], 1), 401: short, 402: short}
+    # Line dedup takes the first half of this near copy, and leaves the rest with its added spaces.
+    lines = writer.lines(12)
+    near = [*lines[:6], *(line + " " * (n % 2) for n, line in enumerate(lines[6:], 1)), "the end"]
+    texts |= {500: "\n".join(lines), 501: "\n".join(near)}
     rows = [(key, text, "en", ("a", "b", None)[key % 3]) for key, text in texts.items()]
     docs = document_rows(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
 
     results, current = [], docs
     for _, step in corpus_pipeline.STAGES[:-1]:
-        current = materialize(step(spark, current, ""))
+        current = materialize(step(spark, current, str(tmp_path)))
         assert current.dtypes == docs.dtypes
         results.append(current.collect())
     good, trimmed, distinct, mixed = (Counter(row.doc_id for row in rows) for rows in results)
@@ -27,13 +36,49 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert set(good - trimmed) == {302}
     assert [row.doc_id for row in results[1] if passage in row.text] == [300]
     assert all(row.n_chars == len(row.text) for row in results[1])
-    assert set(trimmed - distinct) == {400, 402}
+    assert set(trimmed - distinct) == {400, 402, 501}
     assert set(mixed) < set(distinct) and max(mixed.values()) == 2
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, current, "").collect()
     assert Counter(piece.doc_id for piece in pieces) == mixed
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows(spark, tmp_path_factory, with_siblings, name):
+    def check(name: str) -> None:
+        writer, folder = Writer(2), str(tmp_path_factory.mktemp(name))
+        long = "\n".join(f"the same words on line {n}" for n in range(20_000))
+        rows = [*enumerate(ODD_TEXTS), *((n, writer.line(90)) for n in range(100, 130))]
+        rows += [*[(200, writer.line(90))] * 2, (None, writer.line(90)), (300, long)]
+        docs = document_rows(spark, [(*row, None, None) for row in rows])
+        # The folder holds other texts under these ids, which must not make copies of them.
+        documents(spark, ["all the same"] * 400).write.parquet(table_path(folder, "documents"))
+
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        firsts = result.where("piece = 0") if name == "packing" else result
+        found = Counter(row.doc_id for row in firsts.collect())
+        lost = {"quality_rules": [*range(len(ODD_TEXTS)), 300], "line_dedup": range(3)}
+        assert found == Counter(key for key, _ in rows if key not in lost.get(name, ()))
+        assert name == "packing" or result.dtypes == docs.dtypes
+
+    with_siblings(check)
+
+
+def test_the_sample_ends_in_sequences_without_two_documents_of_a_class(spark, sample, tmp_path):
+    pieces = corpus_pipeline.run(spark, sample, str(tmp_path)).collect()
+    classes = dict(jobs.near_duplicate_classes(spark, sample).drop("n_links").collect())
+    packed = {piece.doc_id for piece in pieces}
+    assert len({classes[key] for key in packed}) == len(packed) > 500
+    assert len({(piece.doc_id, piece.piece, piece.sequence_id) for piece in pieces}) == len(pieces)
+
+    stored = Store(spark, str(tmp_path)).read("sequences")
+    sequences = dict(stored.select("sequence_id", "ids").collect())
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
