@@ -307,7 +307,8 @@ def refresh_many_deliveries(
     store = open_summary(spark, data_dir, output)
     received = read_table(spark, data_dir, "session_deliveries")
     firsts = received.groupBy("delivery").agg(F.min("arrival_no").alias("arrival_no"))
-    for name, arrival in firsts.orderBy("arrival_no", "delivery").collect():
+    names = Lookup.build(firsts.select("arrival_no", "delivery"), ["delivery"])
+    for arrival, name in sorted(names.fetch("names of the deliveries")):
         rows = received.where((F.col("arrival_no") == arrival) & (F.col("delivery") == name))
         apply_delivery(store, name, rows.select(*SESSIONS.names))
     return store.read("summary")

@@ -26,6 +26,9 @@ SIZE_DEPENDENT = [
     "clean_sessions",
     "summarize_sessions",
     "refresh_session_summary",
+    "refresh_many_deliveries",
+    "upsert_users",
+    "score_with_stored_weights",
     "user_action_top_values",
     "session_value_counts",
     "describe_user_numbers",
@@ -81,6 +84,9 @@ def test_on_sample_tables(spark, sample, with_siblings, name):
         "ingest_users_csv",
         "csv_to_inferred_features",
         "class_weights",
+        "weighted_targets",
+        "refresh_session_summary",
+        "upsert_users",
         "stream_user_summary",
     ],
 )
