@@ -112,18 +112,20 @@ def _blocks(
 
 def _assign(state: DataFrame, history: Sequence[np.ndarray]) -> tuple[DataFrame, int]:
     """Store all vectors with their new bounds. Also tells how many were compared with all."""
-    shared, now = state.sparkSession.sparkContext.broadcast(Centroids.after(history)), len(history)
+    shared = state.sparkSession.sparkContext.broadcast(tuple(Centroids.after(history)))
+    now = len(history) - 1
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, vectors in _blocks(batches, shared.value.present):
+        centroids = Centroids(*shared.value)
+        for block, vectors in _blocks(batches, centroids.present):
             before = Bounds.unknown(len(block))
-            if now > 1:
+            if now:
                 before = Bounds(*(block[name].to_numpy() for name in Bounds._fields))
             kept = {"vec_id": block["vec_id"], "vector": block["vector"]}
-            after = before.renewed(vectors, shared.value)
+            after = before.renewed(vectors, centroids)
             yield pa.record_batch(kept | {"previous": before.cluster} | after._asdict())
 
-    seen, rescanned = Observation(), F.count_if(F.col("lower_at") == now - 1).alias("rescanned")
+    seen, rescanned = Observation(), F.count_if(F.col("lower_at") == now).alias("rescanned")
     stored = stage(state.mapInArrow(assign, _STATE_SCHEMA).observe(seen, rescanned))
     shared.destroy()
     release(state)

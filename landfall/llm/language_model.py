@@ -27,6 +27,7 @@ from landfall.llm.pair_counts import (
     BLOCK_BYTES,
     PASSES,
     Codebook,
+    commonest_words,
     count_pairs,
     due_in,
     hashes_of,
@@ -90,8 +91,9 @@ def _partial_tallies(counts: DataFrame, codes: Broadcast, word_shards: int) -> D
     """What each shard of the counts, the `sender`, knows about the words in its entries."""
 
     def send(batches: Batches) -> Iterator[dict]:
+        book = Codebook(codes.value)
         for row in rows_of(batches):
-            words, entries = _entries(codes.value.run(unpack_run(row))[1])
+            words, entries = _entries(book.run(unpack_run(row))[1])
             for message in deal_run(words, tally(*entries, len(words)), word_shards):
                 yield message | {"sender": row["shard"]}
 
@@ -128,8 +130,9 @@ def _with_costs(
                 yield run_row(message["sender"], asked, complete[:, np.searchsorted(words, asked)])
 
     def price(batches: Batches) -> Iterator[dict]:
+        book = Codebook(codes.value)
         for packed, replies in deliveries(batches):
-            hashes, counted = codes.value.run(packed)
+            hashes, counted = book.run(packed)
             _, entries = _entries(counted)
             _, complete = add_up(map(unpack_run, replies))
             costs = smoothing.costs(*entries, complete)
@@ -170,7 +173,7 @@ class LanguageModel:
         if words is None:
             (words,) = docs.selectExpr("nvl(sum(octet_length(text)), 0) div 5").first()
         shards = shards or max(PASSES * shuffle_partitions(spark), -(-words // SHARD_WORDS))
-        codes = spark.sparkContext.broadcast(Codebook.fit(docs, words))
+        codes = commonest_words(docs, words)
         parts = _in_passes(lambda turn: count_pairs(docs, codes, shards, turn, 1 + leave_one_out))
         counts = _stacked(parts)
         sent = _partial_tallies(counts, codes, _fewer(shards))

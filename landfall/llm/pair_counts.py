@@ -8,7 +8,6 @@ codes, and the hash by which entries are sorted is worked out again where it is
 import itertools
 from collections.abc import Iterator
 from operator import itemgetter
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -78,20 +77,6 @@ class Codebook:
         self.codes = np.zeros(_CODE_SLOTS, np.int32)
         self.codes[slots] = codes
 
-    @classmethod
-    def fit(cls, docs: DataFrame, words: int) -> Self:
-        """Choose the coded words for texts that have about so many in all."""
-
-        def count(batches: Batches) -> Batches:
-            for block in text_blocks(batches):
-                counted = np.unique_counts(pairs_of(block["text"])[0][1, ::2])
-                yield pa.record_batch(list(counted), ["word", "count"])
-
-        sample = docs.select("text").sample(min(CODE_SAMPLE_WORDS / max(words, 1), 1.0), seed=0)
-        counts = sample.mapInArrow(count, "word long, count long").groupBy("word").sum("count")
-        commonest = counts.orderBy(F.desc("sum(count)")).limit(CODED_WORDS).select("word")
-        return cls(commonest.toArrow()["word"].to_numpy())
-
     def row(self, shard: int, values: np.ndarray) -> dict:
         """The values of a run, addressed to a shard."""
         pairs = values[1:]
@@ -109,6 +94,20 @@ class Codebook:
         return hashes[order], np.vstack([counts, pairs]).take(order, axis=1)
 
 
+def commonest_words(docs: DataFrame, words: int) -> Broadcast:
+    """What a `Codebook` is made from, for texts that have about so many words in all."""
+
+    def count(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            counted = np.unique_counts(pairs_of(block["text"])[0][1, ::2])
+            yield pa.record_batch(list(counted), ["word", "count"])
+
+    sample = docs.select("text").sample(min(CODE_SAMPLE_WORDS / max(words, 1), 1.0), seed=0)
+    counts = sample.mapInArrow(count, "word long, count long").groupBy("word").sum("count")
+    commonest = counts.orderBy(F.desc("sum(count)")).limit(CODED_WORDS).select("word")
+    return docs.sparkSession.sparkContext.broadcast(commonest.toArrow()["word"].to_numpy())
+
+
 def count_pairs(docs: DataFrame, codes: Broadcast, shards: int, turn: int, least: int) -> DataFrame:
     """A row for each of one turn's shards, with all words and the bigrams that reach `least`."""
 
@@ -118,17 +117,19 @@ def count_pairs(docs: DataFrame, codes: Broadcast, shards: int, turn: int, least
         return hashes[due], np.vstack([np.ones_like(due), pairs.take(due, axis=1)])
 
     def count(batches: Batches) -> Iterator[dict]:
+        book = Codebook(codes.value)
         for block in text_blocks(batches, BLOCK_BYTES):
             parts = (occurrences(part["text"]) for part in text_blocks([block]))
             hashes, values = add_up(parts, summed=1)
             for shard, part in by_shard(hashes, shards):
-                yield codes.value.row(shard, values[:, part])
+                yield book.row(shard, values[:, part])
 
     def merge(batches: Batches) -> Iterator[dict]:
+        book = Codebook(codes.value)
         for shard, rows in itertools.groupby(rows_of(batches), itemgetter("shard")):
-            _, values = add_up((codes.value.run(unpack_run(row)) for row in rows), summed=1)
+            _, values = add_up((book.run(unpack_run(row)) for row in rows), summed=1)
             if (needed := (values[0] >= least) | (values[1] == ALONE)).any():
-                yield codes.value.row(shard, values[:, needed])
+                yield book.row(shard, values[:, needed])
 
     sent = map_to_rows(docs.select("text"), count)
     return map_to_rows(sent.repartition("shard").sortWithinPartitions("shard"), merge)
