@@ -1,4 +1,4 @@
-"""Size limits that decide how work is spread. They never change a result."""
+"""Size limits that decide how work is spread."""
 
 from pyspark.sql import SparkSession
 
