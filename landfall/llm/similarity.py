@@ -362,7 +362,10 @@ def redundant_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()
     similar = hubs.withColumns(ends).join(spokes, list(ends), "left_semi").drop(*ends)
     attached = similar.unionByName(hubs.where("doc_id = hub.doc_id")).select("doc_id", "hub")
 
-    entries = shared.select("doc_id", "size", "bucket").join(attached, "doc_id", "left")
+    per_document = shared.groupBy("doc_id", "size").agg(F.collect_list("bucket").alias("buckets"))
+    entries = per_document.join(attached, "doc_id", "left").selectExpr(
+        "doc_id", "size", "hub", "explode(buckets) AS bucket"
+    )
     led = with_shared_totals(entries, "bucket", "doc_id", {"main": (F.max, "hub")})
     rest = join(led.selectExpr("doc_id", "size", "bucket", "(hub = main) IS TRUE AS settled"))
     roots = connected_components(spokes.union(rest.tile_links().drop("links")))
