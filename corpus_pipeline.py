@@ -8,7 +8,13 @@ table passes through them all. The operators' docstrings say what nulls and repe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import lean_settings, read_corpus_table, stage, without_documents
+from landfall.llm.frames import (
+    beside_texts,
+    lean_settings,
+    read_corpus_table,
+    stage,
+    without_documents,
+)
 from landfall.llm.jobs import SOURCE_WEIGHTS, packing_layout
 from landfall.llm.line_dedup import remove_repeated_chunks
 from landfall.llm.mixing import apply_mix, plan_mix
@@ -39,12 +45,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def _before_trimming(docs: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each document with the raw text of its id, provided that this holds all of its lines."""
-    originals = raw.groupBy("doc_id").agg(F.min("text").alias("raw")).hint("merge")
-    both = docs.select("doc_id", "text").join(originals, "doc_id", "left")
-    foreign = F.array_except(F.split("text", "\n"), F.split("raw", "\n"))
-    text = F.when(F.array_size(foreign) == 0, F.col("raw")).otherwise(F.col("text"))
-    return stage(both.select("doc_id", text.alias("text")))
+    """The raw rows that `docs` were cut from: they have the same id, and all of the lines."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = beside_texts(docs.select("doc_id", lines.alias("left")))
+    both = raw.select("doc_id", "text").join(left, "doc_id")
+    return stage(both.where(F.array_size(F.array_except("left", lines)) == 0).drop("left"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
