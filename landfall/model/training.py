@@ -7,6 +7,7 @@ network, the executors also update the weights whose number grows with the data.
 The loss is flat below its probability floor. The first steps of a wide network can throw all rows
 of a label down there, where nothing pulls them back. A network from a seed therefore starts again
 from the next seed once a label has had no fit row above the floor for `PATIENCE` epochs running.
+It does so only within its first `TRIAL_EPOCHS`, so a long run never throws its progress away.
 """
 
 import logging
@@ -29,6 +30,7 @@ from landfall.sources.scratch import release
 log = logging.getLogger(__name__)
 
 PATIENCE = 5
+TRIAL_EPOCHS = 50
 # After this many new starts, training goes on with whatever the last one gives.
 MAX_RESTARTS = 30
 _SUBSETS = (FIT, HOLDOUT)
@@ -70,9 +72,12 @@ class Learner:
         return isinstance(self.network, WideNetwork)
 
     def advance(self, gradient: np.ndarray, step_size: float, lost_a_label: bool) -> None:
-        """Take a step, or start again if a label has been lost for too long."""
+        """Take a step, or start again if a young network has lost a label for too long."""
         self.epochs_adrift = self.epochs_adrift + 1 if lost_a_label else 0
-        if self.seed is None or self.epochs_adrift < PATIENCE or self.restarts == MAX_RESTARTS:
+        on_trial = self.updates < TRIAL_EPOCHS and self.restarts < MAX_RESTARTS
+        if self.seed is None or self.epochs_adrift < PATIENCE or not on_trial:
+            if self.epochs_adrift == PATIENCE:
+                log.warning("a label was lost by update %d; training goes on", self.updates)
             self.update(gradient, step_size)
             return
         self.restarts += 1

@@ -14,7 +14,7 @@ from landfall.model.inputs import UNSET, Inputs
 from landfall.model.network import DRAW_INPUTS, Network
 from landfall.model.perceptron import as_mllib_vectors, fit_perceptron
 from landfall.model.scoring import with_probabilities
-from landfall.model.training import PATIENCE, Learner, train
+from landfall.model.training import PATIENCE, TRIAL_EPOCHS, Learner, train
 from landfall.model.weights import open_network, read_network, weights_table
 from landfall.model.wide import WideNetwork, seeded_network
 from landfall.sources.store import Store
@@ -97,6 +97,14 @@ def test_only_a_seeded_learner_starts_again_after_losing_a_label(examples):
     assert (fixed.restarts, seeded.restarts, len(seeded.history)) == (0, 1, 2)
 
 
+def test_a_label_lost_late_in_a_run_costs_no_progress(caplog):
+    learner = Learner.start(Network.zeros(SIZES), seed=7)
+    for epoch in range(2 * TRIAL_EPOCHS):
+        learner.advance(np.ones(51), 0.05, lost_a_label=epoch > TRIAL_EPOCHS - PATIENCE)
+    assert (learner.restarts, learner.updates) == (0, 2 * TRIAL_EPOCHS)
+    assert caplog.text.count("a label was lost") == 1
+
+
 def test_a_rows_probabilities_do_not_depend_on_its_neighbours():
     network, random = Network.random((157, 50, 66, 12), seed=2), np.random.default_rng(2)
     rows = Inputs(random.random((301, 23)), random.choice([UNSET, *range(23, 157)], (301, 13)))
