@@ -1,8 +1,8 @@
-"""Exact medians of groups that keep growing, without rereading what they hold.
+"""Exact medians of groups that keep changing, without rereading what they hold.
 
 Two stored tables only ever get rows added: each group's histogram, and the counts of its values in
 buckets by group and bin. The histogram shows which bin holds a median, and only the bucket of that
-bin is read.
+bin is read. A value is taken out again by adding a negative count.
 """
 
 from collections.abc import Sequence
@@ -37,22 +37,32 @@ class RunningMedians:
 
         Nulls and NaN are no values. A null key is a group like any other.
         """
+        return materialize(self._count(store, rows, 1)[0])
+
+    def remove(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Undo the `add` of `rows`. A group that has no value left is returned with a null."""
+        medians, touched = self._count(store, rows, -1)
+        groups = medians.unionByName(touched.select(*self.keys), allowMissingColumns=True)
+        return materialize(groups.groupBy(*self.keys).agg(F.max(self.column).alias(self.column)))
+
+    def _count(self, store: Store, rows: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
+        """The medians after counting each of `rows` `sign` times, and the bins that changed."""
         keys = list(self.keys)
         values, bins = Buckets(self.name, [*keys, "_bin"]), Buckets(f"{self.name}_histogram", keys)
 
         def fold_values(some: DataFrame) -> DataFrame:
             sums = some.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
-            return with_first_bin(sums)
+            return with_first_bin(sums.where("_weight != 0"))
 
         def fold_bins(some: DataFrame) -> DataFrame:
             return merge_histograms(some, keys)
 
-        counted = fold_values(weighted_values(rows, keys, self.column))
-        added = first_histogram(values.append(store, counted, fold_values), keys)
+        signed = weighted_values(rows, keys, self.column).withColumn("_weight", F.lit(sign))
+        added = first_histogram(values.append(store, fold_values(signed), fold_values), keys)
         arrived = bins.append(store, added, fold_bins)
         groups = arrived.select(F.struct(*keys).alias("_group"))
         grown = bins.near(store, arrived).join(groups, F.struct(*keys) == F.col("_group"), "semi")
         searches = start_searches(fold_bins(grown.repartition(*keys)), keys, [50])
         searched = with_first_bin(searches.table.withColumnRenamed("_low", "_value"))
         medians = finish_searches(values.near(store, searched), searches)
-        return materialize(medians.select(*keys, F.col("value").alias(self.column)))
+        return medians.select(*keys, F.col("value").alias(self.column)), arrived

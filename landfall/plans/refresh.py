@@ -10,15 +10,16 @@ repairs of other users. So the store also keeps what can be added to:
 The users of a delivery are summarised again, and so are those who rely on a mode that moved. Those
 who rely on a median that moved only get their times anew. Every table lies in hash buckets of its
 key, and a delivery reads and writes only the buckets of these users and their actions.
+
+Counts can be subtracted too, so users are withdrawn in the same way, with all their influence.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
-from landfall.functions.literals import texts_sql
 from landfall.operators.imputation import mode_fills
 from landfall.operators.lookup import Lookup
 from landfall.operators.running_medians import RunningMedians
@@ -32,8 +33,15 @@ from landfall.plans.cleaning import (
     usable_events,
     user_fills,
 )
-from landfall.plans.summary import TIME_MERGES, summarize_tallies, with_average
+from landfall.plans.summary import (
+    SUMMARY_COLUMNS,
+    TIME_MERGES,
+    event_counts,
+    summarize_tallies,
+    with_average,
+)
 from landfall.sources.buckets import Buckets
+from landfall.sources.ledger import Ledger
 from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, SESSIONS
 from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.store import Store
@@ -46,6 +54,7 @@ _RELIERS = Buckets("reliers", ["action"])
 _VOTES = Buckets("votes", ["action"])
 _FILLS = Buckets("action_fills", ["action"])
 _SECONDS = RunningMedians("seconds", ["action"], "secs_elapsed")
+_DELIVERIES = Ledger("deliveries")
 
 # How the columns that record deliveries merge. The first log is delivery 0.
 _LATE_MERGES = {"late_events": "sum", "delivery_no": "max"}
@@ -98,19 +107,22 @@ def _habits(tallies: DataFrame) -> DataFrame:
     return mode_fills(tallies, USER_ACTION, ACTION_LABELS, weight="events")
 
 
-def _summarize(store: Store, repaired: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    return summarize_tallies(repaired, heavy, _LATE_MERGES).selectExpr(
-        "* EXCEPT (delivery_no)",
-        f"get({texts_sql(store.facts['deliveries'])}, delivery_no - 1) AS last_delivery",
-        "late_events = action_count AS is_new",
-    )
+def _votes_of(tallies: DataFrame, sign: int = 1) -> DataFrame:
+    votes = action_votes(tallies, _habits(tallies))
+    return votes.withColumns({column: sign * F.col(column) for column in ("count", "events")})
+
+
+def _summarize(repaired: DataFrame, heavy: HeavyKeys, last_delivery: Column) -> DataFrame:
+    summary = summarize_tallies(repaired, heavy, _LATE_MERGES)
+    named = summary.withColumn("last_delivery", last_delivery.cast("string"))
+    return named.selectExpr("* EXCEPT (delivery_no)", "late_events = action_count AS is_new")
 
 
 def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
     """Write the first `summary` of a store, with what later deliveries need."""
     if "summary" in store:
         raise ValueError(f"{store.location} already holds a summary")
-    events, store.facts["deliveries"] = usable_events(sessions), []
+    events = usable_events(sessions)
 
     def per_user() -> tuple[DataFrame, Lookup, DataFrame]:
         tallies = _TALLIES.write(store, _tally_delivery(events, 0))
@@ -127,7 +139,7 @@ def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
         lambda: HeavyKeys.find(tallies, ["user_id"]),
         lambda: _RELIERS.write(store, _reliers_of(tallies)),
     )
-    summary = _summarize(store, repair_tallies(tallies, [by_user, by_action]), heavy)
+    summary = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, F.lit(None))
     return side_by_side(
         store.spark,
         lambda: SUMMARY.write(store, summary),
@@ -136,33 +148,33 @@ def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
     )[0]
 
 
-def _vote_again(store: Store, events: DataFrame) -> tuple[DataFrame, Lookup, DataFrame]:
-    """Swap the votes of a delivery's users for their new ones.
+def _vote_again(store: Store, delivery: DataFrame) -> tuple[DataFrame, Lookup, DataFrame]:
+    """Swap the votes of a tallied delivery's users for their new ones.
 
-    Returns the tallies of the delivery, its users, and all tallies of these users.
+    Returns the stored tallies of the delivery, its users, and all tallies of these users.
     """
     arrived, users = side_by_side(
         store.spark,
-        lambda: materialize(_tally_delivery(events, len(store.facts["deliveries"]))),
-        lambda: Lookup.build(events.select("user_id").distinct(), ["user_id"]),
+        lambda: materialize(delivery),
+        lambda: Lookup.build(delivery.select("user_id").distinct(), ["user_id"]),
     )
     before = materialize(users.join(_TALLIES.near(store, users.table), "left_semi"))
     after = before.unionByName(arrived)
     # A habit belongs to a user and an action, so the votes of other pairs stand.
     swayed = before.join(arrived, list(USER_ACTION), "left_semi")
-    old, new = (action_votes(t, _habits(t)) for t in (swayed, swayed.unionByName(arrived)))
-    withdrawn = old.withColumns({"count": -F.col("count"), "events": -F.col("events")})
-    _VOTES.append(store, _fold_votes(new.unionByName(withdrawn)), _fold_votes)
+    swapped = _votes_of(swayed.unionByName(arrived)).unionByName(_votes_of(swayed, -1))
+    _VOTES.append(store, _fold_votes(swapped), _fold_votes)
     return arrived, users, after
 
 
-def _new_fills(store: Store, arrived: DataFrame, medians: DataFrame) -> Lookup:
-    """The fills of a delivery's actions, and for each column whether it has `moved`."""
-    actions = arrived.select("action").distinct()
+def _new_fills(store: Store, changed: DataFrame, medians: DataFrame) -> Lookup:
+    """The fills of the actions in some tallies, and for each column whether it has `moved`."""
+    actions = changed.select("action").distinct()
     votes = _fold_votes(_VOTES.near(store, actions).join(actions, "action", "left_semi"))
     old = _FILLS.near(store, actions).select("action", F.struct(*_LACKING).alias("old"))
-    both = action_fills(votes, medians).join(old, "action", "left")
-    timed = both.withColumn("secs_elapsed", F.coalesce("secs_elapsed", "old.secs_elapsed"))
+    new = action_fills(votes, medians.withColumn("timed", F.lit(True)))
+    median = F.expr("if(timed, secs_elapsed, old.secs_elapsed)")
+    timed = new.join(old, "action", "left").withColumn("secs_elapsed", median).drop("timed")
     moves = ", ".join(f"old IS NOT NULL AND NOT old.{c} <=> {c} AS {c}" for c in _LACKING)
     return Lookup.build(timed.selectExpr("* EXCEPT (old)", f"struct({moves}) AS moved"), ["action"])
 
@@ -186,12 +198,15 @@ def _retimed(summary: DataFrame, gaps: DataFrame, by_action: Lookup) -> DataFram
     joined = summary.join(
         times.toDF("user_id", *(f"new_{c}" for c in TIME_MERGES)), "user_id", "left"
     )
-    updated = joined.withColumns({c: F.coalesce(f"new_{c}", c) for c in TIME_MERGES})
+    # Only the duration is never null. The extremes become so when a median is gone.
+    updated = joined.withColumns({c: F.nvl2("new_duration", f"new_{c}", c) for c in TIME_MERGES})
     return with_average(updated).select(*summary.columns)
 
 
-def _summarize_again(store: Store, tallies: DataFrame, delivered: Lookup, others: Lookup) -> None:
-    """Replace the summaries of a delivery's users, whose `tallies` these are, and of bystanders."""
+def _summarize_again(
+    store: Store, tallies: DataFrame, users: Lookup, others: Lookup, last_delivery: Column
+) -> None:
+    """Replace the summaries of `users`, who now have just these `tallies`, and of bystanders."""
     counts = "count_if(relabelled) AS relabelled", "count_if(NOT relabelled) AS retimed"
     store.facts["bystanders"] = affected = others.table.selectExpr(*counts).first().asDict()
     relabelled, retimed = others.where("relabelled"), others.where("NOT relabelled")
@@ -208,17 +223,20 @@ def _summarize_again(store: Store, tallies: DataFrame, delivered: Lookup, others
         lambda: Lookup.over(_FILLS.near(store, actions), ["action"], demand="events"),
         lambda: HeavyKeys.find(tallies, ["user_id"]),
     )
-    redone = _summarize(store, repair_tallies(tallies, [by_user, by_action]), heavy)
+    redone = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, last_delivery)
 
     def change(summary: DataFrame) -> DataFrame:
-        kept = delivered.join(summary, "left_anti")
+        kept, added = users.join(summary, "left_anti"), redone
         if affected["relabelled"]:
             kept = relabelled.join(kept, "left_anti")
+            names = summary.selectExpr("user_id", "last_delivery AS earlier")
+            known = redone.join(relabelled.join(names, "left_semi"), "user_id", "left")
+            added = known.withColumn("last_delivery", F.coalesce("last_delivery", "earlier"))
         if affected["retimed"]:
             kept = _retimed(kept, gaps, by_action)
-        return kept.unionByName(redone)
+        return kept.unionByName(added.drop("earlier"))
 
-    SUMMARY.update(store, delivered.table.union(others.table.select("user_id")), change)
+    SUMMARY.update(store, users.table.union(others.table.select("user_id")), change)
 
 
 def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None:
@@ -228,12 +246,13 @@ def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None
     `name` that was merged before gives None. The fact `bystanders` tells how many other users were
     `relabelled`, and how many `retimed`.
     """
-    if name in store.facts["deliveries"]:
+    if (number := _DELIVERIES.enter(store, name)) is None:
         return None
-    store.facts["deliveries"].append(name)
-    events = usable_events(late)
+    events, named = usable_events(late), F.when(F.col("delivery_no") == number, name)
     (arrived, delivered, tallies), medians = side_by_side(
-        store.spark, lambda: _vote_again(store, events), lambda: _SECONDS.add(store, events)
+        store.spark,
+        lambda: _vote_again(store, _tally_delivery(events, number)),
+        lambda: _SECONDS.add(store, events),
     )
     fills = _new_fills(store, arrived, medians)
     others, *_ = side_by_side(
@@ -245,7 +264,7 @@ def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None
     )
     side_by_side(
         store.spark,
-        lambda: _summarize_again(store, tallies, delivered, others),
+        lambda: _summarize_again(store, tallies, delivered, others, named),
         lambda: _RELIERS.append(store, _reliers_of(arrived), _fold_reliers),
     )
     return delivered.table.union(others.table.select("user_id"))
@@ -264,6 +283,68 @@ def apply_delivery(store: Store, name: str, late: DataFrame) -> bool:
     return True
 
 
+def _require_same_events(stored: DataFrame, given: DataFrame) -> None:
+    """Fail unless two tables of tallies agree, up to the rounding of their sums."""
+    exact = [column for column in given.columns if column != "duration"]
+    rounding = "1e-9 * events * greatest(abs(min_duration), abs(max_duration), 0)"
+    agree = F.expr(f"count(*) = 2 AND max(duration) <= min(duration) + {rounding} AS agree")
+    both = stored.select(*given.columns).union(given).groupBy(*exact).agg(agree)
+    if odd := both.where("NOT agree").first():
+        raise ValueError(f"the events of user {odd.user_id!r} are not those in the summary")
+
+
+def withdraw_users(store: Store, logged: DataFrame) -> DataFrame | None:
+    """Write the store as if some users had never been logged. Returns who may have changed.
+
+    `logged` must hold all their events, late ones included, because seconds are kept by action and
+    not by user. Events that do not add up to a user's tallies are refused before any write. Users
+    whom the store lacks are ignored, and if it lacks them all the result is None. A later delivery
+    may bring a user back as new. Superseded folders still hold the withdrawn rows.
+    """
+    events = usable_events(logged)
+    given = materialize(tally(events))
+    named = Lookup.build(given.select("user_id").distinct(), ["user_id"])
+    theirs = materialize(_fold_tallies(named.join(_TALLIES.near(store, named.table), "left_semi")))
+    if theirs.isEmpty():
+        return None
+    users = Lookup.build(theirs.select("user_id").distinct(), ["user_id"])
+    _require_same_events(theirs, users.join(given, "left_semi"))
+
+    def without_them(rows: DataFrame) -> DataFrame:
+        return users.join(rows, "left_anti")
+
+    medians, *_ = side_by_side(
+        store.spark,
+        lambda: _SECONDS.remove(store, users.join(events, "left_semi")),
+        lambda: _VOTES.append(store, _votes_of(theirs, -1), _fold_votes),
+        lambda: _TALLIES.update(store, users.table, without_them),
+        lambda: _GAPS.update(store, users.table, without_them),
+        lambda: _RELIERS.update(store, _reliers_of(theirs), without_them),
+    )
+    fills, actions = _new_fills(store, theirs, medians), theirs.select("action").distinct()
+
+    def refilled(old: DataFrame) -> DataFrame:
+        # An action that only they performed has no new fills, and must not keep its old ones.
+        return old.join(actions, "action", "left_anti").unionByName(fills.table.drop("moved"))
+
+    others, _ = side_by_side(
+        store.spark,
+        lambda: _bystanders(store, fills, users),
+        lambda: _FILLS.update(store, actions, refilled),
+    )
+    _summarize_again(store, theirs.limit(0), users, others, F.lit(None))
+    return users.table.union(others.table.select("user_id"))
+
+
+def first_arrivals(received: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Each delivery's name and the events of its first arrival, in the order of these arrivals."""
+    firsts = received.groupBy("delivery").agg(F.min("arrival_no").alias("arrival_no"))
+    names = Lookup.build(firsts.select("arrival_no", "delivery"), ["delivery"])
+    for arrival, name in sorted(names.fetch("names of the deliveries")):
+        rows = received.where((F.col("arrival_no") == arrival) & (F.col("delivery") == name))
+        yield name, rows.select(*SESSIONS.names)
+
+
 def content_name(events: DataFrame) -> str:
     """A name that deliveries share if they hold the same rows, in whatever files and order."""
     # The hash passes over nulls, so it is also told where they are.
@@ -305,10 +386,25 @@ def refresh_many_deliveries(
     run. Each delivery is committed before the next. `last_delivery` names the last to hold a user.
     """
     store = open_summary(spark, data_dir, output)
-    received = read_table(spark, data_dir, "session_deliveries")
-    firsts = received.groupBy("delivery").agg(F.min("arrival_no").alias("arrival_no"))
-    names = Lookup.build(firsts.select("arrival_no", "delivery"), ["delivery"])
-    for arrival, name in sorted(names.fetch("names of the deliveries")):
-        rows = received.where((F.col("arrival_no") == arrival) & (F.col("delivery") == name))
-        apply_delivery(store, name, rows.select(*SESSIONS.names))
+    for name, events in first_arrivals(read_table(spark, data_dir, "session_deliveries")):
+        apply_delivery(store, name, events)
     return store.read("summary")
+
+
+def withdraw_automated_accounts(
+    spark: SparkSession, data_dir: str, output: str | None = None, times_mean: float = 50
+) -> DataFrame:
+    """Take accounts with `times_mean` times the mean user's events out of the stored summary.
+
+    Such an account sways the modes and medians that repair everyone's events, so other users'
+    summaries change too. `output` must be empty, or hold the summary of just the folder's log.
+    """
+    store, sessions = open_summary(spark, data_dir, output), read_table(spark, data_dir, "sessions")
+    with scratch_scope(spark):
+        counts = materialize(event_counts(sessions))
+        limit = times_mean * counts.agg(F.avg("action_count")).scalar()
+        automated = counts.where(F.col("action_count") >= limit).selectExpr("id AS user_id")
+        logged = Lookup.build(automated, ["user_id"]).join(sessions, "left_semi")
+        if withdraw_users(store, logged) is not None:
+            store.commit()
+    return store.read("summary").select("user_id", *SUMMARY_COLUMNS)

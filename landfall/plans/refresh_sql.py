@@ -14,11 +14,12 @@ JOIN (
 ) USING (user_id)
 """
 
+FIRST_ARRIVALS = """
+FROM session_deliveries QUALIFY arrival_no = min(arrival_no) OVER (PARTITION BY delivery)
+"""
+
 REFRESH_MANY_DELIVERIES = f"""
-WITH all_events AS (
-    FROM sessions UNION ALL BY NAME
-    FROM session_deliveries QUALIFY arrival_no = min(arrival_no) OVER (PARTITION BY delivery)
-)
+WITH all_events AS (FROM sessions UNION ALL BY NAME {FIRST_ARRIVALS})
 SELECT *
 FROM (
     WITH sessions AS (SELECT * EXCLUDE (row_id, arrival_no, delivery) FROM all_events)
@@ -31,3 +32,11 @@ JOIN (
     FROM all_events GROUP BY user_id
 ) USING (user_id)
 """
+
+WITHDRAW_AUTOMATED_ACCOUNTS = f"""
+WITH people AS (
+    SELECT user_id FROM sessions WHERE user_id IS NOT NULL GROUP BY user_id
+    QUALIFY count(*) < 50 * avg(count(*)) OVER ()
+), their_events AS (FROM sessions SEMI JOIN people USING (user_id))
+FROM (WITH sessions AS (FROM their_events) FROM ({SUMMARIZE_SESSIONS}))
+"""

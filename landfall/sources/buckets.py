@@ -28,6 +28,10 @@ class Buckets:
     name: str
     keys: Sequence[str]
 
+    def count(self, store: Store) -> int:
+        """The number of rows, as the store's facts have it."""
+        return self._size(store)["rows"] if self.name in store else 0
+
     def near(self, store: Store, wanted: DataFrame) -> DataFrame:
         """All rows of the buckets that hold any key of `wanted`. No other file is opened."""
         return store.read(self.name, self._paths_near(store, wanted))

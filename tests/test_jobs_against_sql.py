@@ -65,7 +65,15 @@ def test_with_very_many_levels(spark, awkward, as_if_huge, monkeypatch, with_sib
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_sessions", "prepare_training_set", "csv_load_report", "upsert_users"]
+    "name",
+    [
+        "clean_sessions",
+        "prepare_training_set",
+        "csv_load_report",
+        "upsert_users",
+        "withdraw_automated_accounts",
+        "action_median_history",
+    ],
 )
 def test_on_sample_tables(spark, sample, with_siblings, name):
     with_siblings(partial(_check, spark, sample))
@@ -86,6 +94,8 @@ def test_on_sample_tables(spark, sample, with_siblings, name):
         "class_weights",
         "weighted_targets",
         "refresh_session_summary",
+        "withdraw_automated_accounts",
+        "action_median_history",
         "upsert_users",
         "stream_user_summary",
     ],
