@@ -2,28 +2,33 @@
 
 Such a column may have any name, so it goes through the run under a made-up one: `~` and its place
 among the sorted names. These sort after all declared columns, and in the order of the true names.
+The saved model keeps these names and types, and so can score later exports whose columns differ.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
-from landfall.functions.csv_fields import SPELLINGS, matches_sql
-from landfall.operators.encoding import FeatureLayout
+from landfall.functions.csv_fields import SPELLINGS, matches_sql, typed_sql
+from landfall.functions.literals import text_sql
+from landfall.operators.encoding import FeatureLayout, require_complete
 from landfall.operators.lookup import Lookup
 from landfall.operators.records import file_headers, read_lines
-from landfall.plans.features import fitted_features
+from landfall.plans.destination_model import DestinationModel
+from landfall.plans.features import engineer, fitted_features
 from landfall.plans.inferred_features import judge_user_lines, latest_users
 from landfall.plans.ingestion import QUARANTINE_COLUMNS, USER_COLUMNS, parse_session_lines, sort_out
-from landfall.plans.matrix import store_model_inputs
+from landfall.plans.matrix import ModelInputs, store_model_inputs
 from landfall.plans.summary import enrich, summarize_raw
 from landfall.plans.training import start_network, store_evaluation, store_submission, train_model
 from landfall.presets import SHORT_EPOCHS
 from landfall.sources.schemas import SESSIONS, TRAIN_USERS
+from landfall.sources.scratch import materialize
 from landfall.sources.store import Store
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, small_table
 
 _FURTHER = "~"
 
@@ -36,24 +41,57 @@ class FurtherColumn(NamedTuple):
     kind: str
 
 
-def infer_further_columns(users: DataFrame, headers: Lookup) -> list[FurtherColumn]:
-    """The undeclared columns of any usable header. One is a number unless a user's value is not."""
+def _undeclared_columns(users: DataFrame, headers: Lookup) -> DataFrame:
+    """Each undeclared `name` of a usable header, with the number of its values and non-numbers."""
     named = headers.table.selectExpr("explode(names) AS name", "string(NULL) AS text")
     undeclared = named.where(~F.col("name").isin(TRAIN_USERS.names))
     cells = undeclared.union(users.select(F.explode("known")))
-    numeric = f"bool_and(text IS NULL OR {matches_sql('text', SPELLINGS['double'])})"
-    kinds = cells.groupBy("name").agg(F.expr(f"if({numeric}, 'double', 'string') AS kind"))
+    non_numbers = f"count_if(NOT {matches_sql('text', SPELLINGS['double'])}) AS non_numbers"
+    return cells.groupBy("name").agg(F.count("text").alias("users"), F.expr(non_numbers))
+
+
+def infer_further_columns(users: DataFrame, headers: Lookup) -> list[FurtherColumn]:
+    """The undeclared columns of any usable header. One is a number unless a user's value is not."""
+    columns = _undeclared_columns(users, headers)
+    kinds = columns.selectExpr("name", "if(non_numbers = 0, 'double', 'string') AS kind")
     found = sorted(Lookup.build(kinds, ["name"]).fetch("column names"))
     return [FurtherColumn(f"{_FURTHER}{place:07d}", *row) for place, row in enumerate(found)]
 
 
-def store_exported_users(lines: DataFrame, store: Store) -> DataFrame:
-    """Write the typed `users`, the `user_quarantine`, and the fact `further_columns`."""
+def _column_changes(columns: DataFrame, trained: Sequence[FurtherColumn]) -> DataFrame:
+    known = small_table(columns.sparkSession, trained, "feature string, name string, kind string")
+    return columns.join(known, "name", "full").selectExpr(
+        "name",
+        "kind AS trained_as",
+        """CASE WHEN kind IS NULL THEN 'new' WHEN users IS NULL THEN 'absent'
+                WHEN kind = 'double' AND non_numbers > 0 THEN 'no longer numeric'
+                ELSE 'unchanged' END AS change""",
+        "nvl(users, 0) AS users",
+        "nvl(CASE WHEN kind IS NULL THEN users WHEN kind = 'double' THEN non_numbers END, 0)"
+        " AS ignored",
+    )
+
+
+def store_exported_users(
+    lines: DataFrame, store: Store, trained: Sequence[FurtherColumn] | None = None
+) -> DataFrame:
+    """Write the typed `users`, the `user_quarantine`, and the fact `further_columns`.
+
+    The further columns are inferred, unless a model was `trained` on some. Users then get just
+    those, with null for what is absent or no longer a number. `column_changes` tells for each
+    column what has changed, how many `users` have a value, and how many of these are `ignored`.
+    """
     headers = file_headers(lines)
     judged = judge_user_lines(lines, headers)
     users = latest_users(judged, TRAIN_USERS.names)
-    store.facts["further_columns"] = further = infer_further_columns(users, headers)
-    values = (F.col("known")[name].cast(kind).alias(feature) for feature, name, kind in further)
+    if trained is not None:
+        store.write("column_changes", _column_changes(_undeclared_columns(users, headers), trained))
+    further = infer_further_columns(users, headers) if trained is None else trained
+    store.facts["further_columns"] = further
+    values = (
+        F.expr(typed_sql(f"known[{text_sql(name)}]", kind)).alias(feature)
+        for feature, name, kind in further
+    )
     rejected = judged.where("outcome = 'quarantine'").select(*QUARANTINE_COLUMNS)
     store.write("user_quarantine", rejected)
     return store.write("users", users.select(*USER_COLUMNS, *values))
@@ -66,6 +104,25 @@ def _summarize_exported_events(lines: DataFrame, store: Store) -> DataFrame:
     return store.write("summary", summarize_raw(store.read("events")))
 
 
+def _load_exports(
+    user_lines: DataFrame,
+    session_lines: DataFrame,
+    store: Store,
+    trained: Sequence[FurtherColumn] | None = None,
+) -> DataFrame:
+    """Write the exported users and events, and return the users with their summaries."""
+    users, summary = side_by_side(
+        store.spark,
+        lambda: store_exported_users(user_lines, store, trained),
+        lambda: _summarize_exported_events(session_lines, store),
+    )
+    return enrich(users, summary)
+
+
+def _lines(spark: SparkSession, data_dir: str, name: str, folder: str | None) -> DataFrame:
+    return read_lines(spark, folder) if folder else read_table(spark, data_dir, name)
+
+
 def _in_layout_order(weights: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Renumber stored weights, in which all further inputs follow all usual ones.
 
@@ -82,6 +139,16 @@ def _in_layout_order(weights: DataFrame, layout: FeatureLayout) -> DataFrame:
     return weights.withColumn("from_unit", F.expr(position))
 
 
+def _train(
+    enriched: DataFrame, data_dir: str, store: Store, epochs: int
+) -> tuple[DestinationModel, ModelInputs]:
+    """Write the model that the folder's stored weights grow into on enriched users."""
+    inputs = store_model_inputs(*fitted_features(enriched), Store(store.spark))
+    inputs.check()
+    weights = _in_layout_order(read_table(store.spark, data_dir, "start_weights"), inputs.layout)
+    return train_model(inputs, store, epochs, start=start_network(weights, inputs)), inputs
+
+
 def csv_to_submission(
     spark: SparkSession,
     data_dir: str,
@@ -96,20 +163,10 @@ def csv_to_submission(
     of lines. Training starts from its stored weights. Both quarantines, the model, its reports and
     the submission are committed together.
     """
-
-    def lines(name: str, folder: str | None) -> DataFrame:
-        return read_lines(spark, folder) if folder else read_table(spark, data_dir, name)
-
+    user_lines = _lines(spark, data_dir, "user_lines", users_folder)
+    session_lines = _lines(spark, data_dir, "session_lines", sessions_folder)
     store = Store(spark, output)
-    users, summary = side_by_side(
-        spark,
-        lambda: store_exported_users(lines("user_lines", users_folder), store),
-        lambda: _summarize_exported_events(lines("session_lines", sessions_folder), store),
-    )
-    inputs = store_model_inputs(*fitted_features(enrich(users, summary)), Store(spark))
-    inputs.check()
-    weights = _in_layout_order(read_table(spark, data_dir, "start_weights"), inputs.layout)
-    model = train_model(inputs, store, epochs, start=start_network(weights, inputs))
+    model, inputs = _train(_load_exports(user_lines, session_lines, store), data_dir, store, epochs)
     _, ranked = side_by_side(
         spark,
         lambda: store_evaluation(model, inputs.examples, store),
@@ -117,3 +174,35 @@ def csv_to_submission(
     )
     store.commit()
     return ranked
+
+
+def score_exports_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    sessions_folder: str | None = None,
+    users_folder: str | None = None,
+) -> DataFrame:
+    """Rank the new users of later exports by the `model` that `csv_to_submission` committed.
+
+    Nothing is fitted on these users. A further column that the model lacks is ignored, and an
+    absent column, an unseen level or text in place of a number is an unknown value. The table
+    `column_changes` is committed with the submission, to show when training is due again. Without
+    a `model`, one is first trained on the exports of labelled users alone.
+    """
+    user_lines = _lines(spark, data_dir, "user_lines", users_folder)
+    session_lines = _lines(spark, data_dir, "session_lines", sessions_folder)
+    labelled = F.col("file_name").startswith("train")
+    saved, store = Store(spark, model), Store(spark, output)
+    if model is None:
+        enriched = _load_exports(user_lines.where(labelled), session_lines, saved)
+        _train(enriched, data_dir, saved, SHORT_EPOCHS)
+        saved.commit()
+    loaded, trained = DestinationModel.load(saved), saved.facts.get("further_columns", [])
+    users = _load_exports(user_lines.where(~labelled), session_lines, store, trained)
+    vectors = materialize(loaded.layout.encode(engineer(users, loaded.statistics), ["id"]))
+    require_complete(vectors)
+    ranked = store_submission(loaded, vectors, store)
+    store.commit()
+    return ranked

@@ -16,7 +16,7 @@ from landfall.model.network import Network
 from landfall.model.training import Learner
 from landfall.plans.backtest import backtest_by_signup_year
 from landfall.plans.destination_model import DestinationModel
-from landfall.plans.export_run import csv_to_submission
+from landfall.plans.export_run import csv_to_submission, score_exports_with_saved_model
 from landfall.plans.matrix_sql import FEATURE_DICTIONARY, PREPARE_TRAINING_SET
 from landfall.plans.summary import enrich
 from landfall.sources.schemas import SESSIONS
@@ -97,6 +97,43 @@ def test_undeclared_columns_follow_the_usual_inputs(spark, tmp_path):
     assert np.array([row[1] for row in tuples(rescored)]) == pytest.approx(chances)
 
 
+def test_later_exports_are_scored_with_the_columns_of_the_saved_model(spark, tmp_path):
+    people = [(f"u{n:02}", 20.0 + n, n % 5, "xy"[n % 2], "ABC"[n % 3]) for n in range(30)]
+    train = ["id,age,visits,wallet,country_destination", *(",".join(map(str, p)) for p in people)]
+    later = ["it's,visits,id,age", "1,8,u00,20", "a,many,u01,21", ",,u02,22", "too,few"]
+    for name, lines in {"first/train": train, "later/test": later, "later/train": train}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    labelled = [user(name, None, age, label) for name, age, _, _, label in people]
+    data_dir = write_tables(tmp_path / "in", train_users=labelled, start_weights=WEIGHT_ROWS)
+
+    examples = run_sql(PREPARE_TRAINING_SET, data_dir).sort_by("id").to_pandas()
+    usual, fit = np.stack(examples.features), examples.subset == "fit"
+    vectors = np.hstack([usual, [[p[2] / 4, p[3] == "x", p[3] == "y"] for p in people]])
+    # Eight visits lie beyond the fitted bounds. Text, a blank and an absent column all give 0.
+    unseen = Inputs.dense(np.hstack([usual[:3], [[2, 0, 0], [0, 0, 0], [0, 0, 0]]]))
+    chances = trained(vectors[fit], examples[fit], 3).probabilities(unseen)
+
+    model, output = f"{tmp_path}/model", f"{tmp_path}/out"
+    csv_to_submission(spark, data_dir, model, EPOCHS, users_folder=f"{tmp_path}/first")
+    ranked = score_exports_with_saved_model(
+        spark, data_dir, output, model, users_folder=f"{tmp_path}/later"
+    )
+    assert tuples(ranked) == [
+        (name, rank, "ABC"[label], pytest.approx(own[label]))
+        for name, own in zip(examples.id, chances)
+        for rank, label in enumerate(np.argsort(-own), 1)
+    ]
+    store = Store(spark, output)
+    assert tuples(store.read("column_changes")) == [
+        ("it's", None, "new", 2, 2),
+        ("visits", "double", "no longer numeric", 2, 1),
+        ("wallet", "string", "absent", 0, 0),
+    ]
+    assert_same_table(read_submission(spark, f"{output}/submission"), ranked.drop("probability"))
+    assert store.read("user_quarantine").count() == 1 and Store(spark, model).version == 1
+
+
 def test_each_year_meets_a_model_of_the_years_before(spark, tmp_path):
     # These days agree in everything but the year, so a later user differs only in that.
     days, draw = [date(2015, 3, 3), date(2020, 3, 3), date(2026, 3, 3)], random.Random(2)
