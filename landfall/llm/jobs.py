@@ -17,7 +17,7 @@ from landfall.llm.line_dedup import remove_repeated_chunks
 from landfall.llm.mixing import plan_mix, report_mix
 from landfall.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from landfall.llm.quality import judge_quality
-from landfall.llm.similarity import SimilarityJoin
+from landfall.llm.similarity import linked_classes
 from landfall.llm.token_counts import count_tokens
 from landfall.llm.url_filter import RULE_SCHEMA, judge_urls
 from landfall.llm.vector_search import PivotIndex
@@ -71,7 +71,7 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and its number of links."""
-    return SimilarityJoin.of(read_corpus_table(spark, data_dir, "documents")).classes()
+    return linked_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

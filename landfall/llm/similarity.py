@@ -10,8 +10,9 @@
 
 Pairs are never rows. A document has one row per tile, with a bitmap of its partners there.
 
-Counting the links within a group of near copies takes all its pairs. Dropping the copies does not,
-and `redundant_documents` leaves out the pairs that are known to be connected already.
+A crowd of near copies is first compared with one hub. `linked_classes` then counts the pairs that
+are sure to be links without comparing them, and `redundant_documents` leaves out all pairs that
+are known to be connected.
 """
 
 import itertools
@@ -163,11 +164,28 @@ def _stars(hubs: DataFrame) -> DataFrame:
     return around.union(centres.select("doc_id", "size", _bucket("doc_id", 0), F.lit(False)))
 
 
-def _tiles(representatives: DataFrame, seats: DataFrame) -> DataFrame:
+def _attached(hubs: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The documents that are their own `hub`, or are tied to it by a pair of `low` and `high`."""
+    ends = {"low": F.least("doc_id", "hub.doc_id"), "high": F.greatest("doc_id", "hub.doc_id")}
+    similar = hubs.withColumns(ends).join(spokes, list(ends), "left_semi").drop(*ends)
+    return similar.unionByName(hubs.where("doc_id = hub.doc_id")).select("doc_id", "hub")
+
+
+def _with_settled(shared: DataFrame, attached: DataFrame) -> DataFrame:
+    """The entries of all buckets. Those attached to a bucket's main hub are `settled` there."""
+    per_document = shared.groupBy("doc_id", "size").agg(F.collect_list("bucket").alias("buckets"))
+    entries = per_document.join(attached, "doc_id", "left").selectExpr(
+        "doc_id", "size", "hub", "explode(buckets) AS bucket"
+    )
+    led = with_shared_totals(entries, "bucket", "doc_id", {"main": (F.max, "hub")})
+    return led.selectExpr("doc_id", "size", "bucket", "(hub = main) IS TRUE AS settled")
+
+
+def _tiles(representatives: DataFrame, seats: DataFrame, *carried: str) -> DataFrame:
     """Each signature once for every tile that it takes part in, tile by tile."""
     every = F.collect_list(F.struct("bucket", "own", "reach")).alias("seats")
     seated = representatives.join(seats.groupBy("doc_id").agg(every), "doc_id")
-    members, own = seated.select("doc_id", "bands", F.inline("seats")), F.col("own")
+    members, own = seated.select("doc_id", "bands", *carried, F.inline("seats")), F.col("own")
     paired = members.selectExpr("*", "explode(sequence(0, reach - 1)) AS other")
     tiled = paired.select(
         F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
@@ -175,6 +193,7 @@ def _tiles(representatives: DataFrame, seats: DataFrame) -> DataFrame:
         F.pmod("bucket", F.lit(minhash.BANDS)).cast("byte").alias("band"),
         "doc_id",
         "bands",
+        *carried,
     )
     return tiled.repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
 
@@ -192,7 +211,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prune(rows: pa.RecordBatch, least: list[int]) -> pa.RecordBatch:
-    """The rows of some tiles that are in a surviving pair, with a bitmap of later partners."""
+    """The rows of some tiles that are in a surviving pair, with a bitmap of later partners.
+
+    If rows have a `core`, two of the same core make no pair.
+    """
     borders = run_offsets(rows["tile"].to_numpy())
     sizes, everyone = np.diff(borders), np.arange(len(rows))
     start, stop = np.repeat(borders[:-1], sizes), np.repeat(borders[1:], sizes)
@@ -203,11 +225,14 @@ def _prune(rows: pa.RecordBatch, least: list[int]) -> pa.RecordBatch:
     first = np.select([side == 0, side < 0], [everyone + 1, start + lower_rows], stop)
     bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
     met_in, counts = rows["band"].to_numpy(), stop - first
+    cores = rows["core"].to_numpy() if "core" in rows.column_names else None
 
     bitmaps = np.zeros((len(rows), sizes.max() // 8 + 1), np.uint8)
     needed = np.zeros(len(rows), bool)
     for part in slices(counts, _PAIRS_AT_ONCE):
         pairs = np.repeat(everyone[part], counts[part]), ranges(first[part], counts[part])
+        if cores is not None:
+            pairs = np.compress(cores[pairs[0]] != cores[pairs[1]], pairs, axis=1)
         left, right = minhash.surviving_pairs(bands, met_in, *pairs, least)
         needed[left] = needed[right] = True
         byte, bit = np.divmod(right - start[right], 8)
@@ -317,12 +342,13 @@ class SimilarityJoin:
         schema = "representative long, links long, anchor long"
         return self._texts_by_tile().mapInArrow(count_links, schema)
 
-    def classes(self) -> DataFrame:
+    def classes(self, known: DataFrame | None = None) -> DataFrame:
         """For every id: `class_id`, the smallest id it is connected to, and `n_links`.
 
-        The links are all other documents that it is similar to itself, copies included.
+        The links are all other documents that it is similar to itself, copies included. `known`
+        adds links that no tile holds, in the form of `tile_links`.
         """
-        found = stage(self.tile_links())
+        found = stage(self.tile_links() if known is None else self.tile_links().union(known))
         roots = connected_components(found.select("representative", "anchor"))
         totals = found.groupBy("representative").agg(F.sum("links").alias("links"))
         linked = stage(totals.join(roots.toDF("representative", "root"), "representative", "left"))
@@ -341,6 +367,36 @@ class SimilarityJoin:
         return placed.repartition("tile").sortWithinPartitions("tile", "position")
 
 
+def linked_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The result of `SimilarityJoin.classes`, also for odd rows, with less work in a crowd.
+
+    One minus the similarity is a metric. So the documents within half the allowed distance of a
+    hub, its core, are all similar to each other, and their links follow from their number. Every
+    other pair is pruned and verified as usual. The work for a core grows in proportion to its size,
+    but near copies that lie farther out still meet the whole crowd.
+    """
+    members, representatives = _merge_copies(docs, settings.width)
+
+    def join(*tiling: DataFrame | str) -> SimilarityJoin:
+        return SimilarityJoin.within(_tiles(*tiling), docs, settings, members)
+
+    shared = stage(_shared_buckets(representatives))
+    if (hubs := stage(_hubs(shared, settings))).isEmpty():
+        return join(representatives, _seats(shared, settings)).classes()
+    spokes = join(representatives, _seats_apart(stage(_stars(hubs)), settings)).pairs()
+    short = spokes.where(F.col("similarity") > (1 + settings.threshold) / 2)
+    close = _attached(hubs, stage(short.selectExpr("doc_id AS low", "other_id AS high")))
+    weighed = stage(close.join(members.select("doc_id", "copies"), "doc_id"))
+    totals = {"core": (F.min, "doc_id"), "documents": (F.sum, "copies")}
+    cores = stage(with_shared_totals(weighed, "hub", "doc_id", totals))
+
+    # A core is named after a member, so a document in none can stand for a core of its own.
+    marked = representatives.join(cores.select("doc_id", "core"), "doc_id", "left")
+    seats = _seats_apart(stage(_with_settled(shared, cores.select("doc_id", "hub"))), settings)
+    rest = join(marked.withColumn("core", F.coalesce("core", "doc_id")), seats, "core")
+    return rest.classes(cores.selectExpr("doc_id", "documents - copies", "core"))
+
+
 def redundant_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """`doc_id` and `class_id` of every document but the one with the smallest id of its class.
 
@@ -358,16 +414,7 @@ def redundant_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()
     shared = stage(_shared_buckets(representatives))
     hubs = stage(_hubs(shared, settings))
     spokes = stage(join(_stars(hubs)).pairs().selectExpr("doc_id AS low", "other_id AS high"))
-    ends = {"low": F.least("doc_id", "hub.doc_id"), "high": F.greatest("doc_id", "hub.doc_id")}
-    similar = hubs.withColumns(ends).join(spokes, list(ends), "left_semi").drop(*ends)
-    attached = similar.unionByName(hubs.where("doc_id = hub.doc_id")).select("doc_id", "hub")
-
-    per_document = shared.groupBy("doc_id", "size").agg(F.collect_list("bucket").alias("buckets"))
-    entries = per_document.join(attached, "doc_id", "left").selectExpr(
-        "doc_id", "size", "hub", "explode(buckets) AS bucket"
-    )
-    led = with_shared_totals(entries, "bucket", "doc_id", {"main": (F.max, "hub")})
-    rest = join(led.selectExpr("doc_id", "size", "bucket", "(hub = main) IS TRUE AS settled"))
+    rest = join(_with_settled(shared, _attached(hubs, spokes)))
     roots = connected_components(spokes.union(rest.tile_links().drop("links")))
     classed = members.join(roots.toDF("representative", "root"), "representative", "left")
     named = classed.selectExpr("doc_id", "coalesce(root, representative) AS class_id")

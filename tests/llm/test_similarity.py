@@ -7,7 +7,12 @@ import pytest
 
 from landfall.llm import jobs, minhash
 from landfall.llm.components import connected_components
-from landfall.llm.similarity import JoinSettings, SimilarityJoin, redundant_documents
+from landfall.llm.similarity import (
+    JoinSettings,
+    SimilarityJoin,
+    linked_classes,
+    redundant_documents,
+)
 from landfall.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts, words_of
 from tests.support import tuples
@@ -72,6 +77,26 @@ def test_links_equal_those_of_comparing_everything(spark, settings):
     }
     assert tuples(join.pairs()) == [(*pair, s) for pair, s in all_links(representatives).items()]
     assert tuples(redundant_documents(join.docs, settings)) == all_redundant(by_id)
+    assert tuples(linked_classes(join.docs, settings)) == all_classes(by_id)
+
+
+def test_the_links_of_a_close_crowd_are_counted_from_few_of_its_texts(spark, monkeypatch):
+    writer = Writer(5)
+    base = writer.line(300)
+    crowd = [writer.altered(base, 1) for _ in range(320)]
+    texts = [writer.altered(base, 6), *crowd, crowd[3], crowd[3]]
+    sent, within = [], SimilarityJoin.within
+
+    def counting(*arguments) -> SimilarityJoin:
+        join = within(*arguments)
+        sent.extend(len(row.places) for row in join.candidates.collect())
+        return join
+
+    monkeypatch.setattr(SimilarityJoin, "within", counting)
+    found = linked_classes(documents(spark, texts), JoinSettings(block_documents=16))
+    assert tuples(found) == all_classes(dict(enumerate(texts)))
+    # Meeting block by block would send every text to some twenty tiles for each of several bands.
+    assert len(crowd) <= sum(sent) < 3 * len(crowd)
 
 
 def test_dropping_a_crowd_of_near_copies_verifies_few_of_its_pairs(spark, monkeypatch):
@@ -127,3 +152,4 @@ def test_components_of_a_shuffled_path_and_a_random_graph(spark):
 
 def test_an_empty_corpus_has_no_classes(spark):
     assert SimilarityJoin.of(documents(spark, [])).classes().isEmpty()
+    assert linked_classes(documents(spark, [])).isEmpty()
