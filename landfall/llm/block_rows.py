@@ -5,7 +5,8 @@ over the rows is split instead. The rows times a small matrix would be one colum
 are folded into a square grid, and multiplied by a block-diagonal matrix with a copy per column.
 
 MLlib also lists the positions of all blocks in one place. The rows therefore go in panels of a
-bounded number of blocks. Blocks are packed from a stored table, and are packed again if lost.
+bounded number of blocks. Blocks are packed from a stored table, and are packed again if lost. The
+executors' disks hold the shuffles of one product of one panel at a time.
 """
 
 import functools
@@ -54,7 +55,7 @@ def _values(matrix: pa.StructScalar) -> np.ndarray:
 
 
 # `BlockMatrix` takes and gives Python RDDs, which it converts number by number to and from these
-# tables, and its Python side cannot split a sum. The next three functions go to its JVM side.
+# tables, and its Python side cannot split a sum. The next four functions go to its JVM side.
 
 
 def _from_table(blocks: DataFrame, block: tuple[int, ...], shape: tuple[int, ...]) -> BlockMatrix:
@@ -72,6 +73,10 @@ def _multiply_in_parts(left: BlockMatrix, right: BlockMatrix, parts: int) -> Blo
     return BlockMatrix(product, left.rowsPerBlock, right.colsPerBlock)
 
 
+def _release_shuffles(product: BlockMatrix) -> None:
+    product._java_matrix_wrapper._java_model.blocks().cleanShuffleDependencies(True)
+
+
 @dataclass(frozen=True)
 class BlockRows:
     """A stored table of `count` rows, each with its `index` from 0 and a `vector` of doubles."""
@@ -118,12 +123,13 @@ class BlockRows:
             centred = self._centred(panel, centre, lanes=1)
             product = _multiply_in_parts(centred.transpose(), centred, self._tasks(panel))
             scatter += product.toLocalMatrix().toArray()
+            _release_shuffles(product)
         return scatter / max(self.count, 1)
 
     def times(self, centre: np.ndarray, matrix: np.ndarray) -> Self:
         """The centred rows times `matrix`, each under its old index."""
         if matrix.size and self.count:
-            parts = [stage(self._panel_times(panel, centre, matrix)) for panel in self._panels()]
+            parts = [self._panel_times(panel, centre, matrix) for panel in self._panels()]
             table = functools.reduce(lambda some, more: some.union(more), parts)
         else:
             table = self.table.selectExpr("index", "CAST(array() AS array<double>) AS vector")
@@ -179,4 +185,6 @@ class BlockRows:
         copies = self.table.sparkSession.range(0, lanes, 1, 1).mapInArrow(copy, _BLOCK_SCHEMA)
         diagonal = _from_table(copies, matrix.shape, tuple(lanes * size for size in matrix.shape))
         product = self._centred(panel, centre, lanes).multiply(diagonal)
-        return _to_table(product).mapInArrow(unpack, "index long, vector array<double>")
+        stored = stage(_to_table(product).mapInArrow(unpack, "index long, vector array<double>"))
+        _release_shuffles(product)
+        return stored

@@ -60,6 +60,19 @@ def test_both_products_are_spread_over_tasks(spark, monkeypatch):
     assert tracker.getStageInfo(stages[-2]).numTasks == 16
 
 
+def test_products_leave_no_shuffle_on_the_executors(spark):
+    def shuffles() -> set[str]:
+        tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+        return set(tracker.shuffleStatuses().keySet().mkString(" ").split())
+
+    rows = BlockRows.of(table_of(spark, [[1.0, 2.0]] * 40), block_values=20)
+    before = shuffles()
+    rows.covariance(np.zeros(2))
+    projected = rows.times(np.zeros(2), np.eye(2)).table
+    assert shuffles() <= before
+    assert [row.vector for row in projected.collect()] == [[1, 2]] * 40
+
+
 @pytest.mark.parametrize(
     "vectors, expected",
     [
