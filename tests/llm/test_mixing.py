@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,6 +73,25 @@ def test_a_hot_source_is_balanced_across_groups_and_reruns_agree(spark):
     )
 
 
+def test_small_sources_get_the_best_of_all_roundings(spark):
+    random = np.random.default_rng(5)
+    sizes = {f"s{n}": random.integers(1, 300, n).tolist() for n in (1, 2, 7, LANDING_DOCUMENTS)}
+    sizes["long"] = [200_000, 150_000, 40, 0]
+    rows = [(size, source) for source in sizes for size in sizes[source]]
+    docs = document_rows(spark, [(n, "w " * size, "en", s) for n, (size, s) in enumerate(rows)])
+    weights = {source: sum(sizes[source]) * random.uniform(0.6, 1.4) for source in sizes}
+    for group in by_source(plan_mix(docs, weights, scale=1.4).collect()).values():
+        words = np.array([row["size"] for row in group])
+        rate = group[0].target / words.sum()
+
+        def cost(copies) -> float:
+            errors = np.array(copies) - rate
+            return abs(errors @ words) + 0.05 * words.mean() * abs(errors.sum())
+
+        roundings = itertools.product([int(rate), int(rate) + 1], repeat=len(group))
+        assert cost([row.copies for row in group]) == pytest.approx(min(map(cost, roundings)))
+
+
 def test_a_repeated_row_is_reported_each_time_and_stays_under_the_cap(spark):
     docs = document_rows(spark, [(None, "w " * 5, "en", "a")] * 2 + [(1, "w " * 90, "en", "b")])
     report = report_mix(docs, plan_mix(docs, {"a": 1}))
