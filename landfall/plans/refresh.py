@@ -11,10 +11,14 @@ The users of a delivery are summarised again, and so are those who rely on a mod
 who rely on a median that moved only get their times anew. Every table lies in hash buckets of its
 key, and a delivery reads and writes only the buckets of these users and their actions.
 
-Counts can be subtracted too, so users are withdrawn in the same way, with all their influence.
+Counts can be subtracted too, so users are withdrawn in the same way, with all their influence. A
+longest or shortest event cannot be, so the tallies of the latest deliveries are kept apart, and any
+of these deliveries can be taken back.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +44,16 @@ from landfall.plans.summary import (
     summarize_tallies,
     with_average,
 )
-from landfall.sources.buckets import Buckets
+from landfall.sources.buckets import Buckets, Step
 from landfall.sources.ledger import Ledger
 from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, SESSIONS
 from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table
 
+# So many of the latest deliveries can be taken back.
+REVOCABLE_DELIVERIES = 32
+
 SUMMARY = Buckets("summary", ["user_id"])
 _TALLIES = Buckets("tallies", ["user_id"])
 _GAPS = Buckets("gaps", ["user_id"])
@@ -70,9 +77,11 @@ def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) ->
     return rows.groupBy(*keys).agg(*(F.expr(f"{how}({c}) AS {c}") for c, how in merges.items()))
 
 
-def _fold_tallies(tallies: DataFrame) -> DataFrame:
+def _fold_tallies(tallies: DataFrame, through: float = math.inf) -> DataFrame:
+    """Merge the tallies of the deliveries up to the number `through`. Later ones stay apart."""
     merges = {"events": "sum", "untimed": "sum", **TIME_MERGES, **_LATE_MERGES}
-    return _merged(tallies, ["user_id", *EVENT_CATEGORIES], merges)
+    marked = tallies.withColumn("_apart", F.greatest("delivery_no", F.lit(through)))
+    return _merged(marked, ["user_id", *EVENT_CATEGORIES, "_apart"], merges).drop("_apart")
 
 
 def _fold_gaps(gaps: DataFrame) -> DataFrame:
@@ -112,10 +121,15 @@ def _votes_of(tallies: DataFrame, sign: int = 1) -> DataFrame:
     return votes.withColumns({column: sign * F.col(column) for column in ("count", "events")})
 
 
-def _summarize(repaired: DataFrame, heavy: HeavyKeys, last_delivery: Column) -> DataFrame:
-    summary = summarize_tallies(repaired, heavy, _LATE_MERGES)
-    named = summary.withColumn("last_delivery", last_delivery.cast("string"))
-    return named.selectExpr("* EXCEPT (delivery_no)", "late_events = action_count AS is_new")
+def _naming(number: int, name: str | None) -> Step:
+    """Gives a `last_delivery` to the users whose `delivery_no` is `number`, and to no others."""
+    known = F.when(F.col("delivery_no") == number, name).cast("string")
+    return lambda summary: summary.withColumn("last_delivery", known)
+
+
+def _summarize(repaired: DataFrame, heavy: HeavyKeys, named: Step) -> DataFrame:
+    summary = named(summarize_tallies(repaired, heavy, _LATE_MERGES))
+    return summary.selectExpr("* EXCEPT (delivery_no)", "late_events = action_count AS is_new")
 
 
 def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
@@ -139,7 +153,7 @@ def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
         lambda: HeavyKeys.find(tallies, ["user_id"]),
         lambda: _RELIERS.write(store, _reliers_of(tallies)),
     )
-    summary = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, F.lit(None))
+    summary = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, _naming(0, None))
     return side_by_side(
         store.spark,
         lambda: SUMMARY.write(store, summary),
@@ -204,7 +218,7 @@ def _retimed(summary: DataFrame, gaps: DataFrame, by_action: Lookup) -> DataFram
 
 
 def _summarize_again(
-    store: Store, tallies: DataFrame, users: Lookup, others: Lookup, last_delivery: Column
+    store: Store, tallies: DataFrame, users: Lookup, others: Lookup, named: Step
 ) -> None:
     """Replace the summaries of `users`, who now have just these `tallies`, and of bystanders."""
     counts = "count_if(relabelled) AS relabelled", "count_if(NOT relabelled) AS retimed"
@@ -223,7 +237,7 @@ def _summarize_again(
         lambda: Lookup.over(_FILLS.near(store, actions), ["action"], demand="events"),
         lambda: HeavyKeys.find(tallies, ["user_id"]),
     )
-    redone = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, last_delivery)
+    redone = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, named)
 
     def change(summary: DataFrame) -> DataFrame:
         kept, added = users.join(summary, "left_anti"), redone
@@ -248,23 +262,26 @@ def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None
     """
     if (number := _DELIVERIES.enter(store, name)) is None:
         return None
-    events, named = usable_events(late), F.when(F.col("delivery_no") == number, name)
-    (arrived, delivered, tallies), medians = side_by_side(
+    events, settled = usable_events(late), number - REVOCABLE_DELIVERIES
+    (arrived, delivered, tallies), medians, content = side_by_side(
         store.spark,
         lambda: _vote_again(store, _tally_delivery(events, number)),
         lambda: _SECONDS.add(store, events),
+        lambda: content_name(events.select(*SESSIONS.names)),
     )
+    receipts = store.facts.get("revocable", {}) | {name: {"number": number, "content": content}}
+    store.facts["revocable"] = {n: kept for n, kept in receipts.items() if kept["number"] > settled}
     fills = _new_fills(store, arrived, medians)
     others, *_ = side_by_side(
         store.spark,
         lambda: _bystanders(store, fills, delivered),
         lambda: _FILLS.upsert(store, fills.table.drop("moved")),
-        lambda: _TALLIES.append(store, arrived, _fold_tallies),
+        lambda: _TALLIES.append(store, arrived, partial(_fold_tallies, through=settled)),
         lambda: _GAPS.append(store, _gaps_of(arrived), _fold_gaps),
     )
     side_by_side(
         store.spark,
-        lambda: _summarize_again(store, tallies, delivered, others, named),
+        lambda: _summarize_again(store, tallies, delivered, others, _naming(number, name)),
         lambda: _RELIERS.append(store, _reliers_of(arrived), _fold_reliers),
     )
     return delivered.table.union(others.table.select("user_id"))
@@ -293,6 +310,47 @@ def _require_same_events(stored: DataFrame, given: DataFrame) -> None:
         raise ValueError(f"the events of user {odd.user_id!r} are not those in the summary")
 
 
+def _take_out(
+    store: Store, users: Lookup, theirs: DataFrame, goes: Column, events: DataFrame
+) -> DataFrame:
+    """Write the store without some `events`, and return whose summary may have changed.
+
+    `theirs` are all tallies of the events' `users`, and `goes` picks those of the events.
+    """
+    gone, left = theirs.where(goes), theirs.where(~goes)
+    pairs = Lookup.build(gone.select(*USER_ACTION).distinct(), USER_ACTION)
+    swayed = pairs.join(theirs, "left_semi")
+    rest = swayed.where(~goes)
+    swapped = _fold_votes(_votes_of(rest).unionByName(_votes_of(swayed, -1)))
+
+    def replace(table: Buckets, whose: Lookup, rows: DataFrame) -> None:
+        table.update(store, whose.table, lambda old: whose.join(old, "left_anti").unionByName(rows))
+
+    medians, *_ = side_by_side(
+        store.spark,
+        lambda: _SECONDS.remove(store, events),
+        lambda: _VOTES.append(store, swapped, _fold_votes),
+        lambda: replace(_TALLIES, users, left),
+        lambda: replace(_GAPS, users, _gaps_of(left)),
+        lambda: replace(_RELIERS, pairs, _reliers_of(rest)),
+    )
+    fills, actions = _new_fills(store, gone, medians), gone.select("action").distinct()
+
+    def refilled(old: DataFrame) -> DataFrame:
+        # An action that has no event left has no new fills, and must not keep its old ones.
+        return old.join(actions, "action", "left_anti").unionByName(fills.table.drop("moved"))
+
+    deliveries = _DELIVERIES.entries(store).toDF("delivery_no", "last_delivery")
+    others, names, _ = side_by_side(
+        store.spark,
+        lambda: _bystanders(store, fills, users),
+        lambda: Lookup.build(deliveries, ["delivery_no"]),
+        lambda: _FILLS.update(store, actions, refilled),
+    )
+    _summarize_again(store, left, users, others, names.join)
+    return users.table.union(others.table.select("user_id"))
+
+
 def withdraw_users(store: Store, logged: DataFrame) -> DataFrame | None:
     """Write the store as if some users had never been logged. Returns who may have changed.
 
@@ -309,31 +367,33 @@ def withdraw_users(store: Store, logged: DataFrame) -> DataFrame | None:
         return None
     users = Lookup.build(theirs.select("user_id").distinct(), ["user_id"])
     _require_same_events(theirs, users.join(given, "left_semi"))
+    return _take_out(store, users, theirs, F.lit(True), users.join(events, "left_semi"))
 
-    def without_them(rows: DataFrame) -> DataFrame:
-        return users.join(rows, "left_anti")
 
-    medians, *_ = side_by_side(
-        store.spark,
-        lambda: _SECONDS.remove(store, users.join(events, "left_semi")),
-        lambda: _VOTES.append(store, _votes_of(theirs, -1), _fold_votes),
-        lambda: _TALLIES.update(store, users.table, without_them),
-        lambda: _GAPS.update(store, users.table, without_them),
-        lambda: _RELIERS.update(store, _reliers_of(theirs), without_them),
-    )
-    fills, actions = _new_fills(store, theirs, medians), theirs.select("action").distinct()
-
-    def refilled(old: DataFrame) -> DataFrame:
-        # An action that only they performed has no new fills, and must not keep its old ones.
-        return old.join(actions, "action", "left_anti").unionByName(fills.table.drop("moved"))
+def revoke_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None:
+    """Write the store as if a merged delivery had never come. Returns who may have changed.
 
-    others, _ = side_by_side(
-        store.spark,
-        lambda: _bystanders(store, fills, users),
-        lambda: _FILLS.update(store, actions, refilled),
-    )
-    _summarize_again(store, theirs.limit(0), users, others, F.lit(None))
-    return users.table.union(others.table.select("user_id"))
+    Later deliveries stay. `late` must be the events that were merged under `name`, in any order.
+    Other events are refused before any write, and so is a delivery that is not among the latest
+    `REVOCABLE_DELIVERIES`. The events of users who were withdrawn since are already out. The name
+    stays taken, so a resend is skipped, and a corrected delivery needs a new one. Revoking a
+    delivery again gives None.
+    """
+    if (receipt := store.facts.get("revocable", {}).get(name)) is None:
+        raise ValueError(f"{name!r} is not among the latest {REVOCABLE_DELIVERIES} deliveries")
+    if receipt.get("revoked"):
+        return None
+    events = usable_events(late)
+    if content_name(events.select(*SESSIONS.names)) != receipt["content"]:
+        raise ValueError(f"these are not the events that were merged as {name!r}")
+    named = Lookup.build(events.select("user_id").distinct(), ["user_id"])
+    stored = materialize(named.join(_TALLIES.near(store, named.table), "left_semi"))
+    goes = F.col("delivery_no") == receipt["number"]
+    users = Lookup.build(stored.where(goes).select("user_id").distinct(), ["user_id"])
+    theirs, still_in = (users.join(rows, "left_semi") for rows in (stored, events))
+    changed = _take_out(store, users, theirs, goes, still_in)
+    receipt["revoked"] = True
+    return changed
 
 
 def first_arrivals(received: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -391,6 +451,37 @@ def refresh_many_deliveries(
     return store.read("summary")
 
 
+def _least_timed(received: DataFrame) -> str | None:
+    """The delivery whose first arrival lacks the largest share of its seconds."""
+    untimed = F.expr("count_if(secs_elapsed IS NULL) / count(*) AS untimed")
+    arrivals = without_nan(received).groupBy("delivery", "arrival_no").agg(untimed)
+    firsts = arrivals.groupBy("delivery").agg(F.min_by("untimed", "arrival_no").alias("untimed"))
+    worst = firsts.orderBy(F.desc("untimed"), "delivery").first()
+    return worst and worst.delivery
+
+
+def withdraw_delivery(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Take one faulty delivery out of the stored summary, and keep those that came after it.
+
+    The folder's deliveries are merged first, unless `output` holds them. Without a name, the
+    faulty `delivery` is the one that lacks the largest share of its seconds, the first by name of
+    equals. The result equals a summary of the log and the other deliveries.
+    """
+    refresh_many_deliveries(spark, data_dir, location := Store(spark, output).location)
+    store, received = Store(spark, location), read_table(spark, data_dir, "session_deliveries")
+    faulty = _least_timed(received) if delivery is None else str(delivery)
+    if faulty is not None:
+        sent = dict(first_arrivals(received.where(F.col("delivery") == faulty)))
+        if not sent:
+            raise ValueError(f"{data_dir} holds no delivery called {faulty!r}")
+        with scratch_scope(spark):
+            if revoke_delivery(store, faulty, sent[faulty]) is not None:
+                store.commit()
+    return store.read("summary")
+
+
 def withdraw_automated_accounts(
     spark: SparkSession, data_dir: str, output: str | None = None, times_mean: float = 50
 ) -> DataFrame:

@@ -33,6 +33,15 @@ JOIN (
 ) USING (user_id)
 """
 
+WITHDRAW_DELIVERY = f"""
+WITH faulty AS (
+    SELECT delivery FROM ({FIRST_ARRIVALS}) GROUP BY delivery
+    ORDER BY count(*) FILTER (secs_elapsed IS NULL OR isnan(secs_elapsed)) / count(*) DESC, delivery
+    LIMIT 1
+), sound AS (FROM session_deliveries ANTI JOIN faulty USING (delivery))
+FROM (WITH session_deliveries AS (FROM sound) FROM ({REFRESH_MANY_DELIVERIES}))
+"""
+
 WITHDRAW_AUTOMATED_ACCOUNTS = f"""
 WITH people AS (
     SELECT user_id FROM sessions WHERE user_id IS NOT NULL GROUP BY user_id

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.sources.buckets import Buckets
@@ -27,13 +28,20 @@ class Ledger:
         if entry in recent or self._is_filed(store, table, entry):
             return None
         if len(recent) >= RECENT_ENTRIES:
-            rows = enumerate(recent, table.count(store) + 1)
-            filed = small_table(store.spark, rows, "number long, entry string").coalesce(1)
-            table.append(store, filed, lambda entries: entries)
+            table.append(store, self._recent(store, table).coalesce(1), lambda entries: entries)
             recent.clear()
         recent.append(entry)
         return table.count(store) + len(recent)
 
+    def entries(self, store: Store) -> DataFrame:
+        """Every `entry` with its `number`."""
+        recent = self._recent(store, Buckets(self.name, ["entry"]))
+        return recent.unionByName(store.read(self.name)) if self.name in store else recent
+
+    def _recent(self, store: Store, table: Buckets) -> DataFrame:
+        rows = enumerate(store.facts.get(self.name, []), table.count(store) + 1)
+        return small_table(store.spark, rows, "number long, entry string")
+
     def _is_filed(self, store: Store, table: Buckets, entry: str) -> bool:
         if self.name not in store:
             return False
