@@ -81,6 +81,14 @@ def _load_events(arguments: argparse.Namespace) -> None:
     print(f"{accepted.count()} events accepted, {rejected.count()} lines in quarantine")
 
 
+def _restore(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.output)
+    version = store.version - 1 if arguments.version is None else arguments.version
+    store.restore(version)
+    store.commit()
+    print(f"version {store.version} of {store.location} now holds what version {version} did")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("landfall", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -107,6 +115,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True)
     load.set_defaults(command=_load_events)
 
+    restore = commands.add_parser("restore", help="bring back earlier tables and their submission")
+    restore.add_argument("output")
+    restore.add_argument("--version", type=int, help="by default the one before the last")
+    restore.set_defaults(command=_restore)
+
     commands.add_parser("list", help="show all jobs").set_defaults(command=_list)
     return parser
 

@@ -36,6 +36,12 @@ class Buckets:
         """All rows of the buckets that hold any key of `wanted`. No other file is opened."""
         return store.read(self.name, self._paths_near(store, wanted))
 
+    def unshared(self, earlier: Store, later: Store) -> tuple[DataFrame, DataFrame]:
+        """The rows of two commits, less the folders that both have. Those are not opened."""
+        before, after = set(self._paths(earlier)), set(self._paths(later))
+        old, new = sorted(before - after), sorted(after - before)
+        return later.read(self.name, old), later.read(self.name, new)
+
     def write(self, store: Store, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._put(store, rows, self._paths(store))

@@ -9,15 +9,18 @@ therefore leaves the earlier output whole, and nothing is overwritten.
 CSV is for readers that know nothing of commit files, so it lies at `<location>/<name>`. Once the
 commit file stands, the earlier folder moves to `<location>/_earlier` and the new one takes its
 place. The commit names both moves, so whoever opens the store after a stop can finish them.
+
+Earlier commits stay readable for as long as their folders are kept, and can be made current again.
 """
 
 import contextlib
+import copy
 import json
 import logging
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,14 +55,38 @@ class Store:
         """Go to the last commit, forgetting whatever this object has written since."""
         latest = files.last_match(self.spark, f"{self.location}/_commits/*.json")
         commit = files.read_json(self.spark, latest) if latest else {}
-        self.version: int = commit.get("version", 0)
-        self.facts: dict[str, Any] = commit.get("facts", {})
-        self._folders: dict[str, list[str]] = commit.get("folders", {})
-        self._schemas: dict[str, dict] = commit.get("schemas", {})
-        self._drafts: dict[str, str] = {}
-        self._committed = self._state()
+        self._adopt(commit)
         self._swap_in(commit.get("swaps", {}))
 
+    def as_of(self, version: int) -> Self:
+        """The store as a commit left it, for reading. Its CSV is found wherever it lies now."""
+        if not files.exists(self.spark, path := self._commit_path(version)):
+            raise FileNotFoundError(f"{self.location} has no version {version}")
+        past = copy.copy(self)
+        past._own = {}
+        past._adopt(files.read_json(self.spark, path))
+        for name, edition in past._editions.items():
+            del past._folders[name]
+            if folder := self._find_edition(name, edition):
+                past._folders[name] = [folder]
+        return past
+
+    def restore(self, version: int) -> None:
+        """Take up the tables, facts and CSV of an earlier commit, for `commit` to publish anew.
+
+        No data is copied or deleted, so a restore can itself be undone. It is refused if a folder
+        of that commit is gone, or if it had no CSV to put in place of one that readers see now.
+        The checkpoint of a stream that writes to this store does not go back with it.
+        """
+        past = self.as_of(version)
+        for name in sorted({*past._folders, *past._editions, *self._editions}):
+            if name not in past or not all(files.exists(self.spark, p) for p in past.paths(name)):
+                raise FileNotFoundError(f"'{name}' of version {version} is not in {self.location}")
+        self.facts, self._schemas, self._editions = past.facts, past._schemas, past._editions
+        lying = {name: past._folders[name][0] for name in self._editions}
+        self._drafts = {name: folder for name, folder in lying.items() if folder != name}
+        self._folders = past._folders | {name: [name] for name in self._editions}
+
     @property
     def has_changes(self) -> bool:
         """Whether a commit would publish anything new."""
@@ -137,9 +164,9 @@ class Store:
             raise FileExistsError(f"{path} was not written by this store, and is left alone")
         draft = self._new_folder(f"_drafts/{name}")
         rows.write.options(**options).csv(f"{self.location}/{draft}")
-        mark = {"version": self.version + 1}
-        files.publish_json(self.spark, f"{self.location}/{draft}/{_MARK}", mark)
-        self._folders[name], self._drafts[name] = [name], draft
+        edition = self.version + 1
+        files.publish_json(self.spark, f"{self.location}/{draft}/{_MARK}", {"version": edition})
+        self._folders[name], self._drafts[name], self._editions[name] = [name], draft, edition
         return path
 
     def commit(self) -> None:
@@ -147,15 +174,16 @@ class Store:
         version, swaps = self.version + 1, {}
         for name, draft in self._drafts.items():
             taken = files.exists(self.spark, f"{self.location}/{name}")
-            swaps[name] = draft, draft.replace("_drafts", "_earlier", 1) if taken else None
+            swaps[name] = draft, self._unused(f"_earlier/{name}") if taken else None
         commit = {
             "version": version,
             "folders": self._folders,
             "facts": self.facts,
             "schemas": self._schemas,
+            "editions": self._editions,
             "swaps": swaps,
         }
-        files.publish_json(self.spark, f"{self.location}/_commits/{version:08d}.json", commit)
+        files.publish_json(self.spark, self._commit_path(version), commit)
         self.version = version
         self._own.update(dict.fromkeys(self._in_use() & self._own.keys(), version))
         self._swap_in(swaps)
@@ -184,6 +212,32 @@ class Store:
                 files.remove_own(self.spark, f"{self.location}/{folder}")
                 del self._own[folder]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:08d}.json"
+
+    def _adopt(self, commit: Mapping[str, Any]) -> None:
+        self.version: int = commit.get("version", 0)
+        self.facts: dict[str, Any] = commit.get("facts", {})
+        self._folders: dict[str, list[str]] = commit.get("folders", {})
+        self._schemas: dict[str, dict] = commit.get("schemas", {})
+        # For each CSV output, the version that wrote it. Its folder's mark says the same.
+        self._editions: dict[str, int | None] = {
+            name: commit.get("editions", {}).get(name)
+            for name, folders in self._folders.items()
+            if folders == [name]
+        }
+        self._drafts: dict[str, str] = {}
+        self._committed = self._state()
+
+    def _find_edition(self, name: str, edition: int | None) -> str | None:
+        earlier = files.names_matching(self.spark, f"{self.location}/_earlier/{name}/[0-9]*-*")
+        for folder in [name, *(f"_earlier/{name}/{child}" for child in reversed(earlier))]:
+            mark = f"{self.location}/{folder}/{_MARK}"
+            if files.exists(self.spark, mark):
+                if files.read_json(self.spark, mark)["version"] == edition:
+                    return folder
+        return None
+
     def _state(self) -> str:
         return json.dumps([self._folders, self.facts, self._drafts], sort_keys=True)
 
@@ -204,8 +258,11 @@ class Store:
             if files.exists(self.spark, waiting):
                 raise FileExistsError(f"{path} is in the way of the committed {waiting}")
 
+    def _unused(self, name: str) -> str:
+        return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _new_folder(self, name: str) -> str:
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._unused(name)
         self._own[folder] = None
         return folder
 

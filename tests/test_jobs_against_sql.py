@@ -72,6 +72,8 @@ def test_with_very_many_levels(spark, awkward, as_if_huge, monkeypatch, with_sib
         "csv_load_report",
         "upsert_users",
         "withdraw_automated_accounts",
+        "withdraw_delivery",
+        "session_summary_changes",
         "action_median_history",
     ],
 )
@@ -95,6 +97,8 @@ def test_on_sample_tables(spark, sample, with_siblings, name):
         "weighted_targets",
         "refresh_session_summary",
         "withdraw_automated_accounts",
+        "withdraw_delivery",
+        "session_summary_changes",
         "action_median_history",
         "upsert_users",
         "stream_user_summary",
