@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import stage
 from landfall.llm.vectors import as_matrix, exact_operands, is_finite
 from landfall.sources.scratch import release
+from landfall.sources.store import Store
 from landfall.sources.tables import small_table
 
 # The centroids go to every task, so together they may have no more components than this.
@@ -160,6 +161,13 @@ def _with_distances(state: DataFrame, centroids: np.ndarray) -> DataFrame:
     return needed.mapInArrow(measure, "vec_id long, cluster int, distance long")
 
 
+def _stored_vectors(vectors: DataFrame, k: int, dimensions: int) -> DataFrame:
+    if not 1 <= k * dimensions <= MAX_CENTROID_VALUES:
+        raise ValueError(f"centroids must have from 1 to {MAX_CENTROID_VALUES} values in all")
+    named = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>)")
+    return stage(named.where(is_finite("vector") & (F.size("vector") == dimensions)))
+
+
 @dataclass(frozen=True)
 class Clustering:
     """Centroids, and stored `assignments` of `vec_id`, `cluster` and squared `distance`.
@@ -186,14 +194,26 @@ class Clustering:
         than k vectors there are as many centroids, so an empty table has none. Other columns are
         ignored. A final distance that needs more than 64 bits fails the job.
         """
-        if not 1 <= k * dimensions <= MAX_CENTROID_VALUES:
-            raise ValueError(f"centroids must have from 1 to {MAX_CENTROID_VALUES} values in all")
-        named = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>)")
-        state = stage(named.where(is_finite("vector") & (F.size("vector") == dimensions)))
+        state = _stored_vectors(vectors, k, dimensions)
         draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
         drawn = state.orderBy(draw.asc_nulls_last(), "vector").limit(k).toArrow()
-        history, rescans = [as_matrix(drawn["vector"], dimensions)], []
-        totals = np.zeros((len(drawn), 1 + dimensions), object)
+        return cls._iterate(state, as_matrix(drawn["vector"], dimensions), iterations)
+
+    @classmethod
+    def refine(cls, vectors: DataFrame, centroids: np.ndarray, iterations: int = 0) -> Self:
+        """As `fit`, but from given integer centroids, whose clusters keep their numbers.
+
+        Without iterations the centroids stay, and vectors of a later crawl are only assigned. With
+        some, a fit goes on exactly as if it had never ended. An empty table leaves all clusters
+        empty, and there must be at least one.
+        """
+        start = centroids.astype(np.int64, casting="safe")
+        return cls._iterate(_stored_vectors(vectors, *start.shape), start, iterations)
+
+    @classmethod
+    def _iterate(cls, state: DataFrame, start: np.ndarray, iterations: int) -> Self:
+        history, rescans = [start], []
+        totals = np.zeros((len(start), 1 + start.shape[1]), object)
 
         while True:
             state, rescanned = _assign(state, history)
@@ -219,3 +239,15 @@ class Clustering:
         )
         centroids = small_table(spark, enumerate(self.centroids.tolist()), schema)
         return centroids.join(totals, "cluster", "left").fillna(0)
+
+    def save(self, store: Store) -> None:
+        """Write the `clusters` and the `assignments`."""
+        store.write("clusters", self.clusters())
+        store.write("assignments", self.assignments)
+        store.facts["dimensions"] = self.centroids.shape[1]
+
+
+def load_centroids(store: Store) -> np.ndarray:
+    """The centroids of a saved clustering, which are at most `MAX_CENTROID_VALUES` numbers."""
+    clusters = store.read("clusters").toArrow().sort_by("cluster")
+    return as_matrix(clusters["centroid"], store.facts["dimensions"])

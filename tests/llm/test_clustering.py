@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from landfall.llm import jobs
-from landfall.llm.clustering import Bounds, Centroids, Clustering
+from landfall.llm.clustering import Bounds, Centroids, Clustering, load_centroids
+from landfall.sources.store import Store
 from landfall.sources.tables import small_table
 from tests.llm.corpora import sample_vectors, sha256_of, with_clashing_columns
 from tests.support import tuples
@@ -61,6 +62,27 @@ def test_fewer_vectors_than_clusters(spark, rows):
     assert [row[2] for row in tuples(found.clusters())] == [len(rows), 0][: len(rows)]
 
 
+def test_saved_centroids_carry_on_a_fit_and_assign_later_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(3).integers(-99, 99, (200, 2)).tolist()))
+    later, store = [(1, [500, 0]), (1, [500, 0]), (None, [0, -9])], Store(spark)
+    fit(spark, rows, 4, 2, iterations=1).save(store)
+    store.commit()
+    centroids = load_centroids(Store(spark, store.location))
+
+    def refine(some: list[tuple], iterations: int) -> Clustering:
+        table = small_table(spark, some, "vec_id long, vector array<long>")
+        return Clustering.refine(table, centroids, iterations)
+
+    assert_plain_result(refine(rows, 2), rows, 4, 3)
+    assigned = refine([*later, (2, None), (3, [1])], 0)
+    squares = [(key, np.square(centroids - vector).sum(axis=1)) for key, vector in later]
+    assert (assigned.centroids == centroids).all()
+    assert Counter(tuples(assigned.assignments)) == Counter(
+        (key, each.argmin(), each.min()) for key, each in squares
+    )
+    assert [row.size for row in refine([], 1).clusters().collect()] == [0] * 4
+
+
 def test_centroids_that_come_back_cost_no_rescan():
     vectors, home = np.array([[1], [99]]), np.array([[0], [100]])
     history, bounds = [], Bounds.unknown(2)
