@@ -4,14 +4,17 @@ The scatter of the centred rows and their projection are products of MLlib block
 covariance, whose size follows from the width of the vectors, is decomposed in one place.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.block_rows import BlockRows
+from landfall.llm.vectors import as_matrix
+from landfall.sources.store import Store
 
 # The covariance of vectors this wide takes 128 MB.
 MAX_WIDTH = 4096
@@ -50,6 +53,20 @@ class Whitening:
         matrix = directions[:, chosen] * signs / np.sqrt(variances[chosen])
         return cls(mean, matrix, variances[chosen] / covariance.trace())
 
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        """Read what `save` wrote, to the last digit."""
+        rows = store.read("whitening").toArrow().sort_by("dimension")
+        explained = np.array(store.facts["explained"])
+        return cls(rows["mean"].to_numpy(), as_matrix(rows["weights"], len(explained)), explained)
+
+    def save(self, store: Store) -> None:
+        """Write the table `whitening`, with each dimension's `mean` and its row of the matrix."""
+        weights = pa.array(list(self.matrix), pa.list_(pa.float64()))
+        columns = {"dimension": np.arange(len(self.mean)), "mean": self.mean, "weights": weights}
+        store.write("whitening", store.spark.createDataFrame(pa.table(columns)))
+        store.facts["explained"] = self.explained.tolist()
+
     def apply(self, rows: BlockRows) -> BlockRows:
         """Whiten these rows, which need not be those of the fit but must be as wide."""
         if rows.count and rows.width != len(self.mean):
@@ -58,7 +75,7 @@ class Whitening:
 
 
 class Whitened(NamedTuple):
-    """Rows, the whitening that was fitted on them, and what it makes of them."""
+    """Rows, a whitening, and what it makes of them."""
 
     given: BlockRows
     whitening: Whitening
@@ -87,3 +104,14 @@ def whiten(vectors: DataFrame, components: int, **blocks: int) -> Whitened:
     rows = BlockRows.of(vectors, **blocks)
     whitening = Whitening.fit(rows, components)
     return Whitened(rows, whitening, whitening.apply(rows))
+
+
+def whiten_as(vectors: DataFrame, whitening: Whitening, **blocks: int) -> Whitened:
+    """As `whiten`, but by an earlier fit, so that old and new results can be compared.
+
+    A vector wider than those of the fit is refused. The result's `identity_error` now tells how far
+    the covariance of these vectors has drifted from that of the fit.
+    """
+    rows = BlockRows.of(vectors, **blocks)
+    rows = replace(rows, width=max(rows.width, len(whitening.mean)))
+    return Whitened(rows, whitening, whitening.apply(rows))

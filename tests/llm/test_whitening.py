@@ -5,7 +5,8 @@ import pytest
 
 from landfall.llm import block_rows, jobs
 from landfall.llm.block_rows import BlockRows
-from landfall.llm.whitening import whiten
+from landfall.llm.whitening import Whitening, whiten, whiten_as
+from landfall.sources.store import Store
 from landfall.sources.tables import small_table, table_path
 from tests.llm.corpora import sample_vectors, with_clashing_columns
 from tests.support import tuples
@@ -44,6 +45,26 @@ def test_many_blocks_and_panels_give_the_result_of_one_machine(spark):
     assert later.table.first().vector == pytest.approx(expected[7])
 
 
+def test_a_saved_whitening_serves_later_vectors_and_shows_their_drift(spark):
+    vectors, store = np.random.default_rng(2).normal(5, [1, 2, 3], (60, 3)), Store(spark)
+    Whitening.fit(BlockRows.of(table_of(spark, vectors.tolist())), 2).save(store)
+    store.commit()
+    whitening = Whitening.load(Store(spark, store.location))
+    expected, shares = by_singular_values(vectors, 2)
+    assert whitening.explained == pytest.approx(shares)
+
+    twice_as_spread = (2 * vectors - vectors.mean(axis=0)).tolist()
+    later = whiten_as(table_of(spark, [*twice_as_spread, None]), whitening)
+    assert np.array([row[-1] for row in tuples(later.rows())]) == pytest.approx(2 * expected)
+    assert later.identity_error() == pytest.approx(3)
+
+    short = whiten_as(table_of(spark, [[1.0]]), whitening).rows().first()[-1]
+    assert short == pytest.approx(([1, 0, 0] - whitening.mean) @ whitening.matrix)
+    assert whiten_as(table_of(spark, []), whitening).rows().isEmpty()
+    with pytest.raises(ValueError, match="for 3 components, not 4"):
+        whiten_as(table_of(spark, [[1.0] * 4]), whitening)
+
+
 def test_both_products_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(block_rows, "_BLOCKS_PER_TASK", 1)
     rows = BlockRows.of(table_of(spark, [[1.0, 2.0]] * 160), block_values=20)
