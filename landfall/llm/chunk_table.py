@@ -8,9 +8,11 @@ crosses the start of a marked word, so a text's ids are those of its chunks, one
    outline: the ranks of its frequent chunks, and a gap for each other one.
 3. The other chunks are joined with the table, and return to their outline with their positions.
 
-So no text is shuffled, and no frequent word is a join key.
+So no text is shuffled, and no frequent word is a join key. The table can be saved and extended, so
+that a later crawl segments only the chunks that no earlier one had.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -40,6 +42,7 @@ from landfall.llm.pre_tokens import per_worker, read_tokenizer
 from landfall.llm.words import hash_spans
 from landfall.operators.lookup import Lookup
 from landfall.sources.scratch import release
+from landfall.sources.store import Store
 
 # A chunk is frequent if it is one in so many, and while the more frequent ones leave it room.
 FREQUENT_ONE_IN = 2**23
@@ -139,6 +142,29 @@ def _share_model(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
 
 
+def _digest(model: Broadcast) -> str:
+    return hashlib.sha256(model.value["definition"]).hexdigest()
+
+
+def _distinct_chunks(docs: DataFrame, model: Broadcast) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = per_worker(model, _Model).cut
+        for block in text_blocks(batches, _COUNTED_BYTES_AT_ONCE):
+            chunks = pa.chunked_array(cut(part["text"])[0] for part in text_blocks([block]))
+            yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "count"])
+
+    counted = docs.select("text").mapInArrow(count, "chunk binary, count long")
+    return counted.groupBy("chunk").agg(F.sum("count").alias("count"))
+
+
+def _segmented(distinct: DataFrame, model: Broadcast) -> DataFrame:
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("ids", per_worker(model, _Model).segment(batch["chunk"]))
+
+    return distinct.mapInArrow(segment, "chunk binary, count long, ids binary")
+
+
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     """Each `text` with a key, `doc`. Every rare chunk carries it, so unique ids serve alone."""
     named = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -184,28 +210,48 @@ class ChunkTable:
         The two limits choose only which entries are broadcast.
         """
         model = _share_model(docs.sparkSession, model_path)
+        entries = stage(_segmented(_distinct_chunks(docs, model), model))
+        return cls._over(model, entries, frequent_one_in, frequent_bytes)
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cut = per_worker(model, _Model).cut
-            for block in text_blocks(batches, _COUNTED_BYTES_AT_ONCE):
-                chunks = pa.chunked_array(cut(part["text"])[0] for part in text_blocks([block]))
-                yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "count"])
-
-        def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                yield batch.append_column("ids", per_worker(model, _Model).segment(batch["chunk"]))
-
-        counted = docs.select("text").mapInArrow(count, "chunk binary, count long")
-        distinct = counted.groupBy("chunk").agg(F.sum("count").alias("count"))
-        entries = stage(distinct.mapInArrow(segment, "chunk binary, count long, ids binary"))
+    @classmethod
+    def load(cls, store: Store, model_path: str, **frequent_limits: int) -> Self:
+        """Open what `save` wrote. A model other than the one that segmented it is refused."""
+        model = _share_model(store.spark, model_path)
+        if _digest(model) != store.facts["model_sha256"]:
+            raise ValueError(f"the chunks in {store.location} were not segmented by {model_path}")
+        return cls._over(model, store.read("chunks"), **frequent_limits)
+
+    def save(self, store: Store) -> None:
+        """Write the entries as the table `chunks`."""
+        store.write("chunks", self.entries)
+        store.facts["model_sha256"] = _digest(self.model)
+
+    def extended(self, docs: DataFrame, **frequent_limits: int) -> Self:
+        """The table that `build` would make of the earlier documents and these together."""
+        more = _distinct_chunks(docs, self.model).withColumnRenamed("count", "more")
+        joined = self.entries.join(more, "chunk", "full")
+        both = stage(joined.selectExpr("chunk", "nvl(count, 0) + nvl(more, 0) AS count", "ids"))
+        new = _segmented(both.where("ids IS NULL").drop("ids"), self.model)
+        entries = stage(both.where("ids IS NOT NULL").union(new))
+        release(both)
+        return self._over(self.model, entries, **frequent_limits)
 
+    @classmethod
+    def _over(
+        cls,
+        model: Broadcast,
+        entries: DataFrame,
+        frequent_one_in: int = FREQUENT_ONE_IN,
+        frequent_bytes: int = FREQUENT_BYTES,
+    ) -> Self:
+        spark = entries.sparkSession
         is_frequent = _is_frequent(entries, frequent_one_in, frequent_bytes)
         head = entries.where(is_frequent).toArrow().sort_by([("count", "descending")])
         frequent = {"chunks": head["chunk"].combine_chunks(), "ids": head["ids"].combine_chunks()}
         # A chunk that is too long to broadcast may still be hot.
-        hot = entries.where(f"NOT {is_frequent} AND count > {limits.key_rows(docs.sparkSession)}")
+        hot = entries.where(f"NOT {is_frequent} AND count > {limits.key_rows(spark)}")
         rare = Lookup.unbounded(entries.drop("count"), ["chunk"]).asked_by(hot, "count")
-        return cls(model, entries, docs.sparkSession.sparkContext.broadcast(frequent), rare)
+        return cls(model, entries, spark.sparkContext.broadcast(frequent), rare)
 
     def encode(self, docs: DataFrame, and_decode: bool = False) -> DataFrame:
         """`doc_id` and `ids` of documents that the table was built from. See `encode_texts`."""

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from landfall.llm import jobs
+from landfall.llm import chunk_table, jobs
 from landfall.llm.arrays import from_varints, to_varints
 from landfall.llm.chunk_table import ChunkTable, decode_ids, encode_texts
 from landfall.llm.jobs import PIECE_MODEL
 from landfall.llm.pre_tokens import read_tokenizer
+from landfall.sources.store import Store
 from landfall.sources.tables import small_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -76,6 +77,30 @@ def test_other_kinds_of_model_stay_exact(spark, tmp_path, fields):
     assert_library_ids(encode_texts(document_rows(spark, rows), str(path)), rows, str(path))
 
 
+def test_a_saved_table_segments_only_the_new_chunks_of_later_texts(spark, tmp_path, monkeypatch):
+    store, asked, segmented = Store(spark), [], chunk_table._segmented
+    ChunkTable.build(documents(spark, ["to be or"] * 2), PIECE_MODEL).save(store)
+    store.commit()
+
+    def noting(distinct, model):
+        asked.extend(row.chunk.decode() for row in distinct.collect())
+        return segmented(distinct, model)
+
+    monkeypatch.setattr(chunk_table, "_segmented", noting)
+    later = [(1, "not to be"), (2, None), (None, "字🙂")]
+    saved = ChunkTable.load(Store(spark, store.location), PIECE_MODEL)
+    table = saved.extended(document_rows(spark, later))
+    assert sorted(asked) == ["▁not", "▁字🙂"]
+    counts = {chunk.decode(): count for chunk, count, _ in table.entries.collect()}
+    assert counts == {"▁to": 3, "▁be": 3, "▁or": 2, "▁not": 1, "▁字🙂": 1}
+    rows = [(0, "to be or"), *later]
+    assert_library_ids(table.encode(document_rows(spark, rows)), rows)
+
+    (path := tmp_path / "other.model").write_bytes(read_tokenizer(PIECE_MODEL) + with_piece("a▁"))
+    with pytest.raises(ValueError, match="not segmented by"):
+        ChunkTable.load(store, str(path))
+
+
 def test_any_ids_decode_as_in_the_library(spark):
     draw, model = random.Random(2), library()
     lists = [None, [], *(draw.choices(range(400), k=6) for _ in range(200))]
