@@ -49,7 +49,7 @@ from landfall.sources.ledger import Ledger
 from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, SESSIONS
 from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.store import Store
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, without_nan
 
 # So many of the latest deliveries can be taken back.
 REVOCABLE_DELIVERIES = 32
@@ -469,7 +469,8 @@ def withdraw_delivery(
     faulty `delivery` is the one that lacks the largest share of its seconds, the first by name of
     equals. The result equals a summary of the log and the other deliveries.
     """
-    refresh_many_deliveries(spark, data_dir, location := Store(spark, output).location)
+    location = Store(spark, output).location
+    refresh_many_deliveries(spark, data_dir, location)
     store, received = Store(spark, location), read_table(spark, data_dir, "session_deliveries")
     faulty = _least_timed(received) if delivery is None else str(delivery)
     if faulty is not None:
