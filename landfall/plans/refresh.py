@@ -12,8 +12,8 @@ who rely on a median that moved only get their times anew. Every table lies in h
 key, and a delivery reads and writes only the buckets of these users and their actions.
 
 Counts can be subtracted too, so users are withdrawn in the same way, with all their influence. A
-longest or shortest event cannot be, so the tallies of the latest deliveries are kept apart, and any
-of these deliveries can be taken back.
+longest or shortest event cannot be. So a store whose latest deliveries must stay revocable keeps
+their tallies apart.
 """
 
 import math
@@ -51,7 +51,6 @@ from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table, without_nan
 
-# So many of the latest deliveries can be taken back.
 REVOCABLE_DELIVERIES = 32
 
 SUMMARY = Buckets("summary", ["user_id"])
@@ -253,6 +252,24 @@ def _summarize_again(
     SUMMARY.update(store, users.table.union(others.table.select("user_id")), change)
 
 
+def keep_revocable(store: Store, deliveries: int = REVOCABLE_DELIVERIES) -> None:
+    """Commit that from now on so many of the latest deliveries can be taken back.
+
+    Their tallies are merged only later, and each is scanned once more, for a digest of its events.
+    """
+    store.facts["revocable"] = deliveries
+    if store.has_changes:
+        store.commit()
+
+
+def _file_receipt(store: Store, name: str, number: int, events: DataFrame, settled: int) -> None:
+    """Note what a revocable delivery held, and forget those up to the number `settled`."""
+    kept = {n: r for n, r in store.facts.get("receipts", {}).items() if r["number"] > settled}
+    if number > settled:
+        kept[name] = {"number": number, "content": content_name(events.select(*SESSIONS.names))}
+    store.facts["receipts"] = kept
+
+
 def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None:
     """Write what late events change, and return the `user_id` of everyone whose summary may have.
 
@@ -262,15 +279,13 @@ def merge_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | None
     """
     if (number := _DELIVERIES.enter(store, name)) is None:
         return None
-    events, settled = usable_events(late), number - REVOCABLE_DELIVERIES
-    (arrived, delivered, tallies), medians, content = side_by_side(
+    events, settled = usable_events(late), number - store.facts.get("revocable", 0)
+    (arrived, delivered, tallies), medians, _ = side_by_side(
         store.spark,
         lambda: _vote_again(store, _tally_delivery(events, number)),
         lambda: _SECONDS.add(store, events),
-        lambda: content_name(events.select(*SESSIONS.names)),
+        lambda: _file_receipt(store, name, number, events, settled),
     )
-    receipts = store.facts.get("revocable", {}) | {name: {"number": number, "content": content}}
-    store.facts["revocable"] = {n: kept for n, kept in receipts.items() if kept["number"] > settled}
     fills = _new_fills(store, arrived, medians)
     others, *_ = side_by_side(
         store.spark,
@@ -374,13 +389,12 @@ def revoke_delivery(store: Store, name: str, late: DataFrame) -> DataFrame | Non
     """Write the store as if a merged delivery had never come. Returns who may have changed.
 
     Later deliveries stay. `late` must be the events that were merged under `name`, in any order.
-    Other events are refused before any write, and so is a delivery that is not among the latest
-    `REVOCABLE_DELIVERIES`. The events of users who were withdrawn since are already out. The name
-    stays taken, so a resend is skipped, and a corrected delivery needs a new one. Revoking a
-    delivery again gives None.
+    Other events are refused before any write, and so is a delivery that `keep_revocable` does not
+    cover. The events of users who were withdrawn since are already out. The name stays taken, so a
+    resend is skipped, and a corrected delivery needs a new one. Revoking it again gives None.
     """
-    if (receipt := store.facts.get("revocable", {}).get(name)) is None:
-        raise ValueError(f"{name!r} is not among the latest {REVOCABLE_DELIVERIES} deliveries")
+    if (receipt := store.facts.get("receipts", {}).get(name)) is None:
+        raise ValueError(f"{name!r} is not among the revocable deliveries of {store.location}")
     if receipt.get("revoked"):
         return None
     events = usable_events(late)
@@ -438,14 +452,17 @@ def refresh_session_summary(
 
 
 def refresh_many_deliveries(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, revocable: int | None = None
 ) -> DataFrame:
     """Merge the folder's named deliveries into the stored summary, in the order of their arrival.
 
     A name counts at its first arrival. What is sent under it again is skipped, also in a later
     run. Each delivery is committed before the next. `last_delivery` names the last to hold a user.
+    `revocable` sets how many of the latest deliveries `withdraw_delivery` can take back.
     """
     store = open_summary(spark, data_dir, output)
+    if revocable is not None:
+        keep_revocable(store, revocable)
     for name, events in first_arrivals(read_table(spark, data_dir, "session_deliveries")):
         apply_delivery(store, name, events)
     return store.read("summary")
@@ -465,13 +482,14 @@ def withdraw_delivery(
 ) -> DataFrame:
     """Take one faulty delivery out of the stored summary, and keep those that came after it.
 
-    The folder's deliveries are merged first, unless `output` holds them. Without a name, the
-    faulty `delivery` is the one that lacks the largest share of its seconds, the first by name of
-    equals. The result equals a summary of the log and the other deliveries.
+    The folder's deliveries are first merged as revocable, unless `output` holds them. Without a
+    name, the faulty `delivery` is the one that lacks the largest share of its seconds, the first by
+    name of equals. The result equals a summary of the log and the other deliveries.
     """
-    location = Store(spark, output).location
-    refresh_many_deliveries(spark, data_dir, location)
-    store, received = Store(spark, location), read_table(spark, data_dir, "session_deliveries")
+    store, received = Store(spark, output), read_table(spark, data_dir, "session_deliveries")
+    revocable = store.facts.get("revocable", REVOCABLE_DELIVERIES)
+    refresh_many_deliveries(spark, data_dir, store.location, revocable)
+    store.reload()
     faulty = _least_timed(received) if delivery is None else str(delivery)
     if faulty is not None:
         sent = dict(first_arrivals(received.where(F.col("delivery") == faulty)))

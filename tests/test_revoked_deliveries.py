@@ -4,6 +4,7 @@ import pytest
 
 from landfall.plans.refresh import (
     apply_delivery,
+    keep_revocable,
     open_summary,
     revoke_delivery,
     withdraw_delivery,
@@ -40,6 +41,12 @@ def folder_of(path, log: list[tuple], **deliveries: list[tuple]) -> str:
     return write_tables(path, sessions=log, session_deliveries=rows)
 
 
+def revocable_summary(spark, data_dir: str) -> Store:
+    store = open_summary(spark, data_dir, None)
+    keep_revocable(store, 2)
+    return store
+
+
 def assert_rebuilt(store: Store, data_dir: str) -> None:
     assert_same_table(store.read("summary"), run_sql(REFRESH_MANY_DELIVERIES, data_dir))
 
@@ -47,13 +54,12 @@ def assert_rebuilt(store: Store, data_dir: str) -> None:
 def test_a_revoked_delivery_leaves_no_trace_though_all_was_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("landfall.sources.buckets.first_to_fold", lambda *_: 0)
     monkeypatch.setattr("landfall.sources.ledger.RECENT_ENTRIES", 2)
-    monkeypatch.setattr("landfall.plans.refresh.REVOCABLE_DELIVERIES", 2)
     later, last = [event("newcomer", "own", None, None)], [event("ghost", "search", None, 1.0)]
-    store = open_summary(spark, folder_of(tmp_path / "log", LOG), None)
+    store = revocable_summary(spark, folder_of(tmp_path / "log", LOG))
     for name, rows in {"early": EARLY, "faulty": FAULTY, "later": later}.items():
         apply_delivery(store, name, events(spark, rows))
 
-    with pytest.raises(ValueError, match="not among the latest 2"):
+    with pytest.raises(ValueError, match="not among the revocable"):
         revoke_delivery(store, "early", events(spark, EARLY))
     with pytest.raises(ValueError, match="not the events that were merged"):
         revoke_delivery(store, "faulty", events(spark, FAULTY[:-1]))
@@ -71,7 +77,7 @@ def test_a_revoked_delivery_leaves_no_trace_though_all_was_folded(spark, tmp_pat
 
 
 def test_a_withdrawn_user_is_not_subtracted_twice(spark, tmp_path):
-    store = open_summary(spark, folder_of(tmp_path / "log", LOG), None)
+    store = revocable_summary(spark, folder_of(tmp_path / "log", LOG))
     apply_delivery(store, "faulty", events(spark, FAULTY))
     withdraw_users(store, events(spark, FAULTY[2:]))
     revoke_delivery(store, "faulty", events(spark, FAULTY))
@@ -81,7 +87,7 @@ def test_a_withdrawn_user_is_not_subtracted_twice(spark, tmp_path):
 def test_revoking_one_users_delivery_touches_one_bucket(spark, tmp_path, as_if_huge):
     log = [event(f"user {number}", "search", "click", 10.0) for number in range(400)]
     late = [event("user 7", "search", "view", 99.0)] * 20
-    store = open_summary(spark, folder_of(tmp_path, log), None)
+    store = revocable_summary(spark, folder_of(tmp_path, log))
     apply_delivery(store, "late", events(spark, late))
     before = {name: set(store.paths(name)) for name in ("tallies", "gaps", "summary")}
     with folders_read() as read:
@@ -94,12 +100,12 @@ def test_revoking_one_users_delivery_touches_one_bucket(spark, tmp_path, as_if_h
 
 def test_a_stopped_withdrawal_can_be_run_again(spark, tmp_path):
     data_dir, output = folder_of(tmp_path / "in", LOG, faulty=FAULTY), f"{tmp_path}/out"
-    with stop_at_commit(lambda store: store.version == 2):
+    with stop_at_commit(lambda store: store.version == 3):
         withdraw_delivery(spark, data_dir, output, "faulty")
     assert_rebuilt(Store(spark, output), data_dir)
     for _ in range(2):
         withdraw_delivery(spark, data_dir, output, "faulty")
-    assert Store(spark, output).version == 3
+    assert Store(spark, output).version == 4
     assert_rebuilt(Store(spark, output), folder_of(tmp_path / "log", LOG))
     with pytest.raises(ValueError, match="no delivery called 'unknown'"):
         withdraw_delivery(spark, data_dir, output, "unknown")
