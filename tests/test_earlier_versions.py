@@ -97,7 +97,8 @@ def test_changes_know_nulls_rounding_and_odd_numbers(spark):
     after = [(None, 1.0, "b"), (1, 0.3, None), (2, math.nan, "a"), (3, -math.inf, None)]
     before += [(4, None, "a"), (5, None, None)]
     after += [(4, 0.0, "a"), (6, None, None)]
-    states = (small_table(spark, rows, "k int, x double, change string") for rows in (before, after))
+    schema = "k int, x double, change string"
+    states = (small_table(spark, rows, schema) for rows in (before, after))
     assert tuples(changed_rows(*states, ["k"]).drop("earlier", "present")) == [
         (None, "changed", "change"),
         (3, "changed", "x,change"),
