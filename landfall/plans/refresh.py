@@ -32,6 +32,7 @@ from landfall.plans.cleaning import (
     USER_ACTION,
     action_fills,
     action_votes,
+    heavy_users,
     repair_tallies,
     tally,
     usable_events,
@@ -137,19 +138,19 @@ def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
         raise ValueError(f"{store.location} already holds a summary")
     events = usable_events(sessions)
 
-    def per_user() -> tuple[DataFrame, Lookup, DataFrame]:
+    def per_user() -> tuple[DataFrame, HeavyKeys, Lookup, DataFrame]:
         tallies = _TALLIES.write(store, _tally_delivery(events, 0))
-        by_user = Lookup.build(user_fills(tallies), USER_ACTION)
+        heavy = heavy_users(tallies)
+        by_user = Lookup.build(user_fills(tallies, heavy), USER_ACTION)
         votes = _VOTES.write(store, action_votes(tallies, by_user.table))
-        return tallies, by_user, votes
+        return tallies, heavy, by_user, votes
 
-    (tallies, by_user, votes), medians = side_by_side(
+    (tallies, heavy, by_user, votes), medians = side_by_side(
         store.spark, per_user, lambda: _SECONDS.add(store, events)
     )
-    by_action, heavy, *_ = side_by_side(
+    by_action, _ = side_by_side(
         store.spark,
         lambda: Lookup.build(action_fills(votes, medians), ["action"], demand="events"),
-        lambda: HeavyKeys.find(tallies, ["user_id"]),
         lambda: _RELIERS.write(store, _reliers_of(tallies)),
     )
     summary = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, _naming(0, None))
@@ -230,12 +231,12 @@ def _summarize_again(
     if affected["retimed"]:
         gaps = retimed.join(_GAPS.near(store, retimed.table), "left_semi")
         actions = actions.union(gaps.select("action"))
-    by_user, by_action, heavy = side_by_side(
+    by_action, heavy = side_by_side(
         store.spark,
-        lambda: Lookup.build(_habits(tallies), USER_ACTION),
         lambda: Lookup.over(_FILLS.near(store, actions), ["action"], demand="events"),
-        lambda: HeavyKeys.find(tallies, ["user_id"]),
+        lambda: heavy_users(tallies),
     )
+    by_user = Lookup.build(user_fills(tallies, heavy), USER_ACTION)
     redone = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, named)
 
     def change(summary: DataFrame) -> DataFrame:

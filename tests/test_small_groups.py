@@ -7,6 +7,7 @@ import pytest
 
 from landfall.operators import frequencies
 from landfall.operators.groups import Groups, whole_runs
+from landfall.operators.imputation import mode_fills
 from landfall.operators.skew import HeavyKeys
 from landfall.sources.tables import small_table
 from tests.support import assert_same_table, physical_plan
@@ -53,3 +54,11 @@ def test_profiles_of_small_groups_need_no_aggregate_per_value(rows):
     assert "Aggregate" not in physical_plan(light)
     assert_same_table(light, heavy)
     assert_same_table(mixed, heavy)
+
+
+def test_fills_of_small_groups_take_one_shuffle(rows):
+    arguments = rows, ["user", "action"], ["kind", "detail"], "count"
+    light = mode_fills(*arguments, NONE_HEAVY)
+    assert physical_plan(light).count("Exchange ") == 1
+    assert_same_table(light, mode_fills(*arguments))
+    assert_same_table(mode_fills(*arguments, heavy_users(rows, "user IS NULL")), light)
