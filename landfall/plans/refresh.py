@@ -175,7 +175,7 @@ def _vote_again(store: Store, delivery: DataFrame) -> tuple[DataFrame, Lookup, D
     before = materialize(users.join(_TALLIES.near(store, users.table), "left_semi"))
     after = before.unionByName(arrived)
     # A habit belongs to a user and an action, so the votes of other pairs stand.
-    swayed = before.join(arrived, list(USER_ACTION), "left_semi")
+    swayed = materialize(before.join(arrived, list(USER_ACTION), "left_semi"))
     swapped = _votes_of(swayed.unionByName(arrived)).unionByName(_votes_of(swayed, -1))
     _VOTES.append(store, _fold_votes(swapped), _fold_votes)
     return arrived, users, after
@@ -335,7 +335,7 @@ def _take_out(
     """
     gone, left = theirs.where(goes), theirs.where(~goes)
     pairs = Lookup.build(gone.select(*USER_ACTION).distinct(), USER_ACTION)
-    swayed = pairs.join(theirs, "left_semi")
+    swayed = materialize(pairs.join(theirs, "left_semi"))
     rest = swayed.where(~goes)
     swapped = _fold_votes(_votes_of(rest).unionByName(_votes_of(swayed, -1)))
 

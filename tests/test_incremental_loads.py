@@ -33,7 +33,15 @@ from landfall.sources.store import Store
 from landfall.sources.submission import read_submission
 from landfall.sources.tables import read_table, small_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_table, folders_read, rows_in, run_sql, stop_at_commit, tuples
+from tests.support import (
+    assert_same_table,
+    folders_read,
+    physical_plan,
+    rows_in,
+    run_sql,
+    stop_at_commit,
+    tuples,
+)
 
 
 def test_each_line_is_loaded_once(spark, awkward, tmp_path, either_plan):
@@ -111,6 +119,21 @@ def test_a_delivery_changes_bystanders_and_applies_once(spark, tmp_path):
     assert Store(spark, output).read("tallies").count() == 6
 
 
+def test_the_votes_that_a_delivery_sways_are_looked_up_once(spark, tmp_path, monkeypatch):
+    log = [("ann", "search", kind, "list", "iPhone", 1.0) for kind in ("click", None)]
+    data_dir = write_tables(tmp_path / "in", sessions=log, late_sessions=log)
+    plans, append = {}, Buckets.append
+
+    def noting(table, store, rows, *rest):
+        plans[table.name] = physical_plan(rows)
+        return append(table, store, rows, *rest)
+
+    monkeypatch.setattr(Buckets, "append", noting)
+    found = refresh_session_summary(spark, data_dir)
+    assert_same_table(found, run_sql(REFRESH_SESSION_SUMMARY, data_dir))
+    assert "Join" not in plans["votes"]
+
+
 def test_buckets_multiply_as_their_table_grows(spark, configure):
     configure(limits.BUCKET_ROWS_SETTING, 10)
     store, table = Store(spark), Buckets("numbers", ["id"])
