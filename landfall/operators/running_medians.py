@@ -32,6 +32,14 @@ class RunningMedians:
     keys: Sequence[str]
     column: str
 
+    @property
+    def _values(self) -> Buckets:
+        return Buckets(self.name, [*self.keys, "_bin"])
+
+    def reserve(self, store: Store, rows: int) -> None:
+        """Before the first `add`, make room for up to so many rows."""
+        self._values.reserve(store, rows)
+
     def add(self, store: Store, rows: DataFrame) -> DataFrame:
         """Count `rows` in, and return the median of all time of each group that they give a value.
 
@@ -48,7 +56,7 @@ class RunningMedians:
     def _count(self, store: Store, rows: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
         """The medians after counting each of `rows` `sign` times, and the bins that changed."""
         keys = list(self.keys)
-        values, bins = Buckets(self.name, [*keys, "_bin"]), Buckets(f"{self.name}_histogram", keys)
+        values, bins = self._values, Buckets(f"{self.name}_histogram", keys)
 
         def fold_values(some: DataFrame) -> DataFrame:
             sums = some.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))

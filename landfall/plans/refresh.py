@@ -136,7 +136,9 @@ def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
     """Write the first `summary` of a store, with what later deliveries need."""
     if "summary" in store:
         raise ValueError(f"{store.location} already holds a summary")
-    events = usable_events(sessions)
+    events, logged = usable_events(sessions), sessions.count()
+    _TALLIES.reserve(store, logged)
+    _SECONDS.reserve(store, logged)
 
     def per_user() -> tuple[DataFrame, HeavyKeys, Lookup, DataFrame]:
         tallies = _TALLIES.write(store, _tally_delivery(events, 0))

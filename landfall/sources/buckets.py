@@ -32,6 +32,12 @@ class Buckets:
         """The number of rows, as the store's facts have it."""
         return self._size(store)["rows"] if self.name in store else 0
 
+    def reserve(self, store: Store, rows: int) -> None:
+        """Start a new table with so many buckets that up to `rows` rows are written only once."""
+        if self.name not in store:
+            needed = rows // (2 * limits.bucket_rows(store.spark)) + 1
+            self._size(store)["count"] = min(needed, MAX_BUCKETS)
+
     def near(self, store: Store, wanted: DataFrame) -> DataFrame:
         """All rows of the buckets that hold any key of `wanted`. No other file is opened."""
         return store.read(self.name, self._paths_near(store, wanted))

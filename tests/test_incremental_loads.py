@@ -148,6 +148,17 @@ def test_buckets_multiply_as_their_table_grows(spark, configure):
     assert table.near(store, spark.range(0)).isEmpty()
 
 
+def test_the_tallies_and_seconds_of_a_long_log_are_written_once(spark, tmp_path, configure):
+    configure(limits.BUCKET_ROWS_SETTING, 20)
+    log = [(f"u{n % 10}", "search", "click", f"d{n % 11}", "iPhone", 1.1**n) for n in range(110)]
+    data_dir = write_tables(tmp_path / "in", sessions=log)
+    store = open_summary(spark, data_dir, None)
+    assert len(store.paths("tallies")) > 1 and len(store.paths("seconds")) > 1
+    assert store.superseded() == []
+    summary = store.read("summary").drop("late_events", "last_delivery", "is_new")
+    assert_same_table(summary, run_sql(SUMMARIZE_SESSIONS, data_dir))
+
+
 def test_running_medians_stay_exact(spark, either_plan):
     draw, store, seen = random.Random(1), Store(spark), defaultdict(list)
     medians = RunningMedians("values", ["key"], "x")
