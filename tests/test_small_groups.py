@@ -9,6 +9,7 @@ from landfall.operators import frequencies
 from landfall.operators.groups import Groups, whole_runs
 from landfall.operators.imputation import mode_fills
 from landfall.operators.skew import HeavyKeys
+from landfall.plans.summary import user_commonest_values, user_distinct_counts
 from landfall.sources.tables import small_table
 from tests.support import assert_same_table, physical_plan
 
@@ -62,3 +63,8 @@ def test_fills_of_small_groups_take_one_shuffle(rows):
     assert physical_plan(light).count("Exchange ") == 1
     assert_same_table(light, mode_fills(*arguments))
     assert_same_table(mode_fills(*arguments, heavy_users(rows, "user IS NULL")), light)
+
+
+@pytest.mark.parametrize("job", [user_commonest_values, user_distinct_counts])
+def test_no_task_keeps_a_table_of_all_its_users_values(spark, awkward, job):
+    assert "Aggregate" not in physical_plan(job(spark, awkward))
