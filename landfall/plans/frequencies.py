@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.frequencies import long_form, top_values, value_counts
 from landfall.operators.profiling import missing_sql, ranked_value_counts
-from landfall.plans.cleaning import USER_ACTION, action_or_default, count_events, owned_events
+from landfall.plans.cleaning import USER_ACTION, action_or_default, count_events, heavy_users, owned_events
 from landfall.plans.summary import event_counts
 from landfall.sources.schemas import ACTION_LABELS, EVENT_CATEGORIES, LABEL, USER_CATEGORIES
 from landfall.sources.tables import read_table, read_users
@@ -48,7 +48,8 @@ def action_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_action_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All types and details that lead for a user and action. Several mean a fill is a toss-up."""
     events = owned_events(read_table(spark, data_dir, "sessions"))
-    return top_values(events, USER_ACTION, ACTION_LABELS).withColumnRenamed("count", "events")
+    leading = top_values(events, USER_ACTION, ACTION_LABELS, heavy_users(events))
+    return leading.withColumnRenamed("count", "events")
 
 
 def most_active_users(spark: SparkSession, data_dir: str, places: int = 25) -> DataFrame:

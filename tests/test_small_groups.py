@@ -9,6 +9,7 @@ from landfall.operators import frequencies
 from landfall.operators.groups import Groups, whole_runs
 from landfall.operators.imputation import mode_fills
 from landfall.operators.skew import HeavyKeys
+from landfall.plans.frequencies import user_action_top_values
 from landfall.plans.summary import user_commonest_values, user_distinct_counts
 from landfall.sources.tables import small_table
 from tests.support import assert_same_table, physical_plan
@@ -68,3 +69,14 @@ def test_fills_of_small_groups_take_one_shuffle(rows):
 @pytest.mark.parametrize("job", [user_commonest_values, user_distinct_counts])
 def test_no_task_keeps_a_table_of_all_its_users_values(spark, awkward, job):
     assert "Aggregate" not in physical_plan(job(spark, awkward))
+
+
+def test_top_values_of_small_groups_are_counted_in_batches(spark, awkward, rows):
+    plan = physical_plan(user_action_top_values(spark, awkward))
+    assert "Aggregate" not in plan and "Window" not in plan
+    light, mixed, heavy = (
+        frequencies.top_values(rows, ["user", "action"], ["kind", "detail"], keys)
+        for keys in (NONE_HEAVY, heavy_users(rows, "user = 'busy'"), heavy_users(rows))
+    )
+    assert_same_table(light, heavy)
+    assert_same_table(mixed, heavy)
