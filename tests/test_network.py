@@ -77,6 +77,16 @@ def test_gradient_matches_finite_differences(bias):
     assert gradient_of(network, *rows) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_only_narrow_inputs_are_written_out_and_their_gradient_stays(monkeypatch):
+    network, random = Network.random((157, 50, 66, 3), seed=2), np.random.default_rng(2)
+    rows = Inputs(random.random((60, 23)), random.choice([UNSET, *range(23, 157)], (60, 13)))
+    assert rows.for_products(157).numbers.shape == (60, 157)
+    assert rows.for_products(10**6) is rows
+    written_out = gradient_of(network, rows, LABELS, WEIGHTS)
+    monkeypatch.setattr("landfall.model.inputs._DENSE_POSITIONS", 0)
+    assert written_out == pytest.approx(gradient_of(network, rows, LABELS, WEIGHTS), rel=1e-9)
+
+
 def test_rows_below_the_floor_have_a_finite_loss_and_no_gradient():
     network = Network.zeros(SIZES)
     network.layers()[-1][0] = [-1000, 0, 1000]
