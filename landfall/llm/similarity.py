@@ -30,6 +30,7 @@ from landfall.llm import minhash
 from landfall.llm.arrays import ranges, run_offsets, slices, text_blocks
 from landfall.llm.components import connected_components
 from landfall.llm.frames import beside_texts, stage, with_shared_totals
+from landfall.operators.lookup import Lookup
 
 _PAIRS_AT_ONCE = 2**16
 _SKETCH_SCHEMA = "doc_id long, fingerprint long, digest binary, size long, bands array<long>"
@@ -123,6 +124,11 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
     return with_shared_totals(entries, "bucket", "doc_id", {"shingles": (F.sum, "size")})
 
 
+def _is_crowded(settings: JoinSettings) -> Column:
+    """Whether an entry's bucket takes several blocks."""
+    return settings.blocks(F.col("members"), F.col("shingles")) > 1
+
+
 def _seats(shared: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each entry's `own` block of its bucket, which meets all blocks below its `reach`."""
     blocks = settings.blocks(F.col("members"), F.col("shingles"))
@@ -149,7 +155,7 @@ def _hubs(shared: DataFrame, settings: JoinSettings) -> DataFrame:
 
     The fuller a document's buckets are, the closer it is to what its near copies have in common.
     """
-    crowded = shared.where(settings.blocks(F.col("members"), F.col("shingles")) > 1)
+    crowded = shared.where(_is_crowded(settings))
     company = F.sum("members").over(Window.partitionBy("doc_id")).alias("company")
     rated = crowded.select("doc_id", "size", "bucket", F.struct(company, "doc_id").alias("rating"))
     led = with_shared_totals(rated, "bucket", "doc_id", {"best": (F.max, "rating")})
@@ -362,7 +368,11 @@ class SimilarityJoin:
         )
 
     def _texts_by_tile(self) -> DataFrame:
-        wanted = _texts(self.docs).join(beside_texts(self.candidates), ["doc_id", "fingerprint"])
+        texts, ids = _texts(self.docs), Lookup.over(self.candidates.select("doc_id"), ["doc_id"])
+        if ids.is_small:
+            # Texts without a possible partner then stay out of the shuffle.
+            texts = ids.join(texts, "left_semi")
+        wanted = texts.join(beside_texts(self.candidates), ["doc_id", "fingerprint"])
         placed = wanted.select("doc_id", "copies", "text", F.inline("places"))
         return placed.repartition("tile").sortWithinPartitions("tile", "position")
 
@@ -392,7 +402,10 @@ def linked_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     # A core is named after a member, so a document in none can stand for a core of its own.
     marked = representatives.join(cores.select("doc_id", "core"), "doc_id", "left")
-    seats = _seats_apart(stage(_with_settled(shared, cores.select("doc_id", "hub"))), settings)
+    # A bucket of one block is one tile as it is, and pruning skips the pairs of a core there.
+    crowded = _is_crowded(settings)
+    entries = stage(_with_settled(shared.where(crowded), cores.select("doc_id", "hub")))
+    seats = _seats_apart(entries, settings).union(_seats(shared.where(~crowded), settings))
     rest = join(marked.withColumn("core", F.coalesce("core", "doc_id")), seats, "core")
     return rest.classes(cores.selectExpr("doc_id", "documents - copies", "core"))
 

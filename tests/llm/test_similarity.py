@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landfall.llm import jobs, minhash
+from landfall.llm import jobs, minhash, similarity
 from landfall.llm.components import connected_components
 from landfall.llm.similarity import (
     JoinSettings,
@@ -15,7 +15,7 @@ from landfall.llm.similarity import (
 )
 from landfall.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, document_rows, documents, sample_texts, words_of
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def all_links(texts: dict[int, str | None]) -> dict[tuple[int, int], float]:
@@ -99,6 +99,30 @@ def test_the_links_of_a_close_crowd_are_counted_from_few_of_its_texts(spark, mon
     assert len(crowd) <= sum(sent) < 3 * len(crowd)
 
 
+def test_a_crowd_costs_the_other_documents_no_further_shuffle(spark, monkeypatch):
+    writer = Writer(6)
+    base, lines = writer.line(300), [writer.line(300) for _ in range(10)]
+    crowd = [writer.altered(base, 1) for _ in range(40)]
+    texts = [*crowd, *lines, *(writer.altered(line, 1) for line in lines[:5])]
+    regrouped, with_settled = set(), similarity._with_settled
+    plans, pairs = [], SimilarityJoin.pairs
+
+    def noting_entries(shared, attached):
+        regrouped.update(row.doc_id for row in shared.collect())
+        return with_settled(shared, attached)
+
+    def noting_plan(join):
+        plans.append(physical_plan(found := pairs(join)))
+        return found
+
+    monkeypatch.setattr(similarity, "_with_settled", noting_entries)
+    monkeypatch.setattr(SimilarityJoin, "pairs", noting_plan)
+    found = linked_classes(documents(spark, texts), JoinSettings(block_documents=16))
+    assert tuples(found) == all_classes(dict(enumerate(texts)))
+    assert regrouped == set(range(len(crowd)))
+    assert "LeftSemi, BuildRight" in plans[0]
+
+
 def test_dropping_a_crowd_of_near_copies_verifies_few_of_its_pairs(spark, monkeypatch):
     writer = Writer(4)
     base = writer.line(300)
