@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
-from landfall.operators.imputation import mode_fills
 from landfall.operators.lookup import Lookup
 from landfall.operators.running_medians import RunningMedians
 from landfall.operators.skew import HeavyKeys
@@ -112,13 +111,14 @@ def _tally_delivery(events: DataFrame, number: int) -> DataFrame:
     return tally(events).selectExpr("*", f"{late} AS late_events", f"{number} AS delivery_no")
 
 
-def _habits(tallies: DataFrame) -> DataFrame:
-    return mode_fills(tallies, USER_ACTION, ACTION_LABELS, weight="events")
+def _votes_of(tallies: DataFrame, heavy: HeavyKeys, sign: int = 1) -> DataFrame:
+    votes = action_votes(tallies, user_fills(tallies, heavy))
+    return votes.withColumns({column: sign * F.col(column) for column in ("count", "events")})
 
 
-def _votes_of(tallies: DataFrame, sign: int = 1) -> DataFrame:
-    votes = action_votes(tallies, _habits(tallies))
-    return votes.withColumns({column: sign * F.col(column) for column in ("count", "events")})
+def _swapped_votes(old: DataFrame, new: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """What must be added to the votes when some tallies take the place of others."""
+    return _fold_votes(_votes_of(new, heavy).unionByName(_votes_of(old, heavy, -1)))
 
 
 def _naming(number: int, name: str | None) -> Step:
@@ -178,8 +178,8 @@ def _vote_again(store: Store, delivery: DataFrame) -> tuple[DataFrame, Lookup, D
     after = before.unionByName(arrived)
     # A habit belongs to a user and an action, so the votes of other pairs stand.
     swayed = materialize(before.join(arrived, list(USER_ACTION), "left_semi"))
-    swapped = _votes_of(swayed.unionByName(arrived)).unionByName(_votes_of(swayed, -1))
-    _VOTES.append(store, _fold_votes(swapped), _fold_votes)
+    grown = swayed.unionByName(arrived)
+    _VOTES.append(store, _swapped_votes(swayed, grown, heavy_users(grown)), _fold_votes)
     return arrived, users, after
 
 
@@ -339,7 +339,7 @@ def _take_out(
     pairs = Lookup.build(gone.select(*USER_ACTION).distinct(), USER_ACTION)
     swayed = materialize(pairs.join(theirs, "left_semi"))
     rest = swayed.where(~goes)
-    swapped = _fold_votes(_votes_of(rest).unionByName(_votes_of(swayed, -1)))
+    swapped = _swapped_votes(swayed, rest, heavy_users(swayed))
 
     def replace(table: Buckets, whose: Lookup, rows: DataFrame) -> None:
         table.update(store, whose.table, lambda old: whose.join(old, "left_anti").unionByName(rows))

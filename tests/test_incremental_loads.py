@@ -132,6 +132,7 @@ def test_the_votes_that_a_delivery_sways_are_looked_up_once(spark, tmp_path, mon
     found = refresh_session_summary(spark, data_dir)
     assert_same_table(found, run_sql(REFRESH_SESSION_SUMMARY, data_dir))
     assert "Join" not in plans["votes"]
+    assert "SortAggregate" not in plans["votes"]
 
 
 def test_buckets_multiply_as_their_table_grows(spark, configure):
