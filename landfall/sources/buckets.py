@@ -34,9 +34,9 @@ class Buckets:
 
     def reserve(self, store: Store, rows: int) -> None:
         """Start a new table with so many buckets that up to `rows` rows are written only once."""
-        if self.name not in store:
-            needed = rows // (2 * limits.bucket_rows(store.spark)) + 1
-            self._size(store)["count"] = min(needed, MAX_BUCKETS)
+        due = rows / limits.bucket_rows(store.spark)
+        if self.name not in store and due >= 2:
+            self._size(store)["count"] = min(math.ceil(due), MAX_BUCKETS)
 
     def near(self, store: Store, wanted: DataFrame) -> DataFrame:
         """All rows of the buckets that hold any key of `wanted`. No other file is opened."""

@@ -151,7 +151,8 @@ def test_buckets_multiply_as_their_table_grows(spark, configure):
 
 def test_the_tallies_and_seconds_of_a_long_log_are_written_once(spark, tmp_path, configure):
     configure(limits.BUCKET_ROWS_SETTING, 20)
-    log = [(f"u{n % 10}", "search", "click", f"d{n % 11}", "iPhone", 1.1**n) for n in range(110)]
+    log = [(f"u{n % 10}", "search", "click", f"d{n % 11}", "iPhone", 1.01**n) for n in range(110)]
+    log += [("u1", "search", None, "d1", "iPhone", None)]
     data_dir = write_tables(tmp_path / "in", sessions=log)
     store = open_summary(spark, data_dir, None)
     assert len(store.paths("tallies")) > 1 and len(store.paths("seconds")) > 1
