@@ -25,14 +25,19 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import side_by_side
 from landfall.operators.lookup import Lookup
+from landfall.operators.packed import PackedRows
 from landfall.operators.running_medians import RunningMedians
 from landfall.operators.skew import HeavyKeys
 from landfall.plans.cleaning import (
     USER_ACTION,
+    Census,
     action_fills,
     action_votes,
     heavy_users,
+    packed_user_fills,
+    repair_labels,
     repair_tallies,
+    repair_times,
     tally,
     usable_events,
     user_fills,
@@ -41,6 +46,7 @@ from landfall.plans.summary import (
     SUMMARY_COLUMNS,
     TIME_MERGES,
     event_counts,
+    summarize_packed,
     summarize_tallies,
     with_average,
 )
@@ -127,8 +133,12 @@ def _naming(number: int, name: str | None) -> Step:
     return lambda summary: summary.withColumn("last_delivery", known)
 
 
-def _summarize(repaired: DataFrame, heavy: HeavyKeys, named: Step) -> DataFrame:
-    summary = named(summarize_tallies(repaired, heavy, _LATE_MERGES))
+def _pack(tallies: DataFrame, census: Census, medians: Lookup) -> PackedRows:
+    return census.pack(repair_times(tallies, medians), TIME_MERGES | _LATE_MERGES)
+
+
+def _summarize(tallies: PackedRows, by_action: Lookup, named: Step) -> DataFrame:
+    summary = named(summarize_packed(repair_labels(tallies, by_action), _LATE_MERGES))
     return summary.selectExpr("* EXCEPT (delivery_no)", "late_events = action_count AS is_new")
 
 
@@ -140,26 +150,25 @@ def write_first_summary(store: Store, sessions: DataFrame) -> DataFrame:
     _TALLIES.reserve(store, logged)
     _SECONDS.reserve(store, logged)
 
-    def per_user() -> tuple[DataFrame, HeavyKeys, Lookup, DataFrame]:
+    def per_user() -> tuple[DataFrame, Census]:
         tallies = _TALLIES.write(store, _tally_delivery(events, 0))
-        heavy = heavy_users(tallies)
-        by_user = Lookup.build(user_fills(tallies, heavy), USER_ACTION)
-        votes = _VOTES.write(store, action_votes(tallies, by_user.table))
-        return tallies, heavy, by_user, votes
+        return tallies, Census.of(tallies)
 
-    (tallies, heavy, by_user, votes), medians = side_by_side(
+    (tallies, census), medians = side_by_side(
         store.spark, per_user, lambda: _SECONDS.add(store, events)
     )
-    by_action, _ = side_by_side(
-        store.spark,
-        lambda: Lookup.build(action_fills(votes, medians), ["action"], demand="events"),
-        lambda: _RELIERS.write(store, _reliers_of(tallies)),
-    )
-    summary = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, _naming(0, None))
+
+    def summarize() -> DataFrame:
+        packed = _pack(tallies, census, Lookup.over(medians, ["action"]))
+        votes = _VOTES.write(store, action_votes(census.kinds, packed_user_fills(packed)))
+        fills = _FILLS.write(store, action_fills(votes, medians))
+        by_action = Lookup.over(fills, ["action"], demand="events")
+        return SUMMARY.write(store, _summarize(packed, by_action, _naming(0, None)))
+
     return side_by_side(
         store.spark,
-        lambda: SUMMARY.write(store, summary),
-        lambda: _FILLS.write(store, by_action.table),
+        summarize,
+        lambda: _RELIERS.write(store, _reliers_of(tallies)),
         lambda: _GAPS.write(store, _gaps_of(tallies)),
     )[0]
 
@@ -239,7 +248,9 @@ def _summarize_again(
         lambda: heavy_users(tallies),
     )
     by_user = Lookup.build(user_fills(tallies, heavy), USER_ACTION)
-    redone = _summarize(repair_tallies(tallies, [by_user, by_action]), heavy, named)
+    repaired = repair_tallies(tallies, [by_user, by_action])
+    summary = named(summarize_tallies(repaired, heavy, _LATE_MERGES))
+    redone = summary.selectExpr("* EXCEPT (delivery_no)", "late_events = action_count AS is_new")
 
     def change(summary: DataFrame) -> DataFrame:
         kept, added = users.join(summary, "left_anti"), redone

@@ -135,6 +135,20 @@ def test_the_votes_that_a_delivery_sways_are_looked_up_once(spark, tmp_path, mon
     assert "SortAggregate" not in plans["votes"]
 
 
+def test_a_first_summary_joins_no_habits_of_ordinary_users(spark, awkward, monkeypatch):
+    plans, write = {}, Buckets.write
+
+    def noting(table, store, rows):
+        plans[table.name] = physical_plan(rows)
+        return write(table, store, rows)
+
+    monkeypatch.setattr(Buckets, "write", noting)
+    summary = open_summary(spark, awkward, None).read("summary")
+    found = summary.drop("late_events", "last_delivery", "is_new")
+    assert_same_table(found, run_sql(SUMMARIZE_SESSIONS, awkward))
+    assert "_lookup_user_id" not in plans["summary"]
+
+
 def test_buckets_multiply_as_their_table_grows(spark, configure):
     configure(limits.BUCKET_ROWS_SETTING, 10)
     store, table = Store(spark), Buckets("numbers", ["id"])
