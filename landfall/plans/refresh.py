@@ -36,7 +36,6 @@ from landfall.plans.cleaning import (
     heavy_users,
     packed_user_fills,
     repair_labels,
-    repair_tallies,
     repair_times,
     tally,
     usable_events,
@@ -47,7 +46,6 @@ from landfall.plans.summary import (
     TIME_MERGES,
     event_counts,
     summarize_packed,
-    summarize_tallies,
     with_average,
 )
 from landfall.sources.buckets import Buckets, Step
@@ -242,15 +240,12 @@ def _summarize_again(
     if affected["retimed"]:
         gaps = retimed.join(_GAPS.near(store, retimed.table), "left_semi")
         actions = actions.union(gaps.select("action"))
-    by_action, heavy = side_by_side(
+    by_action, census = side_by_side(
         store.spark,
         lambda: Lookup.over(_FILLS.near(store, actions), ["action"], demand="events"),
-        lambda: heavy_users(tallies),
+        lambda: Census.of(tallies),
     )
-    by_user = Lookup.build(user_fills(tallies, heavy), USER_ACTION)
-    repaired = repair_tallies(tallies, [by_user, by_action])
-    summary = named(summarize_tallies(repaired, heavy, _LATE_MERGES))
-    redone = summary.selectExpr("* EXCEPT (delivery_no)", "late_events = action_count AS is_new")
+    redone = _summarize(_pack(tallies, census, by_action), by_action, named)
 
     def change(summary: DataFrame) -> DataFrame:
         kept, added = users.join(summary, "left_anti"), redone

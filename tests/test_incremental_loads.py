@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from landfall import limits
+from landfall.operators.lookup import Lookup
 from landfall.operators.running_medians import RunningMedians
 from landfall.plans import ingestion_sql
 from landfall.plans.ingestion import (
@@ -149,6 +150,19 @@ def test_a_first_summary_joins_no_habits_of_ordinary_users(spark, awkward, monke
     assert "_lookup_user_id" not in plans["summary"]
 
 
+def test_a_delivery_stores_no_habits_of_ordinary_users(spark, awkward, monkeypatch):
+    store, keys, build = open_summary(spark, awkward, None), [], Lookup.build
+
+    def noting(table, by, **options):
+        keys.append(tuple(by))
+        return build(table, by, **options)
+
+    monkeypatch.setattr(Lookup, "build", noting)
+    found = refresh_session_summary(spark, awkward, store.location)
+    assert_same_table(found, run_sql(REFRESH_SESSION_SUMMARY, awkward))
+    assert ("user_id",) in keys and ("user_id", "action") not in keys
+
+
 def test_buckets_multiply_as_their_table_grows(spark, configure):
     configure(limits.BUCKET_ROWS_SETTING, 10)
     store, table = Store(spark), Buckets("numbers", ["id"])
