@@ -1,10 +1,14 @@
+import pytest
+
+from landfall import limits
 from landfall.operators.profiling import null_counts
 from landfall.plans.cleaning import clean_sessions
 from landfall.plans.summary import summarize_clean, summarize_raw
+from landfall.plans.summary_sql import SUMMARIZE_SESSIONS
 from landfall.sources.store import Store
 from landfall.sources.tables import read_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_table, tuples
+from tests.support import assert_same_table, physical_plan, run_sql, tuples
 
 # User, action, logged type and seconds, and the type and seconds expected after cleaning.
 WORKED_EXAMPLE = [
@@ -48,3 +52,15 @@ def test_worked_example(spark, tmp_path):
         ("u3", 5, 46, 35, 1, 9.2, "show"),
         ("u4", 2, 8, 8, 8, 4, "message"),
     ]
+
+
+@pytest.mark.parametrize("heavy", [False, True], ids=["ordinary users", "heavy users too"])
+def test_a_summary_joins_the_habits_of_heavy_users_only(
+    spark, awkward, configure, monkeypatch, heavy
+):
+    monkeypatch.setattr("landfall.operators.packed.MAX_CODES", 3)
+    if heavy:
+        configure(limits.KEY_ROWS_SETTING, 8)
+    summary = summarize_raw(read_table(spark, awkward, "sessions"))
+    assert ("_lookup_user_id" in physical_plan(summary)) == heavy
+    assert_same_table(summary, run_sql(SUMMARIZE_SESSIONS, awkward))
