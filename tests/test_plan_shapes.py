@@ -55,3 +55,10 @@ def test_the_most_active_users_are_found_without_a_full_sort(spark, awkward):
 def test_the_backtest_trims_groups_before_their_shuffle(spark, awkward):
     plan = physical_plan(cleaning.imputation_backtest(spark, awkward))
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
+
+
+def test_votes_for_the_fills_need_no_further_pass_over_the_users(spark, awkward):
+    events = cleaning.usable_events(read_table(spark, awkward, "sessions"))
+    fills = cleaning.Fills.learn(events, cleaning.tally(events))
+    assert not set(fills.counted.inputFiles()) & set(fills.by_action.inputFiles())
+    assert fills.by_action.groupBy().sum("events").first()[0] == events.count()
