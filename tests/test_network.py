@@ -129,6 +129,15 @@ def test_a_view_hides_the_other_positions(examples):
     assert np.array([found[str(n)] for n in range(60)]) == pytest.approx(expected)
 
 
+def test_narrowed_rows_are_renumbered_and_take_no_more_room():
+    rows = Inputs(np.eye(2), np.array([[2, 5, 9], [3, 4, UNSET]], np.int32))
+    narrow = rows.narrowed([1, 3, 5])
+    assert narrow.numbers.tolist() == [[0], [1]]
+    assert narrow.indicators.tolist() == [[UNSET, 2, UNSET], [1, UNSET, UNSET]]
+    assert narrow.indicators.nbytes == rows.indicators.nbytes
+    assert rows.narrowed([9, 12]).indicators.tolist() == [[UNSET, UNSET, 0], [UNSET] * 3]
+
+
 @pytest.mark.parametrize("tasks", [2, 7])
 def test_distributed_training_equals_local_training(examples, monkeypatch, tasks):
     monkeypatch.setattr("landfall.model.blocks.task_count", lambda *_: tasks)
