@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from landfall import limits
 from landfall.operators.encoding import FeatureLayout
+from landfall.operators.lookup import Lookup
+from landfall.operators.percentiles import exact_percentiles
 from landfall.operators.skew import HeavyKeys
 from landfall.plans import cleaning, frequencies, summary
 from landfall.plans.features import fitted_features
@@ -62,3 +65,20 @@ def test_votes_for_the_fills_need_no_further_pass_over_the_users(spark, awkward)
     fills = cleaning.Fills.learn(events, cleaning.tally(events))
     assert not set(fills.counted.inputFiles()) & set(fills.by_action.inputFiles())
     assert fills.by_action.groupBy().sum("events").first()[0] == events.count()
+
+
+def test_a_value_is_joined_once_however_many_percentiles_share_its_bin(
+    spark, configure, monkeypatch
+):
+    configure(limits.KEY_ROWS_SETTING, 50)
+    rows = spark.range(101).selectExpr("id % 1 AS key", "1000 + id / 128 AS x")
+    joined, join = [], Lookup.join
+
+    def noting(lookup, *arguments):
+        joined.append(join(lookup, *arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(Lookup, "join", noting)
+    found = exact_percentiles(rows, ["key"], "x", [25, 50, 75])
+    assert sorted(found.collect()) == [(0, p, 1000 + p / 128) for p in (25, 50, 75)]
+    assert joined[0].count() == 101
