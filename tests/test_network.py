@@ -87,6 +87,22 @@ def test_only_narrow_inputs_are_written_out_and_their_gradient_stays(monkeypatch
     assert written_out == pytest.approx(gradient_of(network, rows, LABELS, WEIGHTS), rel=1e-9)
 
 
+@pytest.mark.parametrize("seen", [range(157), range(1, 157, 2)], ids=["all", "every other"])
+def test_only_positions_that_vary_are_multiplied_and_the_gradient_stays(seen):
+    network, random = Network.random((len(seen), 50, 66, 3), seed=2), np.random.default_rng(2)
+    rows = Inputs(random.random((60, 23)), random.choice([UNSET, *range(40, 50)], (60, 13)))
+    rows.numbers[:, 3:], rows.indicators[:, :2] = rows.numbers[0, 3:], [30, 31]
+    assert rows.condensed().for_products(157).numbers.shape == (13, 60)
+    whole, condensed = ((form.narrowed(seen), LABELS, WEIGHTS) for form in (rows, rows.condensed()))
+    assert gradient_of(network, *condensed) == pytest.approx(gradient_of(network, *whole), rel=1e-9)
+    assert network.tally(*condensed) == pytest.approx(network.tally(*whole), rel=1e-12)
+
+
+def test_rows_with_a_level_each_stay_sparse():
+    rows = Inputs(INPUTS[:, :2], np.arange(2, 62)[:, np.newaxis])
+    assert rows.condensed() is rows
+
+
 def test_rows_below_the_floor_have_a_finite_loss_and_no_gradient():
     network = Network.zeros(SIZES)
     network.layers()[-1][0] = [-1000, 0, 1000]
