@@ -1,6 +1,11 @@
 """That the cached blocks hold similar rows, so that an epoch has little to read and multiply."""
 
+import numpy as np
+import pytest
+
 from landfall.model.blocks import ExampleBlocks
+from landfall.model.inputs import Inputs
+from landfall.model.network import Network
 
 
 def test_a_block_holds_only_the_positions_in_which_its_rows_differ(spark):
@@ -15,3 +20,28 @@ def test_a_block_holds_only_the_positions_in_which_its_rows_differ(spark):
     with ExampleBlocks(examples) as blocks:
         rows, numbers = blocks.total(add, 2)
     assert rows == 8000 and numbers <= 4 * rows
+
+
+def test_equal_vectors_go_through_the_network_once_whatever_their_labels(spark, monkeypatch):
+    monkeypatch.setattr("landfall.model.scoring.BLOCK_ROWS", 4)
+    features = "struct(array(id % 5 / 4) AS numbers, array(int(1 + id % 2)) AS indicators)"
+    targets = "int(id % 3) AS label_index", "double(1 + id % 7) AS weight"
+    examples = spark.range(900).selectExpr("id", "'fit' subset", *targets, f"{features} features")
+    ids, network = np.arange(900), Network.random((3, 4, 3), seed=1)
+    rows = Inputs((ids % 5 / 4)[:, None], (1 + ids % 2)[:, None]), ids % 3, 1.0 + ids % 7
+    # The last label lies below the floor, so only some rows of each vector pull.
+    network.layers()[-1][0, -1] = -50
+
+    def sums(*some):
+        gradient = np.zeros_like(network.parameters)
+        pulling = network.add_gradient(*some, gradient)
+        return [*pulling, *gradient, *network.tally(*some)]
+
+    def add(block, total):
+        total += [1, block.inputs.for_products(3).numbers.shape[1], *sums(*block[1:])]
+
+    expected = sums(*rows)
+    with ExampleBlocks(examples) as blocks:
+        count, vectors, *found = blocks.total(add, 2 + len(expected))
+    assert found[:3] == [300, 300, 0] and found == pytest.approx(expected, rel=1e-10)
+    assert vectors == 10 * blocks.tasks and count == 3 * blocks.tasks
