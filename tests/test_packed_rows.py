@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from landfall import limits
@@ -59,3 +60,24 @@ def test_a_change_reaches_coded_listed_and_heavy_rows(rows, configure):
     assert_same_table(group_profiles(changed, *PROFILE), group_profiles(relabel(rows), *PROFILE))
     with pytest.raises(ValueError, match="changed already"):
         changed.changed(relabel, lambda batch: batch, relabel)
+
+
+def test_unpacked_rows_hold_each_text_once(spark):
+    texts = "repeat('x', 200) AS action", "string(id % 7) AS kind", "'d' AS detail"
+    times = (f"1D AS {name}" for name in TOTALS)
+    rows = spark.range(0, 700, 1, 1).selectExpr("id % 100 AS user", *texts, "1L AS count", *times)
+
+    def measured(batch):
+        assert batch["action"].nbytes <= 250 + 8 * len(batch)
+        return batch
+
+    unchanged = pack(rows).changed(lambda kinds: kinds, measured, lambda heavy: heavy)
+    assert_same_table(group_profiles(unchanged, *PROFILE), group_profiles(rows, *PROFILE))
+
+
+def test_groups_with_nothing_to_fill_do_not_leave_their_batch(rows, monkeypatch):
+    steps = []
+    monkeypatch.setattr(PackedRows, "aggregate", lambda _, a, b: steps.append(b) or a(rows))
+    mode_fills(pack(rows), ["user"], ["kind"])
+    batch = pa.record_batch({"user": [*"aabbcd"], "kind": ["x", None, "x", "y", None, "x"]})
+    assert steps[0](batch)["user"].to_pylist() == ["a"]

@@ -80,3 +80,22 @@ def test_top_values_of_small_groups_are_counted_in_batches(spark, awkward, rows)
     )
     assert_same_table(light, heavy)
     assert_same_table(mixed, heavy)
+
+
+@pytest.mark.parametrize("form", ["plain", "null entries", "null indices"])
+def test_gaps_take_the_commonest_value_of_their_group_or_the_fallback(form):
+    def column(*texts):
+        if form == "null entries":
+            return pa.DictionaryArray.from_arrays([*range(len(texts))], [*texts, "unused"])
+        return pa.array(texts) if form == "plain" else pa.array(texts).dictionary_encode()
+
+    rows = {
+        "key": column("a", "b", "b", "b", "c", None, None, None),
+        "value": column(None, "y", None, "x", "z", "x", "y", None),
+        "fallback": column(*"fghijklm"),
+        "count": [1, 2, 9, 2, 1, 1, 2, 1],
+    }
+    groups = Groups(pa.record_batch(rows), ["key"])
+    assert groups.filled("value", "fallback", "count").to_pylist() == [*"fyxxzxyy"]
+    assert groups.keys["key"].take(groups.ids).to_pylist() == rows["key"].to_pylist()
+    assert groups.count("value").distinct()[groups.ids].tolist() == [1, 3, 3, 3, 1, 3, 3, 3]
